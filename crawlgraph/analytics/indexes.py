@@ -7,7 +7,6 @@ from crawlgraph.analytics.views import cross_host_links, is_anchor, page_edges
 from crawlgraph.functions.dates import utc_year
 from crawlgraph.operators.planning import with_computed
 from crawlgraph.operators.skew import lookup, number_rows, top_per_group
-from crawlgraph.runtime import materialize, save_table
 
 
 def backlink_index(markers: DataFrame, chains: DataFrame) -> DataFrame:
@@ -61,32 +60,3 @@ def degree_distribution(markers: DataFrame) -> DataFrame:
     direction = Window.partitionBy("direction")
     tail_share = F.sum("pages").over(direction.orderBy(F.desc("degree"))) / F.sum("pages").over(direction)
     return histogram.agg(F.count("*").alias("pages")).withColumn("tail_share", tail_share)
-
-
-def export_page_graph(markers: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write and return the tables ``vertices``, with dense ids in URL order, and ``edges``, with pairs of ids."""
-    links = materialize(page_edges(markers), "page-edges")
-    urls = markers.select(F.col("source").alias("url")).union(links.select("link")).distinct()
-    numbered = number_rows(urls, [], ["url"], "number").select((F.col("number") - 1).alias("vertex_id"), "url")
-    vertices = save_table(numbered, f"{path}/vertices")
-    edges = lookup(lookup(links, vertices.toDF("from_id", "source"), "source"), vertices.toDF("to_id", "link"), "link")
-    return vertices, save_table(edges.select("from_id", "to_id"), f"{path}/edges")
-
-
-def adjacency_lists(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each exported vertex its sorted ``successors`` and its ``in_degree``.
-
-    A list is one value, of 8 bytes per successor. Where that is too much for one row, read the edge table.
-    """
-    successors = edges.groupBy(F.col("from_id").alias("vertex_id")).agg(F.collect_list("to_id").alias("targets"))
-    in_degrees = edges.groupBy(F.col("to_id").alias("vertex_id")).count()
-    return (
-        vertices.join(successors, "vertex_id", "left")
-        .join(in_degrees, "vertex_id", "left")
-        .select(
-            "vertex_id",
-            "url",
-            F.coalesce(F.sort_array("targets"), F.array().cast("array<long>")).alias("successors"),
-            F.coalesce("count", F.lit(0)).alias("in_degree"),
-        )
-    )

@@ -63,6 +63,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(hadoop_path) or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, hadoop_path = _hadoop(spark, folder)
+    system.mkdirs(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist yet."""
     system, target_path = _hadoop(spark, target)

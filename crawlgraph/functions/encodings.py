@@ -97,7 +97,7 @@ def encoding_labels() -> dict[str, str]:
         return _ISO_SUPERSETS.get(part, f"iso-8859-{part}")
 
     labels = {name: name for name in (*_MULTI_BYTE_CODECS, *_SINGLE_BYTE_CODECS, *_ALIASES)}
-    for part in (*_ISO_SUPERSETS, *_ISO_PARTS):
+    for part in (*range(1, 12), 13, 14, 15):
         labels |= {f"{prefix}{part}": iso(part) for prefix in ("iso-8859-", "iso8859-", "iso8859")}
     labels |= {f"iso_8859-{part}": iso(part) for part in (*range(1, 10), 15)}
     for alphabet, part in enumerate((1, 2, 3, 4, 9, 10), start=1):

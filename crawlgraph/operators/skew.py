@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,18 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return df.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def dense_ids(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """Add an ``id`` that counts all rows from 0 in ``order``, and return the rows with their number.
+
+    Each partition of a global sort numbers its own rows. Only the partitions' sizes are collected.
+    """
+    rows = _sorted_ranges(df, order)
+    sizes = dict(rows.groupBy("_range").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), F.col("_range").cast("int"))
+    return rows.select(*df.columns, (start + F.col("_row") % 2**_ROW_BITS).alias("id")), starts[-1]
+
+
 def number_rows(
     df: DataFrame,
     group: Sequence[str],
@@ -50,8 +64,7 @@ def number_rows(
     must leave no ties. ``totals`` maps new columns to columns that are summed over the group.
     """
     totals = totals or {}
-    ordered = materialize(df.orderBy(*group, *order).withColumn("_row", F.monotonically_increasing_id()), "sorted")
-    rows = ordered.withColumn("_range", F.shiftright("_row", _ROW_BITS))
+    rows = _sorted_ranges(df, [*group, *order])
     ranges = rows.groupBy(*group, "_range").agg(
         F.count("*").alias("_size"),
         F.max("_row").alias("_last"),
@@ -89,3 +102,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     left_tiles = tiled(left, "_left", "_right").repartition(partitions, *tile)
     right_tiles = tiled(right, "_right", "_left").repartition(partitions, *tile)
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left", "_right")
+
+
+def _sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and write ``df``, which fixes each row's partition (``_range``) and its consecutive ``_row`` in it."""
+    written = materialize(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "sorted")
+    return written.withColumn("_range", F.shiftright("_row", _ROW_BITS))

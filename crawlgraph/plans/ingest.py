@@ -18,7 +18,7 @@ from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, FAILURE_TYPES
 from crawlgraph.sources.catalog import locate_files
 from crawlgraph.sources.manifests import listed_paths, read_manifests
 from crawlgraph.sources.sinks import error_writer, marker_writer, replace_archives
-from crawlgraph.sources.warc import scan_archives
+from crawlgraph.sources.warc import ScanOptions, scan_archives
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def archive_events(archives: DataFrame, rules: Rules = STORE_RULES) -> DataFrame
 
     One event of each archive, even an empty one, has the number of its ``records``.
     """
-    scan = scan_archives(archives, html_only=True).withColumnRenamed("file", "path")
+    scan = scan_archives(archives, ScanOptions(html_only=True)).withColumnRenamed("file", "path")
     counted = scan.withColumn("records", F.when(F.col("content").isNull(), F.col("record_no")))
     return record_events(counted, ["path", "records"], rules)
 

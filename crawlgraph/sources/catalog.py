@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph import files
@@ -26,15 +26,20 @@ def list_files(spark: SparkSession, inputs: Iterable[str]) -> DataFrame:
     """Return the catalog of the given files, folders (searched recursively) and glob patterns.
 
     Names that start with ``.`` or ``_`` are passed over in folders. An input that matches nothing
-    is listed as a missing file.
+    is listed as a missing file. A file is listed once, under its absolute path, however it was named.
     """
-    paths = set()
+    locations = set()
     for given in inputs:
-        paths.update([given] if files.exists(spark, given) else files.glob(spark, given) or [given])
-    roots = [{"path": path, "location": files.qualify(spark, path)} for path in sorted(paths)]
-    found = spark.createDataFrame(pa.Table.from_pylist(roots, _ARROW_SCHEMA)).mapInArrow(_walk, CATALOG_SCHEMA)
-    once_each = found.groupBy("location", "size").agg(F.min("path").alias("path"))
-    return materialize(once_each.select(*_ARROW_SCHEMA.names), "catalog")
+        matches = [] if files.exists(spark, given) else files.glob(spark, given)
+        locations.update(matches or [files.qualify(spark, given)])
+    roots = spark.createDataFrame(pa.table({"location": pa.array(sorted(locations), pa.string())}))
+    found = roots.withColumn("path", absolute_path("location")).mapInArrow(_walk, CATALOG_SCHEMA)
+    return materialize(found.distinct(), "catalog")
+
+
+def absolute_path(location: str) -> Column:
+    """Return the path by which a file is known when no manifest or table names it."""
+    return F.regexp_replace(location, r"\Afile:", "")
 
 
 def locate_files(paths: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def _entries_under(path: str, location: str) -> Iterator[dict]:
     for info in system.get_file_info(arrow_fs.FileSelector(name, recursive=True)):
         tail = info.path[len(name) :]
         if info.is_file and "/." not in tail and "/_" not in tail:
-            yield _entry(path.rstrip("/") + tail, location + tail, info)
+            yield _entry(path + tail, location + tail, info)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

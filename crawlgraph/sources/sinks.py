@@ -35,12 +35,12 @@ def write_markers(markers: DataFrame, path: str, *partition_by: str) -> DataFram
     return _load(markers.sparkSession, "parquet", path, markers.schema.toDDL()).select(*markers.columns)
 
 
-def read_markers(spark: SparkSession, path: str, **leading: str) -> DataFrame:
+def read_markers(spark: SparkSession, path: str, /, **leading: str) -> DataFrame:
     """Read a marker table, with further columns given as ``name="type"`` in front."""
     return _load(spark, "parquet", path, extended(MARKER_SCHEMA, **leading)).select(*leading, *MARKER_SCHEMA.names)
 
 
-def read_errors(spark: SparkSession, path: str, **leading: str) -> DataFrame:
+def read_errors(spark: SparkSession, path: str, /, **leading: str) -> DataFrame:
     """Read an error log, with further columns given as ``name="type"`` in front."""
     return _load(spark, "json", path, extended(ERROR_SCHEMA, **leading)).select(*leading, *ERROR_SCHEMA.names)
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlgraph import files
+from crawlgraph.runtime import scratch_path
 from crawlgraph.schema import MARKER_SCHEMA
+from crawlgraph.sources.catalog import unpack_files
 
 TABLE_SCHEMAS = {
     "warc_files": "path string, data_origin string, arrived_at timestamp, content binary",
@@ -20,18 +22,41 @@ TABLE_SCHEMAS = {
     "suffix_rules": "suffix string",
 }
 
+# Manifests list the paths of ``warc_files`` without this prefix.
+STORE_PREFIX = "store/"
+
 # Parquet's usual row group. A table with less than this per core may leave cores without a split.
 _ROW_GROUP_BYTES = 128 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows cost far more to parse than to move, spreading a small one over all cores."""
     table = load_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = files.total_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES
+    is_small = files.total_bytes(spark, table_path(data_dir, name)) < cores * _ROW_GROUP_BYTES
     return table.repartition(cores) if is_small else table
+
+
+def load_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the link store."""
+    return load_table(spark, data_dir, "stored_markers")
+
+
+def restore_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archives kept in ``warc_files`` to files in the shared folder, and return their catalog."""
+    return unpack_files(load_table(spark, data_dir, "warc_files"), scratch_path(spark, "archives"))
+
+
+def restore_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the lists kept in ``manifests`` to files in the shared folder, and return their catalog."""
+    manifests = load_table(spark, data_dir, "manifests").withColumnRenamed("name", "path")
+    return unpack_files(manifests, scratch_path(spark, "manifests"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +24,8 @@ from crawlgraph.schema import (
 from crawlgraph.sources.compression import BadGzipHeader, DamagedData, unpacked
 from crawlgraph.sources.framing import read_records
 
+log = logging.getLogger(__name__)
+
 # Record columns and the WARC headers that fill them.
 HEADER_COLUMNS = {
     "warc_type": "warc-type",
@@ -48,17 +53,27 @@ _BATCH_ROWS = 2000
 _OVERSIZED_BYTES = 4 << 20
 
 
+@dataclass(frozen=True)
+class ScanOptions:
+    """``html_only`` leaves out the bodies of responses that are not HTML, and ``all_headers`` fills ``headers``.
+
+    A damaged archive is always noted in its closing row. With ``on_damage="warn"`` it is also
+    reported in the executor's log, and with ``"fail"`` it fails the job.
+    """
+
+    html_only: bool = False
+    all_headers: bool = False
+    on_damage: Literal["note", "warn", "fail"] = "note"
+
+
 def read_warc(archives: DataFrame, fail_on_damage: bool = False, all_headers: bool = False) -> DataFrame:
     """Return one row per complete record of the archives in a catalog that has a ``data_origin`` column.
 
-    A damaged archive gives the records before the damage, or fails the job if ``fail_on_damage``
-    is set; :func:`damage_report` lists such archives. ``all_headers`` adds the map ``headers``.
+    A damaged archive gives the records before the damage and a warning, or fails the job if
+    ``fail_on_damage`` is set. ``all_headers`` adds the map ``headers``.
     """
-    is_record = F.col("content").isNotNull()
-    if fail_on_damage:
-        reason = F.concat_ws(": ", "damage.ErrorType", "file", "damage.OriginalMessage")
-        is_record = F.when(F.col("damage").isNull(), is_record).otherwise(F.raise_error(reason))
-    records = scan_archives(archives, all_headers=all_headers).where(is_record).drop("damage")
+    options = ScanOptions(all_headers=all_headers, on_damage="fail" if fail_on_damage else "warn")
+    records = scan_archives(archives, options).where(F.col("content").isNotNull()).drop("damage")
     return records if all_headers else records.drop("headers")
 
 
@@ -67,12 +82,11 @@ def damage_report(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("damage").isNotNull()).select("file", F.col("record_no").alias("records"), "damage.*")
 
 
-def scan_archives(archives: DataFrame, html_only: bool = False, all_headers: bool = False) -> DataFrame:
+def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
     """Stream the archives of a catalog through the executors, in batches of bounded size.
 
     After its records, each archive gives one closing row, with null ``content``, the number of
     records in ``record_no``, and the error that ended the reading, if any, in ``damage``.
-    ``html_only`` leaves out the bodies of responses that are not HTML.
 
     An archive can only be read from its start. If one is much larger than a core's share of the
     input, its records are dealt out over all cores, so that the far costlier parsing is parallel.
@@ -85,29 +99,28 @@ def scan_archives(archives: DataFrame, html_only: bool = False, all_headers: boo
 
     def scan(part: DataFrame) -> DataFrame:
         spread = part.select("path", "location", "size", "data_origin").repartition(max(1, min(count, tasks)))
-        reader = partial(_scan_batches, html_only=html_only, all_headers=all_headers)
-        return spread.mapInArrow(reader, from_arrow_schema(_SCAN_SCHEMA))
+        return spread.mapInArrow(partial(_scan_batches, options=options), from_arrow_schema(_SCAN_SCHEMA))
 
     if largest <= oversized:
         return scan(archives)
     return scan(archives.where(size > oversized)).repartition(tasks).union(scan(archives.where(size <= oversized)))
 
 
-def _scan_batches(batches: Iterator[pa.RecordBatch], html_only: bool, all_headers: bool) -> Iterator[pa.RecordBatch]:
+def _scan_batches(batches: Iterator[pa.RecordBatch], options: ScanOptions) -> Iterator[pa.RecordBatch]:
     archives = (archive for batch in batches for archive in batch.to_pylist())
-    return _in_batches(row for archive in archives for row in _archive_rows(archive, html_only, all_headers))
+    return _in_batches(row for archive in archives for row in _archive_rows(archive, options))
 
 
-def _archive_rows(archive: dict, html_only: bool, all_headers: bool) -> Iterator[dict]:
+def _archive_rows(archive: dict, options: ScanOptions) -> Iterator[dict]:
     position = {"file": archive["path"], "data_origin": archive["data_origin"], "record_no": 0}
     damage = None
     try:
         if archive["size"] is None:
             raise FileNotFoundError("no such file")
         with files.open_stream(archive["location"]) as stream:
-            for headers, payload in read_records(unpacked(stream), html_only):
+            for headers, payload in read_records(unpacked(stream), options.html_only):
                 row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
-                yield position | row | {"headers": headers if all_headers else None, "content": payload}
+                yield position | row | {"headers": headers if options.all_headers else None, "content": payload}
                 position["record_no"] += 1
     except FileNotFoundError as error:
         damage = _damage(MISSING_FILE, archive["path"], error)
@@ -115,6 +128,11 @@ def _archive_rows(archive: dict, html_only: bool, all_headers: bool) -> Iterator
         damage = _damage(UNREADABLE_ARCHIVE, archive["path"], error)
     except DamagedData as error:
         damage = _damage(MALFORMED_RECORD, MALFORMED_RECORD_MESSAGE, error)
+    if damage and options.on_damage != "note":
+        problem = "{ErrorType}: {file} after {record_no} records: {OriginalMessage}".format(**damage, **position)
+        if options.on_damage == "fail":
+            raise DamagedData(problem)
+        log.warning("%s", problem)
     yield position | {"damage": damage}
 
 

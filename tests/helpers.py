@@ -7,12 +7,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from crawlgraph.schema import MARKER_SCHEMA
+from crawlgraph.sources.catalog import unpack_files
+from tests.models import urls
 
 
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def host_edges(data_dir, before=math.inf):
+    anchors = (row for row in table_rows(data_dir, "stored_markers") if row["tag"] == "a" and row["date"] < before)
+    pairs = {(urls.host(row["source"]), urls.host(row["link"])) for row in anchors}
+    return {(source, target) for source, target in pairs if source and target and source != target}
+
+
 def plain(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(plain, value))
@@ -67,3 +75,21 @@ def warc_record(url="http://a.test/", payload=None, date="2024-01-01T00:00:00Z",
         f"Content-Length: {len(payload) if length is None else length}",
     )
     return "\r\n".join((*headers, "", "")).encode() + payload + b"\r\n\r\n"
+
+
+def write_files(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
+def archive_catalog(spark, folder, contents):
+    """Write archives to a new folder and return their catalog, with the given names as paths."""
+    table = spark.createDataFrame([(*item, "crawl") for item in contents.items()], "path string, content binary, data_origin string")
+    return unpack_files(table, str(folder))
+
+
+def final_plan(df):
+    """Run ``df`` and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

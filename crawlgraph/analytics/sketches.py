@@ -60,6 +60,8 @@ def top_targets(markers: DataFrame, min_share: float = 0.001) -> DataFrame:
         .select("link", (F.spark_partition_id() % groups).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(link, {_TRACKED_TARGETS})").alias("sketch"), F.count("*").alias("rows"))
+        # Without a grouping key, a task with no rows would emit an empty sketch, which Spark cannot serialize.
+        .groupBy(F.lit("all"))
         .agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("rows").alias("total_links"))
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_TARGETS})")).alias("link", "occurrences")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from crawlgraph.functions.encodings import RAW_BYTE_MARK, decode_page, encoding_labels
 from crawlgraph.functions.html import meta_tags, raw_attribute
-from crawlgraph.functions.text import bind, octets, scrub_utf8, trim_space, unescape_bytes
+from crawlgraph.functions.text import ascii_lower, bind, octets, scrub_utf8, trim_space, unescape_bytes
 
 # The HTML standard looks this far into a body to choose its encoding.
 SNIFF_BYTES = 1024
@@ -76,12 +76,12 @@ def _has_single_bytes(text: Column) -> Column:
 
 def _encoding_name(label: Column) -> Column:
     names = F.from_json(F.lit(json.dumps(encoding_labels())), "map<string, string>")
-    return F.try_element_at(names, F.lower(trim_space(label)))
+    return F.try_element_at(names, ascii_lower(trim_space(label)))
 
 
 def _meta_charset(tag: Column) -> Column:
     in_content = F.regexp_extract(raw_attribute(tag, "content"), r"""(?i)charset\s*=\s*["']?([^"';\s]*)""", 1)
-    is_pragma = F.lower(raw_attribute(tag, "http-equiv")) == "content-type"
+    is_pragma = ascii_lower(raw_attribute(tag, "http-equiv")) == "content-type"
     label = bind(raw_attribute(tag, "charset"), lambda own: F.when(own != "", own).when(is_pragma, in_content))
     # A page whose meta tag is legible as ASCII cannot be UTF-16, whatever the tag says.
     return bind(

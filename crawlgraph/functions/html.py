@@ -11,7 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlgraph.functions.entities import decode_entities
-from crawlgraph.functions.text import REPLACEMENT, bind, find_all, map_pieces, replace, trim_space
+from crawlgraph.functions.text import (
+    REPLACEMENT,
+    ascii_lower,
+    bind,
+    find_all,
+    has_none_of,
+    map_pieces,
+    replace,
+    trim_space,
+)
 
 # Besides anchors, the tags that link: the attribute with the URL and the one that describes the link.
 RESOURCE_ATTRIBUTES = {
@@ -29,16 +38,22 @@ _RAW_TEXT_TAGS = ("style", "noscript", "iframe", "noembed", "noframes", "xmp")
 
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
-_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
+_EQUALS = rf"[{_SPACE}]*=[{_SPACE}]*"
 _ATTRIBUTE = rf"""[^{_SPACE}/>][^{_SPACE}/>=]*(?:{_EQUALS}(?:"[^"]*"?|'[^']*'?|[^{_SPACE}>]*))?"""
-_ATTRIBUTES = rf"(?:[{_SPACE}/]+|{_ATTRIBUTE})*+"
-_TAG = rf"</?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+"
+_GAP = rf"[{_SPACE}/]*"
+_ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
+_TAG = rf"</?[a-z][^{_SPACE}/>]*(?:>|{_ATTRIBUTES}>?)"
 _COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*>?"
 _TEXT = r"(?:[^<]+|<(?![a-z!?/]))++"
 
 
+def _opening(*names: str) -> str:
+    """Match the start of a tag with one of the names. Most tags are ruled out by their first letter."""
+    return rf"<(?=[{''.join(sorted({name[0] for name in names}))}])(?:{'|'.join(names)}){_NAME_END}"
+
+
 def _start_tag(*names: str) -> str:
-    return rf"<(?:{'|'.join(names)}){_NAME_END}{_ATTRIBUTES}>"
+    return f"{_opening(*names)}{_ATTRIBUTES}>"
 
 
 # Inside "<!--" in a script, a nested "<script" makes the next "</script" part of the content.
@@ -53,8 +68,8 @@ _TEXT_ONLY_CONTENT = {name: rf"(?:[^<]+|<(?!/{name}{_NAME_END}))*+" for name in
     "plaintext": ".*",
 }
 _TEXT_ONLY_ELEMENT = "|".join(_start_tag(name) + content for name, content in _TEXT_ONLY_CONTENT.items())
-_TEXT_ONLY_OPEN = rf"<(?:{'|'.join(_TEXT_ONLY_TAGS)}){_NAME_END}"
-_LINK_OPEN = rf"<(?:{'|'.join(LINK_TAGS)}){_NAME_END}"
+_TEXT_ONLY_OPEN = _opening(*_TEXT_ONLY_TAGS)
+_LINK_OPEN = _opening(*LINK_TAGS)
 _ANCHOR_CLOSE = rf"</a{_NAME_END}"
 
 _TOKEN = rf"(?:(?!{_TEXT_ONLY_OPEN}){_TAG}|{_TEXT}|{_COMMENT}|{_TEXT_ONLY_ELEMENT}|{_TAG})"
@@ -69,7 +84,12 @@ _ANCHOR_SPAN = rf"{_start_tag('a')}{_tokens_before(_ANCHOR_CLOSE)}(?:{_TAG})?"
 _RESOURCE_SPAN = _start_tag("script()", *RESOURCE_TAGS)
 _SPANS = rf"(?is)\G{_tokens_before(_LINK_OPEN)}({_ANCHOR_SPAN}|{_RESOURCE_SPAN})(?:\2{_SCRIPT_CONTENT})?"
 _PIECES = rf"(?is)\G{_TOKEN}{_tokens_before(_start_tag(*LINK_TAGS))}"
-_PLAIN_ANCHOR = rf"(?is)\A{_start_tag('a')}([^<&\r]++){_ANCHOR_CLOSE}"
+_SINGLE_PIECE = rf"(?i)\A<(?:[^<]+|(?!{_LINK_OPEN})<)*+\z"
+
+# Most anchors have one run of text that needs no decoding, perhaps within simple tags. This captures it trimmed.
+_BLANKS_AND_TAGS = rf"(?:[{_SPACE}]+|(?!{_TEXT_ONLY_OPEN}){_TAG})*+"
+_PLAIN_RUN = r"(?![\s\p{Z}\x85])(?>[^<&\r]*[^<&\s])(?<![\p{Z}\x85])"
+_PLAIN_ANCHOR = rf"(?i)\A{_BLANKS_AND_TAGS}({_PLAIN_RUN}){_BLANKS_AND_TAGS}\z"
 
 
 def link_spans(html: Column) -> Column:
@@ -80,8 +100,9 @@ def link_spans(html: Column) -> Column:
     The last piece of an anchor's span ends in ``>`` exactly if the anchor is closed.
     """
     spans = find_all(F.concat(html, F.lit("\n")), _SPANS, 1)
-    nested = rf"(?is).{_LINK_OPEN}"
-    return F.transform(spans, lambda span: F.when(span.rlike(nested), find_all(span, _PIECES)).otherwise(F.array(span)))
+    return F.transform(
+        spans, lambda span: F.when(span.rlike(_SINGLE_PIECE), F.array(span)).otherwise(find_all(span, _PIECES))
+    )
 
 
 def meta_tags(html: Column) -> Column:
@@ -92,13 +113,13 @@ def meta_tags(html: Column) -> Column:
 
 def tag_name(markup: Column) -> Column:
     """Return the lower-case name of the tag that ``markup`` starts with."""
-    return F.when(markup.startswith("<a "), "a").otherwise(F.lower(F.regexp_extract(markup, r"\A<([A-Za-z]+)", 1)))
+    return F.when(markup.startswith("<a "), "a").otherwise(ascii_lower(F.regexp_extract(markup, r"\A<([A-Za-z]+)", 1)))
 
 
 def raw_attribute(markup: Column, name: str, last: bool = False) -> Column:
     """Return the undecoded value of the first or ``last`` attribute ``name`` of a start tag; empty if absent."""
     named = rf"{name}[{_SPACE}/>=]"
-    others = rf"(?:[{_SPACE}/]+|(?!{named}){_ATTRIBUTE})*+"
+    others = rf"(?:{_GAP}(?!{named}){_ATTRIBUTE})*+{_GAP}"
     repeats = rf"(?:(?>{_ATTRIBUTE}){others}(?={named}))*+" if last else ""
     value = rf"""["']?+((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)"""
     return F.regexp_extract(markup, rf"(?is)\A<[a-z]++{others}{repeats}{name}{_EQUALS}{value}", 1)
@@ -109,7 +130,7 @@ def attribute_text(raw: Column) -> Column:
 
     def decoded(value: Column) -> Column:
         text = decode_entities(replace(_unix_lines(value), "\0", REPLACEMENT), in_attribute=True)
-        return F.when(value.rlike(r"[&\r\x00]"), text).otherwise(value)
+        return F.when(has_none_of(value, r"&\r\x00"), value).otherwise(text)
 
     return bind(raw, decoded)
 

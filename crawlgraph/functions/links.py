@@ -29,9 +29,12 @@ KEEP, SKIP, LOG = "keep", "skip", "log"
 
 def clean_href(tag: Column, href: Column) -> Column:
     """Sanitize an anchor's href; only trim that of another tag. Null becomes empty."""
-    return bind(
-        F.coalesce(href, F.lit("")), lambda text: F.when(tag == "a", sanitize_url(text)).otherwise(trim_space(text))
-    )
+
+    def cleaned(text: Column) -> Column:
+        is_visible_ascii = text.rlike(r"\A(?>[!-~]*)\z")
+        return F.when(is_visible_ascii, text).when(tag == "a", sanitize_url(text)).otherwise(trim_space(text))
+
+    return bind(F.coalesce(href, F.lit("")), cleaned)
 
 
 def href_verdict(tag: Column, href: Column, link: Column) -> Column:

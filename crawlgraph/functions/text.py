@@ -20,9 +20,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``body``.
 
     A Column that is mentioned twice is copied into the plan twice, and Spark shares no work
-    inside lambdas or ``when`` branches. Binding keeps nested steps linear in size and in time.
+    inside lambdas or ``when`` branches. Binding keeps nested steps linear in size and in time. It
+    is a fold over no elements, of which only the start value and the finishing step remain.
     """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def replace(text: Column, old: str, new: str = "") -> Column:
@@ -45,11 +46,21 @@ def trim_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_none_of(text: Column, characters: str) -> Column:
+    """Tell whether ``text`` is free of the characters of a character class. This is quicker than searching for one."""
+    return text.rlike(rf"\A(?>[^{characters}]*)\z")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case the ASCII letters only."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lower_case(text: Column) -> Column:
+    """Like ``F.lower``, which takes seconds to load its tables in a new JVM and is spared for ASCII capitals."""
+    return F.when(text.rlike(r"[^\x00-\x7f](?<!\p{IsLowercase})"), F.lower(text)).otherwise(ascii_lower(text))
+
+
 def octets(data: Column) -> Column:
     """View bytes as text with one character per byte, so that patterns can address them."""
     return F.decode(data, "ISO-8859-1")

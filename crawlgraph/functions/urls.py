@@ -7,46 +7,58 @@ RFC 3986 instead. Repeated groups are possessive, which keeps very long URLs off
 
 from __future__ import annotations
 
+from string import ascii_letters, ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlgraph.functions.text import bind, find_all, map_pieces, replace, scrub_utf8, trim_space, unescape_bytes
+from crawlgraph.functions.text import (
+    bind,
+    find_all,
+    lower_case,
+    map_pieces,
+    replace,
+    scrub_utf8,
+    trim_space,
+    unescape_bytes,
+)
 
-# Characters that the normal form leaves unescaped, as the insides of character classes.
-_UNRESERVED = r"A-Za-z0-9._~\-"
-_PATH_SAFE = _UNRESERVED + r"/:@!$&'()*+,;=\[\]"
+# Characters that the normal form leaves unescaped, as the insides of character classes. Letters are
+# listed one by one because Java tests a list with one table lookup, but each range with a call.
+_UNRESERVED = ascii_letters + digits + r"._~\-"
+_SUB_DELIMITERS = "!$&'()*+,;="
+_PATH_SAFE = _UNRESERVED + _SUB_DELIMITERS + r"/:@\[\]"
 _QUERY_VALUE_SAFE = _UNRESERVED + "/?"
 
-_SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
-_ORIGIN = rf"(?:{_SCHEME})?+(?://[^/?#]*+)?+"
+_SCHEME = rf"[{ascii_letters}][{ascii_letters}{digits}+.\-]*:"
+_ORIGIN = rf"(?:{_SCHEME})?+(?://[^/?#]*)?+"
 _OPAQUE = rf"{_SCHEME}(?!/)"
 _PART_END = r"(?![^/?#])"
-_CONTROL = r"\x00-\x1f\x7f"
+_CONTROL = "".join(rf"\x{code:02x}" for code in (*range(0x20), 0x7F))
 _BAD_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 
 
 def _well_escaped(stop: str) -> str:
-    return rf"(?:[^{_CONTROL}%{stop}]++|%[0-9A-Fa-f]{{2}})*+"
+    return rf"(?:[^%{stop}]+|%[0-9A-Fa-f]{{2}})*+"
 
 
 _BRACKETED_HOST = r"\[[^/?#]*\](?::[0-9]*+)?"
 _NAMED_HOST = rf"(?!\[|[^/?#]*\[[^\[\]/?#]*+{_PART_END})(?:[^/?#:]*+|[^/?#]*:[0-9]*+)"
 _AUTHORITY = (
-    rf"//(?:{_well_escaped('/?#@')}@)*+"
+    rf"//[{_UNRESERVED}]*{_PART_END}|//(?:{_well_escaped('/?#@')}@)*+"
     rf"(?=(?:{_BRACKETED_HOST}|{_NAMED_HOST}){_PART_END}){_well_escaped('/?# ')}{_PART_END}"
 )
-_HIERARCHICAL = rf"(?:{_SCHEME}|(?![^/?#:]*+:))(?:{_AUTHORITY}|(?!//)){_well_escaped('?#')}"
+_HIERARCHICAL = rf"(?:{_SCHEME}|(?![^/?#:]*:))(?>{_AUTHORITY}|(?!//)){_well_escaped('?#')}"
 _VALID_URL = (
-    rf"\A(?:{_OPAQUE}[^{_CONTROL}?#]*+|{_HIERARCHICAL})"
-    rf"(?:\?[^{_CONTROL}#]*+)?+(?:#(?:[^%]++|%[0-9A-Fa-f]{{2}})*+)?+\z"
+    rf"\A(?=(?>[^{_CONTROL}#]*)(?![^#]))(?:{_HIERARCHICAL}|{_OPAQUE}[^?#]*+)(?:\?[^#]*)?+(?:#{_well_escaped('')})?+\z"
 )
 
 # Most URLs need no more than a new scheme and the loss of a trailing slash or fragment. One match
-# recognizes these and captures what stays. It admits no colon or escape, so it also implies validity.
-_PLAIN_URL = (
-    rf"\Ahttps?(://[a-z0-9._\-]++(?:/(?!\.)[{_UNRESERVED},+]++)*+"
-    rf"(?:\?[{_UNRESERVED}]++=[{_UNRESERVED}]*+(?!/))?+)/?+(?:#[^%]*+)?+\z"
-)
+# recognizes these and captures what stays. It admits no colon or bad escape, so it also implies validity.
+_PLAIN_HOST = rf"(?>[{ascii_lowercase}{digits}._\-]+)"
+_PLAIN_SEGMENT = rf"/(?!\.)(?:[{_UNRESERVED}{_SUB_DELIMITERS}]+|%(?:20|[89A-F][0-9A-F]))++"
+_PLAIN_PAIR = rf"(?>[{_UNRESERVED}]+=[{_QUERY_VALUE_SAFE}+]*)"
+_PLAIN_URL = rf"\Ahttps?(://{_PLAIN_HOST}(?:{_PLAIN_SEGMENT})*+(?:\?{_PLAIN_PAIR})?+)/?+(?:#[^%]*)?+\z"
 
 
 def sanitize_url(url: Column) -> Column:
@@ -115,7 +127,7 @@ def reversed_host(url: Column) -> Column:
 
 def url_host(url: Column) -> Column:
     """Return the host of a normalized ``http://`` URL without user and port; empty for any other URL."""
-    return F.regexp_extract(url, r"\Ahttp://(?:[^/?@]*+@)*+((?:[^/?:]+|:(?![0-9]*+(?![^/?])))*+)", 1)
+    return F.regexp_extract(url, r"\Ahttp://(?:[^/?]*@)??((?:[^/?:@]+|:(?![0-9]*+(?![^/?])))*+)(?!@)", 1)
 
 
 def with_percent_escapes(url: Column, escape: str) -> Column:
@@ -139,16 +151,18 @@ def _normal_form(url: Column, checked: Column, rooted: bool) -> Column:
 
 
 def _normal_origin(origin: Column) -> Column:
-    scheme, user, host = (F.regexp_extract(origin, r"(?s)\A([^/]*//)(.*@)(.*)", group) for group in (1, 2, 3))
-    lowered = F.when(origin.contains("@"), F.concat(F.lower(scheme), user, F.lower(host))).otherwise(F.lower(origin))
-    return F.regexp_replace(lowered, r"(?s)\Ahttp(?:(://.*):80\z|s(://.*):443\z|s(?=:))", "http$1$2")
+    lowered = map_pieces(origin, "(?s)(?<=/)[^/]*@|[^/]+|/", lambda part: F.when(part.endswith("@"), part).otherwise(lower_case(part)))
+    plain = F.concat(F.lit("http:"), F.substring_index(origin, ":", -1))
+    return F.when(origin.rlike(rf"\Ahttps?://{_PLAIN_HOST}\z"), plain).otherwise(
+        F.regexp_replace(lowered, r"(?s)\Ahttp(?:(://.*):80\z|s(://.*):443\z|s(?=:))", "http$1$2")
+    )
 
 
 def _normal_path(path: Column, rooted: bool) -> Column:
     path = bind(path, _without_dot_segments)
     if rooted:
-        path = F.regexp_replace(path, r"\A(?=[^/])", "/")
-    return _reescape(F.regexp_replace(path, r"/\z", ""), _PATH_SAFE)
+        path = bind(path, lambda text: F.when(text.startswith("/"), text).otherwise(F.concat(F.lit("/"), text)))
+    return _reescape(F.regexp_extract(path, r"(?s)\A.*(?<!/(?!.))", 0), _PATH_SAFE)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -158,7 +172,7 @@ def _without_dot_segments(path: Column) -> Column:
 
     closed = F.regexp_replace(path, r"(?<![^/])\.\.?\z", "$0/")
     segments = find_all(F.regexp_replace(closed, r"\A(?:\.\.?/)++", ""), "/[^/]*|[^/]+")
-    return F.when(path.rlike(r"(?:\A|/)\.\.?(?![^/])"), F.aggregate(segments, F.lit(""), append)).otherwise(path)
+    return F.when(path.rlike(r"\.(?<![^/]\.)\.?(?![^/])"), F.aggregate(segments, F.lit(""), append)).otherwise(path)
 
 
 def _reescape(text: Column, safe: str) -> Column:
@@ -174,7 +188,7 @@ def _reescape(text: Column, safe: str) -> Column:
 
     def rewritten(value: Column) -> Column:
         pieces = map_pieces(value, f"[{safe}]+|%..|[^%{safe}]+", convert)
-        return F.when(value.rlike(rf"\A[{safe}]*+\z"), value).otherwise(pieces)
+        return F.when(value.rlike(rf"\A(?>[{safe}]*)\z"), value).otherwise(pieces)
 
     return bind(text, rewritten)
 
@@ -192,5 +206,9 @@ def _normal_query(query: Column) -> Column:
 
     pairs = F.filter(find_all(replace(query, "+", " "), "[^&]+"), lambda pair: ~pair.rlike(_BAD_ESCAPE))
     joined = scrub_utf8(F.array_join(F.transform(F.sort_array(F.transform(pairs, sortable)), written), "&"))
-    rewritten = bind(joined, lambda text: F.when(text == "", query).otherwise(text))
+    # Plain pairs can be sorted as text, once "=" is swapped for a character below all others.
+    plain = replace(F.array_join(F.sort_array(F.split(replace(query, "=", " "), "&")), "&"), " ", "=")
+    rewritten = F.when(query.rlike(rf"\A{_PLAIN_PAIR}(?:&{_PLAIN_PAIR})*+\z"), plain).otherwise(
+        bind(joined, lambda text: F.when(text == "", query).otherwise(text))
+    )
     return F.when(query == "", "").otherwise(F.concat(F.lit("?"), rewritten))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from crawlgraph.operators.skew import lookup
 _MOVING_PERCENT = 70
 _SWEEPS_PER_LEVEL = 7
 # Moving stops when the best moves together would add less than this share to the modularity.
-_MIN_GAIN = 0.01
+_MIN_GAIN = 0.02
 
 
 class _Level(NamedTuple):
@@ -56,44 +57,43 @@ def find_communities(graph: Graph) -> DataFrame:
 
 def _move_vertices(edges: DataFrame, ends: int, level: int, loop: Loop) -> _Level:
     """Start with one community per vertex and let vertices move. ``ends`` is the total weight of ``edges``."""
-    with loop.adjacency(edges) as adjacency:
-        vertices = adjacency.edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-        vertices = vertices.withColumn("community", F.col("id"))
-        best, best_modularity = None, None
+    degrees = edges.groupBy("dst").agg(F.sum("weight").alias("degree"))
+    # Decimal sums do not depend on their order, so every run takes the same decisions.
+    sums = {name: F.sum(F.col(name).cast("decimal(28, 9)")) for name in ("stay", "move")}
+    with loop.adjacency(lookup(edges, degrees, "dst")) as adjacency:
+        vertices = adjacency.edges.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
+        vertices = vertices.withColumn("luck", F.xxhash64("id", F.lit(level)))
+        best, best_modularity = vertices, -math.inf
         for sweep in range(_SWEEPS_PER_LEVEL):
-            seed = level * _SWEEPS_PER_LEVEL + sweep
-            # Decimal sums do not depend on their order, so every run takes the same decisions.
-            stay, gain = (F.sum(value.cast("decimal(28, 9)")) for value in (F.col("stay"), F.col("move") - F.col("stay")))
-            options, measured = loop.measure(_best_moves(adjacency, vertices, ends, seed), modularity=stay, gain=gain)
-            modularity, gain = float(measured["modularity"] or 0), float(measured["gain"] or 0)
-            if best is None or modularity > best_modularity:
+            options, measured = loop.measure(_best_moves(adjacency, vertices, ends), **sums)
+            modularity, hoped_for = (float(measured[name] or 0) for name in sums)
+            if modularity > best_modularity:
                 best, best_modularity = options.select("id", "community"), modularity
-            if 2 * gain <= _MIN_GAIN * max(modularity, 0):
+            if hoped_for - modularity <= _MIN_GAIN * max(modularity, 0):
                 return _Level(best, is_final=sweep == 0)
-            moves = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-            chosen = F.when(moves, F.col("destination")).otherwise(F.col("community"))
-            vertices = options.select("id", "degree", chosen.alias("community"))
+            chosen = f"if(pmod(luck, 100) < {_MOVING_PERCENT}, destination, community)"
+            vertices = options.selectExpr("id", "degree", f"{chosen} AS community", "xxhash64(luck) AS luck")
     return _Level(best, is_final=False)
 
 
-def _best_moves(adjacency: Adjacency, vertices: DataFrame, ends: int, seed: int) -> DataFrame:
-    """Find each vertex's best ``destination``, and its part of the modularity there (``move``) and now (``stay``)."""
-    totals = vertices.groupBy("community").agg(F.sum("degree").alias("total")).toDF("destination", "total")
-    is_loop, is_own = F.col("src") == F.col("dst"), F.col("destination") == F.col("community")
-    ties = (
-        adjacency.send(lookup(vertices.select("id", F.col("community").alias("destination")), totals, "destination"))
-        .groupBy(F.col("dst").alias("id"), "destination", "total")
-        .agg(F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("tie"), F.sum("weight").alias("with_loop"))
+def _best_moves(adjacency: Adjacency, vertices: DataFrame, ends: int) -> DataFrame:
+    """Find each vertex's best ``destination``, and its part of the modularity there (``move``) and now (``stay``).
+
+    A vertex learns of its own community and ``luck``, its next random number, through its self-loop.
+    """
+    totals = vertices.groupBy("community").agg(F.expr("sum(degree) AS total"))
+    ties = adjacency.send(lookup(vertices.drop("degree"), totals, "community")).groupBy("dst", "degree", "community", "total")
+    ties = ties.agg(
+        F.expr("sum(if(src = dst, 0, weight)) AS tie"),
+        F.expr("sum(if(src = dst, weight, NULL)) AS inner_weight"),
+        F.expr("max(if(src = dst, luck, NULL)) AS luck"),
+        F.expr("max(src = dst) AS is_own"),
     )
-    degree, inner = F.col("degree"), F.sum(F.col("with_loop") - F.col("tie"))
-    worth = F.col("tie") - degree / ends * (F.col("total") + F.when(is_own, 0).otherwise(degree))
-    preference = F.struct(worth, is_own, F.xxhash64("destination", F.lit(seed)), "destination")
-    return (
-        lookup(ties, vertices, "id")
-        .groupBy("id", "degree", "community")
-        .agg(
-            F.max(preference)["destination"].alias("destination"),
-            (F.max(worth) + inner).alias("move"),
-            (F.max(F.when(is_own, worth)) + inner).alias("stay"),
-        )
+    valued = ties.selectExpr("*", "dst AS id", f"tie - degree / {ends} * (total + if(is_own, 0, degree)) AS worth")
+    return valued.groupBy("id", "degree").agg(
+        F.expr("max(if(is_own, community, NULL)) AS community"),
+        F.expr("max(luck) AS luck"),
+        F.expr("max(struct(worth, is_own, xxhash64(community), community)).community AS destination"),
+        F.expr("max(worth) + sum(inner_weight) AS move"),
+        F.expr("max(worth + inner_weight) AS stay"),
     )

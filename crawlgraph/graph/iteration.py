@@ -18,7 +18,16 @@ MAX_TASK_ROWS = 2_000_000
 _MIN_PARTITIONS = 2
 
 # Checkpoints inherit Spark's size estimate, which every join multiplies. A written table resets it.
-_CUTS_PER_TABLE = 5
+_CUTS_PER_TABLE = 6
+
+# An unrolled loop repeats one step many times. These let the copies share their generated code, and
+# switch off analyses whose cost grows faster than the plan.
+_LOOP_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.analyzer.failAmbiguousSelfJoin": False,
+    "spark.sql.constraintPropagation.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @dataclass
@@ -100,7 +109,7 @@ def iterating(spark: SparkSession, rows: int, row_weight: int = 1) -> Iterator[L
     """
     shared_folder(spark)
     loop = Loop(rows, partitions_for(spark, rows * row_weight))
-    tuning = {"spark.sql.shuffle.partitions": loop.partitions}
+    tuning = _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": loop.partitions}
     if rows * row_weight <= MAX_TASK_ROWS:
         tuning |= {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, tuning):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from crawlgraph.operators.urls import with_source
 
 DAMPING = 0.85
 # The relative error of any one score at which the iteration stops.
-TOLERANCE = 2e-4
+TOLERANCE = 3e-4
 
 _STEPS_PER_JOB = 10
 
@@ -87,24 +89,30 @@ def _expected_visits(graph: Graph, starts: DataFrame, damping: float, tolerance:
     weight = F.col("weight") if "weight" in graph.edges.columns else F.lit(1)
     own, arrivals = F.coalesce("own", F.lit(0.0)), F.coalesce("arrivals", F.lit(0.0))
     target, sent = F.col("dst").alias("id"), F.sum((own + arrivals) * F.col("share")).alias("arrivals")
-    # The growth still to come is at most a geometric series after the growth in the last job.
+    increase = arrivals - F.coalesce("before", F.lit(0.0))
+    progress = {"change": F.max(F.abs(F.try_divide(increase, own + arrivals))), "total": F.sum(own + arrivals)}
+    # What is still to come is at most a geometric series after the change in the last job.
     decay = damping**_STEPS_PER_JOB
-    settled_growth = tolerance * (1 - decay) / decay
+    remainder = decay / (1 - decay)
 
     with iterating(graph.edges.sparkSession, graph.size) as loop:
         starts = loop.cut(starts.select("id", F.lit(1.0).alias("own")))
         senders = graph.edges.groupBy("src").agg(F.sum(weight).alias("outgoing"))
-        shares = lookup(graph.edges, senders.join(starts.toDF("src", "own"), "src", "left"), "src")
-        with loop.adjacency(
-            shares.select("src", "dst", "own", (damping * weight / F.col("outgoing")).alias("share"))
-        ) as adjacency:
-            state = starts.withColumn("arrivals", F.lit(0.0))
+        shares = lookup(graph.edges, senders.join(starts.toDF("src", "own"), "src", "left"), "src").select(
+            "src", "dst", "own", (damping * weight / F.col("outgoing")).alias("share")
+        )
+        state, previous_change = starts.withColumn("arrivals", F.lit(0.0)), 0.0
+        with loop.adjacency(shares) as adjacency:
             while True:
                 current = state.select("id", "arrivals")
                 for _ in range(_STEPS_PER_JOB):
                     current = adjacency.send(current, "left").groupBy(target).agg(sent)
                 both = state.select("id", "own", F.col("arrivals").alias("before")).join(current, "id", "full")
-                growth = F.try_divide(arrivals - F.coalesce("before", F.lit(0.0)), own + arrivals)
-                state, measured = loop.measure(both, growth=F.max(growth), total=F.sum(own + arrivals))
-                if (measured["growth"] or 0.0) <= settled_growth:
+                state, measured = loop.measure(both, **progress)
+                change = measured["change"] or 0.0
+                if change * remainder <= tolerance:
                     return state.select("id", (own + arrivals).alias("visits")), measured["total"] or 1.0
+                # Walks caught in a group of pages without exit decay exactly at this rate, so their series is summed.
+                if math.isclose(change, decay * previous_change, rel_tol=0.1):
+                    state = state.withColumn("arrivals", arrivals + remainder * increase)
+                previous_change = change

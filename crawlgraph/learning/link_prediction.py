@@ -106,7 +106,7 @@ def _candidates(edges: DataFrame, limit: int) -> DataFrame:
         .unionByName(edges.withColumn("linked", F.lit(1)), allowMissingColumns=True)
     )
     sums = (F.sum(name).cast("double").alias(name) for name in ("reciprocal", "introductions", "linked"))
-    unlinked = evidence.groupBy(*_EDGE).agg(*sums).where(F.col("linked").isNull()).fillna(0)
+    unlinked = evidence.where("src != dst").groupBy(*_EDGE).agg(*sums).where(F.col("linked").isNull()).fillna(0)
     described = lookup(lookup(unlinked, sources, "src", "semi"), targets, "dst")
     return materialize(described.select(*_EDGE, "standing", *FEATURES), "candidates")
 

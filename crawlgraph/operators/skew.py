@@ -24,9 +24,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     same keys fails the first test, so its partitioning is hidden behind a generator. The second
     test is waived in the session, where the setting must stay until the lazy result has run.
     """
-    facts.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
-    unpartitioned = dimension.select(F.inline(F.array(F.struct("*"))))
-    return facts.join(unpartitioned, [keys] if isinstance(keys, str) else list(keys), how)
+    conf = facts.sparkSession.conf
+    if conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+        dimension = dimension.selectExpr("inline(array(struct(*)))")
+    return facts.join(dimension, [keys] if isinstance(keys, str) else list(keys), how)
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

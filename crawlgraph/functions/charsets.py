@@ -76,7 +76,7 @@ def _has_single_bytes(text: Column) -> Column:
 
 def _encoding_name(label: Column) -> Column:
     names = F.from_json(F.lit(json.dumps(encoding_labels())), "map<string, string>")
-    return F.try_element_at(names, ascii_lower(trim_space(label)))
+    return bind(label, lambda text: F.when(text != "", F.try_element_at(names, ascii_lower(trim_space(text)))))
 
 
 def _meta_charset(tag: Column) -> Column:

@@ -86,10 +86,11 @@ _SPANS = rf"(?is)\G{_tokens_before(_LINK_OPEN)}({_ANCHOR_SPAN}|{_RESOURCE_SPAN})
 _PIECES = rf"(?is)\G{_TOKEN}{_tokens_before(_start_tag(*LINK_TAGS))}"
 _SINGLE_PIECE = rf"(?i)\A<(?:[^<]+|(?!{_LINK_OPEN})<)*+\z"
 
-# Most anchors have one run of text that needs no decoding, perhaps within simple tags. This captures it trimmed.
-_BLANKS_AND_TAGS = rf"(?:[{_SPACE}]+|(?!{_TEXT_ONLY_OPEN}){_TAG})*+"
-_PLAIN_RUN = r"(?![\s\p{Z}\x85])(?>[^<&\r]*[^<&\s])(?<![\p{Z}\x85])"
-_PLAIN_ANCHOR = rf"(?i)\A{_BLANKS_AND_TAGS}({_PLAIN_RUN}){_BLANKS_AND_TAGS}\z"
+# Most anchors hold only ordinary tags and text that needs no decoding. Each match captures one such run, trimmed.
+_PLAIN_RUNS = (
+    rf"(?i)\G(?:[{_SPACE}]+|(?!{_TEXT_ONLY_OPEN}){_TAG})*+"
+    rf"(?:\z|(?![\s\p{{Z}}\x85])((?>[^<&\r]*[^<&\s]))(?<![\p{{Z}}\x85])[{_SPACE}]*(?:</a>|(?=<)))"
+)
 
 
 def link_spans(html: Column) -> Column:
@@ -138,8 +139,9 @@ def attribute_text(raw: Column) -> Column:
 def anchor_text(markup: Column) -> Column:
     """Return the text of an anchor element: its text runs, each decoded twice and trimmed, without separators."""
     runs = map_pieces(_unix_lines(markup), f"(?is){_TOKEN}", _run_text)
-    plain = F.regexp_extract(markup, _PLAIN_ANCHOR, 1)
-    return bind(plain, lambda text: F.when(text != "", trim_space(text)).otherwise(runs))
+    # Where the plain runs end early, the rest of the markup is left over, and with it the closing tag.
+    plain = F.regexp_replace(markup, _PLAIN_RUNS, "$1")
+    return bind(plain, lambda text: F.when(text.endswith(">"), runs).otherwise(text))
 
 
 def _run_text(token: Column) -> Column:

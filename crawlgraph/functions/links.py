@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlgraph.functions.encodings import RAW_BYTE_MARK
 from crawlgraph.functions.html import (
     RESOURCE_ATTRIBUTES,
     anchor_text,
@@ -19,7 +18,7 @@ from crawlgraph.functions.html import (
     tag_name,
 )
 from crawlgraph.functions.text import bind, scrub_utf8, trim_space
-from crawlgraph.functions.urls import resolve_url, sanitize_url, with_percent_escapes
+from crawlgraph.functions.urls import resolves, sanitize_url
 
 # The link store keeps this much of an anchor's text.
 ANCHOR_TEXT_BYTES = 256
@@ -37,14 +36,11 @@ def clean_href(tag: Column, href: Column) -> Column:
     return bind(F.coalesce(href, F.lit("")), cleaned)
 
 
-def href_verdict(tag: Column, href: Column, link: Column) -> Column:
-    """Decide whether a cleaned ``href`` that resolved to ``link`` is kept, skipped or logged as an error."""
-    return (
-        F.when(tag != "a", F.when((href == "") | (link == ""), SKIP).otherwise(KEEP))
-        .when(href.startswith("javascript:") | href.startswith("#"), SKIP)
-        .when(link == "", LOG)
-        .otherwise(KEEP)
-    )
+def href_verdict(tag: Column, href: Column, base: Column) -> Column:
+    """Decide whether a cleaned ``href`` on the page with this ``url_base`` is kept, skipped or logged as an error."""
+    is_anchor = tag == "a"
+    is_no_link = F.when(is_anchor, href.startswith("javascript:") | href.startswith("#")).otherwise(href == "")
+    return F.when(is_no_link, SKIP).when(resolves(base, href), KEEP).when(is_anchor, LOG).otherwise(SKIP)
 
 
 def is_secure_page(url: Column) -> Column:
@@ -68,31 +64,20 @@ def stored_extras(tag: Column, description: Column) -> Column:
     return scrub_utf8(F.substring(description, 1, limit))
 
 
-def page_links(html: Column, base: Column, marked: Column | None = None) -> Column:
-    """Return the link tags of a page that no anchor hides, in document order.
+def page_links(html: Column, base: Column) -> Column:
+    """Return the link tags of a page that no anchor hides, in document order. ``base`` is the page's ``url_base``.
 
-    Each is a struct of ``tag``, cleaned ``href``, resolved ``link``, ``verdict`` and the ``markup``
-    that :func:`link_description` reads. ``base`` is the page's ``url_base``. ``marked`` tells the
-    rows whose text holds raw-byte marks, if any can.
+    Each is a struct of ``tag``, cleaned ``href``, ``verdict`` and the ``markup`` that :func:`link_description` reads.
     """
 
     def with_href(markup: Column, tag: Column) -> Column:
         raw = F.when(tag == "a", raw_attribute(markup, "href")).otherwise(_resource_attribute(tag, markup, 0))
-        return bind(clean_href(tag, attribute_text(raw)), lambda href: with_link(markup, tag, href))
-
-    def with_link(markup: Column, tag: Column, href: Column) -> Column:
-        if marked is None:
-            resolved = resolve_url(base, href)
-        else:
-            escaped = F.when(marked, with_percent_escapes(href, RAW_BYTE_MARK)).otherwise(href)
-            resolved = bind(escaped, lambda url: resolve_url(base, url))
         return bind(
-            resolved,
-            lambda link: F.struct(
+            clean_href(tag, attribute_text(raw)),
+            lambda href: F.struct(
                 tag.alias("tag"),
                 href.alias("href"),
-                link.alias("link"),
-                href_verdict(tag, href, link).alias("verdict"),
+                href_verdict(tag, href, base).alias("verdict"),
                 markup.alias("markup"),
             ),
         )

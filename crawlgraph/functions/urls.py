@@ -53,12 +53,12 @@ _VALID_URL = (
     rf"\A(?=(?>[^{_CONTROL}#]*)(?![^#]))(?:{_HIERARCHICAL}|{_OPAQUE}[^?#]*+)(?:\?[^#]*)?+(?:#{_well_escaped('')})?+\z"
 )
 
-# Most URLs need no more than a new scheme and the loss of a trailing slash or fragment. One match
-# recognizes these and captures what stays. It admits no colon or bad escape, so it also implies validity.
+# Up to the query, most URLs need no more than a new scheme and the loss of a trailing slash. One
+# match recognizes these and captures what stays.
 _PLAIN_HOST = rf"(?>[{ascii_lowercase}{digits}._\-]+)"
-_PLAIN_SEGMENT = rf"/(?!\.)(?:[{_UNRESERVED}{_SUB_DELIMITERS}]+|%(?:20|[89A-F][0-9A-F]))++"
+_PLAIN_SEGMENT = rf"/(?!\.)(?:[{_UNRESERVED}{_SUB_DELIMITERS}:@]+|%(?:20|[89A-F][0-9A-F]))++"
+_PLAIN_DOCUMENT = rf"\Ahttps?(://{_PLAIN_HOST}(?::[0-9]{{4,}})?(?:{_PLAIN_SEGMENT})*+)/?(?![^?#])"
 _PLAIN_PAIR = rf"(?>[{_UNRESERVED}]+=[{_QUERY_VALUE_SAFE}+]*)"
-_PLAIN_URL = rf"\Ahttps?(://{_PLAIN_HOST}(?:{_PLAIN_SEGMENT})*+(?:\?{_PLAIN_PAIR})?+)/?+(?:#[^%]*)?+\z"
 
 
 def sanitize_url(url: Column) -> Column:
@@ -83,7 +83,7 @@ def normalize_url(url: Column) -> Column:
     and one trailing slash go. Query pairs are sorted and escapes are made uniform. Since each call
     drops one slash, normalizing twice is not always the same as normalizing once.
     """
-    return bind(url, lambda value: _normal_form(value, checked=value, rooted=False))
+    return bind(url, lambda value: F.when(is_url(value), _normal_form(value, rooted=False)))
 
 
 def url_base(url: Column) -> Column:
@@ -100,17 +100,18 @@ def url_base(url: Column) -> Column:
 
 
 def resolve_url(base: Column, href: Column) -> Column:
-    """Resolve ``href`` against a :func:`url_base` (RFC 3986, 5.2) and normalize it; empty if it does not parse."""
-    prefix = (
-        F.when(href.startswith("//"), base["scheme"])
-        .when(href.startswith("/"), base["origin"])
-        .when(href.startswith("http://") | href.startswith("https://") | href.rlike(rf"\A{_SCHEME}"), "")
-        .when(href.startswith("?"), base["document"])
-        .when(href.startswith("#") | (href == ""), base["page"])
-        .otherwise(base["folder"])
-    )
-    link = bind(F.concat(prefix, href), lambda url: _normal_form(url, checked=href, rooted=True))
-    return F.coalesce(link, F.lit(""))
+    """Resolve an ``href`` that parses against a :func:`url_base` (RFC 3986, section 5.2) and normalize the result."""
+    return bind(_joined(base, href), lambda url: F.when(url.isNotNull(), _normal_form(url, rooted=True)))
+
+
+def resolves(base: Column, href: Column) -> Column:
+    """Tell whether ``href`` parses and :func:`resolve_url` gives more than empty text, without normalizing it."""
+
+    def has_content(url: Column) -> Column:
+        path = bind(F.regexp_extract(url, "[^?#]*", 0), _without_dot_segments)
+        return url.rlike(rf"\A(?:{_SCHEME}|//|[^?#]*\?[^#])") | ~path.isin("", "/")
+
+    return is_url(href) & ((base["origin"] != "") | bind(_joined(base, href), has_content))
 
 
 def url_fragment(url: Column) -> Column:
@@ -136,26 +137,39 @@ def with_percent_escapes(url: Column, escape: str) -> Column:
     return F.concat(F.regexp_extract(url, verbatim, 0), replace(F.regexp_replace(url, verbatim, ""), escape, "%"))
 
 
-def _normal_form(url: Column, checked: Column, rooted: bool) -> Column:
-    """Normalize ``url`` provided that ``checked``, a suffix of it, parses."""
+def _joined(base: Column, href: Column) -> Column:
+    prefix = (
+        F.when(href.startswith("//"), base["scheme"])
+        .when(href.startswith("/"), base["origin"])
+        .when(href.startswith("http://") | href.startswith("https://") | href.rlike(rf"\A{_SCHEME}"), "")
+        .when(href.startswith("?"), base["document"])
+        .when(href.startswith("#") | (href == ""), base["page"])
+        .otherwise(base["folder"])
+    )
+    return F.concat(prefix, href)
+
+
+def _normal_form(url: Column, rooted: bool) -> Column:
     path = F.regexp_extract(url, rf"\A{_ORIGIN}([^?#]*)", 1)
     general = F.concat(
         bind(F.regexp_extract(url, rf"\A{_ORIGIN}", 0), _normal_origin),
         F.when(url.rlike(rf"\A{_OPAQUE}"), path).otherwise(_normal_path(path, rooted)),
-        bind(F.regexp_extract(url, r"\A[^?#]*+\?([^#]*)", 1), _normal_query),
     )
-    return bind(
-        F.regexp_extract(url, _PLAIN_URL, 1),
-        lambda plain: F.when(plain != "", F.concat(F.lit("http"), plain)).when(is_url(checked), general),
+    document = bind(
+        F.regexp_extract(url, _PLAIN_DOCUMENT, 1),
+        lambda plain: F.when(plain != "", F.concat(F.lit("http"), plain)).otherwise(general),
     )
+    query = bind(F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1), _normal_query)
+    return F.concat(document, F.when(url.contains("?"), query).otherwise(""))
 
 
 def _normal_origin(origin: Column) -> Column:
-    lowered = map_pieces(origin, "(?s)(?<=/)[^/]*@|[^/]+|/", lambda part: F.when(part.endswith("@"), part).otherwise(lower_case(part)))
-    plain = F.concat(F.lit("http:"), F.substring_index(origin, ":", -1))
-    return F.when(origin.rlike(rf"\Ahttps?://{_PLAIN_HOST}\z"), plain).otherwise(
-        F.regexp_replace(lowered, r"(?s)\Ahttp(?:(://.*):80\z|s(://.*):443\z|s(?=:))", "http$1$2")
-    )
+    def lower_unless_user(part: Column) -> Column:
+        return F.when(part.endswith("@"), part).otherwise(lower_case(part))
+
+    lowered = map_pieces(origin, r"(?s)\A[^@]*\z|\A[^/]*//|.*@|.+", lower_unless_user)
+    general = F.regexp_replace(lowered, r"(?s)\Ahttp(?:(://.*):80\z|s(://.*):443\z|s(?=:))", "http$1$2")
+    return F.when(origin.rlike(rf"\Ahttps?://{_PLAIN_HOST}\z"), replace(origin, "https:", "http:")).otherwise(general)
 
 
 def _normal_path(path: Column, rooted: bool) -> Column:

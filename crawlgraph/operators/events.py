@@ -19,8 +19,8 @@ from crawlgraph.functions import links
 from crawlgraph.functions.charsets import without_raw_bytes
 from crawlgraph.functions.encodings import RAW_BYTE_MARK
 from crawlgraph.functions.http import is_html_page
-from crawlgraph.functions.text import bind, replace, trim_space, unescape_bytes
-from crawlgraph.functions.urls import resolve_url, url_base, url_fragment
+from crawlgraph.functions.text import bind, trim_space, unescape_bytes
+from crawlgraph.functions.urls import is_url, with_percent_escapes
 from crawlgraph.operators.responses import (
     accepted_responses,
     decode_bodies,
@@ -28,7 +28,7 @@ from crawlgraph.operators.responses import (
     split_http,
     with_crawl_date,
 )
-from crawlgraph.operators.urls import with_source
+from crawlgraph.operators.urls import link_target, with_base, with_source
 from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, ERROR_COLUMNS, ERROR_SCHEMA, MARKER_COLUMNS
 
 # The kinds of event. An input row that gives neither marker nor error leaves one IGNORED event.
@@ -50,6 +50,8 @@ class Rules:
 
 STORE_RULES = Rules()
 
+_PAGE_COLUMNS = "date data_origin source source_host secure status redirect accepted reject base marked".split()
+
 
 def record_events(records: DataFrame, keep: Sequence[str] = (), rules: Rules = STORE_RULES) -> DataFrame:
     """Return the events of archive records, each with the record's columns named in ``keep``.
@@ -62,8 +64,8 @@ def record_events(records: DataFrame, keep: Sequence[str] = (), rules: Rules = S
         checked = checked.withColumn("reject", F.coalesce("damage", "reject"))
     is_page = F.col("accepted") & is_html_page(F.col("status"), F.col("content_type"), rules.lenient_headers)
     responses = split_http(checked, rules.lenient_headers).withColumn("body", F.when(is_page, F.col("body")))
-    pages = decode_bodies(responses, keep_raw_bytes=True).withColumn("base", _base(rules))
-    return _expand(pages.withColumn("redirect", _redirect_target()), keep, may_be_marked=True)
+    pages = decode_bodies(responses, keep_raw_bytes=True)
+    return _expand(pages.withColumn("redirect", _redirect_href()), keep, rules)
 
 
 def page_events(
@@ -74,20 +76,21 @@ def page_events(
         "date": date.cast("long"),
         "data_origin": data_origin,
         "status": F.lit("200"),
-        "redirect": F.lit(""),
+        "redirect": F.lit(None).cast("string"),
         "accepted": F.lit(True),
         "reject": F.lit(None).cast(ERROR_SCHEMA),
-        "base": _base(rules),
+        "marked": F.lit(False),
     }
     valid = with_source(pages, "url").where(F.col("source").isNotNull())
-    return _expand(valid.withColumns(fetch), keep, may_be_marked=False)
+    return _expand(valid.withColumns(fetch), keep, rules)
 
 
 def visit_markers(records: DataFrame, keep: Sequence[str] = (), rules: Rules = STORE_RULES) -> DataFrame:
     """Return only the visit markers of :func:`record_events`, without decoding or scanning any page."""
-    responses = split_http(accepted_responses(records), rules.lenient_headers).withColumn("base", _base(rules))
-    marker = {"link": F.lit(""), "fragment": F.lit(""), "tag": F.col("status"), "extras": _redirect_target()}
-    return responses.withColumns(marker).select(*keep, *MARKER_COLUMNS)
+    responses = with_base(split_http(accepted_responses(records), rules.lenient_headers), rules.original_base)
+    empty = F.lit("")
+    marker = {"link": empty, "fragment": empty, "tag": F.col("status"), "extras": F.coalesce(link_target()["link"], empty)}
+    return responses.withColumn("cleaned", _redirect_href()).withColumns(marker).select(*keep, *MARKER_COLUMNS)
 
 
 def markers_of(events: DataFrame, *keep: str | Column) -> DataFrame:
@@ -100,12 +103,14 @@ def errors_of(events: DataFrame, *keep: str | Column) -> DataFrame:
     return events.where(F.col("kind") == ERROR).select(*keep, "error.*")
 
 
-def _expand(pages: DataFrame, keep: Sequence[str], may_be_marked: bool) -> DataFrame:
-    """Give each row its links, then one event for the row itself (where ``found`` is null), then its bad anchors."""
-    page_columns = ("date", "data_origin", "source", "source_host", "secure", "status", "redirect", "accepted", "reject")
-    carried = dict.fromkeys((*keep, *page_columns, *["marked"] * may_be_marked))
-    rows = pages.withColumn("tags", _link_tags(may_be_marked)).select(*carried, _event_generator())
-    return rows.select(*keep, "pos", *_event_columns(may_be_marked))
+def _expand(pages: DataFrame, keep: Sequence[str], rules: Rules) -> DataFrame:
+    """Give each row its links, then one event for the row itself (where ``found`` is null), then its bad anchors.
+
+    Links and redirects are both resolved after the expansion, so a query that needs no targets resolves none.
+    """
+    scanned = with_base(pages, rules.original_base).withColumn("tags", _link_tags())
+    rows = scanned.select(*dict.fromkeys((*keep, *_PAGE_COLUMNS)), _event_generator())
+    return rows.withColumn("cleaned", _event_href()).withColumns(link_target()).select(*keep, "pos", *_event_columns())
 
 
 def _error(source_page: Column, error_type: str, message: Column, explanation: str) -> Column:
@@ -124,21 +129,15 @@ def _record_checks() -> dict[str, Column]:
 
 
 @cache
-def _base(rules: Rules) -> Column:
-    return F.when(F.col("source").isNotNull(), bind(F.col("url" if rules.original_base else "source"), url_base))
-
-
-@cache
-def _redirect_target() -> Column:
+def _redirect_href() -> Column:
     location = F.col("location")
-    target = bind(trim_space(location), lambda href: resolve_url(F.col("base"), href))
-    return F.when((F.col("status") != "200") & (location != ""), target).otherwise("")
+    href = bind(trim_space(location), lambda trimmed: F.when(is_url(trimmed), trimmed))
+    return F.when(F.col("source").isNotNull() & (F.col("status") != "200") & (location != ""), href)
 
 
 @cache
-def _link_tags(may_be_marked: bool) -> Column:
-    marked = F.col("marked") if may_be_marked else None
-    return links.page_links(F.coalesce("html", F.lit("")), F.col("base"), marked)
+def _link_tags() -> Column:
+    return links.page_links(F.coalesce("html", F.lit("")), F.col("base"))
 
 
 @cache
@@ -151,17 +150,24 @@ def _event_generator() -> Column:
 
 
 @cache
-def _event_columns(may_be_marked: bool) -> tuple[Column, ...]:
-    found, reject = F.col("found"), F.col("reject")
+def _event_href() -> Column:
+    found = F.col("found")
+    href = F.when(F.col("marked"), with_percent_escapes(found["href"], RAW_BYTE_MARK)).otherwise(found["href"])
+    return F.when(found.isNull(), F.col("redirect")).when(found["verdict"] == links.KEEP, href)
+
+
+@cache
+def _event_columns() -> tuple[Column, ...]:
+    found, reject, marked, target = (F.col(name) for name in ("found", "reject", "marked", "link"))
     tag, href = found["tag"], found["href"]
-    marked = F.col("marked") if may_be_marked else F.lit(False)
     is_link = found["verdict"] == links.KEEP
 
-    description = bind(
-        links.link_description(tag, found["markup"]),
-        lambda text: F.when(marked, unescape_bytes(text, RAW_BYTE_MARK)).otherwise(text.cast("binary")),
-    )
-    fragment = url_fragment(F.when(marked, replace(href, RAW_BYTE_MARK, "%")).otherwise(href))
+    def stored(text: Column) -> Column:
+        data = F.when(marked, unescape_bytes(text, RAW_BYTE_MARK)).otherwise(text.cast("binary"))
+        may_change = marked | (F.octet_length(text) > links.ANCHOR_TEXT_BYTES)
+        return F.when(may_change, links.stored_extras(tag, data)).otherwise(text)
+
+    description = bind(links.link_description(tag, found["markup"]), stored)
     bad_anchor = _error(F.col("source"), BAD_LINK, without_raw_bytes(href, marked), "the href does not resolve")
     kind = F.when(is_link, LINK).when(found.isNotNull() | reject.isNotNull(), ERROR).when(F.col("accepted"), VISIT)
     columns = {
@@ -170,10 +176,10 @@ def _event_columns(may_be_marked: bool) -> tuple[Column, ...]:
         "source_host": F.col("source_host"),
         "secure": F.when(is_link, links.is_secure_link(F.col("secure"), href)).otherwise(F.col("secure")),
         "source": F.col("source"),
-        "link": F.when(is_link, without_raw_bytes(found["link"], marked)).otherwise(""),
-        "fragment": F.when(is_link, fragment).otherwise(""),
+        "link": F.when(is_link, without_raw_bytes(target, marked)).otherwise(""),
+        "fragment": F.when(is_link, F.col("fragment")).otherwise(""),
         "tag": F.coalesce(tag, "status"),
-        "extras": F.when(is_link, links.stored_extras(tag, description)).otherwise(F.col("redirect")),
+        "extras": F.when(is_link, description).otherwise(F.coalesce(target, F.lit(""))),
         "data_origin": F.col("data_origin"),
         "error": F.when(found["verdict"] == links.LOG, bad_anchor).otherwise(reject),
     }

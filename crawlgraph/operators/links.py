@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from crawlgraph.functions.html import LINK_TAGS
 from crawlgraph.functions.links import KEEP, is_secure_link, stored_extras
 from crawlgraph.functions.text import scrub_utf8
-from crawlgraph.functions.urls import url_fragment
 from crawlgraph.operators.events import LINK, STORE_RULES, Rules, page_events
-from crawlgraph.operators.urls import judge_hrefs
+from crawlgraph.operators.urls import judge_hrefs, link_target
 from crawlgraph.schema import MARKER_COLUMNS
 
 
@@ -32,10 +31,8 @@ def extract_links(
 
 def href_markers(raw_links: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Shape rows of ``date``, ``data_origin``, ``page_url``, ``tag``, ``href`` and binary ``extras`` into markers."""
-    href = F.col("cleaned")
-    marker = {
-        "secure": is_secure_link(F.col("secure"), href),
-        "fragment": url_fragment(href),
+    marker = link_target() | {
+        "secure": is_secure_link(F.col("secure"), F.col("cleaned")),
         "extras": stored_extras(F.col("tag"), F.coalesce("extras", F.lit(b""))),
     }
     return judge_hrefs(raw_links).where(F.col("verdict") == KEEP).withColumns(marker).select(*keep, *MARKER_COLUMNS)

@@ -73,11 +73,15 @@ def decode_bodies(responses: DataFrame, keep_raw_bytes: bool = False) -> DataFra
     they stay as marks for link extraction, and the column ``marked`` tells the rows that have any.
     """
     body, charset, guessed, recode = (F.col(name) for name in ("body", "charset", "guessed", "recode"))
-    text = {"html": charsets.decode_body(body, charset, guessed, recode), "marked": recode & guessed & (charset == "utf-8")}
+    unmarked_body, needs_codec = _body_steps()
+    text = {
+        "html": charsets.decode_body(body, charset, guessed, recode),
+        "marked": recode & guessed & (charset == "utf-8"),
+    }
     decoded = (
         with_charset(responses)
-        .withColumn("body", charsets.without_byte_order_mark(body))
-        .withColumn("recode", charsets.needs_codec(body, charset))
+        .withColumn("body", unmarked_body)
+        .withColumn("recode", needs_codec)
         .withColumns(text)
         .drop("body", "guessed", "recode")
     )
@@ -106,3 +110,9 @@ def _charset_choices() -> tuple[Column, Column]:
     body = F.col("body")
     declared = charsets.declared_charset(body, F.col("content_type"))
     return F.when(body.isNotNull(), declared), F.when(body.isNotNull(), charsets.guessed_charset(body))
+
+
+@cache
+def _body_steps() -> tuple[Column, Column]:
+    body = F.col("body")
+    return charsets.without_byte_order_mark(body), charsets.needs_codec(body, F.col("charset"))

@@ -37,27 +37,38 @@ def with_source(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def with_base(pages: DataFrame, original: bool = False) -> DataFrame:
+    """Add the ``base`` of the hrefs on the pages of :func:`with_source`: their normal form, or the ``original`` URL."""
+    return pages.withColumn("base", _base("url" if original else "source"))
+
+
 def resolve_links(df: DataFrame, page_url: str = "page_url", href: str = "href") -> DataFrame:
     """Add ``link`` and ``fragment``: the href, as given, resolved against the normalized page URL.
 
     Both are empty if the page URL or the href does not parse.
     """
-    pages = with_source(df, page_url).withColumn("given", F.coalesce(href, F.lit("")))
-    has_base = F.col("source").isNotNull()
-    link = F.when(has_base, _resolved("given")).otherwise("")
-    fragment = F.when(has_base & is_url(F.col("given")), url_fragment(F.col("given"))).otherwise("")
-    return pages.select(*df.columns, link.alias("link"), fragment.alias("fragment"))
+    pages = with_base(with_source(df, page_url)).withColumn("cleaned", F.coalesce(href, F.lit("")))
+    parsed = pages.withColumn("parses", F.col("base").isNotNull() & is_url(F.col("cleaned")))
+    targets = (F.when(F.col("parses"), value).otherwise("").alias(name) for name, value in link_target().items())
+    return parsed.select(*df.columns, *targets)
 
 
 def judge_hrefs(df: DataFrame, page_url: str = "page_url", href: str = "href") -> DataFrame:
-    """Keep the rows with a link ``tag`` and a valid page URL, and add ``cleaned``, ``link`` and ``verdict``.
+    """Keep the rows with a link ``tag`` and a valid page URL, and add the ``cleaned`` href and its ``verdict``.
 
-    The verdict is ``keep``, ``skip`` or ``log``. The columns of :func:`with_source` are added too.
+    The verdict is ``keep``, ``skip`` or ``log``. The columns of :func:`with_source` and ``base`` are added too.
     """
     tag = F.col("tag")
     pages = with_source(df.where(tag.isin(*LINK_TAGS)), page_url).where(F.col("source").isNotNull())
-    resolved = with_computed(pages.withColumn("cleaned", clean_href(tag, F.col(href))), link=_resolved("cleaned"))
-    return resolved.withColumn("verdict", href_verdict(tag, F.col("cleaned"), F.col("link")))
+    cleaned = with_base(pages).withColumn("cleaned", clean_href(tag, F.col(href)))
+    return with_computed(cleaned, verdict=href_verdict(tag, F.col("cleaned"), F.col("base")))
+
+
+@cache
+def link_target() -> dict[str, Column]:
+    """Return the columns ``link`` and ``fragment`` for a ``cleaned`` href that parses, given its page's ``base``."""
+    href = F.col("cleaned")
+    return {"link": resolve_url(F.col("base"), href), "fragment": url_fragment(href)}
 
 
 @cache
@@ -66,5 +77,5 @@ def _normalized(column: str) -> Column:
 
 
 @cache
-def _resolved(column: str) -> Column:
-    return resolve_url(url_base(F.col("source")), F.col(column))
+def _base(column: str) -> Column:
+    return F.when(F.col("source").isNotNull(), url_base(F.col(column)))

@@ -15,7 +15,7 @@ from crawlgraph.operators.events import Rules
 from crawlgraph.plans.ingest import ingest, ingest_manifests
 from crawlgraph.plans.link_store import compact_markers, merge_records
 from crawlgraph.plans.resume import BATCH_BYTES, ingest_resumably
-from crawlgraph.runtime import build_session
+from crawlgraph.runtime import build_session, temporary_scratch
 from crawlgraph.sources.catalog import list_files
 from crawlgraph.sources.sinks import read_markers
 from crawlgraph.streaming.ingest import ingest_arriving_archives
@@ -30,7 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("crawlgraph").setLevel(logging.INFO)
-    return options.run(build_session(), options) or 0
+    spark = build_session()
+    with temporary_scratch(spark):
+        return options.run(spark, options) or 0
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -68,6 +71,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(hadoop_path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name under ``parent``, and remove that folder after the block."""
+    system, made = _hadoop(spark, f"{parent}/run-{uuid.uuid4().hex}")
+    system.mkdirs(made)
+    try:
+        yield made.toString()
+    finally:
+        system.delete(made, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist yet."""
     system, target_path = _hadoop(spark, target)

@@ -84,7 +84,16 @@ _ANCHOR_SPAN = rf"{_start_tag('a')}{_tokens_before(_ANCHOR_CLOSE)}(?:{_TAG})?"
 _RESOURCE_SPAN = _start_tag("script()", *RESOURCE_TAGS)
 _SPANS = rf"(?is)\G{_tokens_before(_LINK_OPEN)}({_ANCHOR_SPAN}|{_RESOURCE_SPAN})(?:\2{_SCRIPT_CONTENT})?"
 _PIECES = rf"(?is)\G{_TOKEN}{_tokens_before(_start_tag(*LINK_TAGS))}"
-_SINGLE_PIECE = rf"(?i)\A<(?:[^<]+|(?!{_LINK_OPEN})<)*+\z"
+
+# Most spans hold one link tag, are closed, and have one URL attribute whose quoted value needs no
+# cleaning and has no entity but "&amp;". This captures the value from such a span.
+_URL_ATTRIBUTES = {"a": "href"} | {tag: attributes[0] for tag, attributes in RESOURCE_ATTRIBUTES.items()}
+_NO_URL_ATTRIBUTES = rf"(?:{_GAP}(?!{'|'.join(sorted(set(_URL_ATTRIBUTES.values())))}){_ATTRIBUTE})*+{_GAP}"
+_UP_TO_URL = "|".join(f"{tag} {_NO_URL_ATTRIBUTES}{name}" for tag, name in _URL_ATTRIBUTES.items())
+_PLAIN_SPAN = (
+    rf"""(?i)\A<(?:{_UP_TO_URL})="((?-i:['-~]+|[!#$%]|&amp;)++)"{_NO_URL_ATTRIBUTES}>"""
+    rf"(?:[^<]+|(?!{_LINK_OPEN})<)*+(?<=>)\z"
+)
 
 # Most anchors hold only ordinary tags and text that needs no decoding. Each match captures one such run, trimmed.
 _PLAIN_RUNS = (
@@ -96,14 +105,20 @@ _PLAIN_RUNS = (
 def link_spans(html: Column) -> Column:
     """Return the stretches of a page that can yield links, in document order.
 
-    A span is one resource tag, or reaches from an anchor tag through the next ``</a>``. It is
-    given as an array of *pieces*: each link tag in it, with the markup up to the next one.
-    The last piece of an anchor's span ends in ``>`` exactly if the anchor is closed.
+    A span is one resource tag, or reaches from an anchor tag through the next ``</a>``. It ends in
+    ``>`` unless it is an anchor that is never closed.
     """
-    spans = find_all(F.concat(html, F.lit("\n")), _SPANS, 1)
-    return F.transform(
-        spans, lambda span: F.when(span.rlike(_SINGLE_PIECE), F.array(span)).otherwise(find_all(span, _PIECES))
-    )
+    return find_all(F.concat(html, F.lit("\n")), _SPANS, 1)
+
+
+def span_pieces(span: Column) -> Column:
+    """Cut a span before each of its link tags."""
+    return find_all(span, _PIECES)
+
+
+def plain_span_url(span: Column) -> Column:
+    """Return the URL of a span in one step if it is of the usual, simple kind, and else empty text."""
+    return replace(F.regexp_extract(span, _PLAIN_SPAN, 1), "&amp;", "&")
 
 
 def meta_tags(html: Column) -> Column:
@@ -114,7 +129,8 @@ def meta_tags(html: Column) -> Column:
 
 def tag_name(markup: Column) -> Column:
     """Return the lower-case name of the tag that ``markup`` starts with."""
-    return F.when(markup.startswith("<a "), "a").otherwise(ascii_lower(F.regexp_extract(markup, r"\A<([A-Za-z]+)", 1)))
+    usual = (F.when(markup.startswith(f"<{name} "), name) for name in LINK_TAGS)
+    return F.coalesce(*usual, ascii_lower(F.regexp_extract(markup, r"\A<([A-Za-z]+)", 1)))
 
 
 def raw_attribute(markup: Column, name: str, last: bool = False) -> Column:

@@ -14,11 +14,13 @@ from crawlgraph.functions.html import (
     anchor_text,
     attribute_text,
     link_spans,
+    plain_span_url,
     raw_attribute,
+    span_pieces,
     tag_name,
 )
 from crawlgraph.functions.text import bind, scrub_utf8, trim_space
-from crawlgraph.functions.urls import resolves, sanitize_url
+from crawlgraph.functions.urls import is_url, resolves, sanitize_url
 
 # The link store keeps this much of an anchor's text.
 ANCHOR_TEXT_BYTES = 256
@@ -39,7 +41,7 @@ def clean_href(tag: Column, href: Column) -> Column:
 def href_verdict(tag: Column, href: Column, base: Column) -> Column:
     """Decide whether a cleaned ``href`` on the page with this ``url_base`` is kept, skipped or logged as an error."""
     is_anchor = tag == "a"
-    is_no_link = F.when(is_anchor, href.startswith("javascript:") | href.startswith("#")).otherwise(href == "")
+    is_no_link = F.when(is_anchor, _stays_on_page(href)).otherwise(href == "")
     return F.when(is_no_link, SKIP).when(resolves(base, href), KEEP).when(is_anchor, LOG).otherwise(SKIP)
 
 
@@ -70,23 +72,26 @@ def page_links(html: Column, base: Column) -> Column:
     Each is a struct of ``tag``, cleaned ``href``, ``verdict`` and the ``markup`` that :func:`link_description` reads.
     """
 
-    def with_href(markup: Column, tag: Column) -> Column:
+    def found(markup: Column, tag: Column, href: Column, verdict: Column) -> Column:
+        return F.struct(tag.alias("tag"), href.alias("href"), verdict.alias("verdict"), markup.alias("markup"))
+
+    def decided(markup: Column, tag: Column) -> Column:
         raw = F.when(tag == "a", raw_attribute(markup, "href")).otherwise(_resource_attribute(tag, markup, 0))
-        return bind(
-            clean_href(tag, attribute_text(raw)),
-            lambda href: F.struct(
-                tag.alias("tag"),
-                href.alias("href"),
-                href_verdict(tag, href, base).alias("verdict"),
-                markup.alias("markup"),
-            ),
-        )
+        href = clean_href(tag, attribute_text(raw))
+        return bind(href, lambda cleaned: found(markup, tag, cleaned, href_verdict(tag, cleaned, base)))
+
+    def span_links(span: Column, plain_url: Column) -> Column:
+        is_kept = (plain_url != "") & ~_stays_on_page(plain_url) & (base["origin"] != "") & is_url(plain_url)
+        tags = F.transform(span_pieces(span), lambda markup: bind(tag_name(markup), lambda tag: decided(markup, tag)))
+        only_link = F.array(found(span, tag_name(span), plain_url, F.lit(KEEP)))
+        return F.when(is_kept, only_link).otherwise(bind(tags, _visible))
+
+    per_span = F.transform(link_spans(html), lambda span: bind(plain_span_url(span), lambda url: span_links(span, url)))
+    return F.flatten(per_span)
 
-    def span_links(pieces: Column) -> Column:
-        tags = F.transform(pieces, lambda markup: bind(tag_name(markup), lambda tag: with_href(markup, tag)))
-        return bind(tags, _visible)
 
-    return F.flatten(F.transform(link_spans(html), span_links))
+def _stays_on_page(href: Column) -> Column:
+    return href.startswith("javascript:") | href.startswith("#")
 
 
 def _visible(tags: Column) -> Column:
@@ -100,8 +105,7 @@ def _visible(tags: Column) -> Column:
         return F.when(position == 0, tags).when(is_closed, F.concat(before, F.array(anchor))).otherwise(before)
 
     kept_anchors = F.transform(tags, lambda found: (found["tag"] == "a") & (found["verdict"] == KEEP))
-    general = bind(F.array_position(kept_anchors, True).cast("int"), up_to)
-    return F.when((F.size(tags) == 1) & is_closed, tags).otherwise(general)
+    return bind(F.array_position(kept_anchors, True).cast("int"), up_to)
 
 
 def _resource_attribute(tag: Column, markup: Column, index: int) -> Column:

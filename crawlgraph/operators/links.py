@@ -11,7 +11,7 @@ from crawlgraph.functions.html import LINK_TAGS
 from crawlgraph.functions.links import KEEP, is_secure_link, stored_extras
 from crawlgraph.functions.text import scrub_utf8
 from crawlgraph.operators.events import LINK, STORE_RULES, Rules, page_events
-from crawlgraph.operators.urls import judge_hrefs, link_target
+from crawlgraph.operators.urls import with_verdicts, link_target
 from crawlgraph.schema import MARKER_COLUMNS
 
 
@@ -35,7 +35,7 @@ def href_markers(raw_links: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "secure": is_secure_link(F.col("secure"), F.col("cleaned")),
         "extras": stored_extras(F.col("tag"), F.coalesce("extras", F.lit(b""))),
     }
-    return judge_hrefs(raw_links).where(F.col("verdict") == KEEP).withColumns(marker).select(*keep, *MARKER_COLUMNS)
+    return with_verdicts(raw_links).where(F.col("verdict") == KEEP).withColumns(marker).select(*keep, *MARKER_COLUMNS)
 
 
 def scrub_column(df: DataFrame, column: str) -> DataFrame:

@@ -114,7 +114,7 @@ def secure_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def href_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide by tag which raw hrefs become links, which are skipped and which are logged."""
-    return urls.judge_hrefs(load_for_parsing(spark, data_dir, "raw_links")).select("link_id", "tag", "cleaned", "verdict")
+    return urls.with_verdicts(load_for_parsing(spark, data_dir, "raw_links")).select("link_id", "tag", "cleaned", "verdict")
 
 
 def utf8_scrub(spark: SparkSession, data_dir: str) -> DataFrame:

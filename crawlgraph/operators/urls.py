@@ -53,7 +53,7 @@ def resolve_links(df: DataFrame, page_url: str = "page_url", href: str = "href")
     return parsed.select(*df.columns, *targets)
 
 
-def judge_hrefs(df: DataFrame, page_url: str = "page_url", href: str = "href") -> DataFrame:
+def with_verdicts(df: DataFrame, page_url: str = "page_url", href: str = "href") -> DataFrame:
     """Keep the rows with a link ``tag`` and a valid page URL, and add the ``cleaned`` href and its ``verdict``.
 
     The verdict is ``keep``, ``skip`` or ``log``. The columns of :func:`with_source` and ``base`` are added too.

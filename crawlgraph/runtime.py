@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from crawlgraph import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(name: str = "crawlgraph") -> SparkSession:
     """Return the session for a command-line job; ``spark-submit`` supplies master and resources."""
@@ -23,6 +26,8 @@ def build_session(name: str = "crawlgraph") -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # A row can hold a whole web page, so batches to and from Python are kept short.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        # Recording the Python call site of every Column doubles the time that building the large ones takes.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -43,7 +48,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Return a new, unused path in the shared folder."""
-    return files.qualify(spark, f"{shared_folder(spark)}/crawlgraph/{name}-{uuid.uuid4().hex}")
+    parent = _scratch_scope.get() or f"{shared_folder(spark)}/crawlgraph"
+    return files.qualify(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths of the block into one new folder, and remove that folder at the end.
+
+    Results are lazy and may read scratch tables, so write or collect them within the block.
+    """
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/crawlgraph") as folder:
+        token = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(token)
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:

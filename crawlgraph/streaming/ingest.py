@@ -14,7 +14,7 @@ from crawlgraph import files
 from crawlgraph.operators.events import STORE_RULES, Rules
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.plans.ingest import ingest_batch, ingest_records
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import cached
 from crawlgraph.sources.catalog import absolute_path
 from crawlgraph.sources.warc import HEADER_COLUMNS
 from crawlgraph.streaming.running import arrival_options, start_stream
@@ -50,7 +50,8 @@ def ingest_arriving_archives(
             unknown = F.raise_error(F.concat(F.lit("not in the catalog: "), "location"))
             described = arrived.join(origin.select("location", "path", "data_origin"), "location", "left")
             archives = described.withColumn("path", F.coalesce("path", unknown))
-        ingest_batch(materialize(archives, "catalog"), batch, output, errors_path, rules=rules)
+        with cached(archives):
+            ingest_batch(archives, batch, output, errors_path, rules=rules)
 
     names = arrivals.select(F.col("path").alias("location"), F.col("length").alias("size"))
     return start_stream(names, checkpoint, write_batch, interval=interval)

@@ -57,8 +57,7 @@ def replay_table(spark: SparkSession, path: str, schema: StructType | str, start
     """
     table = spark.read.schema(schema).parquet(path)
     size, file_count = files.total_bytes(spark, path), len(table.inputFiles())
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, size >> 20), size // _STATE_PARTITION_BYTES)
+    partitions = max(spark.sparkContext.defaultParallelism, size // _STATE_PARTITION_BYTES)
 
     def drain(folder: str, expected_files: int) -> None:
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):

@@ -103,7 +103,7 @@ def tokens(html):
             at = comment.end() if comment else len(html)
 
 
-def judge(tag, href, base):
+def decide(tag, href, base):
     """Return the cleaned href, its verdict, link and fragment."""
     href = urls.sanitize(href) if tag == "a" else (href or "").strip(urls.SPACE)
     link, fragment = urls.resolve(base, href)
@@ -125,14 +125,14 @@ def find_links(html, base):
                 links.append((*open_anchor, urls.scrub(urls.to_bytes(text)[:256])))
                 open_anchor, text = None, ""
         elif (kind, data) == ("start", "a"):
-            href, verdict, link, fragment = judge("a", dict(reversed(attributes)).get("href"), base)
+            href, verdict, link, fragment = decide("a", dict(reversed(attributes)).get("href"), base)
             if verdict == "keep":
                 open_anchor = ("a", href, link, fragment)
             elif verdict == "log":
                 failures.append(urls.scrub(href))
         elif kind == "start" and data in RESOURCES:
             given, extras = (dict(attributes).get(name, "") for name in RESOURCES[data])
-            href, verdict, link, fragment = judge(data, given, base)
+            href, verdict, link, fragment = decide(data, given, base)
             if verdict == "keep":
                 links.append((data, href, link, fragment, urls.scrub(extras)))
     return links, failures

@@ -118,11 +118,11 @@ def test_resolved_hrefs(spark, data_dir, raw_links):
     assert_same_rows(queries.link_fragment(spark, data_dir), fragments)
 
 
-def test_judged_hrefs_and_their_markers(spark, data_dir, raw_links):
+def test_href_verdicts_and_their_markers(spark, data_dir, raw_links):
     verdicts, markers, flags = [], [], []
     for key, row in raw_links.items():
         tag, url, source = row["tag"], row["url"], urls.normalize(row["url"])
-        href, verdict, link, fragment = pages.judge(tag, row["href"], source or "")
+        href, verdict, link, fragment = pages.decide(tag, row["href"], source or "")
         secure = url.startswith("https") or href.startswith("https:")
         flags.append((key, url.startswith("https"), secure))
         if source is not None and tag in ("a", *pages.RESOURCES):

@@ -90,7 +90,9 @@ def domain_extract(markers: DataFrame, domain: str) -> DataFrame:
 def host_tree_rollup(markers: DataFrame) -> DataFrame:
     """Size the crawl under every ``prefix`` of the reversed host names, ignoring their case and port."""
     counts = {"visits": is_visit(), "ok_visits": is_capture(), "links": is_link()}
-    pages = markers.groupBy("source_host", "source").agg(*(F.count_if(when).alias(name) for name, when in counts.items()))
+    pages = markers.groupBy("source_host", "source").agg(
+        *(F.count_if(when).alias(name) for name, when in counts.items())
+    )
     host = F.regexp_replace(ascii_lower(F.col("source_host")), r"\A([^.]*):[0-9]+(?![^.])", "$1")
     cleaned = with_computed(pages, host=host).where(F.col("host") != "").withColumn("labels", _labels(F.col("host")))
     levels = cleaned.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("labels"))))

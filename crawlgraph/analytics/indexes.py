@@ -54,7 +54,9 @@ def degree_distribution(markers: DataFrame) -> DataFrame:
     ends = page_edges(markers).select(F.posexplode(F.array("source", "link")).alias("end", "url"))
     sources = markers.select(F.lit(None).cast("int"), "source")
     end = F.col("end")
-    degrees = ends.union(sources).groupBy("url").agg(F.count_if(end == 1).alias("in"), F.count_if(end == 0).alias("out"))
+    degrees = ends.union(sources).groupBy("url").agg(
+        F.count_if(end == 1).alias("in"), F.count_if(end == 0).alias("out")
+    )
     histogram = degrees.unpivot([], ["in", "out"], "direction", "degree").groupBy("direction", "degree")
     # A graph of E edges has fewer than 2 sqrt(E) + 1 distinct degrees, so these windows stay small.
     direction = Window.partitionBy("direction")

@@ -6,5 +6,6 @@ WITH latest AS (
 ), referrals AS (
     SELECT source, date, link FROM stored_markers WHERE tag IN ('a', 'area') AND link <> '' AND link <> source
 )
-SELECT source AS url, date AS last_visit, (SELECT max(r.date) FROM referrals r WHERE r.link = page.source) AS last_linked
+SELECT source AS url, date AS last_visit,
+    (SELECT max(r.date) FROM referrals r WHERE r.link = page.source) AS last_linked
 FROM live page WHERE source NOT IN (SELECT link FROM referrals JOIN live USING (source, date))

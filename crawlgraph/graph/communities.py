@@ -82,7 +82,9 @@ def _best_moves(adjacency: Adjacency, vertices: DataFrame, ends: int) -> DataFra
     A vertex learns of its own community and ``luck``, its next random number, through its self-loop.
     """
     totals = vertices.groupBy("community").agg(F.expr("sum(degree) AS total"))
-    ties = adjacency.send(lookup(vertices.drop("degree"), totals, "community")).groupBy("dst", "degree", "community", "total")
+    ties = adjacency.send(
+        lookup(vertices.drop("degree"), totals, "community")
+    ).groupBy("dst", "degree", "community", "total")
     ties = ties.agg(
         F.expr("sum(if(src = dst, 0, weight)) AS tie"),
         F.expr("sum(if(src = dst, weight, NULL)) AS inner_weight"),

@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame, loop: Loop) -> DataFrame:
     while remaining:
         merges.append(loop.cut(both_ways(edges).groupBy("src").agg(least_hash).toDF("id", "label")))
         between = with_end_values(edges, merges[-1]).where(one != other)
-        edges, remaining = loop.count(between.select(F.least(one, other), F.greatest(one, other)).toDF("src", "dst").distinct())
+        edges, remaining = loop.count(
+            between.select(F.least(one, other), F.greatest(one, other)).toDF("src", "dst").distinct()
+        )
 
     # A component that was finished early is hashed through the later passes too, which keeps labels distinct.
     labels, finished = merges.pop(), F.col("label")
@@ -52,7 +54,9 @@ def bow_tie(graph: Graph) -> DataFrame:
         around_core = _least_priorities(graph.edges, pivot, loop)
         strong = loop.cut(_strong_components(graph, around_core, pivot, loop))
 
-        sizes = strong.groupBy("component").agg(F.count("*").alias("size"), F.max(F.col("id") == pivot).alias("pivotal"))
+        sizes = strong.groupBy("component").agg(
+            F.count("*").alias("size"), F.max(F.col("id") == pivot).alias("pivotal")
+        )
         core = sizes.orderBy(F.desc("size"), "component").first()
         if core and not core.pivotal:
             around_core = _least_priorities(graph.edges, core.component, loop)
@@ -106,7 +110,9 @@ def _least_priorities(edges: DataFrame, pivot: int, loop: Loop) -> DataFrame:
                 labels = adjacency.send(labels).groupBy(dst.alias("id")).agg(*least)
             labels, measured = loop.measure(labels, changed=F.count_if("changed"))
             changed = measured["changed"]
-    sides = (F.min(F.when(F.col("id") % 2 == copy, label)).alias(name) for copy, name in enumerate(("forward", "backward")))
+    sides = (
+        F.min(F.when(F.col("id") % 2 == copy, label)).alias(name) for copy, name in enumerate(("forward", "backward"))
+    )
     return loop.cut(labels.groupBy(F.shiftright("id", 1).alias("id")).agg(*sides))
 
 
@@ -127,4 +133,6 @@ def _strong_components(graph: Graph, labels: DataFrame, pivot: int, loop: Loop)
             break
         labels = _least_priorities(edges, pivot, loop)
     everyone = graph.vertices.join(reduce(DataFrame.union, settled), "id", "left")
-    return _named_by_smallest(everyone.select("id", F.coalesce("forward", _priority(F.col("id"), pivot)).alias("label")))
+    return _named_by_smallest(
+        everyone.select("id", F.coalesce("forward", _priority(F.col("id"), pivot)).alias("label"))
+    )

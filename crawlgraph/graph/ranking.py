@@ -42,7 +42,9 @@ def yearly_host_rank(markers: DataFrame, damping: float = DAMPING, tolerance: fl
     return lookup(hosts, totals, "year").select("year", "host", (F.col("visits") / F.col("total")).alias("score"))
 
 
-def trust_rank(graph: Graph, start_urls: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def trust_rank(
+    graph: Graph, start_urls: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Spread ``trust`` from the hosts of the ``trusted`` start URLs. A host that none of them reaches gets 0."""
     trusted = with_source(start_urls.where("trusted"), "url").select(url_host(F.col("source")).alias("name"))
     visits, total = _expected_visits(graph, graph.vertices.join(trusted, "name", "semi"), damping, tolerance)

@@ -35,7 +35,9 @@ def fit_classifier(examples: DataFrame, keys: Sequence[str], **parameters) -> Lo
     sizes = _class_sizes(examples)
     if len(sizes) < 2:
         return None
-    laid_out = examples.repartition(partitions_for(examples.sparkSession, sum(sizes)), *keys).sortWithinPartitions(*keys)
+    laid_out = examples.repartition(
+        partitions_for(examples.sparkSession, sum(sizes)), *keys
+    ).sortWithinPartitions(*keys)
     estimator = LogisticRegression(**{"regParam": 0.01, "tol": 1e-5} | parameters)
     return estimator.fit(laid_out.select("features", F.col("label").cast("double")))
 

@@ -34,7 +34,9 @@ def embed_hosts(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
 
     links = both_ways(graph.edges).distinct()
     degrees = links.groupBy("dst").agg(F.count("*").cast("double").alias("degree"))
-    edges = lookup(links.union(self_loops(graph.vertices)), degrees, "dst").selectExpr("src", "dst", f"{share} AS share")
+    edges = lookup(
+        links.union(self_loops(graph.vertices)), degrees, "dst"
+    ).selectExpr("src", "dst", f"{share} AS share")
     vectors = graph.vertices.selectExpr("id", *noise).toDF("id", *axes)
     with iterating(edges.sparkSession, 2 * graph.size, dimensions // 4) as loop, loop.adjacency(edges) as adjacency:
         for _ in range(_JOBS):

@@ -82,7 +82,7 @@ def _learn_weights(known: DataFrame, limit: int) -> dict[str, float]:
 
 
 def _candidates(edges: DataFrame, limit: int) -> DataFrame:
-    """Return the unlinked pairs that can be among a host's best ``limit``, with features and the target's ``standing``."""
+    """Return the unlinked pairs that can be among a host's best ``limit``, with features and ``standing``."""
     is_target = F.col("end") == 1
     degrees = (
         edges.select(F.posexplode(F.array(*_EDGE)).alias("end", "host"))

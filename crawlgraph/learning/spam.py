@@ -19,7 +19,7 @@ _DIRECTIONS = ("out", "in", "mutual")
 
 
 def host_verdicts(host_labels: DataFrame) -> DataFrame:
-    """Return the majority ``label`` of each host that has one, and its ``split``, which a checksum of the name fixes."""
+    """Return the majority ``label`` of each host that has one, and its ``split``, fixed by a checksum of its name."""
     votes = host_labels.where(F.col("is_spam").isNotNull()).select("host", "reviewer", "is_spam").distinct()
     margins = votes.groupBy("host").agg(F.sum(F.when(F.col("is_spam"), 1).otherwise(-1)).alias("margin"))
     split = F.when(F.crc32(F.col("host").cast("binary")) % _TEST_ONE_IN == 0, "test").otherwise("train")
@@ -58,7 +58,9 @@ def _page_profile(markers: DataFrame) -> DataFrame:
         "anchor_characters": F.sum(F.when(is_anchor(), F.length("extras"))),
     }
     pages = markers.groupBy("source").agg(
-        *(count.alias(name) for name, count in counts.items()), F.min("date").alias("first"), F.max("date").alias("last")
+        *(
+            count.alias(name) for name, count in counts.items()
+        ), F.min("date").alias("first"), F.max("date").alias("last")
     )
     return (
         with_host(pages)
@@ -91,7 +93,11 @@ def _neighbourhood(markers: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(
             F.sum("links").alias("external_anchors"),
-            *(F.count_if(F.col(way) & test).alias(f"{way}_{kind}") for way in _DIRECTIONS for kind, test in kinds.items()),
+            *(
+                F.count_if(F.col(way) & test).alias(f"{way}_{kind}")
+                for way in _DIRECTIONS
+                for kind, test in kinds.items()
+            ),
         )
     )
 

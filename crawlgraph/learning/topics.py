@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import cross_host_links
+from crawlgraph.functions.text import find_all
 from crawlgraph.graph.iteration import partitions_for
 from crawlgraph.operators.skew import lookup
 from crawlgraph.runtime import materialize, materialize_counted
@@ -19,12 +20,16 @@ NAVIGATION_WORDS = (
     "website www"
 ).split()
 
+# A host name or URL used as anchor text says nothing about the subject.
+_ADDRESS = r"(?<!\S)(?=\S*\w\.\w)\S+"
+_WORD = r"[\p{L}\p{M}]{3,}|[\p{IsHan}\p{IsHangul}]{2}"
+
 _TERMS_PER_TOPIC = 8
 # Inferring one host's topics costs about as much as moving this many edges.
 _ROW_WEIGHT = 200
 
 
-def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 20_000, passes: int = 20) -> DataFrame:
+def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 20_000, passes: int = 12) -> DataFrame:
     """Fit a topic model (LDA) to incoming anchor text, and describe every host that another host links to.
 
     A host has its ``topic_mix``, which sums to 1, its strongest ``topic`` with that topic's
@@ -34,9 +39,11 @@ def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 2
     A word counts by the logarithm of the number of hosts that use it, so neither a link in every
     footer of one site nor a very popular target can take over a topic.
     """
-    words = F.regexp_extract_all(F.lower("extras"), F.lit(r"[\p{L}\p{M}]{3,}|[\p{IsHan}\p{IsHangul}]{2}"), 0)
+    words = find_all(F.regexp_replace(F.lower("extras"), _ADDRESS, " "), _WORD)
     uses = (
         cross_host_links(markers)
+        .select("from_host", "to_host", "extras")
+        .distinct()
         .select("from_host", F.col("to_host").alias("host"), F.explode_outer(words).alias("word"))
         .groupBy("host", "word")
         .agg(F.count_distinct("from_host").alias("users"))
@@ -72,9 +79,11 @@ def _vocabulary(uses: DataFrame, size: int) -> DataFrame:
 
 
 def _fit(uses: DataFrame, terms: list[str], topics: int, passes: int) -> tuple[DataFrame, list[str]]:
-    """Return each host's ``terms`` and ``mix``, and each topic's leading terms. The vocabulary bounds a host's words."""
+    """Return each host's ``terms`` and ``mix``, and each topic's leading terms. The vocabulary bounds a document."""
     repeated = F.array_repeat("word", (F.floor(F.log2("users")) + 1).cast("int"))
-    documents = uses.groupBy("host").agg(F.flatten(F.collect_list(repeated)).alias("words"), F.count("*").alias("terms"))
+    documents = uses.groupBy("host").agg(
+        F.flatten(F.collect_list(repeated)).alias("words"), F.count("*").alias("terms")
+    )
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
     documents, count = materialize_counted(vectorizer.transform(documents).drop("words"), "documents")
     partitions = partitions_for(uses.sparkSession, count * _ROW_WEIGHT)

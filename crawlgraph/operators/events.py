@@ -89,7 +89,12 @@ def visit_markers(records: DataFrame, keep: Sequence[str] = (), rules: Rules = S
     """Return only the visit markers of :func:`record_events`, without decoding or scanning any page."""
     responses = with_base(split_http(accepted_responses(records), rules.lenient_headers), rules.original_base)
     empty = F.lit("")
-    marker = {"link": empty, "fragment": empty, "tag": F.col("status"), "extras": F.coalesce(link_target()["link"], empty)}
+    marker = {
+        "link": empty,
+        "fragment": empty,
+        "tag": F.col("status"),
+        "extras": F.coalesce(link_target()["link"], empty),
+    }
     return responses.withColumn("cleaned", _redirect_href()).withColumns(marker).select(*keep, *MARKER_COLUMNS)
 
 

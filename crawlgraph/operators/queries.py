@@ -85,7 +85,9 @@ def error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract markers with tolerant header reading, resolving hrefs against the page URL as it was fetched."""
     rules = events.Rules(lenient_headers=True, original_base=True)
-    return events.markers_of(events.record_events(_responses(spark, data_dir), ["record_id"], rules), "record_id", "pos")
+    return events.markers_of(
+        events.record_events(_responses(spark, data_dir), ["record_id"], rules), "record_id", "pos"
+    )
 
 
 def url_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,9 @@ def secure_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def href_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide by tag which raw hrefs become links, which are skipped and which are logged."""
-    return urls.with_verdicts(load_for_parsing(spark, data_dir, "raw_links")).select("link_id", "tag", "cleaned", "verdict")
+    return urls.with_verdicts(
+        load_for_parsing(spark, data_dir, "raw_links")
+    ).select("link_id", "tag", "cleaned", "verdict")
 
 
 def utf8_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,9 @@ def anchor_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def anchor_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the text of each hyperlink as the link store keeps it, with its length in bytes."""
     text = F.col("extras")
-    return anchor_links(spark, data_dir).select("html_id", "pos", text.alias("text"), F.octet_length(text).alias("bytes"))
+    return anchor_links(spark, data_dir).select(
+        "html_id", "pos", text.alias("text"), F.octet_length(text).alias("bytes")
+    )
 
 
 def resource_links(spark: SparkSession, data_dir: str, tags: Sequence[str] = RESOURCE_TAGS) -> DataFrame:
@@ -174,7 +180,9 @@ def area_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _links_with(spark, data_dir, ["area"])
 
 
-def pages_to_markers(spark: SparkSession, data_dir: str, date: int = PAGES_DATE, origin: str = PAGES_ORIGIN) -> DataFrame:
+def pages_to_markers(
+    spark: SparkSession, data_dir: str, date: int = PAGES_DATE, origin: str = PAGES_ORIGIN
+) -> DataFrame:
     """Build link and visit markers from a table of URLs and HTML."""
     pages = load_for_parsing(spark, data_dir, "pages")
     return events.markers_of(events.page_events(pages, F.lit(date), F.lit(origin), ["page_id"]), "page_id", "pos")

@@ -14,6 +14,7 @@ from crawlgraph.runtime import materialize
 # ``monotonically_increasing_id`` keeps the partition number above this many bits.
 _ROW_BITS = 33
 _TILE_ROWS = 1000
+_REGENERATED = "inline(array(struct(*)))"
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,12 +24,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     and no later step reuses the join's partitioning. A dimension that was just aggregated by the
     same keys fails the first test, so its partitioning is hidden behind a generator. The second
     test is waived in the session, where the setting must stay until the lazy result has run.
+
+    Spark broadcasts the dimension if it finds it small enough. It judges Parquet by its compressed
+    size and could take the facts for small too, so an inner join is run as an outer one, which rules that out.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     conf = facts.sparkSession.conf
-    if conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
-        dimension = dimension.selectExpr("inline(array(struct(*)))")
-    return facts.join(dimension, [keys] if isinstance(keys, str) else list(keys), how)
+    if conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return facts.join(dimension, keys, how)
+    conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    if how != "inner":
+        return facts.join(dimension.selectExpr(_REGENERATED), keys, how)
+    joined = facts.join(dimension.selectExpr(_REGENERATED, "true AS _found"), keys, "left")
+    return joined.selectExpr("*", "explode(if(_found, array(true), NULL)) AS _kept").drop("_found", "_kept")
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

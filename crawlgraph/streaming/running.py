@@ -45,7 +45,7 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_
 
 
 def arrival_options(files_per_batch: int) -> dict[str, str]:
-    """By default a file source skips files a week older than the newest, such as late ones moved in with their times."""
+    """Return options for a file source, which by default would skip a late file a week older than the newest."""
     return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "100000d"}
 
 

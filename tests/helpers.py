@@ -85,7 +85,9 @@ def write_files(folder, contents):
 
 def archive_catalog(spark, folder, contents):
     """Write archives to a new folder and return their catalog, with the given names as paths."""
-    table = spark.createDataFrame([(*item, "crawl") for item in contents.items()], "path string, content binary, data_origin string")
+    table = spark.createDataFrame(
+        [(*item, "crawl") for item in contents.items()], "path string, content binary, data_origin string"
+    )
     return unpack_files(table, str(folder))
 
 

@@ -22,7 +22,9 @@ def distances(neighbours, starts):
     found, frontier, depth = {}, set(starts), 0
     while frontier:
         found |= dict.fromkeys(frontier, depth)
-        frontier, depth = {other for vertex in frontier for other in neighbours.get(vertex, ())} - found.keys(), depth + 1
+        frontier, depth = {
+            other for vertex in frontier for other in neighbours.get(vertex, ())
+        } - found.keys(), depth + 1
     return found
 
 

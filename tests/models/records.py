@@ -120,7 +120,17 @@ def page_markers(url, html, date, origin, status="200", location="", original_ba
     links, failures = pages.find_links(html, base)
     redirect = urls.resolve(base, location.strip(urls.SPACE))[0] if location and status != "200" else ""
     markers = [
-        (date, urls.reversed_host(url), secure or href.startswith("https:"), source, link, fragment, tag, extras, origin)
+        (
+            date,
+            urls.reversed_host(url),
+            secure or href.startswith("https:"),
+            source,
+            link,
+            fragment,
+            tag,
+            extras,
+            origin,
+        )
         for tag, href, link, fragment, extras in [*links, (status, "", "", "", redirect)]
     ]
     return markers, [(source, "Link normalization failed", href) for href in failures]
@@ -147,5 +157,7 @@ def archive_markers(path, content, origin):
     results = [record_markers(record, origin) for record in records]
     errors = [error for _, errors in results for error in errors]
     if damage:
-        errors.append(("", damage, path if damage == "WARC Reader failed" else "The reader failed to process the record"))
+        errors.append(
+            ("", damage, path if damage == "WARC Reader failed" else "The reader failed to process the record")
+        )
     return [marker for markers, _ in results for marker in markers], errors

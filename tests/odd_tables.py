@@ -62,12 +62,32 @@ def write_tables(folder, **tables):
 def write_odd_link_store(folder):
     # Deliberately corrupted log lines.
     entry = '{"SourcePage":"p","ErrorType":"Not an URL","Message":"m"}'
-    lines = [entry, entry, "", " ", entry[:-1], entry + "x", entry + entry, f"[{entry}]", f"{entry},{entry}", entry + "]"]
-    lines += ['{"ErrorType":1}', "{'ErrorType':'x'}", '{"ErrorType":"Not an URL","Message":2,"SourcePage":null}', "null"]
+    lines = [
+        entry,
+        entry,
+        "",
+        " ",
+        entry[:-1],
+        entry + "x",
+        entry + entry,
+        f"[{entry}]",
+        f"{entry},{entry}",
+        entry + "]",
+    ]
+    lines += [
+        '{"ErrorType":1}',
+        "{'ErrorType':'x'}",
+        '{"ErrorType":"Not an URL","Message":2,"SourcePage":null}',
+        "null",
+    ]
     return write_tables(
         folder,
         stored_markers=odd_markers(),
-        suffix_rules=[("test",), ("co.example",), ("ac.test",), ("*.region.test",), ("!city.region.test",), ("www.*.test",)],
-        start_urls=[(" HTTPS://A.test:443/#x", True), ("http://a.test/", None), ("a.test", True), ("http://new.test", False)],
+        suffix_rules=[
+            ("test",), ("co.example",), ("ac.test",), ("*.region.test",), ("!city.region.test",), ("www.*.test",)
+        ],
+        start_urls=[
+            (" HTTPS://A.test:443/#x", True), ("http://a.test/", None), ("a.test", True), ("http://new.test", False)
+        ],
         error_lines=[("a.json.gz", line) for line in lines] + [("b", r'{"ErrorType":"Not an URL","Message":"\"\n"}')],
     )

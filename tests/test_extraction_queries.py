@@ -63,10 +63,14 @@ def test_envelopes(spark, data_dir, envelopes):
 
 
 def test_decoded_pages(spark, data_dir, envelopes):
-    html = [(k, kind, body) for k, (code, _, kind, body) in envelopes.items() if code == "200" and kind[:9] == "text/html"]
+    html = [
+        (k, kind, body) for k, (code, _, kind, body) in envelopes.items() if code == "200" and kind[:9] == "text/html"
+    ]
     assert_same_rows(queries.html_page_filter(spark, data_dir), [(key, kind, len(body)) for key, kind, body in html])
     decoded = [(key, *records.decode(body, kind)) for key, kind, body in html]
-    assert_same_rows(queries.charset_decode(spark, data_dir), [(k, name, urls.scrub(text)) for k, name, text in decoded])
+    assert_same_rows(
+        queries.charset_decode(spark, data_dir), [(k, name, urls.scrub(text)) for k, name, text in decoded]
+    )
 
 
 def test_visits(spark, data_dir, extracted):
@@ -128,7 +132,17 @@ def test_href_verdicts_and_their_markers(spark, data_dir, raw_links):
         if source is not None and tag in ("a", *pages.RESOURCES):
             verdicts.append((key, tag, href, verdict))
             extras = urls.scrub((row["extras"] or b"")[: 256 if tag == "a" else None])
-            marker = (row["date"], urls.reversed_host(url), secure, source, link, fragment, tag, extras, row["data_origin"])
+            marker = (
+                row["date"],
+                urls.reversed_host(url),
+                secure,
+                source,
+                link,
+                fragment,
+                tag,
+                extras,
+                row["data_origin"],
+            )
             markers += [(key, *marker)] * (verdict == "keep")
     assert_same_rows(queries.secure_flag(spark, data_dir), flags)
     assert_same_rows(queries.href_filter(spark, data_dir), verdicts)

@@ -97,8 +97,12 @@ def test_trust_reaches_the_end_of_a_long_chain_and_nothing_else(spark):
     edges = awkward_edges() | {(f"t{n}", f"t{n + 1}") for n in range(60)}
     graph = graph_of(spark, edges)
     expected = graphs.page_rank(dict.fromkeys(edges, 1), evenly({"r0"}, graphs.undirected(edges)))
-    assert_close(dict(rows(trust_rank(graph, spark.createDataFrame([("HTTPS://R0/", True)], START_SCHEMA)))), expected, 1e-3)
-    assert {row.trust for row in trust_rank(graph, spark.createDataFrame([("http://r0", None)], START_SCHEMA)).collect()} == {0}
+    assert_close(
+        dict(rows(trust_rank(graph, spark.createDataFrame([("HTTPS://R0/", True)], START_SCHEMA)))), expected, 1e-3
+    )
+    assert {
+        row.trust for row in trust_rank(graph, spark.createDataFrame([("http://r0", None)], START_SCHEMA)).collect()
+    } == {0}
 
 
 def test_hubs_and_authorities(graph, edges):
@@ -167,7 +171,9 @@ def test_crawl_depth(spark, store_dir):
     steps = {
         (row["source"], row["link"] or row["extras"])
         for row in table_rows(store_dir, "stored_markers")
-        if row["tag"] in (("a", "area") if row["link"] else ("301", "302", "303", "307", "308") if row["extras"] else ())
+        if row["tag"] in (
+            ("a", "area") if row["link"] else ("301", "302", "303", "307", "308") if row["extras"] else ()
+        )
     }
     depths = graphs.distances(graphs.successors(steps), normalized_starts(store_dir))
     backward = graphs.successors(graphs.reverse(steps))
@@ -180,7 +186,9 @@ def test_crawl_depth(spark, store_dir):
 
 def test_crawl_depth_follows_a_long_trail(spark):
     trail = [f"http://a.test/{day}" for day in range(50)]
-    store = markers(spark, [row for a, b in zip(trail, trail[1:]) for row in (link(a, b), link(b, a), link(b, trail[0]))])
+    store = markers(
+        spark, [row for a, b in zip(trail, trail[1:]) for row in (link(a, b), link(b, a), link(b, trail[0]))]
+    )
     result = crawl_depth(store, spark.createDataFrame([(trail[0], None)], START_SCHEMA))
     assert_same_rows(result, zip(trail, range(50), [None, *trail]))
 

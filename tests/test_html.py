@@ -38,7 +38,14 @@ LINKS = {
 # Deliberately broken markup, made up for the test.
 FRAGMENTS = [
     *("<a href=/1>", '<a href="#">', "<a href='%zz'>", "<A\nHREF = 'x y' href=/2 >", "<a>", "<a ", "<abbr>") * 2,
-    *('<a href="/3?b&amp;a">', '<a id="href=" href="1:2">', '<area href="#m"', '<script src="s" ', ' href="/4"', '<form src="f">'),
+    *(
+        '<a href="/3?b&amp;a">',
+        '<a id="href=" href="1:2">',
+        '<area href="#m"',
+        '<script src="s" ',
+        ' href="/4"',
+        '<form src="f">',
+    ),
     *("</a>", "</a>", "</a>", "</A >", "</a x='>'>", "</a", "</>", "</ a>") * 2,
     *("<link href=/l rel=", "<area alt='&lt;\r\n' href=/m/>", "<form action=/f method=GET action=/g>", " href="),
     *("<script src=/s>", "<script>", "</script>", "<script/>", "<title>", "</title>", "<xmp>", "</xmp ", "<plaintext"),

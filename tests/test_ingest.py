@@ -65,7 +65,9 @@ def test_an_existing_output_is_refused(tmp_path, run):
 
 def test_a_run_that_can_read_nothing_fails(spark, tmp_path, run):
     assert run("ingest @gone @out crawl") == 1
-    assert rows(read_errors(spark, f"{tmp_path}/errors").select("ErrorType", "Message")) == [("File not found", f"{tmp_path}/gone")]
+    assert rows(
+        read_errors(spark, f"{tmp_path}/errors").select("ErrorType", "Message")
+    ) == [("File not found", f"{tmp_path}/gone")]
 
 
 def test_strict_mode_publishes_only_sound_archives(spark, tmp_path, run):
@@ -88,7 +90,13 @@ def test_a_rerun_replaces_the_listed_archives_and_keeps_the_others(spark, tmp_pa
 
     store = {"x/twin": SOUND, "y/twin": SOUND, "007": SOUND + REJECTED, "a=b%20:[c]": DAMAGED, "unlisted": SOUND}
     write_files(tmp_path / "store", store)
-    write_files(tmp_path, {"first": b"x/twin\ny/twin\nx/twin\n\n007\na=b%20:[c]\nlate\nx/\n", "second.gz": gzip.compress(b"late\na=b%20:[c]")})
+    write_files(
+        tmp_path,
+        {
+            "first": b"x/twin\ny/twin\nx/twin\n\n007\na=b%20:[c]\nlate\nx/\n",
+            "second.gz": gzip.compress(b"late\na=b%20:[c]"),
+        },
+    )
     for _ in range(2):
         run("manifests @first @out crawl --prefix @store/")
         assert counts(read_markers, "out") == {"twin": 4, "007": 2, "a=b%20:[c]": 2}
@@ -117,7 +125,9 @@ def test_a_crashed_bulk_ingest_is_completed_exactly_once(spark, tmp_path, monkey
     assert first.archives + rest.archives == len(contents)
     assert ingest_resumably(catalog, *folders) == []
     filled = [path for path in contents if path != "empty"]
-    assert_same_rows(read_markers(spark, folders[0], path="string"), [(p, *marker) for p in filled for marker in MARKERS])
+    assert_same_rows(
+        read_markers(spark, folders[0], path="string"), [(p, *marker) for p in filled for marker in MARKERS]
+    )
     assert_same_rows(read_errors(spark, folders[1], archive="string").select("archive"), [(path,) for path in filled])
 
 

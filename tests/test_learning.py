@@ -35,7 +35,11 @@ def test_spam_scores_generalize_and_ignore_test_labels(spark, tmp_path):
     is_spam = {f"h{n}": n < 80 for n in range(300)}
     store = markers(
         spark,
-        [link(f"http://{host}", f"http://h{pick.randrange(100 if spam else 300)}") for host, spam in is_spam.items() for _ in range(6)],
+        [
+            link(f"http://{host}", f"http://h{pick.randrange(100 if spam else 300)}")
+            for host, spam in is_spam.items()
+            for _ in range(6)
+        ],
     )
     runs = []
     for flip in (False, True):
@@ -48,7 +52,13 @@ def test_spam_scores_generalize_and_ignore_test_labels(spark, tmp_path):
 
 
 def test_verdicts_go_by_majority_and_one_class_scores_evenly(spark, tmp_path):
-    votes = [("tie", "x", True), ("tie", "x", True), ("tie", "y", False), ("open", "x", None), ("uncrawled", "x", False)]
+    votes = [
+        ("tie", "x", True),
+        ("tie", "x", True),
+        ("tie", "y", False),
+        ("open", "x", None),
+        ("uncrawled", "x", False),
+    ]
     votes += [("spam", "x", True), ("spam", "x", False), ("spam", "y", True)]
     store = markers(spark, [visit(url) for url in ("http://tie", "http://open:80/a", "http://spam", "mailto:x")])
     result = classify_spam_hosts(store, spark.createDataFrame(votes, LABEL_SCHEMA), f"{tmp_path}/model")
@@ -120,13 +130,21 @@ def test_a_single_edge_still_gives_unit_vectors(spark):
 
 def test_topics_separate_planted_themes(spark):
     pick = random.Random(0)
-    themes = [["bread", "flour", "yeast", "oven"], ["violin", "cello", "flute", "opera"], ["звезда", "орбита", "комета"]]
+    themes = [
+        ["bread", "flour", "yeast", "oven"],
+        ["violin", "cello", "flute", "opera"],
+        ["звезда", "орбита", "комета"],
+    ]
     store = [
-        link(f"http://from{user}", f"http://h{host}", extras=f"Click here: {' '.join(pick.sample(themes[host % 3], 2))}")
+        link(
+            f"http://from{user}", f"http://h{host}", extras=f"Click here: {' '.join(pick.sample(themes[host % 3], 2))}"
+        )
         for host in range(90)
         for user in range(4)
     ]
-    result = {row.host: row for row in anchor_topics(markers(spark, [*store, link("http://a", "http://mute")]), 6).collect()}
+    result = {
+        row.host: row for row in anchor_topics(markers(spark, [*store, link("http://a", "http://mute")]), 6).collect()
+    }
     mute = result.pop("mute")
     assert (mute.terms, mute.topic, mute.topic_mix) == (0, None, [1 / 6] * 6)
     assert all(sum(row.topic_mix) == pytest.approx(1) for row in result.values())

@@ -93,6 +93,10 @@ def test_a_delivery_is_folded_into_the_graph_once(spark, tmp_path):
     fold_markers(old, str(tmp_path), "old")
     # The remains of an attempt that stopped before its commit.
     (tmp_path / "version=1/delivery=new").mkdir(parents=True)
-    expected = [("a", "b", 2, 1, 1, 5, "updated"), ("a", "c", 1, 0, 5, 5, "unchanged"), ("b", "a", 1, 1, 9, 9, "inserted")]
+    expected = [
+        ("a", "b", 2, 1, 1, 5, "updated"),
+        ("a", "c", 1, 0, 5, 5, "unchanged"),
+        ("b", "a", 1, 1, 9, 9, "inserted"),
+    ]
     for _ in range(2):
         assert_same_rows(fold_markers(new, str(tmp_path), "new"), expected)

@@ -25,7 +25,9 @@ DATES = {
     "1970-01-01T00:00:00-23:59": 86340,
     "0000-01-01T00:00:00Z": -62167219200,
     **dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01t00:00:00Z"]),
-    **dict.fromkeys(["2024-01-01T00:00:00", "2024-01-01T00:00:00Z\n", "2024-01-01T00:00:00+0100", "2019-07-27", "", None]),
+    **dict.fromkeys(
+        ["2024-01-01T00:00:00", "2024-01-01T00:00:00Z\n", "2024-01-01T00:00:00+0100", "2019-07-27", "", None]
+    ),
 }
 
 PADDING = b" " * 1024
@@ -69,7 +71,14 @@ def test_scrubbing_deletes_exactly_the_ill_formed_bytes(spark):
 @pytest.mark.parametrize("lenient", [False, True])
 def test_random_heads_match_the_model(spark, lenient):
     pieces = [b"\r\n", b"\r\n", b"\n", b"\r", b" ", b"\t", b"x", b"\xff", b"\xc3\xa9", b"\xe2", b"\x85", b"HTTP/"]
-    pieces += [b"HTTP/1.1 200", b"\nHTTP/2 404", b"\nLocation:", b"\r\nlocation: ", b"\nContent-Type:", b"Content-Type: "]
+    pieces += [
+        b"HTTP/1.1 200",
+        b"\nHTTP/2 404",
+        b"\nLocation:",
+        b"\r\nlocation: ",
+        b"\nContent-Type:",
+        b"Content-Type: ",
+    ]
     payloads = random_bytes(2, pieces, 20_000, 12)
     table = spark.createDataFrame([(payload, payload) for payload in payloads], "key binary, content binary")
     assert_same_rows(split_http(table, lenient), [(payload, *model.envelope(payload, lenient)) for payload in payloads])

@@ -72,10 +72,14 @@ def test_seen_urls(spark, data_dir):
 
 
 def test_the_seen_filter_is_small_and_rarely_wrong(spark, tmp_path):
-    found = spark.range(200_000).select(F.col("id").cast("string").alias("url"), (F.col("id") % 2 == 0).alias("visited"))
+    found = spark.range(200_000).select(
+        F.col("id").cast("string").alias("url"), (F.col("id") % 2 == 0).alias("visited")
+    )
     visits = found.where("visited").select(F.col("url").alias("source"), F.lit("").alias("link"))
     sketches.write_seen_filter(visits, f"{tmp_path}/filter")
-    shares = sketches.probe_seen_filter(found, f"{tmp_path}/filter").groupBy("visited").agg(F.avg(F.col("seen").cast("int")))
+    shares = sketches.probe_seen_filter(found, f"{tmp_path}/filter").groupBy("visited").agg(
+        F.avg(F.col("seen").cast("int"))
+    )
     assert dict(rows(shares))[True] == 1
     assert dict(rows(shares))[False] < 0.005
     assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) < 3 * 100_000

@@ -39,6 +39,12 @@ def test_a_lookup_splits_the_hot_key_even_between_two_aggregations(hot_rows):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("last") - F.col("id"))))
 
 
+def test_a_lookup_never_broadcasts_the_facts(spark):
+    joined = lookup(spark.range(10), spark.range(5, 1000), "id")
+    assert_same_rows(joined, [(number,) for number in range(5, 10)])
+    assert "BuildLeft" not in final_plan(joined)
+
+
 def test_top_rows_are_cut_before_the_shuffle(hot_rows):
     assert "Partial" in final_plan(top_per_group(hot_rows, ["key"], ["id"], 3))
 
@@ -99,7 +105,9 @@ def test_cocitation_is_exact_with_directories(spark, directory_hosts):
     for (host, other), citing in sorted(pages.items(), key=lambda item: (-len(item[1]), item[0])):
         ranks[host] += 1
         expected += [(host, ranks[host], other, len(citing))] * (ranks[host] <= 3 and len(citing) >= 2)
-    store = [link(f"http://{page}", f"http://h{host}", date) for (page, date), hosts in fetches.items() for host in hosts]
+    store = [
+        link(f"http://{page}", f"http://h{host}", date) for (page, date), hosts in fetches.items() for host in hosts
+    ]
     assert_same_rows(host_cocitation(markers(spark, store), 3, directory_hosts), expected)
 
 

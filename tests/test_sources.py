@@ -65,7 +65,9 @@ def test_large_payloads_survive_the_round_trip(pack):
 
 
 def test_only_bodies_that_cannot_be_html_are_left_out():
-    image, page = (http_response(b"body", headers=[kind]) for kind in ("Content-Type: image/png", "content-type:TEXT/HTML"))
+    image, page = (
+        http_response(b"body", headers=[kind]) for kind in ("Content-Type: image/png", "content-type:TEXT/HTML")
+    )
     content = warc_record(payload=image) + warc_record(payload=page)
     assert payloads_and_damage(content, html_only=True) == ([image.removesuffix(b"body"), page], None)
 
@@ -89,7 +91,9 @@ def test_damage_is_reported_or_fails_the_job(spark, tmp_path):
 @pytest.mark.parametrize("pack", [b"".join, lambda records: gzip.compress(b"".join(records), 1)], ids=["plain", "gzip"])
 def test_an_oversized_archive_is_spread_over_tasks(spark, tmp_path, pack):
     payloads = [random.Random(number).randbytes(10_000) for number in range(1000)]
-    catalog = archive_catalog(spark, tmp_path, {"big": pack([warc_record(payload=p) for p in payloads]), "small": PLAIN})
+    catalog = archive_catalog(
+        spark, tmp_path, {"big": pack([warc_record(payload=p) for p in payloads]), "small": PLAIN}
+    )
     records = read_warc(catalog).withColumn("task", F.spark_partition_id()).where("file = 'big'").collect()
     assert {row.record_no: row.content for row in records} == dict(enumerate(payloads))
     assert len(records) == len(payloads)

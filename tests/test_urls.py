@@ -41,12 +41,27 @@ RESOLVED = {
 }
 
 STARTS = ["", "", "/", "//", "http://", "https://", "HTTP://", "http://a.test", "https://a.test/", "mailto:", "x:/"]
-PIECES = [*"//////..?&&==#:@[] +%aaBé~_|\t\n\x7f", "..", "/./", "/../", ":80", ":443", "%2F", "%2e", "%e9", "%20", "www", "1"]
+PIECES = [
+    *"//////..?&&==#:@[] +%aaBé~_|\t\n\x7f",
+    "..",
+    "/./",
+    "/../",
+    ":80",
+    ":443",
+    "%2F",
+    "%2e",
+    "%e9",
+    "%20",
+    "www",
+    "1",
+]
 
 
 def random_urls(seed, count):
     generator = random.Random(seed)
-    return [generator.choice(STARTS) + "".join(generator.choices(PIECES, k=generator.randrange(8))) for _ in range(count)]
+    return [
+        generator.choice(STARTS) + "".join(generator.choices(PIECES, k=generator.randrange(8))) for _ in range(count)
+    ]
 
 
 def test_known_hrefs_resolve(spark):

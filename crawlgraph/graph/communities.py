@@ -19,6 +19,7 @@ _MOVING_PERCENT = 70
 _SWEEPS_PER_LEVEL = 7
 # Moving stops when the best moves together would add less than this share to the modularity.
 _MIN_GAIN = 0.02
+_NEGLIGIBLE_GAIN = 1e-4
 
 
 class _Level(NamedTuple):
@@ -43,8 +44,8 @@ def find_communities(graph: Graph) -> DataFrame:
             level = _move_vertices(edges, max(ends, 1), number, loop)
             if level.is_final:
                 break
-            members = lookup(members, level.communities.toDF("group", "merged"), "group").select("id", "merged")
-            members = members.toDF("id", "group")
+            regrouped = lookup(members, level.communities.toDF("group", "merged"), "group")
+            members = regrouped.select("id", F.col("merged").alias("group"))
             between = with_end_values(edges, level.communities).groupBy("src_value", "dst_value").sum("weight")
             edges = loop.cut(between.toDF("src", "dst", "weight"))
 
@@ -56,7 +57,10 @@ def find_communities(graph: Graph) -> DataFrame:
 
 
 def _move_vertices(edges: DataFrame, ends: int, level: int, loop: Loop) -> _Level:
-    """Start with one community per vertex and let vertices move. ``ends`` is the total weight of ``edges``."""
+    """Start with one community per vertex and let vertices move.
+
+    ``ends`` is the total weight of ``edges``. Modularities here are not divided by it.
+    """
     degrees = edges.groupBy("dst").agg(F.sum("weight").alias("degree"))
     # Decimal sums do not depend on their order, so every run takes the same decisions.
     sums = {name: F.sum(F.col(name).cast("decimal(28, 9)")) for name in ("stay", "move")}
@@ -69,7 +73,7 @@ def _move_vertices(edges: DataFrame, ends: int, level: int, loop: Loop) -> _Leve
             modularity, hoped_for = (float(measured[name] or 0) for name in sums)
             if modularity > best_modularity:
                 best, best_modularity = options.select("id", "community"), modularity
-            if hoped_for - modularity <= _MIN_GAIN * max(modularity, 0):
+            if hoped_for - modularity <= max(_MIN_GAIN * modularity, _NEGLIGIBLE_GAIN):
                 return _Level(best, is_final=sweep == 0)
             chosen = f"if(pmod(luck, 100) < {_MOVING_PERCENT}, destination, community)"
             vertices = options.selectExpr("id", "degree", f"{chosen} AS community", "xxhash64(luck) AS luck")
@@ -82,10 +86,8 @@ def _best_moves(adjacency: Adjacency, vertices: DataFrame, ends: int) -> DataFra
     A vertex learns of its own community and ``luck``, its next random number, through its self-loop.
     """
     totals = vertices.groupBy("community").agg(F.expr("sum(degree) AS total"))
-    ties = adjacency.send(
-        lookup(vertices.drop("degree"), totals, "community")
-    ).groupBy("dst", "degree", "community", "total")
-    ties = ties.agg(
+    messages = adjacency.send(lookup(vertices.drop("degree"), totals, "community"))
+    ties = messages.groupBy("dst", "degree", "community", "total").agg(
         F.expr("sum(if(src = dst, 0, weight)) AS tie"),
         F.expr("sum(if(src = dst, weight, NULL)) AS inner_weight"),
         F.expr("max(if(src = dst, luck, NULL)) AS luck"),

@@ -28,9 +28,8 @@ def connected_components(edges: DataFrame, loop: Loop) -> DataFrame:
     while remaining:
         merges.append(loop.cut(both_ways(edges).groupBy("src").agg(least_hash).toDF("id", "label")))
         between = with_end_values(edges, merges[-1]).where(one != other)
-        edges, remaining = loop.count(
-            between.select(F.least(one, other), F.greatest(one, other)).toDF("src", "dst").distinct()
-        )
+        contracted = between.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
+        edges, remaining = loop.count(contracted.distinct())
 
     # A component that was finished early is hashed through the later passes too, which keeps labels distinct.
     labels, finished = merges.pop(), F.col("label")
@@ -103,17 +102,17 @@ def _least_priorities(edges: DataFrame, pivot: int, loop: Loop) -> DataFrame:
     least = F.min(label).alias("label"), (F.min(label) < F.min(F.when(src == dst, label))).alias("changed")
 
     with loop.adjacency(doubled) as adjacency:
-        vertices = adjacency.edges.where(src == dst)
-        labels, changed = vertices.select(src.alias("id"), _priority(F.shiftright(src, 1), pivot).alias("label")), True
+        own_priority = _priority(F.shiftright(src, 1), pivot)
+        labels = adjacency.edges.where(src == dst).select(src.alias("id"), own_priority.alias("label"))
+        changed = True
         while changed:
             for _ in range(_STEPS_PER_JOB):
                 labels = adjacency.send(labels).groupBy(dst.alias("id")).agg(*least)
             labels, measured = loop.measure(labels, changed=F.count_if("changed"))
             changed = measured["changed"]
-    sides = (
-        F.min(F.when(F.col("id") % 2 == copy, label)).alias(name) for copy, name in enumerate(("forward", "backward"))
-    )
-    return loop.cut(labels.groupBy(F.shiftright("id", 1).alias("id")).agg(*sides))
+    is_reversed = F.col("id") % 2 == 1
+    forward, backward = F.min(F.when(~is_reversed, label)), F.min(F.when(is_reversed, label))
+    return loop.cut(labels.groupBy(F.shiftright("id", 1)).agg(forward, backward).toDF("id", "forward", "backward"))
 
 
 def _strong_components(graph: Graph, labels: DataFrame, pivot: int, loop: Loop) -> DataFrame:
@@ -133,6 +132,6 @@ def _strong_components(graph: Graph, labels: DataFrame, pivot: int, loop: Loop)
             break
         labels = _least_priorities(edges, pivot, loop)
     everyone = graph.vertices.join(reduce(DataFrame.union, settled), "id", "left")
-    return _named_by_smallest(
-        everyone.select("id", F.coalesce("forward", _priority(F.col("id"), pivot)).alias("label"))
-    )
+    # A vertex that lost all its edges without being settled is a component by itself.
+    label = F.coalesce("forward", _priority(F.col("id"), pivot))
+    return _named_by_smallest(everyone.select("id", label.alias("label")))

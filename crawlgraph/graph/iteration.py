@@ -18,7 +18,8 @@ MAX_TASK_ROWS = 2_000_000
 _MIN_PARTITIONS = 2
 
 # Checkpoints inherit Spark's size estimate, which every join multiplies. A written table resets it.
-_CUTS_PER_TABLE = 6
+# The number is odd, so that a loop which cuts two tables in turn resets both.
+_CUTS_PER_TABLE = 5
 
 # An unrolled loop repeats one step many times. These let the copies share their generated code, and
 # switch off analyses whose cost grows faster than the plan.

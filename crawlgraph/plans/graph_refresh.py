@@ -18,7 +18,9 @@ from crawlgraph.runtime import save_table
 from crawlgraph.sources.sinks import partition_folder, partition_value
 
 _EDGE = ("from_host", "to_host")
-_SCHEMA = "from_host string, to_host string, links long, added_links long, first_date long, last_date long, change string"
+_SCHEMA = (
+    "from_host string, to_host string, links long, added_links long, first_date long, last_date long, change string"
+)
 
 
 def fold_archives(archives: DataFrame, path: str, delivery: str) -> DataFrame:

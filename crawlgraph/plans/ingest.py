@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from crawlgraph import files
 from crawlgraph.operators.events import ERROR, LINK, STORE_RULES, VISIT, Rules, errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup
-from crawlgraph.runtime import cached, materialize
+from crawlgraph.runtime import materialize, staged
 from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, FAILURE_TYPES
 from crawlgraph.sources.catalog import locate_files
 from crawlgraph.sources.manifests import listed_paths, read_manifests
@@ -90,31 +92,28 @@ def ingest(
     apart. Either way the report counts such archives. ``metrics_path`` names a new table for the
     counts and the failure, if any, of every archive.
     """
-
-    def select_markers(events: DataFrame) -> DataFrame:
-        if not strict:
-            return markers_of(events)
-        # As a written table the failures have a known size, which spares the markers a shuffle if it is small.
-        return lookup(markers_of(events, "path"), materialize(archive_failures(events), "failures"), "path", "anti")
-
-    def write(events: DataFrame, markers: DataFrame, errors: DataFrame) -> None:
-        marker_writer(markers).save(output)
-        replace_archives(errors, errors_path, archives.select(archive_name("path")), error_writer)
+    if files.exists(archives.sparkSession, output):
+        raise FileExistsError(f"{output} already exists")
+    with _parsed(archives, rules) as run:
+        markers = markers_of(run.events)
+        if strict:
+            # As a written table the failures have a known size, which spares the markers a shuffle if it is small.
+            failures = materialize(archive_failures(run.events), "failures")
+            markers = lookup(markers_of(run.events, "path"), failures, "path", "anti")
+        marker_writer(run.counted(markers)).save(output)
+        replace_archives(run.errors, errors_path, archives.select(archive_name("path")), error_writer)
         if metrics_path:
-            archive_metrics(events).join(archive_failures(events), "path", "left").write.parquet(metrics_path)
-
-    return _run(archives, rules, select_markers, write)
+            archive_metrics(run.events).join(archive_failures(run.events), "path", "left").write.parquet(metrics_path)
+        return run.finish()
 
 
 def ingest_per_archive(archives: DataFrame, output: str, errors_path: str, rules: Rules = STORE_RULES) -> IngestReport:
     """Write markers and errors to one folder per archive name, replacing these folders and keeping all others."""
-
-    def write(_: DataFrame, markers: DataFrame, errors: DataFrame) -> None:
-        names = archives.select(archive_name("path"))
-        replace_archives(markers, output, names, marker_writer)
-        replace_archives(errors, errors_path, names, error_writer)
-
-    return _run(archives, rules, lambda events: markers_of(events, archive_name("path")), write)
+    names = archives.select(archive_name("path"))
+    with _parsed(archives, rules) as run:
+        replace_archives(run.counted(markers_of(run.events, archive_name("path"))), output, names, marker_writer)
+        replace_archives(run.errors, errors_path, names, error_writer)
+        return run.finish()
 
 
 def ingest_manifests(
@@ -151,15 +150,13 @@ def ingest_batch(
     Writing a batch again replaces whatever an earlier attempt left, so nothing is ever doubled.
     The metrics are written last and can serve as the proof that the batch is complete.
     """
-
-    def write(events: DataFrame, markers: DataFrame, errors: DataFrame) -> None:
-        marker_writer(markers).mode("overwrite").save(f"{output}/batch={batch}")
-        log_writer = error_writer(errors).partitionBy("archive").option("partitionOverwriteMode", "static")
+    with _parsed(archives, rules) as run:
+        marker_writer(run.counted(markers_of(run.events, "path"))).mode("overwrite").save(f"{output}/batch={batch}")
+        log_writer = error_writer(run.errors).partitionBy("archive").option("partitionOverwriteMode", "static")
         log_writer.mode("overwrite").save(f"{errors_path}/batch={batch}")
         if metrics_path:
-            archive_metrics(events).write.mode("overwrite").parquet(f"{metrics_path}/batch={batch}")
-
-    return _run(archives, rules, lambda events: markers_of(events, "path"), write)
+            archive_metrics(run.events).write.mode("overwrite").parquet(f"{metrics_path}/batch={batch}")
+        return run.finish()
 
 
 def ingest_records(
@@ -171,7 +168,7 @@ def ingest_records(
     rules: Rules = STORE_RULES,
 ) -> None:
     """Write the markers, with their ``pos``, and the rejects of already split records. Both carry the ``keys``."""
-    with cached(record_events(http_responses(records), keys, rules)) as events:
+    with staged(record_events(http_responses(records), keys, rules)) as events:
         marker_writer(markers_of(events, *keys, "pos")).mode(mode).save(output)
         error_writer(errors_of(events, *keys)).mode(mode).save(errors_path)
 
@@ -180,25 +177,39 @@ def _is_failure() -> Column:
     return F.col("error.ErrorType").isin(*FAILURE_TYPES)
 
 
-def _run(
-    archives: DataFrame,
-    rules: Rules,
-    select_markers: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame, DataFrame, DataFrame], None],
-) -> IngestReport:
-    """Parse the archives once and hand events, markers and errors to ``write``, counting them as they pass."""
-    started = time.monotonic()
-    read, written = Observation(), Observation()
-    with cached(archive_events(archives, rules)) as events:
-        counted = events.observe(
-            read,
-            F.count("records").alias("archives"),
-            F.count_if(_is_failure()).alias("failed"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-            F.count_if(F.col("kind") == ERROR).alias("errors"),
-        )
-        markers = select_markers(events).observe(written, F.count("*").alias("markers"))
-        write(events, markers, errors_of(counted, archive_name("path")))
-    report = IngestReport(**read.get, **written.get, seconds=time.monotonic() - started)
-    log.info("%s", report)
-    return report
+@dataclass
+class _Run:
+    """The parsed events of an ingest, and the counts from which its report is made."""
+
+    events: DataFrame
+    totals: dict[str, int]
+    started: float
+    written: Observation = field(default_factory=Observation)
+
+    @property
+    def errors(self) -> DataFrame:
+        return errors_of(self.events, archive_name("path"))
+
+    def counted(self, markers: DataFrame) -> DataFrame:
+        """Have ``markers`` counted for the report while they are written."""
+        return markers.observe(self.written, F.count("*").alias("markers"))
+
+    def finish(self) -> IngestReport:
+        report = IngestReport(**self.totals, **self.written.get, seconds=time.monotonic() - self.started)
+        log.info("%s", report)
+        return report
+
+
+@contextmanager
+def _parsed(archives: DataFrame, rules: Rules) -> Iterator[_Run]:
+    """Parse the archives once, into a table in the shared folder from which all outputs are taken."""
+    started, totals = time.monotonic(), Observation()
+    events = archive_events(archives, rules).observe(
+        totals,
+        F.count("records").alias("archives"),
+        F.count_if(_is_failure()).alias("failed"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.count_if(F.col("kind") == ERROR).alias("errors"),
+    )
+    with staged(events) as table:
+        yield _Run(table, totals.get, started)

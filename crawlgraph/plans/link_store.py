@@ -12,7 +12,7 @@ from crawlgraph.analytics.views import is_capture
 from crawlgraph.operators.events import errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup, top_per_group
-from crawlgraph.runtime import cached, materialize
+from crawlgraph.runtime import materialize, staged
 from crawlgraph.schema import MARKER_COLUMNS
 from crawlgraph.sources.sinks import error_writer, marker_writer, partition_folder, read_markers, write_markers
 
@@ -59,7 +59,7 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
     """
     keys = ["file", "record_no"]
     once_each = top_per_group(records, keys, ["record_id"], 1)
-    with cached(record_events(http_responses(once_each), keys)) as events:
+    with staged(record_events(http_responses(once_each), keys)) as events:
         log_folder = f"{errors_path}/{partition_folder('delivery', delivery)}"
         error_writer(errors_of(events, *keys)).mode("overwrite").save(log_folder)
         merge_markers(markers_of(events), store)

@@ -20,7 +20,7 @@ from crawlgraph.sources.tables import (
     restore_archives,
     restore_manifests,
 )
-from crawlgraph.sources.warc import read_warc
+from crawlgraph.sources.warc import ScanOptions, damage_report, read_warc, scan_archives
 
 
 def warc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def warc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_warc(restore_archives(spark, data_dir)).drop("data_origin")
 
 
+def archive_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archives that cannot be read to their end, to have them delivered again before an ingest."""
+    return damage_report(scan_archives(restore_archives(spark, data_dir), ScanOptions(html_only=True)))
+
+
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read plain and gzipped manifests into one prefixed path per line."""
     return read_manifests(restore_manifests(spark, data_dir), STORE_PREFIX).drop("line")

@@ -48,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Return a new, unused path in the shared folder."""
-    parent = _scratch_scope.get() or f"{shared_folder(spark)}/crawlgraph"
+    parent = _scratch_scope.get() or _scratch_root(spark)
     return files.qualify(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
 
 
@@ -58,7 +58,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     Results are lazy and may read scratch tables, so write or collect them within the block.
     """
-    with files.temporary_folder(spark, f"{shared_folder(spark)}/crawlgraph") as folder:
+    with files.temporary_folder(spark, _scratch_root(spark)) as folder:
         token = _scratch_scope.set(folder)
         try:
             yield
@@ -84,6 +84,14 @@ def materialize_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame,
     return table, observation.get["rows"]
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is needed only within the block and is removed after it."""
+    spark = df.sparkSession
+    with files.temporary_folder(spark, _scratch_root(spark)) as folder:
+        yield save_table(df, f"{folder}/table")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors within the block. Its lineage stays, so lost blocks are recomputed."""
@@ -107,3 +115,7 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/crawlgraph"

@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from crawlgraph.cli import main
 from crawlgraph.operators.events import markers_of
@@ -58,7 +57,7 @@ def test_missing_arguments_print_the_usage(capsys):
 
 def test_an_existing_output_is_refused(tmp_path, run):
     write_files(tmp_path, {"a": SOUND, "out/precious": b"x"})
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         run("ingest @a @out crawl")
     assert (tmp_path / "out/precious").exists()
 

@@ -20,7 +20,6 @@ from crawlgraph.sources.tables import (
     restore_archives,
     restore_manifests,
 )
-from crawlgraph.sources.warc import read_warc
 
 # 2022-07-01T00:00:00Z
 SNAPSHOT_INSTANT = 1656633600
@@ -28,7 +27,7 @@ SNAPSHOT_INSTANT = 1656633600
 
 def content_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the archives by status, media type and charset."""
-    return audits.content_type_census(read_warc(restore_archives(spark, data_dir)))
+    return audits.content_type_census(restore_archives(spark, data_dir))
 
 
 def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:

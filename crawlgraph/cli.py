@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ _QUERY_PACKAGES = ("operators", "plans", "analytics", "graph", "streaming", "lea
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Bad arguments print the usage and exit with status 2."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(message)s")
+    logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logging.getLogger("crawlgraph").setLevel(logging.INFO)
     spark = build_session()
     with temporary_scratch(spark):

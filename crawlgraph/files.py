@@ -52,12 +52,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(hadoop_path).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in ``folder``; a missing folder has none."""
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Return the sorted names in ``folder`` that start with ``prefix``; a missing folder has none."""
     system, hadoop_path = _hadoop(spark, folder)
     if not system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
+    names = (status.getPath().getName() for status in system.listStatus(hadoop_path))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -99,7 +100,9 @@ def open_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def open_stream(uri: str) -> io.BufferedReader:
-    """Open a file for reading its bytes as stored, in requests large enough for remote storage."""
+@contextmanager
+def open_stream(uri: str, start: int = 0, end: int | None = None) -> Iterator[io.BufferedReader]:
+    """Open a file, or a range of its bytes, for reading in requests large enough for remote storage."""
     system, path = open_system(uri)
-    return io.BufferedReader(system.open_input_file(path), _READ_BYTES)
+    with system.open_input_file(path) as file:
+        yield io.BufferedReader(file.get_stream(start, (file.size() if end is None else end) - start), _READ_BYTES)

@@ -57,7 +57,7 @@ def fold_markers(markers: DataFrame, path: str, delivery: str) -> DataFrame:
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(partition_value(name)) for name in files.child_names(spark, path) if name.startswith("version="))
+    return sorted(int(partition_value(name)) for name in files.child_names(spark, path, prefix="version="))
 
 
 def _complete_versions(spark: SparkSession, path: str) -> list[str]:

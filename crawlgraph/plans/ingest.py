@@ -164,13 +164,17 @@ def ingest_records(
     keys: list[str],
     output: str,
     errors_path: str,
-    mode: str = "errorifexists",
+    batch: int | None = None,
     rules: Rules = STORE_RULES,
 ) -> None:
-    """Write the markers, with their ``pos``, and the rejects of already split records. Both carry the ``keys``."""
+    """Write the markers, with their ``pos``, and the rejects of already split records. Both carry the ``keys``.
+
+    The two tables must be new, unless the records are a numbered ``batch`` as in :func:`ingest_batch`.
+    """
+    folder, mode = ("", "errorifexists") if batch is None else (f"/batch={batch}", "overwrite")
     with staged(record_events(http_responses(records), keys, rules)) as events:
-        marker_writer(markers_of(events, *keys, "pos")).mode(mode).save(output)
-        error_writer(errors_of(events, *keys)).mode(mode).save(errors_path)
+        marker_writer(markers_of(events, *keys, "pos")).mode(mode).save(output + folder)
+        error_writer(errors_of(events, *keys)).mode(mode).save(errors_path + folder)
 
 
 def _is_failure() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from crawlgraph.analytics.views import is_capture
 from crawlgraph.operators.events import errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup, top_per_group
-from crawlgraph.runtime import materialize, staged
-from crawlgraph.schema import MARKER_COLUMNS
-from crawlgraph.sources.sinks import error_writer, marker_writer, partition_folder, read_markers, write_markers
+from crawlgraph.runtime import materialize, save_table, staged
+from crawlgraph.schema import MARKER_COLUMNS, MARKER_SCHEMA
+from crawlgraph.sources.sinks import error_writer, marker_writer, partition_folder, write_markers
 
 # The rows of one fetch of one page share these columns.
 FETCH = ("data_origin", "source", "date")
@@ -24,6 +25,9 @@ _CLUSTERING = ("data_origin", "source_host", "source", "date", "link")
 # No task writes out more copies of one row than this.
 COPIES_PER_TASK = 100_000
 
+_PENDING = "_merges/pending"
+_DONE = "_merges/done"
+
 
 def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Write ``markers`` to a new store without the rows of repeated loads, and return it.
@@ -68,27 +72,49 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
 def merge_markers(markers: DataFrame, store: str) -> None:
     """Replace the stored rows of every fetch that ``markers`` holds, and add the fetches that are new.
 
-    Only the folders of the crawls concerned are rewritten. They are written under ``_merges`` and
-    then swapped in; the folders they replace stay there for rollback. A merge that stopped during
-    the swap is completed by the next one, and merging the same rows twice changes nothing.
+    Only the files that hold a replaced fetch are rewritten. The new files are prepared under
+    ``_merges/pending`` and then swapped in; the old ones end up under ``_merges/done``, for rollback.
+    A merge that stopped during the swap is completed by the next one, and merging the same rows
+    twice changes nothing.
     """
     spark = markers.sparkSession
-    for earlier in files.child_names(spark, f"{store}/_merges"):
-        _swap_in(spark, f"{store}/_merges/{earlier}", store)
+    for stopped in files.child_names(spark, f"{store}/{_PENDING}"):
+        _swap_in(spark, store, stopped)
+
+    merge = uuid.uuid4().hex
+    work = f"{store}/{_PENDING}/{merge}"
     fetches = materialize(markers.select(*FETCH).distinct(), "fetches")
-    crawls = [row.data_origin for row in fetches.select("data_origin").distinct().collect()]
-    stored = read_markers(spark, store).where(F.col("data_origin").isin(crawls))
+    outdated = save_table(_files_holding(fetches, store), f"{work}/outdated")
+    reader = spark.read.schema(MARKER_SCHEMA).option("basePath", store)
+    stored = reader.parquet(*(f"{store}/{name}" for name in _file_names(outdated))).fillna({"data_origin": ""})
     merged = lookup(stored, fetches, FETCH, "anti").select(*MARKER_COLUMNS).unionByName(markers)
-    merge = f"{store}/_merges/{uuid.uuid4().hex}"
-    marker_writer(merged).partitionBy("data_origin").save(f"{merge}/new")
-    _swap_in(spark, merge, store)
+    marker_writer(merged).partitionBy("data_origin").save(f"{work}/new")
+    _swap_in(spark, store, merge)
+
+
+def _files_holding(fetches: DataFrame, store: str) -> DataFrame:
+    """Return the ``uri`` of each stored file with one of the fetches, reading only their crawls and span of time."""
+    crawls, first, last = fetches.agg(F.collect_set("data_origin"), F.min("date"), F.max("date")).first()
+    stored = fetches.sparkSession.read.schema(MARKER_SCHEMA).parquet(store)
+    keys = stored.select(*FETCH, F.col("_metadata.file_path").alias("uri")).fillna({"data_origin": ""})
+    nearby = keys.where(F.col("data_origin").isin(crawls) & F.col("date").between(F.lit(first), F.lit(last)))
+    return lookup(nearby.distinct(), fetches, FETCH, "semi").select("uri").distinct()
+
+
+def _file_names(uris: DataFrame) -> list[str]:
+    """Return files as paths within the store: a crawl's folder and a file name."""
+    return ["/".join(unquote(row.uri).split("/")[-2:]) for row in uris.collect()]
 
 
-def _swap_in(spark: SparkSession, merge: str, store: str) -> None:
-    if not files.is_complete(spark, f"{merge}/new"):
+def _swap_in(spark: SparkSession, store: str, merge: str) -> None:
+    """Publish a merge if its files are all written. Every step can be repeated."""
+    work = f"{store}/{_PENDING}/{merge}"
+    if not files.is_complete(spark, f"{work}/new"):
         return
-    for folder in files.child_names(spark, f"{merge}/new"):
-        if folder.startswith("data_origin="):
-            if files.exists(spark, f"{store}/{folder}"):
-                files.rename(spark, f"{store}/{folder}", f"{merge}/replaced/{folder}")
-            files.rename(spark, f"{merge}/new/{folder}", f"{store}/{folder}")
+    for name in _file_names(spark.read.schema("uri string").parquet(f"{work}/outdated")):
+        if files.exists(spark, f"{store}/{name}"):
+            files.rename(spark, f"{store}/{name}", f"{work}/replaced/{name}")
+    for crawl in files.child_names(spark, f"{work}/new", prefix="data_origin="):
+        for name in files.child_names(spark, f"{work}/new/{crawl}", prefix="part-"):
+            files.rename(spark, f"{work}/new/{crawl}/{name}", f"{store}/{crawl}/{name}")
+    files.rename(spark, work, f"{store}/{_DONE}/{merge}")

@@ -18,7 +18,7 @@ from crawlgraph.operators.events import STORE_RULES, Rules
 from crawlgraph.plans.ingest import IngestReport, ingest_batch
 from crawlgraph.runtime import materialize
 
-# Bounds the work that a stop can lose, and the markers that executors hold between the two writes.
+# Bounds the work that a stop can lose, and the scratch space that a batch needs.
 BATCH_BYTES = 1 << 40
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from crawlgraph.functions.text import WHITE_SPACE
 from crawlgraph.sources.compression import DamagedData
@@ -14,8 +14,16 @@ _EMPTY_LINES = (b"\r\n", b"\n")
 _HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 
 
-def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Yield the headers, by lower-case name, and the payload of each record; raise ``DamagedData`` at a fault.
+class Record(NamedTuple):
+    """A record's headers by lower-case name, its payload, and how many bytes were left off the payload's end."""
+
+    headers: dict[str, str]
+    payload: bytes
+    omitted_bytes: int
+
+
+def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
+    """Yield the records of an unpacked archive, and raise ``DamagedData`` at a fault.
 
     With ``html_only``, a payload whose HTTP head rules out HTML is yielded without its body, so
     that images and videos of any size are read past instead of held in memory.
@@ -27,7 +35,9 @@ def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[tuple[di
         length = headers.get("content-length", "")
         if not re.fullmatch("0*[0-9]{1,19}", length):
             raise DamagedData(f"unusable Content-Length {length!r}")
-        yield headers, _read_payload(stream, int(length[-19:]), html_only)
+        size = int(length[-19:])
+        payload = _read_payload(stream, size, html_only)
+        yield Record(headers, payload, size - len(payload))
         if stream.readline(2).strip(b"\r\n") or stream.readline(2).strip(b"\r\n"):
             raise DamagedData("no empty lines after the payload")
 

@@ -50,7 +50,7 @@ def replace_archives(
 ) -> None:
     """Make ``rows`` the content of the folders ``archive=<name>`` of all ``archives``, and keep other folders."""
     spark = rows.sparkSession
-    earlier = [name for name in files.child_names(spark, path) if name.startswith("archive=")]
+    earlier = files.child_names(spark, path, prefix="archive=")
     writer(rows).partitionBy("archive").option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
     if not earlier:
         return

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crawlgraph import files
+from crawlgraph.runtime import materialize
 from crawlgraph.schema import (
     ERROR_COLUMNS,
     MALFORMED_RECORD,
@@ -23,6 +24,7 @@ from crawlgraph.schema import (
 )
 from crawlgraph.sources.compression import BadGzipHeader, DamagedData, unpacked
 from crawlgraph.sources.framing import read_records
+from crawlgraph.sources.splitting import split_archives
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,7 @@ _SCAN_SCHEMA = pa.schema(
         **dict.fromkeys(HEADER_COLUMNS, pa.string()),
         "headers": pa.map_(pa.string(), pa.string()),
         "content": pa.binary(),
+        "omitted_bytes": pa.int64(),
         "damage": pa.struct(dict.fromkeys(ERROR_COLUMNS, pa.string())),
     }
 )
@@ -49,13 +52,17 @@ _SCAN_SCHEMA = pa.schema(
 _TASK_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 2000
-# Below this size, parsing an archive in the task that reads it is quicker than a shuffle.
+# Below this size, parsing an archive in the task that reads it is quicker than spreading it.
 _OVERSIZED_BYTES = 4 << 20
+MIN_RANGE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class ScanOptions:
-    """``html_only`` leaves out the bodies of responses that are not HTML, and ``all_headers`` fills ``headers``.
+    """What a scan reads, and what it does about damage.
+
+    ``html_only`` leaves out the bodies of responses that are not HTML and only counts them, in
+    ``omitted_bytes``. ``all_headers`` fills the map ``headers``.
 
     A damaged archive is always noted in its closing row. With ``on_damage="warn"`` it is also
     reported in the executor's log, and with ``"fail"`` it fails the job.
@@ -73,7 +80,7 @@ def read_warc(archives: DataFrame, fail_on_damage: bool = False, all_headers: bo
     ``fail_on_damage`` is set. ``all_headers`` adds the map ``headers``.
     """
     options = ScanOptions(all_headers=all_headers, on_damage="fail" if fail_on_damage else "warn")
-    records = scan_archives(archives, options).where(F.col("content").isNotNull()).drop("damage")
+    records = scan_archives(archives, options).where(F.col("content").isNotNull()).drop("omitted_bytes", "damage")
     return records if all_headers else records.drop("headers")
 
 
@@ -88,8 +95,8 @@ def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
     After its records, each archive gives one closing row, with null ``content``, the number of
     records in ``record_no``, and the error that ended the reading, if any, in ``damage``.
 
-    An archive can only be read from its start. If one is much larger than a core's share of the
-    input, its records are dealt out over all cores, so that the far costlier parsing is parallel.
+    An archive much larger than a core's share of the input is read in ranges. Where it cannot be
+    cut, its records are dealt out over all cores, so that at least the far costlier parsing is parallel.
     """
     cores = archives.sparkSession.sparkContext.defaultParallelism
     size = F.coalesce("size", F.lit(0))
@@ -97,13 +104,20 @@ def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
     tasks = max(cores, total // _TASK_BYTES)
     oversized = max(2 * total // cores, _OVERSIZED_BYTES)
 
-    def scan(part: DataFrame) -> DataFrame:
-        spread = part.select("path", "location", "size", "data_origin").repartition(max(1, min(count, tasks)))
-        return spread.mapInArrow(partial(_scan_batches, options=options), from_arrow_schema(_SCAN_SCHEMA))
+    def scan(ranges: DataFrame, partitions: int) -> DataFrame:
+        reader = partial(_scan_batches, options=options)
+        return ranges.repartition(max(1, partitions)).mapInArrow(reader, from_arrow_schema(_SCAN_SCHEMA))
 
+    archives = archives.select("path", "location", "size", "data_origin")
+    ranges = archives.withColumns({"start": F.lit(0), "end": F.lit(None).cast("long"), "first_record": F.lit(0)})
     if largest <= oversized:
-        return scan(archives)
-    return scan(archives.where(size > oversized)).repartition(tasks).union(scan(archives.where(size <= oversized)))
+        return scan(ranges, min(count, tasks))
+    range_bytes = max(total // tasks // 2, MIN_RANGE_BYTES)
+    if largest > 4 * range_bytes:
+        split = split_archives(archives.where(size > oversized), range_bytes, tasks)
+        ranges = materialize(ranges.where(size <= oversized).union(split), "ranges")
+    is_long = F.coalesce("end", size) - F.col("start") > oversized
+    return scan(ranges.where(is_long), min(count, cores)).repartition(tasks).union(scan(ranges.where(~is_long), tasks))
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], options: ScanOptions) -> Iterator[pa.RecordBatch]:
@@ -112,15 +126,21 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], options: ScanOptions) -> It
 
 
 def _archive_rows(archive: dict, options: ScanOptions) -> Iterator[dict]:
-    position = {"file": archive["path"], "data_origin": archive["data_origin"], "record_no": 0}
+    """Yield the records in one range of an archive, and after its last range the closing row."""
+    position = {"file": archive["path"], "data_origin": archive["data_origin"], "record_no": archive["first_record"]}
     damage = None
     try:
         if archive["size"] is None:
             raise FileNotFoundError("no such file")
-        with files.open_stream(archive["location"]) as stream:
-            for headers, payload in read_records(unpacked(stream), options.html_only):
+        with files.open_stream(archive["location"], archive["start"], archive["end"]) as stream:
+            for headers, payload, omitted in read_records(unpacked(stream), options.html_only):
                 row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
-                yield position | row | {"headers": headers if options.all_headers else None, "content": payload}
+                row |= {
+                    "content": payload,
+                    "omitted_bytes": omitted,
+                    "headers": headers if options.all_headers else None,
+                }
+                yield position | row
                 position["record_no"] += 1
     except FileNotFoundError as error:
         damage = _damage(MISSING_FILE, archive["path"], error)
@@ -128,6 +148,8 @@ def _archive_rows(archive: dict, options: ScanOptions) -> Iterator[dict]:
         damage = _damage(UNREADABLE_ARCHIVE, archive["path"], error)
     except DamagedData as error:
         damage = _damage(MALFORMED_RECORD, MALFORMED_RECORD_MESSAGE, error)
+    if damage is None and archive["end"] is not None:
+        return
     if damage and options.on_damage != "note":
         problem = "{ErrorType}: {file} after {record_no} records: {OriginalMessage}".format(**damage, **position)
         if options.on_damage == "fail":

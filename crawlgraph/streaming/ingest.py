@@ -74,7 +74,6 @@ def ingest_record_feed(
     digests = http_responses(records).withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256)))
 
     def write_batch(new_records: DataFrame, batch: int) -> None:
-        folders = f"{output}/batch={batch}", f"{errors_path}/batch={batch}"
-        ingest_records(new_records, ["file", "record_no"], *folders, mode="overwrite", rules=rules)
+        ingest_records(new_records, ["file", "record_no"], output, errors_path, batch, rules)
 
     return start_stream(digests.dropDuplicates(["digest"]), checkpoint, write_batch, interval=interval)

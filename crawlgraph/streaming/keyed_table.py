@@ -47,10 +47,9 @@ class KeyedTable:
         return f"{self.path}/{kind}/batch={batch}"
 
     def _committed(self, kind: str, after: int) -> list[int]:
-        batches = sorted(int(partition_value(name)) for name in files.child_names(self.spark, f"{self.path}/{kind}"))
-        return [
-            batch for batch in batches if batch > after and files.is_complete(self.spark, self._folder(kind, batch))
-        ]
+        names = files.child_names(self.spark, f"{self.path}/{kind}", prefix="batch=")
+        later = sorted(batch for name in names if (batch := int(partition_value(name))) > after)
+        return [batch for batch in later if files.is_complete(self.spark, self._folder(kind, batch))]
 
     def _load(self, kind: str, batches: list[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch long")

@@ -2,7 +2,8 @@
 
 An outer join of two streams needs a watermark, which would drop late visits, and it would pair a
 redirect with every visit of its target. Instead each batch adds its visits to a log and decides
-again only the redirects that these visits can affect.
+again only the redirects that these visits can affect. Time is cut into *slots* as long as the time
+allowed for a follow-up, so a follow-up lies in the redirect's slot or in the next.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlgraph.analytics.views import is_redirect, is_visit
-from crawlgraph.functions.dates import DAY, HOUR, period_start
+from crawlgraph.functions.dates import HOUR, period_start
 from crawlgraph.operators.skew import lookup
 from crawlgraph.streaming.keyed_table import KeyedTable
 from crawlgraph.streaming.running import start_stream
@@ -21,7 +22,7 @@ FOLLOW_SECONDS = HOUR
 
 _REDIRECT = ["data_origin", "source", "date", "target"]
 _SLOT = ["data_origin", "target", "slot"]
-_VISIT_SCHEMA = "data_origin string, source string, date long, tag string, target string, day long"
+_VISIT_SCHEMA = "data_origin string, source string, date long, tag string, target string, slot long"
 _RESULT_SCHEMA = "data_origin string, source string, date long, target string, delay_seconds long, target_status string"
 
 
@@ -31,18 +32,15 @@ def follow_redirects(markers: DataFrame, path: str, checkpoint: str, interval: s
 
     def write_batch(visits: DataFrame, batch: int) -> None:
         folder = f"{path}/visits/batch={batch}"
-        visits.distinct().sortWithinPartitions("day").write.mode("overwrite").parquet(folder)
+        visits.distinct().sortWithinPartitions("slot").write.mode("overwrite").parquet(folder)
         reader = results.spark.read.schema(_VISIT_SCHEMA)
         arrived = reader.parquet(folder)
-        # The calendar bounds this list, and Parquet's statistics then skip the rest of the log.
-        days = {row.day + shift for row in arrived.select("day").distinct().collect() for shift in (-DAY, 0, DAY)}
-        nearby = reader.parquet(f"{path}/visits").where(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
+        nearby = reader.parquet(f"{path}/visits").where(_in_slots_around(arrived)).drop("batch")
         results.upsert(_decide(_affected_redirects(nearby, arrived), nearby), batch)
 
-    target = F.when(is_redirect() & (F.col("extras") != F.col("source")), F.col("extras"))
-    visits = markers.where(is_visit()).select(
-        "data_origin", "source", "date", "tag", target.alias("target"), period_start(F.col("date"), DAY).alias("day")
-    )
+    target = F.when(is_redirect() & (F.col("extras") != F.col("source")), F.col("extras")).alias("target")
+    slot = period_start(F.col("date"), FOLLOW_SECONDS).alias("slot")
+    visits = markers.where(is_visit()).select("data_origin", "source", "date", "tag", target, slot)
     return start_stream(visits, checkpoint, write_batch, interval=interval)
 
 
@@ -56,23 +54,28 @@ def _results(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _slots(*shifts: int) -> Column:
-    """Give a row for each slot, as long as the time allowed for a follow-up, at these distances from its own."""
-    own = period_start(F.col("date"), FOLLOW_SECONDS)
-    return F.explode(F.array(*(own + shift * FOLLOW_SECONDS for shift in shifts))).alias("slot")
+    """Give a row for each slot at these distances from its own."""
+    return F.explode(F.array(*(F.col("slot") + shift * FOLLOW_SECONDS for shift in shifts))).alias("slot")
+
+
+def _in_slots_around(arrived: DataFrame) -> Column:
+    """Return a filter with which Parquet skips the rest of the log. The calendar bounds its list of slots."""
+    slots = [str(row.slot) for row in arrived.select(_slots(-1, 0, 1)).distinct().collect()]
+    return F.expr(f"slot IN ({', '.join(slots)})") if slots else F.lit(False)
 
 
 def _affected_redirects(visits: DataFrame, arrived: DataFrame) -> DataFrame:
     """Return the redirects that have just arrived, and those close before a visit of their target that has."""
     has_target = F.col("target").isNotNull()
     fetched = arrived.select("data_origin", F.col("source").alias("target"), _slots(-1, 0)).distinct()
-    waiting = lookup(visits.where(has_target).select(*_REDIRECT, _slots(0)), fetched, _SLOT, "semi")
-    return waiting.select(*_REDIRECT).union(arrived.where(has_target).select(*_REDIRECT))
+    waiting = lookup(visits.where(has_target), fetched, _SLOT, "semi")
+    return waiting.unionByName(arrived.where(has_target))
 
 
 def _decide(redirects: DataFrame, visits: DataFrame) -> DataFrame:
     """Find each redirect's earliest follow-up. A slot lists at most one visit for each of its seconds."""
-    seconds = visits.groupBy("data_origin", F.col("source").alias("target"), "date").agg(F.min("tag").alias("tag"))
-    slots = seconds.select("*", _slots(0)).groupBy(*_SLOT).agg(F.collect_list(F.struct("date", "tag")).alias("visits"))
+    seconds = visits.withColumn("target", F.col("source")).groupBy(*_SLOT, "date").agg(F.min("tag").alias("tag"))
+    slots = seconds.groupBy(*_SLOT).agg(F.collect_list(F.struct("date", "tag")).alias("visits"))
     in_time = F.filter("visits", lambda visit: (visit["date"] - F.col("date")).between(0, FOLLOW_SECONDS))
     follow_up = F.min(F.array_min(in_time))
     return (

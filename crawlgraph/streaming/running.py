@@ -69,7 +69,7 @@ def replay_table(spark: SparkSession, path: str, schema: StructType | str, start
         return
     work = scratch_path(spark, "replay")
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / _REPLAY_BATCHES)).parquet(f"{work}/waiting")
-    names = [name for name in files.child_names(spark, f"{work}/waiting") if name.startswith("part-")]
+    names = files.child_names(spark, f"{work}/waiting", prefix="part-")
     first_delivery = (_REPLAY_BATCHES - 1) * math.ceil(len(names) / _REPLAY_BATCHES)
     for delivery in (names[:first_delivery], names[first_delivery:]):
         for name in delivery:

@@ -87,6 +87,23 @@ def test_a_merge_that_stops_during_the_swap_can_be_rerun(spark, tmp_path, monkey
     assert_same_rows(read_markers(spark, store), merged(stored, delivered))
 
 
+def test_a_merge_rewrites_only_the_files_with_a_replaced_fetch(spark, tmp_path):
+    def stored_files():
+        return set(tmp_path.glob("data_origin=crawl/part-*"))
+
+    def append(page):
+        markers(spark, [visit(page)]).write.mode("append").partitionBy("data_origin").parquet(str(tmp_path))
+
+    append("untouched")
+    untouched = stored_files()
+    append("replaced")
+    before = stored_files()
+    delivered = [visit("replaced", status="404"), visit("new")]
+    merge_markers(markers(spark, delivered), str(tmp_path))
+    assert stored_files() & before == untouched
+    assert_same_rows(read_markers(spark, str(tmp_path)), [visit("untouched"), *delivered])
+
+
 def test_a_delivery_is_folded_into_the_graph_once(spark, tmp_path):
     old = markers(spark, [link("http://a", "http://b", 5), link("http://a", "http://c", 5)])
     new = markers(spark, [link("http://a", "http://b", 1), link("http://b", "http://a", 9)])

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PythonException
@@ -25,8 +26,8 @@ MEMBERS = [gzip.compress(record) for record in RECORDS]
 def payloads_and_damage(content, html_only=False):
     found = []
     try:
-        for _, payload in read_records(unpacked(io.BufferedReader(io.BytesIO(content))), html_only):
-            found.append(payload)
+        for record in read_records(unpacked(io.BufferedReader(io.BytesIO(content))), html_only):
+            found.append(record.payload)
     except DamagedData as damage:
         return found, type(damage)
     return found, None
@@ -88,16 +89,36 @@ def test_damage_is_reported_or_fails_the_job(spark, tmp_path):
         read_warc(catalog.where("size > 2"), fail_on_damage=True).count()
 
 
-@pytest.mark.parametrize("pack", [b"".join, lambda records: gzip.compress(b"".join(records), 1)], ids=["plain", "gzip"])
-def test_an_oversized_archive_is_spread_over_tasks(spark, tmp_path, pack):
+def gzip_each(records):
+    return b"".join(gzip.compress(record, 0) for record in records)
+
+
+@pytest.mark.parametrize(
+    ("pack", "odd_record"),
+    [
+        pytest.param(b"".join, None, id="plain"),
+        pytest.param(gzip_each, None, id="gzip per record"),
+        pytest.param(lambda records: gzip.compress(b"".join(records), 1), None, id="gzip as a whole"),
+        pytest.param(b"".join, "nested", id="an archive as payload"),
+        pytest.param(gzip_each, "damaged", id="damage in the middle"),
+    ],
+)
+def test_an_oversized_archive_is_spread_over_tasks(spark, tmp_path, monkeypatch, pack, odd_record):
+    monkeypatch.setattr("crawlgraph.sources.warc.MIN_RANGE_BYTES", 1)
     payloads = [random.Random(number).randbytes(10_000) for number in range(1000)]
-    catalog = archive_catalog(
-        spark, tmp_path, {"big": pack([warc_record(payload=p) for p in payloads]), "small": PLAIN}
-    )
-    records = read_warc(catalog).withColumn("task", F.spark_partition_id()).where("file = 'big'").collect()
-    assert {row.record_no: row.content for row in records} == dict(enumerate(payloads))
-    assert len(records) == len(payloads)
-    assert len({row.task for row in records}) > 1
+    if odd_record == "nested":
+        payloads[400] = warc_record(payload=payloads[400]) * 300
+    content = [warc_record(payload=payload) for payload in payloads]
+    if odd_record == "damaged":
+        content[700], payloads = warc_record(length="x"), payloads[:700]
+
+    scan = scan_archives(archive_catalog(spark, tmp_path, {"big": pack(content), "small": PLAIN}), ScanOptions())
+    found = scan.withColumn("task", F.spark_partition_id()).collect()
+    *records, closing = sorted((row for row in found if row.file == "big"), key=lambda row: row.record_no)
+    assert [(row.record_no, row.content) for row in records] == list(enumerate(payloads))
+    assert (closing.record_no, bool(closing.damage)) == (len(payloads), odd_record == "damaged")
+    assert len(found) == len(payloads) + len(PAYLOADS) + 2
+    assert max(Counter(row.task for row in records).values()) < len(records) / 2
 
 
 def test_listing_keeps_empty_and_missing_files(spark, tmp_path):

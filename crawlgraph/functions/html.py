@@ -36,6 +36,7 @@ LINK_TAGS = ("a", *RESOURCE_TAGS)
 _ESCAPABLE_TEXT_TAGS = ("title", "textarea")
 _RAW_TEXT_TAGS = ("style", "noscript", "iframe", "noembed", "noframes", "xmp")
 
+# The tokens. A tag that the end of the page cuts short is still consumed, but is no start tag.
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
 _EQUALS = rf"[{_SPACE}]*=[{_SPACE}]*"
@@ -43,6 +44,7 @@ _ATTRIBUTE = rf"""[^{_SPACE}/>][^{_SPACE}/>=]*(?:{_EQUALS}(?:"[^"]*"?|'[^']*'?|[
 _GAP = rf"[{_SPACE}/]*"
 _ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
 _TAG = rf"</?[a-z][^{_SPACE}/>]*(?:>|{_ATTRIBUTES}>?)"
+# Doctypes, processing instructions and malformed end tags are read as comments too.
 _COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*>?"
 _TEXT = r"(?:[^<]+|<(?![a-z!?/]))++"
 
@@ -53,6 +55,7 @@ def _opening(*names: str) -> str:
 
 
 def _start_tag(*names: str) -> str:
+    """Match a complete start tag with one of the names."""
     return f"{_opening(*names)}{_ATTRIBUTES}>"
 
 
@@ -72,10 +75,12 @@ _TEXT_ONLY_OPEN = _opening(*_TEXT_ONLY_TAGS)
 _LINK_OPEN = _opening(*LINK_TAGS)
 _ANCHOR_CLOSE = rf"</a{_NAME_END}"
 
+# Any one token; a start tag takes its text-only content along.
 _TOKEN = rf"(?:(?!{_TEXT_ONLY_OPEN}){_TAG}|{_TEXT}|{_COMMENT}|{_TEXT_ONLY_ELEMENT}|{_TAG})"
 
 
 def _tokens_before(stop: str) -> str:
+    """Match whole tokens up to the first that starts with ``stop``."""
     return rf"(?:[^<]+|(?!{stop}){_TOKEN})*+"
 
 

@@ -39,9 +39,11 @@ _BAD_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 
 
 def _well_escaped(stop: str) -> str:
+    """Match text up to one of the ``stop`` characters or a bad escape."""
     return rf"(?:[^%{stop}]+|%[0-9A-Fa-f]{{2}})*+"
 
 
+# The grammar behind :func:`is_url`. An authority of unreserved characters needs no further checks.
 _BRACKETED_HOST = r"\[[^/?#]*\](?::[0-9]*+)?"
 _NAMED_HOST = rf"(?!\[|[^/?#]*\[[^\[\]/?#]*+{_PART_END})(?:[^/?#:]*+|[^/?#]*:[0-9]*+)"
 _AUTHORITY = (
@@ -138,6 +140,7 @@ def with_percent_escapes(url: Column, escape: str) -> Column:
 
 
 def _joined(base: Column, href: Column) -> Column:
+    """Put before ``href`` the part of the base that it does not replace."""
     prefix = (
         F.when(href.startswith("//"), base["scheme"])
         .when(href.startswith("/"), base["origin"])
@@ -150,6 +153,7 @@ def _joined(base: Column, href: Column) -> Column:
 
 
 def _normal_form(url: Column, rooted: bool) -> Column:
+    """Normalize a URL that parses. With ``rooted``, a path gains a leading slash if it lacks one."""
     path = F.regexp_extract(url, rf"\A{_ORIGIN}([^?#]*)", 1)
     general = F.concat(
         bind(F.regexp_extract(url, rf"\A{_ORIGIN}", 0), _normal_origin),
@@ -164,6 +168,8 @@ def _normal_form(url: Column, rooted: bool) -> Column:
 
 
 def _normal_origin(origin: Column) -> Column:
+    """Lower-case scheme and host, drop a default port and turn https into http."""
+
     def lower_unless_user(part: Column) -> Column:
         return F.when(part.endswith("@"), part).otherwise(lower_case(part))
 
@@ -176,10 +182,13 @@ def _normal_path(path: Column, rooted: bool) -> Column:
     path = bind(path, _without_dot_segments)
     if rooted:
         path = bind(path, lambda text: F.when(text.startswith("/"), text).otherwise(F.concat(F.lit("/"), text)))
-    return _reescape(F.regexp_extract(path, r"(?s)\A.*(?<!/(?!.))", 0), _PATH_SAFE)
+    without_final_slash = F.regexp_extract(path, r"(?s)\A.*(?<!/(?!.))", 0)
+    return _reescape(without_final_slash, _PATH_SAFE)
 
 
 def _without_dot_segments(path: Column) -> Column:
+    """Resolve the segments ``.`` and ``..`` (RFC 3986, section 5.2.4)."""
+
     def append(done: Column, segment: Column) -> Column:
         parent = F.regexp_extract(done, r"(?s)\A(.*)/", 1)
         return F.when(segment == "/.", done).when(segment == "/..", parent).otherwise(F.concat(done, segment))

@@ -18,15 +18,14 @@ _FIRST_PRIORITY = -(2**63)
 def connected_components(edges: DataFrame, loop: Loop) -> DataFrame:
     """Give the ``id`` of every end of ``edges`` the smallest id connected to it, as ``component``.
 
-    Each pass merges every vertex into the neighbour with the least hash, which shrinks any component
-    by a constant factor whatever its diameter (Boegeholz et al., 2020). XXH64 maps longs one to
-    one, so the hashes can serve as the next pass's ids.
+    Each pass merges every vertex into the one with the least hash within two steps, which shrinks any
+    component by a constant factor whatever its diameter (Boegeholz et al., 2020). XXH64 maps longs
+    one to one, so the hashes can serve as the next pass's ids.
     """
     one, other = F.col("src_value"), F.col("dst_value")
-    least_hash = F.least(F.xxhash64("src"), F.min(F.xxhash64("dst")))
     merges, remaining = [], True
     while remaining:
-        merges.append(loop.cut(both_ways(edges).groupBy("src").agg(least_hash).toDF("id", "label")))
+        merges.append(loop.cut(_least_hashes_nearby(edges)))
         between = with_end_values(edges, merges[-1]).where(one != other)
         contracted = between.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
         edges, remaining = loop.count(contracted.distinct())
@@ -74,6 +73,12 @@ def bow_tie(graph: Graph) -> DataFrame:
     return graph.with_names(hosts, "weak_component", "strong_component")
 
 
+def _least_hashes_nearby(edges: DataFrame) -> DataFrame:
+    links = both_ways(edges)
+    one_step = links.groupBy("dst").agg(F.least(F.xxhash64("dst"), F.min(F.xxhash64("src"))).alias("label"))
+    return lookup(links, one_step, "dst").groupBy(F.col("src").alias("id")).agg(F.min("label").alias("label"))
+
+
 def _named_by_smallest(labels: DataFrame) -> DataFrame:
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
     return lookup(labels, smallest, "label").select("id", "component")

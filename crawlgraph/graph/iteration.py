@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,12 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.runtime import cached, materialize, settings, shared_folder
-
-# A task with fewer rows than the first bound costs more to schedule than to run; the second must fit its memory.
-MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 2_000_000
-_MIN_PARTITIONS = 2
+from crawlgraph.runtime import (
+    MIN_PARTITIONS,
+    cached,
+    fits_one_task,
+    materialize,
+    partitions_for,
+    settings,
+    shared_folder,
+)
 
 # Checkpoints inherit Spark's size estimate, which every join multiplies. A written table resets it.
 # The number is odd, so that a loop which cuts two tables in turn resets both.
@@ -69,7 +71,7 @@ class Loop:
 
     def _hubs(self, edges: DataFrame) -> list[int]:
         """Return the sources with more than half a partition's worth of edges: at most a few per partition."""
-        if self.partitions <= _MIN_PARTITIONS:
+        if self.partitions <= MIN_PARTITIONS:
             return []
         degrees = edges.groupBy("src").count()
         return [row.src for row in degrees.where(F.col("count") > self.rows / self.partitions / 2).collect()]
@@ -95,12 +97,6 @@ class Adjacency:
         return self.edges.join(senders.hint("shuffle_hash"), keys, how)
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Return a number of partitions that uses the cores as far as the rows are worth it."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(_MIN_PARTITIONS, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
-
-
 @contextmanager
 def iterating(spark: SparkSession, rows: int, row_weight: int = 1) -> Iterator[Loop]:
     """Size the session's shuffles, within the block, for many passes over rows ``row_weight`` times as wide as an edge.
@@ -111,7 +107,7 @@ def iterating(spark: SparkSession, rows: int, row_weight: int = 1) -> Iterator[L
     shared_folder(spark)
     loop = Loop(rows, partitions_for(spark, rows * row_weight))
     tuning = _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": loop.partitions}
-    if rows * row_weight <= MAX_TASK_ROWS:
+    if fits_one_task(rows * row_weight):
         tuning |= {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, tuning):
         yield loop

@@ -38,15 +38,12 @@ def forecast_changes(markers: DataFrame, cutoff: int, model_path: str) -> Scored
         described = lookup(described, _history(examples, key), [key, "date"])
     described = materialize(described.select("source", "date", "label", feature_vector(_features())), "change-features")
 
-    is_training = F.col("date") < cutoff
-    scored = fit_save_and_score(
-        described.where(is_training), described.where(~is_training), ["source", "date"], model_path
-    )
+    training, later = described.where(F.col("date") < cutoff), described.where(F.col("date") >= cutoff)
+    scored = fit_save_and_score(training, later, ["source", "date"], model_path)
     auc = roc_auc(scored)
     log.info("change forecast: AUC on the later captures is %s", auc)
-    return Scored(
-        scored.select("source", "date", "label", "score").toDF("source", "date", "changed", "probability"), auc
-    )
+    forecasts = scored.select("source", "date", F.col("label").alias("changed"), F.col("score").alias("probability"))
+    return Scored(forecasts, auc)
 
 
 def _history(examples: DataFrame, key: str) -> DataFrame:

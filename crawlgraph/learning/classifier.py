@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.graph.iteration import partitions_for
+from crawlgraph.runtime import partitions_for
 
 
 class Scored(NamedTuple):
@@ -35,9 +35,8 @@ def fit_classifier(examples: DataFrame, keys: Sequence[str], **parameters) -> Lo
     sizes = _class_sizes(examples)
     if len(sizes) < 2:
         return None
-    laid_out = examples.repartition(
-        partitions_for(examples.sparkSession, sum(sizes)), *keys
-    ).sortWithinPartitions(*keys)
+    partitions = partitions_for(examples.sparkSession, sum(sizes))
+    laid_out = examples.repartition(partitions, *keys).sortWithinPartitions(*keys)
     estimator = LogisticRegression(**{"regParam": 0.01, "tol": 1e-5} | parameters)
     return estimator.fit(laid_out.select("features", F.col("label").cast("double")))
 

@@ -29,14 +29,12 @@ def embed_hosts(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     noise = [f"xxhash64(name, {axis}) / pow(2, 63)" for axis in range(dimensions)]
-    share = f"if(src = dst, {_INERTIA}, {1 - _INERTIA} / degree)"
+    share = f"if(src = dst, {_INERTIA}, {1 - _INERTIA} / degree) AS share"
     averaged = [F.expr(f"sum(share * {axis}) AS {axis}") for axis in axes]
 
     links = both_ways(graph.edges).distinct()
     degrees = links.groupBy("dst").agg(F.count("*").cast("double").alias("degree"))
-    edges = lookup(
-        links.union(self_loops(graph.vertices)), degrees, "dst"
-    ).selectExpr("src", "dst", f"{share} AS share")
+    edges = lookup(links.union(self_loops(graph.vertices)), degrees, "dst").selectExpr("src", "dst", share)
     vectors = graph.vertices.selectExpr("id", *noise).toDF("id", *axes)
     with iterating(edges.sparkSession, 2 * graph.size, dimensions // 4) as loop, loop.adjacency(edges) as adjacency:
         for _ in range(_JOBS):

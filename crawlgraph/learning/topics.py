@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import cross_host_links
 from crawlgraph.functions.text import find_all
-from crawlgraph.graph.iteration import partitions_for
 from crawlgraph.operators.skew import lookup
-from crawlgraph.runtime import materialize, materialize_counted
+from crawlgraph.runtime import materialize, materialize_counted, partitions_for
 
 # Words that say how to follow a link, not what it leads to.
 NAVIGATION_WORDS = (

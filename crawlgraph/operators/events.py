@@ -21,6 +21,7 @@ from crawlgraph.functions.encodings import RAW_BYTE_MARK
 from crawlgraph.functions.http import is_html_page
 from crawlgraph.functions.text import bind, trim_space, unescape_bytes
 from crawlgraph.functions.urls import is_url, with_percent_escapes
+from crawlgraph.operators.planning import restored, set_aside
 from crawlgraph.operators.responses import (
     accepted_responses,
     decode_bodies,
@@ -50,8 +51,6 @@ class Rules:
 
 STORE_RULES = Rules()
 
-_PAGE_COLUMNS = "date data_origin source source_host secure status redirect accepted reject base marked".split()
-
 
 def record_events(records: DataFrame, keep: Sequence[str] = (), rules: Rules = STORE_RULES) -> DataFrame:
     """Return the events of archive records, each with the record's columns named in ``keep``.
@@ -59,7 +58,8 @@ def record_events(records: DataFrame, keep: Sequence[str] = (), rules: Rules = S
     ``records`` has ``warc_type``, ``warc_content_type``, ``warc_date``, ``target_uri``, ``content``
     and ``data_origin``. If it has ``damage``, as an archive scan does, that becomes an error too.
     """
-    checked = with_source(with_crawl_date(records), "target_uri").withColumns(_record_checks())
+    dated = with_crawl_date(set_aside(records, keep))
+    checked = with_source(dated, "target_uri").withColumns(_record_checks())
     if "damage" in records.columns:
         checked = checked.withColumn("reject", F.coalesce("damage", "reject"))
     is_page = F.col("accepted") & is_html_page(F.col("status"), F.col("content_type"), rules.lenient_headers)
@@ -81,7 +81,7 @@ def page_events(
         "reject": F.lit(None).cast(ERROR_SCHEMA),
         "marked": F.lit(False),
     }
-    valid = with_source(pages, "url").where(F.col("source").isNotNull())
+    valid = with_source(set_aside(pages, keep), "url").where(F.col("source").isNotNull())
     return _expand(valid.withColumns(fetch), keep, rules)
 
 
@@ -114,8 +114,8 @@ def _expand(pages: DataFrame, keep: Sequence[str], rules: Rules) -> DataFrame:
     Links and redirects are both resolved after the expansion, so a query that needs no targets resolves none.
     """
     scanned = with_base(pages, rules.original_base).withColumn("tags", _link_tags())
-    rows = scanned.select(*dict.fromkeys((*keep, *_PAGE_COLUMNS)), _event_generator())
-    return rows.withColumn("cleaned", _event_href()).withColumns(link_target()).select(*keep, "pos", *_event_columns())
+    rows = scanned.select("*", _event_generator()).withColumn("cleaned", _event_href())
+    return rows.withColumns(link_target()).select(*restored(keep), "pos", *_event_columns())
 
 
 def _error(source_page: Column, error_type: str, message: Column, explanation: str) -> Column:
@@ -127,9 +127,9 @@ def _error(source_page: Column, error_type: str, message: Column, explanation: s
 def _record_checks() -> dict[str, Column]:
     no_page = F.lit("")
     bad_date, bad_url = F.col("date").isNull(), F.col("source").isNull()
-    reject = F.when(
-        bad_date, _error(no_page, BAD_DATE, F.coalesce("warc_date", F.lit("")), "not an RFC 3339 date and time")
-    ).when(bad_url, _error(no_page, BAD_URL, F.col("url"), "the target URI does not parse"))
+    date_error = _error(no_page, BAD_DATE, F.coalesce("warc_date", F.lit("")), "not an RFC 3339 date and time")
+    url_error = _error(no_page, BAD_URL, F.col("url"), "the target URI does not parse")
+    reject = F.when(bad_date, date_error).when(bad_url, url_error)
     return {"accepted": is_http_response() & ~bad_date & ~bad_url, "reject": F.when(is_http_response(), reject)}
 
 

@@ -1,9 +1,21 @@
-"""Keeping Catalyst from repeating costly expressions."""
+"""Small tools for building long chains of projections."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def set_aside(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Copy the caller's columns to where working columns of the same names cannot overwrite them."""
+    return df.withColumns({f"_aside_{name}": F.col(name) for name in columns})
+
+
+def restored(columns: Sequence[str]) -> list[Column]:
+    """Select the columns that :func:`set_aside` copied, under their own names."""
+    return [F.col(f"_aside_{name}").alias(name) for name in columns]
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are evaluated once per row, however later steps use them.
 

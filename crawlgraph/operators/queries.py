@@ -85,9 +85,8 @@ def error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract markers with tolerant header reading, resolving hrefs against the page URL as it was fetched."""
     rules = events.Rules(lenient_headers=True, original_base=True)
-    return events.markers_of(
-        events.record_events(_responses(spark, data_dir), ["record_id"], rules), "record_id", "pos"
-    )
+    found = events.record_events(_responses(spark, data_dir), ["record_id"], rules)
+    return events.markers_of(found, "record_id", "pos")
 
 
 def url_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +115,8 @@ def secure_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def href_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide by tag which raw hrefs become links, which are skipped and which are logged."""
-    return urls.with_verdicts(
-        load_for_parsing(spark, data_dir, "raw_links")
-    ).select("link_id", "tag", "cleaned", "verdict")
+    raw_links = load_for_parsing(spark, data_dir, "raw_links")
+    return urls.with_verdicts(raw_links).select("link_id", "tag", "cleaned", "verdict")
 
 
 def utf8_scrub(spark: SparkSession, data_dir: str) -> DataFrame:

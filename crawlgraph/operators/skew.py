@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import materialize, partitions_for
 
 # ``monotonically_increasing_id`` keeps the partition number above this many bits.
 _ROW_BITS = 33
@@ -92,26 +92,31 @@ def number_rows(
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join two sides that may both have many rows per key, cutting each key's product into tiles of bounded size."""
+    """Join two sides that may both have many rows per key, cutting each key's product into tiles of bounded size.
 
-    def tile_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(f"{name}_tiles"))
-
-    counts = tile_counts(left, "_left").join(tile_counts(right, "_right"), list(keys))
+    The join gets partitions for the size of its output, which is counted first. A broadcast, or
+    partitions merged by the size of their input, would put the tiles back together.
+    """
+    keys = list(keys)
+    left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
+    left_counts = left.groupBy(*keys).agg(F.count("*").alias("_left_rows"))
+    counts = left_counts.join(right.groupBy(*keys).agg(F.count("*").alias("_right_rows")), keys)
+    pairs, most_of_one_key = counts.agg(F.sum(left_rows * right_rows), F.max(left_rows * right_rows)).first()
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(F.col(f"{name}_rows") / _TILE_ROWS) for name in (own, other))
         return lookup(side, counts, keys).select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_tiles")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(other),
+            F.pmod(F.xxhash64(*side.columns), own_tiles).alias(own),
+            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
         )
 
-    # A broadcast, or partitions merged by their input size, would put the tiles back together.
-    tile = [*keys, "_left", "_right"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = tiled(left, "_left", "_right").repartition(partitions, *tile)
-    right_tiles = tiled(right, "_right", "_left").repartition(partitions, *tile)
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left", "_right")
+    tile = keys
+    if pairs and most_of_one_key > _TILE_ROWS**2:
+        left, right, tile = tiled(left, "_left", "_right"), tiled(right, "_right", "_left"), [*keys, "_left", "_right"]
+    partitions = partitions_for(left.sparkSession, pairs or 0)
+    joined = left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), tile)
+    return joined.drop("_left", "_right")
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

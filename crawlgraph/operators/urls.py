@@ -16,7 +16,7 @@ from crawlgraph.functions.urls import (
     url_base,
     url_fragment,
 )
-from crawlgraph.operators.planning import with_computed
+from crawlgraph.operators.planning import restored, set_aside, with_computed
 
 
 def validate_urls(df: DataFrame, column: str) -> DataFrame:
@@ -47,10 +47,11 @@ def resolve_links(df: DataFrame, page_url: str = "page_url", href: str = "href")
 
     Both are empty if the page URL or the href does not parse.
     """
-    pages = with_base(with_source(df, page_url)).withColumn("cleaned", F.coalesce(href, F.lit("")))
+    hrefs = set_aside(df, df.columns).withColumn("cleaned", F.coalesce(href, F.lit("")))
+    pages = with_base(with_source(hrefs, page_url))
     parsed = pages.withColumn("parses", F.col("base").isNotNull() & is_url(F.col("cleaned")))
     targets = (F.when(F.col("parses"), value).otherwise("").alias(name) for name, value in link_target().items())
-    return parsed.select(*df.columns, *targets)
+    return parsed.select(*restored(df.columns), *targets)
 
 
 def with_verdicts(df: DataFrame, page_url: str = "page_url", href: str = "href") -> DataFrame:

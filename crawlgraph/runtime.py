@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,11 @@ from crawlgraph import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task with fewer narrow rows than the first bound costs more to schedule than to run; the second must fit its memory.
+MIN_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 2_000_000
+MIN_PARTITIONS = 2
+
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,6 +38,17 @@ def build_session(name: str = "crawlgraph") -> SparkSession:
     )
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Return a number of partitions that uses the cores as far as the rows are worth it."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(MIN_PARTITIONS, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
+
+
+def fits_one_task(rows: int) -> bool:
+    """Tell whether there are so few rows that no key can be too hot for a task."""
+    return rows <= MAX_TASK_ROWS
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure that checkpoints can be written."""
     context = spark.sparkContext

@@ -6,11 +6,12 @@ from datetime import datetime, timezone
 
 import pytest
 
-from crawlgraph.graph import iteration, queries
+from crawlgraph.graph import queries
 from crawlgraph.graph.centrality import harmonic_centrality
 from crawlgraph.graph.cohesion import core_numbers
 from crawlgraph.graph.communities import find_communities
 from crawlgraph.graph.components import bow_tie
+from crawlgraph.graph.iteration import Loop
 from crawlgraph.graph.model import Graph
 from crawlgraph.graph.paths import crawl_depth, redirect_chains, url_alias_clusters
 from crawlgraph.graph.ranking import hubs_and_authorities, page_rank, trust_rank
@@ -62,7 +63,7 @@ def test_page_rank(spark, store_dir):
 
 
 def test_page_rank_with_a_hub_spread_over_shards(spark, monkeypatch):
-    monkeypatch.setattr(iteration, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr("crawlgraph.runtime.MAX_TASK_ROWS", 100)
     edges = awkward_edges() | {("r1", f"leaf{n}") for n in range(200)} | {(f"leaf{n}", "r1") for n in range(100)}
     vertices = graphs.undirected(edges).keys()
     expected = graphs.page_rank(dict.fromkeys(edges, 1), evenly(vertices, vertices))
@@ -141,6 +142,21 @@ def test_core_numbers(graph, edges):
     assert_same_rows(core_numbers(graph), [(h, len(neighbours[h]), k) for h, k in graphs.core_numbers(edges).items()])
 
 
+def test_an_iteration_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
+    cut = Loop.cut
+
+    def cut_and_lose_blocks(loop, df):
+        result = cut(loop, df)
+        spark.catalog.clearCache()
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return result
+
+    monkeypatch.setattr(Loop, "cut", cut_and_lose_blocks)
+    result = core_numbers(graph_of(spark, awkward_edges())).select("host", "core_number")
+    assert_same_rows(result, graphs.core_numbers(awkward_edges()).items())
+
+
 def test_harmonic_centrality(graph, edges):
     backward, good = graphs.successors(graphs.reverse(edges)), []
     for host, *estimates in harmonic_centrality(graph).collect():

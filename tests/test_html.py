@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.functions.entities import decode_entities
 from crawlgraph.operators.events import errors_of, markers_of, page_events
+from crawlgraph.operators.links import extract_links
 from tests.helpers import assert_same_rows
 from tests.models import pages, records
 
@@ -66,6 +67,12 @@ def test_known_pages(spark):
     assert found == LINKS
 
 
+def test_the_callers_columns_come_back_unchanged(spark):
+    table = spark.createDataFrame([(f" {PAGE}", "<area href=/x>", "mine")], "url string, html string, status string")
+    assert_same_rows(extract_links(table, ["url", "status"]).select("url", "status"), [(f" {PAGE}", "mine")])
+    assert_same_rows(extract_links(table), [(0, "area", f"{SITE}/x", "", True, "")])
+
+
 @pytest.mark.parametrize("url", [PAGE, ""])
 def test_random_markup_matches_the_model(spark, url):
     generator = random.Random(url)

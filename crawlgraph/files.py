@@ -91,6 +91,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def vacate(spark: SparkSession, table: str, name: str) -> str:
+    """Free the folder ``name`` of a table for a new write, and return its path.
+
+    What an earlier run wrote there is kept for rollback under ``_replaced``, where Spark's readers do not look.
+    """
+    folder = f"{table}/{name}"
+    if exists(spark, folder):
+        rename(spark, folder, f"{table}/_replaced/{uuid.uuid4().hex}/{name}")
+    return folder
+
+
 def open_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Return the Arrow file system of a Hadoop URI, whose path is not percent-encoded, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups()

@@ -19,7 +19,7 @@ from crawlgraph.runtime import materialize, staged
 from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, FAILURE_TYPES
 from crawlgraph.sources.catalog import locate_files
 from crawlgraph.sources.manifests import listed_paths, read_manifests
-from crawlgraph.sources.sinks import error_writer, marker_writer, replace_archives
+from crawlgraph.sources.sinks import batch_folder, error_writer, marker_writer, replace_archives
 from crawlgraph.sources.warc import ScanOptions, scan_archives
 
 log = logging.getLogger(__name__)
@@ -150,12 +150,12 @@ def ingest_batch(
     Writing a batch again replaces whatever an earlier attempt left, so nothing is ever doubled.
     The metrics are written last and can serve as the proof that the batch is complete.
     """
+    spark = archives.sparkSession
     with _parsed(archives, rules) as run:
-        marker_writer(run.counted(markers_of(run.events, "path"))).mode("overwrite").save(f"{output}/batch={batch}")
-        log_writer = error_writer(run.errors).partitionBy("archive").option("partitionOverwriteMode", "static")
-        log_writer.mode("overwrite").save(f"{errors_path}/batch={batch}")
+        marker_writer(run.counted(markers_of(run.events, "path"))).save(batch_folder(spark, output, batch))
+        error_writer(run.errors).partitionBy("archive").save(batch_folder(spark, errors_path, batch))
         if metrics_path:
-            archive_metrics(run.events).write.mode("overwrite").parquet(f"{metrics_path}/batch={batch}")
+            archive_metrics(run.events).write.parquet(batch_folder(spark, metrics_path, batch))
         return run.finish()
 
 
@@ -171,10 +171,11 @@ def ingest_records(
 
     The two tables must be new, unless the records are a numbered ``batch`` as in :func:`ingest_batch`.
     """
-    folder, mode = ("", "errorifexists") if batch is None else (f"/batch={batch}", "overwrite")
+    if batch is not None:
+        output, errors_path = (batch_folder(records.sparkSession, table, batch) for table in (output, errors_path))
     with staged(record_events(http_responses(records), keys, rules)) as events:
-        marker_writer(markers_of(events, *keys, "pos")).mode(mode).save(output + folder)
-        error_writer(errors_of(events, *keys)).mode(mode).save(errors_path + folder)
+        marker_writer(markers_of(events, *keys, "pos")).save(output)
+        error_writer(errors_of(events, *keys)).save(errors_path)
 
 
 def _is_failure() -> Column:

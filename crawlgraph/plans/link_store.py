@@ -64,8 +64,8 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
     keys = ["file", "record_no"]
     once_each = top_per_group(records, keys, ["record_id"], 1)
     with staged(record_events(http_responses(once_each), keys)) as events:
-        log_folder = f"{errors_path}/{partition_folder('delivery', delivery)}"
-        error_writer(errors_of(events, *keys)).mode("overwrite").save(log_folder)
+        log_folder = files.vacate(records.sparkSession, errors_path, partition_folder("delivery", delivery))
+        error_writer(errors_of(events, *keys)).save(log_folder)
         merge_markers(markers_of(events), store)
 
 

@@ -2,7 +2,7 @@
 
 Archives are taken in batches. A batch is finished once its metrics, one row per archive, are in
 the ledger under the output folder. Batches are numbered in sequence, so only the one after the
-last finished batch can be partial, and the next run writes over it.
+last finished batch can be partial, and the next run replaces it.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ Unlike Spark's file sources, a catalog keeps empty and missing files, which an i
 
 from __future__ import annotations
 
+import errno
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -74,13 +75,24 @@ def _entry(path: str, location: str, info: arrow_fs.FileInfo) -> dict:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        entries = []
-        for row in batch.to_pylist():
-            system, name = files.open_system(row["location"])
-            entries.append(_entry(row["path"], row["location"], system.get_file_info(name)))
+        entries = [row | {"size": _file_size(row["location"])} for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(entries, _ARROW_SCHEMA)
 
 
+def _file_size(location: str) -> int | None:
+    """A line of a manifest can be any text. One that no file could have as its name counts as a missing file."""
+    if "\0" in location:
+        return None
+    system, name = files.open_system(location)
+    try:
+        info = system.get_file_info(name)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+    return info.size if info.is_file else None
+
+
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

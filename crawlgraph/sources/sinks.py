@@ -50,15 +50,16 @@ def replace_archives(
 ) -> None:
     """Make ``rows`` the content of the folders ``archive=<name>`` of all ``archives``, and keep other folders."""
     spark = rows.sparkSession
-    earlier = files.child_names(spark, path, prefix="archive=")
-    writer(rows).partitionBy("archive").option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
-    if not earlier:
-        return
-    # Spark replaces only the folders for which it has rows; an archive that now has none needs its own write.
-    folders = spark.createDataFrame([(partition_value(name), name) for name in earlier], "archive string, name string")
-    emptied = folders.join(archives, "archive", "semi").join(rows.select("archive").distinct(), "archive", "anti")
-    for folder in emptied.toLocalIterator():
-        writer(rows.drop("archive").limit(0)).mode("overwrite").save(f"{path}/{folder.name}")
+    if earlier := [(partition_value(name), name) for name in files.child_names(spark, path, prefix="archive=")]:
+        folders = spark.createDataFrame(earlier, "archive string, name string")
+        for folder in folders.join(archives, "archive", "semi").collect():
+            files.vacate(spark, path, folder.name)
+    writer(rows).partitionBy("archive").mode("append").save(path)
+
+
+def batch_folder(spark: SparkSession, table: str, batch: int) -> str:
+    """Return the folder of a numbered batch, freed of whatever an earlier attempt at the batch wrote."""
+    return files.vacate(spark, table, f"batch={batch}")
 
 
 def partition_folder(column: str, value: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph import files
 from crawlgraph.operators.skew import top_per_group
-from crawlgraph.sources.sinks import partition_value
+from crawlgraph.sources.sinks import batch_folder, partition_value
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows, one per key, of a numbered batch."""
-        rows.write.mode("overwrite").parquet(self._folder("changes", batch))
-        snapshot = self._folder("snapshots", batch)
-        if (batch + 1) % self.fold_after == 0 and not files.is_complete(self.spark, snapshot):
-            self.read().write.mode("overwrite").parquet(snapshot)
+        rows.write.parquet(batch_folder(self.spark, f"{self.path}/changes", batch))
+        if (batch + 1) % self.fold_after == 0 and not files.is_complete(self.spark, self._folder("snapshots", batch)):
+            self.read().write.parquet(batch_folder(self.spark, f"{self.path}/snapshots", batch))
 
     def read(self) -> DataFrame:
         """Return the current rows."""

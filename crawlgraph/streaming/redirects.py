@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlgraph.analytics.views import is_redirect, is_visit
 from crawlgraph.functions.dates import HOUR, period_start
 from crawlgraph.operators.skew import lookup
+from crawlgraph.sources.sinks import batch_folder
 from crawlgraph.streaming.keyed_table import KeyedTable
 from crawlgraph.streaming.running import start_stream
 
@@ -31,8 +32,8 @@ def follow_redirects(markers: DataFrame, path: str, checkpoint: str, interval: s
     results = _results(markers.sparkSession, path)
 
     def write_batch(visits: DataFrame, batch: int) -> None:
-        folder = f"{path}/visits/batch={batch}"
-        visits.distinct().sortWithinPartitions("slot").write.mode("overwrite").parquet(folder)
+        folder = batch_folder(results.spark, f"{path}/visits", batch)
+        visits.distinct().sortWithinPartitions("slot").write.parquet(folder)
         reader = results.spark.read.schema(_VISIT_SCHEMA)
         arrived = reader.parquet(folder)
         nearby = reader.parquet(f"{path}/visits").where(_in_slots_around(arrived)).drop("batch")

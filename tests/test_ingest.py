@@ -105,6 +105,8 @@ def test_a_rerun_replaces_the_listed_archives_and_keeps_the_others(spark, tmp_pa
     run("manifests @second.gz @out crawl --prefix @store/")
     assert counts(read_markers, "out") == {"twin": 4, "007": 2, "late": 2}
     assert counts(read_errors, "errors") == {"007": 1, "": 1}
+    (kept_for_rollback,) = (tmp_path / "out/_replaced").glob("*/archive=twin")
+    assert read_markers(spark, str(kept_for_rollback)).count() == 4
 
 
 def test_a_crashed_bulk_ingest_is_completed_exactly_once(spark, tmp_path, monkeypatch):

@@ -130,6 +130,11 @@ def test_listing_keeps_empty_and_missing_files(spark, tmp_path):
     assert_same_rows(locate_files(spark.createDataFrame(sizes, "path string, x long")).select("path", "size"), sizes)
 
 
+def test_impossible_names_are_missing_files(spark):
+    paths = spark.createDataFrame([("a\0b",), ("x" * 5000,)], "path string")
+    assert_same_rows(locate_files(paths).select("size"), [(None,), (None,)])
+
+
 def test_manifest_lines(spark, tmp_path):
     manifests = {"plain": b"a \r\n\nb\rc\r\r\nlast", "listgz": gzip.compress(b"x\n"), "bad.gz": b"x\n", "empty.gz": b""}
     lines = read_manifests(archive_catalog(spark, tmp_path, manifests), "p/").drop("line")

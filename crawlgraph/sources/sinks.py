@@ -48,13 +48,24 @@ def read_errors(spark: SparkSession, path: str, /, **leading: str) -> DataFrame:
 def replace_archives(
     rows: DataFrame, path: str, archives: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]
 ) -> None:
-    """Make ``rows`` the content of the folders ``archive=<name>`` of all ``archives``, and keep other folders."""
+    """Make ``rows`` the content of the folders ``archive=<name>`` of all ``archives``, and keep other folders.
+
+    An existing table is never appended to, since Spark would then also publish the task files
+    that a killed run left in it. The folders are written apart and swapped in.
+    """
     spark = rows.sparkSession
-    if earlier := [(partition_value(name), name) for name in files.child_names(spark, path, prefix="archive=")]:
+    by_archive = writer(rows).partitionBy("archive")
+    if not files.exists(spark, path):
+        by_archive.save(path)
+        return
+    with files.temporary_folder(spark, f"{path}/_pending") as pending:
+        by_archive.save(f"{pending}/new")
+        earlier = [(partition_value(name), name) for name in files.child_names(spark, path, prefix="archive=")]
         folders = spark.createDataFrame(earlier, "archive string, name string")
         for folder in folders.join(archives, "archive", "semi").collect():
             files.vacate(spark, path, folder.name)
-    writer(rows).partitionBy("archive").mode("append").save(path)
+        for name in files.child_names(spark, f"{pending}/new", prefix="archive="):
+            files.rename(spark, f"{pending}/new/{name}", f"{path}/{name}")
 
 
 def batch_folder(spark: SparkSession, table: str, batch: int) -> str:

@@ -6,13 +6,23 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crawlgraph.cli import main
 from crawlgraph.operators.events import markers_of
 from crawlgraph.plans import ingest as jobs
 from crawlgraph.plans.resume import ingest_resumably
-from crawlgraph.sources.sinks import read_errors, read_markers
-from tests.helpers import archive_catalog, assert_same_rows, final_plan, http_response, rows, warc_record, write_files
+from crawlgraph.sources.sinks import marker_writer, read_errors, read_markers, replace_archives
+from tests.helpers import (
+    archive_catalog,
+    assert_same_rows,
+    final_plan,
+    http_response,
+    markers,
+    rows,
+    warc_record,
+    write_files,
+)
 
 ODD_DATE = 'é"\\\x01'
 SOUND = warc_record("https://www.a.test/")
@@ -109,6 +119,15 @@ def test_a_rerun_replaces_the_listed_archives_and_keeps_the_others(spark, tmp_pa
     assert read_markers(spark, str(kept_for_rollback)).count() == 4
 
 
+def test_task_output_left_by_a_killed_run_is_not_published_by_the_next(spark, tmp_path):
+    table = markers(spark, MARKERS).withColumn("archive", F.lit("a"))
+    replace_archives(table, f"{tmp_path}/out", table.select("archive"), marker_writer)
+    part = next((tmp_path / "out/archive=a").glob("part-*"))
+    write_files(tmp_path / "out/_temporary/0/task_0", {"archive=a/part-stale.gz.parquet": part.read_bytes()})
+    replace_archives(table, f"{tmp_path}/out", table.select("archive"), marker_writer)
+    assert_same_rows(read_markers(spark, f"{tmp_path}/out"), MARKERS)
+
+
 def test_a_crashed_bulk_ingest_is_completed_exactly_once(spark, tmp_path, monkeypatch):
     contents = {f"archive-{number}": SOUND + REJECTED for number in range(8)} | {"empty": b"", "damaged": DAMAGED}
     catalog = archive_catalog(spark, tmp_path / "in", contents)

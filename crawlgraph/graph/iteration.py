@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +25,9 @@ from crawlgraph.runtime import (
 # The number is odd, so that a loop which cuts two tables in turn resets both.
 _CUTS_PER_TABLE = 5
 
+# Shards are placed by hash, so they must be well under a partition's size to spread evenly.
+_SHARDS_PER_PARTITION = 8
+
 # An unrolled loop repeats one step many times. These let the copies share their generated code, and
 # switch off analyses whose cost grows faster than the plan.
 _LOOP_SETTINGS = {
@@ -61,39 +66,44 @@ class Loop:
     def adjacency(self, edges: DataFrame) -> Iterator[Adjacency]:
         """Partition ``edges`` by source once, for all the joins within the block."""
         hubs = self._hubs(edges)
+        shards = _shard_count(hubs) if hubs else None
         if hubs:
-            shard = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(self.partitions))).otherwise(0)
-            laid_out = edges.withColumn("shard", shard).repartition(self.partitions, "src", "shard")
+            sharded = edges.withColumn("shard", F.pmod(F.hash("dst"), shards))
+            laid_out = sharded.repartition(self.partitions, "src", "shard")
         else:
             laid_out = edges.repartition(self.partitions, "src")
         with cached(laid_out):
-            yield Adjacency(laid_out, hubs, self.partitions)
+            yield Adjacency(laid_out, list(hubs), shards)
+
+    def _hubs(self, edges: DataFrame) -> dict[int, int]:
+        """Map each source with more than half a partition's worth of edges to its number of shards.
 
-    def _hubs(self, edges: DataFrame) -> list[int]:
-        """Return the sources with more than half a partition's worth of edges: at most a few per partition."""
+        Shards are in proportion to edges, so both hubs and shards number a few per partition at most.
+        """
         if self.partitions <= MIN_PARTITIONS:
-            return []
-        degrees = edges.groupBy("src").count()
-        return [row.src for row in degrees.where(F.col("count") > self.rows / self.partitions / 2).collect()]
+            return {}
+        partition_rows = self.rows / self.partitions
+        degrees = edges.groupBy("src").count().where(F.col("count") > partition_rows / 2)
+        return {hub: math.ceil(_SHARDS_PER_PARTITION * degree / partition_rows) for hub, degree in degrees.collect()}
 
 
 @dataclass(frozen=True)
 class Adjacency:
     """Cached edges that stay where they are while vertex states come to them.
 
-    The edges of each of the ``hubs`` are cut into ``shards``, and its state is copied to all of them.
+    The edges of each of the ``hubs`` are cut into its number of ``shards``, and its state is copied to all of them.
     """
 
     edges: DataFrame
     hubs: list[int]
-    shards: int
+    shards: Column | None
 
     def send(self, states: DataFrame, how: str = "inner") -> DataFrame:
         """Join each edge to the row of ``states`` whose ``id`` is its source."""
         senders, keys = states.withColumnRenamed("id", "src"), ["src"]
         if self.hubs:
-            last_shard = F.when(F.col("src").isin(self.hubs), self.shards - 1).otherwise(0)
-            senders, keys = senders.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard))), ["src", "shard"]
+            senders = senders.withColumn("shard", F.explode(F.sequence(F.lit(0), self.shards - 1)))
+            keys = ["src", "shard"]
         return self.edges.join(senders.hint("shuffle_hash"), keys, how)
 
 
@@ -111,3 +121,8 @@ def iterating(spark: SparkSession, rows: int, row_weight: int = 1) -> Iterator[L
         tuning |= {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, tuning):
         yield loop
+
+
+def _shard_count(hubs: dict[int, int]) -> Column:
+    counts = F.from_json(F.lit(json.dumps(hubs)), "map<string, int>")
+    return F.when(F.col("src").isin(list(hubs)), counts[F.col("src").cast("string")]).otherwise(1)

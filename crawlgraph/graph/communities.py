@@ -64,7 +64,7 @@ def _move_vertices(edges: DataFrame, ends: int, level: int, loop: Loop) -> _Leve
     degrees = edges.groupBy("dst").agg(F.sum("weight").alias("degree"))
     # Decimal sums do not depend on their order, so every run takes the same decisions.
     sums = {name: F.sum(F.col(name).cast("decimal(28, 9)")) for name in ("stay", "move")}
-    with loop.adjacency(lookup(edges, degrees, "dst")) as adjacency:
+    with loop.adjacency(lookup(edges, degrees, "dst"), replan=True) as adjacency:
         vertices = adjacency.edges.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
         vertices = vertices.withColumn("luck", F.xxhash64("id", F.lit(level)))
         best, best_modularity = vertices, -math.inf

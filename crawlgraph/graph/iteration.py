@@ -11,15 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.runtime import (
-    MIN_PARTITIONS,
-    cached,
-    fits_one_task,
-    materialize,
-    partitions_for,
-    settings,
-    shared_folder,
-)
+from crawlgraph.runtime import MIN_PARTITIONS, cached, materialize, partitions_for, settings, shared_folder
 
 # Checkpoints inherit Spark's size estimate, which every join multiplies. A written table resets it.
 # The number is odd, so that a loop which cuts two tables in turn resets both.
@@ -36,6 +28,7 @@ _LOOP_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.ui.explainMode": "simple",
 }
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @dataclass
@@ -63,8 +56,12 @@ class Loop:
         return result, measured["rows"]
 
     @contextmanager
-    def adjacency(self, edges: DataFrame) -> Iterator[Adjacency]:
-        """Partition ``edges`` by source once, for all the joins within the block."""
+    def adjacency(self, edges: DataFrame, replan: bool = False) -> Iterator[Adjacency]:
+        """Partition ``edges`` by source once, for all the joins within the block.
+
+        With hubs in shards, sending along the edges has no hot key, and re-planning each step would only
+        cost time. So adaptive execution is off within the block, unless it has other joins and asks to ``replan``.
+        """
         hubs = self._hubs(edges)
         shards = _shard_count(hubs) if hubs else None
         if hubs:
@@ -73,7 +70,10 @@ class Loop:
         else:
             laid_out = edges.repartition(self.partitions, "src")
         with cached(laid_out):
-            yield Adjacency(laid_out, list(hubs), shards)
+            # Spark knows how a cached table is partitioned only once it has been computed.
+            laid_out.count()
+            with settings(edges.sparkSession, {} if replan else _FIXED_PLANS):
+                yield Adjacency(laid_out, list(hubs), shards)
 
     def _hubs(self, edges: DataFrame) -> dict[int, int]:
         """Map each source with more than half a partition's worth of edges to its number of shards.
@@ -109,17 +109,10 @@ class Adjacency:
 
 @contextmanager
 def iterating(spark: SparkSession, rows: int, row_weight: int = 1) -> Iterator[Loop]:
-    """Size the session's shuffles, within the block, for many passes over rows ``row_weight`` times as wide as an edge.
-
-    Re-planning and broadcasts take longer than the passes themselves on data so small that no
-    partition of it can be too large, so they are switched off there.
-    """
+    """Size the session's shuffles, within the block, for passes over rows ``row_weight`` times as wide as an edge."""
     shared_folder(spark)
     loop = Loop(rows, partitions_for(spark, rows * row_weight))
-    tuning = _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": loop.partitions}
-    if fits_one_task(rows * row_weight):
-        tuning |= {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, tuning):
+    with settings(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": loop.partitions}):
         yield loop
 
 

@@ -21,22 +21,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with few rows per key.
 
     Adaptive execution splits a hot partition, but only if both sides come straight from a shuffle
-    and no later step reuses the join's partitioning. A dimension that was just aggregated by the
-    same keys fails the first test, so its partitioning is hidden behind a generator. The second
-    test is waived in the session, where the setting must stay until the lazy result has run.
+    and no later step reuses the join's partitioning. So the dimension, which may just have been
+    aggregated by the same keys, and the keys of the result pass through generators, which hide
+    how they are partitioned.
 
     Spark broadcasts the dimension if it finds it small enough. It judges Parquet by its compressed
     size and could take the facts for small too, so an inner join is run as an outer one, which rules that out.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    conf = facts.sparkSession.conf
-    if conf.get("spark.sql.adaptive.enabled").lower() != "true":
-        return facts.join(dimension, keys, how)
-    conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
-    if how != "inner":
-        return facts.join(dimension.selectExpr(_REGENERATED), keys, how)
-    joined = facts.join(dimension.selectExpr(_REGENERATED, "true AS _found"), keys, "left")
-    return joined.selectExpr("*", "explode(if(_found, array(true), NULL)) AS _kept").drop("_found", "_kept")
+    key_row = F.array(F.struct(*keys))
+    if how == "inner":
+        joined = facts.join(dimension.selectExpr(_REGENERATED, "true AS _found"), keys, "left")
+        key_row = F.when(F.col("_found"), key_row)
+    else:
+        joined = facts.join(dimension.selectExpr(_REGENERATED), keys, how)
+    stand_ins = {f"_key{number}": key for number, key in enumerate(keys)}
+    return joined.select(F.inline(key_row).alias(*stand_ins), "*").drop(*keys, "_found").withColumnsRenamed(stand_ins)
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

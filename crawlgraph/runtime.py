@@ -44,11 +44,6 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(MIN_PARTITIONS, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
 
 
-def fits_one_task(rows: int) -> bool:
-    """Tell whether there are so few rows that no key can be too hot for a task."""
-    return rows <= MAX_TASK_ROWS
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure that checkpoints can be written."""
     context = spark.sparkContext

@@ -34,9 +34,14 @@ def largest_task_share(df):
     return max(sizes) / sum(sizes)
 
 
-def test_a_lookup_splits_the_hot_key_even_between_two_aggregations(hot_rows):
-    joined = lookup(hot_rows, hot_rows.groupBy("key").agg(F.max("id").alias("last")), "key")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("last") - F.col("id"))))
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_splits_the_hot_key_even_between_two_aggregations(spark, hot_rows, how):
+    before = spark.conf.getAll
+    last = hot_rows.groupBy("key").agg(F.max("id").alias("last")).where("last % 2 = 1")
+    joined = lookup(hot_rows, last, "key", how)
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.hash(*joined.columns))))
+    assert_same_rows(joined, hot_rows.join(last, "key", how))
+    assert spark.conf.getAll == before
 
 
 def test_a_lookup_never_broadcasts_the_facts(spark):

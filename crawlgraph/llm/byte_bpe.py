@@ -12,20 +12,19 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlgraph import files
+from crawlgraph.functions.text import WHITE_SPACE
 from crawlgraph.llm import ragged
 from crawlgraph.llm.heap_merge import token_starts
 from crawlgraph.llm.perfect_hash import PerfectHash
-from crawlgraph.llm.texts import PIECE_BYTES, classify, factorize, map_texts, places_in
+from crawlgraph.llm.texts import PIECE_BYTES, classify, factorize, first_true, is_any_of, map_texts, places_in
 
 # The pre-tokens of a text are the matches of this pattern, which ``pre_tokens`` applies to whole arrays.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_KINDS = regex.compile(r"(\p{White_Space})|(\p{L})|(\p{N})|(.)", regex.DOTALL)
 _WHITE_SPACE = 1
 
 _REMEMBERED_BYTES = 16 << 20
@@ -81,7 +80,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the matches of :data:`SPLIT_PATTERN` in all texts, and the offsets of each text's among them."""
     data, text_offsets = ragged.bytes_of(texts)
-    kinds = classify(data, lambda character: _KINDS.match(character).lastindex)
+    kinds = classify(data, _kinds_of)
     at_edge = np.zeros(len(data) + 1, bool)
     at_edge[text_offsets] = True
     starts = at_edge.copy()
@@ -106,6 +105,10 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ragged.binaries(data, offsets), np.searchsorted(offsets, text_offsets)
 
 
+def _kinds_of(characters: pa.Array) -> pa.Array:
+    return first_true(is_any_of(characters, WHITE_SPACE), pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters))
+
+
 class _Encoder:
     """Encodes the texts of one task, remembering a bounded number of the pre-tokens that it had to merge."""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -53,18 +52,27 @@ def utf8_lengths(points: np.ndarray) -> np.ndarray:
     return 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
 
 
-def classify(data: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
-    """Give each byte of UTF-8 text the kind of its character, asking once for each distinct character."""
-    ascii_kinds = bytes(kind_of(chr(point)) for point in range(0x80))
-    kinds = np.frombuffer(bytearray(data).translate(ascii_kinds.ljust(0x100)), np.uint8)
+def classify(data: np.ndarray, kinds_of: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    """Give each byte of UTF-8 text the kind of its character. ``kinds_of`` sees each distinct character once."""
     wide = np.flatnonzero(data >= 0x80)
     points = code_points(data[wide])
     codes, distinct = factorize(pa.array(points))
-    wide_kinds = np.array([kind_of(chr(point)) for point in distinct.to_pylist()], np.uint8)
-    kinds[wide] = np.repeat(wide_kinds[codes], utf8_lengths(points))
+    characters = pa.array(map(chr, [*range(0x80), *distinct.to_pylist()]))
+    table = kinds_of(characters).cast(pa.uint8()).to_numpy()
+    kinds = np.frombuffer(bytearray(data).translate(table[:0x80].tobytes().ljust(0x100)), np.uint8)
+    kinds[wide] = np.repeat(table[0x80:][codes], utf8_lengths(points))
     return kinds
 
 
+def is_any_of(characters: pa.Array, listed: str) -> pa.Array:
+    return pc.is_in(characters, pa.array(list(listed)))
+
+
+def first_true(*conditions: pa.Array) -> pa.Array:
+    """Return the number, from 1, of the first condition that holds, or 0."""
+    return pc.case_when(pc.make_struct(*conditions), *range(1, len(conditions) + 1), 0)
+
+
 def factorize(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Return the place of each value among the distinct values, and those."""
     encoded = values.dictionary_encode()
@@ -89,14 +97,14 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def is_alphanumeric(character: str) -> bool:
+def is_alphanumeric(characters: pa.Array) -> pa.Array:
     """Tell letters, marks and numbers of any script from other characters."""
-    return unicodedata.category(character)[0] in "LMN"
+    return pc.match_substring_regex(characters, r"[\pL\pM\pN]")
 
 
 def split_words(
     texts: pa.Array,
-    in_word: Callable[[str], bool] = is_alphanumeric,
+    in_word: Callable[[pa.Array], pa.Array] = is_alphanumeric,
     fold: Callable[[pa.Array], pa.Array] = pc.utf8_lower,
 ) -> Words:
     """Return the runs of characters that are ``in_word``, spelled as ``fold`` makes them."""

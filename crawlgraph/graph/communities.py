@@ -51,7 +51,7 @@ def find_communities(graph: Graph) -> DataFrame:
 
         # Parallel moves can leave a community in pieces. Separating these never lowers the modularity.
         inner = with_end_values(graph.edges.union(loops), loop.cut(members)).where("src_value = dst_value")
-        pieces = loop.cut(connected_components(loop.cut(inner.select("src", "dst")), loop)).toDF("id", "community")
+        pieces = loop.cut(connected_components(loop.cut(inner.select("src", "dst")))).toDF("id", "community")
     sizes = pieces.groupBy("community").agg(F.count("*").alias("community_size"))
     return graph.with_names(graph.named(lookup(pieces, sizes, "community"), "host"), "community")
 

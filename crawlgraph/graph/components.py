@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from crawlgraph.graph.iteration import Loop, iterating
 from crawlgraph.graph.model import Graph, both_ways, with_end_values
 from crawlgraph.operators.skew import lookup
+from crawlgraph.runtime import materialize, materialize_counted
 
 _STEPS_PER_JOB = 6
 _FIRST_PRIORITY = -(2**63)
 
 
-def connected_components(edges: DataFrame, loop: Loop) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give the ``id`` of every end of ``edges`` the smallest id connected to it, as ``component``.
 
     Each pass merges every vertex into the one with the least hash within two steps, which shrinks any
@@ -25,10 +26,10 @@ def connected_components(edges: DataFrame, loop: Loop) -> DataFrame:
     one, other = F.col("src_value"), F.col("dst_value")
     merges, remaining = [], True
     while remaining:
-        merges.append(loop.cut(_least_hashes_nearby(edges)))
+        merges.append(materialize(_least_hashes_nearby(edges), "merges"))
         between = with_end_values(edges, merges[-1]).where(one != other)
         contracted = between.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
-        edges, remaining = loop.count(contracted.distinct())
+        edges, remaining = materialize_counted(contracted.distinct(), "contracted")
 
     # A component that was finished early is hashed through the later passes too, which keeps labels distinct.
     labels, finished = merges.pop(), F.col("label")
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, loop: Loop) -> DataFrame:
         finished = F.xxhash64(finished)
         followed = lookup(merge, labels.toDF("label", "final"), "label", "left")
         labels = followed.select("id", F.coalesce("final", finished).alias("label"))
-    return _named_by_smallest(loop.cut(labels))
+    return _named_by_smallest(materialize(labels, "labels"))
 
 
 def bow_tie(graph: Graph) -> DataFrame:
@@ -46,7 +47,7 @@ def bow_tie(graph: Graph) -> DataFrame:
     it reaches them, ``tendril`` if they are only weakly connected to it, and else ``disconnected``.
     """
     with iterating(graph.edges.sparkSession, 2 * graph.size) as loop:
-        weak = loop.cut(connected_components(graph.edges, loop))
+        weak = loop.cut(connected_components(graph.edges))
         # The best connected vertex is nearly always in the core, and then one search yields the regions too.
         pivot = _best_connected(graph.edges)
         around_core = _least_priorities(graph.edges, pivot, loop)

@@ -75,7 +75,7 @@ def url_alias_clusters(markers: DataFrame) -> DataFrame:
     canonicals = links_in(markers.where(is_canonical & (F.col("link") != F.col("source"))), live_pages(latest), "link")
     graph = Graph.from_edges(_redirects(latest, PERMANENT_REDIRECT_STATUSES).union(canonicals.select("source", "link")))
     with iterating(markers.sparkSession, graph.size) as loop:
-        members = loop.cut(graph.named(connected_components(graph.edges, loop), "url"))
+        members = loop.cut(graph.named(connected_components(graph.edges), "url"))
 
     live = live_pages(latest).select(F.col("source").alias("url"), F.col("source").alias("live_url"))
     clusters = (

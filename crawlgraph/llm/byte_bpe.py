@@ -41,6 +41,8 @@ class Vocabulary:
         self.ranks = dict(ranks)
         self._hash = PerfectHash(pa.array(list(ranks), pa.large_binary()))
         self._ids = np.array([*ranks.values(), -1], np.int32)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -53,6 +55,13 @@ class Vocabulary:
         """Return the id of each string that is a token, else -1."""
         return self._ids[self._hash.find(strings)]
 
+    def bytes_for(self, id_lists: pa.Array) -> pa.Array:
+        """Join the tokens of each list of ids; null where any is not known."""
+        ids, lengths = id_lists.flatten(), pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        joined = pc.binary_join(ragged.lists(self._tokens.take(known), ragged.offsets_of(lengths)), b"")
+        return pc.if_else(id_lists.is_valid(), joined, None)
+
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """Return the token ids of whole texts. A null or empty text has none; the names of special tokens are plain text."""
@@ -61,22 +70,28 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """Return the bytes that arrays of token ids stand for; null for a null array or one with a null or unknown id."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
     def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
             for piece in ragged.bounded_slices(lengths, PIECE_BYTES // 4):
-                flat = batch[piece].flatten()
-                known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-                joined = pc.binary_join(ragged.lists(tokens.take(known), ragged.offsets_of(lengths[piece])), b"")
-                yield pc.if_else(batch[piece].is_valid(), joined, None)
+                yield vocabulary.bytes_for(batch[piece])
 
     return join_tokens(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """Return a struct of the ``ids`` of :func:`encode` and those ids ``decoded``, from a single pass through Python."""
+    encoder = _Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.bytes_for(ids)], ["ids", "decoded"])
+
+    return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: binary>")
+
+
 def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the matches of :data:`SPLIT_PATTERN` in all texts, and the offsets of each text's among them."""
     data, text_offsets = ragged.bytes_of(texts)

@@ -81,8 +81,8 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: Simi
     candidates = materialize(_candidates(rows, distinct, similarity), "candidates")
     at_home, count = materialize_counted(_links_at_home(candidates, similarity), "links")
     remaining, more = materialize_counted(_remaining_links(candidates, at_home, similarity), "links")
-    with iterating(docs.sparkSession, 2 * (count + more)) as loop:
-        components = materialize(connected_components(at_home.union(remaining), loop), "components")
+    with iterating(docs.sparkSession, 2 * (count + more)):
+        components = materialize(connected_components(at_home.union(remaining)), "components")
 
     label = F.coalesce("component", "node").alias("label")
     labelled = distinct.join(components.toDF("node", "component"), "node", "left").select("id", "digest", "copies", label)
@@ -170,8 +170,9 @@ def _block_pairs(cells: DataFrame) -> DataFrame:
     """
     home, tied = F.col("block.home"), F.col("block.tied")
     largest = cells.groupBy("bucket").agg(F.max_by(home, F.struct(tied, "parts", home)).alias("largest"))
-    outsiders = lookup(cells, largest, "bucket", "left").where(~tied | (home != F.col("largest")))
-    pairs = tiled_join(outsiders.select("bucket", "block"), cells.select("bucket", F.col("block").alias("other")), ["bucket"])
+    cells = materialize(lookup(cells, largest, "bucket", "left"), "cells")
+    outsiders = cells.where(~tied | (home != F.col("largest"))).select("bucket", "block")
+    pairs = tiled_join(outsiders, cells.select("bucket", F.col("block").alias("other")), ["bucket"])
     pairs = pairs.where(~tied | ~F.col("other.tied") | (home != F.col("other.home")))
     turned = F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
     return materialize(pairs.select("bucket", F.inline(F.array(F.struct("block", "other"), turned))).distinct(), "blocks")

@@ -23,7 +23,6 @@ from crawlgraph.llm.texts import valid_text
 from crawlgraph.llm.token_counts import count_tokens
 from crawlgraph.llm.toxicity import THRESHOLD, toxicity, train_toxicity
 from crawlgraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from crawlgraph.operators.planning import with_computed
 from crawlgraph.runtime import scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -90,12 +89,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and report digests of both results."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_path(RANK_FILE, tokenizer_dir))
-    docs = load_texts(spark, data_dir, "documents").select("doc_id", "text")
-    return with_computed(docs, ids=byte_bpe.encode("text", vocabulary)).select(
+    docs = load_texts(spark, data_dir, "documents")
+    return docs.select("doc_id", byte_bpe.round_trip("text", vocabulary).alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

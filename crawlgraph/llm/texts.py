@@ -35,6 +35,7 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
         for texts in batches:
             for piece in pieces(texts):
                 yield function(texts[piece])
+            pa.default_memory_pool().release_unused()
 
     return over_pieces(valid_text(text))
 

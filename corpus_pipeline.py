@@ -37,10 +37,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Columns of those names are replaced. A null text has no tokens.
     """
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_path(RANK_FILE))
-    # Behind a generator, the ids are computed once for all three columns.
-    encoded = docs.withColumn("token_ids", F.explode_outer(F.array(byte_bpe.encode("text", vocabulary))))
-    round_trip = byte_bpe.decode("token_ids", vocabulary) == valid_text("text").cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
+    both = F.col("token_ids")
+    return docs.withColumn("token_ids", byte_bpe.round_trip("text", vocabulary)).withColumns(
+        {
+            "token_ids": both["ids"],
+            "n_tokens": F.size(both["ids"]).cast("long"),
+            "round_trip": both["decoded"] == valid_text("text").cast("binary"),
+        }
+    )
 
 
 STAGES = [

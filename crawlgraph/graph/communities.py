@@ -16,7 +16,8 @@ from crawlgraph.operators.skew import lookup
 
 # If all vertices moved at once, neighbours would swap communities for ever.
 _MOVING_PERCENT = 70
-_SWEEPS_PER_LEVEL = 7
+# Parallel moves can undo each other, so a level also ends after this many sweeps in a row without a better split.
+_PATIENCE = 3
 # Moving stops when the best moves together would add less than this share to the modularity.
 _MIN_GAIN = 0.02
 _NEGLIGIBLE_GAIN = 1e-4
@@ -67,17 +68,17 @@ def _move_vertices(edges: DataFrame, ends: int, level: int, loop: Loop) -> _Leve
     with loop.adjacency(lookup(edges, degrees, "dst"), replan=True) as adjacency:
         vertices = adjacency.edges.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
         vertices = vertices.withColumn("luck", F.xxhash64("id", F.lit(level)))
-        best, best_modularity = vertices, -math.inf
-        for sweep in range(_SWEEPS_PER_LEVEL):
+        best, best_modularity, best_sweep = vertices, -math.inf, 0
+        for sweep in count():
             options, measured = loop.measure(_best_moves(adjacency, vertices, ends), **sums)
             modularity, hoped_for = (float(measured[name] or 0) for name in sums)
             if modularity > best_modularity:
-                best, best_modularity = options.select("id", "community"), modularity
-            if hoped_for - modularity <= max(_MIN_GAIN * modularity, _NEGLIGIBLE_GAIN):
+                best, best_modularity, best_sweep = options.select("id", "community"), modularity, sweep
+            is_settled = hoped_for - modularity <= max(_MIN_GAIN * modularity, _NEGLIGIBLE_GAIN)
+            if is_settled or sweep - best_sweep == _PATIENCE:
                 return _Level(best, is_final=sweep == 0)
             chosen = f"if(pmod(luck, 100) < {_MOVING_PERCENT}, destination, community)"
             vertices = options.selectExpr("id", "degree", f"{chosen} AS community", "xxhash64(luck) AS luck")
-    return _Level(best, is_final=False)
 
 
 def _best_moves(adjacency: Adjacency, vertices: DataFrame, ends: int) -> DataFrame:

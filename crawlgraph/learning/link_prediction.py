@@ -4,11 +4,12 @@ A pair's score is linear in three features, with weights that are learned and ne
 
 * ``popularity``: the logarithm of the target's in-degree;
 * ``reciprocal``: whether the target already links back;
-* ``introductions``: every host introduces its few closest neighbours to all its others, with a
-  weight that falls with its degree.
+* ``introductions``: every host introduces all its neighbours to each other, with a weight of one
+  over its degree. The weights of small hosts add up. Strangers whom only hubs introduce get the
+  weight of the smallest of these.
 
-Most pairs have only popularity, and among these the best are simply the most popular hosts. So the
-best candidates under the model are found exactly, without scoring every pair.
+Among the strangers that a hub introduces, and among those that nobody does, the best are simply the
+most popular. So the best candidates under the model are found exactly, without pairing a hub's neighbours.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import cross_host_links
 from crawlgraph.graph.model import both_ways
 from crawlgraph.learning.classifier import feature_vector, fit_classifier
-from crawlgraph.operators.skew import dense_ids, lookup, top_per_group
+from crawlgraph.operators.skew import dense_ids, lookup, number_rows, top_per_group
 from crawlgraph.runtime import materialize
 
 log = logging.getLogger(__name__)
 
 FEATURES = ("popularity", "reciprocal", "introductions")
-CLOSE_NEIGHBOURS = 16
+# A host with more neighbours is a hub.
+HUB_DEGREE = 64
 
 _EDGE = ["src", "dst"]
 # The model learns to predict the known edges that appeared last from this share of the earliest.
@@ -94,32 +96,43 @@ def _candidates(edges: DataFrame, limit: int) -> DataFrame:
     targets = hosts.select(F.col("host").alias("dst"), "standing", F.log1p(-F.col("obscurity")).alias("popularity"))
 
     # Going down the standings, a host passes over at most itself and the targets it already has.
-    last, first = F.col("out_degree") + limit, F.col("first")
-    standings = sources.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW)))).select(
-        "src", F.explode(F.sequence(first, F.least(last, first + _RANKS_PER_ROW - 1))).alias("standing")
-    )
+    standings = _counted_to(sources, F.col("out_degree") + limit, "standing")
     evidence = (
         lookup(standings, targets.select("standing", "dst"), "standing")
         .select(*_EDGE)
         .unionByName(edges.toDF("dst", "src").withColumn("reciprocal", F.lit(1.0)), allowMissingColumns=True)
-        .unionByName(_introductions(edges), allowMissingColumns=True)
+        .unionByName(_introductions(edges, targets, limit), allowMissingColumns=True)
         .unionByName(edges.withColumn("linked", F.lit(1)), allowMissingColumns=True)
     )
     sums = (F.sum(name).cast("double").alias(name) for name in ("reciprocal", "introductions", "linked"))
-    unlinked = evidence.where("src != dst").groupBy(*_EDGE).agg(*sums).where(F.col("linked").isNull()).fillna(0)
+    pairs = evidence.where("src != dst").groupBy(*_EDGE).agg(*sums, F.max("by_hub").alias("by_hub"))
+    introductions = F.coalesce("introductions", F.when(F.col("reciprocal").isNull(), F.col("by_hub")))
+    unlinked = pairs.where(F.col("linked").isNull()).withColumn("introductions", introductions).fillna(0)
     described = lookup(lookup(unlinked, sources, "src", "semi"), targets, "dst")
     return materialize(described.select(*_EDGE, "standing", *FEATURES), "candidates")
 
 
-def _introductions(edges: DataFrame) -> DataFrame:
-    """A host's closest neighbours are those linked both ways, and then those with the fewest other neighbours."""
-    ties = materialize(both_ways(edges).groupBy(*_EDGE).count().toDF("broker", "neighbour", "ways"), "ties")
-    degrees = ties.groupBy("broker").agg(F.count("*").alias("degree"))
-    by_closeness = lookup(ties, degrees.toDF("neighbour", "degree"), "neighbour")
-    closest = top_per_group(by_closeness, ["broker"], [F.desc("ways"), "degree", "neighbour"], CLOSE_NEIGHBOURS)
-    offers = closest.groupBy("broker").agg(F.collect_list("neighbour").alias("offered")).join(degrees, "broker")
-    return lookup(ties, offers, "broker").select(
-        F.col("neighbour").alias("src"),
-        F.explode("offered").alias("dst"),
-        (1 / F.col("degree")).cast("decimal(8, 7)").alias("introductions"),
+def _introductions(edges: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
+    """Offer each host all neighbours of its small neighbours, and enough of each hub's to hold ``limit`` strangers."""
+    ties = both_ways(edges).distinct().withColumnRenamed("src", "broker").withColumn("one", F.lit(1))
+    by_standing = lookup(ties, targets.select("dst", "standing"), "dst")
+    ties = materialize(number_rows(by_standing, ["broker"], ["standing"], "place", {"degree": "one"}), "ties")
+    own_degrees = ties.where("place = 1").select(F.col("broker").alias("src"), F.col("degree").alias("own_degree"))
+    askers = lookup(ties.select("broker", "degree", F.col("dst").alias("src")), own_degrees, "src")
+
+    degree = F.col("degree")
+    is_hub = degree > HUB_DEGREE
+    last = F.least(degree - 1, F.when(is_hub, F.col("own_degree") + limit))
+    offered = ties.select("broker", (F.col("place") - 1).alias("place"), "dst")
+    return lookup(_counted_to(askers, last, "place"), offered, ["broker", "place"]).select(
+        *_EDGE,
+        F.when(~is_hub, 1 / degree).cast("decimal(8, 7)").alias("introductions"),
+        F.when(is_hub, 1 / degree).alias("by_hub"),
     )
+
+
+def _counted_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row for the numbers from 0 to ``last``, without making one array of them all."""
+    first = F.col("first")
+    stretches = rows.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+    return stretches.withColumn(name, F.explode(F.sequence(first, F.least(last, first + _RANKS_PER_ROW - 1))))

@@ -1,6 +1,11 @@
-"""The learned models, each as a query over the tables of a data folder. Their accuracy is logged."""
+"""The learned models, each as a query over the tables of a data folder.
+
+Forecasts and classifiers keep their ``model`` and a JSON ``report`` of its accuracy in a new ``folder``,
+which by default lies in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlgraph.graph.model import host_link_graph
 from crawlgraph.learning import changes, embeddings, link_prediction, spam, topics
@@ -11,20 +16,33 @@ from crawlgraph.sources.tables import load_markers, load_table
 TRAINING_CUTOFF = 1672531200
 
 
-def spam_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_host_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score every crawled host for link spam."""
-    labels = load_table(spark, data_dir, "host_labels")
-    return spam.classify_spam_hosts(load_markers(spark, data_dir), labels, scratch_path(spark, "spam-model")).rows
+    folder, labels = folder or scratch_path(spark, "spam"), load_table(spark, data_dir, "host_labels")
+    scored = spam.classify_spam_hosts(load_markers(spark, data_dir), labels, f"{folder}/model")
+    _save_figures(spark, f"{folder}/report", auc=scored.auc)
+    return scored.rows
 
 
-def page_change_forecast(spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+def page_change_forecast(
+    spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """Forecast which pages will have changed their links by the next fetch, to schedule recrawls."""
-    return changes.forecast_changes(load_markers(spark, data_dir), cutoff, scratch_path(spark, "change-model")).rows
+    folder = folder or scratch_path(spark, "changes")
+    scored = changes.forecast_changes(load_markers(spark, data_dir), cutoff, f"{folder}/model")
+    _save_figures(spark, f"{folder}/report", auc=scored.auc)
+    return scored.rows
 
 
-def host_link_prediction(spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+def host_link_prediction(
+    spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """Predict the ten sites that each host will link to next, to steer a focused crawl."""
-    return link_prediction.predict_links(load_markers(spark, data_dir), cutoff).rows
+    folder = folder or scratch_path(spark, "links")
+    predictions = link_prediction.predict_links(load_markers(spark, data_dir), cutoff)
+    _save_figures(spark, f"{folder}/model", **predictions.weights)
+    _save_figures(spark, f"{folder}/report", hits=predictions.hits, in_degree_hits=predictions.in_degree_hits)
+    return predictions.rows
 
 
 def host_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +53,7 @@ def host_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def anchor_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each linked host a mix of topics learned from anchor text, for building thematic collections."""
     return topics.anchor_topics(load_markers(spark, data_dir))
+
+
+def _save_figures(spark: SparkSession, path: str, **figures: float | None) -> None:
+    spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in figures.items())).write.json(path)

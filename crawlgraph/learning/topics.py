@@ -28,7 +28,7 @@ _TERMS_PER_TOPIC = 8
 _ROW_WEIGHT = 200
 
 
-def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 20_000, passes: int = 12) -> DataFrame:
+def anchor_topics(markers: DataFrame, topics: int = 20, buckets: int = 1 << 18, passes: int = 12) -> DataFrame:
     """Fit a topic model (LDA) to incoming anchor text, and describe every host that another host links to.
 
     A host has its ``topic_mix``, which sums to 1, its strongest ``topic`` with that topic's
@@ -36,7 +36,8 @@ def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 2
     without any term has an even mix and no strongest topic.
 
     A word counts by the logarithm of the number of hosts that use it, so neither a link in every
-    footer of one site nor a very popular target can take over a topic.
+    footer of one site nor a very popular target can take over a topic. All words count: they are
+    hashed into ``buckets``, which bound the size of the model.
     """
     words = find_all(F.regexp_replace(F.lower("extras"), _ADDRESS, " "), _WORD)
     uses = (
@@ -48,13 +49,14 @@ def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 2
         .agg(F.count_distinct("from_host").alias("users"))
     )
     uses = materialize(uses, "anchor-words")
-    vocabulary = materialize(_vocabulary(uses, vocabulary_size), "vocabulary")
-    terms = sorted(row.word for row in vocabulary.collect())
+    hashed = uses.where(~F.col("word").isin(NAVIGATION_WORDS)).withColumn("bucket", F.pmod(F.xxhash64("word"), buckets))
+    names = materialize(_bucket_names(hashed), "buckets")
+    terms = sorted(row.name for row in names.collect())
 
     hosts = uses.select("host").distinct()
     even_mix = F.array_repeat(F.lit(1 / topics), topics)
     if terms:
-        mixes, topic_terms = _fit(lookup(uses, vocabulary, "word", "semi"), terms, topics, passes)
+        mixes, topic_terms = _fit(lookup(hashed, names, "bucket"), terms, topics, passes)
         hosts = hosts.join(mixes, "host", "left").fillna({"terms": 0})
     else:
         hosts, topic_terms = hosts.select("host", F.lit(0).cast("long").alias("terms"), even_mix.alias("mix")), [""]
@@ -71,17 +73,18 @@ def anchor_topics(markers: DataFrame, topics: int = 20, vocabulary_size: int = 2
     )
 
 
-def _vocabulary(uses: DataFrame, size: int) -> DataFrame:
-    """Choose the words that describe the most hosts. A word for a single host connects nothing."""
-    spread = uses.where(~F.col("word").isin(NAVIGATION_WORDS)).groupBy("word").count().where(F.col("count") > 1)
-    return spread.orderBy(F.desc("count"), "word").limit(size).select("word")
+def _bucket_names(hashed: DataFrame) -> DataFrame:
+    """Give each ``bucket`` in use a ``name``: the one of its words that describes the most hosts."""
+    spread = hashed.groupBy("bucket", "word").count()
+    return spread.groupBy("bucket").agg(F.max_by("word", F.struct("count", "word")).alias("name"))
 
 
 def _fit(uses: DataFrame, terms: list[str], topics: int, passes: int) -> tuple[DataFrame, list[str]]:
-    """Return each host's ``terms`` and ``mix``, and each topic's leading terms. The vocabulary bounds a document."""
-    repeated = F.array_repeat("word", (F.floor(F.log2("users")) + 1).cast("int"))
-    documents = uses.groupBy("host").agg(
-        F.flatten(F.collect_list(repeated)).alias("words"), F.count("*").alias("terms")
+    """Return each host's ``terms`` and ``mix``, and each topic's leading terms. The buckets bound a document."""
+    by_bucket = uses.groupBy("host", "name").agg(F.sum("users").alias("users"), F.count("*").alias("terms"))
+    repeated = F.array_repeat("name", (F.floor(F.log2("users")) + 1).cast("int"))
+    documents = by_bucket.groupBy("host").agg(
+        F.flatten(F.collect_list(repeated)).alias("words"), F.sum("terms").alias("terms")
     )
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
     documents, count = materialize_counted(vectorizer.transform(documents).drop("words"), "documents")

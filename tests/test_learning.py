@@ -1,6 +1,8 @@
 """The learned models: held-out accuracy on planted structure, and no use of what they must not know."""
 
 import itertools
+import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -9,7 +11,7 @@ import numpy as np
 import pytest
 
 from crawlgraph.graph.model import host_link_graph
-from crawlgraph.learning import queries
+from crawlgraph.learning import link_prediction, queries
 from crawlgraph.learning.changes import forecast_changes
 from crawlgraph.learning.embeddings import embed_hosts
 from crawlgraph.learning.link_prediction import predict_links
@@ -150,3 +152,43 @@ def test_topics_separate_planted_themes(spark):
     assert all(sum(row.topic_mix) == pytest.approx(1) for row in result.values())
     assert all(row.topic_terms.split()[0] in themes[int(host[1:]) % 3] for host, row in result.items())
     assert Counter(row.topic for row in result.values()).most_common(3)[-1][1] >= 15
+
+
+def test_every_word_counts_however_many_there_are(spark):
+    words = ["".join(letters) for letters in itertools.product("bcdfgjkmpqvxz", repeat=4)][:25_000]
+    store = [link("http://from", f"http://h{n}", extras=" ".join(words[n::1000])) for n in range(1000)]
+    result = anchor_topics(markers(spark, store), topics=2, buckets=4096, passes=1).collect()
+    assert [(row.terms, row.topic is not None) for row in result] == [(25, True)] * 1000
+
+
+def test_predictions_are_the_best_of_all_pairs_though_hubs_offer_few(spark, monkeypatch):
+    pick, weights = random.Random(0), {"popularity": 0.02, "reciprocal": 0.01, "introductions": 3.0}
+    monkeypatch.setattr(link_prediction, "HUB_DEGREE", 6)
+    monkeypatch.setattr(link_prediction, "_learn_weights", lambda *_: weights)
+    edges = {tuple(f"h{n}" for n in pick.sample(range(200), 2)) for _ in range(250)}
+    edges |= {(f"hub{hub}", f"h{n}")[:: pick.choice([1, -1])] for hub in range(4) for n in pick.sample(range(200), 40 + hub)}
+    neighbours, in_degree = graphs.undirected(edges), Counter(target for _, target in edges)
+
+    def score(source, target):
+        degrees, links_back = [len(neighbours[n]) for n in neighbours[source] & neighbours[target]], (target, source) in edges
+        introductions = sum(1 / d for d in degrees if d <= 6) or (not links_back) / min(degrees, default=math.inf)
+        return np.dot(list(weights.values()), [math.log1p(in_degree[target]), links_back, introductions])
+
+    found = defaultdict(list)
+    for source, _, target, value in sorted(rows(predict_links(markers(spark, [link(f"http://{a}", f"http://{b}") for a, b in edges]), 1).rows)):
+        assert value == pytest.approx(score(source, target), abs=1e-5)
+        found[source].append(value)
+    for source, linked in graphs.successors(edges).items():
+        best = sorted((score(source, target) for target in neighbours.keys() - linked - {source}), reverse=True)
+        assert found[source] == pytest.approx(best[:10], abs=1e-5)
+
+
+def test_the_saved_reports_show_useful_models_on_the_largest_tables(spark, tmp_path):
+    def report(query):
+        query(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), folder=f"{tmp_path}/{query.__name__}")
+        return spark.read.json(f"{tmp_path}/{query.__name__}/report").first()
+
+    assert report(queries.spam_host_classifier).auc >= 0.7
+    assert report(queries.page_change_forecast).auc >= 0.65
+    links = report(queries.host_link_prediction)
+    assert links.hits > links.in_degree_hits

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +15,13 @@ from crawlgraph.analytics.views import (
     live_pages,
 )
 from crawlgraph.graph.components import connected_components
-from crawlgraph.graph.iteration import Adjacency, iterating
-from crawlgraph.graph.model import Graph, self_loops
+from crawlgraph.graph.depths import breadth_first
+from crawlgraph.graph.iteration import iterating
+from crawlgraph.graph.model import Graph
 from crawlgraph.operators.skew import lookup
 from crawlgraph.operators.urls import with_source
 from crawlgraph.runtime import materialize, materialize_counted
 
-_LEVELS_PER_JOB = 6
-# The levels after which the search sets aside what it has reached, and goes on with the edges that are left.
-_LEVELS_PER_STRETCH = 3 * _LEVELS_PER_JOB
-
 
 def redirect_chains(markers: DataFrame) -> DataFrame:
     """Follow each URL whose latest visit redirects to its ``final_url``.
@@ -96,43 +91,6 @@ def crawl_depth(markers: DataFrame, start_urls: DataFrame) -> DataFrame:
     return graph.with_names(depths.toDF("url", "depth", "parent"), "url", "parent")
 
 
-def breadth_first(graph: Graph, starts: DataFrame) -> DataFrame:
-    """Return ``id``, ``depth`` and ``parent`` of the vertices that can be reached from ``starts``.
-
-    Nearly all of the web lies within a few levels, but thin trails go on for thousands. Dropping
-    the edges into vertices already reached makes these late levels cheap.
-    """
-    depth = F.col("depth")
-    reached = starts.select("id", F.lit(0).alias("depth"), F.lit(None).cast("long").alias("parent"))
-    edges, rows, level, found = graph.edges.union(self_loops(graph.vertices)), graph.size, 0, []
-    while True:
-        with iterating(edges.sparkSession, rows) as loop:
-            with loop.adjacency(edges) as adjacency:
-                for _ in range(_LEVELS_PER_STRETCH // _LEVELS_PER_JOB):
-                    for _ in range(_LEVELS_PER_JOB):
-                        reached, level = _next_level(adjacency, reached, level), level + 1
-                    reached, measured = loop.measure(reached, frontier=F.count_if(depth == level))
-                    if not measured["frontier"]:
-                        return reduce(DataFrame.union, found, reached)
-            found.append(reached.where(depth < level))
-            reached = reached.where(depth == level)
-            edges, rows = materialize_counted(
-                lookup(edges, found[-1].select(F.col("id").alias("dst")), "dst", "anti"), "edges"
-            )
-
-
-def _next_level(adjacency: Adjacency, reached: DataFrame, level: int) -> DataFrame:
-    is_kept, depth = F.col("src") == F.col("dst"), F.col("depth")
-    known_depth = F.min(F.when(is_kept, depth))
-    parent = F.when(known_depth.isNull(), F.min("src")).otherwise(F.min(F.when(is_kept, F.col("parent"))))
-    return (
-        adjacency.send(reached)
-        .where(is_kept | (depth == level))
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.coalesce(known_depth, F.min(depth) + 1).alias("depth"), parent.alias("parent"))
-    )
-
-
 def _redirects(latest: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
     target = F.col("redirect_to")
     leads_elsewhere = F.col("status").isin(*statuses) & (target != "") & (target != F.col("source"))

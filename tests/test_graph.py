@@ -37,7 +37,13 @@ def graph_of(spark, edges):
 
 @pytest.fixture(scope="module", params=["supplied", "awkward"])
 def edges(request, data_dir):
-    return host_edges(data_dir) if request.param == "supplied" else awkward_edges()
+    """The awkward graph is laid out like a huge one: in many partitions, and with its hub in shards."""
+    if request.param == "supplied":
+        yield host_edges(data_dir)
+        return
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("crawlgraph.graph.iteration.partitions_for", lambda *_: 6)
+        yield awkward_edges() | {("hub", f"o{n}") for n in range(80)}
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +60,14 @@ def normalized_starts(folder, only_trusted=False):
     return {url for given in chosen if (url := urls.normalize(urls.sanitize(given)) or "").startswith("http://")}
 
 
+def depths_and_parents(steps, starts):
+    depths, backward = graphs.distances(graphs.successors(steps), starts), graphs.successors(graphs.reverse(steps))
+    return [
+        (url, depth, min((other for other in backward[url] if depths.get(other) == depth - 1), default=None))
+        for url, depth in depths.items()
+    ]
+
+
 def test_page_rank(spark, store_dir):
     stored = table_rows(store_dir, "stored_markers")
     edges = {(r["source"], r["link"]) for r in stored if r["tag"] == "a" and r["link"] not in ("", r["source"])}
@@ -177,6 +191,14 @@ def test_communities_are_connected_and_nearly_as_good_as_sequential_louvain(grap
     assert graphs.modularity(edges, community) >= 0.85 * graphs.modularity(edges, graphs.louvain(edges))
 
 
+@pytest.mark.parametrize("seed, vertices, draws", [(1, 600, 6000), (2, 400, 700), (3, 120, 3000)])
+def test_communities_of_graphs_without_clear_structure(spark, seed, vertices, draws):
+    pick = random.Random(seed)
+    edges = {tuple(f"x{n}" for n in pick.sample(range(vertices), 2)) for _ in range(draws)}
+    community = dict(rows(find_communities(graph_of(spark, edges)).select("host", "community")))
+    assert graphs.modularity(edges, community) >= 0.85 * graphs.modularity(edges, graphs.louvain(edges))
+
+
 def test_communities_do_not_depend_on_the_partitioning(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 5}):
         scattered = graph_of(spark, awkward_edges())
@@ -191,22 +213,18 @@ def test_crawl_depth(spark, store_dir):
             ("a", "area") if row["link"] else ("301", "302", "303", "307", "308") if row["extras"] else ()
         )
     }
-    depths = graphs.distances(graphs.successors(steps), normalized_starts(store_dir))
-    backward = graphs.successors(graphs.reverse(steps))
-    expected = [
-        (url, depth, min((other for other in backward[url] if depths.get(other) == depth - 1), default=None))
-        for url, depth in depths.items()
-    ]
-    assert_same_rows(queries.crawl_depth(spark, store_dir), expected)
-
-
-def test_crawl_depth_follows_a_long_trail(spark):
-    trail = [f"http://a.test/{day}" for day in range(50)]
-    store = markers(
-        spark, [row for a, b in zip(trail, trail[1:]) for row in (link(a, b), link(b, a), link(b, trail[0]))]
-    )
-    result = crawl_depth(store, spark.createDataFrame([(trail[0], None)], START_SCHEMA))
-    assert_same_rows(result, zip(trail, range(50), [None, *trail]))
+    assert_same_rows(queries.crawl_depth(spark, store_dir), depths_and_parents(steps, normalized_starts(store_dir)))
+
+
+def test_crawl_depth_follows_long_trails_in_few_passes(spark, monkeypatch):
+    trail, passes, cut = [f"http://a.test/{day}" for day in range(2000)], [], Loop.cut
+    monkeypatch.setattr(Loop, "cut", lambda *arguments: passes.append(1) or cut(*arguments))
+    steps = {step for a, b in zip(trail, trail[1:]) for step in ((a, b), (b, a), (b, trail[0]))}
+    steps |= {(page, f"{page}/leaf{n}") for page in trail[::50] for n in range(20)}
+    steps |= {(trail[300], trail[900]), (trail[1500], "detour"), ("detour", trail[1502]), ("ring", "gnir"), ("gnir", "ring")}
+    result = crawl_depth(markers(spark, [link(*step) for step in steps]), spark.createDataFrame([(trail[0], None)], START_SCHEMA))
+    assert_same_rows(result, depths_and_parents(steps, trail[:1]))
+    assert len(passes) <= 20
 
 
 def test_long_redirect_chains_and_loops(spark):

@@ -7,6 +7,7 @@ RFC 3986 instead. Repeated groups are possessive, which keeps very long URLs off
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_letters, ascii_lowercase, digits
 
 from pyspark.sql import Column
@@ -187,15 +188,28 @@ def _normal_path(path: Column, rooted: bool) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    """Resolve the segments ``.`` and ``..`` (RFC 3986, section 5.2.4)."""
+    """Resolve the segments ``.`` and ``..`` (RFC 3986, section 5.2.4).
 
-    def append(done: Column, segment: Column) -> Column:
-        parent = F.regexp_extract(done, r"(?s)\A(.*)/", 1)
-        return F.when(segment == "/.", done).when(segment == "/..", parent).otherwise(F.concat(done, segment))
+    Each name opens a level and each ``..`` closes one. A name stays if it is the last to open or close
+    its level, which one sort tells. The n-th name or ``..`` knows its level from n and its own place.
+    """
+
+    def remaining(steps: Column) -> Column:
+        def levelled(is_up: bool, level: Callable[[Column, Column], Column]) -> Column:
+            chosen = F.filter(steps, lambda step: (step["text"] == "/..") == is_up)
+            return F.transform(chosen, lambda step, n: F.struct(level(step["place"], n).alias("level"), step.alias("step")))
+
+        def last_names(ordered: Column) -> Column:
+            lasts = F.filter(ordered, lambda item, n: ~F.get(ordered, n + 1)["level"].eqNullSafe(item["level"]))
+            return F.array_join(F.array_remove(lasts["step"]["text"], "/.."), "")
+
+        opening, closing = levelled(False, lambda at, n: 2 * n - at), levelled(True, lambda at, n: at - 2 * n - 1)
+        return bind(F.sort_array(F.concat(opening, closing)), last_names)
 
     closed = F.regexp_replace(path, r"(?<![^/])\.\.?\z", "$0/")
-    segments = find_all(F.regexp_replace(closed, r"\A(?:\.\.?/)++", ""), "/[^/]*|[^/]+")
-    return F.when(path.rlike(r"\.(?<![^/]\.)\.?(?![^/])"), F.aggregate(segments, F.lit(""), append)).otherwise(path)
+    segments = F.array_remove(find_all(F.regexp_replace(closed, r"\A(?:\.\.?/)++", ""), "/[^/]*|[^/]+"), "/.")
+    steps = F.transform(segments, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
+    return F.when(path.rlike(r"\.(?<![^/]\.)\.?(?![^/])"), bind(steps, remaining)).otherwise(path)
 
 
 def _reescape(text: Column, safe: str) -> Column:

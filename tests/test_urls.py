@@ -107,3 +107,8 @@ def test_very_long_urls_do_not_overflow_the_stack(spark):
     urls = ["http://a.test" + "/%41" * 50_000, "http://a.test" + "/a" * 50_000, "http://a.test?" + "b=1&" * 20_000]
     actual = spark.createDataFrame([(u,) for u in urls], "url string").select(normalize_url(F.col("url")))
     assert rows(actual) == [(model.normalize(u),) for u in urls]
+
+
+def test_a_megabyte_of_dot_segments_is_resolved_quickly(spark):
+    url = "http://a.test" + "/dir/." * 100_000 + "/.." * 99_999 + "/page"
+    assert spark.createDataFrame([(url,)], "url string").select(normalize_url(F.col("url"))).first()[0] == "http://a.test/dir/page"

@@ -72,10 +72,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    system, hadoop_path = _hadoop(spark, path)
+    system.createNewFile(hadoop_path)
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "run") -> Iterator[str]:
     """Make a folder with a new, random name under ``parent``, and remove that folder after the block."""
-    system, made = _hadoop(spark, f"{parent}/run-{uuid.uuid4().hex}")
+    system, made = _hadoop(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(made)
     try:
         yield made.toString()

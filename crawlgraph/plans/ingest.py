@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,11 +13,19 @@ from crawlgraph import files
 from crawlgraph.operators.events import ERROR, LINK, STORE_RULES, VISIT, Rules, errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup
-from crawlgraph.runtime import materialize, staged
+from crawlgraph.plans.drafts import Draft, drafted
+from crawlgraph.runtime import materialize
 from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, FAILURE_TYPES
 from crawlgraph.sources.catalog import locate_files
 from crawlgraph.sources.manifests import listed_paths, read_manifests
-from crawlgraph.sources.sinks import batch_folder, error_writer, marker_writer, replace_archives
+from crawlgraph.sources.sinks import (
+    archive_name,
+    batch_folder,
+    replace_archives,
+    replace_errors,
+    write_errors,
+    write_markers,
+)
 from crawlgraph.sources.warc import ScanOptions, scan_archives
 
 log = logging.getLogger(__name__)
@@ -43,11 +49,6 @@ class IngestReport:
         )
 
 
-def archive_name(path: str) -> Column:
-    """Return the name under which an archive's outputs are filed: its path after the last slash."""
-    return F.substring_index(path, "/", -1).alias("archive")
-
-
 def archive_events(archives: DataFrame, rules: Rules = STORE_RULES) -> DataFrame:
     """Return the events of the archives in a catalog, each with its archive's ``path``.
 
@@ -90,29 +91,29 @@ def ingest(
     A damaged archive gives the markers of the records before the damage. With ``strict`` it gives
     none, and markers carry their archive's ``path`` so that each archive's output can be told
     apart. Either way the report counts such archives. ``metrics_path`` names a new table for the
-    counts and the failure, if any, of every archive.
+    counts and the failure, if any, of every archive; markers then carry their ``path`` too.
     """
-    if files.exists(archives.sparkSession, output):
-        raise FileExistsError(f"{output} already exists")
-    with _parsed(archives, rules) as run:
-        markers = markers_of(run.events)
-        if strict:
-            # As a written table the failures have a known size, which spares the markers a shuffle if it is small.
-            failures = materialize(archive_failures(run.events), "failures")
-            markers = lookup(markers_of(run.events, "path"), failures, "path", "anti")
-        marker_writer(run.counted(markers)).save(output)
-        replace_archives(run.errors, errors_path, archives.select(archive_name("path")), error_writer)
+    _refuse_existing(archives, output)
+    run = _Run(archives, rules)
+    with drafted(run.events, output, ["path"] if strict or metrics_path else []) as draft:
+        replace_errors(_errors(draft), errors_path, archives.select(archive_name("path")))
         if metrics_path:
-            archive_metrics(run.events).join(archive_failures(run.events), "path", "left").write.parquet(metrics_path)
+            _metrics(draft).join(archive_failures(draft.notes), "path", "left").write.parquet(metrics_path)
+        if strict and run.totals.get["failed"]:
+            # As a written table the failures have a known size, which spares the markers a shuffle if it is small.
+            failures = materialize(archive_failures(draft.notes), "failures")
+            sound = write_markers(lookup(markers_of(draft.markers, "path"), failures, "path", "anti"), output)
+            return run.finish(markers=sound.count())
+        draft.publish(output)
         return run.finish()
 
 
 def ingest_per_archive(archives: DataFrame, output: str, errors_path: str, rules: Rules = STORE_RULES) -> IngestReport:
     """Write markers and errors to one folder per archive name, replacing these folders and keeping all others."""
-    names = archives.select(archive_name("path"))
-    with _parsed(archives, rules) as run:
-        replace_archives(run.counted(markers_of(run.events, archive_name("path"))), output, names, marker_writer)
-        replace_archives(run.errors, errors_path, names, error_writer)
+    names, run = archives.select(archive_name("path")), _Run(archives, rules)
+    with drafted(run.events.withColumn("archive", archive_name("path")), output, folders=["archive"]) as draft:
+        replace_archives(output, names, draft.publish)
+        replace_errors(_errors(draft), errors_path, names)
         return run.finish()
 
 
@@ -150,13 +151,15 @@ def ingest_batch(
     Writing a batch again replaces whatever an earlier attempt left, so nothing is ever doubled.
     The metrics are written last and can serve as the proof that the batch is complete.
     """
-    spark = archives.sparkSession
-    with _parsed(archives, rules) as run:
-        marker_writer(run.counted(markers_of(run.events, "path"))).save(batch_folder(spark, output, batch))
-        error_writer(run.errors).partitionBy("archive").save(batch_folder(spark, errors_path, batch))
-        if metrics_path:
-            archive_metrics(run.events).write.parquet(batch_folder(spark, metrics_path, batch))
-        return run.finish()
+    spark, run = archives.sparkSession, _Run(archives, rules)
+    folder = batch_folder(spark, output, batch)
+    with drafted(run.events, folder, ["path"]) as draft:
+        metrics = materialize(_metrics(draft), "metrics") if metrics_path else None
+        draft.publish(folder)
+        write_errors(_errors(draft), errors_path, output, batch)
+    if metrics_path:
+        metrics.write.parquet(batch_folder(spark, metrics_path, batch))
+    return run.finish()
 
 
 def ingest_records(
@@ -169,52 +172,49 @@ def ingest_records(
 ) -> None:
     """Write the markers, with their ``pos``, and the rejects of already split records. Both carry the ``keys``.
 
-    The two tables must be new, unless the records are a numbered ``batch`` as in :func:`ingest_batch`.
+    The marker table must be new, unless the records are a numbered ``batch`` as in :func:`ingest_batch`.
+    Rejects are filed under their archive if ``file`` is a key.
     """
-    if batch is not None:
-        output, errors_path = (batch_folder(records.sparkSession, table, batch) for table in (output, errors_path))
-    with staged(record_events(http_responses(records), keys, rules)) as events:
-        marker_writer(markers_of(events, *keys, "pos")).save(output)
-        error_writer(errors_of(events, *keys)).save(errors_path)
+    folder = output if batch is None else batch_folder(records.sparkSession, output, batch)
+    _refuse_existing(records, folder)
+    with drafted(record_events(http_responses(records), keys, rules), folder, [*keys, "pos"]) as draft:
+        archive = archive_name("file" if "file" in keys else F.lit(""))
+        write_errors(errors_of(draft.notes, *keys, archive), errors_path, output, batch or 0)
+        draft.publish(folder)
+
+
+def _refuse_existing(inputs: DataFrame, output: str) -> None:
+    if files.exists(inputs.sparkSession, output):
+        raise FileExistsError(f"{output} already exists")
 
 
 def _is_failure() -> Column:
     return F.col("error.ErrorType").isin(*FAILURE_TYPES)
 
 
-@dataclass
-class _Run:
-    """The parsed events of an ingest, and the counts from which its report is made."""
+def _errors(draft: Draft) -> DataFrame:
+    return errors_of(draft.notes, archive_name("path"))
 
-    events: DataFrame
-    totals: dict[str, int]
-    started: float
-    written: Observation = field(default_factory=Observation)
 
-    @property
-    def errors(self) -> DataFrame:
-        return errors_of(self.events, archive_name("path"))
+def _metrics(draft: Draft) -> DataFrame:
+    return archive_metrics(draft.markers.select("path", "kind").unionByName(draft.notes, allowMissingColumns=True))
 
-    def counted(self, markers: DataFrame) -> DataFrame:
-        """Have ``markers`` counted for the report while they are written."""
-        return markers.observe(self.written, F.count("*").alias("markers"))
 
-    def finish(self) -> IngestReport:
-        report = IngestReport(**self.totals, **self.written.get, seconds=time.monotonic() - self.started)
+class _Run:
+    """The events of an ingest, which are counted for its report while they are written."""
+
+    def __init__(self, archives: DataFrame, rules: Rules) -> None:
+        self.started, self.totals = time.monotonic(), Observation()
+        self.events = archive_events(archives, rules).observe(
+            self.totals,
+            F.count("records").alias("archives"),
+            F.count_if(_is_failure()).alias("failed"),
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+            F.count_if(F.col("kind").isin(LINK, VISIT)).alias("markers"),
+            F.count_if(F.col("kind") == ERROR).alias("errors"),
+        )
+
+    def finish(self, **corrected: int) -> IngestReport:
+        report = IngestReport(**self.totals.get | corrected, seconds=time.monotonic() - self.started)
         log.info("%s", report)
         return report
-
-
-@contextmanager
-def _parsed(archives: DataFrame, rules: Rules) -> Iterator[_Run]:
-    """Parse the archives once, into a table in the shared folder from which all outputs are taken."""
-    started, totals = time.monotonic(), Observation()
-    events = archive_events(archives, rules).observe(
-        totals,
-        F.count("records").alias("archives"),
-        F.count_if(_is_failure()).alias("failed"),
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.count_if(F.col("kind") == ERROR).alias("errors"),
-    )
-    with staged(events) as table:
-        yield _Run(table, totals.get, started)

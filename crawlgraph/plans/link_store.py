@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph import files
 from crawlgraph.analytics.views import is_capture
+from crawlgraph.functions.text import replace
 from crawlgraph.operators.events import errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup, top_per_group
-from crawlgraph.runtime import materialize, save_table, staged
+from crawlgraph.runtime import materialize, staged
 from crawlgraph.schema import MARKER_COLUMNS, MARKER_SCHEMA
-from crawlgraph.sources.sinks import error_writer, marker_writer, partition_folder, write_markers
+from crawlgraph.sources.sinks import archive_name, marker_writer, write_errors, write_markers
+from crawlgraph.sources.swaps import finish_swaps, swap_files
 
 # The rows of one fetch of one page share these columns.
 FETCH = ("data_origin", "source", "date")
@@ -25,9 +24,6 @@ _CLUSTERING = ("data_origin", "source_host", "source", "date", "link")
 # No task writes out more copies of one row than this.
 COPIES_PER_TASK = 100_000
 
-_PENDING = "_merges/pending"
-_DONE = "_merges/done"
-
 
 def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Write ``markers`` to a new store without the rows of repeated loads, and return it.
@@ -61,60 +57,42 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
 
     Of several deliveries of one record (``file``, ``record_no``), the lowest ``record_id`` counts.
     """
+    _require_store(records.sparkSession, store)
     keys = ["file", "record_no"]
     once_each = top_per_group(records, keys, ["record_id"], 1)
     with staged(record_events(http_responses(once_each), keys)) as events:
-        log_folder = files.vacate(records.sparkSession, errors_path, partition_folder("delivery", delivery))
-        error_writer(errors_of(events, *keys)).save(log_folder)
+        write_errors(errors_of(events, *keys, archive_name("file")), errors_path, store, delivery)
         merge_markers(markers_of(events), store)
 
 
 def merge_markers(markers: DataFrame, store: str) -> None:
     """Replace the stored rows of every fetch that ``markers`` holds, and add the fetches that are new.
 
-    Only the files that hold a replaced fetch are rewritten. The new files are prepared under
-    ``_merges/pending`` and then swapped in; the old ones end up under ``_merges/done``, for rollback.
-    A merge that stopped during the swap is completed by the next one, and merging the same rows
-    twice changes nothing.
+    Only the files that hold a replaced fetch are rewritten, and swapped in as :mod:`~crawlgraph.sources.swaps`
+    describes. Merging the same rows twice changes nothing. A table that is not laid out by
+    ``data_origin`` is refused; :func:`compact_markers` makes a store of it.
     """
     spark = markers.sparkSession
-    for stopped in files.child_names(spark, f"{store}/{_PENDING}"):
-        _swap_in(spark, store, stopped)
-
-    merge = uuid.uuid4().hex
-    work = f"{store}/{_PENDING}/{merge}"
+    _require_store(spark, store)
+    finish_swaps(spark, store)
     fetches = materialize(markers.select(*FETCH).distinct(), "fetches")
-    outdated = save_table(_files_holding(fetches, store), f"{work}/outdated")
-    reader = spark.read.schema(MARKER_SCHEMA).option("basePath", store)
-    stored = reader.parquet(*(f"{store}/{name}" for name in _file_names(outdated))).fillna({"data_origin": ""})
-    merged = lookup(stored, fetches, FETCH, "anti").select(*MARKER_COLUMNS).unionByName(markers)
-    marker_writer(merged).partitionBy("data_origin").save(f"{work}/new")
-    _swap_in(spark, store, merge)
+    crawls, first, last = fetches.agg(F.collect_set("data_origin"), F.min("date"), F.max("date")).first()
+    stored = _stored_rows(spark, store).where(F.col("data_origin").isin(crawls))
+    nearby = stored.where(F.col("date").between(F.lit(first), F.lit(last))).select(*FETCH, "name").distinct()
+    outdated = materialize(lookup(nearby, fetches, FETCH, "semi").select("name").distinct(), "outdated")
+    kept = lookup(lookup(stored, outdated, "name", "semi"), fetches, FETCH, "anti").select(*MARKER_COLUMNS)
+    swap_files(store, outdated, marker_writer(kept.unionByName(markers)).partitionBy("data_origin").save)
 
 
-def _files_holding(fetches: DataFrame, store: str) -> DataFrame:
-    """Return the ``uri`` of each stored file with one of the fetches, reading only their crawls and span of time."""
-    crawls, first, last = fetches.agg(F.collect_set("data_origin"), F.min("date"), F.max("date")).first()
-    stored = fetches.sparkSession.read.schema(MARKER_SCHEMA).parquet(store)
-    keys = stored.select(*FETCH, F.col("_metadata.file_path").alias("uri")).fillna({"data_origin": ""})
-    nearby = keys.where(F.col("data_origin").isin(crawls) & F.col("date").between(F.lit(first), F.lit(last)))
-    return lookup(nearby.distinct(), fetches, FETCH, "semi").select("uri").distinct()
-
-
-def _file_names(uris: DataFrame) -> list[str]:
-    """Return files as paths within the store: a crawl's folder and a file name."""
-    return ["/".join(unquote(row.uri).split("/")[-2:]) for row in uris.collect()]
-
-
-def _swap_in(spark: SparkSession, store: str, merge: str) -> None:
-    """Publish a merge if its files are all written. Every step can be repeated."""
-    work = f"{store}/{_PENDING}/{merge}"
-    if not files.is_complete(spark, f"{work}/new"):
-        return
-    for name in _file_names(spark.read.schema("uri string").parquet(f"{work}/outdated")):
-        if files.exists(spark, f"{store}/{name}"):
-            files.rename(spark, f"{store}/{name}", f"{work}/replaced/{name}")
-    for crawl in files.child_names(spark, f"{work}/new", prefix="data_origin="):
-        for name in files.child_names(spark, f"{work}/new/{crawl}", prefix="part-"):
-            files.rename(spark, f"{work}/new/{crawl}/{name}", f"{store}/{crawl}/{name}")
-    files.rename(spark, work, f"{store}/{_DONE}/{merge}")
+def _require_store(spark: SparkSession, store: str) -> None:
+    """Spark ignores the files beside partition folders, so adding such folders to another layout would hide its rows."""
+    strangers = files.glob(spark, f"{store}/data_origin=*/*=*")
+    strangers += [name for name in files.child_names(spark, store) if not name.startswith(("data_origin=", "_", "."))]
+    if strangers:
+        raise ValueError(f"{store} is not a link store, as it holds {strangers[0]}; make one from it with `compact`")
+
+
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Read the store with the ``name`` of each row's file within it: a crawl's folder and a file name."""
+    name = F.url_decode(replace(F.substring_index("_metadata.file_path", "/", -2), "+", "%2B"))
+    return spark.read.schema(MARKER_SCHEMA).parquet(store).withColumn("name", name).fillna({"data_origin": ""})

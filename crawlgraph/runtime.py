@@ -6,7 +6,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +34,9 @@ def build_session(name: str = "crawlgraph") -> SparkSession:
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         # Recording the Python call site of every Column doubles the time that building the large ones takes.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The extraction plans are large: keep their generated code, and do not print them in full for each query.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
 
@@ -129,5 +132,11 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.set(key, value)
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list a table's folders in one task for each core. Spark's default is one for each folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def _scratch_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/crawlgraph"

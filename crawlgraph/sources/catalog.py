@@ -10,6 +10,8 @@ from __future__ import annotations
 import errno
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,6 +23,7 @@ from crawlgraph.runtime import materialize
 
 CATALOG_SCHEMA = "path string, location string, size long"
 _ARROW_SCHEMA = pa.schema({"path": pa.string(), "location": pa.string(), "size": pa.int64()})
+_BATCH_ROWS = 10_000
 
 
 def list_files(spark: SparkSession, inputs: Iterable[str]) -> DataFrame:
@@ -34,8 +37,10 @@ def list_files(spark: SparkSession, inputs: Iterable[str]) -> DataFrame:
         matches = [] if files.exists(spark, given) else files.glob(spark, given)
         locations.update(matches or [files.qualify(spark, given)])
     roots = spark.createDataFrame(pa.table({"location": pa.array(sorted(locations), pa.string())}))
-    found = roots.withColumn("path", absolute_path("location")).mapInArrow(_walk, CATALOG_SCHEMA)
-    return materialize(found.distinct(), "catalog")
+    unlisted = roots.select(absolute_path("location").alias("path"), "location", F.lit(None).cast("long").alias("size"))
+    top_level = unlisted.mapInArrow(partial(_walk, recursive=False), CATALOG_SCHEMA)
+    spread = top_level.repartition(spark.sparkContext.defaultParallelism)
+    return materialize(spread.mapInArrow(partial(_walk, recursive=True), CATALOG_SCHEMA).distinct(), "catalog")
 
 
 def absolute_path(location: str) -> Column:
@@ -93,21 +98,25 @@ def _file_size(location: str) -> int | None:
     return info.size if info.is_file else None
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist(list(_entries_under(row["path"], row["location"])), _ARROW_SCHEMA)
+def _walk(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the entries without a size by what is in them. Unless ``recursive``, subfolders stay such entries."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    entries = (entry for row in rows for entry in (_entries_under(row, recursive) if row["size"] is None else [row]))
+    while some := list(islice(entries, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, _ARROW_SCHEMA)
 
 
-def _entries_under(path: str, location: str) -> Iterator[dict]:
+def _entries_under(entry: dict, recursive: bool) -> Iterator[dict]:
+    path, location = entry["path"], entry["location"]
     system, name = files.open_system(location)
     root = system.get_file_info(name)
     if root.type != arrow_fs.FileType.Directory:
         yield _entry(path, location, root)
         return
-    for info in system.get_file_info(arrow_fs.FileSelector(name, recursive=True)):
+    for info in system.get_file_info(arrow_fs.FileSelector(name, recursive=recursive)):
         tail = info.path[len(name) :]
-        if info.is_file and "/." not in tail and "/_" not in tail:
+        is_wanted = info.is_file or (info.type == arrow_fs.FileType.Directory and not recursive)
+        if is_wanted and "/." not in tail and "/_" not in tail:
             yield _entry(path + tail, location + tail, info)
 
 

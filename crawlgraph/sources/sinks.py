@@ -1,16 +1,22 @@
-"""Writing and reading back marker tables and error logs."""
+"""Writing and reading back marker tables and error logs.
+
+All jobs file their errors as ``job=<id>/batch=<name>/archive=<name>``, so any number of them can share a log.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph import files
-from crawlgraph.runtime import settings
+from crawlgraph.functions.text import replace
+from crawlgraph.runtime import quick_listing
 from crawlgraph.schema import ERROR_SCHEMA, MARKER_SCHEMA, extended
+from crawlgraph.sources.swaps import finish_swaps, swap_files, table_files
 
 # The link store's file format: gzip, 8 MiB row groups and 2 MiB pages.
 PARQUET_OPTIONS = {"compression": "gzip", "parquet.block.size": 8 << 20, "parquet.page.size": 2 << 20}
@@ -45,27 +51,42 @@ def read_errors(spark: SparkSession, path: str, /, **leading: str) -> DataFrame:
     return _load(spark, "json", path, extended(ERROR_SCHEMA, **leading)).select(*leading, *ERROR_SCHEMA.names)
 
 
-def replace_archives(
-    rows: DataFrame, path: str, archives: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]
-) -> None:
-    """Make ``rows`` the content of the folders ``archive=<name>`` of all ``archives``, and keep other folders.
+def archive_name(path: Column | str) -> Column:
+    """Return the name under which an archive's outputs are filed: its path after the last slash."""
+    return F.substring_index(path, "/", -1).alias("archive")
+
+
+def write_errors(errors: DataFrame, log: str, output: str, batch: int | str) -> None:
+    """Log the errors, each with its ``archive``, of one batch of the job that writes the table ``output``.
+
+    This replaces what that job logged for that batch before, and nothing else.
+    """
+    spark = errors.sparkSession
+    job = hashlib.sha256(files.qualify(spark, output).encode()).hexdigest()[:16]
+    folder = files.vacate(spark, log, f"job={job}/{partition_folder('batch', str(batch))}")
+    error_writer(errors).partitionBy("archive").save(folder)
+
+
+def replace_errors(errors: DataFrame, log: str, archives: DataFrame) -> None:
+    """Make ``errors`` the log of all ``archives``, in the part of the log that jobs without batches share."""
+    replace_archives(f"{log}/job=archives/batch=0", archives, error_writer(errors).partitionBy("archive").save)
+
+
+def replace_archives(table: str, archives: DataFrame, write_new: Callable[[str], None]) -> None:
+    """Replace the folders ``archive=<name>`` of all ``archives`` by those that ``write_new`` saves, and keep others.
 
     An existing table is never appended to, since Spark would then also publish the task files
     that a killed run left in it. The folders are written apart and swapped in.
     """
-    spark = rows.sparkSession
-    by_archive = writer(rows).partitionBy("archive")
-    if not files.exists(spark, path):
-        by_archive.save(path)
+    spark = archives.sparkSession
+    if not files.exists(spark, table):
+        write_new(table)
         return
-    with files.temporary_folder(spark, f"{path}/_pending") as pending:
-        by_archive.save(f"{pending}/new")
-        earlier = [(partition_value(name), name) for name in files.child_names(spark, path, prefix="archive=")]
-        folders = spark.createDataFrame(earlier, "archive string, name string")
-        for folder in folders.join(archives, "archive", "semi").collect():
-            files.vacate(spark, path, folder.name)
-        for name in files.child_names(spark, f"{pending}/new", prefix="archive="):
-            files.rename(spark, f"{pending}/new/{name}", f"{path}/{name}")
+    finish_swaps(spark, table)
+    escaped = F.regexp_extract("name", r"\Aarchive=([^/]*)/", 1)
+    archive = F.when(escaped == _EMPTY_PARTITION, "").when(escaped != "", F.try_url_decode(replace(escaped, "+", "%2B")))
+    outdated = table_files(spark, table).withColumn("archive", archive).join(archives, "archive", "semi")
+    swap_files(table, outdated, write_new)
 
 
 def batch_folder(spark: SparkSession, table: str, batch: int) -> str:
@@ -85,9 +106,7 @@ def partition_value(folder_name: str) -> str:
 
 
 def _load(spark: SparkSession, file_format: str, path: str, schema: str) -> DataFrame:
-    # By default Spark lists each partition folder in a task of its own, which is slow for a folder per archive.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with settings(spark, listing):
+    with quick_listing(spark):
         table = spark.read.format(file_format).schema(schema).load(path)
     # An empty partition key is read back as null.
     keys = [name for name in ("archive", "data_origin") if name in table.columns]

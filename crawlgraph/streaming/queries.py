@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.plans.ingest import archive_name
 from crawlgraph.runtime import scratch_path
 from crawlgraph.schema import MARKER_COLUMNS
 from crawlgraph.sources.catalog import unpack_files
-from crawlgraph.sources.sinks import read_markers
+from crawlgraph.sources.sinks import archive_name, read_markers
 from crawlgraph.sources.tables import TABLE_SCHEMAS, load_table, table_path
 from crawlgraph.streaming import monitors
 from crawlgraph.streaming.ingest import ingest_arriving_archives, ingest_record_feed

@@ -3,11 +3,11 @@ from collections import Counter
 
 import pytest
 
-from crawlgraph import files
 from crawlgraph.cli import main
 from crawlgraph.plans import queries
 from crawlgraph.plans.graph_refresh import fold_markers
 from crawlgraph.plans.link_store import compact_markers, merge_markers
+from crawlgraph.sources import swaps
 from crawlgraph.sources.sinks import read_errors, read_markers, write_markers
 from tests.helpers import assert_same_rows, link, markers, table_rows, visit
 from tests.models import records
@@ -62,26 +62,27 @@ def test_merging_a_delivery_again_changes_neither_store_nor_log(spark, data_dir,
     write_markers(markers(spark, [visit("p")]), store, "data_origin")
     command = ["merge", f"{data_dir}/warc_records.parquet", store, "../monday", "--errors-path", errors]
     main(command)
-    before = read_markers(spark, store).collect(), read_errors(spark, errors, delivery="string").collect()
+    before = read_markers(spark, store).collect(), read_errors(spark, errors, batch="string").collect()
     main(command)
     assert_same_rows(read_markers(spark, store), before[0])
-    assert_same_rows(read_errors(spark, errors, delivery="string"), before[1])
+    assert_same_rows(read_errors(spark, errors, batch="string"), before[1])
 
 
-@pytest.mark.parametrize("renames_before_crash", range(4))
-def test_a_merge_that_stops_during_the_swap_can_be_rerun(spark, tmp_path, monkeypatch, renames_before_crash):
-    stored = [row for o in ("", "a/b", "kept") for row in (link("p", "old", origin=o), *[visit("q", origin=o)] * 2)]
-    delivered = [link("p", "new", origin=origin) for origin in ("", "a/b", "a/b", "new")]
-    store, rename, allowed = f"{tmp_path}/store", files.rename, iter(range(renames_before_crash))
+@pytest.mark.parametrize("steps_before_crash", range(2))
+def test_a_merge_that_stops_during_the_swap_can_be_rerun(spark, tmp_path, monkeypatch, steps_before_crash):
+    stored = [row for o in ("", "a/b +é", "kept") for row in (link("p", "old", origin=o), *[visit("q", origin=o)] * 2)]
+    delivered = [link("p", "new", origin=origin) for origin in ("", "a/b +é", "a/b +é", "new")]
+    store, move_files, allowed = f"{tmp_path}/store", swaps.move_files, iter(range(steps_before_crash))
     write_markers(markers(spark, stored), store, "data_origin")
 
-    def failing_rename(*arguments):
+    def failing_move(names, *folders):
         if next(allowed, None) is None:
+            move_files(names.limit(1), *folders)
             raise InterruptedError
-        rename(*arguments)
+        move_files(names, *folders)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "rename", failing_rename)
+        patch.setattr(swaps, "move_files", failing_move)
         merge_markers(markers(spark, delivered), store)
     merge_markers(markers(spark, delivered), store)
     assert_same_rows(read_markers(spark, store), merged(stored, delivered))
@@ -104,6 +105,17 @@ def test_a_merge_rewrites_only_the_files_with_a_replaced_fetch(spark, tmp_path):
     assert_same_rows(read_markers(spark, str(tmp_path)), [visit("untouched"), *delivered])
 
 
+@pytest.mark.parametrize("folder", ["", "batch=0", "archive=a", "data_origin=crawl/year=1970"])
+def test_a_merge_into_another_layout_is_refused_before_any_write(spark, data_dir, tmp_path, folder):
+    markers(spark, [visit("p")]).write.parquet(f"{tmp_path}/table/{folder}")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="not a link store"):
+        merge_markers(markers(spark, [visit("q")]), f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="not a link store"):
+        main(["merge", f"{data_dir}/warc_records.parquet", f"{tmp_path}/table", "x", "--errors-path", f"{tmp_path}/log"])
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_delivery_is_folded_into_the_graph_once(spark, tmp_path):
     old = markers(spark, [link("http://a", "http://b", 5), link("http://a", "http://c", 5)])
     new = markers(spark, [link("http://a", "http://b", 1), link("http://b", "http://a", 9)])

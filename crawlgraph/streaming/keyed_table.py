@@ -39,8 +39,13 @@ class KeyedTable:
         """Return the current rows."""
         newest_snapshot = self._committed("snapshots", after=-1)[-1:]
         changes = self._committed("changes", after=max(newest_snapshot, default=-1))
-        versions = self._load("snapshots", newest_snapshot).union(self._load("changes", changes))
-        return top_per_group(versions, self.keys, [F.desc("batch")], 1).drop("batch", "rank")
+        changed = self._load("changes", changes)
+        newest = top_per_group(changed, self.keys, [F.desc("batch")], 1).drop("batch", "rank")
+        if not newest_snapshot:
+            return newest
+        snapshot = self._load("snapshots", newest_snapshot).drop("batch")
+        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
+        return snapshot.join(changed.select(*self.keys), same_key, "anti").union(newest)
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/batch={batch}"

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlgraph import files
 from crawlgraph.analytics.views import is_redirect, is_visit
-from crawlgraph.functions.dates import HOUR, period_start
+from crawlgraph.functions.dates import DAY, HOUR, period_start
 from crawlgraph.operators.skew import lookup
-from crawlgraph.sources.sinks import batch_folder
+from crawlgraph.runtime import quick_listing, staged
 from crawlgraph.streaming.keyed_table import KeyedTable
 from crawlgraph.streaming.running import start_stream
 
@@ -27,17 +28,25 @@ _VISIT_SCHEMA = "data_origin string, source string, date long, tag string, targe
 _RESULT_SCHEMA = "data_origin string, source string, date long, target string, delay_seconds long, target_status string"
 
 
-def follow_redirects(markers: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start matching the redirects in a stream of markers with visits, whichever of the two arrives first."""
-    results = _results(markers.sparkSession, path)
+def follow_redirects(
+    markers: DataFrame, path: str, checkpoint: str, interval: str | None = None, period_days: int = 7
+) -> StreamingQuery:
+    """Start matching the redirects in a stream of markers with visits, whichever of the two arrives first.
+
+    The log has a folder for every ``period_days`` of event time, a number that must stay the same across
+    restarts. A batch reads only the folders around its own visits. A replayed batch logs its visits
+    again, which changes no decision.
+    """
+    results, log, period_seconds = _results(markers.sparkSession, path), f"{path}/visits", period_days * DAY
 
     def write_batch(visits: DataFrame, batch: int) -> None:
-        folder = batch_folder(results.spark, f"{path}/visits", batch)
-        visits.distinct().sortWithinPartitions("slot").write.parquet(folder)
-        reader = results.spark.read.schema(_VISIT_SCHEMA)
-        arrived = reader.parquet(folder)
-        nearby = reader.parquet(f"{path}/visits").where(_in_slots_around(arrived)).drop("batch")
-        results.upsert(_decide(_affected_redirects(nearby, arrived), nearby), batch)
+        period = period_start(F.col("slot"), period_seconds)
+        with staged(visits.distinct()) as arrived:
+            by_period = arrived.withColumn("period", period).repartitionByRange("slot", "source")
+            by_period.sortWithinPartitions("period", "slot").write.mode("append").partitionBy("period").parquet(log)
+            slots = arrived.select(_slots(-1, 0, 1)).distinct()
+            nearby = lookup(_read_periods(log, slots.select(period).distinct()), slots, "slot", "semi")
+            results.upsert(_decide(_affected_redirects(nearby, arrived), nearby), batch)
 
     target = F.when(is_redirect() & (F.col("extras") != F.col("source")), F.col("extras")).alias("target")
     slot = period_start(F.col("date"), FOLLOW_SECONDS).alias("slot")
@@ -59,10 +68,12 @@ def _slots(*shifts: int) -> Column:
     return F.explode(F.array(*(F.col("slot") + shift * FOLLOW_SECONDS for shift in shifts))).alias("slot")
 
 
-def _in_slots_around(arrived: DataFrame) -> Column:
-    """Return a filter with which Parquet skips the rest of the log. The calendar bounds its list of slots."""
-    slots = [str(row.slot) for row in arrived.select(_slots(-1, 0, 1)).distinct().collect()]
-    return F.expr(f"slot IN ({', '.join(slots)})") if slots else F.lit(False)
+def _read_periods(log: str, periods: DataFrame) -> DataFrame:
+    """Read some folders of the log, without listing the files of any other. The calendar bounds their number."""
+    spark = periods.sparkSession
+    names = {f"period={start}" for (start,) in periods.collect()} & set(files.child_names(spark, log))
+    with quick_listing(spark):
+        return spark.read.schema(_VISIT_SCHEMA).parquet(*(f"{log}/{name}" for name in sorted(names)))
 
 
 def _affected_redirects(visits: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 _REPLAY_BATCHES = 3
+_FILES_PER_BATCH = 1000
 _STATE_PARTITION_BYTES = 128 << 20
 
 
@@ -39,9 +42,12 @@ def start_stream(
         return writer.foreachBatch(write_batch).start()
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """Read the Parquet files that arrive in ``folder`` as a stream."""
-    return spark.readStream.schema(schema).options(**arrival_options(files_per_batch)).parquet(folder)
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = _FILES_PER_BATCH, names: str = "*"
+) -> DataFrame:
+    """Read the Parquet files that arrive in ``folder``, and whose ``names`` match a glob pattern, as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", names)
+    return reader.options(**arrival_options(files_per_batch)).parquet(folder)
 
 
 def arrival_options(files_per_batch: int) -> dict[str, str]:
@@ -52,26 +58,20 @@ def arrival_options(files_per_batch: int) -> dict[str, str]:
 def replay_table(spark: SparkSession, path: str, schema: StructType | str, start: StartJob) -> None:
     """Run a streaming job, given by the function that starts it, over a Parquet table in several batches.
 
-    This backfills a job's tables from history. A table of many files is read in place. A smaller one
-    is cut into files that arrive in two deliveries, between which the job stops and is started again.
+    This backfills a job's tables from history. The job stops after its first batch and starts again
+    from its checkpoint, so a job that cannot resume shows at once. The table is read in place,
+    unless it has too few files for the batches and has to be cut into more.
     """
     table = spark.read.schema(schema).parquet(path)
-    size, file_count = files.total_bytes(spark, path), len(table.inputFiles())
-    partitions = max(spark.sparkContext.defaultParallelism, size // _STATE_PARTITION_BYTES)
-
-    def drain(folder: str, expected_files: int) -> None:
+    if len(table.inputFiles()) < _REPLAY_BATCHES:
+        path = scratch_path(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / _REPLAY_BATCHES)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    names = sorted(unquote(uri.rpartition("/")[2]) for uri in table.inputFiles())
+    per_batch = min(math.ceil(len(names) / _REPLAY_BATCHES), _FILES_PER_BATCH)
+    first_batch = "{" + ",".join(re.sub(r"[^\w-]", "?", name) for name in names[:per_batch]) + "}"
+    partitions = max(spark.sparkContext.defaultParallelism, files.total_bytes(spark, path) // _STATE_PARTITION_BYTES)
+    for pattern in (first_batch, "*"):
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            query = start(read_feed(spark, folder, schema, math.ceil(expected_files / _REPLAY_BATCHES)))
+            query = start(read_feed(spark, path, schema, per_batch, pattern))
         query.awaitTermination()
-
-    if file_count >= _REPLAY_BATCHES:
-        drain(path, file_count)
-        return
-    work = scratch_path(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / _REPLAY_BATCHES)).parquet(f"{work}/waiting")
-    names = files.child_names(spark, f"{work}/waiting", prefix="part-")
-    first_delivery = (_REPLAY_BATCHES - 1) * math.ceil(len(names) / _REPLAY_BATCHES)
-    for delivery in (names[:first_delivery], names[first_delivery:]):
-        for name in delivery:
-            files.rename(spark, f"{work}/waiting/{name}", f"{work}/arrived/{name}")
-        drain(f"{work}/arrived", len(names))

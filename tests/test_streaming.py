@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,12 +86,29 @@ def test_redirects_are_matched_whichever_side_arrives_first(spark, deliver):
     assert_same_rows(outcomes(table), [("a", 1, "503"), ("b", 3600, "404")])
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
-    job, history = monitors.HOST_ACTIVITY, markers(spark, odd_markers())
-    history.repartition(7).write.parquet(f"{tmp_path}/history")
-    folders = f"{tmp_path}/table", f"{tmp_path}/checkpoint"
-    replay_table(spark, f"{tmp_path}/history", MARKER_SCHEMA, lambda feed: job.start(feed, *folders))
-    assert_same_rows(job.read(spark, folders[0]), job.aggregate(history))
+def test_a_batch_opens_no_file_of_an_unrelated_day_however_late_it_is(spark, tmp_path, deliver):
+    start = partial(follow_redirects, period_days=1)
+    deliver(start, [visit("a", 5000, "301", "x"), visit("x", 2 * 86400), visit("b", 200 * 86400)])
+    unrelated = list(tmp_path.glob("table/visits/period=[!0]*/part-*"))
+    for logged in unrelated:
+        logged.write_bytes(b"deliberately corrupted, so that reading this file fails")
+    table = deliver(start, [visit("x", 5007)])
+    assert len(unrelated) == 2
+    assert_same_rows(read_followed_redirects(spark, table), [("crawl", "a", 5000, "x", 7, "200")])
+
+
+@pytest.mark.parametrize("file_count", [1, 7])
+def test_a_replay_stops_and_starts_again_whatever_the_number_of_files(spark, tmp_path, file_count):
+    job, history, done_at_start = monitors.HOST_ACTIVITY, markers(spark, odd_markers()), []
+    history.repartition(file_count).write.parquet(f"{tmp_path}/history")
+
+    def start(feed):
+        done_at_start.append(len(list(tmp_path.glob("table/changes/*"))))
+        return job.start(feed, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+
+    replay_table(spark, f"{tmp_path}/history", MARKER_SCHEMA, start)
+    assert_same_rows(job.read(spark, f"{tmp_path}/table"), job.aggregate(history))
+    assert done_at_start == [0, 1]
     assert len(list((tmp_path / "table/changes").iterdir())) == 3
 
 

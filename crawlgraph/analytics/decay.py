@@ -1,6 +1,6 @@
 """Links that no longer lead anywhere, and pages to which no link leads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import (
@@ -12,7 +12,7 @@ from crawlgraph.analytics.views import (
     latest_visits,
     live_pages,
 )
-from crawlgraph.functions.dates import utc_year
+from crawlgraph.functions.dates import DAY, utc_year
 from crawlgraph.operators.skew import lookup
 from crawlgraph.operators.timeline import nearest_visits
 from crawlgraph.runtime import materialize
@@ -71,3 +71,27 @@ def orphan_pages(markers: DataFrame) -> DataFrame:
         .agg(F.max("date").alias("last_linked"), F.max("current").alias("current"))
     )
     return live.toDF("url", "last_visit").join(linked, "url", "left").where(F.col("current").isNull()).drop("current")
+
+
+def page_survival(markers: DataFrame) -> DataFrame:
+    """Return a Kaplan-Meier curve of how long pages stay online, for each year of first capture (``cohort``).
+
+    A page dies at its first 404 or 410 after its last capture. Without one it is ``censored``: it
+    counts as at risk up to its last capture, and no further.
+    """
+    date, tag = F.col("date"), F.col("tag")
+    visits = markers.where(is_visit() & (F.col("source") != ""))
+    pages = visits.where(tag == "200").groupBy("source").agg(F.min(date).alias("birth"), F.max(date).alias("last_seen"))
+    gone = lookup(visits.where(tag.isin("404", "410")).select("source", date), pages, "source")
+    deaths = gone.where(date > F.col("last_seen")).groupBy("source").agg(F.min(date).alias("death"))
+    age = F.floor((F.coalesce("death", "last_seen") - F.col("birth")) / DAY)
+    ends = (
+        pages.join(deaths, "source", "left")
+        .groupBy(utc_year(F.col("birth")).alias("cohort"), age.alias("age_days"))
+        .agg(F.count("death").alias("died"), F.count_if(F.isnull("death")).alias("censored"))
+    )
+    # A cohort has at most one row for each day of the archive's history.
+    cohort = Window.partitionBy("cohort")
+    at_risk = F.sum(F.col("died") + F.col("censored")).over(cohort.orderBy(F.desc("age_days")))
+    survival = F.product(1 - F.col("died") / F.col("at_risk")).over(cohort.orderBy("age_days"))
+    return ends.select("cohort", "age_days", at_risk.alias("at_risk"), "died", "censored").withColumn("survival", survival)

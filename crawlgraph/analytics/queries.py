@@ -191,3 +191,8 @@ def seen_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches.write_seen_filter(load_markers(spark, data_dir), path)
     found = href_markers(load_for_parsing(spark, data_dir, "raw_links")).select(F.col("link").alias("url")).distinct()
     return sketches.probe_seen_filter(found, path)
+
+
+def page_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long pages stay online, allowing for those that were still alive when last seen."""
+    return decay.page_survival(load_markers(spark, data_dir))

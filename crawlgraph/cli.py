@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph.operators.events import Rules
+from crawlgraph.plans.captures import index_captures
 from crawlgraph.plans.ingest import ingest, ingest_manifests
 from crawlgraph.plans.link_store import compact_markers, merge_records
+from crawlgraph.plans.quarantine import audit_markers
+from crawlgraph.plans.repack import TARGET_BYTES, repack_archives
 from crawlgraph.plans.resume import BATCH_BYTES, ingest_resumably
 from crawlgraph.runtime import build_session, temporary_scratch
 from crawlgraph.sources.catalog import list_files
@@ -83,6 +86,21 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     merge_records(spark.read.parquet(options.records), options.store, options.errors_path, options.delivery)
 
 
+def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite archives as sound ones of even size, gzipped per record."""
+    repack_archives(_archives(spark, options), options.output, options.target_bytes)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index the captures in archives by URL and time."""
+    index_captures(_archives(spark, options), options.output)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Split markers into a clean table and a quarantine of faulty fetches, and show the counts."""
+    audit_markers(read_markers(spark, options.markers), options.output).counts.show(1000, truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a data folder, and show its first rows or write it as Parquet."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -148,6 +166,22 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("delivery", help="name under which the rejects are logged")
     add_errors_path(merge)
 
+    def archive_command(name: str, run: Callable, output: str) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("inputs", nargs="+", metavar="input", help="archive file, folder or glob pattern")
+        added.add_argument("output", help=output)
+        added.set_defaults(origin="")
+        return added
+
+    archive_command("index", _index, "folder of the new index")
+    repack = archive_command("repack", _repack, "folder for the new archives and the table of places")
+    repack.add_argument("--origin", default="", help="label of the crawl, stored in the table of places")
+    repack.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="unpacked bytes per new archive")
+
+    audit = command("audit", _audit)
+    audit.add_argument("markers", help="marker table to read")
+    audit.add_argument("output", help="folder for the clean table, the quarantine and the counts")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with the Parquet tables")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crawlgraph.functions.dates import DAY, period_start
+from crawlgraph.operators.skew import lookup
+from crawlgraph.runtime import materialize
 
 # Runs are first found within blocks of this many observations.
 RUN_BLOCK = 1 << 16
@@ -124,3 +126,19 @@ def _merge_adjacent(runs: DataFrame, keys: Sequence[str], part: Column) -> DataF
         )
         .drop("_part", "_missing")
     )
+
+
+def latest_until(moments: DataFrame, events: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give the distinct ``keys`` and ``date`` of ``moments`` the date of the key's last event until then, as ``name``.
+
+    It is the last one of the same day or, failing that, of the days before, of which a key has few.
+    """
+    date, event = F.col("date"), F.col("_event")
+    both = moments.select(*keys, date, F.lit(False).alias("_event")).union(events.select(*keys, date, F.lit(True)))
+    both = materialize(both.distinct().withColumn("_day", period_start(date, DAY)), "timeline")
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy(*keys, "_day").agg(F.max(F.when(event, date)).alias("_last"))
+    carried = days.select(*keys, "_day", F.max("_last").over(earlier_days).alias("_before"))
+    today = F.max(F.when(event, date)).over(Window.partitionBy(*keys, "_day").orderBy(date))
+    asked = both.withColumn("_today", today).where(~event)
+    return lookup(asked, carried, [*keys, "_day"]).select(*keys, date, F.coalesce("_today", "_before").alias(name))

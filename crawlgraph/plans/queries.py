@@ -6,9 +6,13 @@ Every job writes to a new place in the shared folder and returns what it wrote,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlgraph.plans.captures import index_captures
 from crawlgraph.plans.graph_refresh import fold_archives, fold_markers
 from crawlgraph.plans.ingest import ingest, ingest_manifests, ingest_records
 from crawlgraph.plans.link_store import compact_markers, merge_records
+from crawlgraph.plans.quarantine import audit_markers
+from crawlgraph.plans.repack import repack_archives
+from crawlgraph.plans.revisits import resolve_revisits
 from crawlgraph.runtime import scratch_path
 from crawlgraph.sources.manifests import read_manifests
 from crawlgraph.sources.sinks import read_errors, read_markers, write_markers
@@ -112,3 +116,24 @@ def host_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = scratch_path(spark, "host-graph")
     fold_markers(load_markers(spark, data_dir), graph, "stored_markers")
     return fold_archives(restore_archives(spark, data_dir), graph, "warc_files")
+
+
+def archive_repack(spark: SparkSession, data_dir: str, target_bytes: int = 250_000) -> DataFrame:
+    """Rewrite the archives as sound ones of even size, and return each record's old and new place."""
+    return repack_archives(restore_archives(spark, data_dir), scratch_path(spark, "repacked"), target_bytes)
+
+
+def capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every capture by URL and time, with its place in its archive."""
+    return index_captures(restore_archives(spark, data_dir), scratch_path(spark, "capture-index"))
+
+
+def link_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the link store into a clean table and a quarantine of faulty fetches, and return both."""
+    return audit_markers(load_markers(spark, data_dir), scratch_path(spark, "audit")).all_rows()
+
+
+def revisit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the visits and links of revisit records from the earlier captures in the link store."""
+    run, records = scratch_path(spark, "revisits"), load_table(spark, data_dir, "warc_records")
+    return resolve_revisits(records, load_markers(spark, data_dir), f"{run}/markers", f"{run}/errors").markers

@@ -9,7 +9,7 @@ from __future__ import annotations
 import bz2
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 GZIP_SIGNATURE = b"\x1f\x8b"
@@ -18,6 +18,9 @@ BZIP2_SIGNATURE = b"BZh"
 _CHUNK_BYTES = 1 << 15
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
+# Is told where each gzip member starts, in the stream and in its content.
+OnMember = Callable[[tuple[int, int]], None]
+
 
 class DamagedData(Exception):
     """The bytes of a file are not what its format requires. Unlike an I/O error, a retry will not help."""
@@ -27,21 +30,21 @@ class BadGzipHeader(DamagedData):
     """A file does not start with a valid gzip header."""
 
 
-def unpacked(stream: io.BufferedReader) -> BinaryIO:
+def unpacked(stream: io.BufferedReader, on_member: OnMember | None = None) -> BinaryIO:
     """Return the content of a plain, gzip or bzip2 stream, telling which it is by its first bytes."""
     start = stream.peek(len(BZIP2_SIGNATURE))
     if start.startswith(GZIP_SIGNATURE):
-        return gunzipped(stream)
+        return gunzipped(stream, on_member)
     if start.startswith(BZIP2_SIGNATURE):
         return io.BufferedReader(_ChunkReader(_bzip2_chunks(stream)), _CHUNK_BYTES)
     return stream
 
 
-def gunzipped(stream: io.BufferedReader) -> BinaryIO:
+def gunzipped(stream: io.BufferedReader, on_member: OnMember | None = None) -> BinaryIO:
     """Return the content of all members of a gzip stream."""
     if not _has_gzip_header(stream.peek(_CHUNK_BYTES)):
         raise BadGzipHeader("invalid gzip header")
-    return io.BufferedReader(_ChunkReader(_gzip_chunks(stream)), _CHUNK_BYTES)
+    return io.BufferedReader(_ChunkReader(_gzip_chunks(stream, on_member)), _CHUNK_BYTES)
 
 
 def _has_gzip_header(data: bytes) -> bool:
@@ -57,16 +60,20 @@ def _has_gzip_header(data: bytes) -> bool:
     return end <= len(data)
 
 
-def _gzip_chunks(stream: BinaryIO) -> Iterator[bytes]:
-    member, data = None, b""
+def _gzip_chunks(stream: BinaryIO, on_member: OnMember | None) -> Iterator[bytes]:
+    member, data, used, produced = None, b"", 0, 0
     while data := data or stream.read(_CHUNK_BYTES):
+        if on_member and not member:
+            on_member((used, produced))
         member = member or zlib.decompressobj(_GZIP_WINDOW)
         before = member.copy()
         try:
-            yield member.decompress(data)
+            chunk = member.decompress(data)
         except zlib.error as error:
             yield from _salvage(before, data)
             raise DamagedData(str(error)) from error
+        yield chunk
+        used, produced = used + len(data) - len(member.unused_data), produced + len(chunk)
         member, data = (None, member.unused_data) if member.eof else (member, b"")
     if member:
         raise DamagedData("the gzip stream is cut short")

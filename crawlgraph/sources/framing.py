@@ -15,11 +15,19 @@ _HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 
 
 class Record(NamedTuple):
-    """A record's headers by lower-case name, its payload, and how many bytes were left off the payload's end."""
+    """A record's headers by lower-case name, its payload, and how many bytes were left off the payload's end.
+
+    ``head`` has the bytes before the payload, from the version line on.
+    """
 
     headers: dict[str, str]
     payload: bytes
     omitted_bytes: int
+    head: bytes
+
+    @property
+    def size(self) -> int:
+        return len(self.head) + len(self.payload) + self.omitted_bytes
 
 
 def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
@@ -31,27 +39,28 @@ def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
     while version_line := stream.readline():
         if version_line in _EMPTY_LINES:
             continue
-        headers = _read_headers(stream)
+        headers, header_lines = _read_headers(stream)
         length = headers.get("content-length", "")
         if not re.fullmatch("0*[0-9]{1,19}", length):
             raise DamagedData(f"unusable Content-Length {length!r}")
         size = int(length[-19:])
         payload = _read_payload(stream, size, html_only)
-        yield Record(headers, payload, size - len(payload))
+        yield Record(headers, payload, size - len(payload), version_line + header_lines)
         if stream.readline(2).strip(b"\r\n") or stream.readline(2).strip(b"\r\n"):
             raise DamagedData("no empty lines after the payload")
 
 
-def _read_headers(stream: BinaryIO) -> dict[str, str]:
-    headers = {}
+def _read_headers(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
+    headers, lines = {}, []
     while (line := stream.readline()) not in _EMPTY_LINES:
         if not line:
             raise DamagedData("the record ends within its headers")
+        lines.append(line)
         name, colon, value = line.partition(b":")
         if colon:
             text = value.decode("utf-8", "surrogateescape").strip(WHITE_SPACE)
             headers[name.lower().decode("utf-8", "replace")] = text.encode("utf-8", "ignore").decode()
-    return headers
+    return headers, b"".join(lines) + line
 
 
 def _read_payload(stream: BinaryIO, length: int, html_only: bool) -> bytes:

@@ -22,8 +22,8 @@ from crawlgraph.schema import (
     MISSING_FILE,
     UNREADABLE_ARCHIVE,
 )
-from crawlgraph.sources.compression import BadGzipHeader, DamagedData, unpacked
-from crawlgraph.sources.framing import read_records
+from crawlgraph.sources.compression import BadGzipHeader, DamagedData
+from crawlgraph.sources.positions import placed_records
 from crawlgraph.sources.splitting import split_archives
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,7 @@ _SCAN_SCHEMA = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "content": pa.binary(),
         "omitted_bytes": pa.int64(),
+        "place": pa.struct({"head": pa.binary(), **dict.fromkeys(("seek_offset", "skip_bytes", "record_bytes"), pa.int64())}),
         "damage": pa.struct(dict.fromkeys(ERROR_COLUMNS, pa.string())),
     }
 )
@@ -62,7 +63,8 @@ class ScanOptions:
     """What a scan reads, and what it does about damage.
 
     ``html_only`` leaves out the bodies of responses that are not HTML and only counts them, in
-    ``omitted_bytes``. ``all_headers`` fills the map ``headers``.
+    ``omitted_bytes``. ``all_headers`` fills the map ``headers``. ``places`` fills the struct ``place``
+    with the record's bytes before its ``content``, and with where it lies in the file.
 
     A damaged archive is always noted in its closing row. With ``on_damage="warn"`` it is also
     reported in the executor's log, and with ``"fail"`` it fails the job.
@@ -70,6 +72,7 @@ class ScanOptions:
 
     html_only: bool = False
     all_headers: bool = False
+    places: bool = False
     on_damage: Literal["note", "warn", "fail"] = "note"
 
 
@@ -80,7 +83,7 @@ def read_warc(archives: DataFrame, fail_on_damage: bool = False, all_headers: bo
     ``fail_on_damage`` is set. ``all_headers`` adds the map ``headers``.
     """
     options = ScanOptions(all_headers=all_headers, on_damage="fail" if fail_on_damage else "warn")
-    records = scan_archives(archives, options).where(F.col("content").isNotNull()).drop("omitted_bytes", "damage")
+    records = scan_archives(archives, options).where("content IS NOT NULL").drop("omitted_bytes", "place", "damage")
     return records if all_headers else records.drop("headers")
 
 
@@ -133,12 +136,13 @@ def _archive_rows(archive: dict, options: ScanOptions) -> Iterator[dict]:
         if archive["size"] is None:
             raise FileNotFoundError("no such file")
         with files.open_stream(archive["location"], archive["start"], archive["end"]) as stream:
-            for headers, payload, omitted in read_records(unpacked(stream), options.html_only):
-                row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
+            for record, offset, skip in placed_records(stream, options.html_only):
+                row = {column: record.headers.get(name) for column, name in HEADER_COLUMNS.items()}
                 row |= {
-                    "content": payload,
-                    "omitted_bytes": omitted,
-                    "headers": headers if options.all_headers else None,
+                    "content": record.payload,
+                    "omitted_bytes": record.omitted_bytes,
+                    "headers": record.headers if options.all_headers else None,
+                    "place": (record.head, archive["start"] + offset, skip, record.size) if options.places else None,
                 }
                 yield position | row
                 position["record_no"] += 1

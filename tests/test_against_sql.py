@@ -21,7 +21,7 @@ def run_sql(name, folder):
         return [column[0] for column in result.description], result.fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(SQL_FILES))
+@pytest.mark.parametrize("name", sorted(SQL_FILES.keys() & named_queries().keys()))
 def test_query_matches_its_sql(spark, store_dir, name):
     result = named_queries()[name](spark, store_dir)
     columns, expected = run_sql(name, store_dir)

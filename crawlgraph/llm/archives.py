@@ -39,7 +39,8 @@ def write_archives(
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest id is a
     response and the others revisit it. Ids are integers and go into the header ``Page-ID``. A null id
     is the smallest, and rows that share the largest id are all responses. A null URL or page is empty,
-    and a page without a time is dated to the epoch.
+    and a page without a time is dated to the epoch. Pages of any size are written whole, other columns
+    are ignored, and an empty table gives no archives.
 
     The catalog is also kept as the table ``_catalog`` in ``folder``. Only the files that it lists
     count: a task that is lost and run again may leave others behind.
@@ -59,7 +60,7 @@ def write_archives(
 
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
-    """Give each capture that repeats a payload its ``original``, so that no payload has to be shuffled by its digest."""
+    """Give each capture that repeats a payload its ``original``, so that no payload is shuffled by its digest."""
     large = materialize(rows.where(F.length("payload") >= min_bytes).select("capture", "digest"), "digests")
     originals = large.groupBy("digest").agg(F.max("capture").alias("original"))
     repeats = lookup(large, originals, "digest", "left").where(~F.col("capture.id").eqNullSafe(F.col("original.id")))

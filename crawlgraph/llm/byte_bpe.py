@@ -64,7 +64,11 @@ class Vocabulary:
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """Return the token ids of whole texts. A null or empty text has none; the names of special tokens are plain text."""
+    """Return the token ids of whole texts, of any length.
+
+    A null or empty text has none, and the names of special tokens are plain text. Of pairs with equal
+    rank, the leftmost merges first. Being a column, this leaves the rows and their other columns as they are.
+    """
     return map_texts(text, _Encoder(vocabulary), "array<int>")
 
 
@@ -140,7 +144,9 @@ class _Encoder:
         missed = np.flatnonzero(whole < 0)
         sources = np.arange(len(distinct))
         sources[missed] = len(distinct) + np.arange(len(missed))
-        both_tiers = pa.concat_arrays([ragged.lists(whole, np.arange(len(whole) + 1)), self._merged(distinct.take(missed))])
+        both_tiers = pa.concat_arrays(
+            [ragged.lists(whole, np.arange(len(whole) + 1)), self._merged(distinct.take(missed))]
+        )
         encoded = both_tiers.take(sources[codes])
         return ragged.lists(encoded.values, encoded.offsets.to_numpy()[offsets])
 

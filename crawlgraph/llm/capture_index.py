@@ -34,12 +34,15 @@ _SAMPLES_PER_SHARD = 32
 _TASK_BYTES = 256 << 20
 
 
-def build_capture_index(archives: DataFrame, path: str, run_lines: int = 100_000, shard_lines: int = 500_000) -> DataFrame:
+def build_capture_index(
+    archives: DataFrame, path: str, run_lines: int = 100_000, shard_lines: int = 500_000
+) -> DataFrame:
     """Write an entry for each response and revisit in a catalog of archives to the new table ``path``, and return it.
 
     ``shard`` and ``position`` give the global order: by ``url_key``, by ``captured_at`` (null, and first,
-    if the date is unreadable), then by the other details. ``location`` and ``offset`` lead to the record.
-    An archive that is listed twice counts once, and a damaged or missing one fails the job.
+    if the date is unreadable), then by the other details. With the fields of ``place``,
+    :func:`~crawlgraph.sources.positions.read_at` fetches the record. An archive that is listed twice
+    counts once, a damaged or missing one fails the job, and no archives give an empty index.
     """
     cores = archives.sparkSession.sparkContext.defaultParallelism
     listed = archives.select("location", "size").distinct()
@@ -79,7 +82,9 @@ def capture_histories(index: DataFrame) -> DataFrame:
 
 
 def _sorted_runs(run_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lines = chain.from_iterable(index_lines(location) for batch in batches for location in batch["location"].to_pylist())
+    lines = chain.from_iterable(
+        index_lines(location) for batch in batches for location in batch["location"].to_pylist()
+    )
     while run := sorted(islice(lines, run_lines)):
         blocks = [run[start : start + _BLOCK_LINES] for start in range(0, len(run), _BLOCK_LINES)]
         previous, following = [None, *(block[-1] for block in blocks[:-1])], [*(block[0] for block in blocks[1:]), None]
@@ -106,7 +111,9 @@ def _slices(splitters: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator
 
     def cut(block: dict) -> Iterator[dict]:
         for shard, lines in groupby(block["lines"], shard_of):
-            sides = {side: block[side] for side in ("previous", "next") if block[side] and shard_of(block[side]) == shard}
+            sides = {
+                side: block[side] for side in ("previous", "next") if block[side] and shard_of(block[side]) == shard
+            }
             yield {"shard": shard, "lines": list(lines), **sides}
 
     slices = chain.from_iterable(map(cut, _rows(batches)))

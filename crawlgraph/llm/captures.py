@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import json
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 from crawlgraph import files
-from crawlgraph.sources.compression import GZIP_SIGNATURE, DamagedData, unpacked
-from crawlgraph.sources.framing import Record, read_records
+from crawlgraph.sources.framing import Record
+from crawlgraph.sources.positions import placed_records
 
 DETAILS = """url string, page_id long, record_id string, record_type string, payload_bytes long, payload_digest string,
-    refers_to string, refers_to_page long, location string, offset long"""
+    refers_to string, refers_to_page long,
+    place struct<location: string, seek_offset: long, skip_bytes: long, record_bytes: long>"""
 
 _URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*))?([^?#]*)(?:\?([^#]*))?")
 _PORT = re.compile(r"(?::(\d*))?\Z")
@@ -25,28 +24,20 @@ _KEPT_IN_KEY = "".join(map(chr, range(0x21, 0x7F)))
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})\b", re.IGNORECASE)
 _BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})")
-_READ_BYTES = 4 << 20
-_CHUNK_BYTES = 1 << 14
 
 
 def index_lines(location: str) -> Iterator[str]:
-    """Yield a line for each response and revisit of a plain or gzipped archive, and raise ``DamagedData`` at a fault."""
-    system, path = files.open_system(location)
-    with io.BufferedReader(system.open_input_file(path), _READ_BYTES) as stream:
-        for offset, record in _placed_records(stream):
+    """Yield a line for each response and revisit of an archive, and raise ``DamagedData`` at a fault."""
+    with files.open_stream(location) as stream:
+        for record, offset, skip in placed_records(stream):
             headers = record.headers
             if headers.get("warc-type") in ("response", "revisit"):
                 url = headers.get("warc-target-uri", "")
-                details = {"url": url, **_describe(record), "location": location, "offset": offset}
+                place = {"location": location, "seek_offset": offset, "skip_bytes": skip, "record_bytes": record.size}
+                details = {"url": url, **_describe(record), "place": place}
                 yield f"{url_key(url)} {_timestamp(headers.get('warc-date', ''))} {json.dumps(details)}"
 
 
-def read_capture(location: str, offset: int) -> Record:
-    """Read the record at an index entry's offset. Where one gzip member holds several records, that is the first."""
-    with files.open_stream(location, offset) as stream:
-        return next(read_records(unpacked(stream)))
-
-
 def url_key(url: str) -> str:
     """Spell a URL so that its variants are equal and a site's pages sort together: ``org,example)/a?x=1&y=2``.
 
@@ -59,49 +50,6 @@ def url_key(url: str) -> str:
     return quote(f"{host}){path or '/'}{'?' * bool(query)}{'&'.join(sorted(query.split('&')))}", _KEPT_IN_KEY).lower()
 
 
-def _placed_records(stream: io.BufferedReader) -> Iterator[tuple[int, Record]]:
-    if stream.peek(len(GZIP_SIGNATURE)).startswith(GZIP_SIGNATURE):
-        members = _GzipMembers(stream)
-        content = io.BufferedReader(members, _CHUNK_BYTES)
-        while (offset := members.start_next()) is not None:
-            yield from ((offset, record) for record in read_records(content))
-    else:
-        offset = 0
-        for record in read_records(stream):
-            yield offset, record
-            offset = stream.tell() + len(b"\r\n\r\n")
-
-
-class _GzipMembers(io.RawIOBase):
-    """The content of a gzip stream, which seems to end with each member until the next is started."""
-
-    def __init__(self, stream: io.BufferedReader) -> None:
-        self._stream, self._unread, self._member = stream, b"", None
-
-    def readable(self) -> bool:
-        return True
-
-    def start_next(self) -> int | None:
-        """Return the offset of the next member, or None if there is none."""
-        self._unread = self._unread or self._stream.read(_CHUNK_BYTES)
-        self._member = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        return self._stream.tell() - len(self._unread) if self._unread else None
-
-    def readinto(self, buffer) -> int:
-        content = b""
-        while not content and not self._member.eof:
-            packed = self._unread or self._stream.read(_CHUNK_BYTES)
-            try:
-                content = self._member.decompress(packed, len(buffer))
-            except zlib.error as error:
-                raise DamagedData(str(error)) from error
-            if not packed and not content:
-                raise DamagedData("the gzip stream is cut short")
-            self._unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
-        buffer[: len(content)] = content
-        return len(content)
-
-
 def _describe(record: Record) -> dict:
     """Measure a response's payload. A revisit has none, and states the size and digest of the one that it repeats."""
     headers, head_end = record.headers, _HEAD_END.search(record.payload).end()

@@ -63,7 +63,8 @@ def format_chats(
 
     Turns with a null id are one conversation. A null text is empty, a null or unheard-of role is
     inferred, and a null position comes last. Turns at one position are ordered by role, then by text,
-    and rows that are equal in all four columns count once.
+    and rows that are equal in all four columns count once. Texts of any length stay whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= costs.merge <= costs.insert or min(costs) < 0:
         raise ValueError("no cost may be negative, and a merge may not cost more than an insertion")
@@ -137,7 +138,9 @@ def _parts(rows: DataFrame, repair: RoleRepair, part_turns: int) -> DataFrame:
 
 
 def _render(
-    repair: RoleRepair, template: Template, roles: list[int], texts: list[str], entry: int, leave: int | None, goes_on: bool
+    repair: RoleRepair, template: Template, roles: list[
+        int
+    ], texts: list[str], entry: int, leave: int | None, goes_on: bool
 ) -> dict:
     assigned, cost = repair.assign(roles, entry, leave)
     is_continued = assigned[0] == entry

@@ -46,7 +46,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows, as they are, that hold no window of any ``text`` of ``benchmark``, which also has ``item_id``.
 
-    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay,
+    and with an empty benchmark everything does.
     """
     keyed = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     index = build_index(keyed, scratch_path(docs.sparkSession, "postings"), "key")

@@ -100,7 +100,9 @@ class _TreeBuilder:
                 self.close_from(len(self.open) - 1)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        node = self._add(tag, {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))})
+        node = self._add(
+            tag, {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+        )
         if tag not in _VOID and not (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             self.depths[tag].append(len(self.open))
             self.open.append(node)

@@ -18,7 +18,7 @@ SAMPLES = 48
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HEX_DIGITS = 4
-# Where four uniform numbers lie in one hash, as lowest bit and width. The second decides among the words of a long text.
+# Where four uniform numbers lie in one hash, as lowest bit and width. The second decides among a long text's words.
 _BIT_FIELDS = ((0, 12), (12, 26), (38, 13), (51, 13))
 
 
@@ -28,7 +28,8 @@ def fingerprints(
     """Return the ``keys`` and the ``fingerprint`` of each whole text: four hex digits for each sample.
 
     Texts without words, null ones included, all have the same fingerprint. Keys may be null; rows that
-    are equal in keys and text give one row. Only the least draws of each text are shuffled, never its words.
+    are equal in keys and text give one row, other columns are ignored, and an empty table gives no
+    rows. Only the least draws of each text are shuffled, never its words.
     """
     names = [f"key{number}" for number in range(len(keys))]
     rows = docs.select(*keys, valid_text(text_column)).toDF(*names, "text")
@@ -64,7 +65,7 @@ def _counted(words: Column) -> Column:
 
 
 def _draw(sample: int) -> str:
-    """Return the SQL for the draw ``c / exp(r * (t - beta + 1))`` of a term at level ``t = floor(ln(weight) / r + beta)``.
+    """Return SQL for a term's draw ``c / exp(r * (t - beta + 1))`` at level ``t = floor(ln(weight) / r + beta)``.
 
     ``r = -ln(u1 * u2)`` and ``c = -ln(u3 * u4)`` are Gamma(2, 1), and ``beta = -ln(u1) / r`` is uniform
     and independent of both. The draw is then ``c * u2 * (u1 * u2) ** t``, and the levels 0 and 1, which

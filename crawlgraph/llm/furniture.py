@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import re
 
-from crawlgraph.llm.dom import Node
+from crawlgraph.llm.dom import HEADINGS, Node
 
 # Elements whose content a reader never sees as text.
-_UNSEEN_TAGS = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements, ARIA roles, and words of class names and ids that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search toolbar".split()
+    """alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search toolbar
+    """.split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe topbar
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe topbar
     """.split()
 )
 # Class names that start like this describe an element's state or subject, as in ``has-sidebar`` or ``tag-social``.
@@ -52,7 +51,8 @@ def furniture_marks(node: Node) -> set[str]:
     """Return the tag, role and words by which an element calls itself a menu, an advert, a comment or the like."""
     marks = {node.tag} & _FURNITURE_TAGS
     if attributes := node.attributes:
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+        # The id of a heading spells its text, as in ``related-work``.
+        names = [*attributes.get("class", "").split(), "" if node.tag in HEADINGS else attributes.get("id", "")]
         words = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
         marks |= words & _FURNITURE_WORDS | {attributes.get("role")} & _FURNITURE_ROLES
     return marks

@@ -28,7 +28,9 @@ def token_starts(symbols: bytes | str, offsets: np.ndarray, pair_ranks: np.ndarr
     before, after = places[:-1], places[2:]
     is_start, rank_of = bytearray(b"\1") * size, ranks.get
 
-    for (start, end), (low, high) in zip(pairwise(offsets.tolist()), pairwise(np.searchsorted(queued, offsets).tolist())):
+    for (start, end), (low, high) in zip(
+        pairwise(offsets.tolist()), pairwise(np.searchsorted(queued, offsets).tolist())
+    ):
         heap = first_entries[low:high]
         heapify(heap)
         while heap:

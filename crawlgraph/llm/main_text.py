@@ -26,13 +26,16 @@ _LISTS = frozenset("dl ol table ul".split())
 _MENU_LINK_SHARE = 0.8
 # Elements that only a missing class name makes alike continue the article if they have this share of its density sum.
 _SEQUEL_SHARE = 0.5
+# A headline with two paragraphs of this length is an article, not just its head.
+_PARAGRAPH_CHARS = 80
 
 
 def main_text(html: Column | str) -> Column:
     """Return the article of each page: its blocks in page order, white space squeezed, with an empty line between.
 
     A null or empty page, or one with furniture only, gives the empty text. Markup may be broken,
-    and a page of any length or depth is read whole.
+    and a page of any length or depth is read whole. Of containers with equal density sums, the first
+    is the core. Being a column, this leaves the rows and their other columns as they are.
     """
     return map_texts(html, lambda pages: pa.array(map(extract, pages.to_pylist()), pa.string()), "string")
 
@@ -87,31 +90,39 @@ class _Page:
         self.kept_chars = self._totals(length * (not dropped) for length, dropped in zip(lengths, self.dropped))
 
     def core(self) -> Node:
-        """Return the container of the largest density sum, within what the page declares to be its article if it does."""
+        """Return the container of the largest density sum, within what the page marks as its article if it does."""
         live = [node for node, dropped in zip(self.nodes, self.dropped) if not dropped and node.tag in _CONTAINERS]
-        headed = [node for node in live if furniture.is_article(node) and self.headlines[node.place]]
-        declared = [node for node in headed or filter(furniture.is_main, live) if self.density[node.place]]
-        scope = max(declared, key=lambda node: self.kept_chars[node.place], default=self.nodes[0])
+        filled = [node for node in live if self.density[node.place]]
+        headed = [node for node in filled if self.headlines[node.place]]
+        marked = (
+            list(filter(furniture.is_article, headed))
+            or list(filter(self._has_running_text, headed))
+            or list(filter(furniture.is_main, filled))
+        )
+        scope = max(marked, key=lambda node: self.kept_chars[node.place], default=self.nodes[0])
         within = (node for node in live if scope.place <= node.place < scope.end)
         return max(within, key=lambda node: self.density_sum[node.place])
 
     def article_parts(self, path: list[Node], threshold: float) -> list[Node]:
         """Return the subtrees that make the article, in page order: the core or its ``article``, and their sequels."""
         level = next((level for level, node in enumerate(path) if furniture.is_article(node)), 0)
-        parts, least_sum = [path[level]], _SEQUEL_SHARE * self.density_sum[path[0].place]
+        parts, least_sum = {path[level]}, _SEQUEL_SHARE * self.density_sum[path[0].place]
         has_headline = self.headlines[path[level].place]
+        if has_headline and self._has_running_text(path[level]):
+            least_sum = math.inf
         for node in path[level:-1]:
             siblings = [other for other in dom.children(self.nodes, node.parent) if self.kept_chars[other.place]]
+            kind = node.tag, node.attributes.get("class")
+            is_serial = node.tag == "section" or (kind[1] and node is path[level])
             for other in siblings:
-                names = other.attributes.get("class")
-                alike = other is not node and other.tag == node.tag and names == node.attributes.get("class")
-                if alike and self.density[other.place] >= threshold:
-                    if other.tag == "section" or (names and node is path[level]) or self.density_sum[other.place] >= least_sum:
-                        parts.append(other)
+                alike = other is not node and (other.tag, other.attributes.get("class")) == kind
+                large = is_serial or self.density_sum[other.place] >= least_sum
+                if alike and large and self.density[other.place] >= threshold:
+                    parts.add(other)
             before = [other for other in siblings if other.place < node.place and self.headlines[other.place]]
             if before and not has_headline:
                 has_headline = True
-                parts += [] if before[-1] in parts else self._headline(before[-1], node, siblings)
+                parts.update([] if before[-1] in parts else self._headline(before[-1], node, siblings))
         return sorted(parts, key=lambda node: node.place)
 
     def content(self, part: Node, threshold: float) -> Iterator[Node]:
@@ -124,10 +135,16 @@ class _Page:
 
     def _headline(self, holder: Node, body: Node, siblings: list[Node]) -> list[Node]:
         """Return a headline that stands apart from its text, and the lead paragraphs between the two."""
-        headlines = [node for node in self.nodes[holder.place : holder.end] if node.tag == "h1" and self.density[node.place]]
+        headlines = [
+            node for node in self.nodes[holder.place : holder.end] if node.tag == "h1" and self.density[node.place]
+        ]
         leads = [node for node in siblings if node.tag == "p" and holder.place < node.place < body.place]
         return headlines and headlines[-1:] + leads
 
+    def _has_running_text(self, node: Node) -> bool:
+        paragraphs = (child for child in dom.children(self.nodes, node) if child.tag == "p")
+        return sum(self.kept_chars[paragraph.place] >= _PARAGRAPH_CHARS for paragraph in paragraphs) > 1
+
     def _is_menu(self, node: Node, threshold: float) -> bool:
         place = node.place
         if node.tag not in _CONTAINERS and node.tag not in _LISTS or 0 < threshold <= self.density[place]:
@@ -135,7 +152,7 @@ class _Page:
         return self.chars[place] - self.link_chars[place] < (1 - _MENU_LINK_SHARE) * self.kept_chars[place]
 
     def _furniture(self) -> Iterator[bool]:
-        """Tell for each node whether it is unseen or furniture. What wraps the article is not, whatever it is called."""
+        """Tell which nodes are unseen or furniture. What wraps the article is not, whatever it is called."""
         in_article = self._inherited(furniture.is_article(node) or furniture.is_main(node) for node in self.nodes)
         mains = self._totals(
             furniture.is_main(node) or furniture.is_article(node) and headlines > 0
@@ -167,7 +184,7 @@ class _Page:
 
 
 def _blocks(nodes: Iterable[Node]) -> Iterator[str]:
-    """Join runs of text into blocks, which end where a block element starts or ends, and at a second line break in a row."""
+    """Join runs of text into blocks, which end at the edges of block elements and at a second line break in a row."""
     runs, block_ends, after_break = [], [], False
     for node in nodes:
         ends_block = node.tag in BLOCKS or node.tag == "br" and after_break

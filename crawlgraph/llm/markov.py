@@ -55,7 +55,7 @@ def count_grams(examples: DataFrame, order: int) -> MarkovModels:
 
 
 def log_ratios(strings: DataFrame, models: MarkovModels) -> DataFrame:
-    """Give each distinct ``key`` the ``log_ratio`` of its ``string``: how much likelier it is as rejected, per symbol."""
+    """Give each ``key`` the ``log_ratio`` of its ``string``: how much likelier it is as rejected, per symbol."""
     grams = strings.select("key", F.explode(_grams(models.order)).alias("gram"))
     ratios = _gram_ratios(grams.select("gram").distinct(), models)
     # Decimals add up to the same in any order.
@@ -67,9 +67,13 @@ def _gram_ratios(grams: DataFrame, models: MarkovModels) -> DataFrame:
     """Return the log of the ratio of the two classes' probabilities for the last symbol of each gram."""
     levels = grams.select("gram", F.posexplode(_suffixes(models.order)).alias("level", "suffix"))
     tallies = models.counts.select("gram", F.struct(*CLASSES))
-    levels = lookup(levels, tallies.toDF("suffix", "of_suffix"), "suffix", "left").withColumn("context", _context("suffix"))
+    levels = lookup(
+        levels, tallies.toDF("suffix", "of_suffix"), "suffix", "left"
+    ).withColumn("context", _context("suffix"))
     levels = lookup(levels, tallies.toDF("context", "of_context"), "context", "left")
-    ladders = levels.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("level", "of_suffix", "of_context"))).alias("levels"))
+    ladders = levels.groupBy("gram").agg(
+        F.sort_array(F.collect_list(F.struct("level", "of_suffix", "of_context"))).alias("levels")
+    )
 
     def probability(name: str) -> Column:
         def blend(shorter: Column, level: Column) -> Column:
@@ -87,7 +91,9 @@ def _grams(order: int) -> Column:
     padded = F.concat(F.lit(_BEGIN * order), F.col("string").cast("binary"), F.lit(_END))
 
     def cut(symbols: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(symbols) - order), lambda at: F.substring(symbols, at, order + 1))
+        return F.transform(
+            F.sequence(F.lit(1), F.length(symbols) - order), lambda at: F.substring(symbols, at, order + 1)
+        )
 
     return bind(padded, cut)
 

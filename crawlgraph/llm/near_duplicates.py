@@ -58,7 +58,8 @@ def near_duplicate_classes(
     A class is a connected component of the pairs whose word shingles, weighted by their counts, have
     a probability Jaccard similarity of the threshold or more. A null text is empty, and a text without
     words is like its exact copies only. Every row is classed by its own text, also if its id is null
-    or repeated; ``class_id`` is null only if all ids of the class are.
+    or repeated; ``class_id`` is null only if all ids of the class are. Texts of any length count whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(docs, id_column, text_column, similarity)
     keys = docs.select(row_key(id_column, text_column).alias("key")).select("key.*")
@@ -68,10 +69,15 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """Keep exactly one row, as it is, of each of the :func:`near_duplicate_classes`: one with the smallest id."""
+    """Keep exactly one row, as it is, of each of the :func:`near_duplicate_classes`: one with the smallest id.
+
+    Of different texts with that id, the one with the smallest digest stays, and of repeated rows any one.
+    """
     classes = _classes(docs, id_column, text_column, similarity)
     kept = classes.where(F.col("digest") == F.col("first.digest")).select(F.col("first").alias("key"))
-    return keyed_rows(docs, id_column, text_column).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    return keyed_rows(
+        docs, id_column, text_column
+    ).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: Similarity) -> DataFrame:
@@ -85,7 +91,9 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: Simi
         components = materialize(connected_components(at_home.union(remaining)), "components")
 
     label = F.coalesce("component", "node").alias("label")
-    labelled = distinct.join(components.toDF("node", "component"), "node", "left").select("id", "digest", "copies", label)
+    labelled = distinct.join(components.toDF("node", "component"), "node", "left").select(
+        "id", "digest", "copies", label
+    )
     classes = labelled.groupBy("label").agg(
         F.min_by(F.struct("id", "digest"), F.struct(F.isnull("id"), "id", "digest")).alias("first"),
         F.sum("copies").alias("class_size"),
@@ -175,7 +183,9 @@ def _block_pairs(cells: DataFrame) -> DataFrame:
     pairs = tiled_join(outsiders, cells.select("bucket", F.col("block").alias("other")), ["bucket"])
     pairs = pairs.where(~tied | ~F.col("other.tied") | (home != F.col("other.home")))
     turned = F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
-    return materialize(pairs.select("bucket", F.inline(F.array(F.struct("block", "other"), turned))).distinct(), "blocks")
+    return materialize(
+        pairs.select("bucket", F.inline(F.array(F.struct("block", "other"), turned))).distinct(), "blocks"
+    )
 
 
 def _link_tiles(texts: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:

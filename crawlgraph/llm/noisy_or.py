@@ -42,7 +42,7 @@ class Link(NamedTuple):
 
 
 class Bags(NamedTuple):
-    """Training data: the cue and the sentence of each hit, the document of each sentence, the label of each document."""
+    """Training data: each hit's cue and sentence, each sentence's document, and each document's label."""
 
     cues: np.ndarray
     sentences: np.ndarray
@@ -63,7 +63,9 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, Link]:
     floors = np.concatenate([[-np.inf, 0, -np.inf], np.zeros(len(penalties))])
     steps, previous = np.full(len(parameters), 0.01), np.zeros(len(parameters))
     for _ in range(_STEPS):
-        prior = np.concatenate([_PRIOR_PRECISION * (parameters[:3] - _PRIOR_MEANS), penalties * (1 + _RIDGE * parameters[3:])])
+        prior = np.concatenate(
+            [_PRIOR_PRECISION * (parameters[:3] - _PRIOR_MEANS), penalties * (1 + _RIDGE * parameters[3:])]
+        )
         direction = -np.sign(gradient(bags, parameters) + prior)
         direction[(parameters <= floors) & (direction < 0)] = 0
         agreement = direction * previous

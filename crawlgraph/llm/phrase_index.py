@@ -41,7 +41,9 @@ def build_index(
     """Write the postings of every word of ``docs`` to the new table ``path``, and return that table.
 
     A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Each
-    row is a document, also if its id is null or repeated. A null text has no words.
+    row is a document, also if its id is null or repeated. A null text has no words, and a text
+    longer than ``segment_bytes`` is a segment by itself. Other columns are ignored, and an empty table
+    gives an empty index.
     """
     rows = docs.select(F.col(id_column).alias("id"), valid_text(text_column).alias("text"))
     schema = StructType.fromDDL(_POSTINGS).add("ids", ArrayType(rows.schema["id"].dataType))

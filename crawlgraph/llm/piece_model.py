@@ -52,7 +52,9 @@ def load_piece_model(path: str) -> PieceModel:
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
         raise ValueError(f"the model {path} {' and '.join(found)}")
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    return PieceModel({piece: rank_of[score] for piece, score in scores.items()}, bool(normalizer.get(_DUMMY_PREFIX, 1)))
+    return PieceModel(
+        {piece: rank_of[score] for piece, score in scores.items()}, bool(normalizer.get(_DUMMY_PREFIX, 1))
+    )
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document which benchmark items it shares ten consecutive words with, and how many words that is."""
+    """Tell for every document which benchmark items it shares ten consecutive words with, and how many words."""
     index = build_index(load_texts(spark, data_dir, "documents"), scratch_path(spark, "postings"))
     return contamination(index, search(index, load_table(spark, data_dir, "benchmark"))).select(
         F.col("id").alias("doc_id"),

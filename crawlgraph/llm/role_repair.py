@@ -47,12 +47,14 @@ class RoleRepair:
         return [_cheapest_paths(entry, map(self._moves.get, roles))[0] for entry in FOLLOWERS]
 
     def assign(self, roles: Sequence[int], entry: int = START, leave: int | None = None) -> tuple[list[int], float]:
-        """Return the best role for each turn and the cost, up to the state ``leave`` or, without one, to a legal end."""
+        """Return the best role for each turn and the cost, up to the state ``leave`` or else to a legal end."""
         return self._best(entry, [self._moves[role] for role in roles], leave)
 
     def waypoints(self, transfers: Sequence[list[list[float]]]) -> list[int]:
         """Return the state after each part of a conversation in its best repair, given each part's :meth:`transfer`."""
-        steps = [[(state, role, costs[state][role]) for state in FOLLOWERS for role in FOLLOWERS] for costs in transfers]
+        steps = [
+            [(state, role, costs[state][role]) for state in FOLLOWERS for role in FOLLOWERS] for costs in transfers
+        ]
         return self._best(START, steps, None)[0]
 
     def _best(self, entry: int, steps: list, leave: int | None) -> tuple[list[int], float]:

@@ -29,7 +29,8 @@ def count_tokens(text: Column | str, model: PieceModel) -> Column:
     """Count the tokens of whole texts, without begin and end marks.
 
     A null or empty text has none. The names of control tokens are plain text, and a character
-    outside the vocabulary counts one token for each of its bytes.
+    outside the vocabulary counts one token for each of its bytes. Of pairs with equal scores, the
+    leftmost merges first. Being a column, this leaves the rows and their other columns as they are.
     """
     return map_texts(text, _Counter(model), "long")
 

@@ -89,14 +89,17 @@ def toxicity(text: Column | str, model: ToxicityModel, threshold: float = THRESH
 
     Those are the sentences that reach ``threshold``, and the worst ones of a text that reaches it
     only in sum. ``start`` and ``end`` count code points from 0, from the first word to behind the
-    last. A null or empty text has no sentences and the least score that the model gives.
+    last. A null or empty text has no sentences and the least score that the model gives, and length
+    alone raises no score. Being a column, this leaves the rows and their other columns as they are.
     """
     cues, weights = pa.array(list(model.weights), pa.string()), np.array([*model.weights.values(), 0.0])
     return map_texts(text, partial(_score, cues, weights, model.link, threshold), SCORE_TYPE)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the rows that score below ``threshold``, as they are."""
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
+    """Keep the rows that score below ``threshold``, with all their columns and however often they are repeated."""
     return docs.where(toxicity(text_column, model, threshold)["score"] < threshold)
 
 
@@ -200,6 +203,8 @@ def _score(cues: pa.Array, weights: np.ndarray, link: noisy_or.Link, threshold:
     spans = np.stack([words.starts[word_offsets[chosen]], words.ends[word_offsets[chosen + 1] - 1]])
     places = np.vstack([spans, byte_offsets[documents[chosen]]])
     start, end, origin = places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)
-    located = pa.StructArray.from_arrays([start - origin, end - origin, sentence_scores[chosen]], ["start", "end", "score"])
+    located = pa.StructArray.from_arrays(
+        [start - origin, end - origin, sentence_scores[chosen]], ["start", "end", "score"]
+    )
     offending = ragged.lists(located, np.searchsorted(chosen, offsets))
     return pa.StructArray.from_arrays([scores, np.diff(offsets), offending], ["score", "n_sentences", "offending"])

@@ -53,7 +53,8 @@ def judge_urls(
     rules both allow and block URLs for training and for calibration, the probability is 0.
 
     A null URL is empty, and one without ``://`` has an empty host and path. Each row gets its verdict,
-    also if its id or URL is null or repeated.
+    also if its id or URL is null or repeated. URLs of any length are scored whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"unknown verdicts: {sorted(unknown)}")
@@ -96,7 +97,9 @@ def _with_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rows = with_computed(rows, host=host, path=F.regexp_extract("string", _HOST_AND_PATH, 2))
     host, path = F.col("host"), F.col("path")
     winner = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, rejected: boolean>"))
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(
+        rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True
+    ):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         decision = F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict == BLOCK).alias("rejected")
         winner = winner.when(fits, F.struct(*decision))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from crawlgraph.llm import queries
 from crawlgraph.llm.archives import write_archives
 from crawlgraph.llm.capture_index import build_capture_index, capture_histories
-from crawlgraph.llm.captures import index_lines, read_capture, url_key
+from crawlgraph.llm.captures import index_lines, url_key
 from crawlgraph.llm.loser_tree import merge_runs
 from crawlgraph.sources.compression import DamagedData
+from crawlgraph.sources.positions import read_at
 from tests.helpers import archive_catalog, assert_same_rows, rows, warc_record
 from tests.llm.samples import duckdb_rows, with_clashing_columns
 
@@ -45,7 +46,9 @@ def test_url_keys(url, key):
 def test_every_payload_can_be_read_back_through_the_index(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 100_000
     pages = [(1, "http://a/", large), (7, "http://b/", large), (7, "http://b/", large), (None, None, large)]
-    pages += [(2, "u\r\nWARC-Type: x", small), (3, "", small), (4, "http://c/", None), (5, "http://c/", ""), (6, "d", tricky)]
+    pages += [
+        (2, "u\r\nWARC-Type: x", small), (3, "", small), (4, "http://c/", None), (5, "http://c/", ""), (6, "d", tricky)
+    ]
     archives = write_archives(with_clashing_columns(spark.createDataFrame(pages, PAGES)), f"{tmp_path}/with space")
     index = build_capture_index(archives, f"{tmp_path}/index")
 
@@ -58,7 +61,7 @@ def test_every_payload_can_be_read_back_through_the_index(spark, tmp_path):
 
     def read_back(entry):
         response = responses[entry.refers_to or entry.record_id]
-        payload = read_capture(response.location, response.offset).payload.partition(b"\r\n\r\n")[2]
+        payload = read_at(*response.place).split(b"\r\n\r\n", 2)[2]
         return entry.page_id, entry.payload_bytes, entry.payload_digest, entry.refers_to_page, payload
 
     assert_same_rows(map(read_back, entries), expected)
@@ -66,7 +69,10 @@ def test_every_payload_can_be_read_back_through_the_index(spark, tmp_path):
 
 def test_histories_are_in_order_across_runs_and_shards(spark, tmp_path):
     pick = random.Random(0)
-    captures = [(n, f"http://h{pick.randrange(300) * (n % 2)}.test/", pick.randrange(-500, 500) * 10**11 + n % 2) for n in range(6000)]
+    captures = [
+        (n, f"http://h{pick.randrange(300) * (n % 2)}.test/", pick.randrange(-500, 500) * 10**11 + n % 2)
+        for n in range(6000)
+    ]
     pages = spark.createDataFrame(captures, "page_id long, url string, micros long")
     pages = pages.withColumns({"html": F.lit("page"), "time": F.timestamp_micros("micros")})
     archives = write_archives(pages, f"{tmp_path}/archives", time_column="time", archive_bytes=100_000)
@@ -89,7 +95,7 @@ def test_plain_and_wholly_gzipped_archives_of_other_writers(spark, tmp_path):
     index = build_capture_index(archive_catalog(spark, tmp_path / "in", contents), f"{tmp_path}/index")
     entries = index.orderBy("shard", "position").withColumn("second", F.unix_seconds("captured_at")).collect()
     assert [entry.second for entry in entries] == [None, 1704063600, 1704067200, 1704067200]
-    assert read_capture(entries[0].location, entries[0].offset).headers["warc-date"] == "soon"
+    assert [read_at(*entry.place) + b"\r\n\r\n" for entry in entries] == [records[2], records[0], *[warc_record()] * 2]
 
 
 def test_a_cut_archive_is_not_indexed_in_part(tmp_path):
@@ -105,4 +111,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_pages_of_the_corpus_against_sql(spark, data_dir):
     sql = (files("crawlgraph.llm") / "sql" / "page_records.sql").read_text("utf-8")
-    assert_same_rows([row[:5] for row in rows(queries.archived_pages(spark, data_dir))], duckdb_rows(sql, data_dir, "pages"))
+    assert_same_rows(
+        [row[:5] for row in rows(queries.archived_pages(spark, data_dir))], duckdb_rows(sql, data_dir, "pages")
+    )

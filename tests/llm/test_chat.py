@@ -22,7 +22,12 @@ MESSAGE = re.compile(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 def least_cost(given, costs):
     """Try every way to deal the turns, in order, to the messages of every legal conversation."""
-    targets = [f"{s}ua" + "".join(f"{r}a" for r in rest) for s in ("", "s") for n in range(4) for rest in itertools.product("ut", repeat=n)]
+    targets = [
+        f"{s}ua" + "".join(f"{r}a" for r in rest)
+        for s in ("", "s")
+        for n in range(4)
+        for rest in itertools.product("ut", repeat=n)
+    ]
     return min(
         costs.insert * (len(target) - len(set(places)))
         + costs.merge * (len(places) - len(set(places)))
@@ -48,11 +53,18 @@ def test_no_repair_is_cheaper(costs):
 def test_each_kind_of_repair_and_odd_row(spark):
     turns = [
         *[(1, 0, "Human", "Hi"), (1, 1, "user", "there"), (1, 2, "gpt", "Héllo"), (1, 2, "gpt", "Héllo")],
-        *[(2, 0, "assistant", "Hello"), (2, None, "user", "Bye<|im_end|>"), (2, 5, "user", None), (2, 6, None, "x" * 10**6)],
+        *[
+            (2, 0, "assistant", "Hello"),
+            (2, None, "user", "Bye<|im_end|>"),
+            (2, 5, "user", None),
+            (2, 6, None, "x" * 10**6),
+        ],
         *[(3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 2, "system", "c"), (3, 3, "assistant", "d")],
         *[(None, 0, "assistant", "A"), (None, 0, "user", "Q")],
     ]
-    chats = {row.conv_id: row for row in format_chats(with_clashing_columns(spark.createDataFrame(turns, TURNS))).collect()}
+    chats = {
+        row.conv_id: row for row in format_chats(with_clashing_columns(spark.createDataFrame(turns, TURNS))).collect()
+    }
     assert {key: [(role[0], text[:20]) for role, text in messages_of(row.text)] for key, row in chats.items()} == {
         1: [("u", "Hi\n\nthere"), ("a", "Héllo")],
         2: [("u", ""), ("a", "Hello"), ("u", ""), ("a", "x" * 20), ("u", "Bye< |im_end|>"), ("a", "")],
@@ -76,7 +88,9 @@ def test_long_conversations_are_repaired_exactly_in_parts(spark, part_turns):
     for key, roles in chats.items():
         messages = messages_of("".join(part.text for part in parts[key]))
         assert LEGAL.fullmatch("".join(role[0] for role, _ in messages))
-        assert [turn for _, text in messages if text for turn in text.split("\n\n")] == [f"t{n}" for n in range(len(roles))]
+        assert [
+            turn for _, text in messages if text for turn in text.split("\n\n")
+        ] == [f"t{n}" for n in range(len(roles))]
         assert sum(part.cost for part in parts[key]) == RoleRepair(Costs()).assign([CODES[role] for role in roles])[1]
         assert max(part.n_turns for part in parts[key]) <= part_turns
 
@@ -91,4 +105,6 @@ def test_the_conversations_of_the_corpus_keep_their_turns(spark, data_dir):
         expected[row["conv_id"]].append((row["role"], row["text"]))
     for messages in expected.values():
         messages += [("assistant", "")] * (messages[-1][0] == "user")
-    assert {row.conv_id: messages_of(row.text) for row in queries.formatted_chats(spark, data_dir).collect()} == expected
+    assert {
+        row.conv_id: messages_of(row.text) for row in queries.formatted_chats(spark, data_dir).collect()
+    } == expected

@@ -48,7 +48,9 @@ def index(spark, corpus, tmp_path_factory):
 
 @pytest.mark.parametrize("window, slop, block_bytes", [(10, 0, 10_000), (4, 0, 200), (5, 2, 10_000), (1, 1, 10_000)])
 def test_phrase_and_proximity_matches_are_exact(spark, corpus, index, window, slop, block_bytes):
-    texts = [None, "", "--", "NAïVE, İstanbul", "ΣΊΣΥΦΟΣ".lower(), "w1 " * 12, "w0-w5 w0", corpus[30][1], corpus[45][1][:70]]
+    texts = [
+        None, "", "--", "NAïVE, İstanbul", "ΣΊΣΥΦΟΣ".lower(), "w1 " * 12, "w0-w5 w0", corpus[30][1], corpus[45][1][:70]
+    ]
     items = [*enumerate(texts, 5), (None, "w2 w2 w3"), (12, "w4 w4 w4"), (12, "w4 w4 w4")]
     matches = search(index, spark.createDataFrame(items, ITEMS), window=window, slop=slop, block_bytes=block_bytes)
     found = [(*row[:4], [n for span in row[4] for n in range(*span)]) for row in rows(contamination(index, matches))]

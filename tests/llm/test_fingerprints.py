@@ -39,7 +39,15 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
 
 def test_odd_long_and_repeated_texts(spark):
     long = prose(0, 200_000)
-    docs = [*enumerate(ODD_TEXTS), (None, "b, A a"), (20, "a a b"), (20, "a a b"), (20, "c"), (21, long), (22, long + " z" * 10**5)]
+    docs = [
+        *enumerate(ODD_TEXTS),
+        (None, "b, A a"),
+        (20, "a a b"),
+        (20, "a a b"),
+        (20, "c"),
+        (21, long),
+        (22, long + " z" * 10**5),
+    ]
     result = fingerprints(with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS)))
     found = rows(result)
     assert len(found) == len(set(docs)) and all(re.fullmatch("[0-9a-f]{192}", value) for _, value in found)
@@ -51,7 +59,9 @@ def test_odd_long_and_repeated_texts(spark):
 
 
 def test_likeness_compares_whole_samples(spark):
-    pairs = spark.createDataFrame([("aaaabbbb", "aaaabbbc"), ("aaaa", "aaaa"), ("aaaa", None)], "one string, other string")
+    pairs = spark.createDataFrame(
+        [("aaaabbbb", "aaaabbbc"), ("aaaa", "aaaa"), ("aaaa", None)], "one string, other string"
+    )
     assert rows(pairs.select(likeness("one", "other"))) == [(0.5,), (1.0,), (None,)]
 
 

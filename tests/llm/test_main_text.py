@@ -21,18 +21,28 @@ LINKS = "<ul>" + "<li><a href='/x'>Another page</a></li>" * 6 + "</ul>"
 TALK = f"<p>{ASIDE}</p>" * 9
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article></main><aside>{TALK}</aside>",
-    "named": f"<div id=topNav>{LINKS}</div><div class='cookie-notice'>{ASIDE}</div><div>{BODY}</div><div class=comments>{TALK}",
-    "nameless": f"<div>{LINKS}</div><div>We use cookies, so please agree.</div><div><div>{BODY}</div><div>{LINKS}</div></div><p>(c)",
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}"
+    f"</article></main><aside>{TALK}</aside>",
+    "named": f"<div id=topNav>{LINKS}</div><div class='cookie-notice'>{ASIDE}</div>"
+    f"<div>{BODY}</div><div class=comments>{TALK}",
+    "nameless": f"<div>{LINKS}</div><div>We use cookies, so please agree.</div><div>"
+    f"<div>{BODY}</div><div>{LINKS}</div></div><p>(c)",
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>",
-    "sections": f"<article><header>{TITLE}</header><section>{FIRST}</section><section>{REST}</section></article><p>{ASIDE}",
-    "split": f"{LINKS}<div>{TITLE}<div class=text>{FIRST}</div><div>Buy now</div><div class=text>{REST}</div></div>{LINKS}",
-    "interrupted": f"<article>{TITLE}{FIRST}<div class=ad>{ASIDE}</div>{LINKS}<form>Sign up</form>{REST}<footer>Tags</footer>",
-    "wrapped": f"<form><div class='page sidebar-left'><nav>{LINKS}</nav><div class='post tag-social'>{BODY}</div></div></form>",
+    "sections": f"<article><header>{TITLE}</header><section>{FIRST}</section>"
+    f"<section>{REST}</section></article><p>{ASIDE}",
+    "split": f"{LINKS}<div>{TITLE}<div class=text>{FIRST}</div><div>Buy now</div>"
+    f"<div class=text>{REST}</div></div>{LINKS}",
+    "interrupted": f"<article>{TITLE}{FIRST}<div class=ad>{ASIDE}</div>{LINKS}"
+    f"<form>Sign up</form>{REST}<footer>Tags</footer>",
+    "wrapped": f"<form><div class='page sidebar-left'><nav>{LINKS}</nav>"
+    f"<div class='post tag-social'>{BODY}</div></div></form>",
     "unclosed": f"<title>Site</title><nav>{LINKS}</nav><div><h1>Title<p><b>{ONE}<p>Ok.<p>{TWO}</i><p>{THREE}",
     "breaks": f"{LINKS}<div>{TITLE}{ONE}<br><br>Ok.<br> <br>{TWO}<hr>{THREE}</div>",
     "talkative": f"<article>{BODY}</article><div>{TALK}</div>",
-    "hidden": f"<script>a='<p>x</p>'</script><div>{BODY}<p hidden>no<p style='display: none'>no</p><!-- no --><style>p{{}}</style>",
+    "talkative and nameless": f"<div><div>{BODY}</div><div>{TALK}</div></div>",
+    "anchored": f"<div><h1 id=related-work>Title</h1>{FIRST}{REST}</div>",
+    "hidden": f"<script>a='<p>x</p>'</script><div>{BODY}<p hidden>no"
+    f"<p style='display: none'>no</p><!-- no --><style>p{{}}</style>",
 }
 
 
@@ -48,7 +58,8 @@ def test_the_density_follows_its_formula():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> a&amp;b &lt;c&gt;&#233;&#x1F600;\n\t&nbsp;un<b>bro</b>ken<br>line <a href=x>link</a> </p><p> </p><ul><li>x<li>y"
+    page = "<p> a&amp;b &lt;c&gt;&#233;&#x1F600;\n\t&nbsp;un<b>bro</b>ken<br>line <a href=x>link</a> </p>"
+    page += "<p> </p><ul><li>x<li>y"
     assert extract(page) == "a&b <c>é😀 unbroken line link\n\nx\n\ny"
 
 
@@ -59,7 +70,9 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "text", "<", "&#", "<![x", "</p >"])))
+@given(
+    st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "text", "<", "&#", "<![x", "</p >"]))
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = extract("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

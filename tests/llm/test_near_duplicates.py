@@ -24,7 +24,9 @@ def shingles_of(text, size=5):
 
 def similarity(x, y):
     weights = Counter((x[shingle], y[shingle]) for shingle in x.keys() | y.keys())
-    return sum(n / sum(m * max(c / a, d / b) for (c, d), m in weights.items()) for (a, b), n in weights.items() if a and b)
+    return sum(
+        n / sum(m * max(c / a, d / b) for (c, d), m in weights.items()) for (a, b), n in weights.items() if a and b
+    )
 
 
 def classes_by_all_pairs(docs):
@@ -76,7 +78,9 @@ def test_registers_agree_as_often_as_the_weighted_similarity_says():
 
 
 def test_classes_are_exact_when_groups_span_many_blocks(spark):
-    base, chain = prose(0, 120), list(itertools.accumulate(range(40), lambda text, n: variant(text, n, 2), initial=prose(1, 120)))
+    base, chain = prose(0, 120), list(
+        itertools.accumulate(range(40), lambda text, n: variant(text, n, 2), initial=prose(1, 120))
+    )
     crowd = [variant(base, seed, 1 + seed % 4) for seed in range(150)]
     outskirts = [variant(text, seed, 1) for seed, text in enumerate(crowd[3::4], 1000)]
     at_threshold = [prose(2, 44), prose(2, 54), prose(3, 43), prose(3, 54)]
@@ -85,12 +89,16 @@ def test_classes_are_exact_when_groups_span_many_blocks(spark):
     texts = [*crowd, *outskirts, *chain, *[base] * 50, *at_threshold, *weighted, *long, *ODD_TEXTS, "WORD!", "?!…"]
     docs = [*enumerate(texts), (None, base), (None, prose(6)), (0, prose(7)), (0, crowd[0])]
     table = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS))
-    assert_same_rows(near_duplicate_classes(table, similarity=Similarity(block_bytes=60_000)), classes_by_all_pairs(docs))
+    assert_same_rows(
+        near_duplicate_classes(table, similarity=Similarity(block_bytes=60_000)), classes_by_all_pairs(docs)
+    )
 
 
 def test_a_crowd_of_near_copies_is_settled_without_pairing_its_blocks(spark, monkeypatch):
     visits, link_tiles = [], near_duplicates._link_tiles
-    monkeypatch.setattr(near_duplicates, "_link_tiles", lambda *given: visits.append(given[0].count()) or link_tiles(*given))
+    monkeypatch.setattr(
+        near_duplicates, "_link_tiles", lambda *given: visits.append(given[0].count()) or link_tiles(*given)
+    )
     crowd = documents(spark, [variant(prose(0, 200), seed, 1) for seed in range(1000)])
     classes = near_duplicate_classes(crowd, similarity=Similarity(block_bytes=100_000))
     assert_same_rows(classes, [(doc_id, 0, 1000) for doc_id in range(1000)])

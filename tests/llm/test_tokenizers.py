@@ -21,8 +21,12 @@ from crawlgraph.llm.tables import tokenizer_path
 from tests.helpers import assert_same_rows, rows, table_rows
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 
-TRICKY = st.lists(st.text("  \n\t''strevmld1é▁.\u00a0\u2003漢", max_size=24) | st.text(max_size=24), min_size=1, max_size=8)
-LONG_TEXTS = ["a" * 30_000, " " * 30_000 + "x", "ab" * 700, "word " * 50_000, "".join(random.Random(0).choices("eth", k=9000))]
+TRICKY = st.lists(
+    st.text("  \n\t''strevmld1é▁.\u00a0\u2003漢", max_size=24) | st.text(max_size=24), min_size=1, max_size=8
+)
+LONG_TEXTS = [
+    "a" * 30_000, " " * 30_000 + "x", "ab" * 700, "word " * 50_000, "".join(random.Random(0).choices("eth", k=9000))
+]
 QUICK = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 
@@ -38,7 +42,9 @@ def encoder(vocabulary):
 
 @pytest.fixture(scope="module")
 def library_ids(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -71,7 +77,9 @@ def test_pre_tokens_are_the_matches_of_the_pattern(texts):
     # The regex package knows letters that are newer than the tokenizer's Unicode tables.
     assume(all(unicodedata.category(character) != "Cn" for character in "".join(texts)))
     pieces, offsets = byte_bpe.pre_tokens(pa.array(texts))
-    found = [[piece.decode() for piece in part] for part in np.split(np.array(pieces.to_pylist(), object), offsets[1:-1])]
+    found = [
+        [piece.decode() for piece in part] for part in np.split(np.array(pieces.to_pylist(), object), offsets[1:-1])
+    ]
     assert found == [regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts]
 
 
@@ -121,7 +129,12 @@ def test_a_model_of_another_kind_is_refused(tmp_path):
 
 def test_the_round_trip_of_the_corpus(spark, data_dir, library_ids):
     expected = [
-        (row["doc_id"], len(ids := library_ids(row["text"])), sha256(" ".join(map(str, ids))), sha256(row["text"] or ""))
+        (
+            row["doc_id"],
+            len(ids := library_ids(row["text"])),
+            sha256(" ".join(map(str, ids))),
+            sha256(row["text"] or ""),
+        )
         for row in table_rows(data_dir, "documents")
     ]
     assert_same_rows(queries.token_round_trip(spark, data_dir), expected)

@@ -21,7 +21,9 @@ INSULTS = ("grumblewort", "snarf")
 def training(spark):
     names = ["friend" if n % 5 else INSULTS[n % 2] for n in range(400)]
     texts = [f"{prose(n, 60)}. You {name} there! {prose(n + 1000, 30)}" for n, name in enumerate(names)]
-    labels = [(n, int(n % 5 == 0 or n in (1, 2))) for n in range(400)] + [(None, 1), (3, None), (5, 1), (400, 0), (999, 1)]
+    labels = [(n, int(n % 5 == 0 or n in (1, 2))) for n in range(400)] + [
+        (None, 1), (3, None), (5, 1), (400, 0), (999, 1)
+    ]
     docs = documents(spark, [*texts, None]).union(spark.createDataFrame([(None, "snarf")], DOCUMENTS))
     return with_clashing_columns(docs), with_clashing_columns(spark.createDataFrame(labels, LABELS))
 
@@ -37,7 +39,9 @@ def scored(spark, texts, model):
 
 def test_the_gradient_is_that_of_the_likelihood():
     pick = np.random.default_rng(0)
-    bags = noisy_or.Bags(pick.integers(4, size=30), np.arange(30) // 2, np.arange(15) // 3, np.array([1, 0, 1, 0.5, 0, 1]))
+    bags = noisy_or.Bags(
+        pick.integers(4, size=30), np.arange(30) // 2, np.arange(15) // 3, np.array([1, 0, 1, 0.5, 0, 1])
+    )
 
     def loss(parameters):
         weights, link = noisy_or.unpack(parameters)
@@ -72,7 +76,9 @@ def test_a_text_that_is_toxic_only_in_sum_names_its_worst_sentence(spark):
 
 def test_odd_texts_get_the_least_score(spark, model):
     found = scored(spark, ODD_TEXTS, model)
-    assert [(each.score, each.offending) for each in found] == [(pytest.approx(-math.expm1(-model.link.leak)), [])] * len(found)
+    assert [(each.score, each.offending) for each in found] == [
+        (pytest.approx(-math.expm1(-model.link.leak)), [])
+    ] * len(found)
     assert [each.n_sentences for each in found[:6]] == [0, 0, 0, 0, 0, 1]
 
 

@@ -21,7 +21,9 @@ PAGES = "page_id long, url string"
 def mean_log_likelihood(training, string, order):
     def steps(text):
         symbols = ["begin"] * order + list(text.encode()) + ["end"]
-        return [([tuple(symbols[at - n : at]) for n in range(order + 1)], symbols[at]) for at in range(order, len(symbols))]
+        return [
+            ([tuple(symbols[at - n : at]) for n in range(order + 1)], symbols[at]) for at in range(order, len(symbols))
+        ]
 
     followers = defaultdict(Counter)
     for contexts, symbol in (step for text in training for step in steps(text)):
@@ -42,7 +44,9 @@ def test_log_ratios_are_those_of_witten_bell_models(spark):
     models = count_grams(spark.createDataFrame(examples, "string string, rejected boolean"), 3)
     strings = accepted + rejected + others
     found = dict(rows(log_ratios(spark.createDataFrame(zip(strings, strings), "key string, string string"), models)))
-    expected = {text: mean_log_likelihood(rejected, text, 3) - mean_log_likelihood(accepted, text, 3) for text in strings}
+    expected = {
+        text: mean_log_likelihood(rejected, text, 3) - mean_log_likelihood(accepted, text, 3) for text in strings
+    }
     assert found == pytest.approx(expected, abs=1e-7)
 
 
@@ -57,7 +61,9 @@ def test_the_models_carry_the_rules_over_to_unlisted_hosts(spark):
     words = {False: ["garden", "library", "recipe", "history", "news"], True: ["casino", "pills", "win", "xxx", "news"]}
 
     def url(is_bad, suffix):
-        return "https://{}-{}.{}/{}/{}".format(*pick.choices(words[is_bad], k=2), suffix, *pick.choices(words[is_bad], k=2))
+        return "https://{}-{}.{}/{}/{}".format(
+            *pick.choices(words[is_bad], k=2), suffix, *pick.choices(words[is_bad], k=2)
+        )
 
     listed = [(None, url(n % 3 == 0, "bad" if n % 3 == 0 else "good")) for n in range(900)]
     pages = spark.createDataFrame(listed + [(n, url(n % 2 == 1, "test")) for n in range(200)], PAGES)

@@ -1,6 +1,10 @@
 """From raw documents to token ids: drop toxic documents, near duplicates and benchmark leaks, then encode the rest.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels`` and ``benchmark``.
+
+In every stage a null text counts as empty, so one of all such documents is left after deduplication.
+Texts of any length count whole. A row is judged by its own text, also if its id is null or repeated.
+Further columns pass through, whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -94,4 +94,6 @@ def page_survival(markers: DataFrame) -> DataFrame:
     cohort = Window.partitionBy("cohort")
     at_risk = F.sum(F.col("died") + F.col("censored")).over(cohort.orderBy(F.desc("age_days")))
     survival = F.product(1 - F.col("died") / F.col("at_risk")).over(cohort.orderBy("age_days"))
-    return ends.select("cohort", "age_days", at_risk.alias("at_risk"), "died", "censored").withColumn("survival", survival)
+    return ends.select(
+        "cohort", "age_days", at_risk.alias("at_risk"), "died", "censored"
+    ).withColumn("survival", survival)

@@ -197,7 +197,9 @@ def _without_dot_segments(path: Column) -> Column:
     def remaining(steps: Column) -> Column:
         def levelled(is_up: bool, level: Callable[[Column, Column], Column]) -> Column:
             chosen = F.filter(steps, lambda step: (step["text"] == "/..") == is_up)
-            return F.transform(chosen, lambda step, n: F.struct(level(step["place"], n).alias("level"), step.alias("step")))
+            return F.transform(
+                chosen, lambda step, n: F.struct(level(step["place"], n).alias("level"), step.alias("step"))
+            )
 
         def last_names(ordered: Column) -> Column:
             lasts = F.filter(ordered, lambda item, n: ~F.get(ordered, n + 1)["level"].eqNullSafe(item["level"]))

@@ -50,7 +50,9 @@ def _along_trails(edges: DataFrame, frontier: DataFrame) -> DataFrame:
         while falling:
             sent = lookup(ways, depths.where("fell").withColumnRenamed("id", "src"), "src")
             offers = depths.withColumn("fell", F.lit(False)).union(sent.select("dst", depth + F.col("hops"), "fell"))
-            best = offers.groupBy("id").agg(F.min(depth).alias("depth"), (~F.min(depth).eqNullSafe(known)).alias("fell"))
+            best = offers.groupBy("id").agg(
+                F.min(depth).alias("depth"), (~F.min(depth).eqNullSafe(known)).alias("fell")
+            )
             depths, measured = loop.measure(best, falling=F.count_if("fell"))
             falling, hops = measured["falling"], 2 * hops
             if falling and shortcuts and hops <= count:

@@ -56,4 +56,6 @@ def anchor_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _save_figures(spark: SparkSession, path: str, **figures: float | None) -> None:
-    spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in figures.items())).write.json(path)
+    spark.range(1, numPartitions=1).select(
+        *(F.lit(value).alias(name) for name, value in figures.items())
+    ).write.json(path)

@@ -45,7 +45,9 @@ class Draft:
         """The error events, and the events that count an archive's records."""
         error = F.struct(*(F.col(carrier).alias(name) for name, carrier in _ERROR_CARRIERS.items()))
         kind = F.when(error["ErrorType"].isNull(), IGNORED).otherwise(ERROR)
-        restored = {name: F.col(carrier) for name, carrier in _ARCHIVE_CARRIERS.items()} | {"error": error, "kind": kind}
+        restored = {
+            name: F.col(carrier) for name, carrier in _ARCHIVE_CARRIERS.items()
+        } | {"error": error, "kind": kind}
         return self._read("notes").withColumns(restored).drop(*MARKER_COLUMNS)
 
     def publish(self, output: str) -> None:
@@ -60,14 +62,16 @@ class Draft:
 
 @contextmanager
 def drafted(events: DataFrame, output: str, keys: Sequence[str] = (), folders: Sequence[str] = ()) -> Iterator[Draft]:
-    """Write ``events`` to a hidden place beside ``output``. Markers keep the ``keys`` and are partitioned by ``folders``."""
+    """Write ``events`` to a hidden place beside ``output``, with their ``keys``. ``folders`` partition the markers."""
     spark, is_marker = events.sparkSession, F.col("kind").isin(LINK, VISIT)
     note = {carrier: F.col("error")[name] for name, carrier in _ERROR_CARRIERS.items()}
     is_note = F.col("kind") == ERROR
     if "records" in events.columns:
         note |= {carrier: F.col(name) for name, carrier in _ARCHIVE_CARRIERS.items()}
         is_note |= F.col("records").isNotNull()
-    carried = (F.when(is_marker, F.col(name)).otherwise(note.get(name)).alias(name) for name in (*MARKER_COLUMNS, *folders))
+    carried = (
+        F.when(is_marker, F.col(name)).otherwise(note.get(name)).alias(name) for name in (*MARKER_COLUMNS, *folders)
+    )
     part = F.when(is_marker, "markers").when(is_note, "notes")
     rows = events.select(*keys, *carried, F.explode(F.array_compact(F.array(part))).alias("part"))
     with files.temporary_folder(spark, files.qualify(spark, output).rpartition("/")[0], prefix="_draft") as folder:

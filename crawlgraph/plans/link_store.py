@@ -85,7 +85,7 @@ def merge_markers(markers: DataFrame, store: str) -> None:
 
 
 def _require_store(spark: SparkSession, store: str) -> None:
-    """Spark ignores the files beside partition folders, so adding such folders to another layout would hide its rows."""
+    """Spark ignores files beside partition folders, so adding such folders to another layout would hide its rows."""
     strangers = files.glob(spark, f"{store}/data_origin=*/*=*")
     strangers += [name for name in files.child_names(spark, store) if not name.startswith(("data_origin=", "_", "."))]
     if strangers:

@@ -31,7 +31,7 @@ class Audit(NamedTuple):
 
 
 def audit_markers(markers: DataFrame, output: str) -> Audit:
-    """Split ``markers`` into the tables ``clean`` and ``quarantine`` under ``output``, and write ``counts`` beside them.
+    """Split ``markers`` into the tables ``clean`` and ``quarantine`` under ``output``, with ``counts`` beside them.
 
     A fetch goes into quarantine whole if any of its rows has a fault: ``no_source``; ``bad_status``, for
     a visit; ``no_visit``, for a link whose page was not fetched successfully; or ``bad_link``, for

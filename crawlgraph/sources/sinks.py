@@ -84,7 +84,9 @@ def replace_archives(table: str, archives: DataFrame, write_new: Callable[[str],
         return
     finish_swaps(spark, table)
     escaped = F.regexp_extract("name", r"\Aarchive=([^/]*)/", 1)
-    archive = F.when(escaped == _EMPTY_PARTITION, "").when(escaped != "", F.try_url_decode(replace(escaped, "+", "%2B")))
+    archive = F.when(escaped == _EMPTY_PARTITION, "").when(
+        escaped != "", F.try_url_decode(replace(escaped, "+", "%2B"))
+    )
     outdated = table_files(spark, table).withColumn("archive", archive).join(archives, "archive", "semi")
     swap_files(table, outdated, write_new)
 

@@ -45,7 +45,9 @@ _SCAN_SCHEMA = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "content": pa.binary(),
         "omitted_bytes": pa.int64(),
-        "place": pa.struct({"head": pa.binary(), **dict.fromkeys(("seek_offset", "skip_bytes", "record_bytes"), pa.int64())}),
+        "place": pa.struct(
+            {"head": pa.binary(), **dict.fromkeys(("seek_offset", "skip_bytes", "record_bytes"), pa.int64())}
+        ),
         "damage": pa.struct(dict.fromkeys(ERROR_COLUMNS, pa.string())),
     }
 )

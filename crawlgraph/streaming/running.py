@@ -43,7 +43,11 @@ def start_stream(
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = _FILES_PER_BATCH, names: str = "*"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = _FILES_PER_BATCH,
+    names: str = "*",
 ) -> DataFrame:
     """Read the Parquet files that arrive in ``folder``, and whose ``names`` match a glob pattern, as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", names)

@@ -11,7 +11,17 @@ from crawlgraph.plans.repack import repack_archives
 from crawlgraph.plans.revisits import resolve_revisits
 from crawlgraph.sources.sinks import read_errors
 from crawlgraph.sources.tables import TABLE_SCHEMAS, restore_archives
-from tests.helpers import assert_same_rows, http_response, link, markers, rows, table_rows, visit, warc_record, write_files
+from tests.helpers import (
+    assert_same_rows,
+    http_response,
+    link,
+    markers,
+    rows,
+    table_rows,
+    visit,
+    warc_record,
+    write_files,
+)
 from tests.models import records
 
 
@@ -40,7 +50,9 @@ def test_pages_are_fetched_by_any_spelling_of_their_url(spark, tmp_path):
     halves = gzip.compress(first[:9]), gzip.compress(b""), gzip.compress(first[9:] + second)
     write_files(tmp_path / "in", {"plain": first + second, "cut": b"".join(halves) + b"\x1f\x8b"})
     main(["index", f"{tmp_path}/in", f"{tmp_path}/index"])
-    fetched = fetch_captures(f"{tmp_path}/index", spark.createDataFrame([("HTTPS://A.test/2#x",), (None,)], "url string"))
+    fetched = fetch_captures(
+        f"{tmp_path}/index", spark.createDataFrame([("HTTPS://A.test/2#x",), (None,)], "url string")
+    )
     places = [(len(first), 0, second[:-4]), (len(halves[0] + halves[1]), len(first) - 9, second[:-4])]
     assert_same_rows(fetched.select("seek_offset", "skip_bytes", "record"), places)
     assert rows(spark.read.parquet(f"{tmp_path}/index/damage").select("file")) == [(f"{tmp_path}/in/cut",)]
@@ -48,13 +60,17 @@ def test_pages_are_fetched_by_any_spelling_of_their_url(spark, tmp_path):
 
 def test_repacked_archives_are_sound_even_and_complete(spark, data_dir, tmp_path):
     old, target, new, crawl_bytes = old_records(data_dir), 20_000, defaultdict(list), defaultdict(int)
-    for place in repack_archives(restore_archives(spark, data_dir), str(tmp_path), target).orderBy("new_record_no").collect():
+    for place in repack_archives(
+        restore_archives(spark, data_dir), str(tmp_path), target
+    ).orderBy("new_record_no").collect():
         new[place.new_file, place.data_origin].append(place)
         crawl_bytes[place.data_origin] += place.record_bytes
     assert sorted(name for name, _ in new) == sorted(path.name for path in (tmp_path / "archives").iterdir())
     for (name, crawl), places in new.items():
         content, sizes = (tmp_path / "archives" / name).read_bytes(), [place.record_bytes for place in places]
-        assert records.archive_records(content) == ([old.pop((place.file, place.record_no))[1] for place in places], None)
+        assert records.archive_records(content) == (
+            [old.pop((place.file, place.record_no))[1] for place in places], None
+        )
         assert hashlib.sha1(gzip.decompress(content)[: sizes[0]]).hexdigest() == places[0].record_sha1
         assert sum(sizes) - max(sizes) <= target
         assert sum(origin == crawl for _, origin in new) <= crawl_bytes[crawl] / target + 1
@@ -77,8 +93,12 @@ def test_a_revisit_takes_the_links_of_the_last_capture_until_then(spark, tmp_pat
     page, day = "http://p", 86400
     store = [visit(page, 10), *[link(page, "a", 10, secure=secure) for secure in (True, False)], visit(page, 20, "404")]
     store += [visit(page, day + 30), link(page, "b", day + 30)]
-    delivered = [revisit(1, "1970-01-01T00:00:09Z"), revisit(2, "1970-01-02T00:00:29Z"), revisit(3, "1970-01-02T00:00:30Z")]
-    delivered += [revisit(4, "1970-01-02T00:00:30Z", "304 X"), revisit(5, "never"), revisit(6, "1970-01-09T00:00:00Z", position=1)]
+    delivered = [
+        revisit(1, "1970-01-01T00:00:09Z"), revisit(2, "1970-01-02T00:00:29Z"), revisit(3, "1970-01-02T00:00:30Z")
+    ]
+    delivered += [
+        revisit(4, "1970-01-02T00:00:30Z", "304 X"), revisit(5, "never"), revisit(6, "1970-01-09T00:00:00Z", position=1)
+    ]
     table = spark.createDataFrame(delivered, TABLE_SCHEMAS["warc_records"])
     result = resolve_revisits(table, markers(spark, store), f"{tmp_path}/markers", f"{tmp_path}/errors")
     visits = [(1, None, 9), (2, 10, day + 29), (3, day + 30, day + 30), (4, None, day + 30)]
@@ -100,7 +120,9 @@ def test_the_supplied_revisits(spark, data_dir):
         for page in records.record_markers(as_response, row["data_origin"])[0][-1:]:
             date, host, secure, source = page[:4]
             original = max((at for at in captures[source] if at <= date and source and page[6] == "200"), default=None)
-            copies = [(date, host, secure or was, source, *found, page[8]) for found, was in links[source, original].items()]
+            copies = [
+                (date, host, secure or was, source, *found, page[8]) for found, was in links[source, original].items()
+            ]
             expected += [(row["record_id"], original, *marker) for marker in (page, *copies)]
     assert any(row[1] for row in expected)
     assert_same_rows(queries.revisit_resolution(spark, data_dir), expected)

@@ -221,8 +221,12 @@ def test_crawl_depth_follows_long_trails_in_few_passes(spark, monkeypatch):
     monkeypatch.setattr(Loop, "cut", lambda *arguments: passes.append(1) or cut(*arguments))
     steps = {step for a, b in zip(trail, trail[1:]) for step in ((a, b), (b, a), (b, trail[0]))}
     steps |= {(page, f"{page}/leaf{n}") for page in trail[::50] for n in range(20)}
-    steps |= {(trail[300], trail[900]), (trail[1500], "detour"), ("detour", trail[1502]), ("ring", "gnir"), ("gnir", "ring")}
-    result = crawl_depth(markers(spark, [link(*step) for step in steps]), spark.createDataFrame([(trail[0], None)], START_SCHEMA))
+    steps |= {
+        (trail[300], trail[900]), (trail[1500], "detour"), ("detour", trail[1502]), ("ring", "gnir"), ("gnir", "ring")
+    }
+    result = crawl_depth(
+        markers(spark, [link(*step) for step in steps]), spark.createDataFrame([(trail[0], None)], START_SCHEMA)
+    )
     assert_same_rows(result, depths_and_parents(steps, trail[:1]))
     assert len(passes) <= 20
 

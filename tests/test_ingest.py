@@ -144,7 +144,9 @@ def test_task_output_left_by_a_killed_run_is_not_published_by_the_next(spark, tm
 
 def test_a_swap_that_stops_midway_hides_no_archive_and_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     def version(origin, *names):
-        return markers(spark, MARKERS[:1]).withColumns({"data_origin": F.lit(origin), "archive": F.explode(F.lit([*names]))})
+        return markers(spark, MARKERS[:1]).withColumns(
+            {"data_origin": F.lit(origin), "archive": F.explode(F.lit([*names]))}
+        )
 
     def published():
         return read_markers(spark, f"{tmp_path}/out", archive="string").select("archive", "data_origin")
@@ -181,7 +183,8 @@ def test_all_commands_can_share_the_default_error_log(spark, tmp_path):
     write_files(tmp_path, {f"{job}/{job}": SOUND + REJECTED for job in jobs})
     record = (1, "x/merge", 0, "crawl", None, "response", "application/http", "never", "http://a.test", b"")
     spark.createDataFrame([record], TABLE_SCHEMAS["warc_records"]).write.parquet(f"{tmp_path}/records")
-    commands = [f"{job.rstrip('12')} {job} {job}-out crawl" + f" {job}-state" * job.startswith("watch") for job in jobs]
+    commands = [f"{job.rstrip('12')} {job} {job}-out crawl" for job in jobs]
+    commands[2:4] = [f"{commands[n]} {tmp_path}/{jobs[n]}-state" for n in (2, 3)]
 
     system, folder = files._hadoop(spark, str(tmp_path))
     usual_folder = system.getWorkingDirectory()
@@ -193,6 +196,7 @@ def test_all_commands_can_share_the_default_error_log(spark, tmp_path):
         for commit in (tmp_path / "watch1-state/commits").glob("*0*"):
             commit.unlink()
         main(commands[2].split())
+        assert (tmp_path / "watch1-out/_replaced").exists()
     finally:
         system.setWorkingDirectory(usual_folder)
     logged = read_errors(spark, f"{tmp_path}/errors", archive="string").select("archive")
@@ -200,7 +204,9 @@ def test_all_commands_can_share_the_default_error_log(spark, tmp_path):
 
 
 def test_row_groups_and_pages_have_the_sizes_of_the_store(spark, tmp_path):
-    noise = spark.range(400_000, numPartitions=1).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("noise"))
+    noise = spark.range(400_000, numPartitions=1).select(
+        F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("noise")
+    )
     (written,) = write_markers(noise, f"{tmp_path}/table").inputFiles()
     assert 6 << 20 < pq.read_metadata(files.open_system(written)[1]).row_group(0).total_byte_size < 9 << 20
     assert PARQUET_OPTIONS["parquet.page.size"] == 2 << 20

@@ -166,16 +166,22 @@ def test_predictions_are_the_best_of_all_pairs_though_hubs_offer_few(spark, monk
     monkeypatch.setattr(link_prediction, "HUB_DEGREE", 6)
     monkeypatch.setattr(link_prediction, "_learn_weights", lambda *_: weights)
     edges = {tuple(f"h{n}" for n in pick.sample(range(200), 2)) for _ in range(250)}
-    edges |= {(f"hub{hub}", f"h{n}")[:: pick.choice([1, -1])] for hub in range(4) for n in pick.sample(range(200), 40 + hub)}
+    edges |= {
+        (f"hub{hub}", f"h{n}")[:: pick.choice([1, -1])] for hub in range(4) for n in pick.sample(range(200), 40 + hub)
+    }
     neighbours, in_degree = graphs.undirected(edges), Counter(target for _, target in edges)
 
     def score(source, target):
-        degrees, links_back = [len(neighbours[n]) for n in neighbours[source] & neighbours[target]], (target, source) in edges
+        degrees, links_back = [
+            len(neighbours[n]) for n in neighbours[source] & neighbours[target]
+        ], (target, source) in edges
         introductions = sum(1 / d for d in degrees if d <= 6) or (not links_back) / min(degrees, default=math.inf)
         return np.dot(list(weights.values()), [math.log1p(in_degree[target]), links_back, introductions])
 
     found = defaultdict(list)
-    for source, _, target, value in sorted(rows(predict_links(markers(spark, [link(f"http://{a}", f"http://{b}") for a, b in edges]), 1).rows)):
+    for source, _, target, value in sorted(
+        rows(predict_links(markers(spark, [link(f"http://{a}", f"http://{b}") for a, b in edges]), 1).rows)
+    ):
         assert value == pytest.approx(score(source, target), abs=1e-5)
         found[source].append(value)
     for source, linked in graphs.successors(edges).items():

@@ -112,7 +112,9 @@ def test_a_merge_into_another_layout_is_refused_before_any_write(spark, data_dir
     with pytest.raises(ValueError, match="not a link store"):
         merge_markers(markers(spark, [visit("q")]), f"{tmp_path}/table")
     with pytest.raises(ValueError, match="not a link store"):
-        main(["merge", f"{data_dir}/warc_records.parquet", f"{tmp_path}/table", "x", "--errors-path", f"{tmp_path}/log"])
+        main(
+            ["merge", f"{data_dir}/warc_records.parquet", f"{tmp_path}/table", "x", "--errors-path", f"{tmp_path}/log"]
+        )
     assert set(tmp_path.rglob("*")) == before
 
 

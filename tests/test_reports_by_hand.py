@@ -10,8 +10,14 @@ IN_1971 = 400 * DAY
 
 
 def test_domain_graph(spark, tmp_path):
-    store = [link("http://www.a.co.example/1", "http://x.city.region.test", 5), link("http://a.co.example", "http://city.region.test", 9)]
-    store += [link("http://a.co.example", target, 7) for target in ("http://m.a.co.example", "http://x.y.z.region.test", "http://1.2.3.4")]
+    store = [
+        link("http://www.a.co.example/1", "http://x.city.region.test", 5),
+        link("http://a.co.example", "http://city.region.test", 9),
+    ]
+    store += [
+        link("http://a.co.example", target, 7)
+        for target in ("http://m.a.co.example", "http://x.y.z.region.test", "http://1.2.3.4")
+    ]
     rules = [("co.example",), ("*.region.test",), ("!city.region.test",)]
     expected = [("city.region.test", 2, 2, 5, 9), ("y.z.region.test", 1, 1, 7, 7), ("1.2.3.4", 1, 1, 7, 7)]
     result = queries.domain_graph(spark, write_tables(tmp_path, stored_markers=store, suffix_rules=rules))
@@ -20,21 +26,35 @@ def test_domain_graph(spark, tmp_path):
 
 def test_link_rot(spark, tmp_path):
     store = [link("p", target, 10) for target in ("alive", "moved", "dead", "unclear", "early", "never", "alive")]
-    store += [visit("alive", 10), visit("alive", 10, "404"), visit("moved", 11, "301"), visit("dead", 11), visit("dead", 12, "410")]
+    store += [
+        visit("alive", 10),
+        visit("alive", 10, "404"),
+        visit("moved", 11, "301"),
+        visit("dead", 11),
+        visit("dead", 12, "410"),
+    ]
     store += [visit("unclear", 11, "500"), visit("early", 9), link("p", "dead", IN_1971), link("q", "dead", IN_1971)]
     result = queries.link_rot(spark, write_tables(tmp_path, stored_markers=store))
     assert_same_rows(result, [(1970, 6, 1, 1, 1, 1, 2, 0.25), (1971, 1, 0, 0, 0, 0, 1, None)])
 
 
 def test_https_adoption(spark, tmp_path):
-    store = [visit("http://a.test"), visit("http://b.test:8/x", secure=True), visit("http://d.test", status="404", secure=True)]
+    store = [
+        visit("http://a.test"),
+        visit("http://b.test:8/x", secure=True),
+        visit("http://d.test", status="404", secure=True),
+    ]
     store += [visit(f"http://{host}.test", IN_1971, secure=host != "d") for host in "abcd"]
     result = queries.https_adoption(spark, write_tables(tmp_path, stored_markers=store))
     assert_same_rows(result, [(1970, "test", 2, 1, 0, 0.5), (1971, "test", 4, 3, 1, 0.75)])
 
 
 def test_crawler_traps(spark, tmp_path):
-    store = [link("p", f"http://a/{stem}?day={n}&view={n % 2}") for stem, count in (("trap", 20), ("fine", 19)) for n in range(count)]
+    store = [
+        link("p", f"http://a/{stem}?day={n}&view={n % 2}")
+        for stem, count in (("trap", 20), ("fine", 19))
+        for n in range(count)
+    ]
     store += [visit("http://a/trap?day=0&view=0"), visit("http://a/trap?day")]
     result = queries.crawler_traps(spark, write_tables(tmp_path, stored_markers=store))
     assert_same_rows(result, [("http://a/trap", 21, 2, "day", 21)])
@@ -54,12 +74,18 @@ def test_error_log_summary(spark, tmp_path):
     lines = [("a.json.gz", entry.format(*fields)) for fields in (("p", "y"), ("p", "x"), ("", "y"), ("q", "x"))]
     lines += [("b", entry.format("", "")), ("b", entry.format("p", "cut")[:-1]), ("b", "")]
     result = queries.error_log_summary(spark, write_tables(tmp_path, error_lines=lines))
-    expected = [("a", "Not an URL", 4, 2, "x", False), ("b", "Not an URL", 1, 0, "", True), ("b", "unreadable", 1, 0, None, True)]
+    expected = [
+        ("a", "Not an URL", 4, 2, "x", False),
+        ("b", "Not an URL", 1, 0, "", True),
+        ("b", "unreadable", 1, 0, None, True),
+    ]
     assert_same_rows(result, expected)
 
 
 def test_page_survival(spark, tmp_path):
-    store = [visit(page) for page in "abcd"] + [visit("a", DAY, "404"), visit("a", 9 * DAY, "404"), visit("d", 3 * DAY, "410")]
+    store = [visit(page) for page in "abcd"] + [
+        visit("a", DAY, "404"), visit("a", 9 * DAY, "404"), visit("d", 3 * DAY, "410")
+    ]
     store += [visit("b", DAY, "404"), visit("b", 2 * DAY), visit("b", 2 * DAY, "404"), visit("c", 4 * DAY - 1)]
     result = queries.page_survival(spark, write_tables(tmp_path, stored_markers=store))
     assert_same_rows(result, [(1970, 1, 4, 1, 0, 0.75), (1970, 2, 3, 0, 1, 0.75), (1970, 3, 2, 1, 1, 0.375)])

@@ -111,4 +111,6 @@ def test_very_long_urls_do_not_overflow_the_stack(spark):
 
 def test_a_megabyte_of_dot_segments_is_resolved_quickly(spark):
     url = "http://a.test" + "/dir/." * 100_000 + "/.." * 99_999 + "/page"
-    assert spark.createDataFrame([(url,)], "url string").select(normalize_url(F.col("url"))).first()[0] == "http://a.test/dir/page"
+    assert spark.createDataFrame([(url,)], "url string").select(
+        normalize_url(F.col("url"))
+    ).first()[0] == "http://a.test/dir/page"

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
 from crawlgraph.llm.role_repair import ASSISTANT, START, STATES, SYSTEM, TOOL, UNKNOWN, USER, Costs, RoleRepair
@@ -33,6 +33,9 @@ _RESULT = """text string, messages array<struct<role: string, content: string, n
     assistant_spans array<struct<start: long, end: long>>, n_turns int, n_merged int, n_relabelled int, n_inserted int,
     cost double"""
 _PARTS_AT_ONCE = 256
+# The state before a part, the role of its first turn, the state after it unless it is the last, and
+# whether the next part continues its last message.
+_SEAMS = pa.list_(pa.struct({"entry": pa.int32(), "first": pa.int32(), "leave": pa.int32(), "goes_on": pa.bool_()}))
 
 
 class Template(NamedTuple):
@@ -78,7 +81,7 @@ def format_chats(
     rows = turns.select(F.struct(F.col(id_column).alias("id")).alias("chat"), turn.alias("turn"))
     long = materialize(rows.groupBy("chat").count().where(F.col("count") > part_turns).select("chat"), "long_chats")
     whole = lookup(rows, long, "chat", "left_anti").groupBy("chat").agg(_in_order())
-    whole = whole.withColumns({"part": F.lit(0), "entry": F.lit(START), "leave": F.lit(None), "goes_on": F.lit(False)})
+    whole = whole.withColumns({"part": F.lit(0), "seams": F.lit(None)})
     parts = whole.unionByName(_parts(lookup(rows, long, "chat", "left_semi"), repair, part_turns))
 
     schema = StructType.fromDDL(_RESULT)
@@ -91,10 +94,9 @@ def format_chats(
             for start in range(0, len(batch), _PARTS_AT_ONCE):
                 yield pa.array([render(**part) for part in batch.slice(start, _PARTS_AT_ONCE).to_pylist()], arrow_type)
 
-    plan = F.struct(F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"), "entry", "leave", "goes_on")
-    return parts.select("chat.id", "part", rendered(plan).alias("result")).select("id", "part", "result.*").toDF(
-        id_column, "part", *schema.names
-    )
+    plan = F.struct(F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"), "seams")
+    results = parts.select("chat.id", "part", rendered(plan).alias("result"))
+    return results.select(F.col("id").alias(id_column), "part", "result.*")
 
 
 def _role_code(role_column: str) -> Column:
@@ -107,10 +109,10 @@ def _in_order() -> Column:
 
 
 def _parts(rows: DataFrame, repair: RoleRepair, part_turns: int) -> DataFrame:
-    """Cut conversations into parts, with the states in which the best repair enters and leaves each.
+    """Cut conversations into parts, each with the ``seams`` that the best repair gives it.
 
-    ``goes_on`` tells that the next part's first turn merges into this one's last message. To know
-    that, each part is summed up in two steps: its first turn, and the others.
+    A part is summed up in two steps, its first turn and the others, so that both sides of a seam agree
+    on whether a message runs across it.
     """
     numbered = number_rows(rows.distinct(), ["chat"], ["turn"], "number")
     part = F.floor((F.col("number") - 1) / part_turns).cast("int").alias("part")
@@ -121,28 +123,25 @@ def _parts(rows: DataFrame, repair: RoleRepair, part_turns: int) -> DataFrame:
         steps = [[repair.transfer(given[:1]), repair.transfer(given[1:])] for given in roles.to_pylist()]
         return pa.array(steps, pa.list_(pa.list_(pa.list_(pa.float64()))))
 
-    @F.arrow_udf("array<struct<entry: int, leave: int, goes_on: boolean>>")
+    @F.arrow_udf(from_arrow_type(_SEAMS))
     def seams(chats: pa.Array) -> pa.Array:
         found = []
         for steps in chats:
             states = repair.waypoints(steps.as_py())
-            firsts, lasts = states[2::2], states[1:-1:2]
-            goes_on = [first == last for first, last in zip(firsts, lasts)]
-            found.append(list(zip([START, *lasts], [*lasts, None], [*goes_on, False])))
-        return pa.array(found, pa.list_(pa.struct({"entry": pa.int32(), "leave": pa.int32(), "goes_on": pa.bool_()})))
+            firsts, lasts = states[::2], states[1:-1:2]
+            goes_on = [first == last for first, last in zip(firsts[1:], lasts)]
+            found.append(list(zip([START, *lasts], firsts, [*lasts, None], [*goes_on, False])))
+        return pa.array(found, _SEAMS)
 
     summaries = parts.select("chat", F.struct("part", transfers("turns.role").alias("steps")).alias("summary"))
     chats = summaries.groupBy("chat").agg(F.flatten(F.sort_array(F.collect_list("summary"))["steps"]).alias("steps"))
-    settled = chats.select("chat", F.posexplode(seams("steps")).alias("part", "seam")).select("chat", "part", "seam.*")
+    settled = chats.select("chat", F.posexplode(seams("steps")).alias("part", "seams"))
     return lookup(parts, settled, ["chat", "part"], "left")
 
 
-def _render(
-    repair: RoleRepair, template: Template, roles: list[
-        int
-    ], texts: list[str], entry: int, leave: int | None, goes_on: bool
-) -> dict:
-    assigned, cost = repair.assign(roles, entry, leave)
+def _render(repair: RoleRepair, template: Template, roles: list[int], texts: list[str], seams: dict | None) -> dict:
+    entry, first, leave, goes_on = seams.values() if seams else (START, None, None, False)
+    assigned, cost = repair.assign(roles, entry, first, leave)
     is_continued = assigned[0] == entry
     messages, state = [(entry, [])] if is_continued else [], entry
     for role, text in zip(assigned, texts):

@@ -14,6 +14,7 @@ from crawlgraph.llm.archives import write_archives
 from crawlgraph.llm.capture_index import build_capture_index, capture_histories
 from crawlgraph.llm.chat import format_chats
 from crawlgraph.llm.decontamination import contamination
+from crawlgraph.llm.fingerprints import fingerprints
 from crawlgraph.llm.main_text import main_text
 from crawlgraph.llm.near_duplicates import near_duplicate_classes
 from crawlgraph.llm.phrase_index import build_index, search
@@ -98,6 +99,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, so that versions of it can be compared without their texts."""
+    return fingerprints(load_texts(spark, data_dir, "documents"))
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the roles of every conversation and render it as training text."""
     return format_chats(load_table(spark, data_dir, "conversations"))

@@ -46,9 +46,16 @@ class RoleRepair:
         """Return the least cost of the turns from each state to each state."""
         return [_cheapest_paths(entry, map(self._moves.get, roles))[0] for entry in FOLLOWERS]
 
-    def assign(self, roles: Sequence[int], entry: int = START, leave: int | None = None) -> tuple[list[int], float]:
-        """Return the best role for each turn and the cost, up to the state ``leave`` or else to a legal end."""
-        return self._best(entry, [self._moves[role] for role in roles], leave)
+    def assign(
+        self, roles: Sequence[int], entry: int = START, first: int | None = None, leave: int | None = None
+    ) -> tuple[list[int], float]:
+        """Return the best role for each turn and the cost, up to the state ``leave`` or else to a legal end.
+
+        ``first`` fixes the role of the first turn.
+        """
+        steps = [self._moves[role] for role in roles]
+        steps[0] = [move for move in steps[0] if first in (None, move[1])]
+        return self._best(entry, steps, leave)
 
     def waypoints(self, transfers: Sequence[list[list[float]]]) -> list[int]:
         """Return the state after each part of a conversation in its best repair, given each part's :meth:`transfer`."""

@@ -77,10 +77,10 @@ def test_each_kind_of_repair_and_odd_row(spark):
     assert len(chats[2].assistant_spans) == 2
 
 
-@pytest.mark.parametrize("part_turns", [1, 7])
+@pytest.mark.parametrize("part_turns", [1, 4, 7])
 def test_long_conversations_are_repaired_exactly_in_parts(spark, part_turns):
     pick = random.Random(part_turns)
-    chats = {key: pick.choices("uuuaaast?", k=length) for key, length in [(None, 300), *enumerate(range(1, 20))]}
+    chats = {key: pick.choices("uuuaaast?", k=length) for key, length in [(None, 6000), *enumerate(range(1, 20))]}
     turns = [(key, 10 * n, NAMES[role], f"t{n}") for key, roles in chats.items() for n, role in enumerate(roles)]
     parts = defaultdict(list)
     for row in format_chats(spark.createDataFrame(turns, TURNS), part_turns=part_turns).orderBy("part").collect():

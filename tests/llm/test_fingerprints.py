@@ -7,8 +7,9 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from crawlgraph.llm.__main__ import main
 from crawlgraph.llm.fingerprints import fingerprints, likeness
-from tests.helpers import final_plan, rows
+from tests.helpers import final_plan, rows, table_rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Pairs of bags, as the counts of the same words in each.
@@ -67,3 +68,9 @@ def test_likeness_compares_whole_samples(spark):
 
 def test_an_empty_table(spark):
     assert fingerprints(documents(spark, []), samples=2).collect() == []
+
+
+def test_the_command_gives_equal_documents_equal_fingerprints(spark, data_dir, tmp_path):
+    main(["document_fingerprints", data_dir, "--output", f"{tmp_path}/result"])
+    found, docs = dict(rows(spark.read.parquet(f"{tmp_path}/result"))), table_rows(data_dir, "documents")
+    assert len({(row["text"], found[row["doc_id"]]) for row in docs}) == len({row["text"] for row in docs})

@@ -24,6 +24,8 @@ _CLUSTERING = ("data_origin", "source_host", "source", "date", "link")
 # No task writes out more copies of one row than this.
 COPIES_PER_TASK = 100_000
 
+_LOTS = 1 << 16
+
 
 def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Write ``markers`` to a new store without the rows of repeated loads, and return it.
@@ -78,9 +80,11 @@ def merge_markers(markers: DataFrame, store: str) -> None:
     fetches = materialize(markers.select(*FETCH).distinct(), "fetches")
     crawls, first, last = fetches.agg(F.collect_set("data_origin"), F.min("date"), F.max("date")).first()
     stored = _stored_rows(spark, store).where(F.col("data_origin").isin(crawls))
-    nearby = stored.where(F.col("date").between(F.lit(first), F.lit(last))).select(*FETCH, "name").distinct()
-    outdated = materialize(lookup(nearby, fetches, FETCH, "semi").select("name").distinct(), "outdated")
-    kept = lookup(lookup(stored, outdated, "name", "semi"), fetches, FETCH, "anti").select(*MARKER_COLUMNS)
+    nearby = stored.where(F.col("date").between(F.lit(first), F.lit(last))).select(*FETCH, "name", "lot").distinct()
+    outdated = materialize(lookup(nearby, fetches, FETCH, "semi").select("name", "lot").distinct(), "outdated")
+    lots = ", ".join(str(row.lot) for row in outdated.select("lot").distinct().collect())
+    rewritten = lookup(stored.where(f"lot IN ({lots or 'NULL'})"), outdated, "name", "semi")
+    kept = lookup(rewritten, fetches, FETCH, "anti").select(*MARKER_COLUMNS)
     swap_files(store, outdated, marker_writer(kept.unionByName(markers)).partitionBy("data_origin").save)
 
 
@@ -93,6 +97,11 @@ def _require_store(spark: SparkSession, store: str) -> None:
 
 
 def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Read the store with the ``name`` of each row's file within it: a crawl's folder and a file name."""
+    """Read the store with the ``name`` of each row's file within it: a crawl's folder and a file name.
+
+    Files are also hashed into a fixed number of lots. A filter on ``lot`` keeps Spark from opening the others.
+    """
     name = F.url_decode(replace(F.substring_index("_metadata.file_path", "/", -2), "+", "%2B"))
-    return spark.read.schema(MARKER_SCHEMA).parquet(store).withColumn("name", name).fillna({"data_origin": ""})
+    lot = F.pmod(F.hash("_metadata.file_name"), F.lit(_LOTS))
+    stored = spark.read.schema(MARKER_SCHEMA).parquet(store)
+    return stored.withColumns({"name": name, "lot": lot}).fillna({"data_origin": ""})

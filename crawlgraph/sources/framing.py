@@ -10,6 +10,8 @@ from crawlgraph.functions.text import WHITE_SPACE
 from crawlgraph.sources.compression import DamagedData
 
 _PIECE_BYTES = 1 << 20
+# A file without line breaks is no archive, and must not be held whole to find that out.
+_ENDLESS_LINE_BYTES = 64 << 20
 _EMPTY_LINES = (b"\r\n", b"\n")
 _HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 
@@ -36,7 +38,7 @@ def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
     With ``html_only``, a payload whose HTTP head rules out HTML is yielded without its body, so
     that images and videos of any size are read past instead of held in memory.
     """
-    while version_line := stream.readline():
+    while version_line := _read_line(stream):
         if version_line in _EMPTY_LINES:
             continue
         headers, header_lines = _read_headers(stream)
@@ -50,9 +52,16 @@ def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
             raise DamagedData("no empty lines after the payload")
 
 
+def _read_line(stream: BinaryIO) -> bytes:
+    line = stream.readline(_ENDLESS_LINE_BYTES)
+    if len(line) == _ENDLESS_LINE_BYTES:
+        raise DamagedData("a header line does not end")
+    return line
+
+
 def _read_headers(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
     headers, lines = {}, []
-    while (line := stream.readline()) not in _EMPTY_LINES:
+    while (line := _read_line(stream)) not in _EMPTY_LINES:
         if not line:
             raise DamagedData("the record ends within its headers")
         lines.append(line)

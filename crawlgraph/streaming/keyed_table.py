@@ -5,58 +5,90 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph import files
+from crawlgraph.functions.dates import DAY, period_start
 from crawlgraph.operators.skew import top_per_group
+from crawlgraph.runtime import quick_listing
 from crawlgraph.sources.sinks import batch_folder, partition_value
 
+_PERIOD_SECONDS = 7 * DAY
+_FOLD_SCHEMA = "period long, snapshot long"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per value of ``keys``.
 
     A batch writes only its changed rows, to ``changes/batch=<n>``, so its cost does not grow with
-    the table. Readers take each key's row from the newest batch. Every ``fold_after`` batches the
-    table is written whole to ``snapshots/batch=<n>``, and readers need nothing older. Folders count
-    only once committed, and writing a batch again replaces it.
+    the table. Readers take each key's row from the newest batch. Folders count only once committed,
+    and writing a batch again replaces it.
+
+    Every ``fold_after`` batches, the changes are folded into the stored rows. These are kept by the
+    week of ``time_key``, one of the keys in epoch seconds, and only weeks with changes are written
+    again, to ``snapshots/batch=<n>``. Then ``folds/batch=<n>`` lists the snapshot that holds each
+    week. Without a ``time_key``, the table is folded whole.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: str
+    time_key: str | None = None
     fold_after: int = 100
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows, one per key, of a numbered batch."""
-        rows.write.parquet(batch_folder(self.spark, f"{self.path}/changes", batch))
-        if (batch + 1) % self.fold_after == 0 and not files.is_complete(self.spark, self._folder("snapshots", batch)):
-            self.read().write.parquet(batch_folder(self.spark, f"{self.path}/snapshots", batch))
+        rows.write.parquet(self._vacant("changes", batch))
+        if (batch + 1) % self.fold_after == 0 and not files.is_complete(self.spark, self._folder("folds", batch)):
+            self._fold(batch)
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        newest_snapshot = self._committed("snapshots", after=-1)[-1:]
-        changes = self._committed("changes", after=max(newest_snapshot, default=-1))
-        changed = self._load("changes", changes)
+        return self._merged(*self._contents())
+
+    def _fold(self, batch: int) -> None:
+        snapshots, changed = self._contents()
+        touched = {period for (period,) in changed.select(self._period()).distinct().collect()}
+        merged = self._merged({period: snapshots[period] for period in touched & snapshots.keys()}, changed)
+        by_period = merged.withColumn("period", self._period()).hint("rebalance", "period")
+        by_period.write.partitionBy("period").parquet(self._vacant("snapshots", batch))
+        listed = list((snapshots | dict.fromkeys(touched, batch)).items())
+        self.spark.createDataFrame(listed, _FOLD_SCHEMA).coalesce(1).write.parquet(self._vacant("folds", batch))
+
+    def _contents(self) -> tuple[dict[int, int], DataFrame]:
+        """Return the snapshot of each period, whose number the calendar bounds, and the changes since the last fold."""
+        folded, snapshots = max(self._committed("folds", after=-1), default=-1), {}
+        if folded >= 0:
+            snapshots = dict(self.spark.read.schema(_FOLD_SCHEMA).parquet(self._folder("folds", folded)).collect())
+        reader = self.spark.read.schema(f"{self.schema}, batch long")
+        if batches := self._committed("changes", after=folded):
+            reader = reader.option("basePath", f"{self.path}/changes")
+        return snapshots, reader.parquet(*(self._folder("changes", batch) for batch in batches))
+
+    def _merged(self, snapshots: dict[int, int], changed: DataFrame) -> DataFrame:
         newest = top_per_group(changed, self.keys, [F.desc("batch")], 1).drop("batch", "rank")
-        if not newest_snapshot:
+        if not snapshots:
             return newest
-        snapshot = self._load("snapshots", newest_snapshot).drop("batch")
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
-        return snapshot.join(changed.select(*self.keys), same_key, "anti").union(newest)
+        folders = (f"{self._folder('snapshots', batch)}/period={period}" for period, batch in snapshots.items())
+        with quick_listing(self.spark):
+            stored = self.spark.read.schema(self.schema).parquet(*folders)
+        same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
+        return stored.join(changed.select(*self.keys), same_key, "anti").union(newest)
+
+    def _period(self) -> Column:
+        time = F.coalesce(self.time_key, F.lit(0)) if self.time_key else F.lit(0)
+        return period_start(time, _PERIOD_SECONDS)
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/batch={batch}"
 
+    def _vacant(self, kind: str, batch: int) -> str:
+        return batch_folder(self.spark, f"{self.path}/{kind}", batch)
+
     def _committed(self, kind: str, after: int) -> list[int]:
         names = files.child_names(self.spark, f"{self.path}/{kind}", prefix="batch=")
         later = sorted(batch for name in names if (batch := int(partition_value(name))) > after)
         return [batch for batch in later if files.is_complete(self.spark, self._folder(kind, batch))]
-
-    def _load(self, kind: str, batches: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch long")
-        if batches:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch) for batch in batches))

@@ -24,23 +24,28 @@ THROTTLED_STATUSES = ("429", "503")
 class Monitor:
     """A streaming aggregation whose changed rows are upserted into a table with the given ``keys`` and ``schema``.
 
-    ``aggregate`` works on a table at rest too. ``present`` turns the stored rows into the result.
+    ``aggregate`` works on a table at rest too. ``time_key`` is the key by which the table is laid out.
+    ``present`` turns the stored rows into the result.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
     keys: Sequence[str]
     schema: str
+    time_key: str | None = None
     present: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, feed: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        table = KeyedTable(feed.sparkSession, path, self.keys, self.schema)
+        table = self._table(feed.sparkSession, path)
         return start_stream(self.aggregate(feed), checkpoint, table.upsert, "update", interval)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Return the result over everything that has arrived so far."""
-        stored = KeyedTable(spark, path, self.keys, self.schema).read()
+        stored = self._table(spark, path).read()
         return self.present(stored) if self.present else stored
 
+    def _table(self, spark: SparkSession, path: str) -> KeyedTable:
+        return KeyedTable(spark, path, self.keys, self.schema, self.time_key)
+
 
 def host_activity(markers: DataFrame) -> DataFrame:
     """Count each host's visits, their outcomes and the links found, by UTC hour."""
@@ -135,11 +140,13 @@ HOST_ACTIVITY = Monitor(
     host_activity,
     ["window_start", "source_host"],
     "window_start long, source_host string, visits long, ok long, redirects long, failures long, links long",
+    time_key="window_start",
 )
 REJECT_RATE = Monitor(
     reject_rate,
     ["window_start", "data_origin"],
     "window_start long, data_origin string, responses long, bad_dates long, bad_urls long, reject_rate double",
+    time_key="window_start",
 )
 PAGE_STATE = Monitor(
     page_state,
@@ -153,5 +160,6 @@ CRAWL_SESSIONS = Monitor(
     visit_slots,
     ["data_origin", "source_host", "slot"],
     "data_origin string, source_host string, slot long, first_visit long, last_visit long, visits long, throttled long",
+    time_key="slot",
     present=sessions,
 )

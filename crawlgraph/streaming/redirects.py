@@ -60,7 +60,7 @@ def read_followed_redirects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/redirects", _REDIRECT, _RESULT_SCHEMA)
+    return KeyedTable(spark, f"{path}/redirects", _REDIRECT, _RESULT_SCHEMA, time_key="date")
 
 
 def _slots(*shifts: int) -> Column:

@@ -121,4 +121,23 @@ def test_a_keyed_table_folds_its_changes_and_ignores_uncommitted_ones(spark, tmp
         table.upsert(spark.createDataFrame(list(changed.items()), table.schema), batch)
         assert_same_rows(table.read(), expected.items())
     (tmp_path / "changes/batch=4/_SUCCESS").unlink()
-    assert_same_rows(table.read(), spark.read.parquet(f"{tmp_path}/snapshots/batch=3"))
+    assert_same_rows(table.read(), spark.read.parquet(f"{tmp_path}/snapshots/batch=3").drop("period"))
+
+
+def test_a_fold_rewrites_only_the_weeks_that_changed_and_survives_a_crash(spark, tmp_path):
+    week, expected = 7 * 86400, {}
+    table = KeyedTable(spark, str(tmp_path), ["time"], "time long, value long", time_key="time", fold_after=1)
+
+    def upsert(batch, *times):
+        expected.update(dict.fromkeys(times, batch))
+        table.upsert(spark.createDataFrame([(time, batch) for time in times], table.schema), batch)
+        assert_same_rows(table.read(), expected.items())
+        return {folder.name for folder in tmp_path.glob(f"snapshots/batch={batch}/period=*")}
+
+    assert len(upsert(0, -1, None, 5, week, week + 1)) == 3
+    assert upsert(1, week + 1, week + 2) == {f"period={week}"}
+    assert upsert(2) == set()
+    assert upsert(3, None) == {"period=0"}
+    (tmp_path / "folds/batch=3/_SUCCESS").unlink()
+    assert_same_rows(table.read(), expected.items())
+    assert upsert(3, None) == {"period=0"}

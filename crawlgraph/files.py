@@ -77,15 +77,26 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(hadoop_path)
 
 
+class OwnFolder:
+    """A folder made under ``parent`` with a new, random name, so that removing it touches nobody else's files."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._system, self._made = _hadoop(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._made)
+        self.uri = self._made.toString()
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str = "run") -> Iterator[str]:
-    """Make a folder with a new, random name under ``parent``, and remove that folder after the block."""
-    system, made = _hadoop(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    system.mkdirs(made)
+    """Make an :class:`OwnFolder` for the block, and remove it afterwards."""
+    folder = OwnFolder(spark, parent, prefix)
     try:
-        yield made.toString()
+        yield folder.uri
     finally:
-        system.delete(made, True)
+        folder.remove()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.graph.iteration import iterating
+from crawlgraph.graph.iteration import States, iterating
 from crawlgraph.graph.model import Graph, self_loops
 
 # 2^11 registers give a standard error of 2.3%, and small sets are counted exactly.
@@ -36,12 +36,13 @@ def harmonic_centrality(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFra
         iterating(graph.edges.sparkSession, graph.size, 1 + 2**sketch_bits // _EDGE_BYTES) as loop,
         loop.adjacency(graph.edges.union(self_loops(graph.vertices))) as adjacency,
     ):
+        states = States()
         for distance in count(1):
             wider = adjacency.send(balls).where(is_own | F.col("grew")).groupBy(F.col("dst").alias("id")).agg(*merged)
             centrality = F.col("centrality") + growth / distance
             balls = wider.withColumns({"size": size, "centrality": centrality, "grew": growth != 0})
             if distance % _STEPS_PER_JOB == 0:
-                balls, measured = loop.measure(balls, growing=F.count_if("grew"))
+                balls, measured = states.measure(balls, growing=F.count_if("grew"))
                 if not measured["growing"]:
                     break
     estimates = balls.select("id", F.col("size") - 1, F.greatest("centrality", F.lit(0.0)))

@@ -1,13 +1,14 @@
 """How tightly hosts are interlinked, with the direction of links ignored: triangles and cores."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.graph.iteration import iterating
-from crawlgraph.graph.model import Graph, both_ways, with_end_values
+from crawlgraph.graph.iteration import Adjacency, States, iterating
+from crawlgraph.graph.model import Graph, both_ways, self_loops, with_end_values
 from crawlgraph.runtime import materialize
 
 _STEPS_PER_JOB = 4
+_ABOVE_ALL = 2**63 - 1
 
 
 def host_triangles(graph: Graph) -> DataFrame:
@@ -39,23 +40,54 @@ def core_numbers(graph: Graph) -> DataFrame:
     """Give each ``host`` its ``neighbours`` and its exact ``core_number``.
 
     Starting from the degrees, each vertex repeatedly takes the h-index of its neighbours' values,
-    which falls to the core number (Lu et al., 2016). Values are counted before they are shuffled,
-    so a hub receives a short histogram, not a row per neighbour.
+    which falls to the core number (Lu et al., 2016). A vertex keeps a histogram of those values, in
+    which all that reach its own count as one, so only a neighbour whose value fell has to say so.
     """
-    dst, core = F.col("dst"), F.col("core")
-    at_least = F.sum("count").over(Window.partitionBy(dst).orderBy(core.desc()))
-    h_index = F.max(F.least(core, "at_least")).alias("core")
+    links, core = both_ways(graph.edges).distinct(), F.col("core")
     with (
-        iterating(graph.edges.sparkSession, 2 * graph.edge_count) as loop,
-        loop.adjacency(both_ways(graph.edges).distinct()) as adjacency,
+        iterating(graph.edges.sparkSession, 2 * graph.size) as loop,
+        loop.adjacency(links.union(self_loops(graph.vertices))) as adjacency,
     ):
-        degrees = cores = loop.cut(adjacency.edges.groupBy("src").count().toDF("id", "core"))
-        total, previous_total = 0, -1
-        while total != previous_total:
+        degrees = loop.cut(adjacency.edges.where("src != dst").groupBy("src").count().toDF("id", "core"))
+        cores = degrees.withColumns({"previous": F.lit(_ABOVE_ALL), "histogram": F.array(_bar(core, core))})
+        states, falling = States(), True
+        while falling:
             for _ in range(_STEPS_PER_JOB):
-                histogram = adjacency.send(cores).groupBy(dst, core).count().withColumn("at_least", at_least)
-                cores = histogram.groupBy(dst.alias("id")).agg(h_index)
-            cores, measured = loop.measure(cores, total=F.sum(core))
-            total, previous_total = measured["total"], total
+                cores = _lowered(adjacency, cores)
+            cores, measured = states.measure(cores, falling=F.count_if(core < F.col("previous")))
+            falling = measured["falling"]
     hosts = degrees.toDF("id", "neighbours").join(cores.select("id", core.cast("int").alias("core_number")), "id")
     return graph.named(hosts, "host")
+
+
+def _lowered(adjacency: Adjacency, cores: DataFrame) -> DataFrame:
+    """Move the vertices that fell within their neighbours' histograms, and take the new h-indexes.
+
+    Moves are summed by value before they are gathered, so a hub gets a short list, not a row per neighbour.
+    """
+    core, previous, is_own = F.col("core"), F.col("previous"), F.col("src") == F.col("dst")
+    told = F.when(is_own, F.col("histogram")).when(core < previous, F.array(_bar(previous, -1), _bar(core, 1)))
+    news = adjacency.send(cores).select(F.col("dst").alias("id"), F.when(is_own, core).alias("own"), F.inline(told))
+    summed = news.groupBy("id", "value").agg(F.sum("count").alias("count"), F.max("own").alias("own"))
+    bars = F.sort_array(F.collect_list(F.struct("value", "count")), asc=False).alias("bars")
+    gathered = summed.groupBy("id").agg(bars, F.max("own").alias("previous"))
+
+    reaching = F.filter("bars", lambda bar: bar["value"] >= core)
+    below = F.filter("bars", lambda bar: (bar["value"] < core) & (bar["count"] > 0))
+    top = _bar(core, F.aggregate(reaching, F.lit(0).cast("long"), lambda total, bar: total + bar["count"]))
+    lowered = gathered.withColumn("core", _h_index(F.col("bars")))
+    return lowered.select("id", core, previous, F.array_append(below, top).alias("histogram"))
+
+
+def _bar(value: Column | int, count: Column | int) -> Column:
+    return F.struct(F.lit(value).cast("long").alias("value"), F.lit(count).cast("long").alias("count"))
+
+
+def _h_index(bars: Column) -> Column:
+    """Return the largest h that h values reach, in a histogram that starts with its largest value."""
+
+    def add(so_far: Column, bar: Column) -> Column:
+        at_least = so_far["count"] + bar["count"]
+        return _bar(F.greatest(so_far["value"], F.least(bar["value"], at_least)), at_least)
+
+    return F.aggregate(bars, _bar(0, 0), add)["value"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.graph.components import connected_components
-from crawlgraph.graph.iteration import Adjacency, Loop, iterating
+from crawlgraph.graph.iteration import Adjacency, Loop, States, iterating
 from crawlgraph.graph.model import Graph, both_ways, self_loops, with_end_values
 from crawlgraph.operators.skew import lookup
 
@@ -69,8 +69,9 @@ def _move_vertices(edges: DataFrame, ends: int, level: int, loop: Loop) -> _Leve
         vertices = adjacency.edges.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
         vertices = vertices.withColumn("luck", F.xxhash64("id", F.lit(level)))
         best, best_modularity, best_sweep = vertices, -math.inf, 0
+        sweeps = States(keep=_PATIENCE + 1)
         for sweep in count():
-            options, measured = loop.measure(_best_moves(adjacency, vertices, ends), **sums)
+            options, measured = sweeps.measure(_best_moves(adjacency, vertices, ends), **sums)
             modularity, hoped_for = (float(measured[name] or 0) for name in sums)
             if modularity > best_modularity:
                 best, best_modularity, best_sweep = options.select("id", "community"), modularity, sweep

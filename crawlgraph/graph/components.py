@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.graph.iteration import Loop, iterating
+from crawlgraph.graph.iteration import Loop, States, iterating
 from crawlgraph.graph.model import Graph, both_ways, with_end_values
 from crawlgraph.operators.skew import lookup
 from crawlgraph.runtime import materialize, materialize_counted
@@ -100,6 +100,7 @@ def _least_priorities(edges: DataFrame, pivot: int, loop: Loop) -> DataFrame:
     """Give each end of ``edges`` the least priority that reaches it (``forward``) and that it reaches (``backward``).
 
     Both searches run at once on two copies of the graph: vertex v is 2v in one and 2v + 1 in the reversed one.
+    Only labels that have just changed are passed on.
     """
     src, dst, label = F.col("src"), F.col("dst"), F.col("label")
     arcs = [(2 * src, 2 * dst), (2 * dst + 1, 2 * src + 1)]
@@ -110,11 +111,12 @@ def _least_priorities(edges: DataFrame, pivot: int, loop: Loop) -> DataFrame:
     with loop.adjacency(doubled) as adjacency:
         own_priority = _priority(F.shiftright(src, 1), pivot)
         labels = adjacency.edges.where(src == dst).select(src.alias("id"), own_priority.alias("label"))
-        changed = True
+        states, labels, changed = States(), labels.withColumn("changed", F.lit(True)), True
         while changed:
             for _ in range(_STEPS_PER_JOB):
-                labels = adjacency.send(labels).groupBy(dst.alias("id")).agg(*least)
-            labels, measured = loop.measure(labels, changed=F.count_if("changed"))
+                news = adjacency.send(labels).where((src == dst) | F.col("changed"))
+                labels = news.groupBy(dst.alias("id")).agg(*least)
+            labels, measured = states.measure(labels, changed=F.count_if("changed"))
             changed = measured["changed"]
     is_reversed = F.col("id") % 2 == 1
     forward, backward = F.min(F.when(~is_reversed, label)), F.min(F.when(is_reversed, label))

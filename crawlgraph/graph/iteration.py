@@ -4,14 +4,25 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.runtime import MIN_PARTITIONS, cached, materialize, partitions_for, settings, shared_folder
+from crawlgraph.files import OwnFolder
+from crawlgraph.runtime import (
+    MIN_PARTITIONS,
+    cached,
+    materialize,
+    partitions_for,
+    save_table,
+    scratch_folder,
+    settings,
+    shared_folder,
+)
 
 # Checkpoints inherit Spark's size estimate, which every join multiplies. A written table resets it.
 # The number is odd, so that a loop which cuts two tables in turn resets both.
@@ -46,9 +57,7 @@ class Loop:
 
     def measure(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Like :meth:`cut`, also returning aggregates of ``df`` that are taken in the same pass."""
-        observation = Observation()
-        result = self.cut(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-        return result, observation.get
+        return _measured(self.cut, df, aggregates)
 
     def count(self, df: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`cut`, also returning the number of rows."""
@@ -87,6 +96,29 @@ class Loop:
         return {hub: math.ceil(_SHARDS_PER_PARTITION * degree / partition_rows) for hub, degree in degrees.collect()}
 
 
+class States:
+    """The successive states of a long iteration. Only the newest ``keep`` of them take up the shared folder.
+
+    A state is removed after its successor has been written, so the loss of an executor never reaches it.
+    """
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._folders: deque[OwnFolder] = deque()
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` as the newest state and return it."""
+        self._folders.append(scratch_folder(df.sparkSession, "state"))
+        state = save_table(df, f"{self._folders[-1].uri}/table")
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+        return state
+
+    def measure(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`save`, also returning aggregates of ``df`` that are taken in the same pass."""
+        return _measured(self.save, df, aggregates)
+
+
 @dataclass(frozen=True)
 class Adjacency:
     """Cached edges that stay where they are while vertex states come to them.
@@ -116,6 +148,14 @@ def iterating(spark: SparkSession, rows: int, row_weight: int = 1) -> Iterator[L
         yield loop
 
 
+def _measured(
+    compute: Callable[[DataFrame], DataFrame], df: DataFrame, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    result = compute(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return result, observation.get
+
+
 def _shard_count(hubs: dict[int, int]) -> Column:
     counts = F.from_json(F.lit(json.dumps(hubs)), "map<string, int>")
     return F.when(F.col("src").isin(list(hubs)), counts[F.col("src").cast("string")]).otherwise(1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlgraph.analytics.views import cross_host_links
 from crawlgraph.functions.dates import utc_year
 from crawlgraph.functions.urls import url_host
-from crawlgraph.graph.iteration import Adjacency, Loop, iterating
+from crawlgraph.graph.iteration import Adjacency, Loop, States, iterating
 from crawlgraph.graph.model import Graph
 from crawlgraph.operators.skew import lookup
 from crawlgraph.operators.urls import with_source
@@ -103,14 +103,14 @@ def _expected_visits(graph: Graph, starts: DataFrame, damping: float, tolerance:
         shares = lookup(graph.edges, senders.join(starts.toDF("src", "own"), "src", "left"), "src").select(
             "src", "dst", "own", (damping * weight / F.col("outgoing")).alias("share")
         )
-        state, previous_change = starts.withColumn("arrivals", F.lit(0.0)), 0.0
+        states, state, previous_change = States(), starts.withColumn("arrivals", F.lit(0.0)), 0.0
         with loop.adjacency(shares) as adjacency:
             while True:
                 current = state.select("id", "arrivals")
                 for _ in range(_STEPS_PER_JOB):
                     current = adjacency.send(current, "left").groupBy(target).agg(sent)
                 both = state.select("id", "own", F.col("arrivals").alias("before")).join(current, "id", "full")
-                state, measured = loop.measure(both, **progress)
+                state, measured = states.measure(both, **progress)
                 change = measured["change"] or 0.0
                 if change * remainder <= tolerance:
                     return state.select("id", (own + arrivals).alias("visits")), measured["total"] or 1.0

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.functions.text import bind
-from crawlgraph.graph.iteration import iterating
+from crawlgraph.graph.iteration import States, iterating
 from crawlgraph.graph.model import Graph, both_ways, self_loops
 from crawlgraph.operators.skew import lookup
 
@@ -37,10 +37,11 @@ def embed_hosts(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
     edges = lookup(links.union(self_loops(graph.vertices)), degrees, "dst").selectExpr("src", "dst", share)
     vectors = graph.vertices.selectExpr("id", *noise).toDF("id", *axes)
     with iterating(edges.sparkSession, 2 * graph.size, dimensions // 4) as loop, loop.adjacency(edges) as adjacency:
+        states = States()
         for _ in range(_JOBS):
             for _ in range(_STEPS_PER_JOB):
                 vectors = adjacency.send(vectors).groupBy(F.col("dst").alias("id")).agg(*averaged)
-            vectors = _whitened(loop.cut(vectors), axes)
+            vectors = _whitened(states.save(vectors), axes)
 
     # A trace of the starting noise gives a direction even to a vertex that sits exactly at the centre.
     nudged = F.expr(f"array({', '.join(f'{axis} + 1e-6 * {start}' for axis, start in zip(axes, noise))})")

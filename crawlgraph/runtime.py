@@ -63,8 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Return a new, unused path in the shared folder."""
-    parent = _scratch_scope.get() or _scratch_root(spark)
-    return files.qualify(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
+    return files.qualify(spark, f"{_scratch_parent(spark)}/{name}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, name: str) -> files.OwnFolder:
+    """Make a new folder in the shared folder, for data that may be removed before the job ends."""
+    return files.OwnFolder(spark, _scratch_parent(spark), name)
 
 
 @contextmanager
@@ -138,5 +142,9 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def _scratch_parent(spark: SparkSession) -> str:
+    return _scratch_scope.get() or _scratch_root(spark)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/crawlgraph"

@@ -6,12 +6,13 @@ from datetime import datetime, timezone
 
 import pytest
 
+from crawlgraph import files
 from crawlgraph.graph import queries
 from crawlgraph.graph.centrality import harmonic_centrality
 from crawlgraph.graph.cohesion import core_numbers
 from crawlgraph.graph.communities import find_communities
 from crawlgraph.graph.components import bow_tie
-from crawlgraph.graph.iteration import Loop
+from crawlgraph.graph.iteration import Loop, States
 from crawlgraph.graph.model import Graph
 from crawlgraph.graph.paths import crawl_depth, redirect_chains, url_alias_clusters
 from crawlgraph.graph.ranking import hubs_and_authorities, page_rank, trust_rank
@@ -156,17 +157,37 @@ def test_core_numbers(graph, edges):
     assert_same_rows(core_numbers(graph), [(h, len(neighbours[h]), k) for h, k in graphs.core_numbers(edges).items()])
 
 
-def test_an_iteration_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
-    cut = Loop.cut
+def test_core_numbers_of_a_graph_with_many_layers(spark):
+    pick = random.Random(4)
+    drawn = ((f"x{int(300 * pick.random() ** 3)}", f"x{pick.randrange(1 + n // 10)}") for n in range(3000))
+    edges = {(a, b) for a, b in drawn if a != b}
+    expected = graphs.core_numbers(edges)
+    assert len(set(expected.values())) > 8
+    assert_same_rows(core_numbers(graph_of(spark, edges)).select("host", "core_number"), expected.items())
+
 
-    def cut_and_lose_blocks(loop, df):
-        result = cut(loop, df)
-        spark.catalog.clearCache()
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-            blocks.unpersist(True)
-        return result
+def test_only_the_newest_states_stay_in_the_shared_folder(spark):
+    states, state, written = States(keep=2), spark.range(3), []
+    for _ in range(4):
+        state = states.save(state.selectExpr("id + 1 AS id"))
+        written.append(state.inputFiles()[0])
+    assert [files.exists(spark, path) for path in written] == [False, False, True, True]
+    assert_same_rows(state, [(4,), (5,), (6,)])
 
-    monkeypatch.setattr(Loop, "cut", cut_and_lose_blocks)
+
+def test_an_iteration_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
+    def losing_blocks(compute):
+        def compute_and_lose(*arguments):
+            result = compute(*arguments)
+            spark.catalog.clearCache()
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                blocks.unpersist(True)
+            return result
+
+        return compute_and_lose
+
+    monkeypatch.setattr(Loop, "cut", losing_blocks(Loop.cut))
+    monkeypatch.setattr(States, "save", losing_blocks(States.save))
     result = core_numbers(graph_of(spark, awkward_edges())).select("host", "core_number")
     assert_same_rows(result, graphs.core_numbers(awkward_edges()).items())
 

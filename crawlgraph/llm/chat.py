@@ -14,10 +14,10 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from crawlgraph.llm.role_repair import ASSISTANT, START, STATES, SYSTEM, TOOL, UNKNOWN, USER, Costs, RoleRepair
+from crawlgraph.llm.role_repair import ASSISTANT, START, STATES, SYSTEM, TOOL, UNKNOWN, USER, Costs, RoleRepair, chained
 from crawlgraph.llm.texts import valid_text
 from crawlgraph.operators.skew import lookup, number_rows
 from crawlgraph.runtime import materialize
@@ -33,9 +33,7 @@ _RESULT = """text string, messages array<struct<role: string, content: string, n
     assistant_spans array<struct<start: long, end: long>>, n_turns int, n_merged int, n_relabelled int, n_inserted int,
     cost double"""
 _PARTS_AT_ONCE = 256
-# The state before a part, the role of its first turn, the state after it unless it is the last, and
-# whether the next part continues its last message.
-_SEAMS = pa.list_(pa.struct({"entry": pa.int32(), "first": pa.int32(), "leave": pa.int32(), "goes_on": pa.bool_()}))
+_STEPS_PER_GROUP = 64
 
 
 class Template(NamedTuple):
@@ -111,6 +109,8 @@ def _in_order() -> Column:
 def _parts(rows: DataFrame, repair: RoleRepair, part_turns: int) -> DataFrame:
     """Cut conversations into parts, each with the ``seams`` that the best repair gives it.
 
+    These are the state before the part (``entry``), the role of its ``first`` turn and, unless it is the
+    last part, the state after it (``leave``) and whether its last message ``goes_on`` in the next.
     A part is summed up in two steps, its first turn and the others, so that both sides of a seam agree
     on whether a message runs across it.
     """
@@ -123,20 +123,48 @@ def _parts(rows: DataFrame, repair: RoleRepair, part_turns: int) -> DataFrame:
         steps = [[repair.transfer(given[:1]), repair.transfer(given[1:])] for given in roles.to_pylist()]
         return pa.array(steps, pa.list_(pa.list_(pa.list_(pa.float64()))))
 
-    @F.arrow_udf(from_arrow_type(_SEAMS))
-    def seams(chats: pa.Array) -> pa.Array:
-        found = []
-        for steps in chats:
-            states = repair.waypoints(steps.as_py())
-            firsts, lasts = states[::2], states[1:-1:2]
-            goes_on = [first == last for first, last in zip(firsts[1:], lasts)]
-            found.append(list(zip([START, *lasts], firsts, [*lasts, None], [*goes_on, False])))
-        return pa.array(found, _SEAMS)
-
-    summaries = parts.select("chat", F.struct("part", transfers("turns.role").alias("steps")).alias("summary"))
-    chats = summaries.groupBy("chat").agg(F.flatten(F.sort_array(F.collect_list("summary"))["steps"]).alias("steps"))
-    settled = chats.select("chat", F.posexplode(seams("steps")).alias("part", "seams"))
-    return lookup(parts, settled, ["chat", "part"], "left")
+    halves = parts.select("chat", "part", F.posexplode(transfers("turns.role")).alias("half", "transfer"))
+    steps = halves.select("chat", (2 * F.col("part").cast("long") + F.col("half")).alias("step"), "transfer")
+    openings = _settled(steps, repair).where(F.col("step") % 2 == 0)
+    openings = openings.select("chat", F.shiftright("step", 1).cast("int"), "entry", "leave")
+    openings = materialize(openings.toDF("chat", "part", "entry", "first"), "openings")
+    endings = openings.select("chat", F.col("part") - 1, "entry", F.col("entry") == F.col("first"))
+    both = openings.join(endings.toDF("chat", "part", "leave", "goes_on"), ["chat", "part"], "left")
+    seams = both.select("chat", "part", F.struct("entry", "first", "leave", "goes_on").alias("seams"))
+    return lookup(parts, seams, ["chat", "part"], "left")
+
+
+def _settled(steps: DataFrame, repair: RoleRepair) -> DataFrame:
+    """Give each numbered ``step`` of a chat its states in the best repair: ``entry`` before it and ``leave`` after it.
+
+    Steps are gathered in groups of bounded size. The groups are the steps of a shorter problem, whose
+    solution tells each group where it has to begin and end.
+    """
+
+    @F.arrow_udf("array<array<double>>")
+    def together(groups: pa.Array) -> pa.Array:
+        return pa.array([chained(group.as_py()) for group in groups], pa.list_(pa.list_(pa.float64())))
+
+    @F.arrow_udf("array<int>")
+    def waypoints(groups: pa.Array) -> pa.Array:
+        return pa.array([repair.waypoints(**group.as_py()) for group in groups], pa.list_(pa.int32()))
+
+    in_order = F.sort_array(F.collect_list(F.struct("step", "transfer")))["transfer"].alias("transfers")
+    group = F.floor(F.col("step") / _STEPS_PER_GROUP).alias("group")
+    groups = materialize(steps.groupBy("chat", group).agg(in_order), "steps")
+    if groups.where(F.col("group") > 0).isEmpty():
+        bounded = groups.withColumns({"entry": F.lit(START), "leave": F.lit(None).cast("int")})
+    else:
+        coarser = groups.select("chat", "group", together("transfers")).toDF(*steps.columns)
+        bounded = lookup(groups, _settled(coarser, repair).withColumnRenamed("step", "group"), ["chat", "group"])
+    states = F.array_prepend(waypoints(F.struct("transfers", "entry", "leave")), F.col("entry"))
+    places = bounded.withColumn("states", states).select("*", F.posexplode("transfers").alias("place", "transfer"))
+    return places.select(
+        "chat",
+        (F.col("group") * _STEPS_PER_GROUP + F.col("place")).alias("step"),
+        F.get("states", F.col("place")).alias("entry"),
+        F.get("states", F.col("place") + 1).alias("leave"),
+    )
 
 
 def _render(repair: RoleRepair, template: Template, roles: list[int], texts: list[str], seams: dict | None) -> dict:

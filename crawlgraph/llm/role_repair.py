@@ -20,6 +20,9 @@ UNKNOWN = -1
 FOLLOWERS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER, TOOL), TOOL: (ASSISTANT,)}
 FINAL = ASSISTANT
 
+# The least cost of a stretch of turns, by the state before it and the state after it.
+Transfer = list[list[float]]
+
 
 class Costs(NamedTuple):
     """The price of each repair. ``label`` is for giving a role to a turn whose role is unknown."""
@@ -42,7 +45,7 @@ class RoleRepair:
         """Return the empty messages that finish a conversation which has come to ``state``."""
         return () if state == FINAL else (*self.between[state, FINAL], FINAL)
 
-    def transfer(self, roles: Sequence[int]) -> list[list[float]]:
+    def transfer(self, roles: Sequence[int]) -> Transfer:
         """Return the least cost of the turns from each state to each state."""
         return [_cheapest_paths(entry, map(self._moves.get, roles))[0] for entry in FOLLOWERS]
 
@@ -57,12 +60,9 @@ class RoleRepair:
         steps[0] = [move for move in steps[0] if first in (None, move[1])]
         return self._best(entry, steps, leave)
 
-    def waypoints(self, transfers: Sequence[list[list[float]]]) -> list[int]:
-        """Return the state after each part of a conversation in its best repair, given each part's :meth:`transfer`."""
-        steps = [
-            [(state, role, costs[state][role]) for state in FOLLOWERS for role in FOLLOWERS] for costs in transfers
-        ]
-        return self._best(START, steps, None)[0]
+    def waypoints(self, transfers: Sequence[Transfer], entry: int, leave: int | None) -> list[int]:
+        """Return the state after each of some consecutive stretches, on the best way to ``leave`` or a legal end."""
+        return self._best(entry, list(map(_as_moves, transfers)), leave)[0]
 
     def _best(self, entry: int, steps: list, leave: int | None) -> tuple[list[int], float]:
         totals, sources = _cheapest_paths(entry, steps)
@@ -84,6 +84,16 @@ class RoleRepair:
                     yield state, role, self.costs.insert * len(inserted) + change * (role != given)
 
 
+def chained(transfers: Sequence[Transfer]) -> Transfer:
+    """Return the transfer of some consecutive stretches taken together."""
+    steps = list(map(_as_moves, transfers))
+    return [_cheapest_paths(entry, steps)[0] for entry in FOLLOWERS]
+
+
+def _as_moves(costs: Transfer) -> list[tuple[int, int, float]]:
+    return [(state, role, costs[state][role]) for state in FOLLOWERS for role in FOLLOWERS]
+
+
 def _messages_between(state: int, role: int) -> tuple[int, ...] | None:
     """Return the fewest messages after which ``role`` may follow ``state``, or None if it never may."""
     paths = [(state,)]

@@ -11,7 +11,7 @@ import numpy as np
 
 _STEPS = 400
 # The weight of the squared penalty beside the absolute one. It shares credit among cues that occur together.
-_RIDGE = 4.0
+_RIDGE = 12.0
 # Precision of the normal priors on bias, context and the logarithm of the leak, and their means.
 _PRIOR_PRECISION = 0.2
 _PRIOR_MEANS = np.array([0.0, 0.0, -5.0])
@@ -58,6 +58,7 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, Link]:
     """Return the cue weights, none negative, and the link that best explain the labels under their ``penalties``.
 
     Resilient propagation gives each parameter its own step, which suits cues of very different frequency.
+    A cue with an infinite penalty keeps the weight 0.
     """
     parameters = np.concatenate([_PRIOR_MEANS, np.zeros(len(penalties))])
     floors = np.concatenate([[-np.inf, 0, -np.inf], np.zeros(len(penalties))])

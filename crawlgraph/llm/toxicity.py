@@ -38,9 +38,12 @@ SCORE_TYPE = "struct<score: double, n_sentences: long, offending: array<struct<s
 _STEM_LENGTHS = (4, 5, 6, 7)
 # What is counted of a cue: its hits, and the texts of each class that have it at least once, and at least twice.
 _TALLIES = ("hits", "toxic_once", "clean_once", "toxic_twice", "clean_twice")
-# A cue is a candidate if toxic texts have it this many times as often as others, by a G statistic of p < 0.001.
+# A cue is a candidate if toxic texts have it this many times as often as others, by a G statistic of p < 0.01.
 _MIN_LIFT = 3.0
-_MIN_G = 10.83
+_MIN_G = 6.63
+# Short of p < 0.001, it must also occur in this many toxic texts that the surer cues leave unexplained.
+_SURE_G = 10.83
+_MIN_UNEXPLAINED = 2
 _PENALTY = 1.0
 # Of a word and a stem that explain the labels equally well, the word is the safer cue.
 _STEM_PENALTY = 1.2
@@ -181,11 +184,23 @@ def _fit(examples: DataFrame, candidates: pa.Table) -> ToxicityModel:
 
     # Barely significant cues are the dearest, or they would be used to explain mistaken labels.
     is_stem = pc.ends_with(cues, "*").to_numpy(zero_copy_only=False)
-    penalties = _PENALTY * np.where(is_stem, _STEM_PENALTY, 1) * _MIN_G / candidates["g"].to_numpy()
-    weights, link = noisy_or.fit(bags, penalties)
+    g = candidates["g"].to_numpy()
+    penalties = _PENALTY * np.where(is_stem, _STEM_PENALTY, 1) * _SURE_G / g
+    by_sure_cues = noisy_or.fit(bags, np.where(g >= _SURE_G, penalties, np.inf))
+    admitted = (g >= _SURE_G) | (_unexplained_texts(bags, *by_sure_cues) >= _MIN_UNEXPLAINED)
+    weights, link = noisy_or.fit(bags, np.where(admitted, penalties, np.inf))
     return ToxicityModel({cue: weight for cue, weight in zip(cues.to_pylist(), weights.tolist()) if weight}, link)
 
 
+def _unexplained_texts(bags: noisy_or.Bags, weights: np.ndarray, link: noisy_or.Link) -> np.ndarray:
+    """Count for each cue the toxic texts that have it and that a model passes."""
+    evidence = np.bincount(bags.sentences, weights[bags.cues], len(bags.documents))
+    _, hazards = link.hazards(evidence, bags.documents, len(bags.labels))
+    missed = (bags.labels > 0.5) & (noisy_or.probability(hazards) < THRESHOLD)
+    texts = bags.documents[bags.sentences]
+    return np.bincount(np.unique((texts << 32 | bags.cues)[missed[texts]]) & 0xFFFFFFFF, minlength=len(weights))
+
+
 def _score(cues: pa.Array, weights: np.ndarray, link: noisy_or.Link, threshold: float, texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     word_offsets = _sentence_offsets(texts, words)

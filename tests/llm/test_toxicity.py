@@ -100,8 +100,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert drop_toxic(docs, model).count() == len(labels)
 
 
-def test_held_out_accuracy_on_the_corpus(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_accuracy_with_few_and_with_many_labels(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     result = {row.doc_id: row for row in queries.toxicity_scores(spark, folder).collect()}
     assert len(result) == len(table_rows(folder, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in result.values())

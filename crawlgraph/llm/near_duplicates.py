@@ -9,6 +9,8 @@ rows: texts meet in *tiles* of bounded size, and a tile returns only a spanning
    of a huge group together in linear time.
 2. Buckets that still span several tiles and several classes are finished by pairing up blocks of
    their texts, except blocks that are both tied to the same home.
+3. A *crowd* is a bucket with too many such blocks, as when many different texts share a long passage.
+   It is first split by the texts' rarest shingles, which loses no pair that reaches the threshold.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from crawlgraph.graph.components import connected_components
 from crawlgraph.graph.iteration import iterating
 from crawlgraph.llm import ragged
 from crawlgraph.llm.prob_minhash import Shingles, band_keys, probability_jaccard, weighted_shingles
+from crawlgraph.llm.rare_shingles import may_reach, rare_shingles
 from crawlgraph.llm.rows import keyed_rows, row_key
 from crawlgraph.llm.texts import factorize, map_texts, valid_text
 from crawlgraph.operators.skew import lookup, tiled_join
@@ -34,6 +37,8 @@ from crawlgraph.runtime import materialize, materialize_counted
 _TEXT_OVERHEAD_BYTES = 4096
 # Keeps a similarity that equals the threshold from being rounded to below it.
 _ROUNDING = 1e-9
+# Sending a text to up to this many blocks costs no more than counting its shingles. Either way gives the same links.
+_PAIRED_BLOCKS = 8
 
 
 class Similarity(NamedTuple):
@@ -75,9 +80,8 @@ def drop_near_duplicates(
     """
     classes = _classes(docs, id_column, text_column, similarity)
     kept = classes.where(F.col("digest") == F.col("first.digest")).select(F.col("first").alias("key"))
-    return keyed_rows(
-        docs, id_column, text_column
-    ).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    rows = keyed_rows(docs, id_column, text_column).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: Similarity) -> DataFrame:
@@ -162,30 +166,52 @@ def _remaining_links(candidates: DataFrame, at_home: DataFrame, similarity: Simi
     texts = materialize(texts.withColumn("tied", F.col("known") == F.col("home")), "unsettled")
     texts = _in_parts(texts, ["home", "tied"], similarity).withColumn("block", F.struct("home", "tied", "part"))
     members = materialize(texts.select("node", "known", "block", "parts", F.explode("open").alias("bucket")), "members")
+    members = _split_crowds(members.withColumn("rest", F.lit(1.0)), candidates, similarity)
 
-    partners = _block_pairs(members.select("bucket", "block", "parts").distinct())
-    visits = tiled_join(members.drop("parts"), partners, ["bucket", "block"]).drop("bucket").distinct()
+    threshold = similarity.threshold - _ROUNDING
+    cells = members.groupBy("bucket", "block", "parts").agg(F.max("rest").alias("rest"))
+    visits = tiled_join(members.drop("parts"), _block_pairs(cells, threshold), ["bucket", "block"])
+    visits = visits.where(may_reach(F.col("rest"), F.col("other_rest"), threshold))
+    visits = visits.select("node", "known", "block", "other").distinct()
     visitors = lookup(visits, candidates.select("node", "bands", "text"), "node", "left")
     own, other = F.col("block"), F.col("other")
     visitors = visitors.withColumns({"late": own > other, "all_pairs": own == other})
     return _link_tiles(visitors, F.array(F.least(own, other), F.greatest(own, other)), similarity)
 
 
-def _block_pairs(cells: DataFrame) -> DataFrame:
+def _split_crowds(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move the members of crowds into a bucket for each of their :func:`rare_shingles`, with its ``rest``."""
+    groups = members.select("bucket", "block.*").distinct().groupBy("bucket", "home", "tied").count()
+    loose = (F.sum("count") - F.max(F.col("count") * F.col("tied").cast("int"))).alias("loose")
+    crowds = groups.groupBy("bucket").agg(loose).where(F.col("loose") > _PAIRED_BLOCKS)
+    crowds, count = materialize_counted(crowds, "crowds")
+    if not count:
+        return members
+    texts = lookup(members, crowds, "bucket", "left_semi").drop("bucket", "rest").distinct()
+    texts = materialize(texts.join(candidates.select("node", "text"), "node"), "crowd_texts")
+    split = rare_shingles(texts, similarity.shingle_words, similarity.threshold - _ROUNDING)
+    others = lookup(members, crowds, "bucket", "left_anti")
+    return materialize(others.unionByName(split.withColumnRenamed("shingle", "bucket")), "members")
+
+
+def _block_pairs(cells: DataFrame, threshold: float) -> DataFrame:
     """Pair each ``block`` of a bucket with every ``other`` that it has to meet, in both directions.
 
-    The blocks tied to the bucket's largest home are on one side only, so they are never paired with each other.
+    ``other_rest`` is the largest ``rest`` in that block. Two kinds of pairs are never formed: those of blocks
+    tied to the bucket's largest home, and those of *weak* blocks, whose rest is too small to match its like.
     """
-    home, tied = F.col("block.home"), F.col("block.tied")
+    home, tied, rest, other_rest = F.col("block.home"), F.col("block.tied"), F.col("rest"), F.col("other_rest")
     largest = cells.groupBy("bucket").agg(F.max_by(home, F.struct(tied, "parts", home)).alias("largest"))
     cells = materialize(lookup(cells, largest, "bucket", "left"), "cells")
-    outsiders = cells.where(~tied | (home != F.col("largest"))).select("bucket", "block")
-    pairs = tiled_join(outsiders, cells.select("bucket", F.col("block").alias("other")), ["bucket"])
+    is_weak = ~may_reach(rest, rest, threshold)
+    outsiders = cells.where(~tied | (home != F.col("largest"))).select("bucket", is_weak.alias("weak"), "block", "rest")
+    meets = F.explode(F.when(is_weak, F.lit([False])).otherwise(F.lit([False, True])))
+    others = cells.select("bucket", meets, "block", "rest").toDF("bucket", "weak", "other", "other_rest")
+    pairs = tiled_join(outsiders, others, ["bucket", "weak"]).where(may_reach(rest, other_rest, threshold))
     pairs = pairs.where(~tied | ~F.col("other.tied") | (home != F.col("other.home")))
-    turned = F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
-    return materialize(
-        pairs.select("bucket", F.inline(F.array(F.struct("block", "other"), turned))).distinct(), "blocks"
-    )
+    turned = F.struct(F.col("other").alias("block"), F.col("block").alias("other"), rest.alias("other_rest"))
+    both_ways = F.inline(F.array(F.struct("block", "other", "other_rest"), turned))
+    return materialize(pairs.select("bucket", both_ways).distinct(), "blocks")
 
 
 def _link_tiles(texts: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:

@@ -8,10 +8,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crawlgraph.llm import near_duplicates, queries
 from crawlgraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from crawlgraph.llm.prob_minhash import arrivals, probability_jaccard, signatures, weighted_shingles
+from crawlgraph.llm.rare_shingles import may_reach, rare_shingles
 from tests.helpers import assert_same_rows, rows, table_rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.models import graphs
@@ -77,10 +79,32 @@ def test_registers_agree_as_often_as_the_weighted_similarity_says():
         assert np.mean(registers[one] == registers[other]) == pytest.approx(expected, abs=0.015)
 
 
-def test_classes_are_exact_when_groups_span_many_blocks(spark):
-    base, chain = prose(0, 120), list(
-        itertools.accumulate(range(40), lambda text, n: variant(text, n, 2), initial=prose(1, 120))
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of texts that each step of verification sends to tiles."""
+    counts, link_tiles = [], near_duplicates._link_tiles
+    monkeypatch.setattr(
+        near_duplicates, "_link_tiles", lambda *given: counts.append(given[0].count()) or link_tiles(*given)
     )
+    return counts
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_similar_texts_always_meet_at_a_rare_shingle(spark, threshold):
+    texts = [variant(prose(seed % 3, 30, 12), seed, seed % 7) + " w1" * (seed % 5) for seed in range(60)]
+    table = spark.createDataFrame([(n, n % 4, text) for n, text in enumerate(texts)], "n long, block long, text string")
+    found = rare_shingles(table, 1, threshold - 1e-9).drop("block")
+    pairs = found.toDF("one", "shingle", "a").join(found.toDF("other", "shingle", "b"), "shingle").where("one < other")
+    met = set(rows(pairs.where(may_reach(F.col("a"), F.col("b"), threshold - 1e-9)).select("one", "other")))
+    bags, every_pair = [shingles_of(text, 1) for text in texts], set(itertools.combinations(range(60), 2))
+    assert set() < {(a, b) for a, b in every_pair if similarity(bags[a], bags[b]) >= threshold} <= met < every_pair
+
+
+@pytest.mark.parametrize("paired_blocks", [0, near_duplicates._PAIRED_BLOCKS, 10**6])
+def test_classes_are_exact_when_groups_span_many_blocks(spark, monkeypatch, paired_blocks):
+    monkeypatch.setattr(near_duplicates, "_PAIRED_BLOCKS", paired_blocks)
+    base = prose(0, 120)
+    chain = list(itertools.accumulate(range(40), lambda text, n: variant(text, n, 2), initial=prose(1, 120)))
     crowd = [variant(base, seed, 1 + seed % 4) for seed in range(150)]
     outskirts = [variant(text, seed, 1) for seed, text in enumerate(crowd[3::4], 1000)]
     at_threshold = [prose(2, 44), prose(2, 54), prose(3, 43), prose(3, 54)]
@@ -94,17 +118,22 @@ def test_classes_are_exact_when_groups_span_many_blocks(spark):
     )
 
 
-def test_a_crowd_of_near_copies_is_settled_without_pairing_its_blocks(spark, monkeypatch):
-    visits, link_tiles = [], near_duplicates._link_tiles
-    monkeypatch.setattr(
-        near_duplicates, "_link_tiles", lambda *given: visits.append(given[0].count()) or link_tiles(*given)
-    )
+def test_a_crowd_of_near_copies_is_settled_without_pairing_its_blocks(spark, visits):
     crowd = documents(spark, [variant(prose(0, 200), seed, 1) for seed in range(1000)])
     classes = near_duplicate_classes(crowd, similarity=Similarity(block_bytes=100_000))
     assert_same_rows(classes, [(doc_id, 0, 1000) for doc_id in range(1000)])
     assert sum(visits) < 1100
 
 
+def test_texts_that_only_share_boilerplate_are_not_paired_but_the_copies_among_them_are(spark, visits):
+    alike = [f"{prose(0, 170)} {prose(seed, 34)}" for seed in range(1, 1001)]
+    copies = [variant(text, seed, 1) for seed, text in enumerate(alike[:20])]
+    assert similarity(shingles_of(alike[0]), shingles_of(alike[1])) == pytest.approx(0.71, abs=0.01)
+    classes = near_duplicate_classes(documents(spark, alike + copies), similarity=Similarity(block_bytes=60_000))
+    assert_same_rows(classes, [(doc_id, doc_id % 1000, 1 + (doc_id % 1000 < 20)) for doc_id in range(1020)])
+    assert sum(visits) < 1500
+
+
 def test_one_row_of_each_class_stays_as_it_is(spark):
     kept = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (4, None)]
     copies = [(1, prose(1)), (None, prose(1)), (9, variant(prose(2), 0, 1)), (None, prose(3)), (5, "")]

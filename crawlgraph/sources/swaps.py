@@ -24,9 +24,9 @@ _MOVES = "name string, is_new boolean"
 
 
 def table_files(spark: SparkSession, table: str) -> DataFrame:
-    """Return the path of each data file within a table as ``name``."""
+    """Return the path of each data file within a table as ``name``, and its ``size``."""
     start = len(f"{files.qualify(spark, table)}/") + 1
-    return list_files(spark, [table]).select(F.substr("location", F.lit(start)).alias("name"))
+    return list_files(spark, [table]).select(F.substr("location", F.lit(start)).alias("name"), "size")
 
 
 def swap_files(table: str, outdated: DataFrame, write_new: Callable[[str], None]) -> None:
@@ -37,7 +37,7 @@ def swap_files(table: str, outdated: DataFrame, write_new: Callable[[str], None]
     spark = outdated.sparkSession
     work = f"{table}/{_PENDING}/{uuid.uuid4().hex}"
     write_new(f"{work}/new")
-    incoming = table_files(spark, f"{work}/new").withColumn("is_new", F.lit(True))
+    incoming = table_files(spark, f"{work}/new").select("name", F.lit(True).alias("is_new"))
     incoming.union(outdated.select("name", F.lit(False))).write.parquet(f"{work}/moves")
     finish_swaps(spark, table)
 

@@ -8,7 +8,9 @@ allowed for a follow-up, so a follow-up lies in the redirect's slot or in the ne
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,8 @@ from crawlgraph import files
 from crawlgraph.analytics.views import is_redirect, is_visit
 from crawlgraph.functions.dates import DAY, HOUR, period_start
 from crawlgraph.operators.skew import lookup
-from crawlgraph.runtime import quick_listing, staged
+from crawlgraph.runtime import quick_listing, staged, temporary_scratch
+from crawlgraph.sources.swaps import finish_swaps, swap_files, table_files
 from crawlgraph.streaming.keyed_table import KeyedTable
 from crawlgraph.streaming.running import start_stream
 
@@ -26,27 +29,36 @@ _REDIRECT = ["data_origin", "source", "date", "target"]
 _SLOT = ["data_origin", "target", "slot"]
 _VISIT_SCHEMA = "data_origin string, source string, date long, tag string, target string, slot long"
 _RESULT_SCHEMA = "data_origin string, source string, date long, target string, delay_seconds long, target_status string"
+_SMALL_FILE_BYTES = 16 << 20
+_COMPACTED_FILE_BYTES = 128 << 20
 
 
 def follow_redirects(
-    markers: DataFrame, path: str, checkpoint: str, interval: str | None = None, period_days: int = 7
+    markers: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    period_days: int = 7,
+    compact_after: int = 100,
 ) -> StreamingQuery:
     """Start matching the redirects in a stream of markers with visits, whichever of the two arrives first.
 
     The log has a folder for every ``period_days`` of event time, a number that must stay the same across
     restarts. A batch reads only the folders around its own visits. A replayed batch logs its visits
-    again, which changes no decision.
+    again, which changes no decision. Every ``compact_after`` batches, each folder's small files are joined.
     """
     results, log, period_seconds = _results(markers.sparkSession, path), f"{path}/visits", period_days * DAY
 
     def write_batch(visits: DataFrame, batch: int) -> None:
         period = period_start(F.col("slot"), period_seconds)
         with staged(visits.distinct()) as arrived:
-            by_period = arrived.withColumn("period", period).repartitionByRange("slot", "source")
-            by_period.sortWithinPartitions("period", "slot").write.mode("append").partitionBy("period").parquet(log)
+            _log_writer(arrived.repartitionByRange("slot", "source"), period).mode("append").save(log)
             slots = arrived.select(_slots(-1, 0, 1)).distinct()
             nearby = lookup(_read_periods(log, slots.select(period).distinct()), slots, "slot", "semi")
             results.upsert(_decide(_affected_redirects(nearby, arrived), nearby), batch)
+        if (batch + 1) % compact_after == 0:
+            with temporary_scratch(visits.sparkSession):
+                _compact(visits.sparkSession, log, period)
 
     target = F.when(is_redirect() & (F.col("extras") != F.col("source")), F.col("extras")).alias("target")
     slot = period_start(F.col("date"), FOLLOW_SECONDS).alias("slot")
@@ -68,6 +80,24 @@ def _slots(*shifts: int) -> Column:
     return F.explode(F.array(*(F.col("slot") + shift * FOLLOW_SECONDS for shift in shifts))).alias("slot")
 
 
+def _log_writer(visits: DataFrame, period: Column) -> DataFrameWriter:
+    in_order = visits.withColumn("period", period).sortWithinPartitions("period", "slot")
+    return in_order.write.format("parquet").partitionBy("period")
+
+
+def _compact(spark: SparkSession, log: str, period: Column) -> None:
+    """Join the small files of each folder that has several. Large files are neither opened nor written again."""
+    finish_swaps(spark, log)
+    small = table_files(spark, log).where(F.col("size") < _SMALL_FILE_BYTES)
+    small = small.withColumn("period", F.regexp_extract("name", r"\Aperiod=([^/]*)/", 1))
+    scattered = small.groupBy("period").count().where(F.col("count") > 1).select("period")
+    outdated = small.join(scattered, "period", "semi")
+    if total := outdated.agg(F.sum("size")).first()[0]:
+        visits = _read_periods(log, scattered).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES).distinct()
+        joined = visits.repartitionByRange(math.ceil(total / _COMPACTED_FILE_BYTES), "slot", "source")
+        swap_files(log, outdated, _log_writer(joined, period).save)
+
+
 def _read_periods(log: str, periods: DataFrame) -> DataFrame:
     """Read some folders of the log, without listing the files of any other. The calendar bounds their number."""
     spark = periods.sparkSession

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crawlgraph.schema import MARKER_SCHEMA
-from crawlgraph.streaming import monitors, queries
+from crawlgraph.sources import swaps
+from crawlgraph.streaming import monitors, queries, redirects
 from crawlgraph.streaming.keyed_table import KeyedTable
 from crawlgraph.streaming.redirects import follow_redirects, read_followed_redirects
 from crawlgraph.streaming.running import read_feed, replay_table
@@ -97,6 +98,30 @@ def test_a_batch_opens_no_file_of_an_unrelated_day_however_late_it_is(spark, tmp
     assert_same_rows(read_followed_redirects(spark, table), [("crawl", "a", 5000, "x", 7, "200")])
 
 
+def test_small_files_of_the_log_are_joined_across_a_crash_and_others_stay(spark, tmp_path, deliver, monkeypatch):
+    start, move_files = partial(follow_redirects, compact_after=3), swaps.move_files
+    monkeypatch.setattr(redirects, "_SMALL_FILE_BYTES", 10_000)
+
+    def logged():
+        return set(tmp_path.glob("table/visits/period=*/part-*"))
+
+    def move_and_crash(*arguments):
+        move_files(*arguments)
+        raise InterruptedError
+
+    deliver(start, [*(visit(f"page{n}", n) for n in range(20_000)), visit("alone", -1)])
+    large_or_alone = logged()
+    deliver(start, [visit("a", 5000, "301", "x")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(swaps, "move_files", move_and_crash)
+        deliver(start, [visit("y", 5009, "404")])
+    table = deliver(start, [visit("x", 5007), visit("b", 5000, "302", "y")])
+    assert large_or_alone < logged() and len(logged() - large_or_alone) == 2
+    assert spark.read.parquet(f"{table}/visits").count() == 20_005
+    expected = [("crawl", "a", 5000, "x", 7, "200"), ("crawl", "b", 5000, "y", 9, "404")]
+    assert_same_rows(read_followed_redirects(spark, table), expected)
+
+
 @pytest.mark.parametrize("file_count", [1, 7])
 def test_a_replay_stops_and_starts_again_whatever_the_number_of_files(spark, tmp_path, file_count):
     job, history, done_at_start = monitors.HOST_ACTIVITY, markers(spark, odd_markers()), []

@@ -21,6 +21,9 @@ _REPORTS = {
         queries.duplicate_classes,
         queries.url_verdicts,
         queries.document_sizes,
+        queries.whitened_embeddings,
+        queries.conversation_prefixes,
+        queries.personal_data_spans,
     )
 }
 

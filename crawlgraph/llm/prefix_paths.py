@@ -1,7 +1,7 @@
 """Conversations as paths of prefix signatures, which stand for the texts in all later work.
 
 A *prefix* is a struct of its ``depth`` in turns, a 128-bit signature (``high``, ``low``) and the code points of its
-texts (``chars``). The signature is the XOR of a hash of each turn in its place, so parts of it can be added up anywhere.
+texts (``chars``). The signature is the XOR of a hash of each turn in its place, so it can be added up in parts.
 
 A *path* is an array of consecutive prefixes. A conversation is cut into paths at every ``LAYER_TURNS`` turns, each
 beginning with the prefix at which the one before ends. So no row is large, and a long conversation spreads over tasks.

@@ -1,7 +1,7 @@
 """The training-data operators as reports on a corpus folder.
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
-``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.llm import byte_bpe
+from crawlgraph.llm import byte_bpe, whitening
 from crawlgraph.llm.archives import write_archives
 from crawlgraph.llm.capture_index import build_capture_index, capture_histories
 from crawlgraph.llm.chat import format_chats
@@ -17,18 +17,21 @@ from crawlgraph.llm.decontamination import contamination
 from crawlgraph.llm.fingerprints import fingerprints
 from crawlgraph.llm.main_text import main_text
 from crawlgraph.llm.near_duplicates import near_duplicate_classes
+from crawlgraph.llm.personal_data import RULE_KINDS, personal_data, train_span_model
 from crawlgraph.llm.phrase_index import build_index, search
 from crawlgraph.llm.piece_model import load_piece_model
+from crawlgraph.llm.prefix_trie import build_trie, expanded_nodes
 from crawlgraph.llm.tables import load_table, load_texts, tokenizer_path
 from crawlgraph.llm.texts import valid_text
 from crawlgraph.llm.token_counts import count_tokens
 from crawlgraph.llm.toxicity import THRESHOLD, toxicity, train_toxicity
 from crawlgraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from crawlgraph.runtime import scratch_path
+from crawlgraph.runtime import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+EMBEDDING_STEPS = 256
 URL_RULES = (
     Rule(ALLOW, "org"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -128,3 +131,42 @@ def document_sizes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         count_tokens("text", model).alias("n_tokens"),
     )
     return sizes.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Whiten every usable embedding, in fixed point, with a model of the distinct ones: a row for each component."""
+    usable = load_table(spark, data_dir, "embeddings").where(whitening.is_usable("embedding"))
+    vectors = usable.select("vec_id", whitening.fixed_point("embedding", EMBEDDING_STEPS).alias("x"))
+    distinct = materialize(vectors.select("x").distinct(), "vectors")
+    model = whitening.fit_whitening(distinct, "x", components)
+    measured = vectors.withColumn("deviation", whitening.exact_deviation("x", model))
+    return measured.select("vec_id", "deviation", F.posexplode(whitening.whiten("x", model))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("pos")).alias("explained"),
+        F.lit(whitening.identity_error(distinct, model, "x")).alias("identity_error"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct way in which conversations begin, with what sharing it would save."""
+    return expanded_nodes(build_trie(load_table(spark, data_dir, "conversations"))).drop("node")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the personal data in every document. The counts and the digest cover the spans that rules alone give."""
+    docs = load_texts(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_data("text", train_span_model(docs)).alias("found"))
+    by_rule = F.filter("found", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, RULE_KINDS), digest, listed("found").alias("spans"))

@@ -72,9 +72,10 @@ def locate(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     searches, finished, unfinished = paths.withColumns(start), [], True
     while unfinished:
         progress = Observation()
-        probed = materialize(_probe(searches, handles).observe(progress, F.count_if(~F.col("done")).alias("n")), "probe")
+        counted = _probe(searches, handles).observe(progress, F.count_if(~F.col("done")).alias("unfinished"))
+        probed = materialize(counted, "probe")
         finished.append(probed.where("done"))
-        searches, unfinished = probed.where("NOT done"), progress.get["n"]
+        searches, unfinished = probed.where("NOT done"), progress.get["unfinished"]
     return reduce(DataFrame.union, finished).drop("limit", "done")
 
 
@@ -110,7 +111,7 @@ def _leaves(exits: DataFrame) -> DataFrame:
 
 def _split(nodes: DataFrame, exits: DataFrame) -> DataFrame:
     """Cut each edge at the depths where paths leave it or end. The parts get their handles from their new ranges."""
-    cuts = exits.where(F.col("exit").isNotNull()).groupBy("exit").agg(F.sort_array(F.collect_set("reached")).alias("at"))
+    cuts = exits.where("exit IS NOT NULL").groupBy("exit").agg(F.sort_array(F.collect_set("reached")).alias("at"))
     tops, ends = F.array_prepend("at", top_of("edge")["depth"]), F.array_append("at", end_of("edge")["depth"])
     parts = F.coalesce(F.zip_with(tops, ends, lambda top, end: _between("edge", top, end)), F.array("edge"))
     marked = nodes.withColumn("exit", end_of("edge")).join(cuts, "exit", "left")

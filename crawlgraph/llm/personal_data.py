@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.llm import ragged
 from crawlgraph.llm.label_model import estimate_accuracies, log_odds, posterior, sigmoid
-from crawlgraph.llm.span_labelers import KINDS, LABELERS, Candidate, candidates
+from crawlgraph.llm.span_labelers import KINDS, LABELERS, Candidate, Coverage, candidates
 from crawlgraph.llm.texts import map_texts
 from crawlgraph.operators.skew import top_per_group
 from crawlgraph.runtime import staged

@@ -4,12 +4,12 @@ A pair's score is linear in three features, with weights that are learned and ne
 
 * ``popularity``: the logarithm of the target's in-degree;
 * ``reciprocal``: whether the target already links back;
-* ``introductions``: every host introduces all its neighbours to each other, with a weight of one
-  over its degree. The weights of small hosts add up. Strangers whom only hubs introduce get the
-  weight of the smallest of these.
+* ``introductions``: the sum, over all neighbours that the two have in common, of one over that *broker's* degree.
 
-Among the strangers that a hub introduces, and among those that nobody does, the best are simply the
-most popular. So the best candidates under the model are found exactly, without pairing a hub's neighbours.
+The best targets are found exactly, without pairing all neighbours of a hub. Hosts are numbered by falling
+popularity, and each host reads its brokers' neighbours in that order. A target whose smallest common broker is this
+one can have no more introductions than this and the larger brokers add up to, their ``rest``. So a list is left as
+soon as even that would not lift its next host among the best. A hub's rest is tiny, and its list is left early.
 """
 
 from __future__ import annotations
@@ -18,25 +18,27 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import cross_host_links
 from crawlgraph.graph.model import both_ways
 from crawlgraph.learning.classifier import feature_vector, fit_classifier
-from crawlgraph.operators.skew import dense_ids, lookup, number_rows, top_per_group
-from crawlgraph.runtime import materialize
+from crawlgraph.operators.skew import dense_ids, lookup, number_rows, tiled_join, top_per_group
+from crawlgraph.runtime import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
 FEATURES = ("popularity", "reciprocal", "introductions")
-# A host with more neighbours is a hub.
-HUB_DEGREE = 64
 
 _EDGE = ["src", "dst"]
 # The model learns to predict the known edges that appeared last from this share of the earliest.
 _EARLY_SHARE = 0.8
 _RANKS_PER_ROW = 10_000
+# Introductions are counted in whole parts of this size, so that their sums do not depend on the order.
+_UNITS = 1 << 36
+# Each pass reads this many times as far into the lists as the one before. That changes no result.
+_DEEPENING = 8
 
 
 class Predictions(NamedTuple):
@@ -48,20 +50,32 @@ class Predictions(NamedTuple):
     in_degree_hits: int
 
 
+class _Network(NamedTuple):
+    """``hosts`` numbered in ``id`` by falling in-degree, the ``edges`` between these numbers, and the ``ties``.
+
+    A tie lists a neighbour ``id`` at its ``place`` among those of a ``broker``, with the broker's ``degree``
+    and ``weight``, and with the neighbour's ``popularity`` and ``rest``.
+    """
+
+    hosts: DataFrame
+    edges: DataFrame
+    ties: DataFrame
+
+
 def predict_links(markers: DataFrame, cutoff: int, limit: int = 10) -> Predictions:
     """Rank, from the anchors before the epoch second ``cutoff``, the likeliest new targets of each linking host.
 
+    Of equal scores, the target with more links, and then with the smaller name, comes first.
     Later markers serve only to count the hits.
     """
     edges = cross_host_links(markers).groupBy("from_host", "to_host").agg(F.min("date"))
     edges = materialize(edges.toDF(*_EDGE, "first_date"), "dated-edges")
     known = edges.where(F.col("first_date") < cutoff)
-    weights = _learn_weights(known, limit)
+    weights, network = _learn_weights(known, limit), _network(known.select(*_EDGE))
 
-    score = sum(weight * F.col(name) for name, weight in weights.items())
-    candidates = _candidates(known.select(*_EDGE), limit).withColumn("score", score)
-    best = materialize(top_per_group(candidates, ["src"], [F.desc("score"), "standing"], limit), "predictions")
-    by_in_degree = top_per_group(candidates, ["src"], ["standing"], limit)
+    seeds = materialize(_features(network, _seeds(network, limit)), "candidates")
+    best = materialize(_named(network, _best_targets(network, seeds, weights, limit)), "predictions")
+    by_in_degree = _named(network, top_per_group(seeds, ["src"], ["dst"], limit))
     hits, in_degree_hits = (ranking.join(edges, _EDGE, "semi").count() for ranking in (best, by_in_degree))
     log.info("link prediction: %d hits, against %d when ranking by in-degree", hits, in_degree_hits)
     rows = best.select("src", "rank", "dst", "score").toDF("from_host", "rank", "to_host", "score")
@@ -69,13 +83,18 @@ def predict_links(markers: DataFrame, cutoff: int, limit: int = 10) -> Predictio
 
 
 def _learn_weights(known: DataFrame, limit: int) -> dict[str, float]:
-    """Fit the weights on a split of the known edges by time. Without later edges, all features count alike."""
+    """Fit the weights on a split of the known edges by time. Without later edges, all features count alike.
+
+    The examples are the pairs that a search begins with: the seeds, and the first hosts of every list.
+    """
     split = known.agg(F.percentile_approx("first_date", _EARLY_SHARE)).first()[0]
     is_early = F.col("first_date") <= F.lit(split)
-    later = known.where(~is_early).select(*_EDGE, F.lit(True).alias("label"))
-    examples = _candidates(known.where(is_early).select(*_EDGE), limit).join(later, _EDGE, "left").fillna(False)
+    network, later = _network(known.where(is_early).select(*_EDGE)), known.where(~is_early)
+    pairs = _seeds(network, limit).union(_listed(network, _askers(network), 0, limit).select(*_EDGE))
+    examples = _named(network, _features(network, pairs)).join(later, _EDGE, "left")
+    label = F.col("first_date").isNotNull().alias("label")
     model = fit_classifier(
-        examples.select(*_EDGE, "label", feature_vector([F.col(name) for name in FEATURES])),
+        materialize(examples, "examples").select(*_EDGE, label, feature_vector([F.col(name) for name in FEATURES])),
         _EDGE,
         regParam=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
@@ -83,56 +102,104 @@ def _learn_weights(known: DataFrame, limit: int) -> dict[str, float]:
     return dict(zip(FEATURES, model.coefficients.tolist() if model else [1.0] * len(FEATURES)))
 
 
-def _candidates(edges: DataFrame, limit: int) -> DataFrame:
-    """Return the unlinked pairs that can be among a host's best ``limit``, with features and ``standing``."""
+def _network(edges: DataFrame) -> _Network:
     is_target = F.col("end") == 1
     degrees = (
         edges.select(F.posexplode(F.array(*_EDGE)).alias("end", "host"))
         .groupBy("host")
         .agg((-F.count_if(is_target)).alias("obscurity"), F.count_if(~is_target).alias("out_degree"))
     )
-    hosts = dense_ids(degrees, "obscurity", "host")[0].withColumnRenamed("id", "standing")
-    sources = hosts.where(F.col("out_degree") > 0).select(F.col("host").alias("src"), "out_degree")
-    targets = hosts.select(F.col("host").alias("dst"), "standing", F.log1p(-F.col("obscurity")).alias("popularity"))
-
-    # Going down the standings, a host passes over at most itself and the targets it already has.
-    standings = _counted_to(sources, F.col("out_degree") + limit, "standing")
-    evidence = (
-        lookup(standings, targets.select("standing", "dst"), "standing")
-        .select(*_EDGE)
-        .unionByName(edges.toDF("dst", "src").withColumn("reciprocal", F.lit(1.0)), allowMissingColumns=True)
-        .unionByName(_introductions(edges, targets, limit), allowMissingColumns=True)
-        .unionByName(edges.withColumn("linked", F.lit(1)), allowMissingColumns=True)
-    )
-    sums = (F.sum(name).cast("double").alias(name) for name in ("reciprocal", "introductions", "linked"))
-    pairs = evidence.where("src != dst").groupBy(*_EDGE).agg(*sums, F.max("by_hub").alias("by_hub"))
-    introductions = F.coalesce("introductions", F.when(F.col("reciprocal").isNull(), F.col("by_hub")))
-    unlinked = pairs.where(F.col("linked").isNull()).withColumn("introductions", introductions).fillna(0)
-    described = lookup(lookup(unlinked, sources, "src", "semi"), targets, "dst")
-    return materialize(described.select(*_EDGE, "standing", *FEATURES), "candidates")
-
-
-def _introductions(edges: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
-    """Offer each host all neighbours of its small neighbours, and enough of each hub's to hold ``limit`` strangers."""
-    ties = both_ways(edges).distinct().withColumnRenamed("src", "broker").withColumn("one", F.lit(1))
-    by_standing = lookup(ties, targets.select("dst", "standing"), "dst")
-    ties = materialize(number_rows(by_standing, ["broker"], ["standing"], "place", {"degree": "one"}), "ties")
-    own_degrees = ties.where("place = 1").select(F.col("broker").alias("src"), F.col("degree").alias("own_degree"))
-    askers = lookup(ties.select("broker", "degree", F.col("dst").alias("src")), own_degrees, "src")
-
-    degree = F.col("degree")
-    is_hub = degree > HUB_DEGREE
-    last = F.least(degree - 1, F.when(is_hub, F.col("own_degree") + limit))
-    offered = ties.select("broker", (F.col("place") - 1).alias("place"), "dst")
-    return lookup(_counted_to(askers, last, "place"), offered, ["broker", "place"]).select(
-        *_EDGE,
-        F.when(~is_hub, 1 / degree).cast("decimal(8, 7)").alias("introductions"),
-        F.when(is_hub, 1 / degree).alias("by_hub"),
+    hosts = dense_ids(degrees, "obscurity", "host")[0].withColumn("popularity", F.log1p(-F.col("obscurity")))
+    edges = materialize(_relabelled(edges, hosts.select("host", "id")).select(*_EDGE), "edges")
+
+    ties = both_ways(edges).distinct().toDF("broker", "id").withColumn("one", F.lit(1))
+    ties = number_rows(ties, ["broker"], ["id"], "place", {"degree": "one"}).withColumns(
+        {"place": F.col("place") - 1, "weight": F.ceil(_UNITS / F.col("degree")), "size": F.floor(F.log2("degree"))}
     )
+    # Brokers are ordered only by the power of two of their degree, so no window covers all ties of a hub.
+    by_size = ties.groupBy("id", "size").agg(F.sum("weight").alias("rest"))
+    rests = by_size.withColumn("rest", F.sum("rest").over(Window.partitionBy("id").orderBy(F.desc("size"))))
+    ties = lookup(ties, rests.join(hosts.select("id", "popularity"), "id"), ["id", "size"])
+    return _Network(hosts, edges, materialize(ties.drop("one", "size"), "ties"))
+
+
+def _seeds(network: _Network, limit: int) -> DataFrame:
+    """Pair each linking host with all that link to it, and with enough popular ones to hold ``limit`` strangers."""
+    sources = network.hosts.where("out_degree > 0").select(F.col("id").alias("src"), "out_degree")
+    popular = _counted(sources, F.lit(0), F.col("out_degree") + limit, "dst").select(*_EDGE)
+    return popular.union(lookup(network.edges.toDF("dst", "src"), sources, "src", "semi").select(*_EDGE))
+
+
+def _best_targets(network: _Network, seeds: DataFrame, weights: dict[str, float], limit: int) -> DataFrame:
+    """Read ever deeper into the lists that may hold a target that beats a host's ``bar``, the last of its best."""
+
+    def score(*features: Column) -> Column:
+        return sum(weights[name] * value for name, value in zip(FEATURES, features))
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return pairs.select(*_EDGE, score(*map(F.col, FEATURES)).alias("score"))
+
+    def may_beat_bar(introductions: Column) -> Column:
+        bound = score(F.col("popularity"), F.lit(0.0), introductions / _UNITS)
+        return F.struct((-bound).alias("deficit"), "dst") < F.col("bar")
+
+    candidates, askers, first, stop = scored(seeds), _askers(network), 0, limit * _DEEPENING
+    while True:
+        best = materialize(top_per_group(candidates, ["src"], [F.desc("score"), "dst"], limit), "best")
+        # A host with fewer candidates than the limit has no bar, as its seeds were all the hosts there are.
+        bar = F.struct((-F.col("score")).alias("deficit"), "dst").alias("bar")
+        barred = lookup(askers.drop("bar"), best.where(F.col("rank") == limit).select("src", bar), "src")
+        hopeful = _listed(network, barred, first, first + 1).where(may_beat_bar(F.col("own_rest")))
+        askers, count = materialize_counted(hopeful.select(*barred.columns), "askers")
+        if not count:
+            return best
+        pairs = _listed(network, askers, first, stop).where(may_beat_bar(F.least("own_rest", "rest")))
+        candidates = scored(_features(network, pairs.join(best, _EDGE, "anti"))).union(best.drop("rank"))
+        first, stop = stop, stop * _DEEPENING
+
+
+def _askers(network: _Network) -> DataFrame:
+    asking = lookup(network.ties, network.hosts.where("out_degree > 0"), "id", "semi")
+    return asking.select("broker", "degree", F.col("id").alias("src"), F.col("rest").alias("own_rest"))
+
+
+def _listed(network: _Network, askers: DataFrame, first: int, stop: int) -> DataFrame:
+    """Join each asker to the hosts from place ``first`` to before ``stop`` in its broker's list."""
+    places = _counted(askers.where(F.col("degree") > first), F.lit(first), F.least("degree", F.lit(stop)) - 1, "place")
+    offered = network.ties.select("broker", "place", F.col("id").alias("dst"), "popularity", "rest")
+    return lookup(places, offered, ["broker", "place"])
+
+
+def _features(network: _Network, pairs: DataFrame) -> DataFrame:
+    """Describe the distinct pairs that are no edges. The end with fewer links looks its brokers up at the other."""
+    hosts, edges, ties = network
+    strangers = pairs.select(*_EDGE).where("src != dst").distinct().join(edges, _EDGE, "anti")
+    sized = hosts.withColumn("links", F.col("out_degree") - F.col("obscurity"))
+    strangers = lookup(strangers, sized.select("id", "links").toDF("src", "own_links"), "src")
+    strangers = lookup(strangers, sized.select("id", "links", "popularity").withColumnRenamed("id", "dst"), "dst")
+    smaller = F.when(F.col("own_links") < F.col("links"), F.col("src")).otherwise(F.col("dst"))
+    strangers = materialize(strangers.select(*_EDGE, "popularity", smaller.alias("id")), "pairs")
+
+    walks = tiled_join(strangers.drop("popularity"), ties.select("id", "broker", "weight"), ["id"])
+    common = lookup(walks.withColumn("id", F.col("src") + F.col("dst") - F.col("id")), ties, ["broker", "id"], "semi")
+    sums = common.groupBy(*_EDGE).agg((F.sum("weight") / _UNITS).alias("introductions"))
+    links_back = edges.toDF("dst", "src").withColumn("reciprocal", F.lit(1.0))
+    return strangers.join(sums, _EDGE, "left").join(links_back, _EDGE, "left").select(*_EDGE, *FEATURES).fillna(0.0)
+
+
+def _named(network: _Network, pairs: DataFrame) -> DataFrame:
+    return _relabelled(pairs, network.hosts.select("id", "host"))
+
+
+def _relabelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace both ends of each pair as a table of old and new labels says."""
+    for end in _EDGE:
+        pairs = lookup(pairs, labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+    return pairs
 
 
-def _counted_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row for the numbers from 0 to ``last``, without making one array of them all."""
-    first = F.col("first")
-    stretches = rows.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
-    return stretches.withColumn(name, F.explode(F.sequence(first, F.least(last, first + _RANKS_PER_ROW - 1))))
+def _counted(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for the numbers from ``first`` to ``last``, without making one array of them all."""
+    start = F.col("start")
+    stretches = rows.withColumn("start", F.explode(F.sequence(first, last, F.lit(_RANKS_PER_ROW))))
+    return stretches.withColumn(name, F.explode(F.sequence(start, F.least(last, start + _RANKS_PER_ROW - 1))))

@@ -161,32 +161,43 @@ def test_every_word_counts_however_many_there_are(spark):
     assert [(row.terms, row.topic is not None) for row in result] == [(25, True)] * 1000
 
 
-def test_predictions_are_the_best_of_all_pairs_though_hubs_offer_few(spark, monkeypatch):
-    pick, weights = random.Random(0), {"popularity": 0.02, "reciprocal": 0.01, "introductions": 3.0}
-    monkeypatch.setattr(link_prediction, "HUB_DEGREE", 6)
-    monkeypatch.setattr(link_prediction, "_learn_weights", lambda *_: weights)
-    edges = {tuple(f"h{n}" for n in pick.sample(range(200), 2)) for _ in range(250)}
-    edges |= {
-        (f"hub{hub}", f"h{n}")[:: pick.choice([1, -1])] for hub in range(4) for n in pick.sample(range(200), 40 + hub)
-    }
+def predictions(spark, monkeypatch, edges, weights):
+    monkeypatch.setattr(link_prediction, "_learn_weights", lambda *_: dict(zip(link_prediction.FEATURES, weights)))
+    return predict_links(markers(spark, [link(f"http://{a}", f"http://{b}") for a, b in edges]), 1).rows
+
+
+@pytest.mark.parametrize("weights", [(0.02, 0.01, 3.0), (0.0, 0.0, 1.0)])
+def test_predictions_are_the_best_of_all_pairs(spark, monkeypatch, weights):
+    pick = random.Random(0)
+    edges = {tuple(f"h{n}" for n in pick.sample(range(300), 2)) for _ in range(350)}
+    for hub, size in enumerate((20, 41, 66, 120, 150, 200)):
+        edges |= {(f"hub{hub}", f"h{n}")[:: pick.choice([1, -1])] for n in pick.sample(range(300), size)}
     neighbours, in_degree = graphs.undirected(edges), Counter(target for _, target in edges)
 
     def score(source, target):
-        degrees, links_back = [
-            len(neighbours[n]) for n in neighbours[source] & neighbours[target]
-        ], (target, source) in edges
-        introductions = sum(1 / d for d in degrees if d <= 6) or (not links_back) / min(degrees, default=math.inf)
-        return np.dot(list(weights.values()), [math.log1p(in_degree[target]), links_back, introductions])
+        introductions = sum(1 / len(neighbours[broker]) for broker in neighbours[source] & neighbours[target])
+        return np.dot(weights, [math.log1p(in_degree[target]), (target, source) in edges, introductions])
 
     found = defaultdict(list)
-    for source, _, target, value in sorted(
-        rows(predict_links(markers(spark, [link(f"http://{a}", f"http://{b}") for a, b in edges]), 1).rows)
-    ):
-        assert value == pytest.approx(score(source, target), abs=1e-5)
+    for source, _, target, value in sorted(rows(predictions(spark, monkeypatch, edges, weights))):
+        assert value == pytest.approx(score(source, target), abs=1e-7)
         found[source].append(value)
     for source, linked in graphs.successors(edges).items():
         best = sorted((score(source, target) for target in neighbours.keys() - linked - {source}), reverse=True)
-        assert found[source] == pytest.approx(best[:10], abs=1e-5)
+        assert found[source] == pytest.approx(best[:10], abs=1e-7)
+
+
+def test_the_neighbours_of_hubs_are_not_all_paired(spark, monkeypatch):
+    counts, listed = [], link_prediction._listed
+
+    def counted(*given):
+        counts.append(listed(*given).count())
+        return listed(*given)
+
+    monkeypatch.setattr(link_prediction, "_listed", counted)
+    edges = {(f"h{n}", hub) for n in range(3000) for hub in ("hub", f"hub{n % 3}")}
+    assert predictions(spark, monkeypatch, edges, (0.5, 1.0, 3.0)).count() == 30_000
+    assert sum(counts) < 3000**2 / 10
 
 
 def test_the_saved_reports_show_useful_models_on_the_largest_tables(spark, tmp_path):

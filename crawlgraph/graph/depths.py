@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from crawlgraph.graph.iteration import iterating
 from crawlgraph.graph.model import Graph, with_end_values
-from crawlgraph.operators.skew import lookup
+from crawlgraph.operators.skew import lookup, top_per_group
 from crawlgraph.runtime import materialize, materialize_counted
 
 # Nearly all of the web lies within this many levels. What is left is searched with shortcuts.
 _SHALLOW_LEVELS = 16
-# A vertex with more ways to go on is on no thin trail. Leaving it without shortcuts costs time, not exactness.
-_TRAIL_WIDTH = 8
+# How many of a vertex's edges, and then of its shortcuts of each length, are extended. This decides time, not depths.
+_EDGES_EXTENDED, _SHORTCUTS_KEPT = 24, 8
 
 
 def breadth_first(graph: Graph, starts: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def _along_trails(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     A shortcut stands for a real walk, so it never makes a depth too small.
     """
     edges, count = materialize_counted(edges.select("src", "dst", F.lit(1).alias("hops")), "edges")
-    depth, ways, longest = F.col("depth"), edges, edges
+    fanouts = materialize(edges.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("fanout")), "fanouts")
+    longest = _far_reaching(edges.withColumn("walks", F.lit(1.0)), fanouts, _EDGES_EXTENDED)
+    depth, ways = F.col("depth"), edges
     known = F.min(F.when(~F.col("fell"), depth))
     depths, falling = frontier.withColumn("fell", F.lit(True)), True
     with iterating(edges.sparkSession, count) as loop:
@@ -56,16 +58,25 @@ def _along_trails(edges: DataFrame, frontier: DataFrame) -> DataFrame:
             depths, measured = loop.measure(best, falling=F.count_if("fell"))
             falling, hops = measured["falling"], 2 * hops
             if falling and shortcuts and hops <= count:
-                longest, shortcuts = materialize_counted(_doubled(longest), "shortcuts")
-                ways = ways.union(longest)
+                longest = _far_reaching(_doubled(longest), fanouts, _SHORTCUTS_KEPT)
+                longest, shortcuts = materialize_counted(longest, "shortcuts")
+                ways = ways.union(longest.drop("walks"))
     steps = with_end_values(edges, depths.drop("fell")).where(F.col("src_value") + 1 == F.col("dst_value"))
     return steps.groupBy("dst", "dst_value").agg(F.min("src"))
 
 
 def _doubled(ways: DataFrame) -> DataFrame:
-    """Join each way to those that continue it, where these are few once dead ends are left aside."""
-    leading_on = lookup(ways, ways.select(F.col("src").alias("dst")).distinct(), "dst", "semi")
-    narrow = leading_on.groupBy("src").count().where(F.col("count") <= _TRAIL_WIDTH)
-    thin = lookup(leading_on, narrow, "src", "semi").select("src", "dst", "hops")
-    joined = lookup(thin.toDF("src", "via", "hops"), thin.drop("hops").toDF("via", "dst"), "via")
-    return joined.where("src != dst").select("src", "dst", (2 * F.col("hops")).alias("hops")).distinct()
+    """Join each way to those that continue it, and count the ``walks`` that it then stands for."""
+    onward = ways.select(F.col("src").alias("via"), "dst", F.col("walks").alias("onward"))
+    joined = lookup(ways.withColumnRenamed("dst", "via"), onward, "via").where("src != dst")
+    walks = F.sum(F.col("walks") * F.col("onward")).alias("walks")
+    return joined.groupBy("src", "dst", (2 * F.col("hops")).alias("hops")).agg(walks)
+
+
+def _far_reaching(ways: DataFrame, fanouts: DataFrame, limit: int) -> DataFrame:
+    """Keep of each vertex the ways that stand for the fewest walks, leaving dead ends aside.
+
+    Many walks of one length lead to a near vertex, by all kinds of detours. Only straight ones lead to the farthest.
+    """
+    order = "walks", F.desc("fanout"), "dst"
+    return top_per_group(lookup(ways, fanouts, "dst"), ["src"], order, limit).select("src", "dst", "hops", "walks")

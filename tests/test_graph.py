@@ -252,6 +252,18 @@ def test_crawl_depth_follows_long_trails_in_few_passes(spark, monkeypatch):
     assert len(passes) <= 20
 
 
+@pytest.mark.parametrize(("width", "items"), [(3, 0), (10, 0), (3, 30)])
+def test_crawl_depth_follows_pagination_in_few_passes(spark, monkeypatch, width, items):
+    pages, passes, cut = [f"http://a.test/{page}" for page in range(2000)], [], Loop.cut
+    monkeypatch.setattr(Loop, "cut", lambda *arguments: passes.append(1) or len(passes) <= 20 and cut(*arguments))
+    steps = {(page, other) for n, page in enumerate(pages) for other in pages[max(n - width, 0) : n + width + 1]}
+    steps |= {(page, f"{page}/{item}")[::way] for page in pages for item in range(items) for way in (1, -1)}
+    starts = spark.createDataFrame([(pages[0], None)], START_SCHEMA)
+    result = crawl_depth(markers(spark, [link(*step) for step in steps]), starts)
+    assert_same_rows(result, depths_and_parents(steps, pages[:1]))
+    assert len(passes) <= 20
+
+
 def test_long_redirect_chains_and_loops(spark):
     chain = [visit(f"c{n}", 0, "301", f"c{n - 1}") for n in range(1, 701)]
     lasso = [visit(f"l{n}", 0, "308", f"l{n + 1 if n < 99 else 36}") for n in range(100)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import is_capture, is_link
 from crawlgraph.operators.events import errors_of, markers_of, record_events
-from crawlgraph.operators.skew import lookup, tiled_join, top_per_group
+from crawlgraph.operators.skew import lookup, tiled_join
 from crawlgraph.operators.timeline import latest_until
 from crawlgraph.runtime import materialize, staged
 from crawlgraph.schema import MARKER_COLUMNS
@@ -29,14 +29,20 @@ class Recovered(NamedTuple):
     unresolved: int
 
 
+def first_delivered_revisits(records: DataFrame) -> DataFrame:
+    """Keep the revisits that have the lowest ``record_id`` of their record. Of other records only the keys are read."""
+    keys = ["file", "record_no"]
+    firsts = records.groupBy(*keys).agg(F.min("record_id").alias("record_id"))
+    return records.where(F.col("warc_type") == "revisit").join(firsts, [*keys, "record_id"], "semi")
+
+
 def resolve_revisits(records: DataFrame, store: DataFrame, output: str, errors_path: str) -> Recovered:
     """Write each revisit's visit marker and, if it succeeded, the distinct links of the page's last capture until then.
 
     Markers carry the revisit's ``record_id`` and that capture's ``original_date``. Of several
     deliveries of one record, the lowest ``record_id`` counts. Bad dates and targets are logged.
     """
-    once_each = top_per_group(records, ["file", "record_no"], ["record_id"], 1)
-    revisits = once_each.where(F.col("warc_type") == "revisit").withColumn("warc_type", F.lit("response"))
+    revisits = first_delivered_revisits(records).withColumn("warc_type", F.lit("response"))
     with staged(record_events(revisits, ["record_id", "file"])) as events:
         write_errors(errors_of(events, "record_id", archive_name("file")), errors_path, output, 0)
         visits = markers_of(events, "record_id").where(~is_link())

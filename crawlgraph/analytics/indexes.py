@@ -26,13 +26,17 @@ def backlink_index(markers: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def anchor_text_index(markers: DataFrame) -> DataFrame:
-    """Rank the phrases with which other pages link to each URL, by the number of pages that use them."""
+def anchor_phrases(markers: DataFrame) -> DataFrame:
+    """Count the other ``pages`` that use each ``phrase``, an anchor's text in plain spelling, for each ``link``."""
     phrase = F.trim(F.regexp_replace(F.lower("extras"), r"\p{IsWhite_Space}+", " "))
     anchors = markers.where(is_anchor() & (F.col("link") != F.col("source")) & (F.col("extras") != ""))
     uses = with_computed(anchors, phrase=phrase).where(F.col("phrase") != "")
-    counted = uses.groupBy("link", "phrase").agg(F.count_distinct("source").alias("pages"))
-    ranked = number_rows(counted, ["link"], [F.desc("pages"), "phrase"], "rank", totals={"all_pages": "pages"})
+    return uses.groupBy("link", "phrase").agg(F.count_distinct("source").alias("pages"))
+
+
+def anchor_text_index(markers: DataFrame) -> DataFrame:
+    """Rank the phrases with which other pages link to each URL, by the number of pages that use them."""
+    ranked = number_rows(anchor_phrases(markers), ["link"], [F.desc("pages"), "phrase"], "rank", {"all_pages": "pages"})
     return ranked.select("link", "phrase", "pages", (F.col("pages") / F.col("all_pages")).alias("share"), "rank")
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 import io
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, suppress
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -67,6 +67,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(hadoop_path) or []]
 
 
+def glob_literal(path: str) -> str:
+    """Return the glob pattern that matches only ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def count_numbered(is_there: Callable[[int], bool], known: int = 0) -> int:
+    """Count things that are numbered from 1 without a gap, with a logarithmic number of looks and no listing."""
+    step = 1
+    while is_there(known + step):
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        known += step * is_there(known + step)
+    return known
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, hadoop_path = _hadoop(spark, folder)
     system.mkdirs(hadoop_path)
@@ -77,6 +92,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new file."""
+    system, hadoop_path = _hadoop(spark, path)
+    with closing(system.create(hadoop_path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, hadoop_path = _hadoop(spark, path)
+    with closing(system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class OwnFolder:
     """A folder made under ``parent`` with a new, random name, so that removing it touches nobody else's files."""
 
@@ -104,7 +132,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, target_path = _hadoop(spark, target)
     system.mkdirs(target_path.getParent())
     if system.exists(target_path) or not system.rename(_hadoop_path(spark, source), target_path):
-        raise OSError(f"cannot rename {source} to {target}")
+        raise (FileExistsError if system.exists(target_path) else OSError)(f"cannot rename {source} to {target}")
+
+
+def claim_folder(spark: SparkSession, folder: str, fill: Callable[[str], object]) -> bool:
+    """Let ``fill`` write into a new folder, and rename that to ``folder``. Of all who try, exactly one gets True.
+
+    A rename that comes second can land inside the first, hidden from readers, so a token tells who has won.
+    """
+    draft, token = OwnFolder(spark, folder.rpartition("/")[0], "_draft"), f"_claim-{uuid.uuid4().hex}"
+    try:
+        fill(draft.uri)
+        touch(spark, f"{draft.uri}/{token}")
+        with suppress(FileExistsError):
+            rename(spark, draft.uri, folder)
+        return exists(spark, f"{folder}/{token}")
+    finally:
+        draft.remove()
 
 
 def vacate(spark: SparkSession, table: str, name: str) -> str:
@@ -133,3 +177,20 @@ def open_stream(uri: str, start: int = 0, end: int | None = None) -> Iterator[io
     system, path = open_system(uri)
     with system.open_input_file(path) as file:
         yield io.BufferedReader(file.get_stream(start, (file.size() if end is None else end) - start), _READ_BYTES)
+
+
+def read_whole(uri: str) -> bytes:
+    with open_stream(uri) as stream:
+        return stream.read()
+
+
+def write_whole(uri: str, content: bytes) -> None:
+    """Write a file, which appears only once it is complete. If it is there already, it stays as it is."""
+    system, path = open_system(uri)
+    if not system.get_file_info(path).is_file:
+        folder = path.rpartition("/")[0]
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        system.create_dir(folder)
+        with system.open_output_stream(hidden, compression=None) as stream:
+            stream.write(content)
+        system.move(hidden, path)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,12 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 2_000_000
 MIN_PARTITIONS = 2
 
+Result = TypeVar("Result")
+
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# For each changed setting of a session: its own value, under None, and then the value of each open block.
+_settings_in_force: dict[tuple[SparkSession, str], dict[object, str | int | bool | None]] = {}
+_settings_lock = threading.Lock()
 
 
 def build_session(name: str = "crawlgraph") -> SparkSession:
@@ -122,18 +131,26 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Apply SQL settings within the block and restore the session afterwards."""
-    before = {key: spark.conf.get(key, None) for key in values}
+    """Apply SQL settings within the block and restore the session afterwards, also if blocks in threads overlap."""
+    block = object()
+    with _settings_lock:
+        for key, value in values.items():
+            _settings_in_force.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in values:
+                _withdraw_setting(spark, key, block)
+
+
+def at_the_same_time(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run jobs side by side in one session, with the caller's scratch folder and job group; return their results."""
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -142,6 +159,18 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def _withdraw_setting(spark: SparkSession, key: str, block: object) -> None:
+    layers = _settings_in_force[spark, key]
+    del layers[block]
+    *earlier, value = layers.values()
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
+    if not earlier:
+        del _settings_in_force[spark, key]
+
+
 def _scratch_parent(spark: SparkSession) -> str:
     return _scratch_scope.get() or _scratch_root(spark)
 

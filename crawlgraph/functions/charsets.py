@@ -17,7 +17,7 @@ from crawlgraph.functions.text import ascii_lower, bind, octets, scrub_utf8, tri
 SNIFF_BYTES = 1024
 
 _BYTE_ORDER_MARKS = {"utf-8": b"\xef\xbb\xbf", "utf-16le": b"\xff\xfe", "utf-16be": b"\xfe\xff"}
-_NOT_ASCII_COMPATIBLE = ("utf-16le", "utf-16be", "iso-2022-jp", "replacement")
+NOT_ASCII_COMPATIBLE = ("utf-16le", "utf-16be", "iso-2022-jp", "replacement")
 _CUT_CHARACTER = r"(?:[\xc2-\xdf]|[\xe0-\xef][\x80-\xbf]?|[\xf0-\xf4][\x80-\xbf]{0,2})\z"
 
 
@@ -46,7 +46,7 @@ def without_byte_order_mark(body: Column) -> Column:
 def needs_codec(body: Column, charset: Column) -> Column:
     """Tell whether decoding would change the bytes. For valid UTF-8 and plain ASCII it does not."""
     text = body.cast("string")
-    same_bytes = (charset == "utf-8") | (~charset.isin(*_NOT_ASCII_COMPATIBLE) & _has_single_bytes(text))
+    same_bytes = (charset == "utf-8") | (~charset.isin(*NOT_ASCII_COMPATIBLE) & _has_single_bytes(text))
     return ~(same_bytes & F.is_valid_utf8(text))
 
 

@@ -90,6 +90,11 @@ _RESOURCE_SPAN = _start_tag("script()", *RESOURCE_TAGS)
 _SPANS = rf"(?is)\G{_tokens_before(_LINK_OPEN)}({_ANCHOR_SPAN}|{_RESOURCE_SPAN})(?:\2{_SCRIPT_CONTENT})?"
 _PIECES = rf"(?is)\G{_TOKEN}{_tokens_before(_start_tag(*LINK_TAGS))}"
 
+# For reading a page in pieces: its longest start after which no token and no anchor is open, whatever follows.
+# A token's end is certain once more characters stand behind it than the longest end tag has.
+CLOSED_MARKUP = rf"(?is)(?:(?>[^<]{{1,4096}}|<(?![a-z!?/])|{_ANCHOR_SPAN}|{_TOKEN})(?=.{{16}}))*+"
+TAGLESS_START = rf"(?is)<!--|{_start_tag(*_TEXT_ONLY_TAGS)}"
+
 # Most spans hold one link tag, are closed, and have one URL attribute whose quoted value needs no
 # cleaning and has no entity but "&amp;". This captures the value from such a span.
 _URL_ATTRIBUTES = {"a": "href"} | {tag: attributes[0] for tag, attributes in RESOURCE_ATTRIBUTES.items()}

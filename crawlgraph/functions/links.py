@@ -66,24 +66,25 @@ def stored_extras(tag: Column, description: Column) -> Column:
     return scrub_utf8(F.substring(description, 1, limit))
 
 
+def found_tag(markup: Column, tag: Column, href: Column, verdict: Column) -> Column:
+    return F.struct(tag.alias("tag"), href.alias("href"), verdict.alias("verdict"), markup.alias("markup"))
+
+
 def page_links(html: Column, base: Column) -> Column:
     """Return the link tags of a page that no anchor hides, in document order. ``base`` is the page's ``url_base``.
 
     Each is a struct of ``tag``, cleaned ``href``, ``verdict`` and the ``markup`` that :func:`link_description` reads.
     """
 
-    def found(markup: Column, tag: Column, href: Column, verdict: Column) -> Column:
-        return F.struct(tag.alias("tag"), href.alias("href"), verdict.alias("verdict"), markup.alias("markup"))
-
     def decided(markup: Column, tag: Column) -> Column:
         raw = F.when(tag == "a", raw_attribute(markup, "href")).otherwise(_resource_attribute(tag, markup, 0))
         href = clean_href(tag, attribute_text(raw))
-        return bind(href, lambda cleaned: found(markup, tag, cleaned, href_verdict(tag, cleaned, base)))
+        return bind(href, lambda cleaned: found_tag(markup, tag, cleaned, href_verdict(tag, cleaned, base)))
 
     def span_links(span: Column, plain_url: Column) -> Column:
         is_kept = (plain_url != "") & ~_stays_on_page(plain_url) & (base["origin"] != "") & is_url(plain_url)
         tags = F.transform(span_pieces(span), lambda markup: bind(tag_name(markup), lambda tag: decided(markup, tag)))
-        only_link = F.array(found(span, tag_name(span), plain_url, F.lit(KEEP)))
+        only_link = F.array(found_tag(span, tag_name(span), plain_url, F.lit(KEEP)))
         return F.when(is_kept, only_link).otherwise(bind(tags, _visible))
 
     per_span = F.transform(link_spans(html), lambda span: bind(plain_span_url(span), lambda url: span_links(span, url)))

@@ -15,26 +15,39 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.functions import links
+from crawlgraph.functions import codings, links
 from crawlgraph.functions.charsets import without_raw_bytes
 from crawlgraph.functions.encodings import RAW_BYTE_MARK
 from crawlgraph.functions.http import is_html_page
 from crawlgraph.functions.text import bind, trim_space, unescape_bytes
-from crawlgraph.functions.urls import is_url, with_percent_escapes
+from crawlgraph.functions.urls import is_url, resolve_url, with_percent_escapes
 from crawlgraph.operators.planning import restored, set_aside
 from crawlgraph.operators.responses import (
     accepted_responses,
     decode_bodies,
     is_http_response,
     split_http,
+    unpack_bodies,
     with_crawl_date,
 )
 from crawlgraph.operators.urls import link_target, with_base, with_source
-from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, ERROR_COLUMNS, ERROR_SCHEMA, MARKER_COLUMNS
+from crawlgraph.schema import (
+    BAD_DATE,
+    BAD_LINK,
+    BAD_URL,
+    BROKEN_BODY,
+    ERROR_COLUMNS,
+    ERROR_SCHEMA,
+    MARKER_COLUMNS,
+    UNSUPPORTED_CODING,
+)
 
 # The kinds of event. An input row that gives neither marker nor error leaves one IGNORED event.
 LINK, VISIT, ERROR, IGNORED = "link", "visit", "error", "ignored"
 
+# The verdict of a stand-in among a page's tags, which gives the error for a body that could not be unpacked.
+_STILL_PACKED = "still packed"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -43,10 +56,12 @@ class Rules:
     ``lenient_headers`` reads HTTP headers in any case and spacing, and status lines such as
     ``HTTP/2 200``. ``original_base`` resolves hrefs against the page URL as fetched instead of its
     normal form, so that ``x.html`` on the page ``/dir/`` gives ``/dir/x.html`` and not ``/x.html``.
+    ``unpack_bodies`` undoes chunking and compression, so that a packed page gives the links of its plain twin.
     """
 
     lenient_headers: bool = False
     original_base: bool = False
+    unpack_bodies: bool = False
 
 
 STORE_RULES = Rules()
@@ -56,16 +71,28 @@ def record_events(records: DataFrame, keep: Sequence[str] = (), rules: Rules = S
     """Return the events of archive records, each with the record's columns named in ``keep``.
 
     ``records`` has ``warc_type``, ``warc_content_type``, ``warc_date``, ``target_uri``, ``content``
-    and ``data_origin``. If it has ``damage``, as an archive scan does, that becomes an error too.
+    and ``data_origin``. An archive scan has more: its ``damage`` becomes an error too, bodies with a
+    ``packing`` are not unpacked again, and a row that ``is_sequel`` to a page gives only what its tags give.
     """
-    dated = with_crawl_date(set_aside(records, keep))
-    checked = with_source(dated, "target_uri").withColumns(_record_checks())
+    pages = _record_pages(set_aside(records, keep), rules)
     if "damage" in records.columns:
-        checked = checked.withColumn("reject", F.coalesce("damage", "reject"))
-    is_page = F.col("accepted") & is_html_page(F.col("status"), F.col("content_type"), rules.lenient_headers)
-    responses = split_http(checked, rules.lenient_headers).withColumn("body", F.when(is_page, F.col("body")))
-    pages = decode_bodies(responses, keep_raw_bytes=True)
-    return _expand(pages.withColumn("redirect", _redirect_href()), keep, rules)
+        pages = pages.withColumn("reject", F.coalesce("damage", "reject"))
+    if "is_sequel" in records.columns:
+        is_first = ~F.col("is_sequel").eqNullSafe(True)
+        pages = pages.withColumns({name: F.when(is_first, F.col(name)) for name in ("accepted", "reject", "packing")})
+    return _expand(pages.withColumn("redirect", _redirect_href()), keep, rules, rules.unpack_bodies)
+
+
+def record_targets(records: DataFrame, keep: Sequence[str] = (), rules: Rules = STORE_RULES) -> DataFrame:
+    """Return a row for each record that gives a visit, with the targets of its link markers in the array ``links``."""
+    pages = with_base(_record_pages(set_aside(records, keep), rules).where("accepted"), rules.original_base)
+
+    def target(found: Column) -> Column:
+        resolved = bind(_as_url(found["href"]), lambda href: resolve_url(F.col("base"), href))
+        return bind(resolved, lambda url: without_raw_bytes(url, F.col("marked")))
+
+    kept = F.filter(_link_tags(), lambda found: found["verdict"] == links.KEEP)
+    return pages.select(*restored(keep), F.transform(kept, target).alias("links"))
 
 
 def page_events(
@@ -108,14 +135,24 @@ def errors_of(events: DataFrame, *keep: str | Column) -> DataFrame:
     return events.where(F.col("kind") == ERROR).select(*keep, "error.*")
 
 
-def _expand(pages: DataFrame, keep: Sequence[str], rules: Rules) -> DataFrame:
-    """Give each row its links, then one event for the row itself (where ``found`` is null), then its bad anchors.
+def _record_pages(records: DataFrame, rules: Rules) -> DataFrame:
+    """Tell whether each record is ``accepted`` or has a ``reject``, and decode those that are pages."""
+    if rules.unpack_bodies and "packing" not in records.columns:
+        records = unpack_bodies(records)
+    checked = with_source(with_crawl_date(records), "target_uri").withColumns(_record_checks())
+    is_page = F.col("accepted") & is_html_page(F.col("status"), F.col("content_type"), rules.lenient_headers)
+    responses = split_http(checked, rules.lenient_headers).withColumn("body", F.when(is_page, F.col("body")))
+    return decode_bodies(responses, keep_raw_bytes=True)
+
+
+def _expand(pages: DataFrame, keep: Sequence[str], rules: Rules, has_packing: bool = False) -> DataFrame:
+    """Give each row its links, then one event for the row itself (where ``found`` is null), then its other errors.
 
     Links and redirects are both resolved after the expansion, so a query that needs no targets resolves none.
     """
     scanned = with_base(pages, rules.original_base).withColumn("tags", _link_tags())
-    rows = scanned.select("*", _event_generator()).withColumn("cleaned", _event_href())
-    return rows.withColumns(link_target()).select(*restored(keep), "pos", *_event_columns())
+    rows = scanned.select("*", _event_generator(has_packing)).withColumn("cleaned", _event_href())
+    return rows.withColumns(link_target()).select(*restored(keep), "pos", *_event_columns(has_packing))
 
 
 def _error(source_page: Column, error_type: str, message: Column, explanation: str) -> Column:
@@ -146,23 +183,37 @@ def _link_tags() -> Column:
 
 
 @cache
-def _event_generator() -> Column:
+def _event_generator(has_packing: bool) -> Column:
     def with_verdict(verdict: str) -> Column:
         return F.filter("tags", lambda found: found["verdict"] == verdict)
 
-    found = F.concat(F.array_append(with_verdict(links.KEEP), F.lit(None)), with_verdict(links.LOG))
-    return F.posexplode(found).alias("pos", "found")
+    parts = [F.array_append(with_verdict(links.KEEP), F.lit(None)), with_verdict(links.LOG)]
+    if has_packing:
+        stand_in = links.found_tag(*map(F.lit, ("", "", "", _STILL_PACKED)))
+        is_due = F.col("accepted") & F.col("packing").isin(codings.BROKEN, codings.UNSUPPORTED)
+        parts.append(F.filter(F.array(stand_in), lambda _: is_due))
+    return F.posexplode(F.concat(*parts)).alias("pos", "found")
+
+
+def _as_url(href: Column) -> Column:
+    return F.when(F.col("marked"), with_percent_escapes(href, RAW_BYTE_MARK)).otherwise(href)
 
 
 @cache
 def _event_href() -> Column:
     found = F.col("found")
-    href = F.when(F.col("marked"), with_percent_escapes(found["href"], RAW_BYTE_MARK)).otherwise(found["href"])
-    return F.when(found.isNull(), F.col("redirect")).when(found["verdict"] == links.KEEP, href)
+    return F.when(found.isNull(), F.col("redirect")).when(found["verdict"] == links.KEEP, _as_url(found["href"]))
+
+
+def _packing_error() -> Column:
+    source, url = F.col("source"), F.col("url")
+    broken = _error(source, BROKEN_BODY, url, "a layer is malformed or cut short")
+    unsupported = _error(source, UNSUPPORTED_CODING, url, "only chunked, gzip and deflate are undone")
+    return F.when(F.col("packing") == codings.BROKEN, broken).otherwise(unsupported)
 
 
 @cache
-def _event_columns() -> tuple[Column, ...]:
+def _event_columns(has_packing: bool) -> tuple[Column, ...]:
     found, reject, marked, target = (F.col(name) for name in ("found", "reject", "marked", "link"))
     tag, href = found["tag"], found["href"]
     is_link = found["verdict"] == links.KEEP
@@ -174,6 +225,9 @@ def _event_columns() -> tuple[Column, ...]:
 
     description = bind(links.link_description(tag, found["markup"]), stored)
     bad_anchor = _error(F.col("source"), BAD_LINK, without_raw_bytes(href, marked), "the href does not resolve")
+    error = F.when(found["verdict"] == links.LOG, bad_anchor)
+    if has_packing:
+        error = error.when(found["verdict"] == _STILL_PACKED, _packing_error())
     kind = F.when(is_link, LINK).when(found.isNotNull() | reject.isNotNull(), ERROR).when(F.col("accepted"), VISIT)
     columns = {
         "kind": kind.otherwise(IGNORED),
@@ -186,6 +240,6 @@ def _event_columns() -> tuple[Column, ...]:
         "tag": F.coalesce(tag, "status"),
         "extras": F.when(is_link, description).otherwise(F.coalesce(target, F.lit(""))),
         "data_origin": F.col("data_origin"),
-        "error": F.when(found["verdict"] == links.LOG, bad_anchor).otherwise(reject),
+        "error": error.otherwise(reject),
     }
     return tuple(value.alias(name) for name, value in columns.items())

@@ -6,17 +6,22 @@ would otherwise pay for them in every batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.functions import charsets, http
+from crawlgraph.functions import charsets, codings, http
 from crawlgraph.functions.dates import parse_crawl_date
 from crawlgraph.operators.planning import with_computed
 from crawlgraph.operators.urls import validate_urls, with_source
 from crawlgraph.schema import BAD_DATE, BAD_URL
 
+_UNPACKED_TYPE = pa.struct({"packing": pa.string(), "content": pa.binary()})
+_UNPACKED_BATCH_BYTES = 8 << 20
+
 
 def is_http_response() -> Column:
     return F.coalesce(
@@ -46,6 +51,20 @@ def accepted_responses(records: DataFrame) -> DataFrame:
     return with_source(dated, "target_uri").where(F.col("source").isNotNull())
 
 
+def unpack_bodies(records: DataFrame) -> DataFrame:
+    """Undo the chunking and compression of the body in each response's ``content``, with the outcome in ``packing``.
+
+    Only responses whose head names a coding send their bytes to Python. A body that is broken, or has a coding
+    other than chunked, gzip and deflate, stays as it is.
+    """
+    content, result = F.col("content"), F.col("_unpacked")
+    names_coding = http.head_text(content, http.head_length(content)).rlike(r"(?im)^(?:content|transfer)-encoding:")
+    unpack = F.arrow_udf(_unpack_payloads, "struct<packing: string, content: binary>")
+    tried = records.withColumn("_unpacked", unpack(F.when(is_http_response() & names_coding, content)))
+    unchanged = {"packing": F.lit(codings.PLAIN), "content": content}
+    return tried.withColumns({name: F.coalesce(result[name], old) for name, old in unchanged.items()}).drop("_unpacked")
+
+
 def split_http(responses: DataFrame, lenient: bool = False) -> DataFrame:
     """Replace ``content`` with ``status``, ``location``, ``content_type`` and ``body``."""
     content, length = F.col("content"), F.col("head_length")
@@ -60,8 +79,11 @@ def html_pages(responses: DataFrame, lenient: bool = False) -> DataFrame:
 
 
 def with_charset(responses: DataFrame) -> DataFrame:
-    """Add the ``charset`` of ``body`` and whether it was only ``guessed``. A null body has no charset."""
-    declared, guess = _charset_choices()
+    """Add the ``charset`` of ``body`` and whether it was only ``guessed``. A null body has no charset.
+
+    If a body is a piece of a page, the ``page_start`` that it comes with decides.
+    """
+    declared, guess = _charset_choices("page_start" in responses.columns)
     choice = {"charset": F.coalesce("declared", guess), "guessed": F.col("declared").isNull()}
     return responses.withColumn("declared", declared).withColumns(choice).drop("declared")
 
@@ -90,6 +112,19 @@ def decode_bodies(responses: DataFrame, keep_raw_bytes: bool = False) -> DataFra
     return decoded.withColumn("html", charsets.without_raw_bytes(F.col("html"), F.col("marked"))).drop("marked")
 
 
+def _unpack_payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Hand results on as soon as they are large, since a batch of small payloads can expand to any size."""
+    for payloads in batches:
+        results, size = [], 0
+        for payload in payloads.to_pylist():
+            results.append(payload and codings.unpacked_payload(payload))
+            size += len(results[-1][1]) if payload else 0
+            if size > _UNPACKED_BATCH_BYTES:
+                yield pa.array(results, _UNPACKED_TYPE)
+                results, size = [], 0
+        yield pa.array(results, _UNPACKED_TYPE)
+
+
 @cache
 def _crawl_date() -> Column:
     return parse_crawl_date(F.col("warc_date"))
@@ -106,10 +141,11 @@ def _head_fields(lenient: bool) -> dict[str, Column]:
 
 
 @cache
-def _charset_choices() -> tuple[Column, Column]:
+def _charset_choices(in_pieces: bool) -> tuple[Column, Column]:
     body = F.col("body")
-    declared = charsets.declared_charset(body, F.col("content_type"))
-    return F.when(body.isNotNull(), declared), F.when(body.isNotNull(), charsets.guessed_charset(body))
+    start = F.coalesce("page_start", body) if in_pieces else body
+    declared = charsets.declared_charset(start, F.col("content_type"))
+    return F.when(body.isNotNull(), declared), F.when(body.isNotNull(), charsets.guessed_charset(start))
 
 
 @cache

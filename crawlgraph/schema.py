@@ -26,9 +26,12 @@ ERROR_COLUMNS = ("SourcePage", "ErrorType", "Message", "OriginalMessage")
 ERROR_SCHEMA = StructType([StructField(name, StringType()) for name in ERROR_COLUMNS])
 
 # The values of ErrorType. Rejects lose one record or link; failures lose the rest of an archive.
+# A body that cannot be unpacked, where that is asked for, is read as it was stored.
 BAD_DATE = "Date parsing error"
 BAD_URL = "Not an URL"
 BAD_LINK = "Link normalization failed"
+BROKEN_BODY = "Body unpacking failed"
+UNSUPPORTED_CODING = "Unsupported body coding"
 MISSING_FILE = "File not found"
 UNREADABLE_ARCHIVE = "WARC Reader failed"
 MALFORMED_RECORD = "Record malformed"

@@ -36,7 +36,7 @@ def unpacked(stream: io.BufferedReader, on_member: OnMember | None = None) -> Bi
     if start.startswith(GZIP_SIGNATURE):
         return gunzipped(stream, on_member)
     if start.startswith(BZIP2_SIGNATURE):
-        return io.BufferedReader(_ChunkReader(_bzip2_chunks(stream)), _CHUNK_BYTES)
+        return as_stream(_bzip2_chunks(stream))
     return stream
 
 
@@ -44,7 +44,11 @@ def gunzipped(stream: io.BufferedReader, on_member: OnMember | None = None) -> B
     """Return the content of all members of a gzip stream."""
     if not _has_gzip_header(stream.peek(_CHUNK_BYTES)):
         raise BadGzipHeader("invalid gzip header")
-    return io.BufferedReader(_ChunkReader(_gzip_chunks(stream, on_member)), _CHUNK_BYTES)
+    return as_stream(_gzip_chunks(stream, on_member))
+
+
+def as_stream(chunks: Iterator[bytes]) -> io.BufferedReader:
+    return io.BufferedReader(_ChunkReader(chunks), _CHUNK_BYTES)
 
 
 def _has_gzip_header(data: bytes) -> bool:

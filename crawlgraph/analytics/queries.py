@@ -3,10 +3,12 @@
 Those that other systems consume are written to a new place in the shared folder and read back.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.analytics import audits, crawls, decay, history, hosts, indexes, similarity, sites, sketches
+from crawlgraph.analytics import audits, crawls, decay, history, hosts, indexes, search, similarity, sites, sketches
 from crawlgraph.graph.paths import redirect_chains
 from crawlgraph.operators.links import href_markers
 from crawlgraph.runtime import materialize, scratch_path
@@ -23,6 +25,7 @@ from crawlgraph.sources.tables import (
 
 # 2022-07-01T00:00:00Z
 SNAPSHOT_INSTANT = 1656633600
+SEARCHES = ("Home", "read on", "more details, more", "Vorlapedo", "news.obratel.co.example", "qqq")
 
 
 def content_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,11 @@ def content_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.content_type_census(restore_archives(spark, data_dir))
 
 
+def archive_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List per crawl what its archives say about how, and for which collection, they were made."""
+    return audits.archive_provenance(restore_archives(spark, data_dir))
+
+
 def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pages that were fetched under several spellings of one URL."""
     return audits.url_variant_groups(load_table(spark, data_dir, "warc_records"))
@@ -128,6 +136,13 @@ def anchor_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(indexes.anchor_text_index(load_markers(spark, data_dir)), "anchor-texts")
 
 
+def archive_search(spark: SparkSession, data_dir: str, searches: Iterable[str] = SEARCHES) -> DataFrame:
+    """Index every URL by the words of its incoming anchor text, and find each search's ten best URLs in that index."""
+    index = scratch_path(spark, "search-index")
+    search.build_search_index(load_markers(spark, data_dir), index)
+    return search.search(spark, index, searches)
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hyperlinks whose target answered with an error at the visit closest in time."""
     return decay.broken_links(load_markers(spark, data_dir))

@@ -12,21 +12,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlgraph.analytics.search import build_search_index, search
 from crawlgraph.operators.events import Rules
 from crawlgraph.plans.captures import index_captures
-from crawlgraph.plans.ingest import ingest, ingest_manifests
-from crawlgraph.plans.link_store import compact_markers, merge_records
+from crawlgraph.plans.ingest import ingest, ingest_manifests, ingest_per_archive
+from crawlgraph.plans.link_store import LinkStore, compact_markers, merge_records
 from crawlgraph.plans.quarantine import audit_markers
 from crawlgraph.plans.repack import TARGET_BYTES, repack_archives
 from crawlgraph.plans.resume import BATCH_BYTES, ingest_resumably
 from crawlgraph.runtime import build_session, temporary_scratch
 from crawlgraph.sources.catalog import list_files
-from crawlgraph.sources.sinks import read_markers
-from crawlgraph.streaming.ingest import ingest_arriving_archives
+from crawlgraph.sources.sinks import read_markers, write_markers
+from crawlgraph.sources.versions import VersionId, Versions
+from crawlgraph.streaming.arrivals import announce_archives, read_arrivals
+from crawlgraph.streaming.ingest import ingest_arriving_archives, metrics_path, watch_folder
+from crawlgraph.streaming.progress import batch_report, saved_progress
 
 DEFAULT_ERRORS_PATH = "./errors/"
 
 _QUERY_PACKAGES = ("operators", "plans", "analytics", "graph", "streaming", "learning")
+_SHOWN_ROWS = 1000
+_ARCHIVES = "archive file, folder or glob pattern"
+
+# Adds a command with its function and returns its parser.
+AddCommand = Callable[[str, Callable], argparse.ArgumentParser]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -64,16 +73,67 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _manifests(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest the archives that manifests list, with one output folder per archive."""
+    """Ingest the archives that manifests list into a link store, with one output folder per archive."""
     paths = options.prefix, options.output, options.errors_path
     ingest_manifests(list_files(spark, options.inputs), *paths, options.origin, _rules(options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest archives as they arrive in a folder, exactly once across restarts."""
-    paths = options.inputs[0], options.output, options.errors_path, options.checkpoint
-    pace = options.files_per_batch, options.interval
-    ingest_arriving_archives(spark, *paths, options.origin, *pace, _rules(options)).awaitTermination()
+    """Ingest archives as they arrive in a folder or are announced in lists, exactly once across restarts."""
+    (folder,), paths = options.inputs, (options.output, options.errors_path, options.checkpoint)
+    if options.lists:
+        arrivals = read_arrivals(spark, folder, options.checkpoint)
+    else:
+        arrivals = watch_folder(spark, folder, options.files_per_batch)
+    with saved_progress(spark, metrics_path(options.output)):
+        ingest_arriving_archives(arrivals, *paths, options.origin, options.interval, _rules(options)).awaitTermination()
+
+
+def _announce(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish complete archives as the next arrival list, for `watch --lists`."""
+    announce_archives(_archives(spark, options), options.output)
+
+
+def _progress(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the counts and times of the newest batches of `watch`."""
+    batch_report(spark, metrics_path(options.output)).orderBy(F.desc("batch")).show(_SHOWN_ROWS, truncate=False)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the markers and errors of archives to a link store, as one version."""
+    ingest_per_archive(_archives(spark, options), options.output, rules=_rules(options))
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a version without the markers of one crawl to a link store."""
+    LinkStore(spark, options.store).delete(F.col("data_origin") == options.origin)
+
+
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the newest versions of a link store or error log, after rolling back to one or naming the newest."""
+    versions = Versions(spark, options.store)
+    if options.roll_back is not None:
+        versions.roll_back(options.roll_back)
+    if options.name:
+        versions.give_name(options.name)
+    versions.history().orderBy(F.desc("version")).show(_SHOWN_ROWS, truncate=False)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write one version of a link store as a plain Parquet table, with a folder for each crawl."""
+    write_markers(LinkStore(spark, options.store).markers(options.version), options.output, "data_origin")
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a manifest of the files that a link store or error log no longer needs."""
+    Versions(spark, options.store).unused_files(options.keep_from).select("location").write.text(options.output)
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Search an index of URLs by the words of their incoming anchor text."""
+    if options.build_from:
+        build_search_index(read_markers(spark, options.build_from), options.index)
+    search(spark, options.index, options.searches).orderBy("search", "rank").show(_SHOWN_ROWS, truncate=False)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,7 +158,7 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Split markers into a clean table and a quarantine of faulty fetches, and show the counts."""
-    audit_markers(read_markers(spark, options.markers), options.output).counts.show(1000, truncate=False)
+    audit_markers(read_markers(spark, options.markers), options.output).counts.show(_SHOWN_ROWS, truncate=False)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,7 +175,11 @@ def _archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _rules(options: argparse.Namespace) -> Rules:
-    return Rules(options.lenient_headers, options.original_base)
+    return Rules(options.lenient_headers, options.original_base, options.unpack_bodies)
+
+
+def _version(text: str) -> VersionId:
+    return int(text) if text.isdecimal() else text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,63 +191,108 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    def add_errors_path(to: argparse.ArgumentParser) -> None:
-        to.add_argument("--errors-path", default=DEFAULT_ERRORS_PATH, help="error log folder (default: %(default)s)")
+    for add_commands in (_add_ingest_commands, _add_store_commands, _add_archive_commands, _add_report_commands):
+        add_commands(command)
+    return parser
+
+
+def _add_errors_path(to: argparse.ArgumentParser) -> None:
+    to.add_argument("--errors-path", default=DEFAULT_ERRORS_PATH, help="error log folder (default: %(default)s)")
+
 
+def _add_ingest_commands(command: AddCommand) -> None:
     def ingest_command(name: str, run: Callable, inputs: str, count: str | int = "+") -> argparse.ArgumentParser:
         added = command(name, run)
         added.add_argument("inputs", nargs=count, metavar="input", help=inputs)
-        added.add_argument("output", help="folder of the marker table")
+        added.add_argument("output", help="folder of the markers")
         added.add_argument("origin", help="label of the crawl, stored in data_origin")
-        add_errors_path(added)
         added.add_argument("--lenient-headers", action="store_true", help="read HTTP headers in any case and spacing")
         added.add_argument("--original-base", action="store_true", help="resolve hrefs against the URL as fetched")
+        added.add_argument("--unpack-bodies", action="store_true", help="undo the chunking and compression of pages")
         return added
 
-    one_run = ingest_command("ingest", _ingest, "archive file, folder or glob pattern")
+    one_run = ingest_command("ingest", _ingest, _ARCHIVES)
     one_run.add_argument("--strict", action="store_true", help="publish nothing of a damaged archive, and exit with 1")
     one_run.add_argument("--metrics-path", help="folder for a table of counts per archive")
 
-    resume = ingest_command("resume", _resume, "archive file, folder or glob pattern")
+    resume = ingest_command("resume", _resume, _ARCHIVES)
     resume.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="archive bytes per batch")
     resume.add_argument("--max-batches", type=int, help="stop after this many batches")
 
     manifests = ingest_command("manifests", _manifests, "manifest file, folder or glob pattern")
     manifests.add_argument("--prefix", default="", help="text to put before each listed path")
 
-    watch = ingest_command("watch", _watch, "folder in which archives arrive", count=1)
+    watch = ingest_command("watch", _watch, "folder in which archives, or arrival lists, appear", count=1)
     watch.add_argument("checkpoint", help="folder in which the stream keeps its progress")
-    watch.add_argument("--files-per-batch", type=int, default=1000, help="most archives in one batch")
     watch.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    source = watch.add_mutually_exclusive_group()
+    source.add_argument("--files-per-batch", type=int, default=1000, help="most archives in one batch")
+    source.add_argument("--lists", action="store_true", help="the folder holds the arrival lists 1, 2, ...")
+
+    ingest_command("load", _load, _ARCHIVES)
+    for with_log in (one_run, resume, manifests, watch):
+        _add_errors_path(with_log)
+
+
+def _add_store_commands(command: AddCommand) -> None:
+    def store_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("store", help="folder of the link store")
+        return added
 
     compact = command("compact", _compact)
-    compact.add_argument("markers", help="marker table to read")
+    compact.add_argument("markers", help="marker table or link store to read")
     compact.add_argument("store", help="folder of the new link store")
 
     merge = command("merge", _merge)
     merge.add_argument("records", help="Parquet table of archive records")
     merge.add_argument("store", help="folder of the link store")
     merge.add_argument("delivery", help="name under which the rejects are logged")
-    add_errors_path(merge)
+    _add_errors_path(merge)
 
+    store_command("withdraw", _withdraw).add_argument("origin", help="label of the crawl")
+
+    versions = store_command("versions", _versions)
+    versions.add_argument("--roll-back", type=_version, metavar="VERSION", help="number or name to make current again")
+    versions.add_argument("--name", help="name for the newest version")
+
+    export = store_command("export", _export)
+    export.add_argument("output", help="folder of the new table")
+    export.add_argument("--version", type=_version, help="number or name (default: the newest)")
+
+    unused = store_command("unused", _unused)
+    unused.add_argument("output", help="folder for the manifest")
+    unused.add_argument("--keep-from", type=_version, metavar="VERSION", help="oldest version that must stay readable")
+
+
+def _add_archive_commands(command: AddCommand) -> None:
     def archive_command(name: str, run: Callable, output: str) -> argparse.ArgumentParser:
         added = command(name, run)
-        added.add_argument("inputs", nargs="+", metavar="input", help="archive file, folder or glob pattern")
+        added.add_argument("inputs", nargs="+", metavar="input", help=_ARCHIVES)
         added.add_argument("output", help=output)
         added.set_defaults(origin="")
         return added
 
+    archive_command("announce", _announce, "folder of the arrival lists")
     archive_command("index", _index, "folder of the new index")
     repack = archive_command("repack", _repack, "folder for the new archives and the table of places")
     repack.add_argument("--origin", default="", help="label of the crawl, stored in the table of places")
     repack.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="unpacked bytes per new archive")
 
+
+def _add_report_commands(command: AddCommand) -> None:
+    command("progress", _progress).add_argument("output", help="folder of the markers that `watch` writes")
+
     audit = command("audit", _audit)
-    audit.add_argument("markers", help="marker table to read")
+    audit.add_argument("markers", help="marker table or link store to read")
     audit.add_argument("output", help="folder for the clean table, the quarantine and the counts")
 
+    find = command("search", _search)
+    find.add_argument("index", help="folder of the index")
+    find.add_argument("searches", nargs="*", metavar="search", help="words to look for")
+    find.add_argument("--build-from", metavar="MARKERS", help="first build the index from this table or link store")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with the Parquet tables")
     query.add_argument("--output", help="folder for the result")
-    return parser

@@ -69,9 +69,8 @@ def drafted(events: DataFrame, output: str, keys: Sequence[str] = (), folders: S
     if "records" in events.columns:
         note |= {carrier: F.col(name) for name, carrier in _ARCHIVE_CARRIERS.items()}
         is_note |= F.col("records").isNotNull()
-    carried = (
-        F.when(is_marker, F.col(name)).otherwise(note.get(name)).alias(name) for name in (*MARKER_COLUMNS, *folders)
-    )
+    columns = dict.fromkeys((*MARKER_COLUMNS, *folders))
+    carried = (F.when(is_marker, F.col(name)).otherwise(note.get(name)).alias(name) for name in columns)
     part = F.when(is_marker, "markers").when(is_note, "notes")
     rows = events.select(*keys, *carried, F.explode(F.array_compact(F.array(part))).alias("part"))
     with files.temporary_folder(spark, files.qualify(spark, output).rpartition("/")[0], prefix="_draft") as folder:

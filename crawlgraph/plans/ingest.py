@@ -14,22 +14,29 @@ from crawlgraph.operators.events import ERROR, LINK, STORE_RULES, VISIT, Rules,
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup
 from crawlgraph.plans.drafts import Draft, drafted
+from crawlgraph.plans.link_store import STORE_FOLDERS, LinkStore
 from crawlgraph.runtime import materialize
 from crawlgraph.schema import BAD_DATE, BAD_LINK, BAD_URL, FAILURE_TYPES
 from crawlgraph.sources.catalog import locate_files
 from crawlgraph.sources.manifests import listed_paths, read_manifests
+from crawlgraph.sources.reading import ScanOptions
 from crawlgraph.sources.sinks import (
+    MARKERS,
     archive_name,
+    archive_unit,
     batch_folder,
-    replace_archives,
     replace_errors,
+    write_error_files,
     write_errors,
     write_markers,
 )
-from crawlgraph.sources.warc import ScanOptions, scan_archives
+from crawlgraph.sources.warc import scan_archives
 
 log = logging.getLogger(__name__)
 
+# A page is parsed in pieces of about this size. That bounds a task's memory and changes no marker.
+PAGE_PIECE_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -54,7 +61,8 @@ def archive_events(archives: DataFrame, rules: Rules = STORE_RULES) -> DataFrame
 
     One event of each archive, even an empty one, has the number of its ``records``.
     """
-    scan = scan_archives(archives, ScanOptions(html_only=True)).withColumnRenamed("file", "path")
+    options = ScanOptions(html_only=True, piece_bytes=PAGE_PIECE_BYTES, unpack=rules.unpack_bodies)
+    scan = scan_archives(archives, options).withColumnRenamed("file", "path")
     counted = scan.withColumn("records", F.when(F.col("content").isNull(), F.col("record_no")))
     return record_events(counted, ["path", "records"], rules)
 
@@ -96,7 +104,7 @@ def ingest(
     _refuse_existing(archives, output)
     run = _Run(archives, rules)
     with drafted(run.events, output, ["path"] if strict or metrics_path else []) as draft:
-        replace_errors(_errors(draft), errors_path, archives.select(archive_name("path")))
+        replace_errors(errors_of(draft.notes, "path"), errors_path, archives)
         if metrics_path:
             _metrics(draft).join(archive_failures(draft.notes), "path", "left").write.parquet(metrics_path)
         if strict and run.totals.get["failed"]:
@@ -108,13 +116,24 @@ def ingest(
         return run.finish()
 
 
-def ingest_per_archive(archives: DataFrame, output: str, errors_path: str, rules: Rules = STORE_RULES) -> IngestReport:
-    """Write markers and errors to one folder per archive name, replacing these folders and keeping all others."""
-    names, run = archives.select(archive_name("path")), _Run(archives, rules)
-    with drafted(run.events.withColumn("archive", archive_name("path")), output, folders=["archive"]) as draft:
-        replace_archives(output, names, draft.publish)
-        replace_errors(_errors(draft), errors_path, names)
-        return run.finish()
+def ingest_per_archive(
+    archives: DataFrame, store: str, errors_path: str | None = None, rules: Rules = STORE_RULES
+) -> IngestReport:
+    """Add a version to a link store in which these archives' markers replace what they gave before.
+
+    Each archive has its own files, so no stored marker is copied. Errors become part of the same
+    version, unless ``errors_path`` names a log for them. Any number of ingests may run at the same time.
+    """
+    versions, run = LinkStore(archives.sparkSession, store).versions, _Run(archives, rules)
+    filed = run.events.select("*", archive_name("path"), archive_unit("path"))
+    with drafted(filed, f"{versions.root}/{MARKERS}", ["path"], STORE_FOLDERS) as draft:
+        errors, written = errors_of(draft.notes, "path"), [versions.write(MARKERS, draft.publish)]
+        if errors_path:
+            replace_errors(errors, errors_path, archives)
+        else:
+            written.append(write_error_files(errors, versions))
+    versions.replace("ingest", archives.select(archive_unit("path")), *written)
+    return run.finish()
 
 
 def ingest_manifests(
@@ -125,7 +144,7 @@ def ingest_manifests(
     origin: str | DataFrame,
     rules: Rules = STORE_RULES,
 ) -> IngestReport:
-    """Ingest, once each, the archives that a catalog of manifests lists under ``prefix``.
+    """Add to the link store ``output``, once each, the archives that a catalog of manifests lists under ``prefix``.
 
     ``origin`` is the crawl's label, in which case the listed paths are looked up in the file
     system, or a catalog of the archive store that gives each path's location and label.
@@ -156,7 +175,7 @@ def ingest_batch(
     with drafted(run.events, folder, ["path"]) as draft:
         metrics = materialize(_metrics(draft), "metrics") if metrics_path else None
         draft.publish(folder)
-        write_errors(_errors(draft), errors_path, output, batch)
+        write_errors(errors_of(draft.notes, archive_name("path")), errors_path, output, batch)
     if metrics_path:
         metrics.write.parquet(batch_folder(spark, metrics_path, batch))
     return run.finish()
@@ -192,10 +211,6 @@ def _is_failure() -> Column:
     return F.col("error.ErrorType").isin(*FAILURE_TYPES)
 
 
-def _errors(draft: Draft) -> DataFrame:
-    return errors_of(draft.notes, archive_name("path"))
-
-
 def _metrics(draft: Draft) -> DataFrame:
     return archive_metrics(draft.markers.select("path", "kind").unionByName(draft.notes, allowMissingColumns=True))
 

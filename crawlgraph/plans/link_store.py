@@ -1,30 +1,142 @@
-"""Upkeep of the link store: plain Parquet markers in one folder per ``data_origin``."""
+"""The link store: markers, and the errors of the archives that they came from, kept in versions.
+
+Every change is one commit of :mod:`~crawlgraph.sources.versions`, so a reader sees all of it or none, wherever
+its writer stops. Changes made at the same time have the effect of having run one after the other.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph import files
 from crawlgraph.analytics.views import is_capture
-from crawlgraph.functions.text import replace
 from crawlgraph.operators.events import errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
 from crawlgraph.operators.skew import lookup, top_per_group
-from crawlgraph.runtime import materialize, staged
-from crawlgraph.schema import MARKER_COLUMNS, MARKER_SCHEMA
-from crawlgraph.sources.sinks import archive_name, marker_writer, write_errors, write_markers
-from crawlgraph.sources.swaps import finish_swaps, swap_files
+from crawlgraph.runtime import materialize, materialize_counted, staged
+from crawlgraph.schema import MARKER_COLUMNS, MARKER_SCHEMA, extended
+from crawlgraph.sources.sinks import (
+    MARKERS,
+    archive_name,
+    marker_writer,
+    partition_folder,
+    read_errors,
+    read_markers,
+    with_empty_keys,
+    write_errors,
+)
+from crawlgraph.sources.versions import VersionId, Versions, is_of_part, listed_name
 
 # The rows of one fetch of one page share these columns.
 FETCH = ("data_origin", "source", "date")
+# The partition folders of a write. An archive is replaced, and a crawl withdrawn, by leaving whole files off the list.
+STORE_FOLDERS = ("archive", "unit", "data_origin")
 
 # Rows are stored in this order, which compresses well and lets readers skip row groups by host.
 _CLUSTERING = ("data_origin", "source_host", "source", "date", "link")
 # No task writes out more copies of one row than this.
 COPIES_PER_TASK = 100_000
 
-_LOTS = 1 << 16
+_STORED = extended(MARKER_SCHEMA, path="string", archive="string")
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+class LinkStore:
+    """The store in the folder ``root``, which is made by its first change.
+
+    :func:`~crawlgraph.plans.ingest.ingest_per_archive` adds archives. ``versions`` lists, names and rolls back
+    versions. A folder that holds a plain table is refused, as versions beside it would hide its rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        if strangers := [name for name in files.child_names(spark, root) if not name.startswith(("_", "."))]:
+            raise ValueError(f"{root} is not a link store, as it holds {strangers[0]}; make one from it with `compact`")
+        self.spark, self.versions = spark, Versions(spark, root)
+
+    def markers(self, version: VersionId = None, **leading: str) -> DataFrame:
+        """Read the markers of a version. Those from archives also have a ``path`` and an ``archive`` to ask for."""
+        return read_markers(self.spark, self.versions.root, self.versions.number(version), **leading)
+
+    def errors(self, version: VersionId = None) -> DataFrame:
+        """Read the error entries of a version, each with its ``archive``."""
+        return read_errors(self.spark, self.versions.root, self.versions.number(version), archive="string")
+
+    def add(self, markers: DataFrame) -> int:
+        """Add markers that belong to no archive, and return the new version."""
+        return self.versions.commit("add", self._write(markers).unionByName)
+
+    def delete(self, condition: Column) -> int:
+        """Delete the markers for which ``condition`` is true, and return the new version."""
+        return self.prepare_delete(condition).commit()
+
+    def prepare_delete(self, condition: Column) -> Removal:
+        """Do the work of :meth:`delete`, which nobody sees until it is committed."""
+        is_doomed = condition.eqNullSafe(True)
+        return Removal(self.versions, lambda rows: rows.where(is_doomed), lambda rows: rows.where(~is_doomed))
+
+    def merge(self, markers: DataFrame) -> int:
+        """Replace the stored rows of every fetch that ``markers`` holds, and add the fetches that are new.
+
+        Only the files that hold a replaced fetch are rewritten. Merging the same rows twice changes no row.
+        """
+        fetches = materialize(markers.select(*FETCH).distinct(), "fetches")
+        crawls, first, last = fetches.agg(F.collect_set("data_origin"), F.min("date"), F.max("date")).first()
+        is_nearby = F.col("data_origin").isin(crawls) & F.col("date").between(F.lit(first), F.lit(last))
+
+        def replaced(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(is_nearby).select(*FETCH, "file").distinct(), fetches, FETCH, "semi")
+
+        removal = Removal(self.versions, replaced, lambda rows: lookup(rows, fetches, FETCH, "anti"))
+        added = self._write(markers)
+        return self.versions.commit("merge", lambda listed: removal.revise(listed).unionByName(added))
+
+    def _write(self, markers: DataFrame) -> DataFrame:
+        no_archive = "/".join(partition_folder(column, "") for column in STORE_FOLDERS[:-1])
+        writer = marker_writer(markers.select(*MARKER_COLUMNS)).partitionBy("data_origin")
+        return self.versions.write(MARKERS, lambda folder: writer.save(f"{folder}/{no_archive}"))
+
+
+class Removal:
+    """Takes rows out of a store by writing the files that hold any of them again.
+
+    ``doomed`` picks those rows, or at least keeps their column ``file``, and ``spared`` picks the others.
+    The work is done on the newest version at once. What is committed meanwhile is caught up with at the commit.
+    """
+
+    def __init__(self, versions: Versions, doomed: RowFilter, spared: RowFilter) -> None:
+        self._versions, self._doomed, self._spared = versions, doomed, spared
+        self._start_over()
+        self.revise(versions.file_list(None))
+
+    def commit(self) -> int:
+        return self._versions.commit("delete", self.revise)
+
+    def revise(self, listed: DataFrame) -> DataFrame:
+        """Return a file list without the rows, reading only the files that have not been examined yet."""
+        if not self._outdated.join(listed, "name", "anti").isEmpty():
+            # Another writer has replaced a file whose spared rows were copied, and they must not come back.
+            self._start_over()
+        unseen = listed.where(is_of_part(MARKERS)).join(self._examined, "name", "anti")
+        hit = self._doomed(self._rows(unseen)).select("file").distinct()
+        outdated, count = materialize_counted(hit.select(listed_name("file")), "outdated")
+        if count:
+            spared = self._spared(self._rows(outdated)).select("path", "archive", "unit", *MARKER_COLUMNS)
+            written = self._versions.write(MARKERS, marker_writer(spared).partitionBy(*STORE_FOLDERS).save)
+            self._outdated, self._added = self._outdated.union(outdated), self._added.unionByName(written)
+        self._examined = listed
+        return listed.join(self._outdated, "name", "anti").unionByName(self._added)
+
+    def _start_over(self) -> None:
+        self._examined = self._added = self._versions.file_list()
+        self._outdated = self._added.select("name")
+
+    def _rows(self, listed: DataFrame) -> DataFrame:
+        rows = self._versions.read_files(listed, "parquet", _STORED)
+        return with_empty_keys(rows.withColumn("file", F.col("_metadata.file_path")))
 
 
 def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
@@ -33,6 +145,9 @@ def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPI
     A fetch that was loaded k times has k copies of its successful visit, so a link that it holds
     n times stood on the page n / k times. Visits are kept once.
     """
+    store = LinkStore(markers.sparkSession, output)
+    if store.versions.newest():
+        raise FileExistsError(f"{output} already exists")
     counted = markers.groupBy(*MARKER_COLUMNS).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     reloaded = counted.where(is_capture() & (copies > 1)).groupBy(*FETCH).agg(F.max("copies").alias("loads"))
@@ -51,7 +166,7 @@ def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPI
     )
     share = F.least(copies - F.col("skipped"), F.lit(copies_per_task)).cast("int")
     rows = first_shares.union(further_shares).withColumn("copy", F.explode(F.array_repeat(F.lit(True), share)))
-    return write_markers(rows.select(*MARKER_COLUMNS).sortWithinPartitions(*_CLUSTERING), output, "data_origin")
+    return store.markers(store.add(rows.select(*MARKER_COLUMNS).sortWithinPartitions(*_CLUSTERING)))
 
 
 def merge_records(records: DataFrame, store: str, errors_path: str, delivery: str) -> None:
@@ -59,49 +174,8 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
 
     Of several deliveries of one record (``file``, ``record_no``), the lowest ``record_id`` counts.
     """
-    _require_store(records.sparkSession, store)
-    keys = ["file", "record_no"]
+    target, keys = LinkStore(records.sparkSession, store), ["file", "record_no"]
     once_each = top_per_group(records, keys, ["record_id"], 1)
     with staged(record_events(http_responses(once_each), keys)) as events:
         write_errors(errors_of(events, *keys, archive_name("file")), errors_path, store, delivery)
-        merge_markers(markers_of(events), store)
-
-
-def merge_markers(markers: DataFrame, store: str) -> None:
-    """Replace the stored rows of every fetch that ``markers`` holds, and add the fetches that are new.
-
-    Only the files that hold a replaced fetch are rewritten, and swapped in as :mod:`~crawlgraph.sources.swaps`
-    describes. Merging the same rows twice changes nothing. A table that is not laid out by
-    ``data_origin`` is refused; :func:`compact_markers` makes a store of it.
-    """
-    spark = markers.sparkSession
-    _require_store(spark, store)
-    finish_swaps(spark, store)
-    fetches = materialize(markers.select(*FETCH).distinct(), "fetches")
-    crawls, first, last = fetches.agg(F.collect_set("data_origin"), F.min("date"), F.max("date")).first()
-    stored = _stored_rows(spark, store).where(F.col("data_origin").isin(crawls))
-    nearby = stored.where(F.col("date").between(F.lit(first), F.lit(last))).select(*FETCH, "name", "lot").distinct()
-    outdated = materialize(lookup(nearby, fetches, FETCH, "semi").select("name", "lot").distinct(), "outdated")
-    lots = ", ".join(str(row.lot) for row in outdated.select("lot").distinct().collect())
-    rewritten = lookup(stored.where(f"lot IN ({lots or 'NULL'})"), outdated, "name", "semi")
-    kept = lookup(rewritten, fetches, FETCH, "anti").select(*MARKER_COLUMNS)
-    swap_files(store, outdated, marker_writer(kept.unionByName(markers)).partitionBy("data_origin").save)
-
-
-def _require_store(spark: SparkSession, store: str) -> None:
-    """Spark ignores files beside partition folders, so adding such folders to another layout would hide its rows."""
-    strangers = files.glob(spark, f"{store}/data_origin=*/*=*")
-    strangers += [name for name in files.child_names(spark, store) if not name.startswith(("data_origin=", "_", "."))]
-    if strangers:
-        raise ValueError(f"{store} is not a link store, as it holds {strangers[0]}; make one from it with `compact`")
-
-
-def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Read the store with the ``name`` of each row's file within it: a crawl's folder and a file name.
-
-    Files are also hashed into a fixed number of lots. A filter on ``lot`` keeps Spark from opening the others.
-    """
-    name = F.url_decode(replace(F.substring_index("_metadata.file_path", "/", -2), "+", "%2B"))
-    lot = F.pmod(F.hash("_metadata.file_name"), F.lit(_LOTS))
-    stored = spark.read.schema(MARKER_SCHEMA).parquet(store)
-    return stored.withColumns({"name": name, "lot": lot}).fillna({"data_origin": ""})
+        target.merge(markers_of(events))

@@ -3,18 +3,24 @@
 Every job writes to a new place in the shared folder and returns what it wrote, read back.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlgraph.functions import http
+from crawlgraph.operators.events import Rules, record_targets
+from crawlgraph.operators.responses import http_responses, unpack_bodies
 from crawlgraph.plans.captures import index_captures
 from crawlgraph.plans.graph_refresh import fold_archives, fold_markers
-from crawlgraph.plans.ingest import ingest, ingest_manifests, ingest_records
-from crawlgraph.plans.link_store import compact_markers, merge_records
+from crawlgraph.plans.ingest import ingest, ingest_manifests, ingest_per_archive, ingest_records
+from crawlgraph.plans.link_store import LinkStore, compact_markers, merge_records
 from crawlgraph.plans.quarantine import audit_markers
 from crawlgraph.plans.repack import repack_archives
 from crawlgraph.plans.revisits import resolve_revisits
-from crawlgraph.runtime import scratch_path
+from crawlgraph.runtime import at_the_same_time, scratch_path
 from crawlgraph.sources.manifests import read_manifests
+from crawlgraph.sources.reading import ScanOptions
 from crawlgraph.sources.sinks import read_errors, read_markers, write_markers
 from crawlgraph.sources.tables import (
     STORE_PREFIX,
@@ -24,7 +30,10 @@ from crawlgraph.sources.tables import (
     restore_archives,
     restore_manifests,
 )
-from crawlgraph.sources.warc import ScanOptions, damage_report, read_warc, scan_archives
+from crawlgraph.sources.warc import damage_report, read_warc, scan_archives
+
+# 2024-04-01T00:00:00Z, which parts the archives into two deliveries.
+SECOND_DELIVERY = 1711929600
 
 
 def warc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +102,15 @@ def records_to_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_markers(spark, f"{run}/markers", record_id="long", pos="int")
 
 
+def packed_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest split records with their bodies de-chunked and inflated, and return each visit's body and link targets."""
+    run, records = scratch_path(spark, "ingest"), load_for_parsing(spark, data_dir, "warc_records")
+    ingest_records(records, ["record_id", "file"], f"{run}/markers", f"{run}/errors", rules=Rules(unpack_bodies=True))
+    visits = record_targets(unpack_bodies(http_responses(records)), ["record_id", "packing", "content"])
+    body = http.body_bytes(F.col("content"), http.head_length(F.col("content")))
+    return visits.select("record_id", F.col("packing").alias("outcome"), body.alias("body"), "links")
+
+
 def markers_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored markers in the link store's file format and read them back."""
     return write_markers(load_markers(spark, data_dir), scratch_path(spark, "markers"))
@@ -101,7 +119,7 @@ def markers_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def markers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive records into a copy of the link store, replacing fetches that were delivered again."""
     run = scratch_path(spark, "upsert")
-    write_markers(load_markers(spark, data_dir), f"{run}/store", "data_origin")
+    LinkStore(spark, f"{run}/store").add(load_markers(spark, data_dir))
     merge_records(load_table(spark, data_dir, "warc_records"), f"{run}/store", f"{run}/errors", "warc_records")
     return read_markers(spark, f"{run}/store")
 
@@ -111,6 +129,31 @@ def markers_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_markers(load_markers(spark, data_dir), scratch_path(spark, "compacted"))
 
 
+def link_store_versions(spark: SparkSession, data_dir: str, withdrawn_crawl: str = "wide-2023b") -> DataFrame:
+    """Load a link store, withdraw a crawl and take that back, and sum up each named version by crawl and host.
+
+    Two deliveries of archives are ingested at the same time. A first attempt at the withdrawal is given up
+    before its commit.
+    """
+    root, archives = scratch_path(spark, "store"), restore_archives(spark, data_dir)
+    store, is_withdrawn = LinkStore(spark, root), F.col("data_origin") == withdrawn_crawl
+    versions, is_early = store.versions, F.col("arrived_at") < F.timestamp_seconds(F.lit(SECOND_DELIVERY))
+
+    versions.give_name("base", store.add(load_markers(spark, data_dir)))
+    at_the_same_time(spark, *(partial(ingest_per_archive, archives.where(due), root) for due in (is_early, ~is_early)))
+    versions.give_name("loaded")
+    store.prepare_delete(is_withdrawn)
+    versions.give_name("withdrawn", store.delete(is_withdrawn))
+    versions.give_name("restored", versions.roll_back("loaded"))
+
+    names = "base", "loaded", "withdrawn", "restored"
+    named = (store.markers(name).withColumn("version", F.lit(name)) for name in names)
+    is_visit = F.col("link") == ""
+    counts = F.count_if(is_visit).alias("visits"), F.count_if(~is_visit).alias("links")
+    hosts = reduce(DataFrame.union, named).groupBy("version", "data_origin", "source_host")
+    return hosts.agg(*counts, F.max("date").alias("last_date"))
+
+
 def host_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the link store's host graph, fold the archives into it, and show which edges they changed."""
     graph = scratch_path(spark, "host-graph")

@@ -8,7 +8,6 @@ Unlike Spark's file sources, a catalog keeps empty and missing files, which an i
 from __future__ import annotations
 
 import errno
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
@@ -74,17 +73,12 @@ def unpack_files(table: DataFrame, folder: str) -> DataFrame:
     return materialize(placed.mapInArrow(_write_files, placed.drop("content").schema), "catalog")
 
 
-def _entry(path: str, location: str, info: arrow_fs.FileInfo) -> dict:
-    return {"path": path, "location": location, "size": info.size if info.is_file else None}
-
-
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = [row | {"size": _file_size(row["location"])} for row in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(entries, _ARROW_SCHEMA)
+def files_under(location: str) -> Iterator[dict]:
+    """Yield the catalog rows of one file or folder, where there is no session to run :func:`list_files`."""
+    return _entries_under({"path": location.removeprefix("file:"), "location": location}, recursive=True)
 
 
-def _file_size(location: str) -> int | None:
+def file_size(location: str) -> int | None:
     """A line of a manifest can be any text. One that no file could have as its name counts as a missing file."""
     if "\0" in location:
         return None
@@ -98,6 +92,16 @@ def _file_size(location: str) -> int | None:
     return info.size if info.is_file else None
 
 
+def _entry(path: str, location: str, info: arrow_fs.FileInfo) -> dict:
+    return {"path": path, "location": location, "size": info.size if info.is_file else None}
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        entries = [row | {"size": file_size(row["location"])} for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(entries, _ARROW_SCHEMA)
+
+
 def _walk(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace the entries without a size by what is in them. Unless ``recursive``, subfolders stay such entries."""
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -123,11 +127,5 @@ def _entries_under(entry: dict, recursive: bool) -> Iterator[dict]:
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for location, content in zip(batch["location"].to_pylist(), batch["content"]):
-            system, name = files.open_system(location)
-            folder = name.rpartition("/")[0]
-            hidden = f"{folder}/.{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(hidden, name)
+            files.write_whole(location, content.as_buffer())
         yield batch.drop_columns(["content"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -13,30 +14,43 @@ _PIECE_BYTES = 1 << 20
 # A file without line breaks is no archive, and must not be held whole to find that out.
 _ENDLESS_LINE_BYTES = 64 << 20
 _EMPTY_LINES = (b"\r\n", b"\n")
-_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 
 
-class Record(NamedTuple):
-    """A record's headers by lower-case name, its payload, and how many bytes were left off the payload's end.
+class Frame(NamedTuple):
+    """A record whose payload is still to be read: ``length`` bytes in ``chunks``, which raise if it is cut short.
 
-    ``head`` has the bytes before the payload, from the version line on.
+    ``headers`` are by lower-case name, and ``head`` has the bytes before the payload, from the version line on.
     """
 
     headers: dict[str, str]
-    payload: bytes
-    omitted_bytes: int
     head: bytes
+    length: int
+    chunks: Iterator[bytes]
 
     @property
     def size(self) -> int:
-        return len(self.head) + len(self.payload) + self.omitted_bytes
+        return len(self.head) + self.length
+
+    def skip(self) -> None:
+        deque(self.chunks, 0)
 
 
-def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
+class Record(NamedTuple):
+    """A :class:`Frame` whose payload has been read."""
+
+    headers: dict[str, str]
+    head: bytes
+    payload: bytes
+
+    @property
+    def size(self) -> int:
+        return len(self.head) + len(self.payload)
+
+
+def read_frames(stream: BinaryIO, more_follows: bool = False) -> Iterator[Frame]:
     """Yield the records of an unpacked archive, and raise ``DamagedData`` at a fault.
 
-    With ``html_only``, a payload whose HTTP head rules out HTML is yielded without its body, so
-    that images and videos of any size are read past instead of held in memory.
+    The empty lines behind the last record may be missing, unless ``more_follows`` beyond the end of the stream.
     """
     while version_line := _read_line(stream):
         if version_line in _EMPTY_LINES:
@@ -46,10 +60,16 @@ def read_records(stream: BinaryIO, html_only: bool = False) -> Iterator[Record]:
         if not re.fullmatch("0*[0-9]{1,19}", length):
             raise DamagedData(f"unusable Content-Length {length!r}")
         size = int(length[-19:])
-        payload = _read_payload(stream, size, html_only)
-        yield Record(headers, payload, size - len(payload), version_line + header_lines)
-        if stream.readline(2).strip(b"\r\n") or stream.readline(2).strip(b"\r\n"):
-            raise DamagedData("no empty lines after the payload")
+        frame = Frame(headers, version_line + header_lines, size, _read_pieces(stream, size))
+        yield frame
+        frame.skip()
+        for _ in range(2):
+            if (line := stream.readline(2)).strip(b"\r\n") or more_follows and not line:
+                raise DamagedData("no empty lines after the payload")
+
+
+def may_be_html(http_head: bytes) -> bool:
+    return "text/html" in http_head.decode("utf-8", "ignore").lower()
 
 
 def _read_line(stream: BinaryIO) -> bytes:
@@ -72,18 +92,6 @@ def _read_headers(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
     return headers, b"".join(lines) + line
 
 
-def _read_payload(stream: BinaryIO, length: int, html_only: bool) -> bytes:
-    pieces = _read_pieces(stream, length)
-    first = next(pieces, b"")
-    if html_only and (head_end := _HTTP_HEAD_END.search(first)):
-        head = first[: head_end.end()]
-        if "text/html" not in head.decode("utf-8", "ignore").lower():
-            for _ in pieces:
-                pass
-            return head
-    return b"".join((first, *pieces))
-
-
 def _read_pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
     """Read in bounded pieces, because a damaged header may claim any length."""
     while length:

@@ -34,13 +34,8 @@ def listed_paths(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").select("path").distinct()
 
 
-def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lines = (line for batch in batches for manifest in batch.to_pylist() for line in _lines(**manifest))
-    while rows := list(islice(lines, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows, _LINE_SCHEMA)
-
-
-def _lines(path: str, location: str) -> Iterator[dict]:
+def manifest_lines(path: str, location: str) -> Iterator[dict]:
+    """Yield the rows of one manifest."""
     with files.open_stream(location) as stream:
         try:
             for number, line in enumerate(gunzipped(stream) if path.endswith("gz") else stream):
@@ -48,3 +43,9 @@ def _lines(path: str, location: str) -> Iterator[dict]:
                 yield {"manifest": path, "line_no": number, "line": text}
         except DamagedData:
             return
+
+
+def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = (line for batch in batches for manifest in batch.to_pylist() for line in manifest_lines(**manifest))
+    while rows := list(islice(lines, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, _LINE_SCHEMA)

@@ -9,29 +9,35 @@ from typing import BinaryIO
 
 from crawlgraph import files
 from crawlgraph.sources.compression import unpacked
-from crawlgraph.sources.framing import Record, read_records
+from crawlgraph.sources.framing import Frame, Record, read_frames
 
 _SKIP_BYTES = 1 << 20
 
 
-def placed_records(stream: io.BufferedReader, html_only: bool = False) -> Iterator[tuple[Record, int, int]]:
+def placed_frames(stream: io.BufferedReader) -> Iterator[tuple[Frame, int, int]]:
     """Yield each record with the offset from which to read and unpack, and the unpacked bytes to skip from there.
 
     The offset is that of the record in a plain archive, that of the member in which it starts in a
     gzipped one, and 0 with bzip2.
     """
     members: deque[tuple[int, int]] = deque([(0, 0)])
-    content = _Counted(unpacked(stream, members.append))
-    for record in read_records(content, html_only):
-        start = content.position - record.size
+    content = CountedStream(unpacked(stream, members.append))
+    for frame in read_frames(content):
+        start = content.position - len(frame.head)
         while len(members) > 1 and members[1][1] <= start:
             members.popleft()
         offset, unpacked_before = (start, start) if content.stream is stream else members[0]
-        yield record, offset, start - unpacked_before
+        yield frame, offset, start - unpacked_before
+
+
+def placed_records(stream: io.BufferedReader) -> Iterator[tuple[Record, int, int]]:
+    """Like :func:`placed_frames`, with whole payloads."""
+    for frame, offset, skip in placed_frames(stream):
+        yield Record(frame.headers, frame.head, b"".join(frame.chunks)), offset, skip
 
 
 def read_at(location: str, seek_offset: int, skip_bytes: int, record_bytes: int) -> bytes:
-    """Return the bytes of the record at a place that :func:`placed_records` gave."""
+    """Return the bytes of the record at a place that :func:`placed_frames` gave."""
     with files.open_stream(location, seek_offset) as stream:
         content = unpacked(stream)
         for skipped in range(0, skip_bytes, _SKIP_BYTES):
@@ -39,7 +45,7 @@ def read_at(location: str, seek_offset: int, skip_bytes: int, record_bytes: int)
         return content.read(record_bytes)
 
 
-class _Counted:
+class CountedStream:
     """A stream that knows how much of it has been read."""
 
     def __init__(self, stream: BinaryIO) -> None:

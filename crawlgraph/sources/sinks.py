@@ -1,26 +1,28 @@
 """Writing and reading back marker tables and error logs.
 
-All jobs file their errors as ``job=<id>/batch=<name>/archive=<name>``, so any number of them can share a log.
+Any number of jobs can share a log, also at the same time. One that works in batches has folders of its own,
+``job=<id>/batch=<name>/archive=<name>``. The others commit the logs of their archives as :mod:`versions`.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph import files
-from crawlgraph.functions.text import replace
 from crawlgraph.runtime import quick_listing
 from crawlgraph.schema import ERROR_SCHEMA, MARKER_SCHEMA, extended
-from crawlgraph.sources.swaps import finish_swaps, swap_files, table_files
+from crawlgraph.sources.versions import VersionId, Versions
 
 # The link store's file format: gzip, 8 MiB row groups and 2 MiB pages.
 PARQUET_OPTIONS = {"compression": "gzip", "parquet.block.size": 8 << 20, "parquet.page.size": 2 << 20}
 
+# The names of the two tables in a folder with versions.
+MARKERS, ERRORS = "markers", "errors"
+
 # The folder value under which Spark files an empty partition key.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,14 +43,22 @@ def write_markers(markers: DataFrame, path: str, *partition_by: str) -> DataFram
     return _load(markers.sparkSession, "parquet", path, markers.schema.toDDL()).select(*markers.columns)
 
 
-def read_markers(spark: SparkSession, path: str, /, **leading: str) -> DataFrame:
-    """Read a marker table, with further columns given as ``name="type"`` in front."""
-    return _load(spark, "parquet", path, extended(MARKER_SCHEMA, **leading)).select(*leading, *MARKER_SCHEMA.names)
+def read_markers(spark: SparkSession, path: str, version: VersionId = None, /, **leading: str) -> DataFrame:
+    """Read a plain marker table or a link store, with further columns given as ``name="type"`` in front."""
+    versions, schema = Versions(spark, path), extended(MARKER_SCHEMA, **leading)
+    if version is None and not versions.exist():
+        return _load(spark, "parquet", path, schema).select(*leading, *MARKER_SCHEMA.names)
+    return with_empty_keys(versions.read(MARKERS, "parquet", schema, version)).select(*leading, *MARKER_SCHEMA.names)
 
 
-def read_errors(spark: SparkSession, path: str, /, **leading: str) -> DataFrame:
-    """Read an error log, with further columns given as ``name="type"`` in front."""
-    return _load(spark, "json", path, extended(ERROR_SCHEMA, **leading)).select(*leading, *ERROR_SCHEMA.names)
+def read_errors(spark: SparkSession, path: str, version: VersionId = None, /, **leading: str) -> DataFrame:
+    """Read an error log or the errors in a link store, with further columns given as ``name="type"`` in front."""
+    versions, schema = Versions(spark, path), extended(ERROR_SCHEMA, **leading)
+    columns = [*leading, *ERROR_SCHEMA.names]
+    batches = _load(spark, "json", path, schema).select(*columns)
+    if not versions.exist():
+        return batches
+    return batches.union(with_empty_keys(versions.read(ERRORS, "json", schema, version)).select(*columns))
 
 
 def archive_name(path: Column | str) -> Column:
@@ -56,6 +66,11 @@ def archive_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1).alias("archive")
 
 
+def archive_unit(path: Column | str) -> Column:
+    """Return what tells an archive's files from those of its namesakes. A whole path can be too long for a folder."""
+    return F.substring(F.sha2(path, 256), 1, 32).alias("unit")
+
+
 def write_errors(errors: DataFrame, log: str, output: str, batch: int | str) -> None:
     """Log the errors, each with its ``archive``, of one batch of the job that writes the table ``output``.
 
@@ -68,27 +83,15 @@ def write_errors(errors: DataFrame, log: str, output: str, batch: int | str) ->
 
 
 def replace_errors(errors: DataFrame, log: str, archives: DataFrame) -> None:
-    """Make ``errors`` the log of all ``archives``, in the part of the log that jobs without batches share."""
-    replace_archives(f"{log}/job=archives/batch=0", archives, error_writer(errors).partitionBy("archive").save)
+    """Make ``errors`` the log of all ``archives``, in one step. Both tables have the archive's ``path``."""
+    versions = Versions(errors.sparkSession, log)
+    versions.replace("ingest", archives.select(archive_unit("path")), write_error_files(errors, versions))
 
 
-def replace_archives(table: str, archives: DataFrame, write_new: Callable[[str], None]) -> None:
-    """Replace the folders ``archive=<name>`` of all ``archives`` by those that ``write_new`` saves, and keep others.
-
-    An existing table is never appended to, since Spark would then also publish the task files
-    that a killed run left in it. The folders are written apart and swapped in.
-    """
-    spark = archives.sparkSession
-    if not files.exists(spark, table):
-        write_new(table)
-        return
-    finish_swaps(spark, table)
-    escaped = F.regexp_extract("name", r"\Aarchive=([^/]*)/", 1)
-    archive = F.when(escaped == _EMPTY_PARTITION, "").when(
-        escaped != "", F.try_url_decode(replace(escaped, "+", "%2B"))
-    )
-    outdated = table_files(spark, table).withColumn("archive", archive).join(archives, "archive", "semi")
-    swap_files(table, outdated, write_new)
+def write_error_files(errors: DataFrame, versions: Versions) -> DataFrame:
+    """Write errors to new files for each archive's ``path``, and return the list of those files for a commit."""
+    filed = errors.select(*ERROR_SCHEMA.names, archive_name("path"), archive_unit("path"))
+    return versions.write(ERRORS, error_writer(filed).partitionBy("archive", "unit").save)
 
 
 def batch_folder(spark: SparkSession, table: str, batch: int) -> str:
@@ -107,9 +110,12 @@ def partition_value(folder_name: str) -> str:
     return "" if value == _EMPTY_PARTITION else unquote(value)
 
 
-def _load(spark: SparkSession, file_format: str, path: str, schema: str) -> DataFrame:
-    with quick_listing(spark):
-        table = spark.read.format(file_format).schema(schema).load(path)
-    # An empty partition key is read back as null.
+def with_empty_keys(table: DataFrame) -> DataFrame:
+    """Restore the empty values of partition columns, which Spark reads back as null."""
     keys = [name for name in ("archive", "data_origin") if name in table.columns]
     return table.withColumns({name: F.coalesce(name, F.lit("")) for name in keys})
+
+
+def _load(spark: SparkSession, file_format: str, path: str, schema: str) -> DataFrame:
+    with quick_listing(spark):
+        return with_empty_keys(spark.read.format(file_format).schema(schema).load(path))

@@ -1,24 +1,33 @@
-"""Cutting a very large archive into byte ranges that tasks can read independently.
+"""Cutting a very large archive into ranges that tasks can read independently.
 
 An archive has no index, and a payload may look like further records. So cuts are first guessed
 and then proved: a range that starts at a record and reads soundly to its very end shows that the
 next range starts at a record too. From the first range that fails, the archive is left in one piece.
+
+In a bzip2 archive a cut is a block and a number of bytes into its content. Its checksum spans all
+ranges, so it is cut only if it is sound throughout.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from crawlgraph import files
 from crawlgraph.runtime import materialize
-from crawlgraph.sources.compression import GZIP_SIGNATURE, DamagedData, unpacked
-from crawlgraph.sources.framing import read_records
+from crawlgraph.sources.bzip2_blocks import Tally, range_chunks, read_blocks
+from crawlgraph.sources.compression import BZIP2_SIGNATURE, GZIP_SIGNATURE, DamagedData, as_stream, unpacked
+from crawlgraph.sources.framing import read_frames
+from crawlgraph.sources.positions import CountedStream
+
+# The columns that describe a range, with their values for a whole archive. The skips are null unless it is bzip2.
+WHOLE_RANGE = {"start": 0, "start_skip": None, "end": None, "end_skip": None, "first_record": 0, "unpacked_before": 0}
 
 _VERSION_LINE = b"WARC/"
 _SEPARATOR = b"\r\n\r\n"
@@ -27,51 +36,94 @@ _SEARCH_BYTES = 4 << 20
 
 
 def split_archives(archives: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
-    """Return each archive of a catalog as ranges with ``start``, ``end`` and the number of their ``first_record``.
+    """Return each archive of a catalog as ranges, in the columns of ``WHOLE_RANGE``.
 
-    The last range has a null ``end``. An archive that is compressed as a whole stays one range.
+    The last range has a null ``end``. An archive that is gzipped as a whole stays one range.
     """
-    start, end, records = F.col("start"), F.col("end"), F.col("records")
     in_order = Window.partitionBy("path").orderBy("start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
     offsets = archives.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))))
-    guessed = offsets.repartition(tasks).withColumn("start", _per_row(_guess_start)("location", "offset"))
-    starts = materialize(guessed.drop("offset"), "cuts").where(start.isNotNull()).distinct()
-    ranges = starts.withColumn("end", F.lead(start).over(in_order)).repartition(tasks)
-    counted = materialize(ranges.withColumn("records", _per_row(_count_records)("location", start, end)), "ranges")
-    chained = counted.withColumns(
+    guessed = _with_fields(offsets.repartition(tasks), _guess_start, ["location", "offset"], ["start", "start_skip"])
+    starts = materialize(guessed.drop("offset"), "cuts").where("start IS NOT NULL").distinct()
+    end, end_skip = (F.lead(name).over(in_order) for name in ("start", "start_skip"))
+    ranges = starts.withColumns({"end": end, "end_skip": end_skip})
+    place, found = ["location", "start", "start_skip", "end", "end_skip"], ["records", "unpacked", "blocks", "check"]
+    measured = materialize(_with_fields(ranges.repartition(tasks), _measure, place, found), "ranges")
+    return _proved(measured).select(*archives.columns, *WHOLE_RANGE)
+
+
+def _proved(ranges: DataFrame) -> DataFrame:
+    """Keep the ranges whose start is proved, and let the last of them reach to the end of its archive."""
+    archive, has_failed = Window.partitionBy("path"), F.col("records").isNull()
+    earlier = archive.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(column: str | Column) -> Column:
+        return F.zeroifnull(F.sum(column).over(earlier))
+
+    doubled = F.shiftleft("check", 32).bitwiseOR(F.col("check"))
+    rotated = F.call_function("shiftright", doubled, (before("blocks") % 32).cast("int")).bitwiseAND(0xFFFFFFFF)
+    chained = ranges.withColumns(
         {
-            "proved": F.count_if(records.isNull()).over(earlier) == 0,
-            "first_record": F.coalesce(F.sum(records).over(earlier), F.lit(0)),
-            "end": F.when(records.isNotNull(), end),
+            "failures": before(has_failed.cast("int")),
+            "first_record": before("records"),
+            "unpacked_before": before("unpacked"),
+            "rotated": rotated,
         }
     )
-    return chained.where("proved").select(*archives.columns, "start", "end", "first_record")
+    is_flawed = F.bool_or(has_failed).over(archive) | (F.bit_xor("rotated").over(archive) != 0)
+    judged = chained.withColumn("stays_whole", F.col("start_skip").isNotNull() & is_flawed)
+    is_cut = ~has_failed & ~F.col("stays_whole")
+    kept = judged.where((F.col("failures") == 0) & (~F.col("stays_whole") | (F.col("start") == 0)))
+    return kept.withColumns({name: F.when(is_cut, F.col(name)) for name in ("start_skip", "end", "end_skip")})
 
 
-def _per_row(function: Callable[..., int | None]) -> Callable[..., Column]:
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), pa.int64())
+def _with_fields(df: DataFrame, function: Callable, given: list[str], fields: list[str]) -> DataFrame:
+    """Add the numbers that ``function`` returns for the ``given`` columns of each row; nulls where it meets damage."""
+    result_type = pa.struct(dict.fromkeys(fields, pa.int64()))
 
-    return F.arrow_udf(apply, LongType())
+    def attempt(row: dict) -> tuple | None:
+        try:
+            return function(**row)
+        except DamagedData:
+            return None
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array(map(attempt, rows.to_pylist()), result_type)
 
+    return df.withColumn("found", apply(F.struct(*given))).select(*df.columns, "found.*")
 
-def _guess_start(location: str, offset: int) -> int | None:
-    """Return the first position from ``offset`` on at which a record seems to start."""
+
+def _guess_start(location: str, offset: int) -> tuple[int, int | None] | None:
+    """Return the first place from ``offset`` on at which a record seems to start."""
+    with files.open_stream(location, 0, len(BZIP2_SIGNATURE)) as stream:
+        signature = stream.read()
+    if signature == BZIP2_SIGNATURE:
+        return _guess_in_blocks(location, offset) if offset else (0, 0)
     if offset == 0:
-        return 0
-    with files.open_stream(location, 0, len(GZIP_SIGNATURE)) as stream:
-        is_gzip = stream.read() == GZIP_SIGNATURE
+        return 0, None
     with files.open_stream(location, offset) as stream:
         window = stream.read(_SEARCH_BYTES)
-    if not is_gzip:
-        found = window.find(_SEPARATOR + _VERSION_LINE)
-        return offset + found + len(_SEPARATOR) if found >= 0 else None
+    found = _first_member(window) if signature.startswith(GZIP_SIGNATURE) else _first_record(window)
+    return None if found is None else (offset + found, None)
+
+
+def _guess_in_blocks(location: str, offset: int) -> tuple[int, int] | None:
+    for block in takewhile(lambda block: block.offset < offset + _SEARCH_BYTES, read_blocks(location, offset)):
+        if block.content and (found := _first_record(_SEPARATOR + block.content)):
+            return block.offset, found - len(_SEPARATOR)
+    return None
+
+
+def _first_record(data: bytes) -> int | None:
+    found = data.find(_SEPARATOR + _VERSION_LINE)
+    return found + len(_SEPARATOR) if found >= 0 else None
+
+
+def _first_member(data: bytes) -> int | None:
     found = -1
-    while (found := window.find(GZIP_SIGNATURE, found + 1)) >= 0:
-        if _unpacks_to_a_record(window[found : found + 1024]):
-            return offset + found
+    while (found := data.find(GZIP_SIGNATURE, found + 1)) >= 0:
+        if _unpacks_to_a_record(data[found : found + 1024]):
+            return found
     return None
 
 
@@ -82,12 +134,13 @@ def _unpacks_to_a_record(data: bytes) -> bool:
         return False
 
 
-def _count_records(location: str, start: int, end: int | None) -> int | None:
-    """Count the records of a range that reads soundly. The last range proves nothing, so it is not read."""
-    if end is None:
+def _measure(location: str, start: int, start_skip: int | None, end: int | None, end_skip: int | None) -> tuple | None:
+    """Count a range's records, unpacked bytes and blocks. The last range is read only for bzip2's checksum."""
+    if end is None and (start == 0 or start_skip is None):
         return None
+    tally = Tally()
     with files.open_stream(location, start, end) as stream:
-        try:
-            return sum(1 for _ in read_records(unpacked(stream), html_only=True))
-        except DamagedData:
-            return None
+        blocks = range_chunks(location, start, start_skip, end, end_skip, tally)
+        content = CountedStream(unpacked(stream) if start_skip is None else as_stream(blocks))
+        records = sum(1 for _ in read_frames(content, more_follows=end is not None))
+    return records, content.position, tally.blocks, tally.check

@@ -2,91 +2,63 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crawlgraph import files
 from crawlgraph.runtime import materialize
-from crawlgraph.schema import (
-    ERROR_COLUMNS,
-    MALFORMED_RECORD,
-    MALFORMED_RECORD_MESSAGE,
-    MISSING_FILE,
-    UNREADABLE_ARCHIVE,
-)
-from crawlgraph.sources.compression import BadGzipHeader, DamagedData
-from crawlgraph.sources.positions import placed_records
-from crawlgraph.sources.splitting import split_archives
-
-log = logging.getLogger(__name__)
-
-# Record columns and the WARC headers that fill them.
-HEADER_COLUMNS = {
-    "warc_type": "warc-type",
-    "warc_content_type": "content-type",
-    "warc_date": "warc-date",
-    "target_uri": "warc-target-uri",
-}
-
-_SCAN_SCHEMA = pa.schema(
-    {
-        "file": pa.string(),
-        "data_origin": pa.string(),
-        "record_no": pa.int64(),
-        **dict.fromkeys(HEADER_COLUMNS, pa.string()),
-        "headers": pa.map_(pa.string(), pa.string()),
-        "content": pa.binary(),
-        "omitted_bytes": pa.int64(),
-        "place": pa.struct(
-            {"head": pa.binary(), **dict.fromkeys(("seek_offset", "skip_bytes", "record_bytes"), pa.int64())}
-        ),
-        "damage": pa.struct(dict.fromkeys(ERROR_COLUMNS, pa.string())),
-    }
-)
-
-_TASK_BYTES = 128 << 20
-_BATCH_BYTES = 8 << 20
-_BATCH_ROWS = 2000
+from crawlgraph.sources.reading import ScanOptions, in_batches, range_rows
+from crawlgraph.sources.splitting import WHOLE_RANGE, split_archives
+
+TASK_BYTES = 128 << 20
 # Below this size, parsing an archive in the task that reads it is quicker than spreading it.
 _OVERSIZED_BYTES = 4 << 20
 MIN_RANGE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
-class ScanOptions:
-    """What a scan reads, and what it does about damage.
-
-    ``html_only`` leaves out the bodies of responses that are not HTML and only counts them, in
-    ``omitted_bytes``. ``all_headers`` fills the map ``headers``. ``places`` fills the struct ``place``
-    with the record's bytes before its ``content``, and with where it lies in the file.
+class ScanPlan:
+    """The ``ranges`` of some archives, and the number of ``tasks`` to deal them out to.
 
-    A damaged archive is always noted in its closing row. With ``on_damage="warn"`` it is also
-    reported in the executor's log, and with ``"fail"`` it fails the job.
+    Those that are far larger than a core's share of the input, as they could not be cut, are the ``long_ranges``.
     """
 
-    html_only: bool = False
-    all_headers: bool = False
-    places: bool = False
-    on_damage: Literal["note", "warn", "fail"] = "note"
+    ranges: DataFrame
+    tasks: int
+    long_ranges: DataFrame | None = None
+
+    @property
+    def all_ranges(self) -> DataFrame:
+        return self.ranges if self.long_ranges is None else self.ranges.union(self.long_ranges)
 
 
-def read_warc(archives: DataFrame, fail_on_damage: bool = False, all_headers: bool = False) -> DataFrame:
+def read_warc(
+    archives: DataFrame,
+    fail_on_damage: bool = False,
+    all_headers: bool = False,
+    record_types: Collection[str] | None = None,
+    content: bool = True,
+) -> DataFrame:
     """Return one row per complete record of the archives in a catalog that has a ``data_origin`` column.
 
-    A damaged archive gives the records before the damage and a warning, or fails the job if
-    ``fail_on_damage`` is set. ``all_headers`` adds the map ``headers``.
+    A damaged archive gives the records before the damage and a warning, or fails the job if ``fail_on_damage``
+    is set. ``all_headers`` adds the map ``headers``. Records of other than the ``record_types``, and all payloads
+    if ``content`` is off, are read past and never leave the reader. Records keep their numbers.
     """
-    options = ScanOptions(all_headers=all_headers, on_damage="fail" if fail_on_damage else "warn")
-    records = scan_archives(archives, options).where("content IS NOT NULL").drop("omitted_bytes", "place", "damage")
-    return records if all_headers else records.drop("headers")
+    options = ScanOptions(
+        keep=None if record_types is None else lambda row: row["warc_type"] in record_types,
+        headers_only=not content,
+        all_headers=all_headers,
+        on_damage="fail" if fail_on_damage else "warn",
+    )
+    unwanted = [name for name, is_wanted in (("headers", all_headers), ("content", content)) if not is_wanted]
+    records = scan_archives(archives, options).where("content IS NOT NULL")
+    return records.drop("omitted_bytes", "place", "damage", *unwanted)
 
 
 def damage_report(scan: DataFrame) -> DataFrame:
@@ -103,78 +75,40 @@ def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
     An archive much larger than a core's share of the input is read in ranges. Where it cannot be
     cut, its records are dealt out over all cores, so that at least the far costlier parsing is parallel.
     """
+    plan, rows = plan_scan(archives), partial(range_rows, options=options)
+    scan = map_ranges(plan.ranges, plan.tasks, rows, options.schema)
+    if plan.long_ranges is None:
+        return scan
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    return map_ranges(plan.long_ranges, cores, rows, options.schema).repartition(plan.tasks).union(scan)
+
+
+def plan_scan(archives: DataFrame) -> ScanPlan:
+    """Describe each archive of a catalog as one range, or as several if it is very large."""
     cores = archives.sparkSession.sparkContext.defaultParallelism
     size = F.coalesce("size", F.lit(0))
     count, total, largest = (value or 0 for value in archives.agg(F.count("*"), F.sum(size), F.max(size)).first())
-    tasks = max(cores, total // _TASK_BYTES)
+    tasks = max(cores, total // TASK_BYTES)
     oversized = max(2 * total // cores, _OVERSIZED_BYTES)
 
-    def scan(ranges: DataFrame, partitions: int) -> DataFrame:
-        reader = partial(_scan_batches, options=options)
-        return ranges.repartition(max(1, partitions)).mapInArrow(reader, from_arrow_schema(_SCAN_SCHEMA))
-
     archives = archives.select("path", "location", "size", "data_origin")
-    ranges = archives.withColumns({"start": F.lit(0), "end": F.lit(None).cast("long"), "first_record": F.lit(0)})
+    ranges = archives.withColumns({name: F.lit(value).cast("long") for name, value in WHOLE_RANGE.items()})
     if largest <= oversized:
-        return scan(ranges, min(count, tasks))
+        return ScanPlan(ranges, max(1, min(count, tasks)))
     range_bytes = max(total // tasks // 2, MIN_RANGE_BYTES)
     if largest > 4 * range_bytes:
         split = split_archives(archives.where(size > oversized), range_bytes, tasks)
         ranges = materialize(ranges.where(size <= oversized).union(split), "ranges")
     is_long = F.coalesce("end", size) - F.col("start") > oversized
-    return scan(ranges.where(is_long), min(count, cores)).repartition(tasks).union(scan(ranges.where(~is_long), tasks))
-
-
-def _scan_batches(batches: Iterator[pa.RecordBatch], options: ScanOptions) -> Iterator[pa.RecordBatch]:
-    archives = (archive for batch in batches for archive in batch.to_pylist())
-    return _in_batches(row for archive in archives for row in _archive_rows(archive, options))
-
-
-def _archive_rows(archive: dict, options: ScanOptions) -> Iterator[dict]:
-    """Yield the records in one range of an archive, and after its last range the closing row."""
-    position = {"file": archive["path"], "data_origin": archive["data_origin"], "record_no": archive["first_record"]}
-    damage = None
-    try:
-        if archive["size"] is None:
-            raise FileNotFoundError("no such file")
-        with files.open_stream(archive["location"], archive["start"], archive["end"]) as stream:
-            for record, offset, skip in placed_records(stream, options.html_only):
-                row = {column: record.headers.get(name) for column, name in HEADER_COLUMNS.items()}
-                row |= {
-                    "content": record.payload,
-                    "omitted_bytes": record.omitted_bytes,
-                    "headers": record.headers if options.all_headers else None,
-                    "place": (record.head, archive["start"] + offset, skip, record.size) if options.places else None,
-                }
-                yield position | row
-                position["record_no"] += 1
-    except FileNotFoundError as error:
-        damage = _damage(MISSING_FILE, archive["path"], error)
-    except BadGzipHeader as error:
-        damage = _damage(UNREADABLE_ARCHIVE, archive["path"], error)
-    except DamagedData as error:
-        damage = _damage(MALFORMED_RECORD, MALFORMED_RECORD_MESSAGE, error)
-    if damage is None and archive["end"] is not None:
-        return
-    if damage and options.on_damage != "note":
-        problem = "{ErrorType}: {file} after {record_no} records: {OriginalMessage}".format(**damage, **position)
-        if options.on_damage == "fail":
-            raise DamagedData(problem)
-        log.warning("%s", problem)
-    yield position | {"damage": damage}
-
-
-def _damage(error_type: str, message: str, error: Exception) -> dict[str, str]:
-    return dict(zip(ERROR_COLUMNS, ("", error_type, message, str(error))))
-
-
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    pending, pending_bytes = [], 0
-    for row in rows:
-        pending.append(row)
-        pending_bytes += len(row.get("content", b""))
-        if len(pending) >= _BATCH_ROWS or pending_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(pending, _SCAN_SCHEMA)
-            pending, pending_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _SCAN_SCHEMA)
+    return ScanPlan(ranges.where(~is_long), tasks, ranges.where(is_long))
+
+
+def map_ranges(
+    ranges: DataFrame, tasks: int, rows_of: Callable[[dict], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Deal ranges out to tasks, and return the rows that ``rows_of`` yields for each."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((row for batch in batches for each in batch.to_pylist() for row in rows_of(each)), schema)
+
+    return ranges.repartition(tasks).mapInArrow(read, from_arrow_schema(schema))

@@ -16,32 +16,29 @@ from crawlgraph.operators.responses import http_responses
 from crawlgraph.plans.ingest import ingest_batch, ingest_records
 from crawlgraph.runtime import cached
 from crawlgraph.sources.catalog import absolute_path
-from crawlgraph.sources.warc import HEADER_COLUMNS
+from crawlgraph.sources.reading import HEADER_COLUMNS
 from crawlgraph.streaming.running import arrival_options, start_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def ingest_arriving_archives(
-    spark: SparkSession,
-    folder: str,
+    arrivals: DataFrame,
     output: str,
     errors_path: str,
     checkpoint: str,
     origin: str | DataFrame,
-    files_per_batch: int = 1000,
     interval: str | None = None,
     rules: Rules = STORE_RULES,
 ) -> StreamingQuery:
-    """Start ingesting the archives that appear, complete, anywhere under ``folder``.
+    """Start ingesting the archives in a stream from :func:`watch_folder` or :func:`~.arrivals.read_arrivals`.
 
-    ``origin`` is the crawl's label, or a catalog that gives each location its ``path`` and
-    ``data_origin``. The stream carries only file names; tasks read the archives themselves.
+    ``origin`` is the crawl's label, or a catalog that gives each location its ``path`` and ``data_origin``. The
+    stream carries only file names; tasks read the archives themselves. Each batch saves its archives' counts
+    under :func:`metrics_path`.
     """
-    for needed in (folder, output, errors_path):
-        files.make_folder(spark, needed)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    arrivals = reader.options(**arrival_options(files_per_batch)).load(folder)
+    for needed in (metrics_path(output), errors_path):
+        files.make_folder(arrivals.sparkSession, needed)
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
         if isinstance(origin, str):
@@ -51,10 +48,24 @@ def ingest_arriving_archives(
             described = arrived.join(origin.select("location", "path", "data_origin"), "location", "left")
             archives = described.withColumn("path", F.coalesce("path", unknown))
         with cached(archives):
-            ingest_batch(archives, batch, output, errors_path, rules=rules)
+            ingest_batch(archives, batch, output, errors_path, metrics_path(output), rules)
+
+    return start_stream(arrivals, checkpoint, write_batch, interval=interval)
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the ``location`` and ``size`` of the archives that appear, complete, anywhere under ``folder``.
+
+    Spark lists the whole folder at each trigger and remembers every file. Arrival lists have neither cost.
+    """
+    files.make_folder(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    found = reader.options(**arrival_options(files_per_batch)).load(folder)
+    return found.select(F.col("path").alias("location"), F.col("length").alias("size"))
+
 
-    names = arrivals.select(F.col("path").alias("location"), F.col("length").alias("size"))
-    return start_stream(names, checkpoint, write_batch, interval=interval)
+def metrics_path(output: str) -> str:
+    return f"{output}/_metrics"
 
 
 def ingest_record_feed(

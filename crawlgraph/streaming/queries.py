@@ -9,7 +9,9 @@ from crawlgraph.sources.catalog import unpack_files
 from crawlgraph.sources.sinks import archive_name, read_markers
 from crawlgraph.sources.tables import TABLE_SCHEMAS, load_table, table_path
 from crawlgraph.streaming import monitors
-from crawlgraph.streaming.ingest import ingest_arriving_archives, ingest_record_feed
+from crawlgraph.streaming.arrivals import announce_archives, read_arrivals
+from crawlgraph.streaming.ingest import ingest_arriving_archives, ingest_record_feed, metrics_path, watch_folder
+from crawlgraph.streaming.progress import batch_report, saved_progress
 from crawlgraph.streaming.redirects import follow_redirects, read_followed_redirects
 from crawlgraph.streaming.running import StartJob, replay_table
 
@@ -17,16 +19,22 @@ from crawlgraph.streaming.running import StartJob, replay_table
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archives as they arrive in a folder, with a restart between the earlier and the later half."""
     run = scratch_path(spark, "stream")
-    archives = load_table(spark, data_dir, "warc_files")
-    arrival = F.unix_micros("arrived_at")
-    is_early = arrival <= F.lit(archives.agg(F.percentile_approx(arrival, 0.5)).first()[0])
-    for delivery in (is_early, ~is_early):
-        catalog = unpack_files(archives.where(delivery), f"{run}/inbox")
-        folders = (f"{run}/{name}" for name in ("inbox", "markers", "errors", "checkpoint"))
-        ingest_arriving_archives(spark, *folders, origin=catalog).awaitTermination()
+    for delivery in _deliveries(spark, data_dir):
+        catalog = unpack_files(delivery, f"{run}/inbox")
+        _ingest_arrived(watch_folder(spark, f"{run}/inbox"), catalog, run)
     return read_markers(spark, f"{run}/markers", path="string").select(archive_name("path"), *MARKER_COLUMNS)
 
 
+def stream_arrival_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archives as arrival lists announce them, with a restart between, and account for each batch."""
+    run = scratch_path(spark, "stream")
+    for delivery in _deliveries(spark, data_dir):
+        catalog = unpack_files(delivery, f"{run}/store")
+        announce_archives(catalog, f"{run}/lists")
+        _ingest_arrived(read_arrivals(spark, f"{run}/lists", f"{run}/checkpoint"), catalog, run)
+    return batch_report(spark, metrics_path(f"{run}/markers")).drop("started_at", "seconds", "discovery_seconds")
+
+
 def stream_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract markers from a feed of archive records that may deliver a record more than once."""
     run = scratch_path(spark, "stream")
@@ -67,6 +75,18 @@ def stream_redirect_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_followed_redirects(spark, f"{run}/table")
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    archives, arrival = load_table(spark, data_dir, "warc_files"), F.unix_micros("arrived_at")
+    is_early = arrival <= F.lit(archives.agg(F.percentile_approx(arrival, 0.5)).first()[0])
+    return archives.where(is_early), archives.where(~is_early)
+
+
+def _ingest_arrived(arrivals: DataFrame, catalog: DataFrame, run: str) -> None:
+    folders = (f"{run}/{name}" for name in ("markers", "errors", "checkpoint"))
+    with saved_progress(arrivals.sparkSession, metrics_path(f"{run}/markers")):
+        ingest_arriving_archives(arrivals, *folders, origin=catalog).awaitTermination()
+
+
 def _monitored(spark: SparkSession, data_dir: str, table: str, monitor: monitors.Monitor) -> DataFrame:
     run = scratch_path(spark, "stream")
     _replay(spark, data_dir, table, lambda feed: monitor.start(feed, f"{run}/table", f"{run}/checkpoint"))

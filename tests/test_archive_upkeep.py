@@ -4,6 +4,8 @@ import gzip
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from crawlgraph.cli import main
 from crawlgraph.plans import queries
 from crawlgraph.plans.captures import fetch_captures
@@ -85,6 +87,15 @@ def test_repacking_again_doubles_no_record(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/damage").count() == 1
 
 
+@pytest.mark.parametrize("given", ["out/archives", "out/archives/a", "out", "out/x/../arch*", "out/damage"])
+def test_repacking_refuses_an_input_that_it_would_put_aside(spark, tmp_path, given):
+    write_files(tmp_path, {"out/archives/a": warc_record(), "out/damage": warc_record()})
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="lies where the output goes"):
+        main(["repack", f"{tmp_path}/{given}", f"file://{tmp_path}/out/"])
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_revisit_takes_the_links_of_the_last_capture_until_then(spark, tmp_path):
     def revisit(number, date, status="200 OK", position=None):
         where = number, "file", position or number, "new", None

@@ -13,22 +13,15 @@ from crawlgraph.cli import main
 from crawlgraph.operators.events import markers_of
 from crawlgraph.plans import ingest as jobs
 from crawlgraph.plans.resume import ingest_resumably
-from crawlgraph.sources import swaps
-from crawlgraph.sources.sinks import (
-    PARQUET_OPTIONS,
-    marker_writer,
-    read_errors,
-    read_markers,
-    replace_archives,
-    write_markers,
-)
+from crawlgraph.sources.sinks import PARQUET_OPTIONS, read_errors, read_markers, write_markers
 from crawlgraph.sources.tables import TABLE_SCHEMAS
+from crawlgraph.streaming.ingest import metrics_path
+from crawlgraph.streaming.progress import batch_report
 from tests.helpers import (
     archive_catalog,
     assert_same_rows,
     final_plan,
     http_response,
-    markers,
     rows,
     warc_record,
     write_files,
@@ -54,10 +47,6 @@ def run(spark, tmp_path):
     return run_command
 
 
-def replace_with(table, path):
-    replace_archives(path, table.select("archive"), marker_writer(table).partitionBy("archive").save)
-
-
 def test_the_command_writes_gzip_parquet_and_gzip_json(spark, tmp_path, run, caplog):
     write_files(tmp_path, {"in/a.warc.gz": gzip.compress(SOUND + REJECTED)})
     assert run("ingest @in @new/markers crawl") == 0
@@ -66,7 +55,7 @@ def test_the_command_writes_gzip_parquet_and_gzip_json(spark, tmp_path, run, cap
 
     (table,) = (tmp_path / "new/markers").glob("part-*")
     assert pq.read_metadata(table).row_group(0).column(0).compression == "GZIP"
-    (log,) = (tmp_path / "errors").glob("job=*/batch=*/archive=a.warc.gz/part-*.json.gz")
+    (log,) = (tmp_path / "errors").rglob("archive=a.warc.gz/*/part-*.json.gz")
     entry = json.loads(gzip.decompress(log.read_bytes()))
     assert list(entry) == ["SourcePage", "ErrorType", "Message", "OriginalMessage"]
     assert list(entry.values())[:3] == ["", "Date parsing error", ODD_DATE]
@@ -129,55 +118,20 @@ def test_a_rerun_replaces_the_listed_archives_and_keeps_the_others(spark, tmp_pa
     run("manifests @second.gz @out crawl --prefix @store/")
     assert counts(read_markers, "out") == {"twin": 4, "007": 2, "late": 2}
     assert counts(read_errors, "errors") == {"007": 1, "": 1}
-    (kept_for_rollback,) = (tmp_path / "out/_swaps/done").glob("*/replaced/archive=twin")
-    assert read_markers(spark, str(kept_for_rollback)).count() == 4
+    assert read_markers(spark, f"{tmp_path}/out", 1, archive="string").where("archive != 'late'").count() == 8
 
 
 def test_task_output_left_by_a_killed_run_is_not_published_by_the_next(spark, tmp_path):
-    table = markers(spark, MARKERS).withColumn("archive", F.lit("a"))
-    replace_with(table, f"{tmp_path}/out")
-    part = next((tmp_path / "out/archive=a").glob("part-*"))
-    write_files(tmp_path / "out/_temporary/0/task_0", {"archive=a/part-stale.gz.parquet": part.read_bytes()})
-    replace_with(table, f"{tmp_path}/out")
+    archives = archive_catalog(spark, tmp_path / "in", {"a": SOUND})
+    jobs.ingest_per_archive(archives, f"{tmp_path}/out")
+    part = next((tmp_path / "out/_data").rglob("part-*"))
+    stale = "/".join(part.parts[-5:])
+    for folder in ("_temporary/0", "_data/write=0"):
+        write_files(tmp_path / "out" / folder, {stale: part.read_bytes()})
+    jobs.ingest_per_archive(archives, f"{tmp_path}/out")
     assert_same_rows(read_markers(spark, f"{tmp_path}/out"), MARKERS)
 
 
-def test_a_swap_that_stops_midway_hides_no_archive_and_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    def version(origin, *names):
-        return markers(spark, MARKERS[:1]).withColumns(
-            {"data_origin": F.lit(origin), "archive": F.explode(F.lit([*names]))}
-        )
-
-    def published():
-        return read_markers(spark, f"{tmp_path}/out", archive="string").select("archive", "data_origin")
-
-    def move_and_crash(*arguments):
-        move_files(*arguments)
-        raise InterruptedError
-
-    move_files = swaps.move_files
-    replace_with(version("old", "a+b", "c", "kept"), f"{tmp_path}/out")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(swaps, "move_files", move_and_crash)
-        replace_with(version("new", "a+b", "c"), f"{tmp_path}/out")
-    assert {name for name, _ in rows(published())} == {"a+b", "c", "kept"}
-    replace_with(version("newer", "c"), f"{tmp_path}/out")
-    assert_same_rows(published(), [("a+b", "new"), ("c", "newer"), ("kept", "old")])
-
-
-def test_the_file_calls_outside_tasks_do_not_grow_with_the_archives(spark, tmp_path, monkeypatch):
-    calls, hadoop, counts = [], files._hadoop, []
-    monkeypatch.setattr(files, "_hadoop", lambda *arguments: calls.append(1) or hadoop(*arguments))
-    for archives in (1, 40):
-        table = markers(spark, MARKERS).withColumn("archive", F.explode(F.lit([f"a{n}" for n in range(archives)])))
-        calls.clear()
-        for _ in range(2):
-            replace_with(table, f"{tmp_path}/{archives}")
-        counts.append(len(calls))
-        assert_same_rows(read_markers(spark, f"{tmp_path}/{archives}"), MARKERS * archives)
-    assert counts[0] == counts[1]
-
-
 def test_all_commands_can_share_the_default_error_log(spark, tmp_path):
     jobs = ("resume1", "resume2", "watch1", "watch2", "ingest")
     write_files(tmp_path, {f"{job}/{job}": SOUND + REJECTED for job in jobs})
@@ -255,6 +209,8 @@ def test_watching_survives_late_files_and_replayed_batches(spark, tmp_path, run)
     assert_same_rows(read_markers(spark, f"{tmp_path}/out"), MARKERS * 3)
     logged = read_errors(spark, f"{tmp_path}/errors", archive="string").select("archive")
     assert_same_rows(logged, [("a b%20.warc",), ("damaged",)])
+    report = batch_report(spark, metrics_path(f"{tmp_path}/out")).dropna()
+    assert_same_rows(report.select("batch", "archives", "page_markers"), [(batch, 1, 1) for batch in range(3)])
 
 
 def test_only_file_names_are_shuffled_and_each_page_is_scanned_once(spark, tmp_path):

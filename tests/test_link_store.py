@@ -3,12 +3,12 @@ from collections import Counter
 
 import pytest
 
+from crawlgraph import files
 from crawlgraph.cli import main
 from crawlgraph.plans import queries
 from crawlgraph.plans.graph_refresh import fold_markers
-from crawlgraph.plans.link_store import compact_markers, merge_markers
-from crawlgraph.sources import swaps
-from crawlgraph.sources.sinks import read_errors, read_markers, write_markers
+from crawlgraph.plans.link_store import LinkStore, compact_markers
+from crawlgraph.sources.sinks import read_errors, read_markers
 from tests.helpers import assert_same_rows, link, markers, table_rows, visit
 from tests.models import records
 
@@ -48,6 +48,8 @@ def test_compaction_splits_a_much_repeated_row_and_is_idempotent(spark, tmp_path
     assert_same_rows(compact_markers(markers(spark, page * 2), f"{tmp_path}/once", copies_per_task=10), page)
     main(["compact", f"{tmp_path}/once", f"{tmp_path}/twice"])
     assert_same_rows(read_markers(spark, f"{tmp_path}/twice"), page)
+    with pytest.raises(FileExistsError):
+        main(["compact", f"{tmp_path}/once", f"{tmp_path}/twice"])
 
 
 def test_upsert_of_the_supplied_records(spark, data_dir):
@@ -59,7 +61,7 @@ def test_upsert_of_the_supplied_records(spark, data_dir):
 
 def test_merging_a_delivery_again_changes_neither_store_nor_log(spark, data_dir, tmp_path):
     store, errors = f"{tmp_path}/store", f"{tmp_path}/errors"
-    write_markers(markers(spark, [visit("p")]), store, "data_origin")
+    LinkStore(spark, store).add(markers(spark, [visit("p")]))
     command = ["merge", f"{data_dir}/warc_records.parquet", store, "../monday", "--errors-path", errors]
     main(command)
     before = read_markers(spark, store).collect(), read_errors(spark, errors, batch="string").collect()
@@ -68,40 +70,33 @@ def test_merging_a_delivery_again_changes_neither_store_nor_log(spark, data_dir,
     assert_same_rows(read_errors(spark, errors, batch="string"), before[1])
 
 
-@pytest.mark.parametrize("steps_before_crash", range(2))
-def test_a_merge_that_stops_during_the_swap_can_be_rerun(spark, tmp_path, monkeypatch, steps_before_crash):
+@pytest.mark.parametrize("has_committed", [False, True])
+def test_a_stopped_merge_shows_all_or_nothing_and_can_be_rerun(spark, tmp_path, monkeypatch, has_committed):
     stored = [row for o in ("", "a/b +é", "kept") for row in (link("p", "old", origin=o), *[visit("q", origin=o)] * 2)]
     delivered = [link("p", "new", origin=origin) for origin in ("", "a/b +é", "a/b +é", "new")]
-    store, move_files, allowed = f"{tmp_path}/store", swaps.move_files, iter(range(steps_before_crash))
-    write_markers(markers(spark, stored), store, "data_origin")
+    store, rename = LinkStore(spark, f"{tmp_path}/store"), files.rename
+    store.add(markers(spark, stored))
 
-    def failing_move(names, *folders):
-        if next(allowed, None) is None:
-            move_files(names.limit(1), *folders)
-            raise InterruptedError
-        move_files(names, *folders)
+    def failing_rename(*arguments):
+        if has_committed:
+            rename(*arguments)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(swaps, "move_files", failing_move)
-        merge_markers(markers(spark, delivered), store)
-    merge_markers(markers(spark, delivered), store)
-    assert_same_rows(read_markers(spark, store), merged(stored, delivered))
+        patch.setattr(files, "rename", failing_rename)
+        store.merge(markers(spark, delivered))
+    assert_same_rows(store.markers(), merged(stored, delivered) if has_committed else stored)
+    store.merge(markers(spark, delivered))
+    assert_same_rows(store.markers(), merged(stored, delivered))
 
 
 def test_a_merge_rewrites_only_the_files_with_a_replaced_fetch(spark, tmp_path):
-    def stored_files():
-        return set(tmp_path.glob("data_origin=crawl/part-*"))
-
-    def append(page):
-        markers(spark, [visit(page)]).write.mode("append").partitionBy("data_origin").parquet(str(tmp_path))
-
-    append("untouched")
-    untouched = stored_files()
-    append("replaced")
-    before = stored_files()
-    delivered = [visit("replaced", status="404"), visit("new")]
-    merge_markers(markers(spark, delivered), str(tmp_path))
-    assert stored_files() & before == untouched
+    store, delivered = LinkStore(spark, str(tmp_path)), [visit("replaced", status="404"), visit("new")]
+    for page in ("untouched", "replaced"):
+        store.add(markers(spark, [visit(page)]))
+    store.merge(markers(spark, delivered))
+    untouched, before, after = (set(store.markers(version).inputFiles()) for version in (1, 2, 3))
+    assert after & before == untouched
     assert_same_rows(read_markers(spark, str(tmp_path)), [visit("untouched"), *delivered])
 
 
@@ -110,7 +105,7 @@ def test_a_merge_into_another_layout_is_refused_before_any_write(spark, data_dir
     markers(spark, [visit("p")]).write.parquet(f"{tmp_path}/table/{folder}")
     before = set(tmp_path.rglob("*"))
     with pytest.raises(ValueError, match="not a link store"):
-        merge_markers(markers(spark, [visit("q")]), f"{tmp_path}/table")
+        LinkStore(spark, f"{tmp_path}/table").merge(markers(spark, [visit("q")]))
     with pytest.raises(ValueError, match="not a link store"):
         main(
             ["merge", f"{data_dir}/warc_records.parquet", f"{tmp_path}/table", "x", "--errors-path", f"{tmp_path}/log"]

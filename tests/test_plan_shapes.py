@@ -5,9 +5,12 @@ import re
 import pytest
 
 from crawlgraph.analytics.hosts import host_graph
+from crawlgraph.analytics.search import build_search_index, search
 from crawlgraph.operators import queries
 from crawlgraph.operators.links import extract_links
+from crawlgraph.plans.revisits import first_delivered_revisits
 from crawlgraph.sources.tables import load_markers, load_table
+from tests.helpers import assert_same_rows, link, markers
 
 
 def plan_of(df, capsys):
@@ -38,3 +41,17 @@ def test_the_host_graph_filters_in_the_scan_and_extracts_each_host_once(spark, d
     assert columns_read(plan) == {"date", "source", "link", "tag"}
     assert "EqualTo(tag,a)" in plan
     assert plan.count("regexp_extract") == 2
+
+
+def test_only_the_payloads_of_revisits_can_reach_an_exchange(spark, data_dir, capsys):
+    plan = plan_of(first_delivered_revisits(load_table(spark, data_dir, "warc_records")), capsys)
+    (with_payloads,) = [node for node in plan.split("\n\n") if "ReadSchema" in node and "content" in columns_read(node)]
+    assert "EqualTo(warc_type,revisit)" in with_payloads
+
+
+def test_a_search_reads_only_its_words_from_the_saved_index(spark, tmp_path, capsys):
+    texts = {"b": "Ünï 7-up, 7", "a": "ÜNÏ x_y", "c": "½ …"}
+    build_search_index(markers(spark, [link("p", url, extras=text) for url, text in texts.items()]), str(tmp_path))
+    found = search(spark, str(tmp_path), ["ünï", "ünï", "Y 7", "", "½", None], limit=1)
+    assert_same_rows(found.drop("score"), [("ünï", 1, "a"), ("Y 7", 1, "b")])
+    assert "In(word, [7,y,ünï])" in plan_of(found, capsys)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from crawlgraph.sources.catalog import list_files, locate_files
 from crawlgraph.sources.compression import BadGzipHeader, DamagedData, unpacked
-from crawlgraph.sources.framing import read_records
+from crawlgraph.sources.framing import read_frames
 from crawlgraph.sources.manifests import read_manifests
-from crawlgraph.sources.warc import ScanOptions, damage_report, read_warc, scan_archives
+from crawlgraph.sources.reading import ScanOptions, range_rows
+from crawlgraph.sources.splitting import WHOLE_RANGE, split_archives
+from crawlgraph.sources.warc import damage_report, read_warc, scan_archives
 from tests.helpers import archive_catalog, assert_same_rows, http_response, warc_record, write_files
 
 PAYLOADS = [b"first", b"", warc_record(), b"last\r\n\r\n"]
@@ -23,11 +25,11 @@ PLAIN = b"".join(RECORDS)
 MEMBERS = [gzip.compress(record) for record in RECORDS]
 
 
-def payloads_and_damage(content, html_only=False):
+def payloads_and_damage(content):
     found = []
     try:
-        for record in read_records(unpacked(io.BufferedReader(io.BytesIO(content))), html_only):
-            found.append(record.payload)
+        for frame in read_frames(unpacked(io.BufferedReader(io.BytesIO(content)))):
+            found.append(b"".join(frame.chunks))
     except DamagedData as damage:
         return found, type(damage)
     return found, None
@@ -65,12 +67,14 @@ def test_large_payloads_survive_the_round_trip(pack):
     assert payloads_and_damage(pack(b"".join(warc_record(payload=payload) for payload in payloads))) == (payloads, None)
 
 
-def test_only_bodies_that_cannot_be_html_are_left_out():
+def test_only_bodies_that_cannot_be_html_are_left_out(spark, tmp_path):
     image, page = (
         http_response(b"body", headers=[kind]) for kind in ("Content-Type: image/png", "content-type:TEXT/HTML")
     )
     content = warc_record(payload=image) + warc_record(payload=page)
-    assert payloads_and_damage(content, html_only=True) == ([image.removesuffix(b"body"), page], None)
+    scan = scan_archives(archive_catalog(spark, tmp_path, {"a": content}), ScanOptions(html_only=True))
+    expected = [(image.removesuffix(b"body"), 4, None), (page, 0, None), (None, None, None)]
+    assert_same_rows(scan.select("content", "omitted_bytes", "damage"), expected)
 
 
 def test_headers_ignore_case_and_the_last_repeat_wins(spark, tmp_path):
@@ -99,6 +103,7 @@ def gzip_each(records):
         pytest.param(b"".join, None, id="plain"),
         pytest.param(gzip_each, None, id="gzip per record"),
         pytest.param(lambda records: gzip.compress(b"".join(records), 1), None, id="gzip as a whole"),
+        pytest.param(lambda records: bz2.compress(b"".join(records), 1), None, id="bzip2"),
         pytest.param(b"".join, "nested", id="an archive as payload"),
         pytest.param(gzip_each, "damaged", id="damage in the middle"),
     ],
@@ -121,6 +126,33 @@ def test_an_oversized_archive_is_spread_over_tasks(spark, tmp_path, monkeypatch,
     assert max(Counter(row.task for row in records).values()) < len(records) / 2
 
 
+def test_bzip2_archives_are_cut_at_blocks_only_if_that_changes_no_row(spark, tmp_path):
+    pick = random.Random(0)
+    texts = [pick.randbytes(pick.choice([10, 3000, 9000])).hex().encode() for _ in range(150)]
+    content = [warc_record(payload=text) for text in [*texts[:70], b"".join(texts[:40]), bytes(9 << 20), *texts[70:]]]
+    whole, per_record = bz2.compress(b"".join(content), 1), list(map(bz2.compress, content))
+    cut = {
+        "one stream": whole,
+        "a stream for each record": b"".join(per_record),
+        "several streams": whole + bz2.compress(b"") + bz2.compress(b"".join(content), 2),
+    }
+    uncut = {
+        "cut short": whole[:-30_000],
+        "corrupt block": whole[:300_000] + b"damage" + whole[300_006:],
+        "wrong stream checksum": whole[:-3] + bytes([whole[-3] ^ 1]) + whole[-2:] + whole,
+        "other bytes behind": whole + b"\0" + whole,
+        "an archive as payload": bz2.compress(warc_record(payload=b"".join(content)), 1),
+        "no empty lines": b"".join(bz2.compress(warc_record(payload=pick.randbytes(60_000))[:-4]) for _ in range(5)),
+    }
+    catalog = archive_catalog(spark, tmp_path, cut | uncut)
+    ranges = [row.asDict() for row in split_archives(catalog, 50_000, 8).orderBy("start").collect()]
+    for name in cut | uncut:
+        own, options = [each for each in ranges if each["path"] == name], ScanOptions(places=True)
+        assert len(own) > 5 if name in cut else len(own) == 1, name
+        in_ranges = [row for each in own for row in range_rows(each, options)]
+        assert in_ranges == list(range_rows(own[0] | WHOLE_RANGE, options)), name
+
+
 def test_listing_keeps_empty_and_missing_files(spark, tmp_path):
     write_files(tmp_path, {"in/a b%20[1].warc": b"x", "in/deep/empty": b"", "in/.hidden": b"x", "other.gz": b"xy"})
     inputs = [f"{tmp_path}/{name}" for name in ("in/", "in/a b%20[1].warc", "*.gz", "gone")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 
@@ -83,6 +84,23 @@ def children(nodes: list[Node], parent: Node) -> list[Node]:
     return found
 
 
+def totals(nodes: list[Node], values: Iterable[float]) -> list[float]:
+    """Sum the nodes' values over each subtree."""
+    sums = list(values)
+    for node in nodes[:0:-1]:
+        sums[node.parent.place] += sums[node.place]
+    return sums
+
+
+def inherited(nodes: list[Node], values: Iterable[float]) -> list[float]:
+    """Give each node the largest of the values, or flags, of itself and its ancestors."""
+    largest = list(values)
+    for node in nodes[1:]:
+        if largest[node.parent.place] > largest[node.place]:
+            largest[node.place] = largest[node.parent.place]
+    return largest
+
+
 class _TreeBuilder:
     """The nodes so far, those that are ``open``, and the ``depths`` at which each tag is open."""
 

@@ -1,31 +1,48 @@
-"""What the markup of an element says about its part in the page."""
+"""What the markup of an element says about its part in the page, as the *doubt* that its text is the article's.
+
+A doubt deletes nothing. It is the share by which the element's text counts as link text, which lowers its density.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+
+from crawlgraph.llm import dom
+from crawlgraph.llm.dom import BLOCKS, HEADINGS, Node
 
-from crawlgraph.llm.dom import HEADINGS, Node
+# Whole pages get wrapped in a form or in a "sidebar-left", but never in comments; and a nav is one by definition.
+_SLIGHT, _STRONG, _CERTAIN = 0.3, 0.9, 1.0
 
 # Elements whose content a reader never sees as text.
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Elements, ARIA roles, and words of class names and ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Elements and ARIA roles for what surrounds an article.
+_TAG_DOUBTS = dict.fromkeys("aside dialog footer menu nav".split(), _CERTAIN) | {"form": _SLIGHT, "header": _SLIGHT}
 _FURNITURE_ROLES = frozenset(
-    """alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search toolbar
-    """.split()
+    "alert alertdialog banner comment complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe topbar
-    """.split()
+# Words of class names and ids for the same.
+_WORD_DOUBTS = dict.fromkeys("comment commentlist comments disqus replies".split(), _STRONG) | dict.fromkeys(
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies
+    copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related share sharing sidebar signup social sponsor sponsored subscribe topbar""".split(),
+    _SLIGHT,
+)
+# Words that only say which part of such a thing an element is, or where it stands.
+_PART_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form global icons info
+    inline inner item items leaderboard left link links list main media mobile outer overlay page panel post posts
+    primary right secondary section site slot stories text thread tools top unit widget wrap wrapper""".split()
 )
-# Class names that start like this describe an element's state or subject, as in ``has-sidebar`` or ``tag-social``.
-_DESCRIPTIVE = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Two paragraphs of this length are running text, not just a teaser or the head of an article.
+_PARAGRAPH_CHARS = 80
+# Less than this share of a page's text is taken for its article only on the word of an article element.
+_LEAST_SHARE = 0.2
+
 
 def is_unseen(node: Node) -> bool:
     attributes = node.attributes
@@ -43,16 +60,63 @@ def is_article(node: Node) -> bool:
     return "article" in (node.tag, node.attributes.get("role"))
 
 
-def is_main(node: Node) -> bool:
+def own_doubts(nodes: list[Node], plain_lengths: Sequence[int]) -> list[float]:
+    """Return the doubt that each node casts on its subtree, given each one's own characters outside links.
+
+    Where the page shows which elements are its article, everything outside them is in doubt and nothing around them.
+    Furniture that lies outside, or is too small to wrap an article, is certainly what it says.
+    """
+    headlines = dom.totals(nodes, (node.tag == "h1" for node in nodes))
+    mains = dom.totals(nodes, (_is_main(node) or is_article(node) and headlines[node.place] > 0 for node in nodes))
+    doubts = [0.0 if mains[node.place] else _doubt(node) for node in nodes]
+    believed = (length * (doubt < _STRONG) for length, doubt in zip(plain_lengths, dom.inherited(nodes, doubts)))
+    chars, headings = dom.totals(nodes, believed), dom.totals(nodes, (node.tag in HEADINGS for node in nodes))
+    homes = _homes(nodes, chars, headlines)
+    is_home = [node in homes for node in nodes]
+    inside, around = dom.inherited(nodes, is_home), dom.totals(nodes, is_home)
+    lacks_title = not any(headings[home.place] for home in homes)
+    for place, node in enumerate(nodes[1:], 1):
+        is_outside = bool(homes) and not inside[place]
+        if around[place] or inside[place] and headings[place] and "header" in (node.tag, *_furniture_words(node)):
+            doubts[place] = 0.0
+        elif doubts[place] and (is_outside or not headings[place] and chars[place] < 2 * _PARAGRAPH_CHARS):
+            doubts[place] = _CERTAIN
+        elif is_outside and around[node.parent.place] and not (lacks_title and node.tag == "h1"):
+            doubts[place] = _STRONG
+    return doubts
+
+
+def _homes(nodes: list[Node], chars: list[int], headlines: list[int]) -> set[Node]:
+    """Return the elements that the page's structure offers as its article, by the best evidence that it has."""
+
+    def has_running_text(node: Node) -> bool:
+        paragraphs = (child for child in dom.children(nodes, node) if child.tag == "p")
+        return sum(chars[paragraph.place] >= _PARAGRAPH_CHARS for paragraph in paragraphs) > 1
+
+    articles = list(filter(is_article, nodes))
+    large = [node for node in nodes[1:] if chars[node.place] > _LEAST_SHARE * chars[0]]
+    return (
+        {node for node in articles if headlines[node.place]}
+        or {node for node in articles if chars[node.place] > _LEAST_SHARE * chars[0] or has_running_text(node)}
+        or {node for node in large if headlines[node.place] and has_running_text(node)}
+        or set(filter(_is_main, large))
+    )
+
+
+def _is_main(node: Node) -> bool:
     return "main" in (node.tag, node.attributes.get("role"))
 
 
-def furniture_marks(node: Node) -> set[str]:
-    """Return the tag, role and words by which an element calls itself a menu, an advert, a comment or the like."""
-    marks = {node.tag} & _FURNITURE_TAGS
-    if attributes := node.attributes:
-        # The id of a heading spells its text, as in ``related-work``.
-        names = [*attributes.get("class", "").split(), "" if node.tag in HEADINGS else attributes.get("id", "")]
-        words = {word.lower() for name in names if not _DESCRIPTIVE.match(name) for word in _NAME_WORD.findall(name)}
-        marks |= words & _FURNITURE_WORDS | {attributes.get("role")} & _FURNITURE_ROLES
-    return marks
+def _doubt(node: Node) -> float:
+    """Inline elements and headings are named for what they say, as in ``share-price``, so their names tell nothing."""
+    if node.tag not in BLOCKS or node.tag in HEADINGS:
+        return 0.0
+    by_role = _CERTAIN * (node.attributes.get("role") in _FURNITURE_ROLES)
+    return max(by_role, _TAG_DOUBTS.get(node.tag, 0.0), *map(_WORD_DOUBTS.get, _furniture_words(node)))
+
+
+def _furniture_words(node: Node) -> set[str]:
+    """Take them only from names that mean nothing else: from ``related-posts``, but not from ``related-work``."""
+    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}".split()
+    spelled = ({word.lower() for word in _NAME_WORD.findall(name)} - _PART_WORDS for name in names)
+    return {word for words in spelled if words <= _WORD_DOUBTS.keys() for word in words}

@@ -1,186 +1,101 @@
-"""The main text of web pages by composite text density (Sun, Song and Liao, 2011).
+"""The main text of web pages, chosen by :mod:`text_density`.
 
-Every node gets a density: its characters per tag, scaled down by the share that links have in them.
-The element whose children's densities add up to the most is the core of the article. The least density
-on the path from it to the body is the threshold that further parts of the article have to reach.
-
-Page furniture that says what it is (:mod:`furniture`) weighs like link text and is never returned.
+A page is measured twice. First its :mod:`furniture` only weighs less, and the densest container becomes the core,
+whatever it and its ancestors are called. Then the furniture off that path counts as links, and the path's threshold
+says which branches belong to the article.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from crawlgraph.llm import dom, furniture
-from crawlgraph.llm.dom import BLOCKS, HEADINGS, TEXT, Node
+from crawlgraph.llm import dom, furniture, text_density
+from crawlgraph.llm.dom import BLOCKS, HEADINGS, Node
+from crawlgraph.llm.text_density import CONTAINERS
 from crawlgraph.llm.texts import map_texts
 
-# Elements that can hold a whole article, as a paragraph or a list cannot.
-_CONTAINERS = frozenset("article body center div form main section td".split())
+# Elements that are judged one by one. Paragraphs, lists and inline text beside them stand or fall together.
+_BOXES = CONTAINERS | frozenset("aside footer header li nav tbody tfoot th thead tr".split())
 _LISTS = frozenset("dl ol table ul".split())
-# A container or list below the threshold is a menu if this share of its text is links.
+# A box or list below the threshold is a menu if this share of its text is links.
 _MENU_LINK_SHARE = 0.8
-# Elements that only a missing class name makes alike continue the article if they have this share of its density sum.
-_SEQUEL_SHARE = 0.5
-# A headline with two paragraphs of this length is an article, not just its head.
-_PARAGRAPH_CHARS = 80
 
 
 def main_text(html: Column | str) -> Column:
     """Return the article of each page: its blocks in page order, white space squeezed, with an empty line between.
 
-    A null or empty page, or one with furniture only, gives the empty text. Markup may be broken,
-    and a page of any length or depth is read whole. Of containers with equal density sums, the first
-    is the core. Being a column, this leaves the rows and their other columns as they are.
+    A null or empty page, or one with links and navigation only, gives the empty text. Markup may be broken, and a
+    page of any length or depth is read whole. Of containers with equal density sums, the first is the core. Being a
+    column, this leaves the rows, also repeated ones or none, and their other columns as they are.
     """
     return map_texts(html, lambda pages: pa.array(map(extract, pages.to_pylist()), pa.string()), "string")
 
 
 def extract(html: str) -> str:
     """Return the :func:`main_text` of one page."""
-    page = _Page(dom.parse(html))
-    core = page.core()
-    path = [core]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    threshold = min(page.density[node.place] for node in path)
-    blocks = (block for part in page.article_parts(path, threshold) for block in _blocks(page.content(part, threshold)))
+    blocks = _blocks(Page(dom.parse(html)).article())
     return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
-def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
-    """Return characters per tag times a logarithm that is large for plain text and 0 for nothing but links."""
-    if link_chars == chars:
-        return 0.0
-    tags, link_tags, some_link_chars = max(tags, 1), max(link_tags, 1), max(link_chars, 1)
-    base = math.log(chars / (chars - link_chars) * some_link_chars + page_link_share * chars + math.e)
-    return chars / tags * math.log(chars / some_link_chars * tags / link_tags, base)
-
-
-class _Page:
-    """The nodes of a page and, by their place, what is known of each one's subtree."""
+class Page:
+    """A measured page: the ``path`` from its core to the body, the ``densities``, and their ``threshold``."""
 
     def __init__(self, nodes: list[Node]) -> None:
-        self.nodes = nodes
-        self.dropped = self._inherited(map(furniture.is_unseen, nodes))
-        in_link = self._inherited(node.tag == "a" and "href" in node.attributes for node in nodes)
-        lengths = [0 if unseen else len(node.text.strip()) for node, unseen in zip(nodes, self.dropped)]
-        self.chars = self._totals(lengths)
-        self.headlines = self._totals(node.tag == "h1" for node in nodes)
-        self.dropped = self._inherited(self._furniture())
-
-        # Tags that only style text do not count, so that a bold word does not halve its paragraph's density.
-        counted = [node.tag in BLOCKS or node.tag == "a" for node in nodes]
-        like_link = [linked or dropped for linked, dropped in zip(in_link, self.dropped)]
-        self.link_chars = self._totals(length * weak for length, weak in zip(lengths, like_link))
-        link_tags = self._totals(counts and weak for counts, weak in zip(counted, like_link))
-        link_share = self.link_chars[0] / max(self.chars[0], 1)
-        measures = zip(self.chars, self.link_chars, self._totals(counted), link_tags, counted, like_link)
-        self.density = [
-            composite_density(chars, link_chars, tags - own, links - (own and weak), link_share)
-            for chars, link_chars, tags, links, own, weak in measures
-        ]
-        self.density_sum = [0.0] * len(nodes)
-        for node, density in zip(nodes[1:], self.density[1:]):
-            self.density_sum[node.parent.place] += density
-        self.kept_chars = self._totals(length * (not dropped) for length, dropped in zip(lengths, self.dropped))
-
-    def core(self) -> Node:
-        """Return the container of the largest density sum, within what the page marks as its article if it does."""
-        live = [node for node, dropped in zip(self.nodes, self.dropped) if not dropped and node.tag in _CONTAINERS]
-        filled = [node for node in live if self.density[node.place]]
-        headed = [node for node in filled if self.headlines[node.place]]
-        marked = (
-            list(filter(furniture.is_article, headed))
-            or list(filter(self._has_running_text, headed))
-            or list(filter(furniture.is_main, filled))
-        )
-        scope = max(marked, key=lambda node: self.kept_chars[node.place], default=self.nodes[0])
-        within = (node for node in live if scope.place <= node.place < scope.end)
-        return max(within, key=lambda node: self.density_sum[node.place])
-
-    def article_parts(self, path: list[Node], threshold: float) -> list[Node]:
-        """Return the subtrees that make the article, in page order: the core or its ``article``, and their sequels."""
-        level = next((level for level, node in enumerate(path) if furniture.is_article(node)), 0)
-        parts, least_sum = {path[level]}, _SEQUEL_SHARE * self.density_sum[path[0].place]
-        has_headline = self.headlines[path[level].place]
-        if has_headline and self._has_running_text(path[level]):
-            least_sum = math.inf
-        for node in path[level:-1]:
-            siblings = [other for other in dom.children(self.nodes, node.parent) if self.kept_chars[other.place]]
-            kind = node.tag, node.attributes.get("class")
-            is_serial = node.tag == "section" or (kind[1] and node is path[level])
-            for other in siblings:
-                alike = other is not node and (other.tag, other.attributes.get("class")) == kind
-                large = is_serial or self.density_sum[other.place] >= least_sum
-                if alike and large and self.density[other.place] >= threshold:
-                    parts.add(other)
-            before = [other for other in siblings if other.place < node.place and self.headlines[other.place]]
-            if before and not has_headline:
-                has_headline = True
-                parts.update([] if before[-1] in parts else self._headline(before[-1], node, siblings))
-        return sorted(parts, key=lambda node: node.place)
-
-    def content(self, part: Node, threshold: float) -> Iterator[Node]:
-        """Yield the nodes of a subtree, but not what is inside its furniture and menus."""
-        place = part.place
-        while place < part.end:
+        self.nodes, self._unseen = nodes, dom.inherited(nodes, map(furniture.is_unseen, nodes))
+        lengths = [0 if unseen else len(node.text.strip()) for node, unseen in zip(nodes, self._unseen)]
+        in_link = dom.inherited(nodes, (node.tag == "a" and "href" in node.attributes for node in nodes))
+        doubts = furniture.own_doubts(nodes, [length * (not linked) for length, linked in zip(lengths, in_link)])
+        contest = text_density.measure(nodes, lengths, list(map(max, in_link, dom.inherited(nodes, doubts))))
+        self.path = text_density.core_path(nodes, contest)
+
+        for node in self.path:
+            doubts[node.place] = 0.0
+        self._doubted = dom.inherited(nodes, map(bool, doubts))
+        self.densities = text_density.measure(nodes, lengths, list(map(max, in_link, self._doubted)))
+        self.threshold = text_density.path_threshold(self.path, self.densities)
+        believed = [length * (not doubted) for length, doubted in zip(lengths, self._doubted)]
+        in_heading = dom.inherited(nodes, (node.tag in HEADINGS for node in nodes))
+        self._chars = dom.totals(nodes, believed)
+        self._heading_chars = dom.totals(nodes, (length * inside for length, inside in zip(believed, in_heading)))
+
+    def article(self) -> Iterator[Node]:
+        """Yield the nodes of the article in page order. Of a block that is left out, only the start comes."""
+        rejected, place = set(self._rejected_branches()), 0
+        while place < len(self.nodes):
             node = self.nodes[place]
-            yield node
-            place = node.end if self.dropped[place] or self._is_menu(node, threshold) else place + 1
-
-    def _headline(self, holder: Node, body: Node, siblings: list[Node]) -> list[Node]:
-        """Return a headline that stands apart from its text, and the lead paragraphs between the two."""
-        headlines = [
-            node for node in self.nodes[holder.place : holder.end] if node.tag == "h1" and self.density[node.place]
-        ]
-        leads = [node for node in siblings if node.tag == "p" and holder.place < node.place < body.place]
-        return headlines and headlines[-1:] + leads
-
-    def _has_running_text(self, node: Node) -> bool:
-        paragraphs = (child for child in dom.children(self.nodes, node) if child.tag == "p")
-        return sum(self.kept_chars[paragraph.place] >= _PARAGRAPH_CHARS for paragraph in paragraphs) > 1
-
-    def _is_menu(self, node: Node, threshold: float) -> bool:
+            is_out = node in rejected or self._unseen[place] or self._is_menu(node)
+            if not is_out or node.tag in BLOCKS:
+                yield node
+            place = node.end if is_out else place + 1
+
+    def _rejected_branches(self) -> Iterator[Node]:
+        """Judge what branches off the path above the core, or above the article element around it."""
+        level = next((level for level, node in enumerate(self.path) if furniture.is_article(node)), 0)
+        for node in self.path[level:-1]:
+            branches = [other for other in dom.children(self.nodes, node.parent) if other is not node]
+            passing = {other for other in branches if self._is_dense(other) or self._is_title(other, node)}
+            has_loose_text = any(other.tag not in _BOXES for other in passing)
+            failing = (other for other in branches if other not in passing)
+            yield from (other for other in failing if other.tag in _BOXES or not has_loose_text)
+
+    def _is_dense(self, node: Node) -> bool:
+        density = self.densities.density[node.place]
+        return density > 0 and density >= self.threshold
+
+    def _is_title(self, branch: Node, text: Node) -> bool:
+        """A heading is too short to be dense, and belongs to the text behind it."""
+        is_heading = 2 * self._heading_chars[branch.place] > self._chars[branch.place]
+        return is_heading and branch.place < text.place and self.densities.plain_chars[branch.place] > 0
+
+    def _is_menu(self, node: Node) -> bool:
+        """Tell what falls below the threshold because it is links or furniture, and not because its lines are short."""
         place = node.place
-        if node.tag not in _CONTAINERS and node.tag not in _LISTS or 0 < threshold <= self.density[place]:
+        if self._is_dense(node) or not (node.tag in _BOXES or node.tag in _LISTS or self._doubted[place]):
             return False
-        return self.chars[place] - self.link_chars[place] < (1 - _MENU_LINK_SHARE) * self.kept_chars[place]
-
-    def _furniture(self) -> Iterator[bool]:
-        """Tell which nodes are unseen or furniture. What wraps the article is not, whatever it is called."""
-        in_article = self._inherited(furniture.is_article(node) or furniture.is_main(node) for node in self.nodes)
-        mains = self._totals(
-            furniture.is_main(node) or furniture.is_article(node) and headlines > 0
-            for node, headlines in zip(self.nodes, self.headlines)
-        )
-        for place, node in enumerate(self.nodes):
-            marks = furniture.furniture_marks(node) if node.tag != TEXT else None
-            if self.dropped[place] or not marks:
-                yield self.dropped[place]
-            elif "header" in marks:
-                yield not (mains[place] or in_article[place] and self.headlines[place])
-            else:
-                yield not (mains[place] or self.headlines[place] and 2 * self.chars[place] > self.chars[0])
-
-    def _inherited(self, flags: Iterable[bool]) -> list[bool]:
-        """Pass each node's flag on to its descendants."""
-        flags = list(flags)
-        for node in self.nodes[1:]:
-            if flags[node.parent.place]:
-                flags[node.place] = True
-        return flags
-
-    def _totals(self, values: Iterable[int]) -> list[int]:
-        """Sum the nodes' values over each subtree."""
-        totals = list(values)
-        for node in self.nodes[:0:-1]:
-            totals[node.parent.place] += totals[node.place]
-        return totals
+        return self.densities.plain_chars[place] <= (1 - _MENU_LINK_SHARE) * self._chars[place]
 
 
 def _blocks(nodes: Iterable[Node]) -> Iterator[str]:

@@ -2,14 +2,16 @@
 
 import html
 import math
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crawlgraph.llm import queries
-from crawlgraph.llm.main_text import composite_density, extract, main_text
+from crawlgraph.llm import dom, furniture, queries, text_density
+from crawlgraph.llm.main_text import Page, extract, main_text
+from crawlgraph.llm.text_density import composite_density
 from tests.helpers import assert_same_rows, rows, table_rows
 from tests.llm.samples import documents, prose, with_clashing_columns
 
@@ -17,6 +19,7 @@ ONE, TWO, THREE, ASIDE = (prose(seed, 60) for seed in range(4))
 ARTICLE = f"Title\n\n{ONE}\n\nOk.\n\n{TWO}\n\n{THREE}"
 TITLE, FIRST, REST = "<h1>Title</h1>", f"<p>{ONE}</p><p>Ok.</p>", f"<p>{TWO}</p><p>{THREE}</p>"
 BODY = TITLE + FIRST + REST
+POST = BODY.replace("h1", "h2")
 LINKS = "<ul>" + "<li><a href='/x'>Another page</a></li>" * 6 + "</ul>"
 TALK = f"<p>{ASIDE}</p>" * 9
 
@@ -43,6 +46,18 @@ LAYOUTS = {
     "anchored": f"<div><h1 id=related-work>Title</h1>{FIRST}{REST}</div>",
     "hidden": f"<script>a='<p>x</p>'</script><div>{BODY}<p hidden>no"
     f"<p style='display: none'>no</p><!-- no --><style>p{{}}</style>",
+    "open for comments": f"{LINKS}<article class='post comments-open'>{POST}</article><p>{ASIDE}",
+    "beside a sidebar": f"{LINKS}<div class=content-sidebar-wrap><div>{POST}</div><div class=sidebar>{ASIDE}</div>",
+    "in a form": f"<form>{LINKS}<div class=post>{POST}</div><div class=footer>{ASIDE}</div></form>",
+    "discussed": f"<article>{POST}</article><div id=discussion>{TALK * 9}</div>",
+    "commented on": f"<div>{POST}</div><div id=comments><h2>9 replies</h2>" + f"<article>{TALK}</article>" * 9,
+    "scholarly": f"<article><h2 class=section-header>Title</h2><section id=related-work>{FIRST}</section>"
+    f"<section id=social-impact>{REST}</section><div class=related-posts>{ASIDE}</div></article>",
+    "in three parts": f"{LINKS}<main>{TITLE}<div class=intro>{ONE}</div>"
+    f"<div class=body><p>Ok.<p>{TWO}</div><div class=conclusion>{THREE}</div></main>",
+    "around a box": f"{LINKS}<div>{TITLE}{FIRST}<div><p>{TWO}</p></div><p>{THREE}</p></div>{LINKS}",
+    "titled above": f"<main>{TITLE}<article>{FIRST}{REST}</article></main><div>{ASIDE}</div>",
+    "teased": f"<div>{BODY}</div>" + "<article><h3>More</h3><p>Read this other story too.</article>" * 3,
 }
 
 
@@ -57,6 +72,65 @@ def test_the_density_follows_its_formula():
     assert composite_density(100, 100, 4, 4, 0.1) == composite_density(0, 0, 0, 0, 0) == 0
 
 
+def test_names_delete_no_inline_text_and_a_larger_box_hides_no_paragraph():
+    price = f"<article><p>{ONE} closed at <span class=share-price>42 dollars</span> today</article>"
+    assert extract(price) == f"{ONE} closed at 42 dollars today"
+    boxed = f"{LINKS}<div>{FIRST}<div>{TALK}</div><p>{TWO}</div>"
+    assert extract(boxed) == "\n\n".join([ONE, "Ok.", *[ASIDE] * 9, TWO])
+
+
+def random_tree(pick, depth):
+    """Return text, or an element as its tag and its children."""
+    if depth == 0 or pick.random() < 0.2:
+        return pick.choice([("p", ["x" * pick.randint(2, 300)]), ("a", ["y" * pick.randint(2, 30)])])
+    return pick.choice(["div", "section"]), [random_tree(pick, depth - 1) for _ in range(pick.randint(1, 4))]
+
+
+def markup(tree):
+    return tree if isinstance(tree, str) else f"<{tree[0]} href=x>{''.join(map(markup, tree[1]))}</{tree[0]}>"
+
+
+def counts(tree, in_link):
+    """Count the characters, link characters, tags and links inside a node."""
+    if isinstance(tree, str):
+        return len(tree), len(tree) * in_link, 0, 0
+    elements = [child[0] for child in tree[1] if not isinstance(child, str)]
+    inside = [counts(child, in_link or tree[0] == "a") for child in tree[1]]
+    return tuple(map(sum, zip(*inside, (0, 0, len(elements), elements.count("a")))))
+
+
+def descend(tree, link_share, least=math.inf):
+    """Yield the tag, density sum, and least density up to the body, of each element."""
+    tag, children = tree
+    least = min(least, composite_density(*counts(tree, False), link_share))
+    yield tag, sum(composite_density(*counts(child, tag == "a"), link_share) for child in children), least
+    for child in children:
+        yield from () if isinstance(child, str) else descend(child, link_share, least)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_sums_core_and_threshold_equal_those_of_a_plain_recursion(seed):
+    pick = random.Random(seed)
+    tree = "body", [random_tree(pick, 4) for _ in range(3)]
+    chars, link_chars, _, _ = counts(tree, False)
+    tags, sums, thresholds = zip(*descend(tree, link_chars / chars))
+    core = max((place for place, tag in enumerate(tags) if tag not in ("p", "a")), key=sums.__getitem__)
+
+    page = Page(dom.parse(markup(tree)))
+    elements = [node for node in page.nodes if node.tag != dom.TEXT]
+    assert [page.densities.sums[node.place] for node in elements] == pytest.approx(sums)
+    assert (page.path[0], page.threshold) == (elements[core], pytest.approx(thresholds[core]))
+
+
+def test_density_finds_the_article_without_any_names_and_names_do_not_without_density(monkeypatch):
+    page = f"<div>{LINKS}Menu</div><div><div>{BODY}</div><div>{LINKS}</div></div><div><p>(c)<p>2024{LINKS}</div>"
+    with monkeypatch.context() as patch:
+        patch.setattr(furniture, "own_doubts", lambda nodes, _: [0.0] * len(nodes))
+        assert extract(page) == ARTICLE
+    monkeypatch.setattr(text_density, "composite_density", lambda *_: 1.0)
+    assert sum(extract(layout) == ARTICLE for layout in LAYOUTS.values()) < len(LAYOUTS) * 0.7
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;c&gt;&#233;&#x1F600;\n\t&nbsp;un<b>bro</b>ken<br>line <a href=x>link</a> </p>"
     page += "<p> </p><ul><li>x<li>y"

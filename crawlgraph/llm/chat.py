@@ -12,7 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -34,6 +34,7 @@ _RESULT = """text string, messages array<struct<role: string, content: string, n
     cost double"""
 _PARTS_AT_ONCE = 256
 _STEPS_PER_GROUP = 64
+_PARTS_PER_GROUP = 4096
 
 
 class Template(NamedTuple):
@@ -56,7 +57,8 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render conversations, in a row for each ``part`` of ``part_turns`` turns, numbered from 0.
 
-    The parts' ``text`` joined in order is the whole conversation, and their ``cost`` adds up to the
+    A row is a whole conversation if ``n_parts`` is 1. Otherwise it is a fragment whose ``text`` starts ``offset``
+    code points into the whole, and :func:`join_parts` puts the fragments together. The parts' ``cost`` adds up to the
     least possible. ``messages`` has the repaired messages with the number of turns in each, 0 for an
     inserted one; the first may continue the last of the part before. ``assistant_spans`` are the code
     points to train on: the assistant's own words and their closing mark. Merged turns are joined by an
@@ -80,7 +82,7 @@ def format_chats(
     long = materialize(rows.groupBy("chat").count().where(F.col("count") > part_turns).select("chat"), "long_chats")
     whole = lookup(rows, long, "chat", "left_anti").groupBy("chat").agg(_in_order())
     whole = whole.withColumns({"part": F.lit(0), "seams": F.lit(None)})
-    parts = whole.unionByName(_parts(lookup(rows, long, "chat", "left_semi"), repair, part_turns))
+    parts = _parts(lookup(rows, long, "chat", "left_semi"), repair, part_turns)
 
     schema = StructType.fromDDL(_RESULT)
     render = partial(_render, repair, template)
@@ -93,8 +95,39 @@ def format_chats(
                 yield pa.array([render(**part) for part in batch.slice(start, _PARTS_AT_ONCE).to_pylist()], arrow_type)
 
     plan = F.struct(F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"), "seams")
-    results = parts.select("chat.id", "part", rendered(plan).alias("result"))
-    return results.select(F.col("id").alias(id_column), "part", "result.*")
+    whole, parts = (each.select("chat", "part", rendered(plan).alias("result")) for each in (whole, parts))
+    whole = whole.withColumns({"n_parts": F.lit(1), "offset": F.lit(0)})
+    results = whole.unionByName(_placed(materialize(parts, "rendered")))
+    return results.select(F.col("chat.id").alias(id_column), "part", "n_parts", "offset", "result.*")
+
+
+def join_parts(formatted: DataFrame, id_column: str = "conv_id") -> DataFrame:
+    """Return the ``text`` and ``assistant_spans`` of :func:`format_chats` in one row for each conversation.
+
+    Only fragments are shuffled. Each conversation must fit a row, so filter by ``n_parts`` first if some may not.
+    """
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")))
+
+    spans = F.transform("assistant_spans", shifted).alias("spans")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", spans)))
+    fragments = formatted.where("n_parts > 1").groupBy(id_column).agg(in_order.alias("parts"))
+    joined = fragments.select(id_column, F.array_join("parts.text", ""), F.flatten("parts.spans"))
+    return formatted.where("n_parts = 1").select(id_column, "text", "assistant_spans").union(joined)
+
+
+def _placed(parts: DataFrame) -> DataFrame:
+    """Add ``n_parts`` and ``offset``. Lengths are summed within groups of parts and then across the groups."""
+    group, length = F.floor(F.col("part") / _PARTS_PER_GROUP).alias("group"), F.col("length")
+    lengths = parts.select("chat", "part", group, F.length("result.text").alias("length"))
+    groups = lengths.groupBy("chat", "group").agg(F.sum(length).alias("length"), F.count("*").alias("n_parts"))
+    chat, in_group = Window.partitionBy("chat"), Window.partitionBy("chat", "group").orderBy("part")
+    totals = {"n_parts": F.sum("n_parts").over(chat), "start": F.sum(length).over(chat.orderBy("group")) - length}
+    located = lookup(lengths, groups.withColumns(totals).drop("length"), ["chat", "group"])
+    offset = F.col("start") + F.sum(length).over(in_group) - length
+    places = located.select("chat", "part", F.col("n_parts").cast("int"), offset.alias("offset"))
+    return lookup(parts, places, ["chat", "part"])
 
 
 def _role_code(role_column: str) -> Column:

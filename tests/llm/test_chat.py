@@ -8,9 +8,9 @@ from collections import defaultdict
 import pytest
 
 from crawlgraph.llm import queries
-from crawlgraph.llm.chat import format_chats
+from crawlgraph.llm.chat import format_chats, join_parts
 from crawlgraph.llm.role_repair import ASSISTANT, SYSTEM, TOOL, UNKNOWN, USER, Costs, RoleRepair
-from tests.helpers import table_rows
+from tests.helpers import assert_same_rows, table_rows
 from tests.llm.samples import with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -93,6 +93,20 @@ def test_long_conversations_are_repaired_exactly_in_parts(spark, part_turns):
         ] == [f"t{n}" for n in range(len(roles))]
         assert sum(part.cost for part in parts[key]) == RoleRepair(Costs()).assign([CODES[role] for role in roles])[1]
         assert max(part.n_turns for part in parts[key]) <= part_turns
+        starts = itertools.accumulate((len(part.text) for part in parts[key][:-1]), initial=0)
+        assert [(part.n_parts, part.offset) for part in parts[key]] == [(len(parts[key]), start) for start in starts]
+
+
+def test_fragments_are_marked_and_join_to_the_whole_conversation(spark):
+    roles = "s" + "ua" * 129
+    turns = [(key, n, NAMES[roles[n]], f"😀{n}") for key, length in ((None, 259), (2, 5)) for n in range(length)]
+    table = spark.createDataFrame(turns, TURNS)
+    formatted = format_chats(table)
+    assert_same_rows(formatted.select("conv_id", "part", "n_parts"), [(None, 0, 2), (None, 1, 2), (2, 0, 1)])
+    joined = join_parts(formatted).collect()
+    assert_same_rows(joined, format_chats(table, part_turns=259).select("conv_id", "text", "assistant_spans"))
+    [(_, text, spans)] = (row for row in joined if row.conv_id is None)
+    assert [text[start:end] for start, end in spans] == [f"😀{n}<|im_end|>\n" for n in range(2, 259, 2)]
 
 
 def test_an_empty_table(spark):

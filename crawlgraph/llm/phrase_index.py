@@ -7,22 +7,27 @@ neither building nor searching shuffles a posting.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from crawlgraph import files
 from crawlgraph.llm import ragged
 from crawlgraph.llm.texts import PIECE_BYTES, Words, pieces, places_in, split_words, valid_text
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import materialize, scratch_path
+from crawlgraph.sources.catalog import files_under
 
 # Positions count through all of a segment's documents. ``gaps`` has their differences, term after term, as int32.
 _POSTINGS = "lengths array<long>, terms array<string>, counts array<long>, gaps binary"
+_BLOCKS = "ids array<string>, offsets array<long>, terms array<string>, codes array<int>"
 _MATCHES = "segment long, doc int, query_id string, start long, end long"
 # Segments are large rows, so row groups are kept small and their size is checked after each row.
 _PARQUET_OPTIONS = {
@@ -33,6 +38,7 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": False,
 }
 _CANDIDATES_AT_ONCE = 1 << 20
+_SEGMENTS_AT_ONCE = 8
 
 
 def build_index(
@@ -73,60 +79,77 @@ def search(
     With ``slop``, up to that many other words may stand between a window's words, which keep their
     order. Returns ``segment``, ``doc``, ``query_id`` (as a string) and the words matched, counted
     from 0, from ``start`` to before ``end``. Matches of one query row that touch are joined. Queries
-    without words match nothing. Queries go to the executors in blocks of ``block_bytes``, one at a time.
+    without words match nothing. Queries are written to the shared folder in blocks of ``block_bytes``.
+    The index is read once, and all blocks stream past each few of its segments.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
     rows = queries.select(F.col(id_column).cast("string").alias("id"), valid_text(text_column).alias("text")).distinct()
-    postings = index.drop("ids")
-    found = [
-        materialize(postings.mapInArrow(partial(_search_segments, block, window, slop), _MATCHES), "matches")
-        for block in _blocks(rows.toLocalIterator(), block_bytes)
-    ]
-    return reduce(DataFrame.union, found)
+    blocks = scratch_path(index.sparkSession, "queries")
+    rows.mapInArrow(partial(_to_blocks, block_bytes), _BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(blocks)
+    matches = index.drop("ids").mapInArrow(partial(_search_segments, blocks, window, slop), _MATCHES)
+    return materialize(matches, "matches")
 
 
 def _index_words(texts: pa.Array) -> Words:
     return split_words(texts, partial(pc.match_substring_regex, pattern=r"[0-9A-Za-z]|[^\x00-\x7F]"), pc.ascii_lower)
 
 
-def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def one_row(values: np.ndarray | pa.Array) -> pa.Array:
-        return ragged.lists(values, np.array([0, len(values)]))
+def _one_row(values: np.ndarray | pa.Array) -> pa.Array:
+    return ragged.lists(values, np.array([0, len(values)]))
+
 
+def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch["text"], segment_bytes):
             words = _index_words(batch["text"][piece])
             postings = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes)))
             yield pa.record_batch(
                 {
-                    "lengths": one_row(np.diff(words.offsets)),
-                    "terms": one_row(words.vocabulary),
-                    "counts": one_row(np.bincount(words.codes)),
+                    "lengths": _one_row(np.diff(words.offsets)),
+                    "terms": _one_row(words.vocabulary),
+                    "counts": _one_row(np.bincount(words.codes)),
                     "gaps": [np.diff(postings & 0xFFFFFFFF, prepend=0).astype("<i4").tobytes()],
-                    "ids": one_row(batch["id"][piece]),
+                    "ids": _one_row(batch["id"][piece]),
                 }
             )
 
 
-def _blocks(rows: Iterable[Row], limit: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"id": pa.string(), "text": pa.string()})
-    block, size = [], 0
-    for row in rows:
-        row_bytes = len(f"{row.id} {row.text}".encode())
-        if block and size + row_bytes > limit:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, size = [], 0
-        block.append(row.asDict())
-        size += row_bytes
-    yield pa.RecordBatch.from_pylist(block, schema)
+def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in pieces(batch["text"], block_bytes):
+            words = _index_words(batch["text"][piece])
+            columns = batch["id"][piece], words.offsets, words.vocabulary, words.codes
+            yield pa.record_batch(list(map(_one_row, columns)), ["ids", "offsets", "terms", "codes"])
+
+
+class _Block:
+    """Some queries, as the ``codes`` of their words among their ``terms``, and the windows of each.
+
+    A window is its first word (``firsts``), its number of words (``widths``) and its query (``owners``).
+    """
+
+    def __init__(self, row: pa.RecordBatch, window: int) -> None:
+        self.ids, offsets, self.terms, codes = (column[0].values for column in row.columns)
+        self.codes, lengths = codes.to_numpy(), np.diff(offsets)
+        per_query = np.where(lengths > 0, np.maximum(lengths - window + 1, 1), 0)
+        self.firsts = ragged.ranges(offsets.to_numpy()[:-1], per_query)
+        self.owners = np.repeat(np.arange(len(lengths)), per_query)
+        self.widths = np.minimum(lengths, window)[self.owners]
+
+
+def _read_blocks(folder: str, window: int) -> Iterator[_Block]:
+    for entry in files_under(folder):
+        system, path = files.open_system(entry["location"])
+        with pq.ParquetFile(path, filesystem=system) as table:
+            yield from (_Block(row, window) for row in table.iter_batches(1, use_threads=False))
 
 
 class _Segment:
     """One row of the index. ``postings`` is sorted and holds each word as its term, times 2**32, plus its position."""
 
     def __init__(self, batch: pa.RecordBatch, row: int) -> None:
-        self.terms = batch["terms"][row].values
+        self.number, self.terms = batch["segment"][row], batch["terms"][row].values
         self.doc_offsets = ragged.offsets_of(batch["lengths"][row].values.to_numpy())
         self.counts = batch["counts"][row].values.to_numpy()
         self.term_offsets = ragged.offsets_of(self.counts)
@@ -168,37 +191,36 @@ class _Segment:
 
 
 def _search_segments(
-    queries: pa.RecordBatch, window: int, slop: int, batches: Iterator[pa.RecordBatch]
+    blocks: str, window: int, slop: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    words = _index_words(queries["text"])
-    lengths = np.diff(words.offsets)
-    per_query = np.where(lengths > 0, np.maximum(lengths - window + 1, 1), 0)
-    firsts = ragged.ranges(words.offsets[:-1], per_query)
-    owners = np.repeat(np.arange(len(lengths)), per_query)
-    widths = np.minimum(lengths, window)[owners]
-
-    for batch in batches:
-        for row in range(len(batch)):
-            segment = _Segment(batch, row)
-            terms = places_in(words.vocabulary, segment.terms).astype(np.int64)[words.codes]
-            absent = ragged.offsets_of(terms < 0)
-            possible = np.flatnonzero(absent[firsts] == absent[firsts + widths])
-            spans = np.empty((4, 0), np.int64)
-            for width in np.unique(widths[possible]):
-                windows = possible[widths[possible] == width]
-                for phrase, start, end in segment.matches(terms[firsts[windows, None] + np.arange(width)], slop):
-                    doc = np.searchsorted(segment.doc_offsets, start, "right") - 1
-                    spans = _join_spans(np.hstack([spans, [owners[windows[phrase]], doc, start, end]]))
-            query, doc, start, end = spans
-            yield pa.record_batch(
-                {
-                    "segment": pa.repeat(batch["segment"][row], len(doc)),
-                    "doc": doc.astype(np.int32),
-                    "query_id": queries["id"].take(query),
-                    "start": start - segment.doc_offsets[doc],
-                    "end": end - segment.doc_offsets[doc],
-                }
-            )
+    segments = (_Segment(batch, row) for batch in batches for row in range(len(batch)))
+    while decoded := list(islice(segments, _SEGMENTS_AT_ONCE)):
+        for block in _read_blocks(blocks, window):
+            yield from (_search_segment(segment, block, slop) for segment in decoded)
+        decoded.clear()
+
+
+def _search_segment(segment: _Segment, block: _Block, slop: int) -> pa.RecordBatch:
+    firsts, widths = block.firsts, block.widths
+    terms = places_in(block.terms, segment.terms).astype(np.int64)[block.codes]
+    absent = ragged.offsets_of(terms < 0)
+    possible = np.flatnonzero(absent[firsts] == absent[firsts + widths])
+    spans = np.empty((4, 0), np.int64)
+    for width in np.unique(widths[possible]):
+        windows = possible[widths[possible] == width]
+        for phrase, start, end in segment.matches(terms[firsts[windows, None] + np.arange(width)], slop):
+            doc = np.searchsorted(segment.doc_offsets, start, "right") - 1
+            spans = _join_spans(np.hstack([spans, [block.owners[windows[phrase]], doc, start, end]]))
+    query, doc, start, end = spans
+    return pa.record_batch(
+        {
+            "segment": pa.repeat(segment.number, len(doc)),
+            "doc": doc.astype(np.int32),
+            "query_id": block.ids.take(query),
+            "start": start - segment.doc_offsets[doc],
+            "end": end - segment.doc_offsets[doc],
+        }
+    )
 
 
 def _join_spans(spans: np.ndarray) -> np.ndarray:

@@ -57,6 +57,15 @@ def test_phrase_and_proximity_matches_are_exact(spark, corpus, index, window, sl
     assert_same_rows(found, [(doc_id, *scan(text, items, window, slop)) for doc_id, text in corpus])
 
 
+def test_many_blocks_of_queries_take_one_scan_of_the_index(spark, corpus, index):
+    reads = spark.sparkContext.accumulator(0)
+    counted = index.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), index.schema)
+    items = [item for item in corpus[20:60] if len(item[1]) > 50]
+    matches = search(counted, spark.createDataFrame(items, ITEMS), block_bytes=50)
+    assert matches.select("query_id").distinct().count() == len(items) > 10
+    assert reads.value == index.count()
+
+
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark, tmp_path):
     index = build_index(documents(spark, ["one two", "three four"]).coalesce(1), f"{tmp_path}/index")
     assert search(index, spark.createDataFrame([(1, "two three")], ITEMS), slop=1).collect() == []

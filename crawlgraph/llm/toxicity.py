@@ -47,6 +47,8 @@ _MIN_UNEXPLAINED = 2
 _PENALTY = 1.0
 # Of a word and a stem that explain the labels equally well, the word is the safer cue.
 _STEM_PENALTY = 1.2
+# A text is outsized at this many times the median length.
+_OUTSIZED = 200
 
 _STOP, _BLANK, _BREAK = 1, 2, 3
 _SENTENCE_MARKS = ".!?…", " \t\"')”", "\n\r。！？"
@@ -70,10 +72,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from the 0 or 1 ``labels`` of whole documents.
 
-    The model is fitted on a sample, chosen by hash, of at most ``max_rows`` labelled ids, which is
-    thinned further if it holds candidate cues more than ``max_hits`` times. Null labels and ids teach
-    nothing. A text counts once however often it is repeated, with the mean of its labels. Without
-    examples of both classes the model has no cues and gives every text the same score.
+    The model is fitted on a sample, chosen by hash, of at most ``max_rows`` labelled ids. If that holds
+    candidate cues more than ``max_hits`` times, it first loses its outsized texts and is then thinned. Null labels
+    and ids teach nothing. A text counts once however often it is repeated, with the mean of its labels. Without
+    examples of both classes, as from an empty table, the model has no cues and gives every text the same score.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).dropna()
     sample = known.groupBy("id").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
@@ -84,7 +86,7 @@ def train_toxicity(
                 excess = (candidates.agg(F.sum("hits")).first()[0] or 0) / max_hits
                 if excess <= 1:
                     return _fit(examples, candidates.toArrow().sort_by("cue"))
-            examples = examples.where(F.pmod(F.xxhash64("text", F.lit(excess)), F.lit(math.ceil(excess))) == 0)
+            examples = _thinned(examples, excess)
 
 
 def toxicity(text: Column | str, model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
@@ -93,7 +95,7 @@ def toxicity(text: Column | str, model: ToxicityModel, threshold: float = THRESH
     Those are the sentences that reach ``threshold``, and the worst ones of a text that reaches it
     only in sum. ``start`` and ``end`` count code points from 0, from the first word to behind the
     last. A null or empty text has no sentences and the least score that the model gives, and length
-    alone raises no score. Being a column, this leaves the rows and their other columns as they are.
+    alone raises no score. Being a column, this keeps all rows, also repeated ones or none, and their other columns.
     """
     cues, weights = pa.array(list(model.weights), pa.string()), np.array([*model.weights.values(), 0.0])
     return map_texts(text, partial(_score, cues, weights, model.link, threshold), SCORE_TYPE)
@@ -106,6 +108,15 @@ def drop_toxic(
     return docs.where(toxicity(text_column, model, threshold)["score"] < threshold)
 
 
+def _thinned(examples: DataFrame, excess: float) -> DataFrame:
+    """An outsized text has one label for very many hits, so it gives way before any ordinary one does."""
+    size = F.octet_length("text")
+    usual, largest = examples.agg(F.percentile_approx(F.nullif(size, F.lit(0)), 0.5), F.max(size)).first()
+    if largest > _OUTSIZED * usual:
+        return examples.where(size <= _OUTSIZED * usual)
+    return examples.where(F.pmod(F.xxhash64("text", F.lit(excess)), F.lit(math.ceil(excess))) == 0)
+
+
 def _sentence_offsets(texts: pa.Array, words: Words) -> np.ndarray:
     """Group words into sentences, which end at a line break, or at a full stop that no word follows directly."""
     data, _ = ragged.bytes_of(texts)

@@ -2,6 +2,8 @@
 
 import math
 import os
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -62,6 +64,39 @@ def test_document_labels_are_enough_to_locate_the_sentences(spark, model):
     assert found.score == pytest.approx(1 - innocent)
 
 
+def plain_score(text, model):
+    """Score a text one sentence and one word at a time, in probabilities."""
+
+    def evidence(words):
+        cues = [*words, *(f"{word[:length]}*" for word in words for length in range(4, 8) if len(word) >= length)]
+        return sum(model.weights.get(cue, 0) for cue in cues)
+
+    def innocence(logit):
+        return 1 / (1 + math.exp(logit))
+
+    sentences = (re.findall(r"[^\W_]+", part.lower()) for part in re.split("[.!?…][ \t\"')”]|[\n\r。！？]", text))
+    found, (bias, context, leak) = [evidence(words) for words in sentences if words], model.link
+    baselines = [bias + context * math.log1p(max(sum(found) - own, 0)) for own in found]
+    innocent = math.prod(innocence(baseline + own) / innocence(baseline) for baseline, own in zip(baselines, found))
+    return pytest.approx(1 - math.exp(-leak) * innocent), len(found)
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    pick, weights = random.Random(0), {"snarf": 0.9, "grum*": 0.2, "grumble*": 0.4, "bäh": 0.1}
+    parts = [*"Snarf snarfs grumblewort GRUMP gru Bäh fine 3.5 漢字".split(), *" " * 9, ". ", ".", "!)", "\n", "。", "-"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(60))) for _ in range(500)]
+    model = ToxicityModel(weights, noisy_or.Link(-2.0, 0.7, 0.01))
+    assert [found[:2] for found in scored(spark, texts, model)] == [plain_score(text, model) for text in texts]
+
+
+def test_one_huge_labelled_text_does_not_thin_the_others(spark, training, model):
+    docs, labels = training
+    huge = spark.createDataFrame([(1000, "You snarf there. " * 30_000)], DOCUMENTS)
+    more_labels = labels.select("doc_id", "toxic").union(spark.createDataFrame([(1000, 1)], LABELS))
+    trained = train_toxicity(docs.select("doc_id", "text").union(huge), more_labels, max_hits=10_000)
+    assert trained.weights == pytest.approx(model.weights)
+
+
 def test_length_neither_hides_an_insult_nor_counts_as_one(spark, model):
     clean, toxic = scored(spark, [prose(1, 300_000), prose(1, 300_000) + ". You snarf there"], model)
     assert clean.score < 0.1 and toxic.score > 0.5

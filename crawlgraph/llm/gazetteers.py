@@ -38,8 +38,8 @@ STREET_WORDS = _words(
 CARD_PREFIXES = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 # Country calling codes of the countries with the most web pages.
 CALLING_CODES = tuple("+1 +7 +31 +32 +33 +34 +39 +41 +43 +44 +46 +48 +49 +52 +55 +61 +81 +86 +91".split())
-# IPv4 ranges that lead to no one: unspecified, private, loopback, link-local, and network masks.
-LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
+# Address ranges that lead to no one: unspecified, private, loopback, link-local, and network masks.
+LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.", "fc", "fd", "fe80:")
 # The length of an IBAN by country.
 IBAN_LENGTHS = {"at": 20, "be": 16, "ch": 21, "de": 22, "es": 24, "fr": 27, "gb": 22, "ie": 22, "it": 27, "nl": 18}
 # How the access keys of well-known services begin.

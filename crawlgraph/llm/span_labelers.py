@@ -91,6 +91,12 @@ class Coverage:
     def overlaps(self, span: Candidate) -> bool:
         return self._covered.find(1, span.start, span.end) >= 0
 
+    def blanked(self, text: str) -> str:
+        """Replace the covered code points by line breaks, which no pattern crosses."""
+        runs = (run.span() for run in re.finditer(b"\0+|\1+", self._covered))
+        pieces = ("\n" * (end - start) if self._covered[start] else text[start:end] for start, end in runs)
+        return "".join(pieces) + text[len(self._covered) :]
+
 
 def _vote(approves: object, objects: object = True) -> int:
     return 1 if approves else -1 if objects else 0
@@ -104,7 +110,9 @@ def _digits(value: str) -> str:
     return _NO_DIGIT.sub("", value)
 
 
-def _has_octets(value: str) -> int:
+def _is_ip_address(value: str) -> int:
+    if ":" in value:
+        return _vote(value.count("::") == 1 or value.count(":") == 7 and "::" not in value)
     return _vote(all((len(part), part) <= (3, "255") for part in (part.lstrip("0") for part in value.split("."))))
 
 
@@ -139,34 +147,41 @@ _LOCAL_PART = "A-Za-z0-9._%+-"
 _LETTERS = "A-Za-zÀ-ÿ"
 _CAPITALIZED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
 _NAME_WORD = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{2,}"
-_SPELLED_AT, _SPELLED_DOT = r" ?[\[(](?:at|AT)[\])] ?", r"(?:\.| ?[\[(](?:dot|DOT)[\])] ?)"
+_LABEL = "[A-Za-z0-9-]+"
+_MARKED_AT, _SPELLED_DOT = r" ?[\[({](?i:at)[\])}] ?| @ ", r" ?[\[({](?i:dot)[\])}] ?| (?i:dot) "
+# A bare "at" is an ordinary word unless a spelled dot follows.
+_SPELLED_HOST = rf"(?:(?:{_MARKED_AT}){_LABEL}\.|(?:{_MARKED_AT}| (?i:at) ){_LABEL}(?:{_SPELLED_DOT})){_LABEL}"
+_AMERICAN_NUMBER = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+_GROUPED_NUMBER = r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){1,3}"
 
 KINDS = (
     Kind(
         "email",
         rule=Finder(rf"[{_LOCAL_PART}]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _LOCAL_PART),
-        guess=Finder(rf"[{_LOCAL_PART}]+{_SPELLED_AT}[A-Za-z0-9-]+(?:{_SPELLED_DOT}[A-Za-z0-9-]+)+", _LOCAL_PART),
+        guess=Finder(rf"[{_LOCAL_PART}]+{_SPELLED_HOST}(?:(?:\.|{_SPELLED_DOT}){_LABEL})*", _LOCAL_PART),
         layout=lambda value: _vote(value[-2:].isalpha()),
         gazetteer=_known_mailbox,
     ),
     Kind(
         "ip",
         rule=Finder(r"[0-9]+(?:\.[0-9]+){3}", "0-9"),
-        layout=_laid_out(r"(?:(?:0|[1-9][0-9]?|[12][0-9]{2})(?:\.|\Z)){4}"),
-        validity=_has_octets,
+        guess=Finder("[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}", "0-9A-Fa-f"),
+        layout=_laid_out(r"(?:(?:0|[1-9][0-9]?|[12][0-9]{2})(?:\.|\Z)){4}|[23]...:.*"),
+        validity=_is_ip_address,
         gazetteer=lambda value: _vote(False, value.startswith(lists.LOCAL_NETWORKS)),
     ),
     Kind(
         "card",
         rule=Finder("[0-9](?:[ -]?[0-9]){11,}"),
-        layout=_laid_out(r"[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
+        guess=Finder("[0-9]{13,}|[0-9]{4}(?:[ .-][0-9]{4}){3}", "0-9"),
+        layout=_laid_out(r"[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
         validity=_passes_luhn,
         gazetteer=lambda value: _vote(value.startswith(lists.CARD_PREFIXES), False),
     ),
     Kind(
         "phone",
         rule=Finder(r"\+[0-9][ ().0-9-]+[0-9]"),
-        guess=Finder(r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){1,3}", "0-9"),
+        guess=Finder(f"{_AMERICAN_NUMBER}|{_GROUPED_NUMBER}", "0-9"),
         layout=_laid_out(r"[+0(].*|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}"),
         validity=lambda value: _vote(False, not 9 <= len(_digits(value)) <= 15),
         gazetteer=lambda value: _vote(value.startswith(lists.CALLING_CODES), False),
@@ -207,20 +222,27 @@ KINDS = (
 
 
 def candidates(texts: pa.Array) -> Iterator[list[Candidate]]:
-    """Yield the candidates of each text: the spans that rules settle, and those that overlap none of them.
+    """Yield the candidates of each text: the spans that rules settle, and those in what they leave of the text.
 
-    Python reads only the texts in which Arrow's much faster automaton finds a pattern.
+    So a number is still proposed if its match runs on into a settled one beside it. Python reads only the texts
+    in which Arrow's much faster automaton finds a pattern.
     """
     finders = [(number, finder) for number, kind in enumerate(KINDS) for finder in (kind.rule, kind.guess) if finder]
     occurs = np.column_stack([pc.match_substring_regex(texts, finder.pattern) for _, finder in finders])
     for text, found, any_found in zip(texts, occurs, occurs.any(axis=1)):
-        whole, due = (text.as_py(), np.flatnonzero(found)) if any_found else ("", ())
-        spans = [_judged(whole, *span, *finders[place]) for place in due for span in finders[place][1].spans(whole)]
-        settled = Coverage(span for span in spans if span.by_rule)
-        yield [span for span in spans if span.by_rule or not settled.overlaps(span)]
+        yield _candidates_of(text.as_py(), [finders[place] for place in np.flatnonzero(found)]) if any_found else []
+
+
+def _candidates_of(text: str, finders: list[tuple[int, Finder]]) -> list[Candidate]:
+    rules = [(number, finder) for number, finder in finders if finder is KINDS[number].rule]
+    matches = (_judged(text, *span, number, True) for number, finder in rules for span in finder.spans(text))
+    settled = [span for span in matches if span.by_rule]
+    rest = Coverage(settled).blanked(text)
+    proposed = dict.fromkeys((*span, number) for number, finder in finders for span in finder.spans(rest))
+    return settled + [_judged(rest, *span, False) for span in proposed]
 
 
-def _judged(text: str, start: int, end: int, number: int, finder: Finder) -> Candidate:
+def _judged(text: str, start: int, end: int, number: int, is_rule: bool) -> Candidate:
     kind, value = KINDS[number], text[start:end]
     before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
     words = _WORD.findall(before.lower())[-_CONTEXT_WORDS:]
@@ -234,7 +256,7 @@ def _judged(text: str, start: int, end: int, number: int, finder: Finder) -> Can
         _vote(False, is_glued),
     ]
     features = [zlib.crc32(f"{kind.name} {trait}".encode()) >> 1 for trait in _traits(value, before, words, after)]
-    return Candidate(start, number, end, finder is kind.rule and validity >= 0, votes, features)
+    return Candidate(start, number, end, is_rule and validity >= 0, votes, features)
 
 
 def _traits(value: str, before: str, words_before: list[str], after: str) -> Iterator[str]:

@@ -59,6 +59,8 @@ def planted(seed, names):
             ("please call", number("(###) 555-####"), "phone"),
             ("or try", number("###-555-####"), "phone"),
             ("write to", number("user## [at] example [dot] org"), "email"),
+            ("or mail", number("user## at example dot co dot uk"), "email"),
+            ("the login from", number("2001:db8:###::#a#"), "ip"),
             ("my card", number("4### #### #### ####"), "card"),
             ("with ssn", number("1##-##-####"), "ssn"),
             ("set password =", key, "secret"),
@@ -122,6 +124,12 @@ def test_held_out_spans_are_found_even_where_all_labelers_abstain(spark, model):
     assert not any(unknown.votes)
 
 
+def test_numbers_that_run_into_each_other_are_told_apart(spark, model):
+    texts = ["call +1 (843) 555-7672 170.106.47.218", "card 4111111111111111 5500005555555559 then", "look at a.org"]
+    masked = documents(spark, texts).orderBy("doc_id").select(redact("text", model))
+    assert rows(masked) == [("call <PHONE> <IP>",), ("card <CARD> <CARD> then",), (texts[2],)]
+
+
 def test_redaction_counts_code_points_and_joins_overlaps(spark, model):
     texts = ["😀 é a@b.cd, +1 1.2.3.4 55555 end", "please call (123) 555-1234.", None, "nothing"]
     masked = documents(spark, texts).orderBy("doc_id").select(redact("text", model))

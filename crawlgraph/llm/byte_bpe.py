@@ -67,7 +67,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """Return the token ids of whole texts, of any length.
 
     A null or empty text has none, and the names of special tokens are plain text. Of pairs with equal
-    rank, the leftmost merges first. Being a column, this leaves the rows and their other columns as they are.
+    rank, the leftmost merges first. Being a column, this keeps all rows, also none, and their other columns.
     """
     return map_texts(text, _Encoder(vocabulary), "array<int>")
 

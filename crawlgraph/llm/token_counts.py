@@ -30,7 +30,7 @@ def count_tokens(text: Column | str, model: PieceModel) -> Column:
 
     A null or empty text has none. The names of control tokens are plain text, and a character
     outside the vocabulary counts one token for each of its bytes. Of pairs with equal scores, the
-    leftmost merges first. Being a column, this leaves the rows and their other columns as they are.
+    leftmost merges first. Being a column, this keeps all rows, also repeated ones or none, and their other columns.
     """
     return map_texts(text, _Counter(model), "long")
 

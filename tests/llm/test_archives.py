@@ -114,3 +114,14 @@ def test_the_pages_of_the_corpus_against_sql(spark, data_dir):
     assert_same_rows(
         [row[:5] for row in rows(queries.archived_pages(spark, data_dir))], duckdb_rows(sql, data_dir, "pages")
     )
+
+
+def test_the_report_meets_planted_revisits(spark, tmp_path):
+    payloads = ["é" * 500, "x" * 999, "é" * 500, "x" * 999, None, "é" * 500, ""]
+    table = spark.createDataFrame([(n, f"http://a.test/{n % 2}", html) for n, html in enumerate(payloads)], PAGES)
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [
+        (n, len(data), hashlib.sha1(data).hexdigest(), *(("revisit", 5) if n in (0, 2) else ("response", None)))
+        for n, data in enumerate((html or "").encode() for html in payloads)
+    ]
+    assert_same_rows([row[:5] for row in rows(queries.archived_pages(spark, str(tmp_path)))], expected)

@@ -24,5 +24,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_same_rows(kept, [(*row, "a.b", True, True, bool(row[1])) for row in clean])
 
 
+def test_tokenizing_replaces_columns_with_the_names_of_its_own(spark):
+    docs = spark.createDataFrame([("Hello", "a", "b", "c")], ["text", "token_ids", "n_tokens", "round_trip"])
+    assert_same_rows(*(corpus_pipeline.tokenize(spark, table, "") for table in (docs, docs.select("text"))))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []

@@ -54,6 +54,18 @@ class Similarity(NamedTuple):
     band_rows: int = 6
     block_bytes: int = 4 << 20
 
+    @classmethod
+    def at(cls, threshold: float, registers: int = 256, miss: float = 1e-4) -> Similarity:
+        """Choose the longest bands with which so many ``registers`` miss a pair at ``threshold`` that rarely.
+
+        With five-word shingles, 0.8 lets about 2% of a text's words differ, and 0.5 about 7%.
+        """
+        for rows in range(registers, 0, -1):
+            for bands in range(1, registers // rows + 1):
+                if (1 - threshold**rows) ** bands <= miss:
+                    return cls(threshold, bands=bands, band_rows=rows)
+        raise ValueError(f"{registers} registers are too few for a threshold of {threshold}")
+
 
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: Similarity = Similarity()

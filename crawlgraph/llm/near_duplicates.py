@@ -29,6 +29,7 @@ from crawlgraph.llm import ragged
 from crawlgraph.llm.prob_minhash import Shingles, band_keys, probability_jaccard, weighted_shingles
 from crawlgraph.llm.rare_shingles import may_reach, rare_shingles
 from crawlgraph.llm.rows import keyed_rows, row_key
+from crawlgraph.llm.sieve import sift
 from crawlgraph.llm.texts import factorize, map_texts, valid_text
 from crawlgraph.operators.skew import lookup, tiled_join
 from crawlgraph.runtime import materialize, materialize_counted
@@ -90,10 +91,10 @@ def drop_near_duplicates(
 
     Of different texts with that id, the one with the smallest digest stays, and of repeated rows any one.
     """
-    classes = _classes(docs, id_column, text_column, similarity)
+    classes = materialize(_classes(docs, id_column, text_column, similarity).where("class_size > 1"), "classes")
     kept = classes.where(F.col("digest") == F.col("first.digest")).select(F.col("first").alias("key"))
-    rows = keyed_rows(docs, id_column, text_column).dropDuplicates(["key"])
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    suspects, alone = sift(keyed_rows(docs, id_column, text_column), F.col("key.digest"), classes.select("digest"))
+    return suspects.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*").union(alone.select("row.*"))
 
 
 def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: Similarity) -> DataFrame:
@@ -143,7 +144,8 @@ def _candidates(rows: DataFrame, distinct: DataFrame, similarity: Similarity) ->
     homes = in_buckets.groupBy("largest").agg(F.max_by("node", F.struct("reach", "node")).alias("home"))
     placed = _in_parts(lookup(crowded, homes, "largest", "left"), ["home"], similarity)
     placed = placed.select(F.struct("id", "digest").alias("key"), "node", "cost", "bands", "shared", "home", "part")
-    return lookup(rows, placed, "key").drop("key").dropDuplicates(["node"])
+    likely, _ = sift(rows, F.col("key"), crowded.select(F.struct("id", "digest")))
+    return lookup(likely, placed, "key").drop("key").dropDuplicates(["node"])
 
 
 def _in_parts(texts: DataFrame, group: list[str], similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crawlgraph.llm import near_duplicates, queries
+from crawlgraph.llm import near_duplicates, queries, sieve
 from crawlgraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from crawlgraph.llm.prob_minhash import arrivals, probability_jaccard, signatures, weighted_shingles
 from crawlgraph.llm.rare_shingles import may_reach, rare_shingles
@@ -134,7 +134,22 @@ def test_texts_that_only_share_boilerplate_are_not_paired_but_the_copies_among_t
     assert sum(visits) < 1500
 
 
-def test_one_row_of_each_class_stays_as_it_is(spark):
+def test_a_looser_setting_catches_copies_with_up_to_six_percent_of_their_words_changed(spark):
+    originals = [f"{prose(0, 40)} {prose(seed, 160)}" for seed in range(1, 201)]
+    copies = [variant(text, seed, 6 + seed % 7) for seed, text in enumerate(originals)]
+    classes = near_duplicate_classes(documents(spark, originals + copies), similarity=Similarity.at(0.5))
+    assert_same_rows(classes, [(doc_id, doc_id % 200, 2) for doc_id in range(400)])
+
+
+def test_the_sieve_loses_no_row_and_lets_few_strangers_through(spark):
+    likely, others = sieve.sift(spark.range(50_000), F.col("id"), spark.range(0, 50_000, 10))
+    assert likely.where("id % 10 = 0").count() == 5000 and likely.count() < 5500
+    assert likely.union(others).distinct().count() == likely.count() + others.count() == 50_000
+
+
+@pytest.mark.parametrize("sieve_words", [0, 1, sieve.MAX_WORDS])
+def test_one_row_of_each_class_stays_as_it_is(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", sieve_words)
     kept = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (4, None)]
     copies = [(1, prose(1)), (None, prose(1)), (9, variant(prose(2), 0, 1)), (None, prose(3)), (5, "")]
     docs = with_clashing_columns(spark.createDataFrame(kept + copies, DOCUMENTS))

@@ -29,6 +29,7 @@ EXAMPLES_PER_PATTERN = 200
 
 _EXAMPLES = pa.list_(pa.struct({"kind": pa.int32(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())}))
 _SPANS = pa.list_(pa.struct({"kind": "string", "start": "int64", "end": "int64", "by_rule": "bool", "score": "double"}))
+_PATTERN = ["kind", "votes"]
 _FEATURE_SLOTS = 1 << 16
 # The logit of a span about which nothing is known.
 _DOUBT = -0.5
@@ -68,9 +69,8 @@ def train_span_model(
 
     found = map_texts(text_column, examples, "array<struct<kind int, votes array<int>, features array<int>>>")
     with staged(docs.select(F.inline(found)).distinct()) as spans:
-        patterns = spans.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow()
-        sample = top_per_group(spans, ["kind", "votes"], [F.xxhash64("features"), "features"], examples_per_pattern)
-        sample = sample.orderBy("kind", "votes", "rank").toArrow()
+        patterns = spans.groupBy(*_PATTERN).count().orderBy(*_PATTERN).toArrow()
+        sample = _sample(spans, docs.sparkSession.createDataFrame(patterns), examples_per_pattern)
     kinds, votes, counts = patterns["kind"].to_numpy(), _votes(patterns), patterns["count"].to_numpy()
     accuracies = np.array([estimate_accuracies(votes[kinds == n], counts[kinds == n]) for n in range(len(KINDS))])
     return _fit_classifier(sample, accuracies)
@@ -106,6 +106,13 @@ def redact(text: Column | str, model: SpanModel, threshold: float = THRESHOLD) -
     return map_texts(text, lambda texts: pa.array(map(masked, texts, candidates(texts)), pa.string()), "string")
 
 
+def _sample(spans: DataFrame, patterns: DataFrame, limit: int) -> pa.Table:
+    """Take the spans of each pattern that draw the lowest lots. Its ``count`` tells which have no chance to."""
+    lot = F.xxhash64("features") / 2.0**64 + 0.5
+    hopeful = spans.join(F.broadcast(patterns), _PATTERN).where(lot * F.col("count") <= 2 * limit)
+    return top_per_group(hopeful, _PATTERN, [lot, "features"], limit).orderBy(*_PATTERN, "rank").toArrow()
+
+
 def _chosen(spans: Sequence[Candidate], model: SpanModel, threshold: float) -> Iterator[tuple]:
     taken, kept = Coverage(), []
     for span, score in sorted(((span, model.score(span)) for span in sorted(spans)), key=lambda scored: -scored[1]):

@@ -31,6 +31,8 @@ RESOURCE_ATTRIBUTES = {
 }
 RESOURCE_TAGS = tuple(RESOURCE_ATTRIBUTES)
 LINK_TAGS = ("a", *RESOURCE_TAGS)
+# The link store keeps this much of an anchor's text.
+ANCHOR_TEXT_BYTES = 256
 
 # Elements whose content holds no tags, besides script and plaintext. Only the first kind has entities.
 _ESCAPABLE_TEXT_TAGS = ("title", "textarea")
@@ -90,11 +92,22 @@ _RESOURCE_SPAN = _start_tag("script()", *RESOURCE_TAGS)
 _SPANS = rf"(?is)\G{_tokens_before(_LINK_OPEN)}({_ANCHOR_SPAN}|{_RESOURCE_SPAN})(?:\2{_SCRIPT_CONTENT})?"
 _PIECES = rf"(?is)\G{_TOKEN}{_tokens_before(_start_tag(*LINK_TAGS))}"
 
-# For reading a page in pieces: its longest start after which no token and no anchor is open, whatever follows.
-# A token's end is certain once more characters stand behind it than the longest end tag has.
-CLOSED_MARKUP = rf"(?is)(?:(?>[^<]{{1,4096}}|<(?![a-z!?/])|{_ANCHOR_SPAN}|{_TOKEN})(?=.{{16}}))*+"
+# For reading a page in pieces. A token's end is certain once more characters stand behind it than an end tag has.
+# CLOSED_MARKUP is the longest start of a page after which no token and no anchor is open, whatever follows.
+_SOME_TEXT, _CERTAIN = r"[^<]{1,4096}|<(?![a-z!?/])", "(?=.{16})"
+CLOSED_MARKUP = rf"(?is)(?:(?>{_SOME_TEXT}|{_ANCHOR_SPAN}|{_TOKEN}){_CERTAIN})*+"
 TAGLESS_START = rf"(?is)<!--|{_start_tag(*_TEXT_ONLY_TAGS)}"
 
+# An anchor with so plain an href, or none, becomes a link on any page that has a host. Once it has more letters
+# outside entities than are stored of its text, it is full: the filling up to its end tag can change nothing.
+_SAFE_URL = r"""(?:https?://[a-z0-9.-]++(?![^/"' >])|(?!//))[a-z0-9/._?=-]*+"""
+_SAFE_HREF = rf"""href=(?:"{_SAFE_URL}"|'{_SAFE_URL}'|(?=[a-z/]){_SAFE_URL}(?=[ >]))"""
+_SAFE_ANCHOR = rf"{_opening('a')}(?:{_GAP}(?!href){_ATTRIBUTE})*+{_GAP}(?:{_SAFE_HREF}{_ATTRIBUTES})?>"
+_STORED_LETTER = rf"(?:[^<&a-z]+|(?=[<&])(?!{_ANCHOR_CLOSE}){_TOKEN})*+[a-z]"
+_UP_TO_SAFE_ANCHOR = _tokens_before(f"{_SAFE_ANCHOR}|{_ANCHOR_CLOSE}") + _SAFE_ANCHOR
+FULL_ANCHOR = f"(?is){_UP_TO_SAFE_ANCHOR}(?:{_STORED_LETTER}){{{ANCHOR_TEXT_BYTES}}}+"
+ANCHOR_FILLING = rf"(?is)(?:(?!{_ANCHOR_CLOSE})(?>{_SOME_TEXT}|{_TOKEN}){_CERTAIN})*+"
+
 # Most spans hold one link tag, are closed, and have one URL attribute whose quoted value needs no
 # cleaning and has no entity but "&amp;". This captures the value from such a span.
 _URL_ATTRIBUTES = {"a": "href"} | {tag: attributes[0] for tag, attributes in RESOURCE_ATTRIBUTES.items()}

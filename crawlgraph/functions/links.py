@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlgraph.functions.html import (
+    ANCHOR_TEXT_BYTES,
     RESOURCE_ATTRIBUTES,
     anchor_text,
     attribute_text,
@@ -22,9 +23,6 @@ from crawlgraph.functions.html import (
 from crawlgraph.functions.text import bind, scrub_utf8, trim_space
 from crawlgraph.functions.urls import is_url, resolves, sanitize_url
 
-# The link store keeps this much of an anchor's text.
-ANCHOR_TEXT_BYTES = 256
-
 KEEP, SKIP, LOG = "keep", "skip", "log"
 
 

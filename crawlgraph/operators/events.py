@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crawlgraph.functions import codings, links
 from crawlgraph.functions.charsets import without_raw_bytes
 from crawlgraph.functions.encodings import RAW_BYTE_MARK
+from crawlgraph.functions.html import ANCHOR_TEXT_BYTES
 from crawlgraph.functions.http import is_html_page
 from crawlgraph.functions.text import bind, trim_space, unescape_bytes
 from crawlgraph.functions.urls import is_url, resolve_url, with_percent_escapes
@@ -220,7 +221,7 @@ def _event_columns(has_packing: bool) -> tuple[Column, ...]:
 
     def stored(text: Column) -> Column:
         data = F.when(marked, unescape_bytes(text, RAW_BYTE_MARK)).otherwise(text.cast("binary"))
-        may_change = marked | (F.octet_length(text) > links.ANCHOR_TEXT_BYTES)
+        may_change = marked | (F.octet_length(text) > ANCHOR_TEXT_BYTES)
         return F.when(may_change, links.stored_extras(tag, data)).otherwise(text)
 
     description = bind(links.link_description(tag, found["markup"]), stored)

@@ -1,7 +1,8 @@
 """Cutting a page of any size into pieces that give, one by one, exactly the links of the whole.
 
-A piece ends where no tag, comment, script or anchor is open. What is open is carried over to the next piece; of a
-comment, script or style only the start is. So memory is bounded by a piece and by the longest single tag or anchor.
+A piece ends where no tag, comment, script or anchor is open. What is open is carried over to the next piece, less
+what can no longer matter: the content of a comment, script or style, and an anchor's text beyond what is stored.
+Memory grows only with a single tag, or with an anchor whose href is too odd to judge here.
 """
 
 from __future__ import annotations
@@ -13,20 +14,19 @@ from collections.abc import Iterator
 from crawlgraph.functions.charsets import NOT_ASCII_COMPATIBLE
 from crawlgraph.functions.codings import Chunks, read_at_least
 from crawlgraph.functions.encodings import encoding_labels
-from crawlgraph.functions.html import CLOSED_MARKUP, TAGLESS_START
+from crawlgraph.functions.html import ANCHOR_FILLING, CLOSED_MARKUP, FULL_ANCHOR, TAGLESS_START
 
-_CLOSED = re.compile(CLOSED_MARKUP.encode())
-_TAGLESS = re.compile(TAGLESS_START.encode())
 _WIDE_LABELS = "|".join(label for label, name in encoding_labels().items() if name in NOT_ASCII_COMPATIBLE)
 _NAMES_WIDE_CHARSET = re.compile(rf"(?i)charset\W*(?:{_WIDE_LABELS})".encode())
 # The end of an open comment or element can begin only this close to the end of what has been read.
 _UNDECIDED_BYTES = 64
 
 
-def can_be_cut(head: bytes, page_start: bytes) -> bool:
-    """Tell whether markup is sure to show in a page's bytes, as it does in every encoding that extends ASCII."""
+def can_be_cut(url: str, head: bytes, page_start: bytes) -> bool:
+    """Tell whether a page has a host and shows its markup in its bytes, as in every encoding that extends ASCII."""
     has_wide_mark = page_start.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
-    return not (has_wide_mark or _NAMES_WIDE_CHARSET.search(head + page_start))
+    is_wide = has_wide_mark or _NAMES_WIDE_CHARSET.search(head + page_start)
+    return url.lower().startswith(("http://", "https://")) and not is_wide
 
 
 def page_pieces(page: Chunks, piece_bytes: int) -> Iterator[bytes]:
@@ -35,7 +35,7 @@ def page_pieces(page: Chunks, piece_bytes: int) -> Iterator[bytes]:
     carried, wanted = b"", piece_bytes
     while len(more := read_at_least(page, wanted)) >= wanted:
         markup = carried + more
-        if cut := _CLOSED.match(markup).end():
+        if cut := _match_end(CLOSED_MARKUP, markup):
             yield markup[:cut]
         carried = _without_filling(markup[cut:])
         wanted = max(piece_bytes, len(carried))
@@ -43,9 +43,16 @@ def page_pieces(page: Chunks, piece_bytes: int) -> Iterator[bytes]:
 
 
 def _without_filling(still_open: bytes) -> bytes:
-    """Drop the content of an open comment or element that hides tags. In a script, ``<!--`` has a say in its end."""
-    if not (start := _TAGLESS.match(still_open)):
-        return still_open
-    comment = still_open.find(b"<!--", start.end())
-    needed = min(len(still_open) - _UNDECIDED_BYTES, comment if comment >= 0 else len(still_open))
-    return start[0] + b" " + still_open[needed:] if needed > start.end() else still_open
+    anchor = still_open[: _match_end(FULL_ANCHOR, still_open)]
+    rest = still_open[_match_end(ANCHOR_FILLING, still_open, len(anchor)) :] if anchor else still_open
+    start = _match_end(TAGLESS_START, rest)
+    # In a script, a comment has a say in where it ends.
+    comment = rest.find(b"<!--", start)
+    needed = min(len(rest) - _UNDECIDED_BYTES, comment if comment >= 0 else len(rest))
+    return anchor + (rest[:start] + b" " + rest[needed:] if needed > start > 0 else rest)
+
+
+def _match_end(pattern: str, markup: bytes, start: int = 0) -> int:
+    """The patterns are large and few tasks need them, so they are compiled on first use."""
+    match = re.compile(pattern.encode()).match(markup, start)
+    return match.end() if match else start

@@ -190,13 +190,14 @@ def _payloads(frame: Frame, options: ScanOptions, reread: Callable[[], Chunks])
     packing = unpacking_outcome(trial, codings)
     deque(trial, 0)
     page = unpacked_body(body, codings) if packing == UNPACKED else iter(body)
-    return ({"omitted_bytes": 0, "packing": packing} | piece for piece in _pieces(head, page, options.piece_bytes))
+    pieces = _pieces(frame.headers.get(HEADER_COLUMNS["target_uri"], ""), head, page, options.piece_bytes)
+    return ({"omitted_bytes": 0, "packing": packing} | piece for piece in pieces)
 
 
-def _pieces(head: bytes, page: Chunks, piece_bytes: int | None) -> Iterator[dict]:
+def _pieces(url: str, head: bytes, page: Chunks, piece_bytes: int | None) -> Iterator[dict]:
     start = read_at_least(page, SNIFF_BYTES)
     page, page_start = chain([start], page), start[:SNIFF_BYTES]
-    pieces = page_pieces(page, piece_bytes) if piece_bytes and can_be_cut(head, page_start) else [b"".join(page)]
+    pieces = page_pieces(page, piece_bytes) if piece_bytes and can_be_cut(url, head, page_start) else [b"".join(page)]
     for number, piece in enumerate(pieces):
         yield {"content": head + piece, "page_start": page_start, "is_sequel": number > 0}
 

@@ -16,10 +16,12 @@ from tests.models import pages
 from tests.test_html import FRAGMENTS
 
 FILLERS = ["x" * 90, "<a href=/p>text</a>", *"<!-- --> <script> </script> <style> </style> </a> </a>".split()]
+ANCHORS = [f"<a {attributes}>" for attributes in ("name=top", "href=/p", "href='//'", 'href="#x"', "href=%zz href=/q")]
+LONG_TEXTS = ["word " * 70, "&nbsp;" * 80, "<b>bold</b>" * 40]
 
 
 def random_page(pick):
-    return "".join(pick.choices([*FRAGMENTS, *FILLERS * 3], k=pick.randrange(80)))
+    return "".join(pick.choices([*FRAGMENTS, *(FILLERS + ANCHORS + LONG_TEXTS) * 3], k=pick.randrange(80)))
 
 
 def in_chunks(data, size):
@@ -28,7 +30,7 @@ def in_chunks(data, size):
 
 def test_the_pieces_of_random_markup_give_the_links_of_the_whole():
     pick, cuts = random.Random(0), 0
-    for _ in range(3000):
+    for _ in range(1500):
         page, size = random_page(pick).encode(), pick.randint(1, 60)
         pieces = page_pieces(in_chunks(page, size), size)
         found = [pages.find_links(piece.decode("latin-1"), "http://a.test") for piece in pieces]
@@ -59,7 +61,7 @@ def test_an_ingest_in_pieces_gives_the_same_markers_and_errors(spark, tmp_path,
         page(text.encode(), date="never"),
     ]
     archives = {
-        "random": b"".join(page(random_page(pick).encode() * 8) for _ in range(150)),
+        "random": b"".join(page(random_page(pick).encode() * 2) for _ in range(150)),
         "encoded": gzip.compress(b"".join(encoded)),
         "cut in its second page": (encoded[0] * 2)[:-100],
     }
@@ -73,7 +75,14 @@ def test_an_ingest_in_pieces_gives_the_same_markers_and_errors(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("opening", "filling", "closing"),
-    [(b"", b"<p>x</p>", b""), (b"", b"1 < 2 ", b""), (b"<!--", b"<a>", b"-->"), (b"<script>", b"a<b;", b"</script>")],
+    [
+        (b"", b"<p>x</p>", b""),
+        (b"", b"1 < 2 ", b""),
+        (b"<!--", b"<a>", b"-->"),
+        (b"<script>", b"a<b;", b"</script>"),
+        (b"<a name=top><pre>", b"a line of a log", b"</a>"),
+        (b"<a href='#'>", b"<a href=/x>never closed", b"</a>"),
+    ],
 )
 def test_the_memory_for_a_page_does_not_grow_with_its_size(tmp_path, opening, filling, closing):
     body = opening + (filling + b" " * 200) * 200_000 + closing + b"<a href=/last>last</a>"

@@ -20,6 +20,7 @@ from crawlgraph.plans.link_store import LinkStore, compact_markers, merge_record
 from crawlgraph.plans.quarantine import audit_markers
 from crawlgraph.plans.repack import TARGET_BYTES, repack_archives
 from crawlgraph.plans.resume import BATCH_BYTES, ingest_resumably
+from crawlgraph.plans.takedown import prepare_takedown
 from crawlgraph.runtime import build_session, temporary_scratch
 from crawlgraph.sources.catalog import list_files
 from crawlgraph.sources.sinks import read_markers, write_markers
@@ -106,12 +107,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a version without the markers of one crawl to a link store."""
-    LinkStore(spark, options.store).delete(F.col("data_origin") == options.origin)
+    _store(spark, options).delete(F.col("data_origin") == options.origin)
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the newest versions of a link store or error log, after rolling back to one or naming the newest."""
-    versions = Versions(spark, options.store)
+    versions = _existing_versions(spark, options)
     if options.roll_back is not None:
         versions.roll_back(options.roll_back)
     if options.name:
@@ -120,13 +121,20 @@ def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write one version of a link store as a plain Parquet table, with a folder for each crawl."""
-    write_markers(LinkStore(spark, options.store).markers(options.version), options.output, "data_origin")
+    """Write a version of a link store, or its changes since another, as plain Parquet with a folder for each crawl."""
+    store, version = _store(spark, options), options.version
+    rows = store.markers(version) if options.since is None else store.changes(options.since, version)
+    write_markers(rows, options.output, "data_origin")
+
+
+def _takedown(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take domains out of a link store, write archives without them, and list the old files to remove."""
+    prepare_takedown(options.domain, _archives(spark, options), _store(spark, options), options.output)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a manifest of the files that a link store or error log no longer needs."""
-    Versions(spark, options.store).unused_files(options.keep_from).select("location").write.text(options.output)
+    _existing_versions(spark, options).unused_files(options.keep_from).select("location").write.text(options.output)
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,6 +182,17 @@ def _archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return list_files(spark, options.inputs).withColumn("data_origin", F.lit(options.origin))
 
 
+def _existing_versions(spark: SparkSession, options: argparse.Namespace) -> Versions:
+    versions = Versions(spark, options.store)
+    if not versions.exist():
+        raise FileNotFoundError(f"{options.store} has no versions")
+    return versions
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> LinkStore:
+    return LinkStore(spark, _existing_versions(spark, options).root)
+
+
 def _rules(options: argparse.Namespace) -> Rules:
     return Rules(options.lenient_headers, options.original_base, options.unpack_bodies)
 
@@ -259,6 +278,14 @@ def _add_store_commands(command: AddCommand) -> None:
     export = store_command("export", _export)
     export.add_argument("output", help="folder of the new table")
     export.add_argument("--version", type=_version, help="number or name (default: the newest)")
+    export.add_argument("--since", type=_version, metavar="VERSION", help="write only the changes, with signed copies")
+
+    takedown = command("takedown", _takedown)
+    takedown.add_argument("inputs", nargs="+", metavar="input", help=_ARCHIVES)
+    takedown.add_argument("store", help="folder of the link store")
+    takedown.add_argument("output", help="new folder for the replacements, the list of removals and the receipt")
+    takedown.add_argument("--domain", action="append", required=True, help="banned with its subdomains; repeatable")
+    takedown.set_defaults(origin="")
 
     unused = store_command("unused", _unused)
     unused.add_argument("output", help="folder for the manifest")

@@ -12,12 +12,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, suppress
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_READ_BYTES = 4 << 20
+_READ_BYTES, _WRITE_BYTES = 4 << 20, 1 << 20
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 
 
@@ -184,13 +185,21 @@ def read_whole(uri: str) -> bytes:
         return stream.read()
 
 
+@contextmanager
+def open_output(uri: str) -> Iterator[pa.NativeFile]:
+    """Open a new file for writing. It appears only once it is complete, so a task that is run again does no harm."""
+    system, path = open_system(uri)
+    folder = path.rpartition("/")[0]
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(hidden, compression=None, buffer_size=_WRITE_BYTES) as stream:
+        yield stream
+    system.move(hidden, path)
+
+
 def write_whole(uri: str, content: bytes) -> None:
-    """Write a file, which appears only once it is complete. If it is there already, it stays as it is."""
+    """Write a file, unless it is there already."""
     system, path = open_system(uri)
     if not system.get_file_info(path).is_file:
-        folder = path.rpartition("/")[0]
-        hidden = f"{folder}/.{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(hidden, compression=None) as stream:
+        with open_output(uri) as stream:
             stream.write(content)
-        system.move(hidden, path)

@@ -21,6 +21,7 @@ from crawlgraph.sources.catalog import locate_files
 from crawlgraph.sources.manifests import listed_paths, read_manifests
 from crawlgraph.sources.reading import ScanOptions
 from crawlgraph.sources.sinks import (
+    ERRORS,
     MARKERS,
     archive_name,
     archive_unit,
@@ -132,7 +133,7 @@ def ingest_per_archive(
             replace_errors(errors, errors_path, archives)
         else:
             written.append(write_error_files(errors, versions))
-    versions.replace("ingest", archives.select(archive_unit("path")), *written)
+    versions.replace("ingest", [MARKERS, ERRORS], archives.select(archive_unit("path")), *written)
     return run.finish()
 
 

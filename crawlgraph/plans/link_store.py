@@ -65,6 +65,18 @@ class LinkStore:
         """Read the error entries of a version, each with its ``archive``."""
         return read_errors(self.spark, self.versions.root, self.versions.number(version), archive="string")
 
+    def changes(self, since: VersionId, until: VersionId = None) -> DataFrame:
+        """Return each marker whose number differs between two versions, with the ``copies`` gained; negative if lost.
+
+        Only the files that one version has and the other lacks are read, so a consumer pays for what has changed.
+        """
+        old, new = (self.versions.file_list(version).where(is_of_part(MARKERS)) for version in (since, until))
+        gained, lost = (
+            _stored_rows(self.versions, one.join(other, "name", "anti")).withColumn("sign", F.lit(sign))
+            for sign, one, other in ((1, new, old), (-1, old, new))
+        )
+        return gained.union(lost).groupBy(*MARKER_COLUMNS).agg(F.sum("sign").alias("copies")).where("copies != 0")
+
     def add(self, markers: DataFrame) -> int:
         """Add markers that belong to no archive, and return the new version."""
         return self.versions.commit("add", self._write(markers).unionByName)
@@ -121,10 +133,10 @@ class Removal:
             # Another writer has replaced a file whose spared rows were copied, and they must not come back.
             self._start_over()
         unseen = listed.where(is_of_part(MARKERS)).join(self._examined, "name", "anti")
-        hit = self._doomed(self._rows(unseen)).select("file").distinct()
+        hit = self._doomed(_stored_rows(self._versions, unseen)).select("file").distinct()
         outdated, count = materialize_counted(hit.select(listed_name("file")), "outdated")
         if count:
-            spared = self._spared(self._rows(outdated)).select("path", "archive", "unit", *MARKER_COLUMNS)
+            spared = self._spared(_stored_rows(self._versions, outdated)).drop("file")
             written = self._versions.write(MARKERS, marker_writer(spared).partitionBy(*STORE_FOLDERS).save)
             self._outdated, self._added = self._outdated.union(outdated), self._added.unionByName(written)
         self._examined = listed
@@ -134,10 +146,6 @@ class Removal:
         self._examined = self._added = self._versions.file_list()
         self._outdated = self._added.select("name")
 
-    def _rows(self, listed: DataFrame) -> DataFrame:
-        rows = self._versions.read_files(listed, "parquet", _STORED)
-        return with_empty_keys(rows.withColumn("file", F.col("_metadata.file_path")))
-
 
 def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Write ``markers`` to a new store without the rows of repeated loads, and return it.
@@ -179,3 +187,9 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
     with staged(record_events(http_responses(once_each), keys)) as events:
         write_errors(errors_of(events, *keys, archive_name("file")), errors_path, store, delivery)
         target.merge(markers_of(events))
+
+
+def _stored_rows(versions: Versions, listed: DataFrame) -> DataFrame:
+    """Read the listed files with all that is stored about each marker, and with the ``file`` that holds it."""
+    rows, file = versions.read_files(listed, "parquet", _STORED), F.col("_metadata.file_path").alias("file")
+    return with_empty_keys(rows.select(file, "path", "archive", "unit", *MARKER_COLUMNS))

@@ -3,6 +3,7 @@
 Every job writes to a new place in the shared folder and returns what it wrote, read back.
 """
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from crawlgraph.plans.link_store import LinkStore, compact_markers, merge_record
 from crawlgraph.plans.quarantine import audit_markers
 from crawlgraph.plans.repack import repack_archives
 from crawlgraph.plans.revisits import resolve_revisits
+from crawlgraph.plans.takedown import prepare_takedown
 from crawlgraph.runtime import at_the_same_time, scratch_path
 from crawlgraph.sources.manifests import read_manifests
 from crawlgraph.sources.reading import ScanOptions
@@ -34,6 +36,7 @@ from crawlgraph.sources.warc import damage_report, read_warc, scan_archives
 
 # 2024-04-01T00:00:00Z, which parts the archives into two deliveries.
 SECOND_DELIVERY = 1711929600
+BANNED_DOMAINS = ("blogs.example", "zindora.example")
 
 
 def warc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +121,12 @@ def markers_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive records into a copy of the link store, replacing fetches that were delivered again."""
-    run = scratch_path(spark, "upsert")
-    LinkStore(spark, f"{run}/store").add(load_markers(spark, data_dir))
-    merge_records(load_table(spark, data_dir, "warc_records"), f"{run}/store", f"{run}/errors", "warc_records")
-    return read_markers(spark, f"{run}/store")
+    return _merged_store(spark, data_dir).markers()
+
+
+def link_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the markers that a merge of the archive records adds to the link store or takes from it."""
+    return _merged_store(spark, data_dir).changes(since=1)
 
 
 def markers_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +159,14 @@ def link_store_versions(spark: SparkSession, data_dir: str, withdrawn_crawl: str
     return hosts.agg(*counts, F.max("date").alias("last_date"))
 
 
+def takedown_plan(spark: SparkSession, data_dir: str, domains: Collection[str] = BANNED_DOMAINS) -> DataFrame:
+    """Prepare the removal of some domains from copies of the archives and the link store, and return the receipt."""
+    run = scratch_path(spark, "takedown")
+    store = LinkStore(spark, f"{run}/store")
+    store.add(load_markers(spark, data_dir))
+    return prepare_takedown(domains, restore_archives(spark, data_dir), store, f"{run}/takedown").receipt
+
+
 def host_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the link store's host graph, fold the archives into it, and show which edges they changed."""
     graph = scratch_path(spark, "host-graph")
@@ -180,3 +193,11 @@ def revisit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the visits and links of revisit records from the earlier captures in the link store."""
     run, records = scratch_path(spark, "revisits"), load_table(spark, data_dir, "warc_records")
     return resolve_revisits(records, load_markers(spark, data_dir), f"{run}/markers", f"{run}/errors").markers
+
+
+def _merged_store(spark: SparkSession, data_dir: str) -> LinkStore:
+    run = scratch_path(spark, "upsert")
+    store = LinkStore(spark, f"{run}/store")
+    store.add(load_markers(spark, data_dir))
+    merge_records(load_table(spark, data_dir, "warc_records"), f"{run}/store", f"{run}/errors", "warc_records")
+    return store

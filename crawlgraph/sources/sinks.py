@@ -74,18 +74,20 @@ def archive_unit(path: Column | str) -> Column:
 def write_errors(errors: DataFrame, log: str, output: str, batch: int | str) -> None:
     """Log the errors, each with its ``archive``, of one batch of the job that writes the table ``output``.
 
-    This replaces what that job logged for that batch before, and nothing else.
+    This replaces what that job logged for that batch before, and nothing else. Readers never see a part of a batch.
     """
     spark = errors.sparkSession
     job = hashlib.sha256(files.qualify(spark, output).encode()).hexdigest()[:16]
-    folder = files.vacate(spark, log, f"job={job}/{partition_folder('batch', str(batch))}")
-    error_writer(errors).partitionBy("archive").save(folder)
+    with files.temporary_folder(spark, log, "_draft") as draft:
+        error_writer(errors).partitionBy("archive").save(f"{draft}/errors")
+        folder = files.vacate(spark, log, f"job={job}/{partition_folder('batch', str(batch))}")
+        files.rename(spark, f"{draft}/errors", folder)
 
 
 def replace_errors(errors: DataFrame, log: str, archives: DataFrame) -> None:
     """Make ``errors`` the log of all ``archives``, in one step. Both tables have the archive's ``path``."""
     versions = Versions(errors.sparkSession, log)
-    versions.replace("ingest", archives.select(archive_unit("path")), write_error_files(errors, versions))
+    versions.replace("ingest", [ERRORS], archives.select(archive_unit("path")), write_error_files(errors, versions))
 
 
 def write_error_files(errors: DataFrame, versions: Versions) -> DataFrame:

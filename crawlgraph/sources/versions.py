@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from functools import reduce
 from urllib.parse import quote
@@ -105,10 +105,12 @@ class Versions:
             if self._publish(base + 1, {"version": base + 1, "operation": operation}, revise(self.file_list(base))):
                 return base + 1
 
-    def replace(self, operation: str, units: DataFrame, *written: DataFrame) -> int:
-        """Commit ``written`` files in place of all files of the ``units``, a table of one column."""
-        added = reduce(DataFrame.unionByName, written)
-        return self.commit(operation, lambda listed: added.unionByName(listed.join(units.toDF("unit"), "unit", "anti")))
+    def replace(self, operation: str, parts: Iterable[str], units: DataFrame, *written: DataFrame) -> int:
+        """Commit ``written`` files in place of those that the ``units``, a table of one column, have in some tables."""
+        added, is_open = reduce(DataFrame.unionByName, written), reduce(Column.__or__, map(is_of_part, parts))
+        is_replaced = is_open & (F.col("unit") == F.col("replaced"))
+        units = units.toDF("replaced")
+        return self.commit(operation, lambda listed: listed.join(units, is_replaced, "anti").unionByName(added))
 
     def roll_back(self, version: VersionId) -> int:
         """Commit the files of an earlier version once more. The versions between stay readable."""

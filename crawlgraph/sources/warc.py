@@ -66,7 +66,7 @@ def damage_report(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("damage").isNotNull()).select("file", F.col("record_no").alias("records"), "damage.*")
 
 
-def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
+def scan_archives(archives: DataFrame, options: ScanOptions, spread: bool = True) -> DataFrame:
     """Stream the archives of a catalog through the executors, in batches of bounded size.
 
     After its records, each archive gives one closing row, with null ``content``, the number of
@@ -74,8 +74,9 @@ def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
 
     An archive much larger than a core's share of the input is read in ranges. Where it cannot be
     cut, its records are dealt out over all cores, so that at least the far costlier parsing is parallel.
+    Without ``spread``, all rows of an archive come one after the other in one task.
     """
-    plan, rows = plan_scan(archives), partial(range_rows, options=options)
+    plan, rows = plan_scan(archives, spread), partial(range_rows, options=options)
     scan = map_ranges(plan.ranges, plan.tasks, rows, options.schema)
     if plan.long_ranges is None:
         return scan
@@ -83,7 +84,7 @@ def scan_archives(archives: DataFrame, options: ScanOptions) -> DataFrame:
     return map_ranges(plan.long_ranges, cores, rows, options.schema).repartition(plan.tasks).union(scan)
 
 
-def plan_scan(archives: DataFrame) -> ScanPlan:
+def plan_scan(archives: DataFrame, spread: bool = True) -> ScanPlan:
     """Describe each archive of a catalog as one range, or as several if it is very large."""
     cores = archives.sparkSession.sparkContext.defaultParallelism
     size = F.coalesce("size", F.lit(0))
@@ -93,7 +94,7 @@ def plan_scan(archives: DataFrame) -> ScanPlan:
 
     archives = archives.select("path", "location", "size", "data_origin")
     ranges = archives.withColumns({name: F.lit(value).cast("long") for name, value in WHOLE_RANGE.items()})
-    if largest <= oversized:
+    if largest <= oversized or not spread:
         return ScanPlan(ranges, max(1, min(count, tasks)))
     range_bytes = max(total // tasks // 2, MIN_RANGE_BYTES)
     if largest > 4 * range_bytes:

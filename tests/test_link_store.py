@@ -56,7 +56,11 @@ def test_upsert_of_the_supplied_records(spark, data_dir):
     by_id = sorted(table_rows(data_dir, "warc_records"), key=lambda row: -row["record_id"])
     first_deliveries = {(row["file"], row["record_no"]): row for row in by_id}.values()
     delivered = [marker for row in first_deliveries for marker in records.record_markers(row, row["data_origin"])[0]]
-    assert_same_rows(queries.markers_upsert(spark, data_dir), merged(stored_rows(data_dir), delivered))
+    copies = Counter(merged(stored_rows(data_dir), delivered))
+    assert_same_rows(queries.markers_upsert(spark, data_dir), copies.elements())
+    copies.subtract(stored_rows(data_dir))
+    assert min(copies.values()) < 0
+    assert_same_rows(queries.link_store_changes(spark, data_dir), [(*row, n) for row, n in copies.items() if n])
 
 
 def test_merging_a_delivery_again_changes_neither_store_nor_log(spark, data_dir, tmp_path):
@@ -97,6 +101,8 @@ def test_a_merge_rewrites_only_the_files_with_a_replaced_fetch(spark, tmp_path):
     store.merge(markers(spark, delivered))
     untouched, before, after = (set(store.markers(version).inputFiles()) for version in (1, 2, 3))
     assert after & before == untouched
+    assert_same_rows(store.changes(2), [(*visit("replaced"), -1), *((*row, 1) for row in delivered)])
+    assert set(store.changes(2).inputFiles()) == after ^ before and store.changes(3).isEmpty()
     assert_same_rows(read_markers(spark, str(tmp_path)), [visit("untouched"), *delivered])
 
 

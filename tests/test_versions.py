@@ -135,6 +135,12 @@ def test_simultaneous_runs_share_an_error_log(spark, delivery, tmp_path, monkeyp
     assert others == [("twin", "one"), ("twin", "two")]
 
 
+def test_a_store_that_is_used_as_an_error_log_keeps_its_markers(store, delivery, tmp_path):
+    ingest_per_archive(delivery("old", "a"), store.versions.root)
+    ingest(delivery("new", "a"), f"{tmp_path}/elsewhere", store.versions.root)
+    assert state(store) == Counter([("a", "http://old"), ("a", "new")])
+
+
 def test_of_many_claims_to_a_folder_exactly_one_wins(spark, tmp_path):
     barrier = threading.Barrier(8)
 
@@ -199,6 +205,10 @@ def test_the_commands_load_name_withdraw_roll_back_and_export(spark, store, tmp_
     for command in ("withdraw @store two", "versions @store --roll-back all/2", "export @store @plain --version 3"):
         run(command)
     run("unused @store @unused")
+    run("export @store @changes --since 3")
+    assert rows(spark.read.parquet(f"{tmp_path}/changes").select("data_origin", "copies")) == [("two", 2)] * 2
+    with pytest.raises(FileNotFoundError):
+        run("withdraw @mistyped two")
 
     assert data_files(tmp_path) == before and spark.read.text(f"{tmp_path}/unused").isEmpty()
     assert [store.markers(version).count() for version in range(5)] == [0, 2, 6, 2, 6]

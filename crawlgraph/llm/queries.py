@@ -139,8 +139,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4)
     vectors = usable.select("vec_id", whitening.fixed_point("embedding", EMBEDDING_STEPS).alias("x"))
     distinct = materialize(vectors.select("x").distinct(), "vectors")
     model = whitening.fit_whitening(distinct, "x", components)
-    measured = vectors.withColumn("deviation", whitening.exact_deviation("x", model))
-    return measured.select("vec_id", "deviation", F.posexplode(whitening.whiten("x", model))).select(
+    measures = {"deviation": whitening.exact_deviation("x", model), "whitened": whitening.whiten("x", model)}
+    return vectors.withColumns(measures).select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.moments.count).cast("long").alias("n"),

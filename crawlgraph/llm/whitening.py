@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from crawlgraph.llm import ragged
@@ -78,11 +80,11 @@ def whiten(vector: Column | str, model: Whitening) -> Column:
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        whitened = (_matrix(vectors, len(mean)) - mean) @ projection
-        offsets = pa.array(np.arange(len(vectors) + 1) * projection.shape[1], pa.int32())
-        return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
+        matrix, usable = _usable_rows(vectors, len(mean))
+        offsets = pa.array(ragged.offsets_of(usable * projection.shape[1]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, ((matrix - mean) @ projection).ravel(), mask=pa.array(~usable))
 
-    return project(F.when(is_usable(vector), F.col(vector) if isinstance(vector, str) else vector))
+    return project(vector)
 
 
 def identity_error(vectors: DataFrame, model: Whitening, column: str = "embedding") -> float:
@@ -94,26 +96,49 @@ def identity_error(vectors: DataFrame, model: Whitening, column: str = "embeddin
 def exact_deviation(vector: Column | str, model: Whitening) -> Column:
     """Return an integer vector's squared distance from the mean times the squared count; null beyond 64 bits."""
     count, sums = model.moments.count, model.moments.sums
-    totals = F.lit([str(total) for total in sums]).try_cast("array<long>")
 
-    def offset(entry: Column, total: Column) -> Column:
-        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)).cast("long"), F.lit(count)), total)
+    @F.arrow_udf("long")
+    def deviate(vectors: pa.Array) -> pa.Array:
+        matrix, usable = _usable_rows(vectors, max(len(sums), _width(vectors)))
+        totals = np.array(sums + [0] * (matrix.shape[1] - len(sums)), object)
+        # Rows that may overflow on the way are worked out in Python's unbounded integers.
+        is_small = ((np.abs(matrix * float(count)) + np.abs(totals.astype(float))) ** 2).sum(axis=1) < 2.0**62
+        deviations, places = np.full(len(vectors), None), np.flatnonzero(usable)
+        for rows, kind in ((is_small, np.int64), (~is_small, object)):
+            if rows.any():
+                exact = ((matrix[rows].astype(kind) * count - totals.astype(kind)) ** 2).sum(axis=1)
+                deviations[places[rows]] = np.where(exact < 2**63, exact, None)
+        return pa.array(deviations, pa.int64())
 
-    zero = F.lit(0).cast("long")
-    return F.aggregate(F.zip_with(vector, totals, offset), zero, lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    return deviate(vector)
 
 
 def moments(vectors: DataFrame, column: str) -> Moments:
     """Return the moments of the usable vectors. They are centred before they are multiplied, which loses no digits."""
-    usable = vectors.where(is_usable(column)).select(F.col(column).alias("vector"))
-    is_integral = isinstance(usable.schema["vector"].dataType.elementType, IntegralType)
-    number, sum_type = (int, "decimal(20, 0)") if is_integral else (float, "double")
-    # A leading 1 counts the rows in the same pass.
-    entries = usable.select(F.posexplode(F.concat(F.array(F.lit(1)), "vector")))
-    totals = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast(sum_type))).collect())
-    count, *sums = [number(total) for _, total in totals] or [0]
+    vectors = vectors.select(F.col(column).alias("vector"))
+    count, *sums = _sums(vectors) or [0]
     mean = np.array([total / count for total in sums])
-    return Moments(int(count), sums, mean, _scatter(usable, mean))
+    return Moments(int(count), sums, mean, _scatter(vectors, mean))
+
+
+def _sums(vectors: DataFrame) -> list[int] | list[float]:
+    """Return the number of vectors and the sum of each entry. Integers are summed in halves, which cannot overflow."""
+    is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    number, sum_type = (int, pa.decimal128(38)) if is_integral else (float, pa.float64())
+    schema = pa.schema({"place": pa.int64(), "total": sum_type})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, _ = _usable_rows(batch["vector"])
+            if is_integral:
+                high, low = (half.sum(axis=0).astype(object) for half in divmod(matrix.astype(np.int64), 1 << 32))
+                totals = (high << 32) + low
+            else:
+                totals = matrix.sum(axis=0, dtype=float)
+            yield pa.record_batch([range(len(totals) + 1), [len(matrix), *totals]], schema)
+
+    parts = vectors.mapInArrow(add_up, from_arrow_schema(schema))
+    return [number(total) for _, total in sorted(parts.groupBy("place").agg(F.sum("total")).collect())]
 
 
 def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
@@ -122,7 +147,7 @@ def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     def upper_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            centred = _matrix(batch["vector"], width) - mean
+            centred = _usable_rows(batch["vector"], width)[0] - mean
             total += centred.T @ centred
         cells = np.flatnonzero(np.triu(total))
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
@@ -134,12 +159,22 @@ def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def _usable_rows(vectors: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Return the usable vectors as a matrix, cut or filled to a ``width`` or to the longest, and which they are."""
+    is_odd = pc.invert(pc.is_finite(vectors.flatten()).fill_null(False)).to_numpy(zero_copy_only=False)
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
+    odd_entries = np.diff(ragged.offsets_of(is_odd)[ragged.offsets_of(lengths)])
+    usable = vectors.is_valid().to_numpy(zero_copy_only=False) & (odd_entries == 0)
+
+    vectors, lengths = vectors.filter(usable), lengths[usable]
+    values, width = vectors.flatten().to_numpy(), _width(vectors) if width is None else width
     if (lengths == width).all():
-        return values.reshape(len(vectors), width)
-    matrix, places = np.zeros((len(vectors), width)), ragged.ranges(0, lengths)
+        return values.reshape(len(vectors), width), usable
+    matrix, places = np.zeros((len(vectors), width), values.dtype), ragged.ranges(0, lengths)
     fits = places < width
     matrix[np.repeat(np.arange(len(vectors)), lengths)[fits], places[fits]] = values[fits]
-    return matrix
+    return matrix, usable
+
+
+def _width(vectors: pa.Array) -> int:
+    return pc.max(vectors.value_lengths()).as_py() or 0

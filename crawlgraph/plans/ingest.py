@@ -36,7 +36,7 @@ from crawlgraph.sources.warc import scan_archives
 log = logging.getLogger(__name__)
 
 # A page is parsed in pieces of about this size. That bounds a task's memory and changes no marker.
-PAGE_PIECE_BYTES = 8 << 20
+PAGE_PIECE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -64,6 +64,8 @@ _PIECE_FIELDS = {"packing": pa.string(), "page_start": pa.binary(), "is_sequel":
 
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 2000
+# A payload of more pieces is not held to find out whether it is complete, but read twice.
+_PIECES_HELD = 16
 
 
 class Place(NamedTuple):
@@ -179,12 +181,13 @@ def _payloads(frame: Frame, options: ScanOptions, reread: Callable[[], Chunks])
         return [{"content": head, "omitted_bytes": frame.length - body_start}]
 
     codings = declared_codings(head) if options.unpack else []
-    if options.piece_bytes and frame.length > options.piece_bytes:
+    size_in_pieces = frame.length / options.piece_bytes if options.piece_bytes else 0
+    if size_in_pieces > _PIECES_HELD:
         again = reread()
         trial, body = chain([read_head(again)[0][body_start:]], again), chain([data[body_start:]], frame.chunks)
     else:
         data = b"".join((data, *frame.chunks))
-        if not codings:
+        if not codings and size_in_pieces <= 1:
             return [{"content": data, "omitted_bytes": 0}]
         trial = body = [data[body_start:]]
     packing = unpacking_outcome(trial, codings)

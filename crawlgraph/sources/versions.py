@@ -69,8 +69,10 @@ class Versions:
 
     def file_list(self, *versions: VersionId) -> DataFrame:
         """Return the list of the data files of a version, or the lists of several one after the other."""
-        lists = (f"{self._folder(number)}/files" for number in map(self.number, versions) if number)
-        return self.spark.read.schema(_FILE_LIST).parquet(*map(files.glob_literal, lists))
+        lists = [f"{self._folder(number)}/files" for number in map(self.number, versions) if number]
+        listed = self.spark.read.schema(_FILE_LIST).parquet(*map(files.glob_literal, lists))
+        # Spark plans no join with a table that it knows to be empty.
+        return listed if lists else listed.limit(0)
 
     def read(self, part: str, file_format: str, schema: str, version: VersionId = None) -> DataFrame:
         """Read one table as of a version. The result stays the same whatever is committed later.

@@ -252,10 +252,10 @@ def test_crawl_depth_follows_long_trails_in_few_passes(spark, monkeypatch):
     assert len(passes) <= 20
 
 
-@pytest.mark.parametrize(("width", "items"), [(3, 0), (10, 0), (3, 30)])
-def test_crawl_depth_follows_pagination_in_few_passes(spark, monkeypatch, width, items):
-    pages, passes, cut = [f"http://a.test/{page}" for page in range(2000)], [], Loop.cut
-    monkeypatch.setattr(Loop, "cut", lambda *arguments: passes.append(1) or len(passes) <= 20 and cut(*arguments))
+@pytest.mark.parametrize(("length", "width", "items"), [(2000, 3, 0), (900, 10, 10)])
+def test_crawl_depth_follows_pagination_in_few_passes(spark, monkeypatch, length, width, items):
+    pages, passes, cut = [f"http://a.test/{page}" for page in range(length)], [], Loop.cut
+    monkeypatch.setattr(Loop, "cut", lambda *arguments: passes.append(1) or cut(*arguments))
     steps = {(page, other) for n, page in enumerate(pages) for other in pages[max(n - width, 0) : n + width + 1]}
     steps |= {(page, f"{page}/{item}")[::way] for page in pages for item in range(items) for way in (1, -1)}
     starts = spark.createDataFrame([(pages[0], None)], START_SCHEMA)

@@ -3,7 +3,7 @@
 A row is a compacted node, given as its ``edge``: the :mod:`prefix_paths` path from its parent to itself. The node is
 filed under its *handle*, the prefix on the edge whose depth has the most trailing zero bits. A search that always asks
 for that depth of its remaining range finds its exit node in a logarithmic number of lookups, each of which is one join
-for all paths at once. ``tree`` is the first prefix below the top of the node's layer.
+for all paths at once.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def locate(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """
     if "reached" not in paths.columns:
         paths = paths.select("*", _reached_at_top())
-    visited = nodes.join(paths.select(F.get("path", 1).alias("tree")).distinct(), "tree", "semi")
-    handles = materialize(visited.select(F.explode(_keys()).alias("key"), "edge"), "handles")
+    ahead = paths.select(F.explode(_between("path", F.col("reached"), end_of("path")["depth"])).alias("key")).distinct()
+    handles = materialize(nodes.select(F.explode(_keys()).alias("key"), "edge").join(ahead, "key", "semi"), "handles")
     start = {"limit": end_of("path")["depth"], "exit": F.when(F.lit(False), top_of("path")), "done": F.lit(False)}
     searches, finished, unfinished = paths.withColumns(start), [], True
     while unfinished:
@@ -106,7 +106,7 @@ def _leaves(exits: DataFrame) -> DataFrame:
     chosen = F.min_by(F.struct("path", "reached"), F.xxhash64("reached", end_of("path")))
     leaders = exits.where(_goes_on()).groupBy(_at("path", F.col("reached") + 1)).agg(chosen.alias("leader"))
     edge = _between("path", F.col("reached"), end_of("path")["depth"])
-    return leaders.select("leader.*").select(F.get("path", 1).alias("tree"), edge.alias("edge"))
+    return leaders.select("leader.*").select(edge.alias("edge"))
 
 
 def _split(nodes: DataFrame, exits: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _split(nodes: DataFrame, exits: DataFrame) -> DataFrame:
     tops, ends = F.array_prepend("at", top_of("edge")["depth"]), F.array_append("at", end_of("edge")["depth"])
     parts = F.coalesce(F.zip_with(tops, ends, lambda top, end: _between("edge", top, end)), F.array("edge"))
     marked = nodes.withColumn("exit", end_of("edge")).join(cuts, "exit", "left")
-    return marked.select("tree", F.explode(parts).alias("edge"))
+    return marked.select(F.explode(parts).alias("edge"))
 
 
 def _reached_at_top() -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import islice
 
 from crawlgraph.llm import dom
 from crawlgraph.llm.dom import BLOCKS, HEADINGS, Node
@@ -33,8 +34,9 @@ _WORD_DOUBTS = dict.fromkeys("comment commentlist comments disqus replies".split
 # Words that only say which part of such a thing an element is, or where it stands.
 _PART_WORDS = frozenset(
     """area article articles bar block body bottom box button buttons container content entry form global icons info
-    inline inner item items leaderboard left link links list main media mobile outer overlay page panel post posts
-    primary right secondary section site slot stories text thread tools top unit widget wrap wrapper""".split()
+    inline inner item items law leaderboard left link links list main media mobile outer overlay page panel post posts
+    primary reader right secondary section site slot stories text thread tools top unit user widget wrap wrapper
+    """.split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -42,6 +44,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PARAGRAPH_CHARS = 80
 # Less than this share of a page's text is taken for its article only on the word of an article element.
 _LEAST_SHARE = 0.2
+# More links than this behind a heading are a menu.
+_BYLINE_LINKS = 3
 
 
 def is_unseen(node: Node) -> bool:
@@ -60,6 +64,10 @@ def is_article(node: Node) -> bool:
     return "article" in (node.tag, node.attributes.get("role"))
 
 
+def is_main(node: Node) -> bool:
+    return "main" in (node.tag, node.attributes.get("role"))
+
+
 def own_doubts(nodes: list[Node], plain_lengths: Sequence[int]) -> list[float]:
     """Return the doubt that each node casts on its subtree, given each one's own characters outside links.
 
@@ -67,21 +75,24 @@ def own_doubts(nodes: list[Node], plain_lengths: Sequence[int]) -> list[float]:
     Furniture that lies outside, or is too small to wrap an article, is certainly what it says.
     """
     headlines = dom.totals(nodes, (node.tag == "h1" for node in nodes))
-    mains = dom.totals(nodes, (_is_main(node) or is_article(node) and headlines[node.place] > 0 for node in nodes))
+    mains = dom.totals(nodes, (is_main(node) or is_article(node) and headlines[node.place] > 0 for node in nodes))
     doubts = [0.0 if mains[node.place] else _doubt(node) for node in nodes]
-    believed = (length * (doubt < _STRONG) for length, doubt in zip(plain_lengths, dom.inherited(nodes, doubts)))
+    doubted = dom.inherited(nodes, doubts)
+    believed = (length * (doubt < _STRONG) for length, doubt in zip(plain_lengths, doubted))
     chars, headings = dom.totals(nodes, believed), dom.totals(nodes, (node.tag in HEADINGS for node in nodes))
     homes = _homes(nodes, chars, headlines)
     is_home = [node in homes for node in nodes]
     inside, around = dom.inherited(nodes, is_home), dom.totals(nodes, is_home)
-    lacks_title = not any(headings[home.place] for home in homes)
+    title = _title(nodes, plain_lengths, doubted)
+    around_title = dom.totals(nodes, (node is title for node in nodes))
     for place, node in enumerate(nodes[1:], 1):
         is_outside = bool(homes) and not inside[place]
-        if around[place] or inside[place] and headings[place] and "header" in (node.tag, *_furniture_words(node)):
+        is_own_header = inside[place] and headings[place] and "header" in (node.tag, *_furniture_words(node))
+        if around[place] or around_title[place] or is_own_header:
             doubts[place] = 0.0
         elif doubts[place] and (is_outside or not headings[place] and chars[place] < 2 * _PARAGRAPH_CHARS):
             doubts[place] = _CERTAIN
-        elif is_outside and around[node.parent.place] and not (lacks_title and node.tag == "h1"):
+        elif is_outside and around[node.parent.place]:
             doubts[place] = _STRONG
     return doubts
 
@@ -99,12 +110,23 @@ def _homes(nodes: list[Node], chars: list[int], headlines: list[int]) -> set[Nod
         {node for node in articles if headlines[node.place]}
         or {node for node in articles if chars[node.place] > _LEAST_SHARE * chars[0] or has_running_text(node)}
         or {node for node in large if headlines[node.place] and has_running_text(node)}
-        or set(filter(_is_main, large))
+        or {node for node in articles if len(articles) == 1 and chars[node.place] >= _PARAGRAPH_CHARS}
+        or set(filter(is_main, large))
     )
 
 
-def _is_main(node: Node) -> bool:
-    return "main" in (node.tag, node.attributes.get("role"))
+def _title(nodes: list[Node], plain_lengths: Sequence[int], doubted: list[float]) -> Node | None:
+    """Return the last ``h1`` if text follows it before any menu or heading does, and it is not in the page's header."""
+    title = next((node for node in reversed(nodes) if node.tag == "h1" and doubted[node.place] < _STRONG), None)
+    banners = (top for top in dom.children(nodes, nodes[0]) if doubted[top.place])
+    if not title or any(banner.place <= title.place < banner.end for banner in banners):
+        return None
+    links = chars = 0
+    for node in islice(nodes, title.end, None):
+        links, chars = links + (node.tag == "a"), chars + plain_lengths[node.place] * (not doubted[node.place])
+        if node.tag in HEADINGS or links > _BYLINE_LINKS or chars >= _PARAGRAPH_CHARS:
+            break
+    return title if chars >= _PARAGRAPH_CHARS else None
 
 
 def _doubt(node: Node) -> float:

@@ -72,8 +72,9 @@ class Page:
             place = node.end if is_out else place + 1
 
     def _rejected_branches(self) -> Iterator[Node]:
-        """Judge what branches off the path above the core, or above the article element around it."""
-        level = next((level for level, node in enumerate(self.path) if furniture.is_article(node)), 0)
+        """Judge what branches off the path above the core, or above the article or main element around it."""
+        marked = (furniture.is_article(node) or furniture.is_main(node) for node in self.path)
+        level = next((level for level, is_marked in enumerate(marked) if is_marked), 0)
         for node in self.path[level:-1]:
             branches = [other for other in dom.children(self.nodes, node.parent) if other is not node]
             passing = {other for other in branches if self._is_dense(other) or self._is_title(other, node)}
@@ -82,8 +83,9 @@ class Page:
             yield from (other for other in failing if other.tag in _BOXES or not has_loose_text)
 
     def _is_dense(self, node: Node) -> bool:
+        """A body without links is as dense as its article, so a line of plain text always passes."""
         density = self.densities.density[node.place]
-        return density > 0 and density >= self.threshold
+        return density > 0 and density >= min(self.threshold, self.densities.line_density)
 
     def _is_title(self, branch: Node, text: Node) -> bool:
         """A heading is too short to be dense, and belongs to the text behind it."""

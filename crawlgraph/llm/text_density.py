@@ -17,13 +17,19 @@ from crawlgraph.llm.dom import BLOCKS, Node
 # Elements that can hold a whole article, as a paragraph or a list cannot.
 CONTAINERS = frozenset("article body center div form main section td".split())
 
+_LINE_CHARS = 16
+
 
 class Densities(NamedTuple):
-    """By each node's place: its ``density``, the ``sums`` of its children's, and its characters outside links."""
+    """By each node's place: its ``density``, the ``sums`` of its children's, and its characters outside links.
+
+    ``line_density`` is what a few words of plain text would have on this page.
+    """
 
     density: list[float]
     sums: list[float]
     plain_chars: list[float]
+    line_density: float
 
 
 def composite_density(chars: int, link_chars: float, tags: int, link_tags: float, page_link_share: float) -> float:
@@ -51,7 +57,8 @@ def measure(nodes: list[Node], lengths: Sequence[int], link_shares: Sequence[flo
     sums = [0.0] * len(nodes)
     for node in nodes[1:]:
         sums[node.parent.place] += density[node.place]
-    return Densities(density, sums, [whole - linked for whole, linked in zip(chars, link_chars)])
+    plain_chars = [whole - linked for whole, linked in zip(chars, link_chars)]
+    return Densities(density, sums, plain_chars, composite_density(_LINE_CHARS, 0, 0, 0, page_link_share))
 
 
 def core_path(nodes: list[Node], found: Densities) -> list[Node]:

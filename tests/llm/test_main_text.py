@@ -57,6 +57,9 @@ LAYOUTS = {
     f"<div class=body><p>Ok.<p>{TWO}</div><div class=conclusion>{THREE}</div></main>",
     "around a box": f"{LINKS}<div>{TITLE}{FIRST}<div><p>{TWO}</p></div><p>{THREE}</p></div>{LINKS}",
     "titled above": f"<main>{TITLE}<article>{FIRST}{REST}</article></main><div>{ASIDE}</div>",
+    "titled in a header": f"{LINKS}<div><header>{TITLE}</header><div>{FIRST}{REST}</div></div>{LINKS}",
+    "under the site's name": f"<div><div id=header><h1>Site</h1></div>{LINKS}<div>{POST}</div></div>",
+    "with its comments": f"<article>{BODY}<div class=user-comments><header><h4>Bob</h4></header>{TALK}</div></article>",
     "teased": f"<div>{BODY}</div>" + "<article><h3>More</h3><p>Read this other story too.</article>" * 3,
 }
 
@@ -79,6 +82,21 @@ def test_names_delete_no_inline_text_and_a_larger_box_hides_no_paragraph():
     assert extract(boxed) == "\n\n".join([ONE, "Ok.", *[ASIDE] * 9, TWO])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>{}</h1><p>{}</p><div>{}</div><p>{}</p></div>",
+        "<div><h2>{}</h2><div class=intro>{}</div><div class=body>{}</div><div class=conclusion><p>{}</div></div>",
+        "<main><header><h1>{}</h1></header><article><p>{}<p>{}<h2>{}</h2></article></main>",
+        LINKS + "<main><h1>{}</h1><p>{}<div>{}</div><div><table><tr><td>{}</table></div></main>",
+        "<article><h2>{}</h2><p>{}<p>{}<p>{}</article><div id=discussion>" + TALK,
+    ],
+)
+def test_short_parts_of_an_article_stay(page):
+    blocks = ["Title", "A short line comes first.", ONE, "That is all for today."]
+    assert extract(page.format(*blocks)).split("\n\n") == blocks
+
+
 def random_tree(pick, depth):
     """Return text, or an element as its tag and its children."""
     if depth == 0 or pick.random() < 0.2:

@@ -105,11 +105,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _walk(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace the entries without a size by what is in them. Unless ``recursive``, subfolders stay such entries."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    entries = (entry for row in rows for entry in (_entries_under(row, recursive) if row["size"] is None else [row]))
+    expand = partial(_entries_under, recursive=True) if recursive else _entries_to_a_fork
+    entries = (entry for row in rows for entry in (expand(row) if row["size"] is None else [row]))
     while some := list(islice(entries, _BATCH_ROWS)):
         yield pa.RecordBatch.from_pylist(some, _ARROW_SCHEMA)
 
 
+def _entries_to_a_fork(entry: dict) -> Iterator[dict]:
+    """Go down through single subfolders, so that there are several to deal out to tasks."""
+    folders = []
+    for found in _entries_under(entry, recursive=False):
+        if found["size"] is None and found != entry:
+            folders.append(found)
+        else:
+            yield found
+    yield from _entries_to_a_fork(folders[0]) if len(folders) == 1 else folders
+
+
 def _entries_under(entry: dict, recursive: bool) -> Iterator[dict]:
     path, location = entry["path"], entry["location"]
     system, name = files.open_system(location)

@@ -46,7 +46,7 @@ _NULL_TESTS = {"IsNull": operator.is_, "IsNotNull": operator.is_not, "EqualNullS
 
 
 def register_warc_format(spark: SparkSession) -> None:
-    """Make ``spark.read.format("warc")`` and ``USING warc`` known to the session."""
+    """Make ``spark.read.format("warc")`` and ``USING warc`` known to the session, and turn its filter pushdown on."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(WarcFormat)
 

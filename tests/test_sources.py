@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from crawlgraph.sources.catalog import list_files, locate_files
+from crawlgraph.sources.catalog import _entries_to_a_fork, list_files, locate_files
 from crawlgraph.sources.compression import BadGzipHeader, DamagedData, unpacked
 from crawlgraph.sources.framing import read_frames
 from crawlgraph.sources.manifests import read_manifests
@@ -162,6 +162,13 @@ def test_listing_keeps_empty_and_missing_files(spark, tmp_path):
     assert_same_rows(locate_files(spark.createDataFrame(sizes, "path string, x long")).select("path", "size"), sizes)
 
 
+def test_a_listing_is_dealt_out_where_the_tree_forks(tmp_path):
+    write_files(tmp_path, {"crawl/readme": b"x", "crawl/segments/1/a": b"", "crawl/segments/2/deep/b": b""})
+    found = _entries_to_a_fork({"path": "", "location": str(tmp_path), "size": None})
+    expected = {"/crawl/readme": 1, "/crawl/segments/1": None, "/crawl/segments/2": None}
+    assert {entry["path"]: entry["size"] for entry in found} == expected
+
+
 def test_impossible_names_are_missing_files(spark):
     paths = spark.createDataFrame([("a\0b",), ("x" * 5000,)], "path string")
     assert_same_rows(locate_files(paths).select("size"), [(None,), (None,)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,18 @@ from crawlgraph.runtime import quick_listing
 from crawlgraph.sources.sinks import batch_folder, partition_value
 
 _PERIOD_SECONDS = 7 * DAY
-_FOLD_SCHEMA = "period long, snapshot long"
+_FOLD_SCHEMA = "period long, snapshot long, rows long"
+# A layer is left alone while it has more than this many times the rows of all that is folded on top of it.
+_LAYER_RATIO = 4
+
+
+class _Layer(NamedTuple):
+    snapshot: int
+    rows: int
+
+
+# The layers of each period, oldest first.
+_Stacks = dict[int, list[_Layer]]
 
 
 @dataclass(frozen=True)
@@ -27,9 +39,10 @@ class KeyedTable:
     and writing a batch again replaces it.
 
     Every ``fold_after`` batches, the changes are folded into the stored rows. These are kept by the
-    week of ``time_key``, one of the keys in epoch seconds, and only weeks with changes are written
-    again, to ``snapshots/batch=<n>``. Then ``folds/batch=<n>`` lists the snapshot that holds each
-    week. Without a ``time_key``, the table is folded whole.
+    week of ``time_key``, one of the keys in epoch seconds, or else as a single period. A period is a
+    stack of layers that shrink geometrically. A fold writes its changes to ``snapshots/batch=<n>`` with
+    only the top layers of comparable size, so both the number of layers and the times that a row is
+    written grow with the logarithm of the table. Then ``folds/batch=<n>`` lists the current layers.
     """
 
     spark: SparkSession
@@ -50,39 +63,54 @@ class KeyedTable:
         return self._merged(*self._contents())
 
     def _fold(self, batch: int) -> None:
-        snapshots, changed = self._contents()
-        touched = {period for (period,) in changed.select(self._period()).distinct().collect()}
-        merged = self._merged({period: snapshots[period] for period in touched & snapshots.keys()}, changed)
-        by_period = merged.withColumn("period", self._period()).hint("rebalance", "period")
+        stacks, changed = self._contents()
+        touched = changed.groupBy(self._period()).count().collect()
+        taken = {period: _take_top(stacks.setdefault(period, []), rows) for period, rows in touched}
+        by_period = self._merged(taken, changed).withColumn("period", self._period()).hint("rebalance", "period")
         by_period.write.partitionBy("period").parquet(self._vacant("snapshots", batch))
-        listed = list((snapshots | dict.fromkeys(touched, batch)).items())
+        written = self._read("snapshots", [f"{batch}/period={period}" for period in taken])
+        for period, rows in written.groupBy(self._period()).count().collect():
+            stacks[period].append(_Layer(batch, rows))
+        listed = [(period, *layer) for period, stack in stacks.items() for layer in stack]
         self.spark.createDataFrame(listed, _FOLD_SCHEMA).coalesce(1).write.parquet(self._vacant("folds", batch))
 
-    def _contents(self) -> tuple[dict[int, int], DataFrame]:
-        """Return the snapshot of each period, whose number the calendar bounds, and the changes since the last fold."""
-        folded, snapshots = max(self._committed("folds", after=-1), default=-1), {}
+    def _contents(self) -> tuple[_Stacks, DataFrame]:
+        """Return the layers of each period, whose number the calendar bounds, and the changes since the last fold."""
+        folded, stacks = max(self._committed("folds", after=-1), default=-1), {}
         if folded >= 0:
-            snapshots = dict(self.spark.read.schema(_FOLD_SCHEMA).parquet(self._folder("folds", folded)).collect())
-        reader = self.spark.read.schema(f"{self.schema}, batch long")
-        if batches := self._committed("changes", after=folded):
-            reader = reader.option("basePath", f"{self.path}/changes")
-        return snapshots, reader.parquet(*(self._folder("changes", batch) for batch in batches))
-
-    def _merged(self, snapshots: dict[int, int], changed: DataFrame) -> DataFrame:
+            listed = self.spark.read.schema(_FOLD_SCHEMA).parquet(self._folder("folds", folded)).fillna(0)
+            for period, *layer in sorted(listed.collect()):
+                stacks.setdefault(period, []).append(_Layer(*layer))
+        return stacks, self._read("changes", self._committed("changes", after=folded))
+
+    def _merged(self, stacks: _Stacks, changed: DataFrame) -> DataFrame:
+        """Return each key's newest row. The bottom layers, which hold most rows, are not ranked but only filtered."""
+        bottom, upper = [], []
+        for period, stack in stacks.items():
+            for height, layer in enumerate(stack):
+                (upper if height else bottom).append(f"{layer.snapshot}/period={period}")
+        if upper:
+            changed = changed.union(self._read("snapshots", upper))
         newest = top_per_group(changed, self.keys, [F.desc("batch")], 1).drop("batch", "rank")
-        if not snapshots:
+        if not bottom:
             return newest
-        folders = (f"{self._folder('snapshots', batch)}/period={period}" for period, batch in snapshots.items())
-        with quick_listing(self.spark):
-            stored = self.spark.read.schema(self.schema).parquet(*folders)
+        stored = self._read("snapshots", bottom).drop("batch")
         same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
         return stored.join(changed.select(*self.keys), same_key, "anti").union(newest)
 
+    def _read(self, kind: str, batches: Sequence[int | str]) -> DataFrame:
+        """Read the rows of some batches, or of folders within them, each with its ``batch``."""
+        reader = self.spark.read.schema(f"{self.schema}, batch long")
+        if batches:
+            reader = reader.option("basePath", f"{self.path}/{kind}")
+        with quick_listing(self.spark):
+            return reader.parquet(*(self._folder(kind, batch) for batch in batches)).drop("period")
+
     def _period(self) -> Column:
         time = F.coalesce(self.time_key, F.lit(0)) if self.time_key else F.lit(0)
         return period_start(time, _PERIOD_SECONDS)
 
-    def _folder(self, kind: str, batch: int) -> str:
+    def _folder(self, kind: str, batch: int | str) -> str:
         return f"{self.path}/{kind}/batch={batch}"
 
     def _vacant(self, kind: str, batch: int) -> str:
@@ -92,3 +120,12 @@ class KeyedTable:
         names = files.child_names(self.spark, f"{self.path}/{kind}", prefix="batch=")
         later = sorted(batch for name in names if (batch := int(partition_value(name))) > after)
         return [batch for batch in later if files.is_complete(self.spark, self._folder(kind, batch))]
+
+
+def _take_top(stack: list[_Layer], rows: int) -> list[_Layer]:
+    """Take off a stack the layers that are to be written again together with so many new rows."""
+    taken = []
+    while stack and stack[-1].rows <= _LAYER_RATIO * rows:
+        taken.insert(0, stack.pop())
+        rows += taken[0].rows
+    return taken

@@ -166,3 +166,22 @@ def test_a_fold_rewrites_only_the_weeks_that_changed_and_survives_a_crash(spark,
     (tmp_path / "folds/batch=3/_SUCCESS").unlink()
     assert_same_rows(table.read(), expected.items())
     assert upsert(3, None) == {"period=0"}
+
+
+def test_small_folds_leave_the_bulk_of_a_table_alone_until_they_add_up(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key long, value long", fold_after=1), {}
+
+    def upsert(batch, keys):
+        """Return the number of rows that the fold wrote, and that of the layers after it."""
+        expected.update(dict.fromkeys(keys, batch))
+        table.upsert(spark.createDataFrame([(key, batch) for key in keys], table.schema).coalesce(1), batch)
+        assert_same_rows(table.read(), expected.items())
+        return tuple(spark.read.parquet(f"{tmp_path}/{kind}/batch={batch}").count() for kind in ("snapshots", "folds"))
+
+    assert upsert(0, [None, *range(999)]) == (1000, 1)
+    assert upsert(1, range(950, 1050)) == (100, 2)
+    assert upsert(2, [None, 950, 1049]) == (3, 3)
+    assert upsert(3, [950, 5]) == (4, 3)
+    (tmp_path / "folds/batch=3/_SUCCESS").unlink()
+    assert upsert(3, [950, 5]) == (4, 3)
+    assert upsert(4, range(200)) == (1051, 1)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -66,16 +66,21 @@ def replay_table(spark: SparkSession, path: str, schema: StructType | str, start
     from its checkpoint, so a job that cannot resume shows at once. The table is read in place,
     unless it has too few files for the batches and has to be cut into more.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < _REPLAY_BATCHES:
-        path = scratch_path(spark, "replay")
+    count, first_name = _count_files(spark, path)
+    if count < _REPLAY_BATCHES:
+        table, path = spark.read.schema(schema).parquet(path), scratch_path(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / _REPLAY_BATCHES)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in table.inputFiles())
-    per_batch = min(math.ceil(len(names) / _REPLAY_BATCHES), _FILES_PER_BATCH)
-    first_batch = "{" + ",".join(re.sub(r"[^\w-]", "?", name) for name in names[:per_batch]) + "}"
+        count, first_name = _count_files(spark, path)
+    per_batch = min(max(1, math.ceil((count - 1) / (_REPLAY_BATCHES - 1))), _FILES_PER_BATCH)
+    first_batch = re.sub(r"[^\w-]", "?", first_name)
     partitions = max(spark.sparkContext.defaultParallelism, files.total_bytes(spark, path) // _STATE_PARTITION_BYTES)
     for pattern in (first_batch, "*"):
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             query = start(read_feed(spark, path, schema, per_batch, pattern))
         query.awaitTermination()
+
+
+def _count_files(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Return the number of a table's files, and the first of their names."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listed.agg(F.count("*"), F.min(F.substring_index("path", "/", -1))).first()

@@ -7,6 +7,7 @@ one square matrix of the embedding's width, whatever the number of rows. :mod:`j
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -63,11 +64,14 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int
     :func:`is_usable` are left out, and shorter ones are filled with zeros. Directions without variance give no
     component, so an empty table or a single vector gives none. Equal eigenvalues get any orthonormal basis.
     """
-    found = moments(vectors, column)
-    share = _ROUNDING * len(found.mean)
-    noise = share * found.scatter.diagonal() + found.count * (_ROUNDING * found.mean) ** 2
-    values, directions = eigenpairs(found.scatter, noise)
-    return Whitening(found, values[:components] / found.count, directions[:, :components])
+    return _decomposed(moments(vectors, column), components)
+
+
+def extend_whitening(
+    model: Whitening, vectors: DataFrame, column: str = "embedding", components: int | None = None
+) -> Whitening:
+    """Give what :func:`fit_whitening` would for the model's vectors and further ones, reading only the latter."""
+    return _decomposed(_combined(model.moments, moments(vectors, column)), components)
 
 
 def whiten(vector: Column | str, model: Whitening) -> Column:
@@ -121,6 +125,27 @@ def moments(vectors: DataFrame, column: str) -> Moments:
     return Moments(int(count), sums, mean, _scatter(vectors, mean))
 
 
+def _decomposed(found: Moments, components: int | None) -> Whitening:
+    share = _ROUNDING * len(found.mean)
+    noise = share * found.scatter.diagonal() + found.count * (_ROUNDING * found.mean) ** 2
+    values, directions = eigenpairs(found.scatter, noise)
+    return Whitening(found, values[:components] / found.count, directions[:, :components])
+
+
+def _combined(one: Moments, other: Moments) -> Moments:
+    """Add two scatters and that between their means (Chan, Golub and LeVeque, 1979), so all stays centred."""
+    if not (one.count and other.count):
+        return one if one.count else other
+    count, sums = one.count + other.count, list(map(sum, zip_longest(one.sums, other.sums, fillvalue=0)))
+
+    def widened(values: np.ndarray) -> np.ndarray:
+        return np.pad(values, (0, len(sums) - len(values)))
+
+    shift = widened(one.mean) - widened(other.mean)
+    scatter = widened(one.scatter) + widened(other.scatter) + one.count * other.count / count * np.outer(shift, shift)
+    return Moments(count, sums, np.array([total / count for total in sums]), scatter)
+
+
 def _sums(vectors: DataFrame) -> list[int] | list[float]:
     """Return the number of vectors and the sum of each entry. Integers are summed in halves, which cannot overflow."""
     is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)

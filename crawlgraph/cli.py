@@ -25,8 +25,8 @@ from crawlgraph.runtime import build_session, temporary_scratch
 from crawlgraph.sources.catalog import list_files
 from crawlgraph.sources.sinks import read_markers, write_markers
 from crawlgraph.sources.versions import VersionId, Versions
-from crawlgraph.streaming.arrivals import announce_archives, read_arrivals
-from crawlgraph.streaming.ingest import ingest_arriving_archives, metrics_path, watch_folder
+from crawlgraph.streaming.arrivals import LISTS_PER_BATCH, announce_archives, catch_up, read_arrivals
+from crawlgraph.streaming.ingest import ingest_arriving_archives, load_arriving_archives, metrics_path, watch_folder
 from crawlgraph.streaming.progress import batch_report, saved_progress
 
 DEFAULT_ERRORS_PATH = "./errors/"
@@ -81,13 +81,24 @@ def _manifests(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest archives as they arrive in a folder or are announced in lists, exactly once across restarts."""
-    (folder,), paths = options.inputs, (options.output, options.errors_path, options.checkpoint)
+    (folder,), output, checkpoint = options.inputs, options.output, options.checkpoint
+    how = options.origin, options.interval, _rules(options)
+
+    def run(arrivals: DataFrame) -> None:
+        with saved_progress(spark, metrics_path(checkpoint if options.to_store else output)):
+            if options.to_store:
+                load_arriving_archives(arrivals, output, checkpoint, *how).awaitTermination()
+            else:
+                ingest_arriving_archives(arrivals, output, options.errors_path, checkpoint, *how).awaitTermination()
+
     if options.lists:
-        arrivals = read_arrivals(spark, folder, options.checkpoint)
+        arrivals = read_arrivals(spark, folder, checkpoint, options.lists_per_batch)
     else:
         arrivals = watch_folder(spark, folder, options.files_per_batch)
-    with saved_progress(spark, metrics_path(options.output)):
-        ingest_arriving_archives(arrivals, *paths, options.origin, options.interval, _rules(options)).awaitTermination()
+    if options.lists and not options.interval:
+        catch_up(spark, folder, checkpoint, lambda: run(arrivals))
+    else:
+        run(arrivals)
 
 
 def _announce(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -247,6 +258,8 @@ def _add_ingest_commands(command: AddCommand) -> None:
     source = watch.add_mutually_exclusive_group()
     source.add_argument("--files-per-batch", type=int, default=1000, help="most archives in one batch")
     source.add_argument("--lists", action="store_true", help="the folder holds the arrival lists 1, 2, ...")
+    watch.add_argument("--lists-per-batch", type=int, default=LISTS_PER_BATCH, help="arrival lists in one batch")
+    watch.add_argument("--to-store", action="store_true", help="commit markers and errors as versions of a link store")
 
     ingest_command("load", _load, _ARCHIVES)
     for with_log in (one_run, resume, manifests, watch):
@@ -308,7 +321,7 @@ def _add_archive_commands(command: AddCommand) -> None:
 
 
 def _add_report_commands(command: AddCommand) -> None:
-    command("progress", _progress).add_argument("output", help="folder of the markers that `watch` writes")
+    command("progress", _progress).add_argument("output", help="output of `watch`; with --to-store, its checkpoint")
 
     audit = command("audit", _audit)
     audit.add_argument("markers", help="marker table or link store to read")

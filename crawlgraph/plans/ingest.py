@@ -118,22 +118,30 @@ def ingest(
 
 
 def ingest_per_archive(
-    archives: DataFrame, store: str, errors_path: str | None = None, rules: Rules = STORE_RULES
+    archives: DataFrame,
+    store: str,
+    errors_path: str | None = None,
+    rules: Rules = STORE_RULES,
+    metrics_path: str | None = None,
+    operation: str = "ingest",
 ) -> IngestReport:
     """Add a version to a link store in which these archives' markers replace what they gave before.
 
     Each archive has its own files, so no stored marker is copied. Errors become part of the same
     version, unless ``errors_path`` names a log for them. Any number of ingests may run at the same time.
+    ``metrics_path`` names a new table for the archives' counts, and ``operation`` is the entry in the store's history.
     """
     versions, run = LinkStore(archives.sparkSession, store).versions, _Run(archives, rules)
     filed = run.events.select("*", archive_name("path"), archive_unit("path"))
     with drafted(filed, f"{versions.root}/{MARKERS}", ["path"], STORE_FOLDERS) as draft:
+        if metrics_path:
+            _metrics(draft).write.parquet(metrics_path)
         errors, written = errors_of(draft.notes, "path"), [versions.write(MARKERS, draft.publish)]
         if errors_path:
             replace_errors(errors, errors_path, archives)
         else:
             written.append(write_error_files(errors, versions))
-    versions.replace("ingest", [MARKERS, ERRORS], archives.select(archive_unit("path")), *written)
+    versions.replace(operation, [MARKERS, ERRORS], archives.select(archive_unit("path")), *written)
     return run.finish()
 
 

@@ -67,6 +67,10 @@ class Versions:
         names = F.sort_array(F.collect_list("name")).alias("names")
         return table.groupBy("version").agg(F.min("at").alias("at"), F.max("operation").alias("operation"), names)
 
+    def operations_after(self, version: int) -> list[str]:
+        """Return the operations of the versions that came after one. Earlier versions are not looked at."""
+        return [self._note(number)["operation"] for number in range(version + 1, self.newest() + 1)]
+
     def file_list(self, *versions: VersionId) -> DataFrame:
         """Return the list of the data files of a version, or the lists of several one after the other."""
         lists = [f"{self._folder(number)}/files" for number in map(self.number, versions) if number]

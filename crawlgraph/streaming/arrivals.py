@@ -8,7 +8,8 @@ remembers no archive, and costs the same after a million archives as after ten.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from crawlgraph import files
 from crawlgraph.sources.catalog import file_size, files_under
 from crawlgraph.sources.manifests import manifest_lines
 
+LISTS_PER_BATCH = 100
+
 
 def announce_archives(archives: DataFrame, folder: str) -> int:
     """Publish the ``location`` of each archive as the next list, and return its number. Announcers may overlap."""
@@ -29,33 +32,56 @@ def announce_archives(archives: DataFrame, folder: str) -> int:
             return number
 
 
-def read_arrivals(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, checkpoint: str, lists_per_batch: int = LISTS_PER_BATCH
+) -> DataFrame:
     """Stream the ``location`` and ``size`` of the archive on each line of the lists; a missing one has a null size.
 
-    A list waits for those before it. An archive that is announced again is streamed again.
+    A list waits for those before it. An archive that is announced again is streamed again. A backlog comes
+    ``lists_per_batch`` lists at a time, so that a failure loses the work of one batch and not that of the backlog.
     """
+    if lists_per_batch < 1:
+        raise ValueError("a batch must take at least one list")
     spark.dataSource.register(_ArrivalLists)
-    marks = files.qualify(spark, f"{checkpoint}/arrivals")
-    reader = spark.readStream.format(_ArrivalLists.name()).option("marks", marks)
+    marks = files.qualify(spark, _marks_folder(checkpoint))
+    reader = spark.readStream.format(_ArrivalLists.name()).options(marks=marks, lists_per_batch=lists_per_batch)
     return reader.load(files.qualify(spark, folder))
 
 
+def catch_up(spark: SparkSession, folder: str, checkpoint: str, run: Callable[[], object]) -> None:
+    """Call ``run``, which runs a stream of :func:`read_arrivals` until it stops, until the present lists are done.
+
+    Without an interval, Spark stops a Python source after one batch, even if that only repeats an unfinished one.
+    """
+
+    def count(parent: str, known: int = 0) -> int:
+        return files.count_numbered(lambda number: files.exists(spark, f"{parent}/{number}"), known)
+
+    marks = _marks_folder(checkpoint)
+    last = count(folder, known=count(marks))
+    run()
+    while (done := count(marks)) < last and files.exists(spark, f"{folder}/{done + 1}"):
+        run()
+
+
 class ArrivalReader(DataSourceStreamReader):
-    """An offset is a number of lists. A batch takes all lists that are new, each in a task of its own.
+    """An offset is a number of lists. A batch takes the next lists, each in a task of its own.
 
     Spark does not tell a restarted reader where it was. So the reader leaves a numbered mark for each list that it
     has seen, and finds the last by bisection. Lists whose batch is committed are never looked at again.
+    Lists that were marked just before a crash, and are in no batch yet, come on top of the next batch.
     """
 
-    def __init__(self, folder: str, marks: str) -> None:
-        self._folder, self._marks, self._seen = folder, marks, 0
+    def __init__(self, folder: str, marks: str, lists_per_batch: float = math.inf) -> None:
+        self._folder, self._marks, self._lists_per_batch, self._seen = folder, marks, lists_per_batch, 0
 
     def initialOffset(self) -> dict:
         return {"lists": 0}
 
     def latestOffset(self) -> dict:
         self._seen = self._seen or files.count_numbered(lambda number: _exists(f"{self._marks}/{number}"))
-        while _exists(f"{self._folder}/{self._seen + 1}"):
+        limit = self._seen + self._lists_per_batch
+        while self._seen < limit and _exists(f"{self._folder}/{self._seen + 1}"):
             self._seen += 1
             files.write_whole(f"{self._marks}/{self._seen}", b"")
         return {"lists": self._seen}
@@ -78,7 +104,11 @@ class _ArrivalLists(DataSource):
         return "location string, size long"
 
     def streamReader(self, schema: StructType) -> ArrivalReader:
-        return ArrivalReader(self.options["path"], self.options["marks"])
+        return ArrivalReader(self.options["path"], self.options["marks"], int(self.options["lists_per_batch"]))
+
+
+def _marks_folder(checkpoint: str) -> str:
+    return f"{checkpoint}/arrivals"
 
 
 def _exists(uri: str) -> bool:

@@ -2,6 +2,7 @@
 
 The checkpoint remembers what was read. Each batch goes to its own folders ``batch=<n>``, which a
 replay of that batch replaces, so a stop between the two writes doubles neither output.
+A batch that goes to a link store is one version of it instead, which a replay recognizes.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlgraph import files
 from crawlgraph.operators.events import STORE_RULES, Rules
 from crawlgraph.operators.responses import http_responses
-from crawlgraph.plans.ingest import ingest_batch, ingest_records
+from crawlgraph.plans.ingest import ingest_batch, ingest_per_archive, ingest_records
+from crawlgraph.plans.link_store import LinkStore
 from crawlgraph.runtime import cached
 from crawlgraph.sources.catalog import absolute_path
 from crawlgraph.sources.reading import HEADER_COLUMNS
+from crawlgraph.sources.sinks import batch_folder
 from crawlgraph.streaming.running import arrival_options, start_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -41,18 +44,44 @@ def ingest_arriving_archives(
         files.make_folder(arrivals.sparkSession, needed)
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        if isinstance(origin, str):
-            archives = arrived.withColumns({"path": absolute_path("location"), "data_origin": F.lit(origin)})
-        else:
-            unknown = F.raise_error(F.concat(F.lit("not in the catalog: "), "location"))
-            described = arrived.join(origin.select("location", "path", "data_origin"), "location", "left")
-            archives = described.withColumn("path", F.coalesce("path", unknown))
-        with cached(archives):
+        with cached(_described(arrived, origin)) as archives:
             ingest_batch(archives, batch, output, errors_path, metrics_path(output), rules)
 
     return start_stream(arrivals, checkpoint, write_batch, interval=interval)
 
 
+def load_arriving_archives(
+    arrivals: DataFrame,
+    store: str,
+    checkpoint: str,
+    origin: str | DataFrame,
+    interval: str | None = None,
+    rules: Rules = STORE_RULES,
+) -> StreamingQuery:
+    """Like :func:`ingest_arriving_archives`, but commit each batch's markers and errors as a version of a link store.
+
+    An archive that arrives again replaces what it gave before, so it counts once although the stream remembers no
+    archive. Other streams and jobs may change the store meanwhile. A batch is committed once: its replay after a
+    crash does not bring back rows that were deleted in between. A batch without archives adds no version.
+    Counts are saved under the :func:`metrics_path` of the ``checkpoint``, since the store is shared.
+    """
+    spark = arrivals.sparkSession
+    versions, checkpoint = LinkStore(spark, store).versions, files.qualify(spark, checkpoint)
+    files.make_folder(spark, metrics_path(checkpoint))
+
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        # The first attempt at a batch notes the newest version, so a later one need only look at those after it.
+        operation, base = f"ingest batch {batch} of {checkpoint}", f"{checkpoint}/bases/{batch}"
+        files.write_whole(base, str(versions.newest()).encode())
+        is_committed = operation in versions.operations_after(int(files.read_whole(base)))
+        with cached(_described(arrived, origin).dropDuplicates(["path"])) as archives:
+            if archives.count() and not is_committed:
+                metrics = batch_folder(spark, metrics_path(checkpoint), batch)
+                ingest_per_archive(archives, store, rules=rules, metrics_path=metrics, operation=operation)
+
+    return start_stream(arrivals, checkpoint, write_batch, interval=interval)
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the ``location`` and ``size`` of the archives that appear, complete, anywhere under ``folder``.
 
@@ -88,3 +117,12 @@ def ingest_record_feed(
         ingest_records(new_records, ["file", "record_no"], output, errors_path, batch, rules)
 
     return start_stream(digests.dropDuplicates(["digest"]), checkpoint, write_batch, interval=interval)
+
+
+def _described(arrived: DataFrame, origin: str | DataFrame) -> DataFrame:
+    """Make a catalog of arrivals, by giving each its ``path`` and ``data_origin``."""
+    if isinstance(origin, str):
+        return arrived.withColumns({"path": absolute_path("location"), "data_origin": F.lit(origin)})
+    unknown = F.raise_error(F.concat(F.lit("not in the catalog: "), "location"))
+    described = arrived.join(origin.select("location", "path", "data_origin"), "location", "left")
+    return described.withColumn("path", F.coalesce("path", unknown))

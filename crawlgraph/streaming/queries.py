@@ -1,16 +1,25 @@
 """The streaming jobs, each backfilled from the tables of a data folder and read when the input has ended."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlgraph.plans.link_store import LinkStore
 from crawlgraph.runtime import scratch_path
 from crawlgraph.schema import MARKER_COLUMNS
 from crawlgraph.sources.catalog import unpack_files
 from crawlgraph.sources.sinks import archive_name, read_markers
 from crawlgraph.sources.tables import TABLE_SCHEMAS, load_table, table_path
 from crawlgraph.streaming import monitors
-from crawlgraph.streaming.arrivals import announce_archives, read_arrivals
-from crawlgraph.streaming.ingest import ingest_arriving_archives, ingest_record_feed, metrics_path, watch_folder
+from crawlgraph.streaming.arrivals import announce_archives, catch_up, read_arrivals
+from crawlgraph.streaming.ingest import (
+    ingest_arriving_archives,
+    ingest_record_feed,
+    load_arriving_archives,
+    metrics_path,
+    watch_folder,
+)
 from crawlgraph.streaming.progress import batch_report, saved_progress
 from crawlgraph.streaming.redirects import follow_redirects, read_followed_redirects
 from crawlgraph.streaming.running import StartJob, replay_table
@@ -35,6 +44,25 @@ def stream_arrival_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_report(spark, metrics_path(f"{run}/markers")).drop("started_at", "seconds", "discovery_seconds")
 
 
+def stream_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off a backlog of arrival lists into a link store, and give the markers that each ``version`` added."""
+    run = scratch_path(spark, "stream")
+    lists, checkpoint, store = f"{run}/lists", f"{run}/checkpoint", LinkStore(spark, f"{run}/links")
+    catalogs = [unpack_files(delivery, f"{run}/store") for delivery in _deliveries(spark, data_dir)]
+    for catalog in catalogs:
+        announce_archives(catalog, lists)
+    arrivals, catalog = read_arrivals(spark, lists, checkpoint, lists_per_batch=1), reduce(DataFrame.union, catalogs)
+
+    def load() -> None:
+        load_arriving_archives(arrivals, store.versions.root, checkpoint, catalog).awaitTermination()
+
+    def added_by(version: int) -> DataFrame:
+        return store.changes(max(version - 1, 0), version).select(F.lit(version).alias("version"), "*")
+
+    catch_up(spark, lists, checkpoint, load)
+    return reduce(DataFrame.union, map(added_by, range(store.versions.newest() + 1)))
+
+
 def stream_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract markers from a feed of archive records that may deliver a record more than once."""
     run = scratch_path(spark, "stream")

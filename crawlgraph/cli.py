@@ -148,6 +148,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     _existing_versions(spark, options).unused_files(options.keep_from).select("location").write.text(options.output)
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show the files of a link store or error log that are gone or have changed in size, and exit with 1 if any are."""
+    lost = _existing_versions(spark, options).lost_files(options.version)
+    lost.show(_SHOWN_ROWS, truncate=False)
+    return int(not lost.isEmpty())
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Search an index of URLs by the words of their incoming anchor text."""
     if options.build_from:
@@ -300,6 +307,9 @@ def _add_store_commands(command: AddCommand) -> None:
     takedown.add_argument("--domain", action="append", required=True, help="banned with its subdomains; repeatable")
     takedown.set_defaults(origin="")
 
+    verify = store_command("verify", _verify)
+    verify.add_argument("--version", type=_version, help="number or name (default: the newest)")
+
     unused = store_command("unused", _unused)
     unused.add_argument("output", help="folder for the manifest")
     unused.add_argument("--keep-from", type=_version, metavar="VERSION", help="oldest version that must stay readable")

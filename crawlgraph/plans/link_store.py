@@ -79,7 +79,7 @@ class LinkStore:
 
     def add(self, markers: DataFrame) -> int:
         """Add markers that belong to no archive, and return the new version."""
-        return self.versions.commit("add", self._write(markers).unionByName)
+        return self.versions.append("add", self._write(markers))
 
     def delete(self, condition: Column) -> int:
         """Delete the markers for which ``condition`` is true, and return the new version."""
@@ -143,7 +143,7 @@ class Removal:
         return listed.join(self._outdated, "name", "anti").unionByName(self._added)
 
     def _start_over(self) -> None:
-        self._examined = self._added = self._versions.file_list()
+        self._examined = self._added = self._versions.file_list(0)
         self._outdated = self._added.select("name")
 
 

@@ -5,17 +5,16 @@ Data files never change. Each *write* adds a folder ``_data/write=<id>/part=<tab
 by renaming one folder to the next free number under ``_versions``. A writer that loses the race for a number applies
 its change to the winner's list and tries again, without writing its data anew.
 
+Lists are kept in :mod:`layers`, so adding files or replacing units seldom reads or writes the whole list.
+
 Renaming a folder must be atomic, as it is on HDFS, POSIX file systems and stores with a hierarchical namespace.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import datetime, timezone
 from functools import reduce
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 from crawlgraph import files
 from crawlgraph.functions.text import replace
 from crawlgraph.runtime import quick_listing
+from crawlgraph.sources.catalog import locate_files
+from crawlgraph.sources.layers import NOTE, LayerLog, split_layers
 
 # A version's number or name; None is the newest. Version 0 is empty.
 VersionId = int | str | None
@@ -31,9 +32,10 @@ Revision = Callable[[DataFrame], DataFrame]
 
 # A file's path under ``_data``, its size, the unit (such as an archive) with which it is replaced, and the
 # number of files that were written together with it.
-_FILE_LIST = "name string, size long, unit string, written_with long"
+_FILE_COLUMNS = ("name", "size", "unit", "written_with")
+# An entry without a name is a *tombstone*. It takes a unit's files in the table ``ended_part`` off all lower layers.
+_ENTRIES = "name string, size long, unit string, written_with long, ended_part string"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
-_NOTE = "note.json"
 _NOTE_SCHEMA = "version long, at timestamp, operation string, name string"
 
 
@@ -42,26 +44,26 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, files.qualify(spark, root)
-        self._data, self._log = f"{self.root}/_data", f"{self.root}/_versions"
+        self._data, self._log = f"{self.root}/_data", LayerLog(spark, f"{self.root}/_versions", _ENTRIES)
 
     def exist(self) -> bool:
         """Tell whether a writer has ever begun to keep versions here."""
-        return files.exists(self.spark, self._log)
+        return files.exists(self.spark, self._log.root)
 
     def newest(self) -> int:
-        return files.count_numbered(lambda number: files.exists(self.spark, self._folder(number)))
+        return self._log.newest()
 
     def number(self, version: VersionId) -> int:
         """Return the number of a version, or raise ``LookupError``."""
         if version is None:
             return self.newest()
-        if version != 0 and not files.exists(self.spark, self._folder(version)):
+        if version != 0 and not self._log.has(version):
             raise LookupError(f"{self.root} has no version {version!r}")
-        return self._note(version)["version"] if isinstance(version, str) else version
+        return self._log.note(version)["version"] if isinstance(version, str) else version
 
     def history(self) -> DataFrame:
         """List each ``version`` with the time ``at`` which it came, its ``operation`` and its ``names``."""
-        notes = [f"{files.glob_literal(self._log)}/[0-9n]*/{_NOTE}"] if self.newest() else []
+        notes = [f"{files.glob_literal(self._log.root)}/[0-9n]*/{NOTE}"] if self.newest() else []
         with quick_listing(self.spark):
             table = self.spark.read.schema(_NOTE_SCHEMA).json(notes)
         names = F.sort_array(F.collect_list("name")).alias("names")
@@ -69,14 +71,12 @@ class Versions:
 
     def operations_after(self, version: int) -> list[str]:
         """Return the operations of the versions that came after one. Earlier versions are not looked at."""
-        return [self._note(number)["operation"] for number in range(version + 1, self.newest() + 1)]
+        return [self._log.note(number)["operation"] for number in range(version + 1, self.newest() + 1)]
 
-    def file_list(self, *versions: VersionId) -> DataFrame:
-        """Return the list of the data files of a version, or the lists of several one after the other."""
-        lists = [f"{self._folder(number)}/files" for number in map(self.number, versions) if number]
-        listed = self.spark.read.schema(_FILE_LIST).parquet(*map(files.glob_literal, lists))
-        # Spark plans no join with a table that it knows to be empty.
-        return listed if lists else listed.limit(0)
+    def file_list(self, version: VersionId) -> DataFrame:
+        """Return the list of the data files of a version."""
+        layers = [self._log.read(layer.number) for layer in self._log.layers(self.number(version))]
+        return _files_of(_merged(*layers) if layers else self._log.read())
 
     def read(self, part: str, file_format: str, schema: str, version: VersionId = None) -> DataFrame:
         """Read one table as of a version. The result stays the same whatever is committed later.
@@ -99,7 +99,7 @@ class Versions:
     def write(self, part: str, save: Callable[[str], None]) -> DataFrame:
         """Let ``save`` fill a new folder, with ``unit`` among its partition columns, and list the files."""
         folder = f"{self._data}/write={uuid.uuid4().hex}/part={part}"
-        files.make_folder(self.spark, self._log)
+        files.make_folder(self.spark, self._log.root)
         save(folder)
         listed = self._list(folder)
         return listed.withColumn("written_with", F.lit(listed.count()).cast("long"))
@@ -107,41 +107,64 @@ class Versions:
     def commit(self, operation: str, revise: Revision) -> int:
         """Publish the next version and return its number. ``revise`` runs again if another writer gets there first."""
         while True:
-            base = self.newest()
-            if self._publish(base + 1, {"version": base + 1, "operation": operation}, revise(self.file_list(base))):
-                return base + 1
+            number = self.newest() + 1
+            listed = revise(self.file_list(number - 1))
+            if self._log.publish(number, {"version": number, "operation": operation}, listed):
+                return number
+
+    def append(self, operation: str, written: DataFrame) -> int:
+        """Like :meth:`commit`, for a change that only lays entries on top of the list."""
+        added = self._log.read().unionByName(written, allowMissingColumns=True)
+        while True:
+            number = self.newest() + 1
+            below, taken_in = split_layers(self._log.layers(number - 1))
+            entries = _merged(*map(self._log.read, taken_in), added)
+            note = {"version": number, "operation": operation}
+            if self._log.publish(number, note, entries if below else _files_of(entries), below):
+                return number
 
     def replace(self, operation: str, parts: Iterable[str], units: DataFrame, *written: DataFrame) -> int:
         """Commit ``written`` files in place of those that the ``units``, a table of one column, have in some tables."""
-        added, is_open = reduce(DataFrame.unionByName, written), reduce(Column.__or__, map(is_of_part, parts))
-        is_replaced = is_open & (F.col("unit") == F.col("replaced"))
-        units = units.toDF("replaced")
-        return self.commit(operation, lambda listed: listed.join(units, is_replaced, "anti").unionByName(added))
+        tombstones = units.toDF("unit").withColumn("ended_part", F.explode(F.lit(list(parts))))
+        added = reduce(DataFrame.unionByName, written)
+        return self.append(operation, added.unionByName(tombstones, allowMissingColumns=True))
 
     def roll_back(self, version: VersionId) -> int:
-        """Commit the files of an earlier version once more. The versions between stay readable."""
+        """Commit the files of an earlier version once more. The versions between stay readable.
+
+        If that version has :meth:`lost_files`, this raises ``FileNotFoundError`` and the store stays as it is.
+        """
         number = self.number(version)
+        if lost := self.lost_files(number).first():
+            raise FileNotFoundError(f"version {number} cannot come back without {lost.location}")
         return self.commit(f"roll back to {number}", lambda _: self.file_list(number))
 
     def give_name(self, name: str, version: VersionId = None) -> None:
         """Name a version for good. A name that is taken raises ``FileExistsError``."""
-        if not self._publish(name, {"version": self.number(version), "name": name}):
+        if not self._log.publish(name, {"version": self.number(version), "name": name}):
             raise FileExistsError(f"{self.root} has a version {name!r} already")
 
+    def lost_files(self, version: VersionId = None) -> DataFrame:
+        """Return the ``location`` and listed ``size`` of a version's files that are gone or have another size.
+
+        The size that was ``found`` is null for the former. Executors look the files up, and none is read.
+        """
+        listed = self.file_list(version).select(self._location(), "size")
+        found = locate_files(listed.select(F.col("location").alias("path"))).selectExpr("location", "size AS found")
+        return listed.join(found, "location").where(~F.col("size").eqNullSafe(F.col("found")))
+
     def unused_files(self, oldest_kept: VersionId = None) -> DataFrame:
         """Return ``location`` and ``size`` of the data files that no version from ``oldest_kept`` on lists.
 
         These are replaced files and those of stopped writers, but also those of writers that are still running.
         """
-        kept = self.file_list(*range(self.number(oldest_kept), self.newest() + 1))
-        unused = self._list(self._data).join(kept, "name", "anti")
-        return unused.select(F.concat(F.lit(f"{self._data}/"), "name").alias("location"), "size")
-
-    def _folder(self, version: int | str) -> str:
-        return f"{self._log}/" + (f"name-{quote(version, safe='')}" if isinstance(version, str) else f"{version:08d}")
+        oldest = self.number(oldest_kept)
+        added_since = _files_of(self._log.read(*range(oldest + 1, self.newest() + 1)))
+        unused = self._list(self._data).join(self.file_list(oldest).union(added_since), "name", "anti")
+        return unused.select(self._location(), "size")
 
-    def _note(self, version: int | str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self._folder(version)}/{_NOTE}"))
+    def _location(self) -> Column:
+        return F.concat(F.lit(f"{self._data}/"), "name").alias("location")
 
     def _list(self, folder: str) -> DataFrame:
         reader = self.spark.read.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True)
@@ -151,15 +174,6 @@ class Versions:
         unit = F.regexp_extract(name, "/unit=([^/]*)/", 1)
         return found.select(name.alias("name"), F.col("length").alias("size"), unit.alias("unit"))
 
-    def _publish(self, version: int | str, note: dict, listed: DataFrame | None = None) -> bool:
-        def fill(folder: str) -> None:
-            if listed is not None:
-                listed.hint("rebalance").write.parquet(f"{folder}/files")
-            dated = note | {"at": datetime.now(timezone.utc).isoformat()}
-            files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(dated))
-
-        return files.claim_folder(self.spark, self._folder(version), fill)
-
 
 def is_of_part(part: str) -> Column:
     """Tell the entries of a file list that belong to one table."""
@@ -173,3 +187,23 @@ def listed_name(file_path: Column | str) -> Column:
 
 def _write_folder() -> Column:
     return F.substring_index("name", "/", 2)
+
+
+def _files_of(entries: DataFrame) -> DataFrame:
+    return entries.where("name IS NOT NULL").select(*_FILE_COLUMNS)
+
+
+def _merged(*layers: DataFrame) -> DataFrame:
+    """Return one layer that has the effect of several, which are given lowest first."""
+    if len(layers) == 1:
+        return layers[0]
+    entries = reduce(DataFrame.union, (layer.withColumn("level", F.lit(level)) for level, layer in enumerate(layers)))
+    tombstones = entries.where("name IS NULL").groupBy("ended_part", "unit").agg(F.max("level").alias("level"))
+    is_ended = (
+        (F.substring_index(_write_folder(), "/part=", -1) == F.col("ended_part"))
+        & (F.col("unit") == F.col("ended_unit"))
+        & (F.col("level") < F.col("ended_at"))
+    )
+    listed = entries.where("name IS NOT NULL").drop("ended_part")
+    alive = listed.join(tombstones.toDF("ended_part", "ended_unit", "ended_at"), is_ended, "anti")
+    return alive.unionByName(tombstones, allowMissingColumns=True).drop("level")

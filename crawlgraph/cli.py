@@ -20,11 +20,13 @@ from crawlgraph.plans.link_store import LinkStore, compact_markers, merge_record
 from crawlgraph.plans.quarantine import audit_markers
 from crawlgraph.plans.repack import TARGET_BYTES, repack_archives
 from crawlgraph.plans.resume import BATCH_BYTES, ingest_resumably
+from crawlgraph.plans.summaries import follow_host_graph
 from crawlgraph.plans.takedown import prepare_takedown
 from crawlgraph.runtime import build_session, temporary_scratch
 from crawlgraph.sources.catalog import list_files
 from crawlgraph.sources.sinks import read_markers, write_markers
 from crawlgraph.sources.versions import VersionId, Versions
+from crawlgraph.sources.warc_format import load_warc, save_warc
 from crawlgraph.streaming.arrivals import LISTS_PER_BATCH, announce_archives, catch_up, read_arrivals
 from crawlgraph.streaming.ingest import ingest_arriving_archives, load_arriving_archives, metrics_path, watch_folder
 from crawlgraph.streaming.progress import batch_report, saved_progress
@@ -138,6 +140,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     write_markers(rows, options.output, "data_origin")
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a saved host graph up to date with a link store, reading only the files that have changed."""
+    edges = follow_host_graph(_store(spark, options), options.graph)
+    if options.output:
+        edges.write.parquet(options.output)
+
+
 def _takedown(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take domains out of a link store, write archives without them, and list the old files to remove."""
     prepare_takedown(options.domain, _archives(spark, options), _store(spark, options), options.output)
@@ -177,6 +186,11 @@ def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
     repack_archives(_archives(spark, options), options.output, options.target_bytes)
 
 
+def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the records that meet a condition to a folder of archives."""
+    save_warc(load_warc(_archives(spark, options), headers=True).where(options.where), options.output)
+
+
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Index the captures in archives by URL and time."""
     index_captures(_archives(spark, options), options.output)
@@ -300,6 +314,10 @@ def _add_store_commands(command: AddCommand) -> None:
     export.add_argument("--version", type=_version, help="number or name (default: the newest)")
     export.add_argument("--since", type=_version, metavar="VERSION", help="write only the changes, with signed copies")
 
+    follow = store_command("follow", _follow)
+    follow.add_argument("graph", help="folder in which the graph is kept")
+    follow.add_argument("--output", help="new folder for its edges as plain Parquet")
+
     takedown = command("takedown", _takedown)
     takedown.add_argument("inputs", nargs="+", metavar="input", help=_ARCHIVES)
     takedown.add_argument("store", help="folder of the link store")
@@ -325,6 +343,8 @@ def _add_archive_commands(command: AddCommand) -> None:
 
     archive_command("announce", _announce, "folder of the arrival lists")
     archive_command("index", _index, "folder of the new index")
+    collect = archive_command("collect", _collect, "folder of the collection")
+    collect.add_argument("--where", required=True, help="SQL condition on the columns of the records")
     repack = archive_command("repack", _repack, "folder for the new archives and the table of places")
     repack.add_argument("--origin", default="", help="label of the crawl, stored in the table of places")
     repack.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="unpacked bytes per new archive")

@@ -65,17 +65,19 @@ class LinkStore:
         """Read the error entries of a version, each with its ``archive``."""
         return read_errors(self.spark, self.versions.root, self.versions.number(version), archive="string")
 
-    def changes(self, since: VersionId, until: VersionId = None) -> DataFrame:
+    def changes(self, since: VersionId, until: VersionId = None, keys_of: RowFilter = lambda rows: rows) -> DataFrame:
         """Return each marker whose number differs between two versions, with the ``copies`` gained; negative if lost.
 
         Only the files that one version has and the other lacks are read, so a consumer pays for what has changed.
+        ``keys_of`` may turn each marker into other rows, which are then counted instead.
         """
         old, new = (self.versions.file_list(version).where(is_of_part(MARKERS)) for version in (since, until))
-        gained, lost = (
-            _stored_rows(self.versions, one.join(other, "name", "anti")).withColumn("sign", F.lit(sign))
-            for sign, one, other in ((1, new, old), (-1, old, new))
-        )
-        return gained.union(lost).groupBy(*MARKER_COLUMNS).agg(F.sum("sign").alias("copies")).where("copies != 0")
+
+        def signed(listed: DataFrame, sign: int) -> DataFrame:
+            markers = _stored_rows(self.versions, listed).select(*MARKER_COLUMNS)
+            return keys_of(markers).withColumn("copies", F.lit(sign))
+
+        return net_copies(signed(new.join(old, "name", "anti"), 1).union(signed(old.join(new, "name", "anti"), -1)))
 
     def add(self, markers: DataFrame) -> int:
         """Add markers that belong to no archive, and return the new version."""
@@ -189,6 +191,11 @@ def merge_records(records: DataFrame, store: str, errors_path: str, delivery: st
         target.merge(markers_of(events))
 
 
+def net_copies(signed: DataFrame) -> DataFrame:
+    """Add up the ``copies`` of rows that are otherwise equal, and leave out those that cancel."""
+    return signed.groupBy(*signed.drop("copies").columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+
 def _stored_rows(versions: Versions, listed: DataFrame) -> DataFrame:
     """Read the listed files with all that is stored about each marker, and with the ``file`` that holds it."""
     rows, file = versions.read_files(listed, "parquet", _STORED), F.col("_metadata.file_path").alias("file")

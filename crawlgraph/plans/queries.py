@@ -19,10 +19,11 @@ from crawlgraph.plans.link_store import LinkStore, compact_markers, merge_record
 from crawlgraph.plans.quarantine import audit_markers
 from crawlgraph.plans.repack import repack_archives
 from crawlgraph.plans.revisits import resolve_revisits
+from crawlgraph.plans.summaries import follow_host_graph
 from crawlgraph.plans.takedown import prepare_takedown
 from crawlgraph.runtime import at_the_same_time, scratch_path
 from crawlgraph.sources.manifests import read_manifests
-from crawlgraph.sources.reading import ScanOptions
+from crawlgraph.sources.reading import HEADER_COLUMNS, ScanOptions
 from crawlgraph.sources.sinks import read_errors, read_markers, write_markers
 from crawlgraph.sources.tables import (
     STORE_PREFIX,
@@ -33,9 +34,12 @@ from crawlgraph.sources.tables import (
     restore_manifests,
 )
 from crawlgraph.sources.warc import damage_report, read_warc, scan_archives
+from crawlgraph.sources.warc_format import load_warc, save_warc
 
 # 2024-04-01T00:00:00Z, which parts the archives into two deliveries.
 SECOND_DELIVERY = 1711929600
+# 2023-01-01T00:00:00Z, which parts the stored markers into two loads.
+SECOND_LOAD = 1672531200
 BANNED_DOMAINS = ("blogs.example", "zindora.example")
 
 
@@ -174,6 +178,24 @@ def host_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_archives(restore_archives(spark, data_dir), graph, "warc_files")
 
 
+def host_graph_follow(spark: SparkSession, data_dir: str, withdrawn_crawl: str = "wide-2023b") -> DataFrame:
+    """Keep a saved host graph in step with a link store through two loads and the withdrawal of a crawl."""
+    run, markers = scratch_path(spark, "follow"), load_markers(spark, data_dir)
+    store, is_early = LinkStore(spark, f"{run}/store"), F.col("date") < SECOND_LOAD
+    for due in (is_early, ~is_early):
+        store.add(markers.where(due))
+        follow_host_graph(store, f"{run}/graph")
+    store.delete(F.col("data_origin") == withdrawn_crawl)
+    return follow_host_graph(store, f"{run}/graph")
+
+
+def archive_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the responses and revisits as new archives, without the crawler's own records, and read them back."""
+    captures = load_warc(restore_archives(spark, data_dir), headers=True).where("warc_type IN ('response', 'revisit')")
+    written = save_warc(captures, scratch_path(spark, "collection")).withColumn("data_origin", F.lit(""))
+    return read_warc(written, fail_on_damage=True).select(*HEADER_COLUMNS, "content")
+
+
 def archive_repack(spark: SparkSession, data_dir: str, target_bytes: int = 250_000) -> DataFrame:
     """Rewrite the archives as sound ones of even size, and return each record's old and new place."""
     return repack_archives(restore_archives(spark, data_dir), scratch_path(spark, "repacked"), target_bytes)

@@ -1,4 +1,4 @@
-"""The format ``warc`` for ``spark.read`` and SQL, with filters pushed down to where archives are cut into records.
+"""The format ``warc`` for readers, writers and SQL, with filters pushed down to where archives are cut into records.
 
 Spark 4.1 keeps one reader for each ``load`` of a Python data source, with the filters that it pushed last, and
 uses it for every query on that DataFrame. A reader that applied just those would lose rows in a union or in a
@@ -24,10 +24,11 @@ from pyspark.sql.types import StructType
 
 from crawlgraph import files
 from crawlgraph.runtime import scratch_path
-from crawlgraph.sources.catalog import files_under
+from crawlgraph.sources.catalog import files_under, list_files
 from crawlgraph.sources.reading import HEADER_COLUMNS, SCAN_SCHEMA, ScanOptions, in_batches, range_rows
 from crawlgraph.sources.splitting import WHOLE_RANGE
 from crawlgraph.sources.warc import TASK_BYTES, plan_scan
+from crawlgraph.sources.warc_sink import BatchWriter, StreamWriter
 
 # The columns that are known before a payload is read.
 _FILTER_COLUMNS = ("file", "data_origin", "record_no", *HEADER_COLUMNS)
@@ -46,7 +47,7 @@ _NULL_TESTS = {"IsNull": operator.is_, "IsNotNull": operator.is_not, "EqualNullS
 
 
 def register_warc_format(spark: SparkSession) -> None:
-    """Make ``spark.read.format("warc")`` and ``USING warc`` known to the session, and turn its filter pushdown on."""
+    """Make ``format("warc")`` and ``USING warc`` known to the session, and turn its filter pushdown on."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(WarcFormat)
 
@@ -66,12 +67,24 @@ def load_warc(archives: DataFrame, **options: str | bool) -> DataFrame:
     return records.where(F.col("record_no") >= 0)
 
 
+def save_warc(records: DataFrame, path: str, **options: str | int) -> DataFrame:
+    """Append records to the archives under ``path``, and return the catalog of all that are there now."""
+    spark = records.sparkSession
+    register_warc_format(spark)
+    files.make_folder(spark, path)
+    records.write.format("warc").mode("append").options(**options).save(files.qualify(spark, path))
+    return list_files(spark, [path])
+
+
 class WarcFormat(ds.DataSource):
     """One row per complete record of the archives under an absolute path, or in the ``plan`` of :func:`load_warc`.
 
     Options: ``origin`` fills ``data_origin``; ``record_types`` is a comma-separated list of the types to keep;
     ``headers=true`` adds the map of all headers; ``content=false`` leaves out the payloads, as does a schema without
     that column; and ``fail_on_damage=true`` fails the job at a damaged archive instead of warning.
+
+    Rows of this kind can be appended to a path, by a batch or a stream; only ``content`` is required. Each task writes
+    its rows in order, gzipped per record, and starts a new archive once one has ``file_bytes``.
     """
 
     @classmethod
@@ -86,6 +99,14 @@ class WarcFormat(ds.DataSource):
     def reader(self, schema: StructType) -> ds.DataSourceReader:
         return (_PlanReader if "plan" in self.options else _FolderReader)(dict(self.options), to_arrow_schema(schema))
 
+    def writer(self, schema: StructType, overwrite: bool) -> BatchWriter:
+        _refuse(overwrite)
+        return BatchWriter(self.options, schema)
+
+    def streamWriter(self, schema: StructType, overwrite: bool) -> StreamWriter:
+        _refuse(overwrite)
+        return StreamWriter(self.options, schema)
+
 
 class _FolderReader(ds.DataSourceReader):
     """Lists a path itself, and gives each task whole archives."""
@@ -137,6 +158,11 @@ class _PlanReader(_FolderReader):
         return self.batches(pq.read_table(pa.BufferReader(files.read_whole(partition.value))).to_pylist(), notes)
 
 
+def _refuse(overwrite: bool) -> None:
+    if overwrite:
+        raise ValueError("the warc format only appends; it never removes an archive")
+
+
 def _flag(options: Mapping[str, str], name: str, default: bool) -> bool:
     return options.get(name, str(default)).lower() == "true"
 

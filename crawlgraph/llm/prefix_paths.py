@@ -1,5 +1,7 @@
 """Conversations as paths of prefix signatures, which stand for the texts in all later work.
 
+A *step* is a turn without its text: ``conv_id``, its ``depth`` from 1, a ``digest`` of role and text, and ``chars``.
+
 A *prefix* is a struct of its ``depth`` in turns, a 128-bit signature (``high``, ``low``) and the code points of its
 texts (``chars``). The signature is the XOR of a hash of each turn in its place, so it can be added up in parts.
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.llm.texts import text_digest, valid_text
 from crawlgraph.operators.skew import lookup, number_rows
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import materialize, materialize_counted
 
 LAYER_TURNS = 64
 
@@ -27,11 +29,35 @@ def empty_prefix() -> Column:
     return F.struct(*(F.lit(0).cast("long").alias(name) for name in ("depth", *_PARTS)))
 
 
-def conversation_paths(turns: DataFrame, layer_turns: int = LAYER_TURNS) -> DataFrame:
-    """Return ``conv_id`` and ``path`` for each layer of each conversation in ``conv_id, turn, role, text``."""
+def turn_steps(turns: DataFrame) -> DataFrame:
+    """Return the steps of the conversations in ``conv_id, turn, role, text``, as a written table.
+
+    Texts are hashed where they are read. Only if different turns share a number are they read again, to order these.
+    """
+    role, text = valid_text("role").alias("role"), valid_text("text").alias("text")
+    rows = turns.select(F.struct("conv_id", "turn").alias("place"), role, text).select(
+        "place",
+        F.concat(text_digest("role"), text_digest("text")).alias("digest"),
+        F.length("text").cast("long").alias("chars"),
+        F.spark_partition_id().alias("salt"),
+        F.struct("role", "text").alias("tie"),
+    )
+    hashed = materialize(rows.withColumn("tie", F.when(F.lit(False), F.col("tie"))), "turns")
+    differ = F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))
+    contested = hashed.groupBy("place").agg(differ.alias("differ")).where("differ")
+    ties, count = materialize_counted(contested.select("place"), "ties")
+    if count:
+        hashed = materialize(lookup(hashed, ties, "place", "anti").union(lookup(rows, ties, "place", "semi")), "turns")
+    keyed = hashed.withColumns({"conv": F.struct("place.conv_id"), "turn": F.col("place.turn")}).drop("place")
+    numbered = number_rows(keyed, ["conv"], ["turn", "tie", "salt"], "depth")
+    return materialize(numbered.select("conv.conv_id", "depth", "digest", "chars"), "steps")
+
+
+def conversation_paths(steps: DataFrame, layer_turns: int = LAYER_TURNS) -> DataFrame:
+    """Return ``conv_id`` and ``path`` for each layer of each conversation. The depths of its steps must have no gap."""
     depth = F.col("depth")
     hashes = {name: F.xxhash64(F.lit(name), depth, "digest") for name in ("high", "low")}
-    steps = _numbered(turns).withColumns(hashes | {"layer": F.floor((depth - 1) / layer_turns)})
+    steps = steps.withColumns(hashes | {"conv": F.struct("conv_id"), "layer": F.floor((depth - 1) / layer_turns)})
     steps = steps.withColumn("block", F.floor(F.col("layer") / _BLOCK_LAYERS))
 
     blocks = steps.groupBy("conv", "block").agg(*(total(name).alias(name) for name, total in _PARTS.items()))
@@ -49,21 +75,6 @@ def conversation_paths(turns: DataFrame, layer_turns: int = LAYER_TURNS) -> Data
     return steps.groupBy("conv", "block", "layer").agg(path.alias("path")).select("conv.conv_id", "path")
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Give each turn its ``depth``. A text goes through the sort only if it is needed to settle a tie."""
-    role, text = valid_text("role").alias("role"), valid_text("text").alias("text")
-    rows = turns.select(F.struct("conv_id", "turn").alias("place"), role, text)
-    ties = materialize(rows.groupBy("place").count().where(F.col("count") > 1), "ties")
-    narrow = lookup(rows, ties, "place", "left").select(
-        F.struct("place.conv_id").alias("conv"),
-        "place.turn",
-        F.when(F.col("count") > 1, F.struct("role", "text", F.spark_partition_id().alias("salt"))).alias("tie"),
-        F.concat(text_digest("role"), text_digest("text")).alias("digest"),
-        F.length("text").cast("long").alias("chars"),
-    )
-    return number_rows(materialize(narrow, "turns"), ["conv"], ["turn", "tie"], "depth").drop("turn", "tie")
-
-
 def _joined(depth: Column, first: Column, second: Column) -> Column:
     """Return the prefix that is made of two runs of turns. A null run is empty."""
     one, other = ({name: F.zeroifnull(run[name]) for name in _PARTS} for run in (first, second))

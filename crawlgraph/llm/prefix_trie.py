@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crawlgraph.graph.iteration import States, iterating
-from crawlgraph.llm.prefix_paths import LAYER_TURNS, conversation_paths, empty_prefix
+from crawlgraph.llm.prefix_paths import LAYER_TURNS, conversation_paths, empty_prefix, turn_steps
 from crawlgraph.llm.z_fast import end_of, insert_paths, locate, top_of
 from crawlgraph.operators.skew import lookup
 from crawlgraph.runtime import materialize, materialize_counted
@@ -45,18 +45,23 @@ def build_trie(turns: DataFrame, members: DataFrame | None = None, layer_turns:
     ``members`` may list more ids, of conversations without turns. Other columns are ignored, and an empty table
     gives a trie without nodes. ``layer_turns`` bounds the size of a row and changes no result.
     """
-    return _with_conversations(None, turns, members, layer_turns)
+    return trie_of_steps(turn_steps(turns), members, layer_turns)
+
+
+def trie_of_steps(steps: DataFrame, members: DataFrame | None = None, layer_turns: int = LAYER_TURNS) -> PrefixTrie:
+    """Like :func:`build_trie`, for :func:`~.prefix_paths.turn_steps`, which are far cheaper to move than texts."""
+    return _with_conversations(None, steps, members, layer_turns)
 
 
 def extend_trie(trie: PrefixTrie, turns: DataFrame) -> PrefixTrie:
     """Insert further conversations, with ids of their own, without reading the earlier ones again."""
-    added = _with_conversations(trie.nodes, turns, None, trie.layer_turns)
+    added = _with_conversations(trie.nodes, turn_steps(turns), None, trie.layer_turns)
     return added._replace(ends=trie.ends.union(added.ends))
 
 
 def shared_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
     """Return for each ``conv_id`` of ``turns`` the ``depth`` of its longest prefix that is in the trie."""
-    found = locate(trie.nodes, materialize(conversation_paths(turns, trie.layer_turns), "paths"))
+    found = locate(trie.nodes, materialize(conversation_paths(turn_steps(turns), trie.layer_turns), "paths"))
     depth = F.when(F.col("reached") > top_of("path")["depth"], F.col("reached")).otherwise(0)
     return found.groupBy("conv_id").agg(F.max(depth).alias("depth"))
 
@@ -105,14 +110,14 @@ def ending_digests(trie: PrefixTrie) -> DataFrame:
 
 
 def _with_conversations(
-    nodes: DataFrame | None, turns: DataFrame, members: DataFrame | None, layer_turns: int
+    nodes: DataFrame | None, steps: DataFrame, members: DataFrame | None, layer_turns: int
 ) -> PrefixTrie:
-    paths, count = materialize_counted(conversation_paths(turns, layer_turns), "paths")
+    paths, count = materialize_counted(conversation_paths(steps, layer_turns), "paths")
     ends = paths.select("conv_id", end_of("path").alias("node"))
     if members is not None:
         ends = ends.union(members.select("conv_id", empty_prefix()))
     ends = materialize(ends.groupBy("conv_id").agg(F.max("node").alias("node")), "ends")
-    with iterating(turns.sparkSession, count + (0 if nodes is None else nodes.count()), _PATH_WEIGHT):
+    with iterating(steps.sparkSession, count + (0 if nodes is None else nodes.count()), _PATH_WEIGHT):
         return PrefixTrie(insert_paths(nodes, paths), ends, layer_turns)
 
 

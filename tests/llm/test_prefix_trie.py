@@ -55,6 +55,20 @@ def test_odd_rows_and_a_conversation_over_many_layers(spark, monkeypatch):
     assert_is_trie_of(build_trie(turns, spark.range(8, 12).toDF("conv_id"), layer_turns=4), turn_rows, [10, 11])
 
 
+def test_only_the_texts_of_different_turns_with_one_number_are_sorted(spark, monkeypatch):
+    number_rows, sorted_texts = prefix_paths.number_rows, []
+
+    def watched(table, *how):
+        sorted_texts.extend(text for (text,) in table.select("tie.text").dropna().collect())
+        return number_rows(table, *how)
+
+    monkeypatch.setattr(prefix_paths, "number_rows", watched)
+    turn_rows = [*spelled(["ab", "c"]) * 2, (2, 0, "user", "z"), (2, 0, "user", "yy"), (2, 1, "user", "last")]
+    steps = prefix_paths.turn_steps(spark.createDataFrame(turn_rows, TURNS))
+    assert sorted(sorted_texts) == ["yy", "z"] and steps.count() == len(turn_rows)
+    assert_same_rows(steps.where("conv_id = 2").select("depth", "chars"), [(1, 2), (2, 1), (3, 4)])
+
+
 def test_no_conversations_no_turns_and_no_id(spark):
     nothing = spark.createDataFrame([], TURNS)
     assert expanded_nodes(build_trie(nothing)).collect() == []

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -34,6 +35,9 @@ _FEATURE_SLOTS = 1 << 16
 # The logit of a span about which nothing is known.
 _DOUBT = -0.5
 _RIDGE, _STEP_SIZE, _STEPS = 1.0, 0.3, 300
+# The kinds in which blanks and punctuation only group the characters.
+_GROUPED_KINDS = ("card", "phone", "iban", "ssn")
+_PSEUDONYM_BYTES, _LEAST_KEY_BYTES = 10, 16
 
 
 class SpanModel(NamedTuple):
@@ -92,20 +96,36 @@ def personal_data(text: Column | str, model: SpanModel, threshold: float = THRES
     return map_texts(text, find, "array<struct<kind string, start long, end long, by_rule boolean, score double>>")
 
 
-def redact(text: Column | str, model: SpanModel, threshold: float = THRESHOLD) -> Column:
-    """Replace the :func:`personal_data` by marks such as ``<EMAIL>``. Overlapping spans give the first one's mark."""
+def redact(text: Column | str, model: SpanModel, threshold: float = THRESHOLD, key: bytes | None = None) -> Column:
+    """Replace the :func:`personal_data` by marks such as ``<EMAIL>``. Overlapping spans give the first one's mark.
+
+    With a secret ``key``, a mark also has a pseudonym, as in ``<EMAIL:3fa9...>``. It is the same wherever the value
+    occurs, in any grouping of its digits and, except for secrets, in any case. That takes no table of values and no
+    shuffle. Whoever has the key can test a guess, so a key of under 16 bytes is refused.
+    """
+    if key is not None and len(key) < _LEAST_KEY_BYTES:
+        raise ValueError(f"a key must have at least {_LEAST_KEY_BYTES} bytes")
 
     def masked(whole: pa.Scalar, spans: Sequence[Candidate]) -> str:
         original, parts, copied = whole.as_py(), [], 0
         for kind, start, end, _, _ in _chosen(spans, model, threshold):
             if start >= copied:
-                parts += original[copied:start], f"<{kind.upper()}>"
+                parts += original[copied:start], _mark(kind, original[start:end], key)
             copied = max(copied, end)
         return "".join(parts) + original[copied:]
 
     return map_texts(text, lambda texts: pa.array(map(masked, texts, candidates(texts)), pa.string()), "string")
 
 
+def _mark(kind: str, value: str, key: bytes | None) -> str:
+    if key is None:
+        return f"<{kind.upper()}>"
+    if kind in _GROUPED_KINDS:
+        value = "".join(filter(str.isalnum, value))
+    named = f"{kind} {value if kind == 'secret' else value.casefold()}"
+    return f"<{kind.upper()}:{hmac.digest(key, named.encode(), 'sha256')[:_PSEUDONYM_BYTES].hex()}>"
+
+
 def _sample(spans: DataFrame, patterns: DataFrame, limit: int) -> pa.Table:
     """Take the spans of each pattern that draw the lowest lots. Its ``count`` tells which have no chance to."""
     lot = F.xxhash64("features") / 2.0**64 + 0.5

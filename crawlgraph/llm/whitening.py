@@ -85,12 +85,27 @@ def whiten(vector: Column | str, model: Whitening) -> Column:
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         matrix, usable = _usable_rows(vectors, len(mean))
-        offsets = pa.array(ragged.offsets_of(usable * projection.shape[1]), pa.int32())
-        return pa.ListArray.from_arrays(offsets, ((matrix - mean) @ projection).ravel(), mask=pa.array(~usable))
+        return _as_vectors((matrix - mean) @ projection, usable)
 
     return project(vector)
 
 
+def unwhiten(coordinates: Column | str, model: Whitening) -> Column:
+    """Return the vectors that have these whitened coordinates; null for those that are not usable.
+
+    With all components this undoes :func:`whiten` for the fitted vectors. With fewer it gives the nearest point that
+    they span, so the distance from the original tells what a shortened vector has lost. Missing coordinates are zero.
+    """
+    mean, axes = model.moments.mean, (model.components * np.sqrt(model.variances)).T
+
+    @F.arrow_udf("array<double>")
+    def restore(whitened: pa.Array) -> pa.Array:
+        matrix, usable = _usable_rows(whitened, len(axes))
+        return _as_vectors(matrix @ axes + mean, usable)
+
+    return restore(coordinates)
+
+
 def identity_error(vectors: DataFrame, model: Whitening, column: str = "embedding") -> float:
     """Measure the largest entry by which the covariance of the whitened ``vectors`` differs from the identity."""
     found = moments(vectors.select(whiten(column, model).alias("whitened")), "whitened")
@@ -201,5 +216,11 @@ def _usable_rows(vectors: pa.Array, width: int | None = None) -> tuple[np.ndarra
     return matrix, usable
 
 
+def _as_vectors(matrix: np.ndarray, usable: np.ndarray) -> pa.Array:
+    """Return the rows of a matrix in the ``usable`` places, and null in the others."""
+    offsets = pa.array(ragged.offsets_of(usable * matrix.shape[1]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~usable))
+
+
 def _width(vectors: pa.Array) -> int:
     return pc.max(vectors.value_lengths()).as_py() or 0

@@ -136,6 +136,16 @@ def test_redaction_counts_code_points_and_joins_overlaps(spark, model):
     assert rows(masked) == [("😀 é <EMAIL>, <PHONE> end",), ("please call <PHONE>.",), ("",), ("nothing",)]
 
 
+def test_a_value_has_one_pseudonym_for_each_key(spark, model):
+    texts = ["mail Ann@b.cd", "mail ann@B.cd", "mail bo@b.cd", "card 4111111111111111", "card 4111-1111-1111-1111"]
+    masked = (redact("text", model, key=letter * 16) for letter in (b"a", b"b"))
+    _, one, other = zip(*sorted(rows(documents(spark, texts).repartition(4).select("doc_id", *masked))))
+    assert all(re.fullmatch("(mail <EMAIL|card <CARD):[0-9a-f]{20}>", text) for text in one)
+    assert list(map(one.index, one)) == [0, 0, 2, 3, 3] and set(one).isdisjoint(other)
+    with pytest.raises(ValueError):
+        redact("text", model, key=b"")
+
+
 def test_copies_do_not_change_the_model(spark):
     texts = [planted(seed, ["Mary Oak"])[0] for seed in range(60)]
     once, often = (train_span_model(documents(spark, some)) for some in (texts, texts + texts[:2] * 200))
@@ -159,6 +169,13 @@ def test_the_documents_of_the_corpus(spark, data_dir):
     result, texts = assert_reports_the_rule_spans(spark, data_dir)
     plain = [doc_id for doc_id, text in texts.items() if not re.search("[0-9@]", text or "")]
     assert np.mean([result[doc_id].spans == "" for doc_id in plain]) > 0.99
+    # No rule covers access tokens, so only the learned model can find them.
+    tokens_found = [
+        f"secret:{match.start(1)}:{match.end(1)}" in result[doc_id].spans.split(",")
+        for doc_id, text in texts.items()
+        for match in re.finditer('"([0-9a-fA-F]{40})"', text or "")
+    ]
+    assert tokens_found and np.mean(tokens_found) >= 0.95
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *["+4 111 111 111 111 111"] * 2, "word " * 10**6 + "z@y.x"]])

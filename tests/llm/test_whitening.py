@@ -7,7 +7,7 @@ import pytest
 
 from crawlgraph.llm import queries
 from crawlgraph.llm.jacobi import eigenpairs, pivoted_cholesky
-from crawlgraph.llm.whitening import fit_whitening, identity_error, whiten
+from crawlgraph.llm.whitening import fit_whitening, identity_error, unwhiten, whiten
 from tests.helpers import rows, table_rows
 from tests.llm.samples import with_clashing_columns
 
@@ -100,3 +100,15 @@ def test_equal_eigenvalues_and_ragged_vectors(spark):
     whitened = [vector for (vector,) in rows(table.orderBy("vec_id").select(whiten("embedding", model)))]
     assert np.cov(np.array(whitened[:4]).T, bias=True) == pytest.approx(np.eye(2))
     assert whitened[4:] == [None] * len(UNUSABLE)
+
+
+def test_whitening_can_be_undone_up_to_the_dropped_variance(spark):
+    matrix = np.random.default_rng(3).normal(size=(60, 4)) @ np.triu(np.ones((4, 4))) + 100
+    table = spark.createDataFrame(list(enumerate([*matrix.tolist(), None])), "id long, embedding array<double>")
+    for kept in (4, 2, 0):
+        model = fit_whitening(table, components=kept)
+        round_trip = table.select("id", unwhiten(whiten("embedding", model), model))
+        *restored, missing = (vector for _, vector in sorted(round_trip.collect()))
+        dropped = np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[: 4 - kept].sum()
+        assert missing is None
+        assert ((restored - matrix) ** 2).sum(axis=1).mean() == pytest.approx(dropped, rel=1e-12, abs=1e-20)

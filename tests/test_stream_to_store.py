@@ -64,12 +64,12 @@ def test_a_batch_is_committed_once_on_whichever_side_of_the_commit_it_stops(spar
             raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patch.setattr(Versions, "commit", crash)
+            patch.setattr(Versions, "append", crash)
             run(tmp_path, WATCH)
 
     crash_after(lambda *_: None)
     assert store.versions.newest() == 0
-    crash_after(Versions.commit)
+    crash_after(Versions.append)
     assert markers_by_archive(store) == {"a": 2}
     run(tmp_path, "withdraw @store crawl")
     run(tmp_path, WATCH)

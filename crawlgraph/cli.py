@@ -22,7 +22,7 @@ from crawlgraph.plans.repack import TARGET_BYTES, repack_archives
 from crawlgraph.plans.resume import BATCH_BYTES, ingest_resumably
 from crawlgraph.plans.summaries import follow_host_graph
 from crawlgraph.plans.takedown import prepare_takedown
-from crawlgraph.runtime import build_session, temporary_scratch
+from crawlgraph.runtime import build_session, quick_listing, temporary_scratch
 from crawlgraph.sources.catalog import list_files
 from crawlgraph.sources.sinks import read_markers, write_markers
 from crawlgraph.sources.versions import VersionId, Versions
@@ -87,7 +87,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     how = options.origin, options.interval, _rules(options)
 
     def run(arrivals: DataFrame) -> None:
-        with saved_progress(spark, metrics_path(checkpoint if options.to_store else output)):
+        with quick_listing(spark), saved_progress(spark, metrics_path(checkpoint if options.to_store else output)):
             if options.to_store:
                 load_arriving_archives(arrivals, output, checkpoint, *how).awaitTermination()
             else:
@@ -277,7 +277,7 @@ def _add_ingest_commands(command: AddCommand) -> None:
     watch.add_argument("checkpoint", help="folder in which the stream keeps its progress")
     watch.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     source = watch.add_mutually_exclusive_group()
-    source.add_argument("--files-per-batch", type=int, default=1000, help="most archives in one batch")
+    source.add_argument("--files-per-batch", type=int, help="most archives in one batch (default: 2 GiB for each core)")
     source.add_argument("--lists", action="store_true", help="the folder holds the arrival lists 1, 2, ...")
     watch.add_argument("--lists-per-batch", type=int, default=LISTS_PER_BATCH, help="arrival lists in one batch")
     watch.add_argument("--to-store", action="store_true", help="commit markers and errors as versions of a link store")

@@ -22,6 +22,9 @@ from crawlgraph.sources.reading import HEADER_COLUMNS
 from crawlgraph.sources.sinks import batch_folder
 from crawlgraph.streaming.running import arrival_options, start_stream
 
+# About two archives of the usual size.
+BATCH_BYTES_PER_CORE = 2 << 30
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -82,15 +85,18 @@ def load_arriving_archives(
     return start_stream(arrivals, checkpoint, write_batch, interval=interval)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the ``location`` and ``size`` of the archives that appear, complete, anywhere under ``folder``.
 
+    Each batch takes seconds however little it holds, so it is bounded by bytes unless ``files_per_batch`` is given.
     Spark lists the whole folder at each trigger and remembers every file. Arrival lists have neither cost.
     """
     files.make_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    found = reader.options(**arrival_options(files_per_batch)).load(folder)
-    return found.select(F.col("path").alias("location"), F.col("length").alias("size"))
+    cores = spark.sparkContext.defaultParallelism
+    bound = (cores * BATCH_BYTES_PER_CORE, "Bytes") if files_per_batch is None else (files_per_batch, "Files")
+    found = reader.options(**arrival_options(*bound)).load(folder)
+    return found.select(F.col("path").alias("location"), F.col("length").alias("size")).coalesce(cores)
 
 
 def metrics_path(output: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgraph.plans.link_store import LinkStore
-from crawlgraph.runtime import scratch_path
+from crawlgraph.runtime import quick_listing, scratch_path
 from crawlgraph.schema import MARKER_COLUMNS
 from crawlgraph.sources.catalog import unpack_files
 from crawlgraph.sources.sinks import archive_name, read_markers
@@ -111,7 +111,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def _ingest_arrived(arrivals: DataFrame, catalog: DataFrame, run: str) -> None:
     folders = (f"{run}/{name}" for name in ("markers", "errors", "checkpoint"))
-    with saved_progress(arrivals.sparkSession, metrics_path(f"{run}/markers")):
+    with quick_listing(arrivals.sparkSession), saved_progress(arrivals.sparkSession, metrics_path(f"{run}/markers")):
         ingest_arriving_archives(arrivals, *folders, origin=catalog).awaitTermination()
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from crawlgraph import files
 from crawlgraph.plans.ingest import ingest_per_archive
 from crawlgraph.plans.link_store import LinkStore
-from crawlgraph.runtime import settings
+from crawlgraph.runtime import quick_listing, settings
+from crawlgraph.schema import ERROR_SCHEMA, extended
 from crawlgraph.sources import versions
+from crawlgraph.sources.sinks import read_errors, write_errors
 from crawlgraph.sources.small_files import parquet_folders, read_parquet_files
-from tests.helpers import archive_catalog, assert_same_rows, link, markers, rows, warc_record
+from crawlgraph.streaming.ingest import watch_folder
+from crawlgraph.streaming.running import start_stream
+from tests.helpers import archive_catalog, assert_same_rows, link, markers, rows, warc_record, write_files
 
 NAMES = ["plain", "a+b %[1]}", "c=d:%20é", "007", "{#'\"*?^\\"]
 # One link, one visit and one reject.
@@ -53,3 +57,22 @@ def test_the_small_files_of_a_store_stay_out_of_the_planned_scan(
     loaded = store.markers(path="string", archive="string").groupBy("path", "archive", "data_origin").count()
     assert_same_rows(loaded, [(None, "", "crawl", 3000), *((f"x/{name}", name, "crawl", 1) for name in NAMES)])
     assert rows(store.changes(2).select("tag", "copies")) == [("200", -len(NAMES))]
+
+
+def test_a_backlog_of_small_archives_is_one_batch_of_few_tasks(spark, tmp_path):
+    def note(arrived, batch):
+        batches.append((arrived.count(), arrived.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism))
+
+    batches = []
+    write_files(tmp_path / "in", {f"a{number}": ARCHIVE for number in range(1100)})
+    with quick_listing(spark):
+        start_stream(watch_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/checkpoint", note).awaitTermination()
+    assert batches == [(1100, True)]
+
+
+def test_the_log_of_a_batch_keeps_any_text_and_is_replaced_by_an_empty_one(spark, tmp_path):
+    entries = [(name, None, "type", 'é\n"\\ ', "") for name in (*NAMES, "")] * 2
+    errors = spark.createDataFrame(entries, extended(ERROR_SCHEMA, archive="string"))
+    for written, expected in ((errors, entries), (errors.limit(0), [])):
+        write_errors(written, f"{tmp_path}/log", f"{tmp_path}/out", 0)
+        assert_same_rows(read_errors(spark, f"{tmp_path}/log", archive="string"), expected)

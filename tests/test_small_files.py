@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlgraph import files
-from crawlgraph.plans.ingest import ingest_per_archive
+from crawlgraph.plans.ingest import ingest_manifests, ingest_per_archive
 from crawlgraph.plans.link_store import LinkStore
 from crawlgraph.runtime import quick_listing, settings
 from crawlgraph.schema import ERROR_SCHEMA, extended
 from crawlgraph.sources import versions
-from crawlgraph.sources.sinks import read_errors, write_errors
+from crawlgraph.sources.sinks import read_errors, read_markers, write_errors
 from crawlgraph.sources.small_files import parquet_folders, read_parquet_files
 from crawlgraph.streaming.ingest import watch_folder
 from crawlgraph.streaming.running import start_stream
@@ -76,3 +76,15 @@ def test_the_log_of_a_batch_keeps_any_text_and_is_replaced_by_an_empty_one(spark
     for written, expected in ((errors, entries), (errors.limit(0), [])):
         write_errors(written, f"{tmp_path}/log", f"{tmp_path}/out", 0)
         assert_same_rows(read_errors(spark, f"{tmp_path}/log", archive="string"), expected)
+
+
+def test_listed_archives_are_committed_without_a_search_of_their_folders(spark, archives, tmp_path, monkeypatch):
+    monkeypatch.delattr(versions.Versions, "_list")
+    lines = "\n".join((*NAMES, "gone")).encode()
+    manifests = archive_catalog(spark, tmp_path / "lists", {"list": lines})
+    ingest_manifests(manifests, "x/", f"{tmp_path}/out", f"{tmp_path}/log", archives)
+    written = read_markers(spark, f"{tmp_path}/out", archive="string").select("archive")
+    assert_same_rows(written, [(name,) for name in NAMES] * 2)
+    logged = read_errors(spark, f"{tmp_path}/log", archive="string").select("archive", "Message")
+    assert_same_rows(logged, [("gone", "x/gone"), *((name, "never") for name in NAMES)])
+    assert len(list((tmp_path / "out/_data").rglob("*.gz.parquet"))) == len(NAMES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlgraph.analytics.views import is_capture, is_link, is_visit, latest_visits, links_in, live_pages
 from crawlgraph.operators.skew import lookup
 from crawlgraph.operators.timeline import consecutive_runs, sequenced
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import materialize, small_tasks
 
 
 def capture_sequence(markers: DataFrame) -> DataFrame:
@@ -47,6 +47,11 @@ def link_churn(markers: DataFrame) -> DataFrame:
 
     Every link is counted at its own capture and at the next, so no link set is ever gathered.
     """
+    with small_tasks(markers.sparkSession, 2 * markers.count()):
+        return materialize(_churn(markers), "churn")
+
+
+def _churn(markers: DataFrame) -> DataFrame:
     captures = materialize(capture_sequence(markers).drop("ordinal"), "captures")
     capture = ["source", "date"]
     links = lookup(markers.where(is_link()).select(*capture, "link"), captures.drop("previous_date"), capture)

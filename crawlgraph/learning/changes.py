@@ -11,7 +11,7 @@ from crawlgraph.functions.urls import url_host
 from crawlgraph.learning.classifier import Scored, feature_vector, fit_save_and_score, roc_auc
 from crawlgraph.operators.skew import lookup
 from crawlgraph.operators.timeline import sum_before, with_running
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import materialize, materialize_counted, small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,13 @@ def forecast_changes(markers: DataFrame, cutoff: int, model_path: str) -> Scored
         (F.col("date") - F.col("previous_date")).alias("gap"),
         (F.col("removed") + F.col("kept")).alias("previous_links"),
     )
-    examples = described = materialize(examples, "recaptures")
+    examples, count = materialize_counted(examples, "recaptures")
+    described = examples
     for key in ("source", "host"):
         described = lookup(described, _history(examples, key), [key, "date"])
-    described = materialize(described.select("source", "date", "label", feature_vector(_features())), "change-features")
+    described = described.select("source", "date", "label", feature_vector(_features()))
+    with small_tasks(markers.sparkSession, count):
+        described = materialize(described, "change-features")
 
     training, later = described.where(F.col("date") < cutoff), described.where(F.col("date") >= cutoff)
     scored = fit_save_and_score(training, later, ["source", "date"], model_path)

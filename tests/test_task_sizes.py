@@ -7,6 +7,7 @@ import pytest
 
 from crawlgraph import runtime
 from crawlgraph.analytics.history import link_churn
+from crawlgraph.learning.changes import forecast_changes
 from crawlgraph.runtime import materialize, settings
 from tests.helpers import assert_same_rows, link, markers, visit
 
@@ -53,3 +54,9 @@ def test_link_churn_is_counted_in_small_tasks(stored, in_small_tasks):
     with in_small_tasks():
         churn = link_churn(stored).collect()
     assert_same_rows(churn, [(page, date, date - 1, 1, 1, 2, 0.5) for page in PAGES for date in (1, 2)])
+
+
+def test_the_examples_of_a_forecast_are_made_in_small_tasks(stored, in_small_tasks, tmp_path):
+    with in_small_tasks():
+        forecasts = forecast_changes(stored, 2, f"{tmp_path}/model").rows.collect()
+    assert_same_rows(forecasts, [(page, 2, True, 0.5) for page in PAGES])

@@ -8,6 +8,7 @@ import pytest
 from crawlgraph import runtime
 from crawlgraph.analytics.history import link_churn
 from crawlgraph.learning.changes import forecast_changes
+from crawlgraph.plans.link_store import compact_markers
 from crawlgraph.runtime import materialize, settings
 from tests.helpers import assert_same_rows, link, markers, visit
 
@@ -60,3 +61,9 @@ def test_the_examples_of_a_forecast_are_made_in_small_tasks(stored, in_small_tas
     with in_small_tasks():
         forecasts = forecast_changes(stored, 2, f"{tmp_path}/model").rows.collect()
     assert_same_rows(forecasts, [(page, 2, True, 0.5) for page in PAGES])
+
+
+def test_markers_are_compacted_in_small_tasks(stored, in_small_tasks, tmp_path):
+    with in_small_tasks():
+        compacted = compact_markers(stored.union(stored), f"{tmp_path}/store")
+    assert_same_rows(compacted, STORED)

@@ -21,7 +21,7 @@ from crawlgraph.plans.repack import repack_archives
 from crawlgraph.plans.revisits import resolve_revisits
 from crawlgraph.plans.summaries import follow_host_graph
 from crawlgraph.plans.takedown import prepare_takedown
-from crawlgraph.runtime import at_the_same_time, scratch_path
+from crawlgraph.runtime import at_the_same_time, materialize, scratch_path
 from crawlgraph.sources.manifests import read_manifests
 from crawlgraph.sources.reading import HEADER_COLUMNS, ScanOptions
 from crawlgraph.sources.sinks import read_errors, read_markers, write_markers
@@ -130,7 +130,9 @@ def markers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the markers that a merge of the archive records adds to the link store or takes from it."""
-    return _merged_store(spark, data_dir).changes(since=1)
+    store = _merged_store(spark, data_dir)
+    with store.sized_for_changes(since=1):
+        return materialize(store.changes(since=1), "changes")
 
 
 def markers_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

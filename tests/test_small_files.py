@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from crawlgraph import files
 from crawlgraph.plans.ingest import ingest_manifests, ingest_per_archive
-from crawlgraph.plans.link_store import LinkStore
+from crawlgraph.plans.link_store import LinkStore, merge_records
 from crawlgraph.runtime import quick_listing, settings
 from crawlgraph.schema import ERROR_SCHEMA, extended
 from crawlgraph.sources import versions
 from crawlgraph.sources.sinks import read_errors, read_markers, write_errors
 from crawlgraph.sources.small_files import parquet_folders, read_parquet_files
+from crawlgraph.sources.tables import TABLE_SCHEMAS
 from crawlgraph.streaming.ingest import watch_folder
 from crawlgraph.streaming.running import start_stream
 from tests.helpers import archive_catalog, assert_same_rows, link, markers, rows, warc_record, write_files
@@ -88,3 +89,13 @@ def test_listed_archives_are_committed_without_a_search_of_their_folders(spark,
     logged = read_errors(spark, f"{tmp_path}/log", archive="string").select("archive", "Message")
     assert_same_rows(logged, [("gone", "x/gone"), *((name, "never") for name in NAMES)])
     assert len(list((tmp_path / "out/_data").rglob("*.gz.parquet"))) == len(NAMES)
+
+
+def test_a_merge_logs_the_rejects_of_an_archive_in_one_file(spark, tmp_path):
+    rejected = ("crawl", None, "response", "application/http", "never", "http://a.test", b"")
+    delivered = [(number, f"x/a{number % 3}", number, *rejected) for number in range(90)]
+    records = spark.createDataFrame(delivered, TABLE_SCHEMAS["warc_records"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        merge_records(records, f"{tmp_path}/store", f"{tmp_path}/log", "monday")
+    assert len(list((tmp_path / "log").rglob("part-*"))) == 3
+    assert read_errors(spark, f"{tmp_path}/log").count() == 90

@@ -46,8 +46,9 @@ class Summary:
                 return until
             below, taken_in = split_layers(self._log.layers(step))
             counts = net_copies(self._store.changes(since, until, self._keys_of).union(self._log.read(*taken_in)))
-            if self._log.publish(step + 1, {"subject": self._subject, "version": until}, counts, below):
-                return until
+            with self._store.sized_for_changes(since, until):
+                if self._log.publish(step + 1, {"subject": self._subject, "version": until}, counts, below):
+                    return until
 
     def read(self) -> DataFrame:
         """Return the counts as of the last refresh."""

@@ -8,7 +8,9 @@ import pytest
 from crawlgraph import runtime
 from crawlgraph.analytics.history import link_churn
 from crawlgraph.learning.changes import forecast_changes
-from crawlgraph.plans.link_store import compact_markers
+from crawlgraph.plans import link_store
+from crawlgraph.plans.link_store import LinkStore, compact_markers
+from crawlgraph.plans.summaries import follow_host_graph
 from crawlgraph.runtime import materialize, settings
 from tests.helpers import assert_same_rows, link, markers, visit
 
@@ -67,3 +69,22 @@ def test_markers_are_compacted_in_small_tasks(stored, in_small_tasks, tmp_path):
     with in_small_tasks():
         compacted = compact_markers(stored.union(stored), f"{tmp_path}/store")
     assert_same_rows(compacted, STORED)
+
+
+def test_a_host_graph_follows_in_small_tasks(spark, stored, in_small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(link_store, "STORED_MARKER_BYTES", 1)
+    store = LinkStore(spark, f"{tmp_path}/store")
+    store.add(stored)
+    with in_small_tasks():
+        edges = follow_host_graph(store, f"{tmp_path}/graph").collect()
+    counts = list(enumerate((1, 2, 3, 2, 1)))
+    assert_same_rows(edges, [(page[7:], f"t{target}.test", links, 1) for page in PAGES for target, links in counts])
+
+
+def test_a_load_cuts_a_large_file_into_small_tasks(spark, stored, tmp_path, monkeypatch):
+    monkeypatch.setitem(runtime.SMALL_TASK_BYTES, "spark.sql.files.maxPartitionBytes", 1000)
+    stored.write.option("parquet.block.size", 1000).parquet(f"{tmp_path}/table")
+    store = LinkStore(spark, f"{tmp_path}/store")
+    store.add(spark.read.parquet(f"{tmp_path}/table"))
+    assert len(store.markers().inputFiles()) > 3
+    assert_same_rows(store.markers(), STORED)

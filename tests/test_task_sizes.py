@@ -88,3 +88,12 @@ def test_a_load_cuts_a_large_file_into_small_tasks(spark, stored, tmp_path, monk
     store.add(spark.read.parquet(f"{tmp_path}/table"))
     assert len(store.markers().inputFiles()) > 3
     assert_same_rows(store.markers(), STORED)
+
+
+def test_a_merge_rewrites_files_in_small_tasks(spark, stored, in_small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(link_store, "STORED_MARKER_BYTES", 1)
+    store, delivered = LinkStore(spark, f"{tmp_path}/store"), [visit(page, 0, "404") for page in PAGES]
+    store.add(stored)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), in_small_tasks():
+        store.merge(markers(spark, delivered).coalesce(1))
+    assert_same_rows(store.markers(), [*delivered, *(row for row in STORED if row[0])])

@@ -20,7 +20,7 @@ from crawlgraph.functions.text import bind
 from crawlgraph.functions.urls import url_host
 from crawlgraph.operators.urls import with_source
 from crawlgraph.plans.link_store import LinkStore
-from crawlgraph.runtime import materialize, save_table
+from crawlgraph.runtime import materialize, save_table, small_batches
 from crawlgraph.sources.catalog import CATALOG_SCHEMA
 from crawlgraph.sources.reading import ScanOptions
 from crawlgraph.sources.warc import read_warc, scan_archives
@@ -62,7 +62,8 @@ def prepare_takedown(domains: Collection[str], archives: DataFrame, store: LinkS
     unchecked = save_table(unchecked, f"{output}/unchecked")
 
     affected = materialize(archives.join(inspected.where("banned > 0"), "path", "semi"), "catalog")
-    replacements = materialize(_replacements(affected, is_banned, f"{output}/archives"), "catalog")
+    with small_batches(archives.sparkSession):
+        replacements = materialize(_replacements(affected, is_banned, f"{output}/archives"), "catalog")
     read_back = read_warc(replacements.withColumn("data_origin", F.lit("")), fail_on_damage=True, content=False)
     counted = inspected.join(read_back.groupBy(F.col("file").alias("path")).count(), "path", "left")
     kept = F.when(F.col("banned") > 0, F.zeroifnull("count")).otherwise(F.col("records"))

@@ -5,8 +5,9 @@ from collections import Counter
 from pathlib import Path
 
 from crawlgraph.cli import main
-from crawlgraph.plans import queries
+from crawlgraph.plans import queries, takedown
 from crawlgraph.plans.link_store import LinkStore
+from crawlgraph.sources import catalog
 from tests.helpers import assert_same_rows, link, markers, rows, table_rows, visit, warc_record, write_files
 from tests.models import records, urls
 
@@ -57,3 +58,23 @@ def test_the_receipt_for_the_supplied_stores(spark, data_dir):
         expected.append(("markers", crawl, *counts(verdicts)))
     assert {row[0] for row in expected if row[2]} == {"archives", "markers"}
     assert_same_rows(queries.takedown_plan(spark, data_dir), expected)
+
+
+def test_files_and_records_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def bounded(write):
+        def checked(batch):
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return lambda batches: write(map(checked, batches))
+
+    monkeypatch.setattr(catalog, "_write_files", bounded(catalog._write_files))
+    monkeypatch.setattr(takedown, "_write_archives", bounded(takedown._write_archives))
+    kept = warc_record(payload=b"x" * 100_000)
+    contents = {"mixed": gzip.compress(warc_record("http://bad.test") + kept * 60)} | {str(n): kept for n in range(60)}
+    table = spark.createDataFrame([(*item, "crawl") for item in contents.items()], ["path", "content", "data_origin"])
+    archives, store = catalog.unpack_files(table.coalesce(1), f"{tmp_path}/in"), LinkStore(spark, f"{tmp_path}/store")
+    store.add(markers(spark, [visit("http://a.test")]))
+    receipt = takedown.prepare_takedown(["bad.test"], archives, store, f"{tmp_path}/out").receipt
+    assert rows(receipt.where("banned > 0")) == [("archives", "mixed", 1, 60)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlgraph import files
+from crawlgraph.plans.drafts import Draft
 from crawlgraph.plans.ingest import ingest_manifests, ingest_per_archive
 from crawlgraph.plans.link_store import LinkStore, merge_records
 from crawlgraph.runtime import quick_listing, settings
@@ -99,3 +100,10 @@ def test_a_merge_logs_the_rejects_of_an_archive_in_one_file(spark, tmp_path):
         merge_records(records, f"{tmp_path}/store", f"{tmp_path}/log", "monday")
     assert len(list((tmp_path / "log").rglob("part-*"))) == 3
     assert read_errors(spark, f"{tmp_path}/log").count() == 90
+
+
+def test_a_load_counts_its_markers_without_a_search_of_their_folders(spark, archives, tmp_path, monkeypatch):
+    monkeypatch.delattr(Draft, "markers")
+    ingest_per_archive(archives, f"{tmp_path}/store", metrics_path=f"{tmp_path}/metrics")
+    metrics = spark.read.parquet(f"{tmp_path}/metrics")
+    assert_same_rows(metrics, [(f"x/{name}", 2, 1, 1, 1, 0, 0, False) for name in NAMES])

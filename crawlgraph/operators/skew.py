Compact ordinary fetches in the sort that stores them

Symptom: markers_compaction shuffled whole markers twice, to count copies and to sort them, and read the first shuffle three times.
Evidence: on 51 MB of markers, the count wrote 305 MB that was read for repeated rows, for range sampling and for the sort, which wrote 295 MB more.
Fix: one range shuffle in storage order lines up the copies and windows drop the repeats; a narrow count first sends fetches with over 20,000 rows or several hosts through the counting plan as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 808 s, shuffle 6.84 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 111 -> 84 MB; at 6 GB of input CPU 4724 -> 3530 s, shuffle 42.41 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 12.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 264 -> 168 MB; with hot keys, at 1 GB of input CPU 860 -> 834 s, shuffle 6.80 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.94 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 110 -> 84 MB.

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from crawlgraph.runtime import materialize, partitions_for
 
+# A key with more rows than this is hot: they would be more than a tenth of a small task.
+HOT_KEY_ROWS = 20_000
+
 # ``monotonically_increasing_id`` keeps the partition number above this many bits.
 _ROW_BITS = 33
 _TILE_ROWS = 1000
@@ -39,6 +42,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     return joined.select(F.inline(key_row).alias(*stand_ins), "*").drop(*keys, "_found").withColumnsRenamed(stand_ins)
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """Return a short stand-in for ``keys``, named ``_hash``, which null keys have too."""
+    return F.xxhash64(*keys).alias("_hash")
+
+
+def split_off(df: DataFrame, keys: Sequence[str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose :func:`key_hash` is not ``listed``, and then the others. No key is in both parts.
+
+    The others are meant to be few. They are written aside, so that using them does not scan ``df`` again.
+    """
+    hashes = materialize(listed.select("_hash"), "hashes")
+    hashed = df.select("*", key_hash(keys))
+    unlisted, others = (lookup(hashed, hashes, "_hash", how).drop("_hash") for how in ("anti", "semi"))
+    return unlisted, materialize(others, "split-off")
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """Keep the first ``limit`` rows of each group, numbered from 1 in ``rank``.
 

@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlgraph import files
 from crawlgraph.analytics.views import is_capture
 from crawlgraph.operators.events import errors_of, markers_of, record_events
 from crawlgraph.operators.responses import http_responses
-from crawlgraph.operators.skew import lookup, top_per_group
-from crawlgraph.runtime import materialize, materialize_counted, settings, small_tasks, staged
+from crawlgraph.operators.skew import HOT_KEY_ROWS, key_hash, lookup, split_off, top_per_group
+from crawlgraph.runtime import materialize, materialize_counted, settings, small_partitions_for, small_tasks, staged
 from crawlgraph.schema import MARKER_COLUMNS, MARKER_SCHEMA, extended
 from crawlgraph.sources.sinks import (
     MARKERS,
@@ -175,11 +175,42 @@ def compact_markers(markers: DataFrame, output: str, copies_per_task: int = COPI
     store = LinkStore(markers.sparkSession, output)
     if store.versions.newest():
         raise FileExistsError(f"{output} already exists")
-    with small_tasks(store.spark, markers.count()):
-        return store.markers(store.add(_compacted(markers, copies_per_task)))
+    rows = markers.count()
+    with small_tasks(store.spark, rows):
+        ordinary, scattered = split_off(markers, FETCH, _scattered_fetches(markers, min(HOT_KEY_ROWS, copies_per_task)))
+        in_order = _compacted_in_order(ordinary, small_partitions_for(store.spark, rows))
+        return store.markers(store.add(in_order.union(_compacted(scattered, copies_per_task))))
+
+
+def _scattered_fetches(markers: DataFrame, most_rows: int) -> DataFrame:
+    """List the fetches that no one task of a sort can take: those with too many rows, or with several hosts."""
+    hosts = markers.groupBy(key_hash(FETCH), "source_host").count()
+    fetches = hosts.groupBy("_hash").agg(F.sum("count").alias("rows"), F.count("*").alias("hosts"))
+    return fetches.where((F.col("rows") > most_rows) | (F.col("hosts") > 1))
+
+
+def _compacted_in_order(markers: DataFrame, partitions: int) -> DataFrame:
+    """Compact small fetches of one host each in the sort that storing them needs anyway, which lines up all copies."""
+    place = _CLUSTERING[:-1]
+    fetch = Window.partitionBy(*place)
+    in_order = fetch.orderBy("link", *(name for name in MARKER_COLUMNS if name not in _CLUSTERING))
+    earlier_copies = F.row_number().over(in_order) - F.rank().over(in_order)
+    copy = F.col("copy")
+    # Rows with a null in their key belong to no fetch, so nothing shows that they were loaded again.
+    has_key = F.col("data_origin").isNotNull() & F.col("source").isNotNull() & F.col("date").isNotNull()
+    loads = F.max(F.when(is_capture() & has_key, copy + 1).otherwise(1)).over(fetch)
+    return (
+        markers.repartitionByRange(partitions, *place)
+        .withColumn("copy", earlier_copies)
+        .withColumn("loads", loads)
+        .where(F.when(F.col("link") == "", copy == 0).otherwise(copy % F.col("loads") == 0))
+        .select(*MARKER_COLUMNS)
+        .sortWithinPartitions(*_CLUSTERING)
+    )
 
 
 def _compacted(markers: DataFrame, copies_per_task: int) -> DataFrame:
+    """Compact fetches of any size and shape, by counting each row's copies before they are moved."""
     counted = markers.groupBy(*MARKER_COLUMNS).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     reloaded = counted.where(is_capture() & (copies > 1)).groupBy(*FETCH).agg(F.max("copies").alias("loads"))

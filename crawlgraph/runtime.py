@@ -65,6 +65,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(MIN_PARTITIONS, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
 
 
+def small_partitions_for(spark: SparkSession, rows: int) -> int:
+    """Like :func:`partitions_for`, for rows as wide as markers."""
+    return max(partitions_for(spark, rows), math.ceil(rows / SMALL_TASK_ROWS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure that checkpoints can be written."""
     context = spark.sparkContext

Find link lifetimes after one shuffle by page

Symptom: link_lifetimes shuffled every link three times, for the join to its capture, the distinct and the runs, and then shuffled the runs again.
Evidence: on 51 MB of markers, the three shuffles after the join wrote 117, 162 and 54 MB, although every step has the page among its keys.
Fix: links and captures are partitioned by page once and stay there for the join, the distinct and the runs, which now need only a sort; pages with over 20,000 rows are still spread over tasks at each step.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 606 -> 492 s, shuffle 5.24 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.16 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 747 -> 113 MB; at 6 GB of input CPU 2377 -> 1879 s, shuffle 31.73 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 8.92 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 675 -> 168 MB; with hot keys, at 1 GB of input CPU 600 -> 478 s, shuffle 4.38 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.12 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 742 -> 109 MB.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.analytics.views import is_capture, is_link, is_visit, latest_visits, links_in, live_pages
-from crawlgraph.operators.skew import lookup
-from crawlgraph.operators.timeline import consecutive_runs, sequenced
+from crawlgraph.operators.skew import lookup, lookup_in_place, per_key
+from crawlgraph.operators.timeline import RUN_BLOCK, consecutive_runs, sequenced
 from crawlgraph.runtime import materialize, small_tasks
 
 
@@ -31,8 +31,15 @@ def page_status_history(markers: DataFrame) -> DataFrame:
 
 def link_lifetimes(markers: DataFrame) -> DataFrame:
     """Return each run of consecutive captures in which a page held a link, and the capture that lacked it next."""
-    sightings = links_in(markers.where(is_link()), capture_sequence(markers).drop("previous_date"), "link")
-    return consecutive_runs(sightings, ["source", "link"]).select(
+    rows = markers.count()
+    with small_tasks(markers.sparkSession, rows):
+        captures = materialize(capture_sequence(markers).drop("previous_date"), "captures")
+    return per_key([markers.where(is_link()).select("source", "date", "link"), captures], "source", _lifetimes, rows)
+
+
+def _lifetimes(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
+    sightings = links_in(links, captures, "link", join=lookup if hot else lookup_in_place)
+    return consecutive_runs(sightings, ["source", "link"], RUN_BLOCK if hot else None).select(
         "source",
         "link",
         F.col("first_date").alias("first_seen"),

@@ -5,6 +5,8 @@
 * A page is *live* if its latest visit is a capture.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +69,9 @@ def newest_captures(markers: DataFrame) -> DataFrame:
     return markers.where(is_capture()).groupBy("source").agg(F.max("date").alias("date"))
 
 
-def links_in(links: DataFrame, captures: DataFrame, *columns: str) -> DataFrame:
+def links_in(links: DataFrame, captures: DataFrame, *columns: str, join: Callable = lookup) -> DataFrame:
     """Return the distinct ``columns`` of the links that the given captures hold, with the captures' own columns."""
-    return lookup(links.select("source", "date", *columns), captures, ["source", "date"]).distinct()
+    return join(links.select("source", "date", *columns), captures, ["source", "date"]).distinct()
 
 
 def cross_host_links(markers: DataFrame, tag: str = "a") -> DataFrame:

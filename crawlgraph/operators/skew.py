@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlgraph.runtime import materialize, partitions_for
+from crawlgraph.runtime import joins_in_place, materialize, partitions_for, small_partitions_for, small_tasks
 
 # A key with more rows than this is hot: they would be more than a tenth of a small task.
 HOT_KEY_ROWS = 20_000
@@ -42,22 +43,44 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     return joined.select(F.inline(key_row).alias(*stand_ins), "*").drop(*keys, "_found").withColumnsRenamed(stand_ins)
 
 
+def lookup_in_place(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join sides that lie in small partitions without hot keys, so that later steps can reuse that partitioning."""
+    return facts.join(dimension.hint("shuffle_hash"), list(keys), how)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """Return a short stand-in for ``keys``, named ``_hash``, which null keys have too."""
     return F.xxhash64(*keys).alias("_hash")
 
 
-def split_off(df: DataFrame, keys: Sequence[str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the rows whose :func:`key_hash` is not ``listed``, and then the others. No key is in both parts.
+def split_off(df: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose :func:`key_hash` is not among ``hashes``, and then the others. No key is in both parts.
 
     The others are meant to be few. They are written aside, so that using them does not scan ``df`` again.
     """
-    hashes = materialize(listed.select("_hash"), "hashes")
     hashed = df.select("*", key_hash(keys))
     unlisted, others = (lookup(hashed, hashes, "_hash", how).drop("_hash") for how in ("anti", "semi"))
     return unlisted, materialize(others, "split-off")
 
 
+def per_key(tables: Sequence[DataFrame], key: str, report: Callable[..., DataFrame], rows: int) -> DataFrame:
+    """Compute and return ``report(*tables, hot)``, which has ``key`` among the keys of each grouping, window and join.
+
+    The tables are shuffled by that key once and stay in place for all steps. That would pile a hot key up in one
+    task, so the rows of those are reported on apart, with ``hot`` set. ``rows`` is the most that a step handles.
+    """
+    spark = tables[0].sparkSession
+    partitions = small_partitions_for(spark, rows)
+    sizes = reduce(DataFrame.union, (table.select(key_hash([key])) for table in tables)).groupBy("_hash").count()
+    with small_tasks(spark, rows):
+        hot_keys = materialize(sizes.where(F.col("count") > HOT_KEY_ROWS).select("_hash"), "hot-keys")
+        ordinary, hot = zip(*(split_off(table, [key], hot_keys) for table in tables))
+        spread = materialize(report(*hot, hot=True), "report")
+        with joins_in_place(spark, partitions):
+            in_place = report(*(table.repartition(partitions, key) for table in ordinary), hot=False)
+            return materialize(in_place, "report").union(spread)
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """Keep the first ``limit`` rows of each group, numbered from 1 in ``rank``.
 

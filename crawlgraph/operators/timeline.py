@@ -88,12 +88,13 @@ def nearest_visits(moments: DataFrame, visits: DataFrame, keys: Sequence[str]) -
     return around.where("asked").select(*keys, "date", *sides)
 
 
-def consecutive_runs(observations: DataFrame, keys: Sequence[str], block: int = RUN_BLOCK) -> DataFrame:
+def consecutive_runs(observations: DataFrame, keys: Sequence[str], block: int | None = RUN_BLOCK) -> DataFrame:
     """Merge :func:`sequenced` observations with equal ``keys`` and consecutive ordinals into runs.
 
     Each run has its ``first_date``, ``last_date``, ``length`` and the ``next_date`` of its last
     observation. Runs are found within blocks of ordinals first; only those that touch the edge of
-    a block, at most two for each, then meet the others of their key.
+    a block, at most two for each, then meet the others of their key. Keys that are known to have few
+    observations need no ``block``.
     """
     first, last = F.col("first"), F.col("first") + F.col("length") - 1
     single = observations.select(
@@ -104,27 +105,28 @@ def consecutive_runs(observations: DataFrame, keys: Sequence[str], block: int =
         F.col("date").alias("last_date"),
         "next_date",
     )
+    if block is None:
+        return _merge_adjacent(single, keys, F.lit(0)).drop("first")
     within_blocks = _merge_adjacent(single, keys, F.floor(first / block))
     at_edge = (first % block == 0) | (last % block == block - 1)
     return _merge_adjacent(within_blocks, keys, F.when(at_edge, -1).otherwise(first)).drop("first")
 
 
 def _merge_adjacent(runs: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
-    # Adjacent runs, and only these, have the same number of missing ordinals before them.
-    covered = F.sum("length").over(Window.partitionBy(*keys, "_part").orderBy("first")) - F.col("length")
-    is_closed = F.count("next_date") == F.count("*")
+    in_order = Window.partitionBy(*keys, "_part").orderBy("first")
+    first, beyond = F.col("first"), F.col("first") + F.col("length")
+    opens, closes = F.col("_opens"), F.col("_closes")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = {name: F.max(F.when(opens, F.col(name))).over(so_far) for name in ("first", "first_date")}
+    # A merged run is its closing part, reaching back to the latest part that opened one.
     return (
         runs.withColumn("_part", part)
-        .withColumn("_missing", F.col("first") - covered)
-        .groupBy(*keys, "_part", "_missing")
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("length").alias("length"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.when(is_closed, F.max("next_date")).alias("next_date"),
-        )
-        .drop("_part", "_missing")
+        .withColumn("_opens", ~F.lag(beyond).over(in_order).eqNullSafe(first))
+        .withColumn("_closes", ~F.lead(first).over(in_order).eqNullSafe(beyond))
+        .where(opens | closes)
+        .withColumns({**opening, "length": beyond - opening["first"]})
+        .where(closes)
+        .select(*runs.columns)
     )
 
 

@@ -186,7 +186,7 @@ def _scattered_fetches(markers: DataFrame, most_rows: int) -> DataFrame:
     """List the fetches that no one task of a sort can take: those with too many rows, or with several hosts."""
     hosts = markers.groupBy(key_hash(FETCH), "source_host").count()
     fetches = hosts.groupBy("_hash").agg(F.sum("count").alias("rows"), F.count("*").alias("hosts"))
-    return fetches.where((F.col("rows") > most_rows) | (F.col("hosts") > 1))
+    return materialize(fetches.where((F.col("rows") > most_rows) | (F.col("hosts") > 1)).select("_hash"), "fetches")
 
 
 def _compacted_in_order(markers: DataFrame, partitions: int) -> DataFrame:

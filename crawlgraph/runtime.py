@@ -184,6 +184,15 @@ def small_tasks(spark: SparkSession, rows: int = 0) -> AbstractContextManager[No
     return settings(spark, SMALL_TASK_BYTES | {first_partitions: max(usual, math.ceil(rows / SMALL_TASK_ROWS))})
 
 
+def joins_in_place(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Within the block, a join leaves in place a side that has so many ``partitions`` by some of the join's keys.
+
+    Spark's default shuffles it again by all of them, in case those few keys are hot.
+    """
+    values = {"spark.sql.requireAllClusterKeysForCoPartition": False, "spark.sql.shuffle.partitions": partitions}
+    return settings(spark, values)
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Python gets rows that hold whole files or payloads a few megabytes at a time."""
     return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SMALL_BATCH_BYTES})

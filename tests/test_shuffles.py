@@ -5,9 +5,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from crawlgraph import runtime
+from crawlgraph.analytics.history import link_lifetimes
+from crawlgraph.operators import skew
 from crawlgraph.plans.link_store import LinkStore, compact_markers
-from crawlgraph.runtime import materialize
+from crawlgraph.runtime import materialize, settings
+from crawlgraph.sources.tables import load_markers
 from tests.helpers import assert_same_rows, final_plan, link, markers, visit
+from tests.test_against_sql import run_sql
 
 PAGES = [f"http://p{number}.test" for number in range(20)]
 # Each page is captured three times, and swaps one of its three links each time.
@@ -17,6 +22,16 @@ STORED = [
     for date in range(3)
     for row in (visit(page, date), *(link(page, f"http://t{date + number}.test", date) for number in range(3)))
 ]
+# One page with repeats, an empty capture, another status and a link without a visit, among rows with nulls.
+ODD = [
+    *(visit("p", date) for date in (1, 1, 2, 3, 5, 6, None)),
+    visit("p", 4, "404"),
+    visit("p", 7, None),
+    *(link("p", "to", date) for date in (1, 1, 3, 4, 5, 7, 8, None)),
+    link("p", "untagged", 6, tag=None),
+    link("p", None, 2),
+    *(row for date in (1, 2) for row in (visit(None, date), link(None, "to", date))),
+]
 
 
 def shuffles(df):
@@ -37,6 +52,20 @@ def added(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def shuffles_of(spark, monkeypatch):
+    """Run a report without broadcasts, and return its rows and the shuffles of all its steps."""
+
+    def run(report, rows):
+        stored, moves, save = materialize(markers(spark, rows)), [], runtime.save_table
+        monkeypatch.setattr(runtime, "save_table", lambda df, path: moves.extend(shuffles(df)) or save(df, path))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            result = report(stored)
+            return result.collect(), moves + shuffles(result)
+
+    return run
+
+
 def test_compaction_moves_ordinary_fetches_once(spark, added, tmp_path):
     assert_same_rows(compact_markers(materialize(markers(spark, STORED * 2)), f"{tmp_path}/store"), STORED)
     assert_same_rows(added[0], STORED)
@@ -83,3 +112,30 @@ def test_compaction_of_odd_fetches(spark, tmp_path, copies_per_task):
     before += [visit("stray", origin=None), link("stray", "to", origin=None)] * 2
     after += [visit("stray", origin=""), *[link("stray", "to", origin="")] * 2]
     assert_same_rows(compact_markers(markers(spark, before), f"{tmp_path}/store", copies_per_task), after)
+
+
+def test_lifetimes_shuffle_ordinary_pages_by_page_alone(shuffles_of):
+    found, moves = shuffles_of(link_lifetimes, STORED)
+    runs = [(0, 0, 1, 1), (0, 1, 2, 2), (0, 2, 3, None), (1, 2, 2, None), (2, 2, 1, None)]
+    assert_same_rows(found, [(page, f"http://t{n}.test", *run) for page in PAGES for n, run in enumerate(runs)])
+    assert not [move for move in moves if "link" in move]
+
+
+def test_lifetimes_spread_a_hot_page_by_link(shuffles_of, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    found, moves = shuffles_of(link_lifetimes, [*STORED, visit("hot"), *(link("hot", page) for page in PAGES)])
+    assert_same_rows([row for row in found if row.source == "hot"], [("hot", page, 0, 0, 1, None) for page in PAGES])
+    assert ("hash", "source", "link", "_part") in moves
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 100])
+def test_lifetimes_of_odd_rows(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    expected = [("p", "to", 1, 1, 1, 2), ("p", "to", 3, 5, 2, 6), ("p", "untagged", 6, 6, 1, None)]
+    assert_same_rows(link_lifetimes(markers(spark, ODD)), expected)
+
+
+@pytest.mark.parametrize("report", [link_lifetimes])
+def test_hot_and_ordinary_pages_add_up(spark, odd_dir, monkeypatch, report):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    assert_same_rows(report(load_markers(spark, odd_dir)), run_sql(report.__name__, odd_dir)[1])

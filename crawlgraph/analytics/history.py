@@ -1,5 +1,7 @@
 """How pages and their links change over time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,7 @@ def page_status_history(markers: DataFrame) -> DataFrame:
 
 def link_lifetimes(markers: DataFrame) -> DataFrame:
     """Return each run of consecutive captures in which a page held a link, and the capture that lacked it next."""
-    rows = markers.count()
-    with small_tasks(markers.sparkSession, rows):
-        captures = materialize(capture_sequence(markers).drop("previous_date"), "captures")
-    return per_key([markers.where(is_link()).select("source", "date", "link"), captures], "source", _lifetimes, rows)
+    return _page_by_page(markers, capture_sequence(markers).drop("previous_date"), _lifetimes, markers.count())
 
 
 def _lifetimes(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
@@ -54,14 +53,12 @@ def link_churn(markers: DataFrame) -> DataFrame:
 
     Every link is counted at its own capture and at the next, so no link set is ever gathered.
     """
-    with small_tasks(markers.sparkSession, 2 * markers.count()):
-        return materialize(_churn(markers), "churn")
+    return _page_by_page(markers, capture_sequence(markers).drop("ordinal"), _churn, 2 * markers.count())
 
 
-def _churn(markers: DataFrame) -> DataFrame:
-    captures = materialize(capture_sequence(markers).drop("ordinal"), "captures")
-    capture = ["source", "date"]
-    links = lookup(markers.where(is_link()).select(*capture, "link"), captures.drop("previous_date"), capture)
+def _churn(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
+    capture, join = ["source", "date"], lookup if hot else lookup_in_place
+    links = join(links, captures.drop("previous_date"), capture)
     now, before = F.col("now"), F.col("before")
     changes = (
         links.select("source", "link", F.posexplode(F.array("date", "next_date")).alias("lag", "date"))
@@ -77,7 +74,14 @@ def _churn(markers: DataFrame) -> DataFrame:
         )
     )
     later_captures = captures.where(F.col("previous_date").isNotNull()).drop("next_date")
-    return later_captures.join(changes, capture, "left").fillna(0)
+    return lookup_in_place(later_captures, changes, capture, "left").fillna(0)
+
+
+def _page_by_page(markers: DataFrame, captures: DataFrame, report: Callable[..., DataFrame], rows: int) -> DataFrame:
+    """Compute a ``report`` of links and ``captures`` that never looks beyond one page. See :func:`per_key`."""
+    with small_tasks(markers.sparkSession, rows):
+        captures = materialize(captures, "captures")
+    return per_key([markers.where(is_link()).select("source", "date", "link"), captures], "source", report, rows)
 
 
 def link_snapshot(markers: DataFrame, instant: int) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlgraph import runtime
-from crawlgraph.analytics.history import link_lifetimes
+from crawlgraph.analytics.history import link_churn, link_lifetimes
 from crawlgraph.operators import skew
 from crawlgraph.plans.link_store import LinkStore, compact_markers
 from crawlgraph.runtime import materialize, settings
@@ -135,7 +135,28 @@ def test_lifetimes_of_odd_rows(spark, monkeypatch, hot_key_rows):
     assert_same_rows(link_lifetimes(markers(spark, ODD)), expected)
 
 
-@pytest.mark.parametrize("report", [link_lifetimes])
+def test_churn_shuffles_ordinary_pages_by_page_alone(shuffles_of):
+    found, moves = shuffles_of(link_churn, STORED)
+    assert_same_rows(found, [(page, date, date - 1, 1, 1, 2, 0.5) for page in PAGES for date in (1, 2)])
+    assert not [move for move in moves if "link" in move]
+
+
+def test_churn_spreads_a_hot_page_by_link(shuffles_of, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    hot = [visit("hot"), visit("hot", 1), *(link("hot", page) for page in PAGES)]
+    found, moves = shuffles_of(link_churn, STORED + hot)
+    assert_same_rows([row for row in found if row.source == "hot"], [("hot", 1, 0, 0, len(PAGES), 0, 1.0)])
+    assert ("hash", "source", "date", "link") in moves
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 100])
+def test_churn_of_odd_rows(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    expected = [(2, 1, 0, 1, 0, 1.0), (3, 2, 1, 0, 0, 1.0), (5, 3, 0, 0, 1, 0.0), (6, 5, 1, 1, 0, 1.0)]
+    assert_same_rows(link_churn(markers(spark, ODD)), [("p", *row) for row in expected])
+
+
+@pytest.mark.parametrize("report", [link_lifetimes, link_churn])
 def test_hot_and_ordinary_pages_add_up(spark, odd_dir, monkeypatch, report):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     assert_same_rows(report(load_markers(spark, odd_dir)), run_sql(report.__name__, odd_dir)[1])

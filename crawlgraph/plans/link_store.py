Shuffle markers for compaction with their shared columns first

Symptom: markers_compaction wrote and read 212 MB of shuffle for 51 MB of markers.
Evidence: the range shuffle that puts the store in host order wrote 199 MB; the link stood in the middle of the row, so each change of its length shifted the texts behind it and the rows of a fetch compressed badly.
Fix: the columns that a fetch shares go first and link and extras last; the stored table keeps its column order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 808 s, shuffle 6.84 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 111 -> 84 MB; at 6 GB of input CPU 4724 -> 3530 s, shuffle 42.41 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 12.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 264 -> 168 MB; with hot keys, at 1 GB of input CPU 860 -> 834 s, shuffle 6.80 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.94 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 110 -> 84 MB.

@@ -38,6 +38,9 @@ STORE_FOLDERS = ("archive", "unit", "data_origin")
 
 # Rows are stored in this order, which compresses well and lets readers skip row groups by host.
 _CLUSTERING = ("data_origin", "source_host", "source", "date", "link")
+# Columns are shuffled from the steadiest within a fetch to the most varied. A text of another length shifts all
+# that follows it in the row, so this leaves neighbouring rows long equal stretches for the compression to find.
+_SHUFFLE_LAYOUT = ("data_origin", "source_host", "source", "date", "secure", "tag", "fragment", "link", "extras")
 # No task writes out more copies of one row than this.
 COPIES_PER_TASK = 100_000
 # About what a marker takes in a file.
@@ -200,7 +203,8 @@ def _compacted_in_order(markers: DataFrame, partitions: int) -> DataFrame:
     has_key = F.col("data_origin").isNotNull() & F.col("source").isNotNull() & F.col("date").isNotNull()
     loads = F.max(F.when(is_capture() & has_key, copy + 1).otherwise(1)).over(fetch)
     return (
-        markers.repartitionByRange(partitions, *place)
+        markers.select(*_SHUFFLE_LAYOUT)
+        .repartitionByRange(partitions, *place)
         .withColumn("copy", earlier_copies)
         .withColumn("loads", loads)
         .where(F.when(F.col("link") == "", copy == 0).otherwise(copy % F.col("loads") == 0))

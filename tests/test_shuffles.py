@@ -72,6 +72,16 @@ def test_compaction_moves_ordinary_fetches_once(spark, added, tmp_path):
     assert shuffles(added[0]) == [("range", "data_origin", "source_host", "source", "date")]
 
 
+def test_compaction_moves_the_columns_that_a_fetch_shares_first(spark, added, tmp_path, capsys):
+    compacted = compact_markers(materialize(markers(spark, STORED * 2)), f"{tmp_path}/store")
+    added[0].explain("formatted")
+    (moved,) = re.findall(r"Input \[9\]: (.*)\nArguments: rangepartitioning", capsys.readouterr().out)
+    columns = re.findall(r"(\w+)#\d+", moved)
+    assert columns[:4] == ["data_origin", "source_host", "source", "date"]
+    assert columns[-2:] == ["link", "extras"]
+    assert compacted.columns == markers(spark, []).columns
+
+
 def test_compaction_spreads_a_large_fetch(spark, tmp_path):
     page = [visit("hot"), *[link("hot", "again")] * 95]
     compacted = compact_markers(markers(spark, (STORED + page) * 2), f"{tmp_path}/store", copies_per_task=10)

Order a page's captures after one shuffle for link lifetimes

Symptom: link_lifetimes shuffled its captures again and again just to number them.
Evidence: every page went through the day-by-day plan that only hot pages need, with shuffles by date, by day and by page.
Fix: ordinary pages' captures are ordered by one window after one shuffle by page; hot pages keep the old plan.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 606 -> 492 s, shuffle 5.24 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.16 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 747 -> 113 MB; at 6 GB of input CPU 2377 -> 1879 s, shuffle 31.73 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 8.92 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 675 -> 168 MB; with hot keys, at 1 GB of input CPU 600 -> 478 s, shuffle 4.38 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.12 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 742 -> 109 MB.

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from crawlgraph.analytics.views import is_capture, is_link, is_visit, latest_visits, links_in, live_pages
 from crawlgraph.operators.skew import lookup, lookup_in_place, per_key
 from crawlgraph.operators.timeline import RUN_BLOCK, consecutive_runs, sequenced
-from crawlgraph.runtime import materialize, small_tasks
+from crawlgraph.runtime import materialize, small_partitions_for, small_tasks
 
 
-def capture_sequence(markers: DataFrame) -> DataFrame:
+def capture_sequence(markers: DataFrame, hot: bool = True) -> DataFrame:
     """Return each page's captures with their ``ordinal``, ``previous_date`` and ``next_date``."""
-    return sequenced(markers.where(is_capture()).select("source", "date").distinct(), ["source"])
+    return sequenced(markers.where(is_capture()).select("source", "date").distinct(), ["source"], hot)
 
 
 def page_status_history(markers: DataFrame) -> DataFrame:
@@ -33,11 +33,11 @@ def page_status_history(markers: DataFrame) -> DataFrame:
 
 def link_lifetimes(markers: DataFrame) -> DataFrame:
     """Return each run of consecutive captures in which a page held a link, and the capture that lacked it next."""
-    return _page_by_page(markers, capture_sequence(markers).drop("previous_date"), _lifetimes, markers.count())
+    return _page_by_page(markers, _lifetimes, markers.count())
 
 
 def _lifetimes(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
-    sightings = links_in(links, captures, "link", join=lookup if hot else lookup_in_place)
+    sightings = links_in(links, captures.drop("previous_date"), "link", join=lookup if hot else lookup_in_place)
     return consecutive_runs(sightings, ["source", "link"], RUN_BLOCK if hot else None).select(
         "source",
         "link",
@@ -53,7 +53,10 @@ def link_churn(markers: DataFrame) -> DataFrame:
 
     Every link is counted at its own capture and at the next, so no link set is ever gathered.
     """
-    return _page_by_page(markers, capture_sequence(markers).drop("ordinal"), _churn, 2 * markers.count())
+    rows = 2 * markers.count()
+    with small_tasks(markers.sparkSession, rows):
+        captures = materialize(capture_sequence(markers).drop("ordinal"), "captures")
+    return per_key([markers.where(is_link()).select("source", "date", "link"), captures], "source", _churn, rows)
 
 
 def _churn(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
@@ -77,11 +80,18 @@ def _churn(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
     return lookup_in_place(later_captures, changes, capture, "left").fillna(0)
 
 
-def _page_by_page(markers: DataFrame, captures: DataFrame, report: Callable[..., DataFrame], rows: int) -> DataFrame:
-    """Compute a ``report`` of links and ``captures`` that never looks beyond one page. See :func:`per_key`."""
-    with small_tasks(markers.sparkSession, rows):
-        captures = materialize(captures, "captures")
-    return per_key([markers.where(is_link()).select("source", "date", "link"), captures], "source", report, rows)
+def _page_by_page(markers: DataFrame, report: Callable[..., DataFrame], rows: int) -> DataFrame:
+    """Compute a ``report`` of links and sequenced captures that never looks beyond one page. See :func:`per_key`."""
+
+    def of_pages(pages: DataFrame, hot: bool) -> DataFrame:
+        # A step of its own, so that the tasks that hold the links need no memory for ordering the captures.
+        captures = materialize(capture_sequence(pages, hot), "captures")
+        if not hot:
+            captures = captures.repartition(small_partitions_for(markers.sparkSession, rows), "source")
+        return report(pages.where(is_link()).select("source", "date", "link"), captures, hot)
+
+    needed = markers.where(is_link() | is_capture()).select("source", "date", "link", "tag")
+    return per_key([needed], "source", of_pages, rows)
 
 
 def link_snapshot(markers: DataFrame, instant: int) -> DataFrame:

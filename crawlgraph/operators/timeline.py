@@ -1,7 +1,8 @@
 """Looking back and ahead in the history of a key, by the epoch seconds in the column ``date``.
 
 A plain window would sort the whole history of a hot URL in one task. Here no window spans more
-than one day of a key's rows, or more than one summary row for each of its days.
+than one day of a key's rows, or more than one summary row for each of its days, unless the caller
+knows that no key is hot.
 """
 
 from __future__ import annotations
@@ -61,12 +62,24 @@ def with_running(df: DataFrame, keys: Sequence[str], **columns: Running) -> Data
     return rows.join(other_days, day_keys).withColumns(merged).drop("_day")
 
 
-def sequenced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``ordinal`` (from 0), ``previous_date`` and ``next_date`` to rows unique by ``keys`` and ``date``."""
+def sequenced(df: DataFrame, keys: Sequence[str], hot: bool = True) -> DataFrame:
+    """Add ``ordinal`` (from 0), ``previous_date`` and ``next_date`` to rows unique by ``keys`` and ``date``.
+
+    Rows with a null in one of these are left out. If no key is ``hot``, each key's history is sorted as a whole,
+    which needs no shuffle of rows that already lie by key.
+    """
     date = F.col("date")
-    return with_running(
-        df, keys, ordinal=sum_before(F.lit(1)), previous_date=greatest_before(date), next_date=least_after(date)
-    )
+    if hot:
+        return with_running(
+            df, keys, ordinal=sum_before(F.lit(1)), previous_date=greatest_before(date), next_date=least_after(date)
+        )
+    history = Window.partitionBy(*keys).orderBy(date)
+    return df.select(
+        "*",
+        (F.row_number().over(history) - 1).cast("long").alias("ordinal"),
+        F.lag(date).over(history).alias("previous_date"),
+        F.lead(date).over(history).alias("next_date"),
+    ).dropna(subset=[*keys, "date"])
 
 
 def nearest_visits(moments: DataFrame, visits: DataFrame, keys: Sequence[str]) -> DataFrame:

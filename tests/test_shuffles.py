@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlgraph import runtime
-from crawlgraph.analytics.history import link_churn, link_lifetimes
+from crawlgraph.analytics.history import capture_sequence, link_churn, link_lifetimes
 from crawlgraph.operators import skew
 from crawlgraph.plans.link_store import LinkStore, compact_markers
 from crawlgraph.runtime import materialize, settings
@@ -131,6 +131,24 @@ def test_lifetimes_shuffle_ordinary_pages_by_page_alone(shuffles_of):
     assert not [move for move in moves if "link" in move]
 
 
+def test_lifetimes_order_ordinary_captures_after_one_shuffle(shuffles_of):
+    _, moves = shuffles_of(link_lifetimes, STORED)
+    # One shuffle orders the captures, and one each brings them and the links together.
+    assert [move for move in moves if "source" in move] == [("hash", "source")] * 3
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_the_capture_sequence_of_odd_rows(spark, hot):
+    far = 10**9
+    found = capture_sequence(markers(spark, [*ODD, visit("", -far), visit("", far)]), hot)
+    columns = ["source", "date", "ordinal", "previous_date", "next_date"]
+    # The undated capture is left out, but takes the first ordinal.
+    of_page = [(1, 1, None, 2), (2, 2, 1, 3), (3, 3, 2, 5), (5, 4, 3, 6), (6, 5, 5, None)]
+    assert found.dtypes == [("source", "string"), *((name, "bigint") for name in columns[1:])]
+    assert_same_rows(found, [("", -far, 0, None, far), ("", far, 1, -far, None), *(("p", *row) for row in of_page)])
+    assert_same_rows(capture_sequence(markers(spark, []), hot), [])
+
+
 def test_lifetimes_spread_a_hot_page_by_link(shuffles_of, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     found, moves = shuffles_of(link_lifetimes, [*STORED, visit("hot"), *(link("hot", page) for page in PAGES)])

Order a page's captures after one shuffle for link churn

Symptom: link_churn wrote and read 144 MB of shuffle for 51 MB of markers.
Evidence: the links took 78 MB; most of the rest moved captures, which all went through the day-by-day plan that only hot pages need.
Fix: ordinary pages' captures are ordered by one window after one shuffle by page; hot pages keep the old plan.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 580 -> 445 s, shuffle 4.80 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.07 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 472 -> 140 MB; at 6 GB of input CPU 2430 -> 1699 s, shuffle 31.75 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 8.39 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 472 -> 168 MB; with hot keys, at 1 GB of input CPU 508 -> 445 s, shuffle 3.92 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.02 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 387 -> 139 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlgraph.analytics.views import is_capture, is_link, is_visit, latest_visits, links_in, live_pages
 from crawlgraph.operators.skew import lookup, lookup_in_place, per_key
 from crawlgraph.operators.timeline import RUN_BLOCK, consecutive_runs, sequenced
-from crawlgraph.runtime import materialize, small_partitions_for, small_tasks
+from crawlgraph.runtime import materialize, small_partitions_for
 
 
 def capture_sequence(markers: DataFrame, hot: bool = True) -> DataFrame:
@@ -53,14 +53,12 @@ def link_churn(markers: DataFrame) -> DataFrame:
 
     Every link is counted at its own capture and at the next, so no link set is ever gathered.
     """
-    rows = 2 * markers.count()
-    with small_tasks(markers.sparkSession, rows):
-        captures = materialize(capture_sequence(markers).drop("ordinal"), "captures")
-    return per_key([markers.where(is_link()).select("source", "date", "link"), captures], "source", _churn, rows)
+    return _page_by_page(markers, _churn, 2 * markers.count())
 
 
 def _churn(links: DataFrame, captures: DataFrame, hot: bool) -> DataFrame:
     capture, join = ["source", "date"], lookup if hot else lookup_in_place
+    captures = captures.drop("ordinal")
     links = join(links, captures.drop("previous_date"), capture)
     now, before = F.col("now"), F.col("before")
     changes = (

@@ -169,6 +169,11 @@ def test_churn_shuffles_ordinary_pages_by_page_alone(shuffles_of):
     assert not [move for move in moves if "link" in move]
 
 
+def test_churn_orders_ordinary_captures_without_shuffles_by_day(shuffles_of):
+    _, moves = shuffles_of(link_churn, STORED)
+    assert {move for move in moves if "source" in move} == {("hash", "source")}
+
+
 def test_churn_spreads_a_hot_page_by_link(shuffles_of, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     hot = [visit("hot"), visit("hot", 1), *(link("hot", page) for page in PAGES)]
